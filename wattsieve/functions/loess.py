@@ -1,8 +1,8 @@
 """The arithmetic of robust STL (Cleveland et al., 1990) for a small batch of series in one task.
 
 A local line needs only kernel-weighted sums, and the kernel depends on a point's place in its
-window, not on the series. So the series are cut into tiles of a few shapes (head, body, tail),
-and each sum is one matrix product per shape for the whole batch, whatever the series' lengths.
+window, not on the series. So the series are cut into tiles of a few shapes, and each sum is one
+matrix product or FFT per shape for the whole batch, whatever the lengths of its series.
 """
 
 from __future__ import annotations
@@ -11,33 +11,85 @@ import numpy as np
 
 from wattsieve.settings import StlSettings
 
-# Local lines fall back to the local mean when the positions' spread is below this share of the
-# series' length.
+# A local line falls back to the local mean if its positions spread over no more than this share of
+# the series' length.
 MIN_SPREAD = 0.001
 # Bisquare robustness weights: residuals are measured in units of six median absolute residuals,
 # count fully up to the first share and not at all beyond the second.
 RESIDUAL_UNITS, FULL_WEIGHT_UP_TO, NO_WEIGHT_BEYOND = 6.0, 0.001, 0.999
 
+FFT_FROM_WINDOW = 128
+POINTS_PER_TILE = 32
+
+
+def _tricube_moments(distance, radius):
+    share = np.minimum(np.abs(distance) / radius, 1)
+    kernel = 1 - share * share * share
+    kernel *= kernel * kernel
+    return kernel, kernel * distance, kernel * distance * distance
+
+
+class _MatrixSums:
+    """Kernel sums at some points of tiles that are ``width`` wide."""
+
+    def __init__(self, width, points, radius):
+        self.width, self.points = width, points
+        self.moments = _tricube_moments(np.arange(float(width))[:, None] - points, radius)
+
+    def of_values(self, tiles, count):
+        return [tiles @ moment for moment in self.moments[:count]]
+
+    def of_weights(self, tiles):
+        return self.of_values(tiles, 3)
+
+
+class _FourierSums:
+    """Sums of one long kernel that slides over whole series."""
+
+    def __init__(self, length, half):
+        self.width, self.points = -(-length // 128) * 128, np.arange(half, length - half)
+        self.moments = _tricube_moments(np.arange(-half, half + 1.0), half)
+        self.spectra = np.fft.rfft(self.moments, self.width).conj()
+        self.faint = []
+
+    def of_values(self, tiles, count):
+        spectrum, wanted = np.fft.rfft(tiles), len(self.points)
+        sums = [np.fft.irfft(spectrum * kernel)[:, :wanted] for kernel in self.spectra[:count]]
+        for row in self.faint:
+            for found, moment in zip(sums, self.moments):
+                found[row] = np.correlate(tiles[row], moment)[:wanted]
+        return sums
+
+    def of_weights(self, tiles):
+        self.faint = []
+        sums = self.of_values(tiles, 3)
+        # A nearly weightless stretch would drown in the FFT's noise, so its series is summed plainly.
+        self.faint = np.flatnonzero(sums[0].min(axis=1) < 0.01 * self.moments[0].sum())
+        return self.of_values(tiles, 3) if len(self.faint) else sums
+
 
 def _tile_shapes(lengths, window, overhang):
-    """Yield (series, tile starts, width, fitted points, radii, end of use) for each tile shape."""
+    """Yield the sums of each shape, and its tiles' series, starts, directions and ends of use."""
     half = window // 2
     for length in np.unique(lengths[lengths <= window]):
-        series = np.flatnonzero(lengths == length)
-        points = np.arange(-overhang, length + overhang)
-        radii = np.maximum(points, length - 1 - points) + (window - length) // 2
-        yield series, 0 * series, length, points, radii, lengths[series] + overhang
+        series, points = np.flatnonzero(lengths == length), np.arange(-overhang, length + overhang)
+        radius = np.maximum(points, length - 1 - points) + (window - length) // 2
+        yield _MatrixSums(length, points, radius), series, 0, 1, np.inf
 
     series = np.flatnonzero(lengths > window)
-    if series.size:
-        ends = lengths[series]
-        head, tail = np.arange(-overhang, half), np.arange(half + 1, window + overhang)
-        yield series, 0 * series, window, head, window - 1 - head, ends
-        yield series, ends - window, window, tail, tail, ends + overhang
-        run = int(np.clip(window, 16, 96))
-        owner, place = np.nonzero(np.arange(0, ends.max(), run) < (ends - 2 * half)[:, None])
-        body = half + np.arange(run)
-        yield series[owner], place * run, run + 2 * half, body, half, ends[owner] - half
+    if not series.size:
+        return
+    # A series' end is its beginning read backwards.
+    ends, edge = lengths[series], np.arange(-overhang, half)
+    starts, directions = np.r_[0 * ends, ends - 1], np.repeat([1, -1], len(series))
+    yield _MatrixSums(window, edge, 2 * half - edge), np.tile(series, 2), starts, directions, np.inf
+    if window >= FFT_FROM_WINDOW:
+        yield _FourierSums(ends.max(), half), series, 0, 1, ends - half
+    else:
+        starts = np.arange(0, ends.max(), POINTS_PER_TILE)
+        owner, tile = np.nonzero(starts < (ends - 2 * half)[:, None])
+        middle = _MatrixSums(POINTS_PER_TILE + 2 * half, half + np.arange(POINTS_PER_TILE), half)
+        yield middle, series[owner], starts[tile], 1, ends[owner] - half
 
 
 class Smoother:
@@ -48,100 +100,102 @@ class Smoother:
     """
 
     def __init__(self, first, lengths, step, window, *, overhang=0, degree=1):
-        self.step, self.degree = step, degree
-        self.before, self.after = first - step, first + lengths * step
-        self.tiles = []
-        for series, start, width, points, radii, end in _tile_shapes(lengths, window, overhang):
-            origin, last, start = first[series, None], lengths[series, None] - 1, start[:, None]
-            reads = origin + step * np.minimum(start + np.arange(width), last)
-            # A series' last body tile may be too long; its surplus goes to the spare last cell.
-            writes = np.where(start + points < end[:, None], origin + step * (start + points), -1)
-            distance = np.arange(width, dtype=float)[:, None] - points
-            share = np.minimum(np.abs(distance) / radii, 1)
-            kernel = 1 - share * share * share
-            kernel *= kernel * kernel
-            moments = (kernel, kernel * distance, kernel * distance * distance)
-            self.tiles.append((reads, writes, moments, (MIN_SPREAD * last) ** 2))
+        self.degree, self.shapes = degree, []
+        self.overhangs = [(first - step, step), (first + lengths * step, -step)] * overhang
+        for sums, series, *tiles in _tile_shapes(lengths, window, overhang):
+            start, direction, end = (np.reshape(each, (-1, 1)) for each in tiles)
+            origin, length = first[series, None], lengths[series, None]
+            reads = origin + step * ((start + direction * np.arange(sums.width)) % length)
+            # A tile may reach past its end of use; those results go to the spare last cell.
+            places = start + direction * sums.points
+            writes = np.where(places < end, origin + step * places, -1)
+            self.shapes.append((sums, reads, writes, (MIN_SPREAD * (length - 1)) ** 2))
 
     def weigh(self, weights):
         """Work out the part of every fit that depends on the points' weights alone."""
         self.weights, self.factors = weights, []
-        self.unweighted = np.zeros(weights.size, dtype=bool)
-        for reads, writes, moments, min_variance in self.tiles:
-            tile = weights.take(reads)
-            total, centre, variance = (tile @ moment for moment in moments)
+        weightless = np.zeros(weights.size, dtype=bool)
+        for sums, reads, writes, min_variance in self.shapes:
+            total, centre, variance = sums.of_weights(weights.take(reads))
             empty = total <= 0
-            self.unweighted[writes[empty]] = True
+            weightless[writes[empty]] = True
             inverse = 1 / (total + empty)
-            centre *= inverse
+            centre = centre * inverse
             variance = variance * inverse - centre * centre
-            tilt = centre * self.degree / np.where(variance > min_variance, variance, np.inf)
-            self.factors.append(((1 + tilt * centre) * inverse, tilt * inverse))
+            sloped = variance > (min_variance if self.degree else np.inf)
+            tilt = np.divide(centre, variance, out=np.zeros_like(centre), where=sloped)
+            level = (1 + tilt * centre) * inverse
+            self.factors.append((level, -tilt * inverse) if np.abs(tilt).max() > 1e-16 else (level,))
+        self.weightless = np.flatnonzero(weightless)
+        self.weightless_ends = [(ends[weightless[ends]], inwards) for ends, inwards in self.overhangs]
 
     def __call__(self, values):
-        weighted = values * self.weights
-        fitted = np.zeros(values.size)
-        for (reads, writes, moments, _), (level, tilt) in zip(self.tiles, self.factors):
-            tile = weighted.take(reads)
-            fitted[writes] = level * (tile @ moments[0]) - tilt * (tile @ moments[1])
-        if self.unweighted.any():
-            np.copyto(fitted, values.ravel(), where=self.unweighted)
-            for ends, inwards in ((self.before, self.step), (self.after, -self.step)):
-                ends = ends[self.unweighted[ends]]
-                fitted[ends] = fitted[ends + inwards]
+        weighted, fitted = values * self.weights, np.zeros(values.size)
+        for (sums, reads, writes, _), factors in zip(self.shapes, self.factors):
+            terms = sums.of_values(weighted.take(reads), len(factors))
+            fit = factors[0] * terms[0]
+            if len(factors) > 1:
+                fit += factors[1] * terms[1]
+            fitted[writes] = fit
+        # Without any weight nearby, a point keeps its value and an overhang copies its neighbour.
+        fitted[self.weightless] = values.take(self.weightless)
+        for ends, inwards in self.weightless_ends:
+            fitted[ends] = fitted[ends + inwards]
         return fitted.reshape(values.shape)
 
 
-def _moving_average(rows, width):
-    sums = np.cumsum(rows, axis=1)
-    averages = sums[:, width - 1 :].copy()
-    averages[:, 1:] -= sums[:, :-width]
-    return averages / width
+def _cycle_level(cycles, period):
+    """Moving averages over ``period``, ``period`` and 3 columns, after a leading zero column."""
+    for _ in range(2):
+        sums = np.cumsum(cycles, axis=1)
+        cycles = np.zeros_like(sums[:, period - 1 :])
+        np.subtract(sums[:, period:], sums[:, :-period], out=cycles[:, 1:])
+    return (cycles[:, 1:-2] + cycles[:, 2:-1] + cycles[:, 3:]) / (3 * period * period)
 
 
-def _robustness_weights(residuals, offset, lengths):
-    size = np.abs(residuals)
-    median = np.array([np.median(row[offset : offset + n]) for row, n in zip(size, lengths)])
-    share = size / np.where(median > 0, RESIDUAL_UNITS * median, np.inf)[:, None]
+def _robustness_weights(residuals, occupied, lengths):
+    size = np.where(occupied, np.abs(residuals), np.inf)
+    middle = np.c_[(lengths - 1) // 2, lengths // 2]
+    median = np.take_along_axis(np.sort(size), middle, axis=1).mean(axis=1)
+    share = np.minimum(size / (RESIDUAL_UNITS * np.where(median > 0, median, 1))[:, None], 1)
     weights = np.square(1 - np.square(share))
     weights[share <= FULL_WEIGHT_UP_TO] = 1
-    weights[share > NO_WEIGHT_BEYOND] = 0
+    weights *= share <= NO_WEIGHT_BEYOND
+    weights[median == 0] = 1
     return weights
 
 
 def trend_and_season(values: np.ndarray, lengths: np.ndarray, settings: StlSettings):
     """Decompose series laid end to end in ``values``; return trend and season in that layout."""
-    period, windows = settings.period, settings.windows
-    # One row per series, with room for an extrapolated cycle on either side and one spare cell.
-    columns = np.arange(lengths.max() + 2 * period + 1)
-    occupied = (columns >= period) & (columns < period + lengths[:, None])
-    observed = np.zeros(occupied.shape)
+    period, (seasonal_window, trend_window, low_pass_window) = settings.period, settings.windows
+    # One row per series, with room on either side for an extrapolated cycle and a spare cell.
+    margin = period + 1
+    columns = np.arange(lengths.max() + 2 * margin)
+    occupied = (columns >= margin) & (columns < margin + lengths[:, None])
+    observed, trend, level = np.zeros((3, *occupied.shape))
     observed[occupied] = values
 
-    first = np.arange(len(lengths)) * len(columns) + period
-    phases = np.arange(period)
+    first, phases = np.arange(len(lengths)) * len(columns) + margin, np.arange(period)
     smooth_cycles = Smoother(
         (first[:, None] + phases).ravel(),
         ((lengths[:, None] - phases - 1) // period + 1).ravel(),
         period,
-        windows[0],
+        seasonal_window,
         overhang=1,
         degree=settings.seasonal_degree,
     )
-    smooth_trend = Smoother(first, lengths, 1, windows[1])
-    smooth_level = Smoother(first, lengths, 1, windows[2])
+    smooth_trend = Smoother(first, lengths, 1, trend_window)
+    smooth_level = Smoother(first, lengths, 1, low_pass_window)
 
-    trend, level, weights = np.zeros_like(observed), np.zeros_like(observed), np.ones_like(observed)
+    weights = np.ones(occupied.shape)
     smooth_level.weigh(weights)
     for _ in range(settings.reweightings + 1):
         smooth_cycles.weigh(weights)
         smooth_trend.weigh(weights)
         for _ in range(settings.inner_passes):
-            averaged = cycles = smooth_cycles(observed - trend)
-            for width in (period, period, 3):
-                averaged = _moving_average(averaged, width)
-            level[:, period:-period] = averaged
+            cycles = smooth_cycles(observed - trend)
+            level[:, margin:-period] = _cycle_level(cycles, period)
             season = cycles - smooth_level(level)
             trend = smooth_trend(observed - season)
-        weights = _robustness_weights(observed - trend - season, period, lengths)
+        weights = _robustness_weights(observed - trend - season, occupied, lengths)
     return trend[occupied], season[occupied]

@@ -82,10 +82,8 @@ def join_null_safe(
 
 def split_large_groups(rows: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups that fit one task, and those of larger groups, None if there are none."""
-    sizes = rows.groupBy(*by).count()
-    large = materialize(sizes.where(F.col("count") > max_group_rows(rows.sparkSession)).drop("count"))
-    large_groups = large.count()
-    if not large_groups:
+    large = rows.groupBy(*by).count().where(F.col("count") > max_group_rows(rows.sparkSession))
+    if large.isEmpty():
         return rows, None
-    large = broadcast_if_small(large, large_groups)
+    large = broadcast_if_small(materialize(large.drop("count")))
     return join_null_safe(rows, large, by, "anti"), join_null_safe(rows, large, by, "semi")

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -26,10 +27,19 @@ ROWS_PER_TRAINING_TASK = 20_000
 MAX_TRAINING_TASKS = 20_000
 
 
-def repeatable_layout(rows: DataFrame, key: Sequence[str], row_count: int) -> DataFrame:
-    """Lay rows out by their key alone. MLlib draws by position, so this fixes the fitted model."""
+@contextmanager
+def training_layout(rows: DataFrame, key: Sequence[str], row_count: int) -> Iterator[DataFrame]:
+    """The rows, laid out by their key alone and cached while a model is fitted.
+
+    MLlib draws by position, so this makes the model independent of how the rows arrived. A lost
+    executor's part is rebuilt exactly.
+    """
     tasks = min(row_count // ROWS_PER_TRAINING_TASK + 1, MAX_TRAINING_TASKS)
-    return rows.repartition(tasks, *key).sortWithinPartitions(*key)
+    laid_out = rows.repartition(tasks, *key).sortWithinPartitions(*key).persist()
+    try:
+        yield laid_out
+    finally:
+        laid_out.unpersist()
 
 
 def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -77,8 +87,8 @@ class Forest:
             featureSubsetStrategy="sqrt",
             seed=settings.seed,
         )
-        examples = _with_vector(repeatable_layout(examples, key, total), features)
-        return cls(tuple(features), learner.fit(examples))
+        with training_layout(examples, key, total) as laid_out:
+            return cls(tuple(features), learner.fit(_with_vector(laid_out, features)))
 
     def score(self, rows: DataFrame, name: str = "risk_probability") -> DataFrame:
         """Add the probability of the true class."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wattsieve.functions.frames import named, require_columns
 from wattsieve.functions.quantiles import exact_quantiles
+from wattsieve.functions.skew import join_null_safe
 from wattsieve.operators.rolling import rolling_zscore
 from wattsieve.operators.stl import stl_residual_detector
 from wattsieve.settings import RunSettings
@@ -27,7 +28,7 @@ def join_scores(rolling: DataFrame, stl: DataFrame) -> DataFrame:
     require_columns(stl, STL_COLUMNS, "the STL table")
     scores = stl.select(STL_COLUMNS).where(F.col("stl_anomaly_score").isNotNull())
     # Both sides have a row per reading, so neither is ever worth broadcasting.
-    return rolling.drop("stl_anomaly_score").join(scores.hint("merge"), READING_KEY, "left")
+    return join_null_safe(rolling.drop("stl_anomaly_score"), scores.hint("merge"), READING_KEY, "left")
 
 
 def global_threshold(stored: DataFrame, quantile: float, *, approximate: bool = False) -> float | None:

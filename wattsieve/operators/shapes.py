@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wattsieve.functions.frames import concurrently, named
 from wattsieve.functions.ranking import top
-from wattsieve.operators.forest import repeatable_layout
+from wattsieve.operators.forest import training_layout
 from wattsieve.sources.scratch import materialize
 
 MONTHS = 12
@@ -50,8 +50,9 @@ def cluster_shapes(readings: DataFrame, *, clusters: int = 4, starts: int = 6, s
     shapes = materialize(yearly_shapes(readings))
     meters = shapes.count()
     if meters:
-        points = repeatable_layout(shapes, ["meter_id"], meters).withColumn("features", array_to_vector("shape"))
-        assigned = _best_k_means(points, clusters, starts, seed).transform(points)
+        points = shapes.withColumn("features", array_to_vector("shape"))
+        with training_layout(points.drop("shape"), ["meter_id"], meters) as laid_out:
+            assigned = _best_k_means(laid_out, clusters, starts, seed).transform(points)
     else:
         assigned = shapes.withColumn("prediction", F.lit(0))
 

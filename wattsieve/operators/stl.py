@@ -26,7 +26,7 @@ ADDED_COLUMNS = """
 ROWS_PER_FIT = 50_000
 # Larger values could overflow in the sums of a fit.
 MAX_KWH = 1e150
-FAILURES = ("missing_key", "too_few_readings", "unusable_values")
+FAILURES = ("no_meter_id", "too_few_readings", "unusable_values")
 
 
 def _series_starts(meter_ids: pa.ChunkedArray) -> np.ndarray:
@@ -58,22 +58,22 @@ def _score_meters(table: pa.Table, settings: StlSettings) -> pa.Table:
     starts = _series_starts(table["meter_id"])
     lengths = np.diff(starts, append=len(kwh))
 
-    keyless = pc.or_(table["meter_id"].is_null(), table["reading_date"].is_null()).to_numpy()
     failures = np.array(
         [
-            np.logical_or.reduceat(keyless, starts),
+            table["meter_id"].is_null().to_numpy()[starts],
             lengths < settings.needed_readings,
             np.logical_or.reduceat(~(np.abs(kwh) <= MAX_KWH), starts),
         ]
     )
     fits = ~failures.any(axis=0)
-    fitted_rows = np.repeat(fits, lengths)
 
     trend, seasonal, score = np.full((3, len(kwh)), np.nan)
-    if fits.any():
-        trend[fitted_rows], seasonal[fitted_rows] = trend_and_season(
-            kwh[fitted_rows], lengths[fits], settings
-        )
+    # Series are padded to the longest of their batch, so very unequal ones are fitted apart.
+    size_class = np.log2(lengths.max() / lengths) // 2
+    for alike in np.unique(size_class[fits]):
+        batch = fits & (size_class == alike)
+        rows = np.repeat(batch, lengths)
+        trend[rows], seasonal[rows] = trend_and_season(kwh[rows], lengths[batch], settings)
     residual = kwh - trend - seasonal
 
     flagged = np.zeros(len(kwh), dtype=bool)
@@ -84,7 +84,7 @@ def _score_meters(table: pa.Table, settings: StlSettings) -> pa.Table:
             score[meter] = NORMAL_MAD * distance / mad
             flagged[meter] = score[meter] > np.quantile(score[meter], settings.meter_quantile)
 
-    first_failure = pa.array(np.repeat(failures.argmax(axis=0), lengths), mask=fitted_rows)
+    first_failure = pa.array(np.repeat(failures.argmax(axis=0), lengths), mask=np.repeat(fits, lengths))
     numbers = {"trend": trend, "seasonal": seasonal, "residual": residual, "stl_anomaly_score": score}
     for name, values in numbers.items():
         table = table.append_column(name, pa.array(values, mask=np.isnan(values)))

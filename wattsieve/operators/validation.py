@@ -14,6 +14,8 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,6 +32,7 @@ from wattsieve.functions.frames import (
 from wattsieve.functions.quantiles import exact_quantiles
 from wattsieve.functions.ranking import smallest_values
 from wattsieve.functions.runs import in_date_order
+from wattsieve.functions.skew import split_large_groups
 from wattsieve.settings import GateSettings
 from wattsieve.sources.readings import typed_columns
 from wattsieve.sources.scratch import materialize
@@ -109,29 +112,51 @@ def history_faults(settings: GateSettings) -> dict[str, Column]:
     }
 
 
+def _at_most_daily(cells: DataFrame, meter: Sequence[str]) -> DataFrame:
+    """The cells with their counts; a meter too large for one task is reduced to a row per date."""
+    counts = {"row_count": F.lit(True), **cell_faults()}
+    counted = cells.select(
+        *meter,
+        "reading_date",
+        "consumption_kwh",
+        *[holds.cast("long").alias(name) for name, holds in counts.items()],
+    )
+    small, large = split_large_groups(counted, meter)
+    if large is None:
+        return small
+    daily = large.groupBy(*meter, "reading_date").agg(F.min("consumption_kwh"), *map(F.sum, counts))
+    return small.union(daily)
+
+
 def examine_meters(cells: DataFrame, by: Sequence[str], settings: GateSettings) -> DataFrame:
     """One row per meter, with its size, its dates and a count for each check on rows or meters.
 
-    Rows are first reduced to one per date, so even a meter that floods a dataset fits a window.
+    The figures on history and flat runs hold only for meters without repeated dates, which are
+    the only ones for which the gate reports them.
     """
-    meter, faults = [*by, "meter_id"], cell_faults()
-    days = cells.groupBy(*meter, "reading_date").agg(
-        *named(row_count=F.count("*"), kwh=F.min("consumption_kwh")),
-        *[F.count_if(fault).alias(code) for code, fault in faults.items()],
-    )
+    meter = [*by, "meter_id"]
     series = in_date_order(meter)
-    place, repeats = F.row_number().over(series), F.col("kwh") == F.lag("kwh").over(series)
-    run_start = F.max(F.when(~F.col("repeats").eqNullSafe(True), F.col("place")))
-    run_so_far = F.col("place") - run_start.over(series.rowsBetween(Window.unboundedPreceding, 0)) + 1
-    days = days.withColumns({"place": place, "repeats": repeats}).withColumn("run", run_so_far)
+    day, kwh = F.struct("reading_date"), F.col("consumption_kwh")
+    place = F.row_number().over(series)
+    days = _at_most_daily(cells, meter).withColumns(
+        {
+            "place": place,
+            "run_start": F.when(kwh == F.lag(kwh).over(series), None).otherwise(place),
+            "follows_twin": day.eqNullSafe(F.lag(day).over(series)),
+            "has_twin": day.eqNullSafe(F.lead(day).over(series)) | (F.col("row_count") > 1),
+        }
+    )
+    run_start = F.max("run_start").over(series.rowsBetween(Window.unboundedPreceding, 0))
+    days = days.withColumn("run", F.col("place") - run_start + 1)
 
-    repeated = F.col("row_count") > 1
-    day = F.concat_ws(" ", "meter_id", F.col("reading_date").cast("string"))
+    follows_twin, has_twin = F.col("follows_twin"), F.col("has_twin")
+    key = F.concat_ws(" ", "meter_id", F.col("reading_date").cast("string"))
+    repeated_keys = F.sort_array(F.collect_list(F.when(has_twin & ~follows_twin, key)))
     meters = days.groupBy(*meter).agg(
-        *[F.sum(count).alias(count) for count in ("row_count", *faults)],
+        *[F.sum(count).alias(count) for count in ("row_count", *cell_faults())],
         *named(
-            duplicate_keys=F.sum(F.when(repeated, F.col("row_count")).otherwise(0)),
-            repeated_days=F.slice(F.sort_array(F.collect_list(F.when(repeated, day))), 1, EXAMPLES),
+            duplicate_keys=F.sum(F.when(has_twin | follows_twin, F.col("row_count"))),
+            repeated_days=F.slice(repeated_keys, 1, EXAMPLES),
             flatline=(F.max("run") >= settings.flatline_run).cast("long"),
             **coverage(),
         ),
@@ -154,7 +179,8 @@ def _examples(cells: DataFrame, meters: DataFrame, by: Sequence[str]) -> DataFra
         return F.struct(F.lit(0).cast("long").alias("position"), column.alias("text")).alias("example")
 
     of_meter = {code: F.col(code) > 0 for code in ("insufficient_history", "sparse_meters", "flatline")}
-    in_rows = cells.select(*by, F.explode(names_that_hold(cell_faults())).alias("code"), "example")
+    faulty = cells.where(reduce(or_, cell_faults().values()))
+    in_rows = faulty.select(*by, F.explode(names_that_hold(cell_faults())).alias("code"), "example")
     in_meters = meters.select(*by, F.explode(names_that_hold(of_meter)), text(F.col("meter_id")))
     in_days = meters.select(*by, F.explode("repeated_days").alias("day"))
     in_days = in_days.select(*by, F.lit("duplicate_keys"), text(F.col("day")))

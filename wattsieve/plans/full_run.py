@@ -11,13 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wattsieve import __version__
-from wattsieve.errors import UnsafeOutputError
 from wattsieve.functions.frames import concurrently, empty_frame
 from wattsieve.operators.validation import ValidationReport, validate_dataset
 from wattsieve.plans import stages
 from wattsieve.settings import RunSettings
-from wattsieve.sources.files import lies_within
-from wattsieve.sources.readings import describe_files, open_readings, read_readings
+from wattsieve.sources.files import require_apart
+from wattsieve.sources.readings import describe_files, open_readings, typed_readings
 from wattsieve.sources.stages import StageStore
 from wattsieve.sources.tables import table_path
 
@@ -38,13 +37,26 @@ class RunResult:
     reused: frozenset[str] = frozenset()
 
 
-def validate_file(
-    store: StageStore, input_path: str, settings: RunSettings = RunSettings()
-) -> ValidationReport:
-    """Put a CSV or Parquet file through the acceptance gate and save the report as JSON."""
-    raw = open_readings(store.spark, input_path)
+def _origins(files: str, settings: RunSettings) -> dict[str, str]:
+    """For the gate and each stage, a digest of all that its result depends on."""
+    source = (__version__, files, settings.date_format)
+    inputs = {
+        "validation": (source, settings.gate),
+        "rolling": (source, settings.rolling),
+        "stl": (source, settings.stl),
+    }
+    inputs["hybrid"] = (inputs["rolling"], inputs["stl"], settings.hybrid_quantile)
+    inputs["incidents"] = (inputs["hybrid"], settings.gap_days)
+    inputs["meter_risk"] = inputs["ranking"] = (inputs["incidents"], settings.weights)
+    return {name: hashlib.sha256(repr(used).encode()).hexdigest() for name, used in inputs.items()}
+
+
+def _gate(store: StageStore, raw: DataFrame, settings: RunSettings, origin: str, resume: bool) -> ValidationReport:
+    saved = store.saved_report("validation") if resume else {}
+    if saved.pop("made_from", None) == origin:
+        return ValidationReport(**saved)
     report = validate_dataset(raw, settings.gate, settings.date_format)
-    store.report("validation", asdict(report))
+    store.report("validation", {**asdict(report), "made_from": origin})
     return report
 
 
@@ -53,36 +65,33 @@ def run_stages(
 ) -> RunResult:
     """``rank_meters`` on a stage store that the caller has opened."""
     spark = store.spark
-    if lies_within(spark, input_path, store.folder) or lies_within(spark, store.folder, input_path):
-        raise UnsafeOutputError(f"the input {input_path} and the output {store.folder} overlap")
-    source = (__version__, describe_files(spark, input_path), settings.date_format)
+    origins = _origins(describe_files(spark, input_path), settings)
+    for name in (*origins, "stl_failed_fits"):
+        require_apart(spark, input_path, store.path(name))
 
-    report = validate_file(store, input_path, settings)
+    raw = open_readings(spark, input_path)
+    report = _gate(store, raw, settings, origins.pop("validation"), resume)
     if not report.dataset_valid:
         log.warning("%s", report)
         return RunResult(report, empty_frame(spark, StructType.fromDDL(RANKING_SCHEMA)))
 
-    readings = read_readings(spark, input_path, date_format=settings.date_format)
-    reused = set()
+    reused = {name for name, origin in origins.items() if resume and store.is_current(name, origin)}
+    readings = typed_readings(raw, settings.date_format)
 
-    def stage(name: str, depends_on: tuple, run: Callable, *arguments) -> str:
-        origin = hashlib.sha256(repr((name, depends_on)).encode()).hexdigest()
-        if resume and store.is_current(name, origin):
-            reused.add(name)
-        else:
+    def ensure(name: str, run: Callable, *arguments) -> None:
+        if name not in reused:
             run(store, *arguments)
-            store.record_origin(name, origin)
-        return origin
+            store.record_origin(name, origins[name])
 
-    detectors = concurrently(
+    concurrently(
         spark,
-        lambda: stage("stl", (source, settings.stl), stages.run_stl, readings, settings),
-        lambda: stage("rolling", (source, settings.rolling), stages.run_rolling, readings, settings),
+        lambda: ensure("stl", stages.run_stl, readings, settings),
+        lambda: ensure("rolling", stages.run_rolling, readings, settings),
     )
-    hybrid = stage("hybrid", (detectors, settings.hybrid_quantile), stages.run_hybrid, settings)
-    incidents = stage("incidents", (hybrid, settings.gap_days), stages.run_incidents, settings)
-    risk = stage("meter_risk", (incidents, settings.weights), stages.run_meter_risk, settings)
-    stage("ranking", (risk,), stages.run_ranking)
+    ensure("hybrid", stages.run_hybrid, settings)
+    ensure("incidents", stages.run_incidents, settings)
+    ensure("meter_risk", stages.run_meter_risk, settings)
+    ensure("ranking", stages.run_ranking)
     return RunResult(report, store.read("ranking"), frozenset(reused))
 
 

@@ -133,7 +133,7 @@ def load_uploads(
     incoming = uploads.readings_of_uploads(verdicts.where("dataset_valid"), upload_rows)
     table = MonthlyTable(store.spark, store.path("uploaded_readings"), incoming.schema)
     table.merge(
-        newest_readings(incoming, UPLOAD_ORDER),
+        materialize(incoming),
         lambda stored, new: newest_readings(stored.unionByName(new), UPLOAD_ORDER),
     )
     return table.read()

@@ -24,10 +24,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
-    """Whether ``path`` is ``folder`` or anything below it."""
-    inner, outer = (locate(spark, each)[1].toString().rstrip("/") + "/" for each in (path, folder))
-    return inner.startswith(outer)
+def require_apart(spark: SparkSession, input_path: str, output_path: str) -> None:
+    """Raise ``UnsafeOutputError`` if one path is, or lies below, the other."""
+    first, second = (locate(spark, each)[1].toString().rstrip("/") + "/" for each in (input_path, output_path))
+    if first.startswith(second) or second.startswith(first):
+        raise UnsafeOutputError(f"writing {output_path} would change the input {input_path}")
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

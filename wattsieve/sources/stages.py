@@ -63,6 +63,9 @@ class StageStore:
         text = json.dumps(figures, indent=2, default=str)
         files.write_text(self.spark, self.path(f"reports/{name}.json"), text)
 
+    def saved_report(self, name: str) -> dict:
+        return self._read_json(f"reports/{name}.json")
+
     def _load(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(name)).select(schema.names)
 
@@ -70,7 +73,11 @@ class StageStore:
         files.write_text(self.spark, self.path(f"{name}/{MANIFEST}"), json.dumps(manifest))
 
     def _manifest(self, name: str) -> dict:
+        return self._read_json(f"{name}/{MANIFEST}")
+
+    def _read_json(self, name: str) -> dict:
+        """A file that is missing, or that a stop cut short, reads as empty."""
         try:
-            return json.loads(files.read_text(self.spark, self.path(f"{name}/{MANIFEST}")) or "{}")
+            return json.loads(files.read_text(self.spark, self.path(name)) or "{}")
         except json.JSONDecodeError:
             return {}

@@ -14,7 +14,6 @@ from pyspark.sql.types import StructType
 
 from wattsieve.functions.frames import empty_frame
 from wattsieve.sources import files
-from wattsieve.sources.scratch import materialize
 
 MONTH = "month"
 SETTLED, PUBLISHING = "settled", "publishing"
@@ -92,11 +91,12 @@ class MonthlyTable(StoredTable):
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
-        """Rewrite the months that ``changes`` touches as ``combine(their stored rows, changes)``."""
-        if self.exists():
-            changes = materialize(changes)
-            changes = combine(self.read_months(self.months_of(changes)), changes)
-        self.replace(changes)
+        """Rewrite the months that ``changes`` touches as ``combine(their rows, changes)``.
+
+        ``changes`` is read more than once, so it should be a stored table.
+        """
+        stored = self.read_months(self.months_of(changes)) if self.exists() else self.read()
+        self.replace(combine(stored, changes))
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add ``rows``, replacing the stored rows that have the same key."""

@@ -12,8 +12,9 @@ from wattsieve.sources.csv_files import number_lines, open_lines, parse_lines
 from wattsieve.sources.scratch import materialize
 from wattsieve.sources.stages import StageStore
 from wattsieve.sources.stored import BatchLog
-from wattsieve.streaming.running import Trigger, start
+from wattsieve.streaming.running import Trigger, query_setting, start
 
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 ACCEPTED = "file_path string, line_no bigint, meter_id string, reading_date date, consumption_kwh double"
 QUARANTINED = "file_path string, line_no bigint, line_text string, reject_reason string"
 
@@ -42,7 +43,9 @@ def start_drop_folder(folder: str, store: StageStore, trigger: Trigger = None) -
             lambda: quarantine.append(rows.where("reject_reason is not null"), batch_id),
         )
 
-    return start(open_lines(store.spark.readStream, folder), store, "drop_folder", load, trigger)
+    # Spark would otherwise launch one listing task for every small file.
+    with query_setting(store.spark, LISTING_TASKS, str(store.spark.sparkContext.defaultParallelism)):
+        return start(open_lines(store.spark.readStream, folder), store, "drop_folder", load, trigger)
 
 
 def loaded_files(store: StageStore) -> DataFrame:

@@ -131,7 +131,7 @@ def start_region_load(
             .join(registered, "region_id")
             .withColumn("coverage", F.col("reporting_meters") / F.col("registered"))
         )
-        totals.upsert(days.drop("registered"), ["region_id", "reading_date"])
+        totals.upsert(materialize(days.drop("registered")), ["region_id", "reading_date"])
 
     return start_ingest(messages, store, trigger, job="region_load", then=revise)
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -25,6 +26,17 @@ def feed_stream(spark: SparkSession, data_dir: str, **source_options) -> DataFra
     return spark.readStream.schema(SCHEMAS["reading_feed"]).options(**source_options).parquet(path)
 
 
+@contextmanager
+def query_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Set a value just for the queries started in this block; each keeps a copy of the settings."""
+    previous = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def start(
     stream: DataFrame,
     store: StageStore,
@@ -59,10 +71,5 @@ def start_sessions(
     Its state is one row per session. Each task merges its own rows into sessions before the
     shuffle, so a meter that floods the feed burdens no single task.
     """
-    conf = sessions.sparkSession.conf
-    previous = conf.get(MERGE_SESSIONS_EARLY)
-    conf.set(MERGE_SESSIONS_EARLY, "true")
-    try:
+    with query_setting(store.spark, MERGE_SESSIONS_EARLY, "true"):
         return start(sessions, store, name, on_batch, trigger, "complete")
-    finally:
-        conf.set(MERGE_SESSIONS_EARLY, previous)
