@@ -4,42 +4,65 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattsieve.functions.frames import named
 from wattsieve.functions.skew import salt_of
 from wattsieve.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
 
-def running_totals(
-    rows: DataFrame, order: Order, amounts: Mapping[str, Column], by: Sequence[str] = ()
-) -> DataFrame:
-    """Add each amount's running sum in ``order`` as ``<name>``, and its whole sum as ``<name>_total``.
+def _with_overall_offsets(ranged: DataFrame, sums: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Without groups there is one sum per shuffle partition, few enough to become constants."""
+    collected = sums.collect()
+    ranges = np.array([row["_range"] for row in collected], dtype=int)
+    for name in names:
+        sizes = np.zeros(ranges.max(initial=0) + 1, dtype=np.int64)
+        sizes[ranges] = [row[name] for row in collected]
+        before, total = F.get(F.lit(sizes.cumsum() - sizes), "_range"), F.lit(sizes.sum())
+        ranged = ranged.withColumns({f"_{name}_before": before, f"{name}_total": total})
+    return ranged
 
-    The order is cut into ranges. Each range is summed on its own and offset by the sums of the
-    ranges before it, so no group passes through one task. ``order`` must not tie within a group,
-    and the ``by`` columns must not be null.
-    """
-    # Range bounds are sampled, so the assignment is stored before it is used twice.
-    ranged = rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
-    ranged = materialize(ranged)
 
+def _with_group_offsets(
+    ranged: DataFrame, sums: DataFrame, names: Sequence[str], by: Sequence[str]
+) -> DataFrame:
     group = Window.partitionBy(*by).orderBy("_range")
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sums = ranged.groupBy(*by, "_range").agg(*[F.sum(a).alias(name) for name, a in amounts.items()])
     offsets = sums.select(
         *by,
         "_range",
-        *[(F.sum(name).over(group) - F.col(name)).alias(f"_{name}_before") for name in amounts],
-        *[F.sum(name).over(whole).alias(f"{name}_total") for name in amounts],
+        *[(F.sum(name).over(group) - F.col(name)).alias(f"_{name}_before") for name in names],
+        *[F.sum(name).over(whole).alias(f"{name}_total") for name in names],
     )
+    return ranged.join(offsets, [*by, "_range"])
+
 
-    so_far = Window.partitionBy(*by, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = {name: F.col(f"_{name}_before") + F.sum(a).over(so_far) for name, a in amounts.items()}
-    summed = ranged.join(offsets, [*by, "_range"]).withColumns(totals)
-    return summed.select(*rows.columns, *amounts, *[f"{name}_total" for name in amounts])
+def running_totals(
+    rows: DataFrame, order: Order, counts: Mapping[str, Column], by: Sequence[str] = ()
+) -> DataFrame:
+    """Add each count's running sum in ``order`` as ``<name>``, and its sum as ``<name>_total``.
+
+    The order is cut into ranges. Each range is summed on its own and offset by the sums of the
+    ranges before it, so no group passes through one task. ``order`` must not tie within a group,
+    and neither the counts nor the ``by`` columns may be null.
+    """
+    # Range bounds are sampled, so the assignment is stored before it is used twice.
+    ranged = rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
+    ranged, names = materialize(ranged), list(counts)
+    sums = ranged.groupBy(*by, "_range").agg(*[F.sum(counts[name]).alias(name) for name in names])
+    if by:
+        ranged = _with_group_offsets(ranged, sums, names, by)
+    else:
+        ranged = _with_overall_offsets(ranged, sums, names)
+
+    in_range = Window.partitionBy(*by, "_range").orderBy(*order)
+    so_far = in_range.rowsBetween(Window.unboundedPreceding, 0)
+    running = {name: F.col(f"_{name}_before") + F.sum(counts[name]).over(so_far) for name in names}
+    return ranged.select(*rows.columns, *named(**running), *[f"{name}_total" for name in names])
 
 
 def with_places(rows: DataFrame, order: Order, name: str, by: Sequence[str] = ()) -> DataFrame:

@@ -14,7 +14,7 @@ without pairing up the meters of a region or of a day:
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -109,28 +109,33 @@ def _settle_tile(tile: pa.Table, min_shared: int) -> pa.Table:
     return found.filter(links > 0)
 
 
+def _settle_blocks(blocks: DataFrame, min_shared: int, tile_size: int) -> DataFrame:
+    """Cut each block into parts, and settle one tile for every two of its parts."""
+    parts, tile = F.ceil(F.col("size") / tile_size), ["block", "low", "high"]
+    tiles = (
+        blocks.withColumn("part", F.pmod(F.xxhash64("node"), parts))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+        .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
+    )
+    # Tiles cost far more than their bytes suggest, so Spark must not merge their partitions.
+    tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    grouped = tiles.repartition(tasks, *tile).groupBy(*tile)
+    return grouped.applyInArrow(
+        lambda rows: _settle_tile(rows, min_shared), "node string, root string, links long"
+    )
+
+
 def linked_groups(scored: DataFrame, *, min_shared: int = 6, tile_size: int = 512) -> DataFrame:
     """Group the meters that chains of links connect; one row per meter with a link.
 
     Two meters are linked if both are flagged, in the same region, on ``min_shared`` days.
     """
     twins = {"node": F.min("meter_id"), "weight": F.count("*")}
-    meters = materialize(with_group_totals(_flagged_days(scored, min_shared), ["days"], "meter_id", **twins))
+    meters = with_group_totals(_flagged_days(scored, min_shared), ["days"], "meter_id", **twins)
+    meters = materialize(meters)
     nodes = meters.where(F.col("meter_id") == F.col("node")).drop("meter_id")
-
-    parts = F.ceil(F.col("size") / tile_size)
-    tiles = (
-        _blocks(nodes, min_shared, tile_size)
-        .withColumn("part", F.pmod(F.xxhash64("node"), parts))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
-        .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
-    )
-    settle = partial(_settle_tile, min_shared=min_shared)
-    found = materialize(
-        tiles.groupBy("block", "low", "high").applyInArrow(
-            lambda tile: settle(tile), "node string, root string, links long"
-        )
-    )
+    blocks = _blocks(nodes, min_shared, tile_size)
+    found = materialize(_settle_blocks(blocks, min_shared, tile_size))
 
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     described = (
@@ -145,5 +150,6 @@ def linked_groups(scored: DataFrame, *, min_shared: int = 6, tile_size: int = 51
     )
     linked = materialize(described.where("direct_links > 0"))
     sized = with_group_totals(linked, ["group_id"], "node", group_size=F.sum("weight"))
-    members = join_in_blocks(meters.select("meter_id", "node"), sized, ["node"], salt_of("meter_id"))
-    return members.select("meter_id", "group_id", "group_size", "direct_links")
+    members = meters.select("meter_id", "node")
+    grouped = join_in_blocks(members, sized, ["node"], salt_of("meter_id"))
+    return grouped.select("meter_id", "group_id", "group_size", "direct_links")

@@ -69,8 +69,10 @@ def crew_areas(risky: DataFrame, profiles: DataFrame, crew_capacity: int = 12) -
     placed = placed.withColumn("areas", F.ceil(F.col("place_total") / crew_capacity))
     area = F.expr("(cast(place - 1 as decimal(19)) * areas) div place_total")
     if has_position:
-        strips = placed.withColumn("strip", F.floor(area / F.ceil(F.sqrt("areas")))).drop("place")
-        placed = with_places(strips, ["strip", F.asc_nulls_last("latitude"), "meter_id"], "place", region)
+        strips = placed.withColumn("strip", F.floor(area / F.ceil(F.sqrt("areas"))))
+        northwards = ["strip", F.asc_nulls_last("latitude"), "meter_id"]
+        placed = with_places(strips, northwards, "position", region)
+        placed = placed.withColumn("place", F.col("position"))
     return placed.select(
         "region_id",
         *named(area_no=area + 1, areas_in_region=F.col("areas")),

@@ -47,7 +47,9 @@ def drift_onsets(
             "following": F.array(*[F.lead(kwh, ahead).over(series) for ahead in range(1, horizon + 1)]),
         }
     )
-    direction = F.when(level > 0, F.when(lowest > level * shift, "up").when(highest < level / shift, "down"))
+    shifted = F.when(lowest > level * shift, "up").when(highest < level / shift, "down")
+    # A baseline that scatters by more than its mean, such as an idle meter's, is no level to leave.
+    direction = F.when(level > F.col("baseline_sd"), shifted)
     is_new = ~F.lag("direction").over(series).eqNullSafe(F.col("direction"))
     onsets = described.withColumn("direction", direction).withColumn("is_new", is_new)
 

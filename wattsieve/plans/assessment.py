@@ -15,23 +15,39 @@ from wattsieve.operators.stl import stl_residual_detector
 from wattsieve.plans import shortcuts
 from wattsieve.plans.labelling import risk_label_training_table
 from wattsieve.sources.scratch import materialize
+from wattsieve.sources.stages import StageStore
 from wattsieve.sources.tables import READING_KEY, load_readings, load_table
 
+FLAG_AND_SCORE = {
+    "rolling": ("predicted_anomaly", "anomaly_score"),
+    "stl": ("stl_predicted_anomaly", "stl_anomaly_score"),
+}
 
-def _detector_quality(scored: DataFrame, flag: str, score: str) -> DataFrame:
-    return evaluation.detector_quality(materialize(scored.select(*READING_KEY, TRUTH, flag, score)), flag, score)
+
+def _quality_of(detector: str, scored: DataFrame) -> DataFrame:
+    stored = materialize(scored.select(*READING_KEY, TRUTH, *FLAG_AND_SCORE[detector]))
+    return evaluation.detector_quality(stored, *FLAG_AND_SCORE[detector])
+
+
+def evaluate_stored_detectors(store: StageStore) -> DataFrame:
+    """Measure both detectors from the stage tables of a run, without scoring anything again."""
+    rolling, stl = (
+        evaluation.detector_quality(store.read(name, [TRUTH, *columns]), *columns).select(
+            F.lit(name).alias("detector"), "*"
+        )
+        for name, columns in FLAG_AND_SCORE.items()
+    )
+    return rolling.union(stl)
 
 
 def stl_detector_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the STL detector: confusion counts, precision, recall and precision at the top."""
-    scored = stl_residual_detector(load_readings(spark, data_dir, TRUTH))
-    return _detector_quality(scored, "stl_predicted_anomaly", "stl_anomaly_score")
+    return _quality_of("stl", stl_residual_detector(load_readings(spark, data_dir, TRUTH)))
 
 
 def rolling_detector_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the rolling detector by the same figures as the STL detector."""
-    scored = rolling_zscore(load_readings(spark, data_dir, TRUTH))
-    return _detector_quality(scored, "predicted_anomaly", "anomaly_score")
+    return _quality_of("rolling", rolling_zscore(load_readings(spark, data_dir, TRUTH)))
 
 
 def detector_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,7 +72,7 @@ def run_stages(
     raw = open_readings(spark, input_path)
     report = _gate(store, raw, settings, origins.pop("validation"), resume)
     if not report.dataset_valid:
-        log.warning("%s", report)
+        log.warning("%s is blocked, so nothing is scored: %s", input_path, report.reason)
         return RunResult(report, empty_frame(spark, StructType.fromDDL(RANKING_SCHEMA)))
 
     reused = {name for name, origin in origins.items() if resume and store.is_current(name, origin)}

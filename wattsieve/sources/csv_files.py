@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from wattsieve.functions.parsing import parse_date, parse_number
-from wattsieve.functions.skew import block_of, join_in_blocks
+from wattsieve.functions.skew import block_of, broadcast_if_small, join_in_blocks
 from wattsieve.sources.scratch import materialize
 from wattsieve.sources.tables import REQUIRED_COLUMNS
 
@@ -98,7 +98,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
     in_file = Window.partitionBy("file_path").orderBy("split_start")
     first_line = F.sum("size").over(in_file) - F.col("size") + 1
     shifts = splits.select("file_path", "split_start", (first_line - F.col("first_read")).alias("shift"))
-    return lines.join(shifts, ["file_path", "split_start"]).select(
+    return lines.join(broadcast_if_small(materialize(shifts)), ["file_path", "split_start"]).select(
         "file_path", (F.col("read_order") + F.col("shift")).alias("line_no"), "line_text"
     )
 

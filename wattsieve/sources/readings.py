@@ -17,6 +17,8 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# How a CSV export spells numbers that aren't finite. A temperature keeps them; consumption doesn't.
+NOT_FINITE = ("NaN", "Infinity", "-Infinity")
 
 
 def file_format(path: str) -> str:
@@ -52,7 +54,10 @@ def typed_columns(raw: DataFrame, date_format: str | None = None) -> dict[str, C
         return isinstance(types.get(name, T.StringType()), T.StringType)
 
     def number(name):
-        return parse_number(cell(name)) if is_text(name) else finite(cell(name).try_cast("double"))
+        if not is_text(name):
+            return cell(name).try_cast("double")
+        spelled_out = F.when(cell(name).isin(*NOT_FINITE), cell(name).try_cast("double"))
+        return F.coalesce(parse_number(cell(name)), spelled_out)
 
     def flag(name):
         return parse_flag(cell(name)) if is_text(name) else cell(name).try_cast("boolean")
@@ -66,10 +71,12 @@ def typed_columns(raw: DataFrame, date_format: str | None = None) -> dict[str, C
     else:
         date = cell("date").try_cast("date")
 
+    kwh = cell("consumption_kwh")
+    kwh = parse_number(kwh) if is_text("consumption_kwh") else finite(kwh.try_cast("double"))
     return {
         "meter_id": cell("meter_id").cast("string"),
         "reading_date": date,
-        "consumption_kwh": number("consumption_kwh"),
+        "consumption_kwh": kwh,
         "region_id": cell("region_id").cast("string"),
         "customer_type": cell("customer_type").cast("string"),
         "temperature_c": number("temperature_c"),

@@ -62,11 +62,11 @@ def start_silent_meters(
     """Keep the silences of more than ``hours``; ``resumed_at`` is null while one goes on.
 
     Any message is a sign of life, and silences are the gaps between a meter's sessions of those.
-    The latest arrival from any meter serves as the clock, so a silence shows before it ends.
+    The clock is the latest arrival of all, even without a meter, so a silence shows before it ends.
     """
     silences = silence_table(store)
     sessions = (
-        messages.where(F.col("meter_id") != "")
+        messages.fillna("", ["meter_id"])
         .groupBy("meter_id", F.session_window("received_at", f"{hours} hours"))
         .agg(*named(first_seen_at=F.min("received_at"), last_seen_at=F.max("received_at")))
         .drop("session_window")
@@ -78,7 +78,8 @@ def start_silent_meters(
         resumed = F.lead("first_seen_at").over(Window.partitionBy("meter_id").orderBy("last_seen_at"))
         until = F.coalesce(F.unix_micros("resumed_at"), F.lit(now))
         too_long = until - F.unix_micros("last_seen_at") > hours * 3600 * 10**6
-        silences.replace(batch.withColumn("resumed_at", resumed).where(too_long))
+        meters = batch.where(F.col("meter_id") != "")
+        silences.replace(meters.withColumn("resumed_at", resumed).where(too_long))
 
     return start_sessions(sessions, store, "silences", report, trigger)
 
