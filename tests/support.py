@@ -68,13 +68,17 @@ def saved_report(folder, name: str) -> dict:
 
 @contextmanager
 def configured(spark, settings: dict):
+    previous = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, str(value))
     try:
         yield
     finally:
-        for key in settings:
-            spark.conf.unset(key)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def as_on_a_large_cluster(spark, max_group_rows: int = 20):
