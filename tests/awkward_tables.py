@@ -40,7 +40,9 @@ def _stored_readings(random) -> list[tuple]:
         true = (random.random(len(days)) < 0.02 * (number % 4)) & (number > 3)
         true |= (number < 4) & (days % 16 == 0)
         kwh[true] *= 3.1
-        kwh = {"constant": 0 * kwh + 4.2, "zero": 0 * kwh, "watt_hours": kwh * 9000}.get(meter_id, kwh)
+        kwh = {"constant": 0 * kwh + 4.2, "zero": 0 * kwh, "watt_hours": kwh * 9000}.get(
+            meter_id, kwh
+        )
         if meter_id == "stuck":
             kwh[5:19], kwh[30:44] = 7.0, 8.0
         for offset, value, truth in zip(days, kwh, true):
@@ -105,7 +107,9 @@ def _uploads(random) -> tuple[list[tuple], list[tuple]]:
         return [spellings[n % 5] if n < length else str(n) for n in range(30)]
 
     bad_dates = ["2024-1-5", "2023-02-30", "2024", "", "0000-01-01", "2024-01-05\n", "\t2024-01-05"]
-    bad_numbers = ["1d", "12,5", "NaN", "Infinity", "1e999", "", ".", "0x1A", "१२", "1_0", "5\n", None]
+    bad_numbers = [
+        "1d", "12,5", "NaN", "Infinity", "1e999", "", ".", "0x1A", "१२", "1_0", "5\n", None
+    ]
     strict_cells = ("R1", "agri", "synthetic", " 21.5", "TRUE", "false")
     contents = [
         (HEADER, meter("A") + meter("B") + [("A", None, "3")]),
@@ -130,7 +134,9 @@ def _uploads(random) -> tuple[list[tuple], list[tuple]]:
         ),
         (HEADER, [("M", str(day(1)), "1", "", "Agri", "manual", "warm", "yes", " true")]),
     ]
-    files = [(n, "readings.csv", instant(9 - n // 2), names) for n, (names, _) in enumerate(contents)]
+    files = [
+        (n, "readings.csv", instant(9 - n // 2), names) for n, (names, _) in enumerate(contents)
+    ]
     contents.append((HEADER, meter("file_not_listed")))
     rows = [
         (upload_id, row_no, *cells)
@@ -175,7 +181,9 @@ def _inspections(random) -> list[tuple]:
     findings = ["theft", "no_issue", "no_issue", "No_Issue", None]
     visits = [(meter_id, 17 * n - 16) for meter_id in ("M0", "M1", "m0", None) for n in range(12)]
     visits += [("M2", offset) for offset in (0, 1, 90, 91, 170, 171, 900)] + [("M3", 33)] * 30
-    rows = [(n, meter_id, day(d), _pick(random, findings)) for n, (meter_id, d) in enumerate(visits)]
+    rows = [
+        (n, meter_id, day(d), _pick(random, findings)) for n, (meter_id, d) in enumerate(visits)
+    ]
     return rows + rows[::5]
 
 

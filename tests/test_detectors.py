@@ -46,7 +46,9 @@ def test_a_score_equal_to_the_global_threshold_is_a_candidate(spark):
     rows = [("M", day(n), None, *pair) for n, pair in enumerate(flags_and_scores)]
     flagged = hybrid_flags(frame(spark, rows, SCORED), 0.5)
     found = tuples(flagged, "reading_date", "stl_global_threshold", "hybrid_candidate")
-    assert [row[1:] for row in found] == [(2.0, is_in) for is_in in (False, True, True, True, False)]
+    assert [row[1:] for row in found] == [
+        (2.0, is_in) for is_in in (False, True, True, True, False)
+    ]
 
 
 def test_joining_scores_keeps_every_rolling_row_and_replaces_a_stale_score(spark):
@@ -81,7 +83,8 @@ def test_missing_scores_count_as_zero_and_a_tie_is_a_spike(spark):
     scores = {"a": (None, np.nan), "b": (2.0, 2.0), "c": (None, 0.1), "d": (-2.0, -1.0)}
     rows = [(meter, day(1), True, *pair) for meter, pair in scores.items()]
     incidents = cluster_incidents(frame(spark, rows, HYBRID))
-    assert tuples(incidents, "meter_id", "max_rolling_score", "max_stl_score", "dominant_signal") == [
+    found = tuples(incidents, "meter_id", "max_rolling_score", "max_stl_score", "dominant_signal")
+    assert found == [
         ("a", 0.0, 0.0, "spike"),
         ("b", 2.0, 2.0, "spike"),
         ("c", 0.0, 0.1, "drift"),

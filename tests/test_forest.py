@@ -92,7 +92,9 @@ def test_meters_without_true_days_can_be_labelled_too(spark, awkward):
     readings = load_table(spark, awkward, "consumption_daily")
     labelled = labels.label_chronic_meters(readings, include_zero=True).toPandas()
     assert len(labelled) == readings.select("meter_id").distinct().count()
-    assert labelled["label_threshold"][0] == pytest.approx(labelled["true_anomaly_days"].quantile(0.8))
+    assert labelled["label_threshold"][0] == pytest.approx(
+        labelled["true_anomaly_days"].quantile(0.8)
+    )
 
 
 def test_a_repeated_meter_stops_the_training_table(meters):
@@ -130,7 +132,9 @@ def test_out_of_fold_scores_cannot_learn_pure_noise(spark, meters):
     folded = labels.stratified_folds(meters).toPandas()
     assert set(folded.groupby(["label", "fold_no"]).size()) == {96, 24}
     memorising = ForestSettings(trees=15, max_depth=10, min_leaf_rows=1)
-    scored = score_out_of_fold(spark.createDataFrame(folded), ["noise"], settings=memorising).toPandas()
+    scored = score_out_of_fold(
+        spark.createDataFrame(folded), ["noise"], settings=memorising
+    ).toPandas()
     assert len(scored) == len(folded)
     assert pairwise_auc(scored["risk_probability"], scored["label"]) == pytest.approx(0.5, abs=0.1)
 
@@ -143,7 +147,11 @@ def test_only_the_informative_feature_is_important(forest, held_out):
 
 
 def test_importance_is_unknown_without_both_labels(spark, forest):
-    rows = frame(spark, [("a", True, 1.0, 1.0)], "meter_id string, label boolean, signal double, noise double")
+    rows = frame(
+        spark,
+        [("a", True, 1.0, 1.0)],
+        "meter_id string, label boolean, signal double, noise double",
+    )
     assert tuples(permutation_importance(forest, rows), "importance") == [(None,), (None,)]
 
 

@@ -36,7 +36,9 @@ def csv_file(tmp_path):
 
 
 def assert_ranks_like_the_plain_run(ranking, readings):
-    scored = plain_run.scored_days(readings.rename(columns={"date": "reading_date"}), 7, (7, 15, 9), 30)
+    scored = plain_run.scored_days(
+        readings.rename(columns={"date": "reading_date"}), 7, (7, 15, 9), 30
+    )
     expected = plain_run.ranking(plain_run.incidents(plain_run.hybrid_days(scored)))
     assert assert_same_rows(ranking, plain_run.as_table(expected, ranking.columns), 1e-6) > 0
 
@@ -59,7 +61,11 @@ def test_a_restart_reuses_finished_stages_and_replaces_a_partial_one(spark, csv_
     with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(stages, "run_hybrid", stop_halfway)
         rank_meters(spark, csv_file, out, WEEKLY)
-    finished = {file: file.stat().st_mtime_ns for name in ("rolling", "stl") for file in (out / name).iterdir()}
+    finished = {
+        file: file.stat().st_mtime_ns
+        for name in ("rolling", "stl")
+        for file in (out / name).iterdir()
+    }
 
     result = rank_meters(spark, csv_file, out, WEEKLY, resume=True)
     assert result.reused == {"rolling", "stl"}
@@ -68,7 +74,9 @@ def test_a_restart_reuses_finished_stages_and_replaces_a_partial_one(spark, csv_
     assert_ranks_like_the_plain_run(result.ranking, made_up_readings())
 
 
-def test_a_stage_is_reused_only_if_its_input_and_parameters_are_unchanged(spark, csv_file, tmp_path):
+def test_a_stage_is_reused_only_if_its_input_and_parameters_are_unchanged(
+    spark, csv_file, tmp_path
+):
     def run(settings):
         return rank_meters(spark, csv_file, tmp_path / "out", settings, resume=True)
 

@@ -45,7 +45,9 @@ def test_a_clean_dataset_passes_with_a_summary(spark):
 
 def test_a_missing_column_is_the_only_finding(spark):
     report = judge(spark, [(None, "never")], "meter_id string, DATE string")
-    assert brief(report.blocking_issues) == [("missing_required_columns", 2, ["date", "consumption_kwh"])]
+    assert brief(report.blocking_issues) == [
+        ("missing_required_columns", 2, ["date", "consumption_kwh"])
+    ]
     assert report.warnings == []
     with pytest.raises(DatasetBlockedError, match="missing_required_columns"):
         report.require_valid()
@@ -71,7 +73,9 @@ def test_every_row_of_a_repeated_key_counts(spark, max_group_rows):
     rows = text_rows("A") + text_rows("A", [9, 9, 9], [2, 5, 5]) + [("A", None, "1")] * 2
     with as_on_a_large_cluster(spark, max_group_rows):
         report = judge(spark, rows)
-    assert brief(report.blocking_issues) == [("duplicate_keys", 7, ["A", "A 2024-01-02", "A 2024-01-05"])]
+    assert brief(report.blocking_issues) == [
+        ("duplicate_keys", 7, ["A", "A 2024-01-02", "A 2024-01-05"])
+    ]
 
 
 def test_short_histories_block_and_sparse_ones_are_still_reported(spark):
@@ -105,7 +109,8 @@ def test_a_parquet_file_from_pandas_with_numeric_ids_and_nan(spark, tmp_path):
     rows.assign(consumption_kwh=range(30)).to_parquet(tmp_path / "good.parquet")
     rows.assign(consumption_kwh=float("nan")).to_parquet(tmp_path / "bad.parquet")
     good, bad = (
-        validate_dataset(open_readings(spark, tmp_path / f"{name}.parquet")) for name in ("good", "bad")
+        validate_dataset(open_readings(spark, tmp_path / f"{name}.parquet"))
+        for name in ("good", "bad")
     )
     assert good.dataset_valid and good.summary["date_max"] == "2024-01-30"
     assert [issue[:2] for issue in brief(bad.blocking_issues)] == [("bad_consumption", 30)]
@@ -161,4 +166,6 @@ def test_typed_readings_against_the_strict_schema(spark):
         ["bad_meter_id", "bad_consumption", "bad_customer_type", "bad_data_source"], 1
     )
     renamed = frame(spark, [good], schema).withColumnRenamed("region_id", "zone")
-    assert schema_violations(renamed) == {"missing_columns": ["region_id"], "unknown_columns": ["zone"]}
+    assert schema_violations(renamed) == {
+        "missing_columns": ["region_id"], "unknown_columns": ["zone"]
+    }

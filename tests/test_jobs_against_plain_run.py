@@ -203,7 +203,9 @@ def test_episode_detection(spark, data_dir, days, incidents):
         own = incidents[incidents["meter_id"] == episode.meter_id]
         met = own[(own["start_date"] <= episode.end_date) & (own["end_date"] >= episode.start_date)]
         matches.append(len(met))
-        delays.append(max((met["start_date"].min() - episode.start_date).days, 0) if len(met) else None)
+        delays.append(
+            max((met["start_date"].min() - episode.start_date).days, 0) if len(met) else None
+        )
     expected = episodes.assign(
         true_days=episodes["duration_days"],
         matching_incidents=matches,

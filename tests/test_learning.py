@@ -23,7 +23,9 @@ def test_the_inspection_model_predicts_later_findings(spark, tmp_path):
     scored = learning.inspection_feedback_model(spark, sample_dir("sf0.1"), tmp_path).toPandas()
     held_out = scored[scored["split_name"] == "test"]
     area = pairwise_auc(held_out["confirm_probability"], held_out["confirmed"])
-    assert area > 0.7 and saved_report(tmp_path, "inspection_feedback")["roc_auc"] == pytest.approx(area)
+    assert area > 0.7 and saved_report(
+        tmp_path, "inspection_feedback"
+    )["roc_auc"] == pytest.approx(area)
 
 
 def test_every_judged_inspection_gets_one_probability(spark, awkward):
@@ -95,7 +97,9 @@ def test_every_meter_is_nearest_to_the_mean_of_its_own_cluster(spark):
     months = pd.to_datetime(readings["reading_date"]).dt.month
     means = readings.groupby(["meter_id", months])["consumption_kwh"].mean().unstack()
     shapes = means.div(means.mean(axis=1), axis=0).dropna()
-    found = learning.load_shape_clusters(spark, data_dir).toPandas().set_index("meter_id").sort_index()
+    found = learning.load_shape_clusters(
+        spark, data_dir
+    ).toPandas().set_index("meter_id").sort_index()
     assert found.index.equals(shapes.index)
     centres = shapes.groupby(found["cluster_no"]).mean().to_numpy()
     distances = np.linalg.norm(shapes.to_numpy()[:, None] - centres, axis=2)
@@ -105,14 +109,20 @@ def test_every_meter_is_nearest_to_the_mean_of_its_own_cluster(spark):
 
 def test_without_positions_a_region_is_split_evenly_by_urgency(spark):
     risky = frame(spark, [(f"M{n}", n, 1 / n) for n in range(1, 9)], RISKY)
-    profiles = frame(spark, [(f"M{n}", "R") for n in range(1, 8)], "meter_id string, region_id string")
+    profiles = frame(
+        spark, [(f"M{n}", "R") for n in range(1, 8)], "meter_id string, region_id string"
+    )
     areas = tuples(crew_areas(risky, profiles, 3), "inspection_rank", "region_id", "area_no")
-    assert [row[1:] for row in areas] == [*[("R", n) for n in (1, 1, 1, 2, 2, 3, 3)], ("unassigned", 1)]
+    assert [row[1:] for row in areas] == [
+        *[("R", n) for n in (1, 1, 1, 2, 2, 3, 3)], ("unassigned", 1)
+    ]
 
 
 def test_with_positions_areas_are_compact(spark):
     grid = [(f"M{x}{y}", "R", float(y), float(x)) for x in range(6) for y in range(6)]
-    profiles = frame(spark, grid, "meter_id string, region_id string, latitude double, longitude double")
+    profiles = frame(
+        spark, grid, "meter_id string, region_id string, latitude double, longitude double"
+    )
     risky = frame(spark, [(row[0], n * 7 % 36, 1.0) for n, row in enumerate(grid)], RISKY)
     areas = crew_areas(risky, profiles, 4).join(profiles, "meter_id").groupBy("area_no")
     extents = [F.max(axis) - F.min(axis) for axis in ("latitude", "longitude")]
@@ -121,5 +131,7 @@ def test_with_positions_areas_are_compact(spark):
 
 def test_crew_areas_cover_the_riskiest_fifth(spark, awkward):
     ranked = tuples(rankings.quick_meter_ranking(spark, awkward), "inspection_rank", "meter_id")
-    covered = tuples(rankings.geographic_risk_clusters(spark, awkward), "inspection_rank", "meter_id")
+    covered = tuples(
+        rankings.geographic_risk_clusters(spark, awkward), "inspection_rank", "meter_id"
+    )
     assert covered == ranked[: -(-len(ranked) // 5)]

@@ -30,7 +30,9 @@ def check_groups(spark, flagged: dict[str, set], **options):
     rows = [(meter, region, day(d), True) for meter, days in flagged.items() for region, d in days]
     rows += [(meter, None, day(-d), True) for meter in flagged for d in range(1, 8)]
     rows += [(meter, "R", day(-d), False) for meter in flagged for d in range(8, 15)]
-    assert expected and tuples(linked_groups(frame(spark, rows, FLAGS), **options)) == sorted(expected)
+    assert expected and tuples(
+        linked_groups(frame(spark, rows, FLAGS), **options)
+    ) == sorted(expected)
 
 
 def in_region(days, region="R") -> set:
@@ -42,7 +44,9 @@ def test_a_long_shuffled_chain_and_a_hot_star(spark):
     edges = list(zip(names[:199], names[1:200])) + [(names[200], leaf) for leaf in names[201:390]]
     edges += [(names[398], names[399]), (names[399], names[398])]
     found = connected_components(frame(spark, [*edges, ("loop", "loop")], "a string, b string"))
-    assert tuples(found) == sorted((node, min(group)) for node, group in components_of(edges).items())
+    assert tuples(found) == sorted(
+        (node, min(group)) for node, group in components_of(edges).items()
+    )
 
 
 def test_links_need_six_days_in_the_same_region_and_chain_up(spark):

@@ -45,7 +45,9 @@ def test_small_and_large_groups_together(spark, parts):
     rows = [(name, x) for name, values in samples.items() for x in [*values, None, np.nan]]
     levels = {f"q{number}": level for number, level in enumerate(LEVELS)}
     with as_on_a_large_cluster(spark):
-        found = tuples(group_quantiles(frame(spark, rows, "g string, x double"), ["g"], "x", levels))
+        found = tuples(
+            group_quantiles(frame(spark, rows, "g string, x double"), ["g"], "x", levels)
+        )
     assert len(found) == len(samples)
     for name, *values in found:
         np.testing.assert_allclose(values, np.quantile(samples[name], LEVELS), rtol=1e-15)

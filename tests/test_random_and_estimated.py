@@ -87,7 +87,9 @@ def test_the_sample_is_repeatable_and_even(spark, data_dir, stored):
     assert tuples(sample, *READING_KEY) == tuples(sample_readings(reordered), *READING_KEY)
     drawn = sample.toPandas().drop_duplicates().merge(stored)
     assert len(drawn) == 500
-    for trait in (lambda rows: rows["region_id"], lambda rows: pd.to_datetime(rows["reading_date"]).dt.year):
+    for trait in (
+        lambda rows: rows["region_id"], lambda rows: pd.to_datetime(rows["reading_date"]).dt.year
+    ):
         shares = [trait(rows).value_counts(normalize=True) for rows in (drawn, stored)]
         assert shares[0].sub(shares[1], fill_value=0).abs().max() < 0.1
 
@@ -99,7 +101,9 @@ def test_region_sketches_are_within_their_bounds(spark, data_dir, stored):
     for row in found:
         region = regions.get_group(row.region_id)
         dates, kwh = region["reading_date"], region["consumption_kwh"]
-        assert (row.row_count, row.date_min, row.date_max) == (len(region), dates.min(), dates.max())
+        assert (row.row_count, row.date_min, row.date_max) == (
+            len(region), dates.min(), dates.max()
+        )
         assert row.meter_estimate == pytest.approx(region["meter_id"].nunique(), rel=0.05)
         for level, estimate in ((0.5, row.p50_kwh), (0.99, row.p99_kwh)):
             assert kwh.quantile(level - 0.001, "lower") <= estimate
@@ -113,7 +117,9 @@ def test_estimated_percentiles_are_close_ordered_and_keep_ties(spark, meters):
         {
             "meter_id": np.arange(meters).astype(str),
             "duration_days": 1,
-            "max_rolling_score": random.uniform(3, 3.5, meters).round(2) + random.normal(0, 1e-9, meters),
+            "max_rolling_score": random.uniform(3, 3.5, meters).round(2) + random.normal(
+                0, 1e-9, meters
+            ),
             "max_stl_score": random.exponential(size=meters) * (random.random(meters) > 1 / 3),
         }
     )

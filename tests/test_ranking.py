@@ -36,7 +36,9 @@ def test_running_totals_across_many_ranges(spark):
 
 
 def test_ties_share_their_average_rank(spark):
-    rows = frame(spark, [(1, 1.0), (2, 2.0), (3, 2.0000001), (4, 3.0), (5, None)], "id int, x double")
+    rows = frame(
+        spark, [(1, 1.0), (2, 2.0), (3, 2.0000001), (4, 3.0), (5, None)], "id int, x double"
+    )
     ranked = ranking.with_percentile_ranks(rows, {"pct": "x"}, "id")
     assert tuples(ranked, "id", "pct") == [(1, 0.25), (2, 0.625), (3, 0.625), (4, 1.0), (5, None)]
 

@@ -64,7 +64,9 @@ def test_series_around_the_length_of_their_windows(period):
 def test_a_stretch_without_any_weight(trend_window):
     values = seasonal_series(1200, 7)
     values[500:800] += np.random.default_rng(1).normal(0, 1e4, 300)
-    assert_like_plain_stl([values], StlSettings(period=7, trend_window=trend_window, reweightings=2))
+    assert_like_plain_stl(
+        [values], StlSettings(period=7, trend_window=trend_window, reweightings=2)
+    )
 
 
 def test_a_huge_neighbour_in_the_batch_changes_nothing():
@@ -104,9 +106,13 @@ def test_meters_stay_whole_across_arrow_batches(spark):
     batch = [seasonal_series(length, 7, seed=length) for length in [60_000, *range(900, 1000)]]
     rows = [row for number, values in enumerate(batch) for row in series(f"M{number}", values)]
     settings = StlSettings(period=7, reweightings=1)
-    layout = {"spark.sql.execution.arrow.maxRecordsPerBatch": 777, "spark.sql.shuffle.partitions": 1}
+    layout = {
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 777, "spark.sql.shuffle.partitions": 1
+    }
     with configured(spark, layout):
-        found = stl_decompose(frame(spark, rows), settings).select("meter_id", "reading_date", "trend")
+        found = stl_decompose(frame(spark, rows), settings).select(
+            "meter_id", "reading_date", "trend"
+        )
         trends = np.concatenate([decompose([values], settings)[0][0] for values in batch])
         expected = [(*row[:2], trend) for row, trend in zip(rows, trends)]
         schema = "meter_id string, reading_date date, trend double"

@@ -137,7 +137,7 @@ def test_uploads_may_be_loaded_in_any_order_and_again(spark, awkward, tmp_path):
     for batch in ("upload_id % 2 = 1", "upload_id % 2 = 0", "upload_id between 2 and 3"):
         loaded = intake.load_uploads(store, files.where(batch), rows.where(batch))
     assert_matches_sql(loaded.drop("uploaded_at"), intake_sql.LOADED_READINGS, awkward)
-    blocked = f"SELECT upload_id, reason FROM ({intake_sql.UPLOAD_VERDICTS}) WHERE NOT dataset_valid"
+    blocked = f"SELECT upload_id, reason FROM ({intake_sql.UPLOAD_VERDICTS}) WHERE reason NOTNULL"
     record = spark.read.parquet(store.path("blocked_uploads")).select("upload_id", "reason")
     assert_matches_sql(record, blocked, awkward)
 
@@ -155,7 +155,8 @@ def test_merging_the_feed_again_changes_nothing_and_keeps_other_columns(spark, a
         assert_matches_sql(merged, history_sql.MERGED_HISTORY, awkward)
     expected = f"""
         SELECT meter_id, reading_date, region_id
-        FROM ({history_sql.MERGED_HISTORY}) LEFT JOIN consumption_daily USING (meter_id, reading_date)"""
+        FROM ({history_sql.MERGED_HISTORY})
+        LEFT JOIN consumption_daily USING (meter_id, reading_date)"""
     stored = spark.read.parquet(str(tmp_path / "history"))
     assert_matches_sql(stored.select(*READING_KEY, "region_id"), expected, awkward)
 

@@ -52,7 +52,10 @@ class Feed:
         """Deliver readings of meter M, each received later than any earlier one for its day."""
         first_id, hour = 1000 * self.deliveries, self.deliveries
         self.deliver(
-            [(first_id + n, instant(n + 1, hour), "M", day(n), float(kwh)) for n, kwh in kwh_by_day.items()]
+            [
+                (first_id + n, instant(n + 1, hour), "M", day(n), float(kwh))
+                for n, kwh in kwh_by_day.items()
+            ]
         )
 
     def run(self, spark, job):
@@ -90,7 +93,9 @@ def test_one_query_works_through_several_batches_and_quarantines_each_once(spark
     feed = Feed(tmp_path)
     for readings_sent in ({1: 1, 2: -1}, {1: 5}, {1: float("nan"), 3: 3}):
         feed.send(readings_sent)
-    store, messages = StageStore(spark, feed.out), feed_stream(spark, feed.data_dir, maxFilesPerTrigger=1)
+    store, messages = StageStore(spark, feed.out), feed_stream(
+        spark, feed.data_dir, maxFilesPerTrigger=1
+    )
     query = readings.start_ingest(messages, store)
     query.awaitTermination()
     assert query.lastProgress["batchId"] == 2
@@ -165,4 +170,6 @@ def test_dropped_files_are_loaded_exactly_once(spark, tmp_path):
         totals = tuples(drop_folder.load_drop_folder(spark, folder, out))
         assert [row[1:] for row in totals] == [(1, 1, 1, 2.0), (0, 2, 0, 8.0)]
     quarantine = drop_folder.quarantine_log(StageStore(spark, out)).read()
-    assert tuples(quarantine.drop("file_path")) == [(3, "A,,3", "null_date"), (4, '"A', "malformed")]
+    assert tuples(quarantine.drop("file_path")) == [
+        (3, "A,,3", "null_date"), (4, '"A', "malformed")
+    ]

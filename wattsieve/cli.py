@@ -161,7 +161,9 @@ def _job(spark: SparkSession, options: argparse.Namespace) -> None:
     job = jobs()[options.name]
     stores_tables = "output_dir" in inspect.signature(job).parameters
     result = job(spark, options.data_dir, *[options.output] * stores_tables)
-    _preview(StageStore(spark, options.output).write(f"results/{options.name}", result), options.rows)
+    _preview(
+        StageStore(spark, options.output).write(f"results/{options.name}", result), options.rows
+    )
 
 
 def _tuning_options() -> argparse.ArgumentParser:
@@ -207,7 +209,9 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(run=run)
         return sub
 
-    validate = command("validate", _validate, "judge a file; exit 1 if blocked", "input", tuned=True)
+    validate = command(
+        "validate", _validate, "judge a file; exit 1 if blocked", "input", tuned=True
+    )
     validate.add_argument("--report", help="where to save the report as JSON")
     rank = command("rank", _rank, "run every stage", "input", "output", tuned=True)
     rank.add_argument("--resume", action="store_true", help="reuse finished, unchanged stages")

@@ -47,7 +47,7 @@ def listed(spark: SparkSession, name: str, values: Sequence) -> DataFrame:
 def side_by_side(parts: Sequence[DataFrame], by: Sequence[str] = ()) -> DataFrame:
     """Merge frames that have at most one row per key into one row per key.
 
-    This is a full outer join in a single shuffle, in which null keys match and the key may be empty.
+    This is a full outer join in one shuffle, in which null keys match and the key may be empty.
     """
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     others = [name for name in stacked.columns if name not in by]
@@ -55,7 +55,7 @@ def side_by_side(parts: Sequence[DataFrame], by: Sequence[str] = ()) -> DataFram
 
 
 def concurrently(spark: SparkSession, *steps: Callable) -> list:
-    """Run independent steps at once, so that one's idle cores serve another; return their results."""
+    """Run independent steps at once, so that they share idle cores; return their results."""
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

@@ -63,7 +63,7 @@ class _FourierSums:
     def of_weights(self, tiles):
         self.faint = []
         sums = self.of_values(tiles, 3)
-        # A nearly weightless stretch would drown in the FFT's noise, so its series is summed plainly.
+        # A nearly weightless stretch would drown in the FFT's noise, so it is summed plainly.
         self.faint = np.flatnonzero(sums[0].min(axis=1) < 0.01 * self.moments[0].sum())
         return self.of_values(tiles, 3) if len(self.faint) else sums
 
@@ -125,9 +125,13 @@ class Smoother:
             sloped = variance > (min_variance if self.degree else np.inf)
             tilt = np.divide(centre, variance, out=np.zeros_like(centre), where=sloped)
             level = (1 + tilt * centre) * inverse
-            self.factors.append((level, -tilt * inverse) if np.abs(tilt).max() > 1e-16 else (level,))
+            self.factors.append(
+                (level, -tilt * inverse) if np.abs(tilt).max() > 1e-16 else (level,)
+            )
         self.weightless = np.flatnonzero(weightless)
-        self.weightless_ends = [(ends[weightless[ends]], inwards) for ends, inwards in self.overhangs]
+        self.weightless_ends = [
+            (ends[weightless[ends]], inwards) for ends, inwards in self.overhangs
+        ]
 
     def __call__(self, values):
         weighted, fitted = values * self.weights, np.zeros(values.size)

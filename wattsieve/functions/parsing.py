@@ -18,7 +18,7 @@ def finite(number: Column) -> Column:
 
 
 def parse_date(text: Column, date_format: str | None = None) -> Column:
-    """A real calendar date written YYYY-MM-DD, or as ``date_format`` says; outer spaces are fine."""
+    """A real calendar date written YYYY-MM-DD, or in ``date_format``; outer spaces are fine."""
     text = F.trim(text)
     if date_format:
         return F.try_to_timestamp(text, F.lit(date_format)).cast("date")

@@ -83,7 +83,9 @@ def with_percentile_ranks(
     and they rejoin their rows salted by ``identity``, so a value that many rows share is harmless.
     """
     stored = stored.withColumn("_salt", salt_of(identity))
-    values = {name: F.round(F.col(source).cast("double"), decimals) for name, source in columns.items()}
+    values = {
+        name: F.round(F.col(source).cast("double"), decimals) for name, source in columns.items()
+    }
     stacked = stored.unpivot(
         [*by, "_salt"], [value.alias(name) for name, value in values.items()], "_ranked", "_value"
     )
@@ -122,7 +124,9 @@ def top_per_group(
     return numbered.where(F.col(name) <= count).withColumn(name, F.col(name).cast("long"))
 
 
-def smallest_values(rows: DataFrame, by: Sequence[str], column: str, count: int, name: str) -> DataFrame:
+def smallest_values(
+    rows: DataFrame, by: Sequence[str], column: str, count: int, name: str
+) -> DataFrame:
     """One row per group with an ascending array of its ``count`` smallest values."""
     first = top_per_group(rows.select(*by, column), by, [column], count)
     return first.groupBy(*by).agg(F.sort_array(F.collect_list(column)).alias(name))

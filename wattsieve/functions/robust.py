@@ -24,7 +24,7 @@ def robust_z(value: Column, median: Column, mad: Column) -> Column:
 
 
 def with_series_spread(rows: DataFrame, by: Sequence[str], column: str) -> DataFrame:
-    """Add ``group_size``, ``median`` and ``mad`` for groups known to be small, such as one meter."""
+    """Add ``group_size``, ``median`` and ``mad`` for groups known to be small, such as a meter."""
     group = Window.partitionBy(*by)
     rows = rows.withColumns(
         {"group_size": F.count(column).over(group), "median": F.median(column).over(group)}

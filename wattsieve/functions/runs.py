@@ -15,9 +15,13 @@ def in_date_order(by: Sequence[str] = ("meter_id",)) -> WindowSpec:
     return Window.partitionBy(*by).orderBy(F.col("reading_date").asc_nulls_last())
 
 
-def _number_stretches(rows: DataFrame, series: WindowSpec, continues: Column, name: str) -> DataFrame:
+def _number_stretches(
+    rows: DataFrame, series: WindowSpec, continues: Column, name: str
+) -> DataFrame:
     starts = rows.withColumn(name, F.when(continues, 0).otherwise(1))
-    return starts.withColumn(name, F.sum(name).over(series.rowsBetween(Window.unboundedPreceding, 0)))
+    return starts.withColumn(
+        name, F.sum(name).over(series.rowsBetween(Window.unboundedPreceding, 0))
+    )
 
 
 def with_chain_numbers(

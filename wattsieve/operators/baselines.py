@@ -28,9 +28,13 @@ def score_against_monthly_median(
     kwh = F.col("consumption_kwh")
     same_month = Window.partitionBy(*by, F.month("reading_date"))
     # Shuffling by meter first lets the monthly and the per-meter windows share one exchange.
-    residuals = readings.repartition(*by).withColumn("residual", kwh - F.median(kwh).over(same_month))
+    residuals = readings.repartition(*by).withColumn(
+        "residual", kwh - F.median(kwh).over(same_month)
+    )
     scored = with_robust_score(residuals, "residual", "seasonal_score", by)
-    return scored.withColumn("is_flagged", above_series_quantile("seasonal_score", meter_quantile, by))
+    return scored.withColumn(
+        "is_flagged", above_series_quantile("seasonal_score", meter_quantile, by)
+    )
 
 
 def score_against_weather(readings: DataFrame, *, min_readings: int = 30) -> DataFrame:
@@ -41,11 +45,15 @@ def score_against_weather(readings: DataFrame, *, min_readings: int = 30) -> Dat
     """
     kwh, temperature = F.col("consumption_kwh"), F.col("temperature_c")
     meter = Window.partitionBy("meter_id")
-    slope = F.when(F.count(kwh).over(meter) >= min_readings, F.regr_slope(kwh, temperature).over(meter))
+    slope = F.when(
+        F.count(kwh).over(meter) >= min_readings, F.regr_slope(kwh, temperature).over(meter)
+    )
     warmer = temperature - F.avg(temperature).over(meter)
     fitted = (
         readings.where(finite(temperature).isNotNull())
-        .withColumns({"kwh_per_degree": slope, "mean_kwh": F.avg(kwh).over(meter), "warmer": warmer})
+        .withColumns(
+            {"kwh_per_degree": slope, "mean_kwh": F.avg(kwh).over(meter), "warmer": warmer}
+        )
         .withColumn("expected_kwh", F.col("mean_kwh") + F.col("kwh_per_degree") * F.col("warmer"))
         .withColumn("unexplained", kwh - F.col("expected_kwh"))
     )
@@ -61,7 +69,10 @@ def peer_outliers(readings: DataFrame, *, min_peers: int = 5, threshold: float =
     """
     usual = F.median("consumption_kwh").over(Window.partitionBy("meter_id"))
     relative = readings.select(
-        "meter_id", "reading_date", "region_id", F.try_divide("consumption_kwh", usual).alias("relative_use")
+        "meter_id",
+        "reading_date",
+        "region_id",
+        F.try_divide("consumption_kwh", usual).alias("relative_use"),
     )
     relative = materialize(relative.dropna(subset=["region_id", "relative_use"]))
     scored = with_group_spread(relative, ["region_id", "reading_date"], "relative_use").select(

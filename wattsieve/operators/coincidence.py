@@ -29,13 +29,19 @@ from wattsieve.sources.scratch import materialize
 REGION_DAY = ["region_id", "reading_date"]
 
 
-def region_wide_days(scored: DataFrame, *, min_meters: int = 3, min_share: float = 0.25) -> DataFrame:
+def region_wide_days(
+    scored: DataFrame, *, min_meters: int = 3, min_share: float = 0.25
+) -> DataFrame:
     """Days on which much of a region is flagged, which points to an outage or a data fault."""
     reporting, flagged = F.count("*"), F.count_if("predicted_anomaly")
     days = scored.dropna(subset="region_id").groupBy(*REGION_DAY).agg(
-        *named(reporting_meters=reporting, flagged_meters=flagged, flagged_share=flagged / reporting)
+        *named(
+            reporting_meters=reporting, flagged_meters=flagged, flagged_share=flagged / reporting
+        )
+    )
+    return days.where(
+        (F.col("flagged_meters") >= min_meters) & (F.col("flagged_share") >= min_share)
     )
-    return days.where((F.col("flagged_meters") >= min_meters) & (F.col("flagged_share") >= min_share))
 
 
 def _flagged_days(scored: DataFrame, min_shared: int) -> DataFrame:

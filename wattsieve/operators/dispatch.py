@@ -23,7 +23,9 @@ def case_files(
     """The riskiest meters, each with the parts of its score and the incidents behind it."""
     chosen = materialize(inspection_list(risk, capacity))
     chosen_ids = broadcast_if_small(chosen.select("meter_id"), capacity)
-    timeline = F.sort_array(F.collect_list(F.struct("start_date", "dominant_signal"))).alias("timeline")
+    timeline = F.sort_array(
+        F.collect_list(F.struct("start_date", "dominant_signal"))
+    ).alias("timeline")
     timelines = incidents.join(chosen_ids, "meter_id").groupBy("meter_id").agg(timeline)
     return (
         chosen.join(timelines, "meter_id")
@@ -51,7 +53,9 @@ def regional_lists(ranking: DataFrame, profiles: DataFrame, per_region: int = 10
     """Each region's riskiest meters; those that the register lacks go under "unassigned"."""
     located = _with_region(ranking, profiles)
     best = top_per_group(located, ["region_id"], ["inspection_rank"], per_region, "region_rank")
-    return best.select("region_id", "region_rank", "meter_id", "inspection_rank", "final_risk_score")
+    return best.select(
+        "region_id", "region_rank", "meter_id", "inspection_rank", "final_risk_score"
+    )
 
 
 def crew_areas(risky: DataFrame, profiles: DataFrame, crew_capacity: int = 12) -> DataFrame:
@@ -61,10 +65,14 @@ def crew_areas(risky: DataFrame, profiles: DataFrame, crew_capacity: int = 12) -
     into north-south strips, and each strip into areas. With only the region to go by, meters are
     grouped by urgency, so that area 1 is the one to visit first.
     """
-    located = _with_region(risky.select("meter_id", "inspection_rank", "final_risk_score"), profiles)
+    located = _with_region(
+        risky.select("meter_id", "inspection_rank", "final_risk_score"), profiles
+    )
     region, has_position = ["region_id"], {"latitude", "longitude"} <= set(profiles.columns)
 
-    first_order = [F.asc_nulls_last("longitude"), "meter_id"] if has_position else ["inspection_rank"]
+    first_order = [F.asc_nulls_last("longitude"), "meter_id"] if has_position else [
+        "inspection_rank"
+    ]
     placed = running_totals(located, first_order, {"place": F.lit(1)}, region)
     placed = placed.withColumn("areas", F.ceil(F.col("place_total") / crew_capacity))
     area = F.expr("(cast(place - 1 as decimal(19)) * areas) div place_total")

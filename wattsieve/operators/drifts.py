@@ -44,7 +44,9 @@ def drift_onsets(
             "kwh_before": F.lag(kwh, onset).over(series),
             "start_date": F.lag("reading_date", onset - 1).over(series),
             "outcome_date": F.lead("reading_date", horizon).over(series),
-            "following": F.array(*[F.lead(kwh, ahead).over(series) for ahead in range(1, horizon + 1)]),
+            "following": F.array(
+                *[F.lead(kwh, ahead).over(series) for ahead in range(1, horizon + 1)]
+            ),
         }
     )
     shifted = F.when(lowest > level * shift, "up").when(highest < level / shift, "down")

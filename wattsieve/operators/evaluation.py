@@ -33,7 +33,9 @@ def _with_precision_and_recall(counts: DataFrame) -> DataFrame:
     def hits_against(misses):
         return F.coalesce(F.try_divide("tp", F.col("tp") + F.col(misses)), F.lit(0.0))
 
-    return counts.withColumns({"precision_score": hits_against("fp"), "recall_score": hits_against("fn")})
+    return counts.withColumns(
+        {"precision_score": hits_against("fp"), "recall_score": hits_against("fn")}
+    )
 
 
 def confusion(rows: DataFrame, flag: str, truth: str = TRUTH, by: Sequence[str] = ()) -> DataFrame:
@@ -43,7 +45,7 @@ def confusion(rows: DataFrame, flag: str, truth: str = TRUTH, by: Sequence[str]
 
 
 def precision_at(rows: DataFrame, order: Order, truth: str, capacities: Sequence[int]) -> DataFrame:
-    """One row: ``precision_at_<k>`` is the share of true rows among the first k, or all if fewer."""
+    """One row: ``precision_at_<k>`` is the share of true rows in the first k, or all if fewer."""
     first = top(rows, order, max(capacities))
     hit = F.col(truth).cast("double")
     return first.agg(
@@ -69,8 +71,10 @@ def roc_auc(rows: DataFrame, score: str, truth: str, by: Sequence[str] = ()) ->
     return ordered.groupBy(*by).agg(*named(positives=positives, negatives=negatives, roc_auc=share))
 
 
-def compare_scores(rows: DataFrame, scores: Mapping[str, Column], truth: str, name: str) -> DataFrame:
-    """``roc_auc`` for several scores of the same rows: one row each, labelled in column ``name``."""
+def compare_scores(
+    rows: DataFrame, scores: Mapping[str, Column], truth: str, name: str
+) -> DataFrame:
+    """``roc_auc`` for several scores of the same rows: one row each, labelled in ``name``."""
     stacked = rows.unpivot([truth], named(**scores), name, "score")
     parts = [listed(rows.sparkSession, name, scores), roc_auc(stacked, "score", truth, [name])]
     return side_by_side(parts, [name]).fillna(0, ["positives", "negatives"])
@@ -82,7 +86,9 @@ def detector_quality(
     """One row on a detector's labelled days: its confusion, and precision among its top scores."""
     labelled = stored.where(F.col(TRUTH).isNotNull())
     order = [F.desc_nulls_last(score), *READING_KEY]
-    return side_by_side([confusion(labelled, flag), precision_at(labelled, order, TRUTH, capacities)])
+    return side_by_side(
+        [confusion(labelled, flag), precision_at(labelled, order, TRUTH, capacities)]
+    )
 
 
 def compare_detectors(hybrid: DataFrame, segment: str = "customer_type") -> DataFrame:
@@ -127,7 +133,9 @@ def sweep_hybrid_quantile(
     tallies, trials = [], []
     for permille, threshold in zip(permilles, thresholds):
         candidate, tally = is_candidate(threshold), F.col(f"at_{permille}")
-        counts = {"hybrid_days": F.count_if(candidate), **_confusion_counts(candidate, F.col(TRUTH))}
+        counts = {
+            "hybrid_days": F.count_if(candidate), **_confusion_counts(candidate, F.col(TRUTH))
+        }
         tallies.append(F.struct(*named(**counts)).alias(f"at_{permille}"))
         totals = named(
             quantile_permille=F.lit(permille),
@@ -145,7 +153,13 @@ def match_episodes(readings: DataFrame, incidents: DataFrame, gap_days: int = 2)
     episodes = (
         with_chain_numbers(readings.where(TRUTH), gap_days)
         .groupBy("meter_id", "chain_no")
-        .agg(*named(start_date=F.min("reading_date"), end_date=F.max("reading_date"), true_days=F.count("*")))
+        .agg(
+            *named(
+                start_date=F.min("reading_date"),
+                end_date=F.max("reading_date"),
+                true_days=F.count("*"),
+            )
+        )
         .drop("chain_no")
     )
     # Date ranges overlap if they share a day, which turns the interval join into an equi-join.

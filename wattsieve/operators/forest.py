@@ -110,7 +110,9 @@ class Forest:
         description = json.loads(files.read_text(spark, f"{path}/model.json") or "{}")
         if not description:
             raise MissingStageError(f"no finished model at {path}")
-        trees = RandomForestClassificationModel.load(f"{path}/trees") if description["has_trees"] else None
+        trees = RandomForestClassificationModel.load(f"{path}/trees") if description[
+            "has_trees"
+        ] else None
         return cls(tuple(description["features"]), trees)
 
 
@@ -123,23 +125,34 @@ def compare_rankers(
     stored: DataFrame, scores: Mapping[str, str], capacities: Sequence[int] = (10, 20, 30)
 ) -> DataFrame:
     """One row per ``{ranker: score column}``: ROC AUC and precision at each inspection capacity."""
-    areas = compare_scores(stored, {name: F.col(c) for name, c in scores.items()}, "label", "ranker")
+    areas = compare_scores(
+        stored, {name: F.col(c) for name, c in scores.items()}, "label", "ranker"
+    )
     precisions = [
-        precision_at(stored, [F.desc(score), "meter_id"], "label", capacities).withColumn("ranker", F.lit(name))
+        precision_at(stored, [F.desc(score), "meter_id"], "label", capacities).withColumn(
+            "ranker", F.lit(name)
+        )
         for name, score in scores.items()
     ]
-    sizes = named(test_meters=F.col("positives") + F.col("negatives"), test_positives=F.col("positives"))
+    sizes = named(
+        test_meters=F.col("positives") + F.col("negatives"), test_positives=F.col("positives")
+    )
     return side_by_side([areas.select("ranker", *sizes, "roc_auc"), *precisions], ["ranker"])
 
 
 def score_out_of_fold(
-    stored: DataFrame, features: Sequence[str], folds: int = 5, settings: ForestSettings = ForestSettings()
+    stored: DataFrame,
+    features: Sequence[str],
+    folds: int = 5,
+    settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Score each ``fold_no`` with a forest trained on the other folds only."""
 
     def score_fold(fold):
         held_out = F.col("fold_no") == fold
-        return Forest.fit(stored.where(~held_out), features, settings=settings).score(stored.where(held_out))
+        return Forest.fit(stored.where(~held_out), features, settings=settings).score(
+            stored.where(held_out)
+        )
 
     steps = [partial(score_fold, fold) for fold in range(1, folds + 1)]
     return reduce(DataFrame.unionByName, concurrently(stored.sparkSession, *steps))
@@ -159,7 +172,9 @@ def permutation_importance(
     donors = dealt.where(F.col("deal") >= shuffles).select(
         (F.col("deal") - shuffles).alias("deal"), "place", F.struct(*features).alias("donor")
     )
-    trials = dealt.join(donors, ["deal", "place"]).withColumn("feature_name", F.explode(F.lit(features)))
+    trials = dealt.join(donors, ["deal", "place"]).withColumn(
+        "feature_name", F.explode(F.lit(features))
+    )
     swapped = {
         name: F.when(F.col("feature_name") == name, F.col("donor")[name]).otherwise(F.col(name))
         for name in features
@@ -173,7 +188,9 @@ def permutation_importance(
         return F.avg(F.when(F.col("feature_name") == name, F.col("roc_auc")))
 
     results = [
-        F.struct(*named(feature_name=F.lit(name), base_auc=mean_area(""), shuffled_auc=mean_area(name)))
+        F.struct(
+            *named(feature_name=F.lit(name), base_auc=mean_area(""), shuffled_auc=mean_area(name))
+        )
         for name in features
     ]
     by_feature = areas.agg(F.array(*results).alias("results")).select(F.inline("results"))

@@ -28,10 +28,14 @@ def join_scores(rolling: DataFrame, stl: DataFrame) -> DataFrame:
     require_columns(stl, STL_COLUMNS, "the STL table")
     scores = stl.select(STL_COLUMNS).where(F.col("stl_anomaly_score").isNotNull())
     # Both sides have a row per reading, so neither is ever worth broadcasting.
-    return join_null_safe(rolling.drop("stl_anomaly_score"), scores.hint("merge"), READING_KEY, "left")
+    return join_null_safe(
+        rolling.drop("stl_anomaly_score"), scores.hint("merge"), READING_KEY, "left"
+    )
 
 
-def global_threshold(stored: DataFrame, quantile: float, *, approximate: bool = False) -> float | None:
+def global_threshold(
+    stored: DataFrame, quantile: float, *, approximate: bool = False
+) -> float | None:
     """The quantile of all STL scores. The estimate takes one scan and errs by 0.01% of the rows."""
     require_columns(stored, ["stl_anomaly_score"], "the scored table")
     if approximate:
@@ -41,7 +45,9 @@ def global_threshold(stored: DataFrame, quantile: float, *, approximate: bool =
 
 def is_candidate(threshold: Column | float | None) -> Column:
     strong = F.col("stl_anomaly_score") >= F.lit(threshold).cast("double")
-    return F.coalesce(F.col("predicted_anomaly") | (strong & ~F.isnan("stl_anomaly_score")), F.lit(False))
+    return F.coalesce(
+        F.col("predicted_anomaly") | (strong & ~F.isnan("stl_anomaly_score")), F.lit(False)
+    )
 
 
 def flag_candidates(scored: DataFrame, threshold: float | None) -> DataFrame:
@@ -55,7 +61,9 @@ def flag_candidates(scored: DataFrame, threshold: float | None) -> DataFrame:
     )
 
 
-def hybrid_flags(stored: DataFrame, quantile: float = 0.995, *, approximate: bool = False) -> DataFrame:
+def hybrid_flags(
+    stored: DataFrame, quantile: float = 0.995, *, approximate: bool = False
+) -> DataFrame:
     """Find the global threshold of a stored table with both scores, and flag its candidates."""
     return flag_candidates(stored, global_threshold(stored, quantile, approximate=approximate))
 

@@ -58,14 +58,18 @@ def alerts_before_inspections(
     ).withColumn("day_no", F.unix_date(F.coalesce("inspected_on", "reading_date")))
 
     in_order = Window.partitionBy("meter_id").orderBy("day_no")
-    recent, ever = in_order.rangeBetween(-days, -1), in_order.rangeBetween(Window.unboundedPreceding, -1)
+    recent, ever = in_order.rangeBetween(-days, -1), in_order.rangeBetween(
+        Window.unboundedPreceding, -1
+    )
     figures = {
         f"alerts_{days}d": F.count("reading_date").over(recent),
         f"max_score_{days}d": F.max("anomaly_score").over(recent),
         "last_alert_date": F.max("reading_date").over(ever),
     }
     histories = timeline.select(*VISIT, *named(**figures))
-    linked = join_in_blocks(_distinct_inspections(inspections), histories, VISIT, salt_of("inspection_id"), "left")
+    linked = join_in_blocks(
+        _distinct_inspections(inspections), histories, VISIT, salt_of("inspection_id"), "left"
+    )
     return linked.select("inspection_id", "finding", *figures).fillna(0, [f"alerts_{days}d"])
 
 
@@ -83,16 +87,22 @@ def _visit_features(visits: DataFrame, readings: DataFrame) -> DataFrame:
     def quarter(day, days_before=0):
         return F.floor((F.unix_date(day) - days_before) / LOOKBACK_DAYS)
 
-    wanted = [quarter("inspected_on", back) for back in (1, LOOKBACK_DAYS, 366, 365 + LOOKBACK_DAYS)]
+    wanted = [
+        quarter("inspected_on", back) for back in (1, LOOKBACK_DAYS, 366, 365 + LOOKBACK_DAYS)
+    ]
     near = visits.withColumn("quarter", F.explode(F.array_distinct(F.array(*wanted)))).join(
         days.withColumn("quarter", quarter("reading_date")), ["meter_id", "quarter"]
     )
     age = F.datediff("inspected_on", "reading_date")
 
     def recent(value: Column | str) -> Column:
-        return F.when(age.between(1, LOOKBACK_DAYS), F.col(value) if isinstance(value, str) else value)
+        return F.when(
+            age.between(1, LOOKBACK_DAYS), F.col(value) if isinstance(value, str) else value
+        )
 
-    level, year_before = F.avg(recent(kwh)), F.avg(F.when(age.between(366, 365 + LOOKBACK_DAYS), kwh))
+    level, year_before = F.avg(recent(kwh)), F.avg(
+        F.when(age.between(366, 365 + LOOKBACK_DAYS), kwh)
+    )
     high, low = F.count_if(recent("relative") > 1.5), F.count_if(recent("relative") < 0.45)
     features = named(
         readings=F.count(recent(kwh)),

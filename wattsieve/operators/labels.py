@@ -17,7 +17,7 @@ from wattsieve.sources.scratch import materialize
 
 
 def label_any_anomaly(readings: DataFrame) -> DataFrame:
-    """Whether each meter ever had a true anomaly (null if unknown), and how many share its label."""
+    """Whether each meter ever had a true anomaly (null if unknown), and how many are like it."""
     labels = readings.groupBy("meter_id").agg(F.bool_or("generated_anomaly").alias("label"))
     # True, false and null make at most three rows.
     sizes = labels.groupBy("label").agg(F.count("*").alias("meters_with_label"))
@@ -32,7 +32,9 @@ def label_chronic_meters(
     Meters without such a day take no part unless ``include_zero`` is set.
     """
     counted = readings if include_zero else readings.where("generated_anomaly")
-    days = counted.groupBy("meter_id").agg(F.count_if("generated_anomaly").alias("true_anomaly_days"))
+    days = counted.groupBy("meter_id").agg(
+        F.count_if("generated_anomaly").alias("true_anomaly_days")
+    )
     days = materialize(days)
     # Day counts have few distinct values, so the built-in exact percentile stays small.
     threshold = days.agg(F.percentile("true_anomaly_days", quantile)).first()[0]
@@ -62,14 +64,18 @@ def describe_labels(labels: DataFrame) -> DataFrame:
 def require_one_row_per_meter(rows: DataFrame, what: str) -> None:
     repeated = rows.groupBy("meter_id").count().where("count > 1").take(5)
     if repeated:
-        raise RepeatedMeterError(f"{what} repeats meters such as {[row.meter_id for row in repeated]}")
+        raise RepeatedMeterError(
+            f"{what} repeats meters such as {[row.meter_id for row in repeated]}"
+        )
 
 
 def training_table(risk: DataFrame, labels: DataFrame) -> DataFrame:
     """Join stored risk features to stored labels, one to one; meters lacking either drop out."""
     require_one_row_per_meter(risk, "the risk table")
     require_one_row_per_meter(labels, "the label table")
-    return risk.select("meter_id", *RISK_FEATURES).join(labels.select("meter_id", "label"), "meter_id")
+    return risk.select("meter_id", *RISK_FEATURES).join(
+        labels.select("meter_id", "label"), "meter_id"
+    )
 
 
 def _drawn_within_label(labelled: DataFrame, seed: int, purpose: str) -> DataFrame:
@@ -88,4 +94,6 @@ def stratified_split(labelled: DataFrame, *, test_share: float = 0.3, seed: int
 def stratified_folds(labelled: DataFrame, *, folds: int = 5, seed: int = 42) -> DataFrame:
     """Add ``fold_no``, from 1; within a label, fold sizes differ by at most one."""
     fold = ((F.col("drawn") - 1) % folds + 1).cast("int")
-    return _drawn_within_label(labelled, seed, "fold").select(*labelled.columns, fold.alias("fold_no"))
+    return _drawn_within_label(labelled, seed, "fold").select(
+        *labelled.columns, fold.alias("fold_no")
+    )

@@ -41,8 +41,12 @@ def history_coverage(readings: DataFrame, settings: GateSettings = GateSettings(
 
 def longest_flat_runs(readings: DataFrame, settings: GateSettings = GateSettings()) -> DataFrame:
     """Each meter's longest run of equal readings; the earliest, if several are equally long."""
-    longest = top_per_group(flat_runs(readings), ["meter_id"], [F.desc("run_length"), "run_start"], 1)
-    return longest.drop("place").withColumn("is_flatline", F.col("run_length") >= settings.flatline_run)
+    longest = top_per_group(
+        flat_runs(readings), ["meter_id"], [F.desc("run_length"), "run_start"], 1
+    )
+    return longest.drop("place").withColumn(
+        "is_flatline", F.col("run_length") >= settings.flatline_run
+    )
 
 
 def check_unit_scale(stored: DataFrame, settings: GateSettings = GateSettings()) -> DataFrame:
@@ -66,7 +70,9 @@ def describe_consumption(stored: DataFrame, by: Sequence[str] = ("customer_type"
     """Count, mean, standard deviation, extremes and exact quartiles of consumption per group."""
     kwh = "consumption_kwh"
     figures = named(row_count=F.count("*"), meter_count=F.count_distinct("meter_id"))
-    moments = named(mean_kwh=F.avg(kwh), std_kwh=F.stddev_samp(kwh), min_kwh=F.min(kwh), max_kwh=F.max(kwh))
+    moments = named(
+        mean_kwh=F.avg(kwh), std_kwh=F.stddev_samp(kwh), min_kwh=F.min(kwh), max_kwh=F.max(kwh)
+    )
     plain = stored.groupBy(*by).agg(*figures, *moments)
     levels = {"p25_kwh": 0.25, "p50_kwh": 0.50, "p75_kwh": 0.75}
     described = side_by_side([plain, large_group_quantiles(stored, by, kwh, levels)], by)
@@ -110,10 +116,12 @@ def fill_calendar(readings: DataFrame) -> DataFrame:
 
 
 def reconcile_register(profiles: DataFrame, readings: DataFrame, feed: DataFrame) -> DataFrame:
-    """One row per meter that the register, the store or the feed knows, and what each says of it."""
+    """One row per meter that the register, the store or the feed knows, and what each says."""
     types = F.sort_array(F.collect_set("customer_type"))
     sources = [
-        profiles.select("meter_id", F.col("customer_type").alias("declared"), F.lit(True).alias("listed")),
+        profiles.select(
+            "meter_id", F.col("customer_type").alias("declared"), F.lit(True).alias("listed")
+        ),
         readings.groupBy("meter_id").agg(*named(days=F.count("*"), types=types)),
         feed.groupBy("meter_id").agg(F.count_distinct("message_id").alias("messages")),
     ]
@@ -142,7 +150,9 @@ def example_series(
     most_anomalous = F.min(F.when(F.col("true_days") > 0, F.struct(-F.col("true_days"), meter)))
     choices = {kind: F.min(F.when(F.col(kind), meter)) for kind in customer_types}
     chosen = per_meter.agg(*named(**choices, most_anomalous=most_anomalous["meter_id"])).first()
-    roles = names_that_hold({role: meter == F.lit(found) for role, found in chosen.asDict().items()})
+    roles = names_that_hold(
+        {role: meter == F.lit(found) for role, found in chosen.asDict().items()}
+    )
     series = stored.where(meter.isin([found for found in chosen if found is not None]))
     return series.select(F.explode(roles).alias("example_role"), "*")
 

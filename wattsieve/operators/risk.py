@@ -16,7 +16,9 @@ from wattsieve.sources.scratch import materialize
 
 INCIDENT_COLUMNS = ["meter_id", "duration_days", "max_rolling_score", "max_stl_score"]
 PERCENTILES = {"roll_pct": "max_rolling_score", "stl_pct": "max_stl_score"}
-RISK_FEATURES = ["num_incidents", "total_incident_days", *PERCENTILES.values(), *PERCENTILES, "final_risk_score"]
+RISK_FEATURES = [
+    "num_incidents", "total_incident_days", *PERCENTILES.values(), *PERCENTILES, "final_risk_score"
+]
 
 
 def meter_features(incidents: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -66,7 +68,9 @@ def approximate_meter_risk(
     """
     risk = materialize(meter_features(incidents))
     levels = F.lit((np.arange(steps) + 0.5) / steps)
-    sketches = [F.percentile_approx(F.round(c, 6), levels, 20 * steps) for c in PERCENTILES.values()]
+    sketches = [
+        F.percentile_approx(F.round(c, 6), levels, 20 * steps) for c in PERCENTILES.values()
+    ]
     meters, *grids = risk.agg(F.count("*"), *sketches).first()
 
     for (name, column), grid in zip(PERCENTILES.items(), grids):

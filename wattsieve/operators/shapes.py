@@ -22,9 +22,11 @@ def _total(values):
 
 
 def yearly_shapes(readings: DataFrame) -> DataFrame:
-    """Each meter's twelve monthly means divided by their average, if all exist and it is above 0."""
+    """A meter's twelve monthly means divided by their average, if all exist and it is above 0."""
     month = F.month("reading_date")
-    means = [F.avg(F.when(month == number + 1, F.col("consumption_kwh"))) for number in range(MONTHS)]
+    means = [
+        F.avg(F.when(month == number + 1, F.col("consumption_kwh"))) for number in range(MONTHS)
+    ]
     meters = readings.groupBy("meter_id").agg(F.array(*means).alias("means"))
     meters = meters.withColumn("average", _total("means") / MONTHS).where("average > 0")
     # Rounding keeps the order in which rows were summed from telling equal shapes apart.
@@ -45,7 +47,9 @@ def _best_k_means(points: DataFrame, clusters: int, starts: int, seed: int) -> K
     return min(fits, key=shortcomings)
 
 
-def cluster_shapes(readings: DataFrame, *, clusters: int = 4, starts: int = 6, seed: int = 42) -> DataFrame:
+def cluster_shapes(
+    readings: DataFrame, *, clusters: int = 4, starts: int = 6, seed: int = 42
+) -> DataFrame:
     """Each meter's ``cluster_no``, 1 for the largest, and its distance from the cluster's mean."""
     shapes = materialize(yearly_shapes(readings))
     meters = shapes.count()
@@ -61,5 +65,6 @@ def cluster_shapes(readings: DataFrame, *, clusters: int = 4, starts: int = 6, s
     centres = top(centres, [F.desc("size"), "prediction"], clusters)
     squares = F.zip_with("shape", "centre", lambda own, mean: (own - mean) * (own - mean))
     return assigned.join(F.broadcast(centres), "prediction").select(
-        "meter_id", *named(cluster_no=F.col("place").cast("int"), centre_distance=F.sqrt(_total(squares)))
+        "meter_id",
+        *named(cluster_no=F.col("place").cast("int"), centre_distance=F.sqrt(_total(squares))),
     )

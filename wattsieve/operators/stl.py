@@ -84,8 +84,12 @@ def _score_meters(table: pa.Table, settings: StlSettings) -> pa.Table:
             score[meter] = NORMAL_MAD * distance / mad
             flagged[meter] = score[meter] > np.quantile(score[meter], settings.meter_quantile)
 
-    first_failure = pa.array(np.repeat(failures.argmax(axis=0), lengths), mask=np.repeat(fits, lengths))
-    numbers = {"trend": trend, "seasonal": seasonal, "residual": residual, "stl_anomaly_score": score}
+    first_failure = pa.array(
+        np.repeat(failures.argmax(axis=0), lengths), mask=np.repeat(fits, lengths)
+    )
+    numbers = {
+        "trend": trend, "seasonal": seasonal, "residual": residual, "stl_anomaly_score": score
+    }
     for name, values in numbers.items():
         table = table.append_column(name, pa.array(values, mask=np.isnan(values)))
     table = table.append_column("stl_predicted_anomaly", pa.array(flagged))
@@ -104,7 +108,9 @@ def stl_decompose(readings: DataFrame, settings: StlSettings = StlSettings()) ->
         for table in _whole_meters(batches):
             yield from _score_meters(table, settings).to_batches()
 
-    ordered = readings.repartition("meter_id").sortWithinPartitions("meter_id", F.asc_nulls_last("reading_date"))
+    ordered = readings.repartition("meter_id").sortWithinPartitions(
+        "meter_id", F.asc_nulls_last("reading_date")
+    )
     return ordered.mapInArrow(score_partition, StructType([*readings.schema, *added]))
 
 

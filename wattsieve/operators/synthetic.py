@@ -36,7 +36,7 @@ def expand_profiles(
     noise: float = 0.0,
     seed: int = 42,
 ) -> DataFrame:
-    """One reading per profile and day. ``noise`` is a standard deviation, as a share of the base."""
+    """One reading per profile and day. ``noise`` is a standard deviation relative to the base."""
     # Tasks are sized by their output, which is hundreds of times their input.
     cores = profiles.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, profiles.count() * days // EXPANDED_ROWS_PER_TASK)
@@ -90,11 +90,16 @@ def inject_anomalies(readings: DataFrame, *, rate: float = 0.02, seed: int = 42)
 
     event = F.when(F.col("anomaly_kind") == "drift", slot).otherwise(F.col("place"))
     factors = [
-        F.when(F.col("anomaly_kind") == name, low + (high - low) * uniform(seed, f"{name} size", "meter_id", event))
+        F.when(
+            F.col("anomaly_kind") == name,
+            low + (high - low) * uniform(seed, f"{name} size", "meter_id", event),
+        )
         for name, (low, high) in FACTOR_RANGES.items()
     ]
     return (
-        readings.withColumns({"place": F.row_number().over(series) - 1, "length": F.count("*").over(whole)})
+        readings.withColumns(
+            {"place": F.row_number().over(series) - 1, "length": F.count("*").over(whole)}
+        )
         .withColumn("offset", F.floor(uniform(seed, "offset", "meter_id") * offsets))
         .withColumn("slot", F.floor((F.col("place") - offset) / DRIFT_READINGS))
         .withColumns({"original_kwh": F.col("consumption_kwh"), "anomaly_kind": kind})

@@ -65,8 +65,12 @@ CHECKS = (
     Check("insufficient_history", 3, True, "meters have fewer than {min_days} dates"),
     Check("extra_columns", 1, False, "unknown columns will be ignored"),
     Check("sparse_meters", 3, False, "meters lack over {max_missing_ratio:.0%} of their days"),
-    Check("flatline", 4, False, "meters may be stuck: {flatline_run} or more equal readings in a row"),
-    Check("high_scale", 4, False, "the 99th percentile is above {max_p99_kwh:g}; is it {unit_hint}?"),
+    Check(
+        "flatline", 4, False, "meters may be stuck: {flatline_run} or more equal readings in a row"
+    ),
+    Check(
+        "high_scale", 4, False, "the 99th percentile is above {max_p99_kwh:g}; is it {unit_hint}?"
+    ),
     Check("low_scale", 4, False, "the median is below {min_p50_kwh:g}; is it {unit_hint}?"),
 )
 
@@ -161,7 +165,9 @@ def examine_meters(cells: DataFrame, by: Sequence[str], settings: GateSettings)
             **coverage(),
         ),
     )
-    return meters.withColumns({c: fault.cast("long") for c, fault in history_faults(settings).items()})
+    return meters.withColumns(
+        {c: fault.cast("long") for c, fault in history_faults(settings).items()}
+    )
 
 
 def _totals(meters: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -176,22 +182,31 @@ def _examples(cells: DataFrame, meters: DataFrame, by: Sequence[str]) -> DataFra
     """One row per dataset, with a map from each failed check to its first few examples."""
 
     def text(column):
-        return F.struct(F.lit(0).cast("long").alias("position"), column.alias("text")).alias("example")
+        return F.struct(
+            F.lit(0).cast("long").alias("position"), column.alias("text")
+        ).alias("example")
 
-    of_meter = {code: F.col(code) > 0 for code in ("insufficient_history", "sparse_meters", "flatline")}
+    of_meter = {
+        code: F.col(code) > 0 for code in ("insufficient_history", "sparse_meters", "flatline")
+    }
     faulty = cells.where(reduce(or_, cell_faults().values()))
     in_rows = faulty.select(*by, F.explode(names_that_hold(cell_faults())).alias("code"), "example")
     in_meters = meters.select(*by, F.explode(names_that_hold(of_meter)), text(F.col("meter_id")))
     in_days = meters.select(*by, F.explode("repeated_days").alias("day"))
     in_days = in_days.select(*by, F.lit("duplicate_keys"), text(F.col("day")))
-    first = smallest_values(in_rows.union(in_meters).union(in_days), [*by, "code"], "example", EXAMPLES, "first")
+    first = smallest_values(
+        in_rows.union(in_meters).union(in_days), [*by, "code"], "example", EXAMPLES, "first"
+    )
     entries = F.collect_list(F.struct("code", F.col("first.text")))
     return first.groupBy(*by).agg(F.map_from_entries(entries).alias("examples"))
 
 
 def _with_verdict(facts: DataFrame) -> DataFrame:
     facts = facts.where(F.col("column_names").isNotNull()).withColumns(
-        {"missing_required_columns": F.size(missing_columns()), "extra_columns": F.size(extra_columns())}
+        {
+            "missing_required_columns": F.size(missing_columns()),
+            "extra_columns": F.size(extra_columns()),
+        }
     )
     failed = [F.when(F.col(check.code) > 0, check.after_levels) for check in CHECKS if check.blocks]
     facts = facts.withColumn("levels_passed", F.coalesce(*failed, F.lit(len(REASONS))))
@@ -295,7 +310,9 @@ def dataset_report(
         raw = one_row(spark, **dict.fromkeys(REQUIRED_COLUMNS, F.lit(""))).limit(0)
         typed = typed_columns(raw)
 
-    as_written = F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in REQUIRED_COLUMNS])
+    as_written = F.concat_ws(
+        ",", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in REQUIRED_COLUMNS]
+    )
     cells = raw.select(
         *named(
             meter_id=typed["meter_id"],
@@ -310,7 +327,9 @@ def dataset_report(
         lambda: materialize(examine_meters(cells, [], settings)),
         lambda: exact_quantiles(cells, "consumption_kwh", list(SCALE_QUANTILES.values())),
     )
-    scale = one_row(spark, **{n: F.lit(q).cast("double") for n, q in zip(SCALE_QUANTILES, quantiles)})
+    scale = one_row(
+        spark, **{n: F.lit(q).cast("double") for n, q in zip(SCALE_QUANTILES, quantiles)}
+    )
     return reports(headers, cells, meters, scale, [], settings)
 
 

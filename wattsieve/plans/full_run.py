@@ -51,7 +51,9 @@ def _origins(files: str, settings: RunSettings) -> dict[str, str]:
     return {name: hashlib.sha256(repr(used).encode()).hexdigest() for name, used in inputs.items()}
 
 
-def _gate(store: StageStore, raw: DataFrame, settings: RunSettings, origin: str, resume: bool) -> ValidationReport:
+def _gate(
+    store: StageStore, raw: DataFrame, settings: RunSettings, origin: str, resume: bool
+) -> ValidationReport:
     saved = store.saved_report("validation") if resume else {}
     if saved.pop("made_from", None) == origin:
         return ValidationReport(**saved)
@@ -61,7 +63,11 @@ def _gate(store: StageStore, raw: DataFrame, settings: RunSettings, origin: str,
 
 
 def run_stages(
-    store: StageStore, input_path: str, settings: RunSettings = RunSettings(), *, resume: bool = False
+    store: StageStore,
+    input_path: str,
+    settings: RunSettings = RunSettings(),
+    *,
+    resume: bool = False,
 ) -> RunResult:
     """``rank_meters`` on a stage store that the caller has opened."""
     spark = store.spark
@@ -111,6 +117,8 @@ def rank_meters(
     return run_stages(StageStore(spark, output_dir), input_path, settings, resume=resume)
 
 
-def rank_meters_end_to_end(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def rank_meters_end_to_end(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Validate the stored readings, detect anomalies, cluster incidents and rank the meters."""
     return rank_meters(spark, table_path(data_dir, "consumption_daily"), output_dir).ranking

@@ -19,7 +19,9 @@ def stored_readings_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_stored_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the whole store through the acceptance gate as one dataset, without scoring it."""
-    return flatten_reports(dataset_report(open_readings(spark, table_path(data_dir, "consumption_daily"))))
+    return flatten_reports(
+        dataset_report(open_readings(spark, table_path(data_dir, "consumption_daily")))
+    )
 
 
 def meter_history_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +64,9 @@ def approx_region_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_shortfall_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare metered with declared energy by month, to reveal lasting under-metering."""
-    return monthly_shortfall(load_readings(spark, data_dir), load_table(spark, data_dir, "meter_profiles"))
+    return monthly_shortfall(
+        load_readings(spark, data_dir), load_table(spark, data_dir, "meter_profiles")
+    )
 
 
 def example_meter_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,9 @@ def take_in_feed(store: StageStore, messages: DataFrame) -> DataFrame:
     """Quarantine the unusable messages, and return the one that counts for each meter and day."""
     incoming, _ = concurrently(
         store.spark,
-        lambda: materialize(feed.counting_readings(messages).select(*READING_KEY, "consumption_kwh")),
+        lambda: materialize(
+            feed.counting_readings(messages).select(*READING_KEY, "consumption_kwh")
+        ),
         lambda: store.write("quarantined_messages", feed.unusable_messages(messages)),
     )
     return incoming
@@ -34,7 +36,9 @@ def _working_copy(store: StageStore, name: str, first_content: DataFrame) -> Mon
     return table
 
 
-def upsert_feed_into_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_feed_into_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge the feed into a stored copy of the history, and show what became of each reading."""
     store, history = StageStore(spark, output_dir), load_table(spark, data_dir, "consumption_daily")
     table, incoming = concurrently(
@@ -51,13 +55,19 @@ def rescore_rolling_table(table: MonthlyTable, incoming: DataFrame) -> DataFrame
     """Bring stored incoming readings into a rolling table; return the days that were rescored."""
     before = table.read()
     changes = materialize(feed.classify_changes(before.where(feed.on_dates_of(incoming)), incoming))
-    flagged_before = before.drop("anomaly_score").withColumnRenamed("predicted_anomaly", "previous_flag")
-    rescored = materialize(feed.rescore_affected_days(feed.merge_changes(flagged_before, changes), changes))
+    flagged_before = before.drop("anomaly_score").withColumnRenamed(
+        "predicted_anomaly", "previous_flag"
+    )
+    rescored = materialize(
+        feed.rescore_affected_days(feed.merge_changes(flagged_before, changes), changes)
+    )
     table.upsert(rescored.drop("previous_flag"), READING_KEY)
     return rescored
 
 
-def incremental_rolling_rescore(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def incremental_rolling_rescore(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Rescore only the days that the feed affects, and update the stored rolling table."""
     store, history = StageStore(spark, output_dir), load_table(spark, data_dir, "consumption_daily")
     table, incoming = concurrently(
@@ -69,7 +79,9 @@ def incremental_rolling_rescore(spark: SparkSession, data_dir: str, output_dir:
     return rescored.select(*READING_KEY, "anomaly_score", "predicted_anomaly", "previous_flag")
 
 
-def refresh_ranking_from_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def refresh_ranking_from_feed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Go from raw feed to a refreshed, stored ranking, and show how each meter moved."""
     store, min_readings = StageStore(spark, output_dir), GateSettings().min_days
     history = load_readings(spark, data_dir)

@@ -42,7 +42,9 @@ def _signal(refused: DataFrame, complaint: str, error: type[WattsieveError], str
 def flatten_reports(reports: DataFrame) -> DataFrame:
     """The gate's reports as plain columns, with only the codes of the warnings."""
     verdict = reports.drop("blocking_issues", "warnings", "summary").columns
-    return reports.select(*verdict, F.col("warnings.code").alias("warnings"), "summary.*").drop("unit_hint")
+    return reports.select(*verdict, F.col("warnings.code").alias("warnings"), "summary.*").drop(
+        "unit_hint"
+    )
 
 
 def validate_uploads(
@@ -104,7 +106,9 @@ def upload_issue_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.find_meter_issues(load_table(spark, data_dir, "upload_rows"))
 
 
-def coerce_upload_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def coerce_upload_rows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store uploaded cells as typed readings, and quarantine the unusable rows with a reason."""
     store, rows = StageStore(spark, output_dir), load_table(spark, data_dir, "upload_rows")
     accepted = store.write("accepted_upload_rows", uploads.accepted_rows(rows))
@@ -126,7 +130,9 @@ def load_uploads(
     """
     verdicts = materialize(uploads.upload_verdicts(upload_files, upload_rows, settings))
 
-    blocked = verdicts.where("not dataset_valid").select("upload_id", "file_name", "uploaded_at", "reason")
+    blocked = verdicts.where("not dataset_valid").select(
+        "upload_id", "file_name", "uploaded_at", "reason"
+    )
     record = StoredTable(store.spark, store.path("blocked_uploads"), blocked.schema)
     record.replace(record.read().join(verdicts, "upload_id", "anti").unionByName(blocked))
 
@@ -139,20 +145,28 @@ def load_uploads(
     return table.read()
 
 
-def load_valid_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_valid_uploads(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge the uploads that pass the gate into one readings table; the newest value wins."""
-    return load_uploads(StageStore(spark, output_dir), *_uploads(spark, data_dir)).drop("uploaded_at")
+    return load_uploads(StageStore(spark, output_dir), *_uploads(spark, data_dir)).drop(
+        "uploaded_at"
+    )
 
 
 def parse_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store CSV files with differing headers as one typed table, setting malformed lines aside."""
     store = StageStore(spark, output_dir)
     parsed = parse_lines(load_table(spark, data_dir, "csv_lines"))
-    parsed = materialize(parsed.withColumn("line_text", F.when(F.col("is_malformed"), F.col("line_text"))))
+    parsed = materialize(
+        parsed.withColumn("line_text", F.when(F.col("is_malformed"), F.col("line_text")))
+    )
     place = ["file_id", "line_no", "is_malformed"]
     typed, malformed = concurrently(
         spark,
         lambda: store.write("csv_readings", parsed.where("not is_malformed").drop("line_text")),
-        lambda: store.write("malformed_csv_lines", parsed.where("is_malformed").select(*place, "line_text")),
+        lambda: store.write(
+            "malformed_csv_lines", parsed.where("is_malformed").select(*place, "line_text")
+        ),
     )
     return typed.unionByName(malformed.select(*place), allowMissingColumns=True)

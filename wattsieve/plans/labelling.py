@@ -36,7 +36,9 @@ def run_training_table(store: StageStore) -> DataFrame:
     return training
 
 
-def chronic_meter_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def chronic_meter_labels(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store weak labels: a meter is high-risk if it is in the top fifth by true anomaly days."""
     return stages.run_labels(StageStore(spark, output_dir), _truth(spark, data_dir))
 
@@ -57,6 +59,8 @@ def stratified_meter_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.stratified_split(labelled.select("meter_id", "label"))
 
 
-def risk_label_training_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def risk_label_training_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Join risk features to weak labels, as the training set of the re-ranker."""
     return run_training_table(store_risk_and_labels(spark, data_dir, output_dir))

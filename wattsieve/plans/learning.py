@@ -31,11 +31,13 @@ def _train_and_score(
     label: str,
     probability: str,
 ) -> DataFrame:
-    """Train on the "train" examples, store scores for all, and report ROC AUC on the "test" ones."""
+    """Train on the "train" examples, store all scores, and report ROC AUC on the "test" ones."""
     training = examples.where("split_name = 'train'")
     forest = Forest.fit(training, features, label, key, NOISY_LABEL_FOREST)
     scored = store.write(name, forest.score(examples, probability).drop(*features))
-    store.report(name, roc_auc(scored.where("split_name = 'test'"), probability, label).first().asDict())
+    store.report(
+        name, roc_auc(scored.where("split_name = 'test'"), probability, label).first().asDict()
+    )
     return scored
 
 
@@ -59,7 +61,9 @@ def inspection_feedback_model(
     )
 
 
-def drift_continuation_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def drift_continuation_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Predict, three readings into a shift in consumption, whether it will last another week."""
     return _train_and_score(
         StageStore(spark, output_dir),

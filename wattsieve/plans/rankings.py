@@ -17,7 +17,9 @@ from wattsieve.sources.stages import StageStore
 from wattsieve.sources.tables import load_readings, load_table
 
 
-def meter_risk_stage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def meter_risk_stage(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the incidents, then turn them into stored risk features and the rule-based score."""
     store = StageStore(spark, output_dir)
     store.write("incidents", shortcuts.all_incidents(spark, data_dir))
@@ -41,7 +43,9 @@ def yearly_risk_rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def inspection_case_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def inspection_case_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the 30 riskiest meters, each with the parts of its score and its incidents."""
     incidents = materialize(shortcuts.all_incidents(spark, data_dir))
     profiles = load_table(spark, data_dir, "meter_profiles")
@@ -49,16 +53,22 @@ def inspection_case_files(spark: SparkSession, data_dir: str, output_dir: str |
     return StageStore(spark, output_dir).write("inspection_list", cases)
 
 
-def regional_inspection_lists(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def regional_inspection_lists(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store each region's ten riskiest meters, in a partition that its crew can read alone."""
     profiles = load_table(spark, data_dir, "meter_profiles")
     lists = dispatch.regional_lists(quick_meter_ranking(spark, data_dir), profiles)
     # A partition name can't tell an empty id from a missing one, so the rows keep their own copy.
     by_region = lists.withColumn("region", F.col("region_id"))
-    return StageStore(spark, output_dir).write("regional_lists", by_region, ["region"]).drop("region")
+    return StageStore(spark, output_dir).write(
+        "regional_lists", by_region, ["region"]
+    ).drop("region")
 
 
-def geographic_risk_clusters(spark: SparkSession, data_dir: str, *, risky_share: float = 0.2) -> DataFrame:
+def geographic_risk_clusters(
+    spark: SparkSession, data_dir: str, *, risky_share: float = 0.2
+) -> DataFrame:
     """Divide the riskiest fifth of the ranked meters into areas that one crew can cover."""
     ranking = materialize(quick_meter_ranking(spark, data_dir))
     risky = ranking.where(F.col("inspection_rank") <= math.ceil(ranking.count() * risky_share))

@@ -33,14 +33,18 @@ def _split_and_train(store: StageStore, settings: ForestSettings) -> tuple[DataF
 def run_rerank(store: StageStore, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """Train on 70% of the stored, labelled meters and store all of them in the forest's order."""
     meters, forest = _split_and_train(store, settings)
-    scored = forest.score(meters).select("meter_id", "label", "final_risk_score", "split_name", "risk_probability")
+    scored = forest.score(meters).select(
+        "meter_id", "label", "final_risk_score", "split_name", "risk_probability"
+    )
     return store.write("reranked", rerank(scored))
 
 
 def run_ranker_comparison(store: StageStore, scored: DataFrame) -> DataFrame:
     """Store the test meters with both scores, and measure the forest against the rule on them."""
     rankers = {"forest": "risk_probability", "rule": "final_risk_score"}
-    held_out = store.write("test_scores", scored.where(IS_TEST).select("meter_id", "label", *rankers.values()))
+    held_out = store.write(
+        "test_scores", scored.where(IS_TEST).select("meter_id", "label", *rankers.values())
+    )
     return compare_rankers(held_out, rankers)
 
 
@@ -54,22 +58,30 @@ def train_and_save(store: StageStore, settings: ForestSettings = ForestSettings(
 def run_priority_list(store: StageStore, model_path: str) -> DataFrame:
     """Rank every meter of the stored risk table with a stored model; no labels are needed."""
     scored = Forest.load(store.spark, model_path).score(store.read("meter_risk"))
-    return store.write("priority_list", rerank(scored.select("meter_id", "final_risk_score", "risk_probability")))
+    return store.write(
+        "priority_list", rerank(scored.select("meter_id", "final_risk_score", "risk_probability"))
+    )
 
 
-def forest_rerank_meters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def forest_rerank_meters(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Re-rank the labelled meters with a random forest trained on risk features and weak labels."""
     return run_rerank(store_risk_and_labels(spark, data_dir, output_dir))
 
 
-def forest_rerank_evaluation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def forest_rerank_evaluation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Compare the forest with the rule score on held-out meters, by ROC AUC and precision."""
     store = store_risk_and_labels(spark, data_dir, output_dir)
     meters, forest = _split_and_train(store, ForestSettings())
     return run_ranker_comparison(store, forest.score(meters))
 
 
-def saved_forest_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def saved_forest_scoring(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Train and store the re-ranker, then rank all meters, labelled or not, with the stored one."""
     store = store_risk_and_labels(spark, data_dir, output_dir)
     ranked = run_priority_list(store, train_and_save(store))
@@ -78,17 +90,27 @@ def saved_forest_scoring(spark: SparkSession, data_dir: str, output_dir: str | N
     )
 
 
-def forest_cross_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def forest_cross_validation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Score every labelled meter with a forest that never saw it, and report each fold's AUC."""
     store = store_risk_and_labels(spark, data_dir, output_dir)
-    scored = score_out_of_fold(materialize(stratified_folds(run_training_table(store))), RISK_FEATURES)
-    scored = store.write("fold_scores", scored.select("meter_id", "label", "fold_no", "risk_probability"))
+    scored = score_out_of_fold(
+        materialize(stratified_folds(run_training_table(store))), RISK_FEATURES
+    )
+    scored = store.write(
+        "fold_scores", scored.select("meter_id", "label", "fold_no", "risk_probability")
+    )
     areas = roc_auc(scored, "risk_probability", "label", ["fold_no"]).select("fold_no", "roc_auc")
     store.report("cross_validation", {"roc_auc_by_fold": dict(sorted(areas.collect()))})
     return scored
 
 
-def forest_feature_importance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def forest_feature_importance(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Explain the re-ranker by how much its held-out quality depends on each risk feature."""
-    meters, forest = _split_and_train(store_risk_and_labels(spark, data_dir, output_dir), ForestSettings())
+    meters, forest = _split_and_train(
+        store_risk_and_labels(spark, data_dir, output_dir), ForestSettings()
+    )
     return permutation_importance(forest, meters.where(IS_TEST))

@@ -42,7 +42,10 @@ def _headers(lines: DataFrame, file_column: str) -> DataFrame:
         file_column,
         F.col("text").alias("header_text"),
         F.when(F.col("well_formed"), F.size("fields")).alias("header_fields"),
-        *[F.array_position(names, name).cast("int").alias(f"{name}_at") for name in REQUIRED_COLUMNS],
+        *[
+            F.array_position(names, name).cast("int").alias(f"{name}_at")
+            for name in REQUIRED_COLUMNS
+        ],
     )
 
 
@@ -97,7 +100,9 @@ def number_lines(lines: DataFrame) -> DataFrame:
     )
     in_file = Window.partitionBy("file_path").orderBy("split_start")
     first_line = F.sum("size").over(in_file) - F.col("size") + 1
-    shifts = splits.select("file_path", "split_start", (first_line - F.col("first_read")).alias("shift"))
+    shifts = splits.select(
+        "file_path", "split_start", (first_line - F.col("first_read")).alias("shift")
+    )
     return lines.join(broadcast_if_small(materialize(shifts)), ["file_path", "split_start"]).select(
         "file_path", (F.col("read_order") + F.col("shift")).alias("line_no"), "line_text"
     )

@@ -26,7 +26,9 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 def require_apart(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Raise ``UnsafeOutputError`` if one path is, or lies below, the other."""
-    first, second = (locate(spark, each)[1].toString().rstrip("/") + "/" for each in (input_path, output_path))
+    first, second = (
+        locate(spark, each)[1].toString().rstrip("/") + "/" for each in (input_path, output_path)
+    )
     if first.startswith(second) or second.startswith(first):
         raise UnsafeOutputError(f"writing {output_path} would change the input {input_path}")
 

@@ -110,4 +110,6 @@ def describe_files(spark: SparkSession, path: str) -> str:
     """A digest of the names, sizes and change times of the files at ``path``; none is opened."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(path))
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return "{} files, {} bytes, {}".format(*files.agg(F.count("*"), F.sum("length"), digest).first())
+    return "{} files, {} bytes, {}".format(
+        *files.agg(F.count("*"), F.sum("length"), digest).first()
+    )

@@ -15,7 +15,8 @@ from wattsieve.sources.stored import BatchLog
 from wattsieve.streaming.running import Trigger, query_setting, start
 
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-ACCEPTED = "file_path string, line_no bigint, meter_id string, reading_date date, consumption_kwh double"
+ACCEPTED = """
+    file_path string, line_no bigint, meter_id string, reading_date date, consumption_kwh double"""
 QUARANTINED = "file_path string, line_no bigint, line_text string, reject_reason string"
 
 
@@ -36,7 +37,9 @@ def start_drop_folder(folder: str, store: StageStore, trigger: Trigger = None) -
 
     def load(batch: DataFrame, batch_id: int) -> None:
         reason = F.when(F.col("is_malformed"), "malformed").otherwise(first_fault())
-        rows = materialize(parse_lines(number_lines(batch), "file_path").withColumn("reject_reason", reason))
+        rows = materialize(
+            parse_lines(number_lines(batch), "file_path").withColumn("reject_reason", reason)
+        )
         concurrently(
             store.spark,
             lambda: accepted.append(rows.where("reject_reason is null"), batch_id),
@@ -44,13 +47,19 @@ def start_drop_folder(folder: str, store: StageStore, trigger: Trigger = None) -
         )
 
     # Spark would otherwise launch one listing task for every small file.
-    with query_setting(store.spark, LISTING_TASKS, str(store.spark.sparkContext.defaultParallelism)):
-        return start(open_lines(store.spark.readStream, folder), store, "drop_folder", load, trigger)
+    with query_setting(
+        store.spark, LISTING_TASKS, str(store.spark.sparkContext.defaultParallelism)
+    ):
+        return start(
+            open_lines(store.spark.readStream, folder), store, "drop_folder", load, trigger
+        )
 
 
 def loaded_files(store: StageStore) -> DataFrame:
     """What each file loaded so far has yielded."""
-    rows = accepted_log(store).read().unionByName(quarantine_log(store).read(), allowMissingColumns=True)
+    rows = accepted_log(store).read().unionByName(
+        quarantine_log(store).read(), allowMissingColumns=True
+    )
     reason = F.col("reject_reason")
     return rows.groupBy("file_path").agg(
         *named(

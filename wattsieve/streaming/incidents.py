@@ -1,4 +1,4 @@
-"""Live incidents, from readings that depart from the meter's profile, and the live inspection list."""
+"""Live incidents, where readings depart from the meter's profile, and the live inspection list."""
 
 from __future__ import annotations
 
@@ -24,7 +24,8 @@ NOISE_SHARE = 0.1
 # The weights of the score percentile and of the log of the incident days in the live risk score.
 SCORE_WEIGHT, DURATION_WEIGHT = 0.9, 0.1
 
-INCIDENTS = "meter_id string, start_date date, end_date date, duration_days bigint, max_score double"
+INCIDENTS = """
+    meter_id string, start_date date, end_date date, duration_days bigint, max_score double"""
 INSPECTION_LIST = """
     inspection_rank bigint, meter_id string, num_incidents bigint, total_incident_days bigint,
     max_score double, score_pct double, risk_score double"""
@@ -45,7 +46,9 @@ def profile_incidents(
 
     A correction withdraws no flag, and a late message may join two incidents into one.
     """
-    declared = profiles.where("base_consumption > 0").select("meter_id", "base_consumption", "seasonality_strength")
+    declared = profiles.where("base_consumption > 0").select(
+        "meter_id", "base_consumption", "seasonality_strength"
+    )
     timely = usable_messages(messages).where(~is_late())
     departure = F.abs(F.col("consumption_kwh") - declared_kwh("reading_date"))
     # Dates are whole days apart, so the extra hour only keeps a gap of 0 from being empty.
@@ -85,7 +88,9 @@ def start_incident_sessions(
 ) -> StreamingQuery:
     """Keep the table of all incidents, open ones included."""
     table, incidents = incident_table(store), profile_incidents(messages, profiles)
-    return start_sessions(incidents, store, "live_incidents", lambda batch, _: table.replace(batch), trigger)
+    return start_sessions(
+        incidents, store, "live_incidents", lambda batch, _: table.replace(batch), trigger
+    )
 
 
 def start_inspection_list(
@@ -104,14 +109,18 @@ def start_inspection_list(
     return start_sessions(incidents, store, "live_inspection_list", relist, trigger)
 
 
-def stream_incident_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_incident_sessions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Open, extend and join incidents from the readings that have arrived in the feed."""
     store, profiles = StageStore(spark, output_dir), load_table(spark, data_dir, "meter_profiles")
     start_incident_sessions(feed_stream(spark, data_dir), profiles, store).awaitTermination()
     return incident_table(store).read()
 
 
-def stream_inspection_list(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_inspection_list(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Bring the list of the 30 riskiest meters up to date with the feed."""
     store, profiles = StageStore(spark, output_dir), load_table(spark, data_dir, "meter_profiles")
     start_inspection_list(feed_stream(spark, data_dir), profiles, store).awaitTermination()

@@ -28,7 +28,9 @@ def silence_table(store: StageStore) -> StoredTable:
     return StoredTable(store.spark, store.path("silences"), SILENCES)
 
 
-def start_validation_counts(messages: DataFrame, store: StageStore, trigger: Trigger = None) -> StreamingQuery:
+def start_validation_counts(
+    messages: DataFrame, store: StageStore, trigger: Trigger = None
+) -> StreamingQuery:
     """Keep daily counts of messages and their faults; a message that comes twice counts once.
 
     Copies of a message share its arrival time. So a batch is compared only with the logged
@@ -75,7 +77,9 @@ def start_silent_meters(
     def report(batch: DataFrame, _batch_id: int) -> None:
         batch = materialize(batch)
         now = batch.agg(F.unix_micros(F.max("last_seen_at"))).first()[0]
-        resumed = F.lead("first_seen_at").over(Window.partitionBy("meter_id").orderBy("last_seen_at"))
+        resumed = F.lead("first_seen_at").over(
+            Window.partitionBy("meter_id").orderBy("last_seen_at")
+        )
         until = F.coalesce(F.unix_micros("resumed_at"), F.lit(now))
         too_long = until - F.unix_micros("last_seen_at") > hours * 3600 * 10**6
         meters = batch.where(F.col("meter_id") != "")
@@ -84,14 +88,18 @@ def start_silent_meters(
     return start_sessions(sessions, store, "silences", report, trigger)
 
 
-def stream_validation_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_validation_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Bring the daily counts of faulty and late messages up to date with the feed."""
     store = StageStore(spark, output_dir)
     start_validation_counts(feed_stream(spark, data_dir), store).awaitTermination()
     return count_table(store).read()
 
 
-def stream_silent_meters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_silent_meters(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Bring the table of meters that stopped sending for over 72 hours up to date with the feed."""
     store = StageStore(spark, output_dir)
     start_silent_meters(feed_stream(spark, data_dir), store).awaitTermination()

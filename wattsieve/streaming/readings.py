@@ -107,7 +107,9 @@ def start_stuck_meters(
         known = periods.read()
         # Looking back past a meter's known runs as well means that no long run is seen in part.
         known_starts = known.join(arrived, "meter_id", "semi").select("meter_id", "run_start")
-        nearby = feed.readings_around(readings, arrived.select(*READING_KEY).union(known_starts), min_run)
+        nearby = feed.readings_around(
+            readings, arrived.select(*READING_KEY).union(known_starts), min_run
+        )
         found = flat_runs(nearby).where(F.col("run_length") >= min_run)
         periods.replace(known.join(arrived, "meter_id", "anti").unionByName(found))
 
@@ -136,28 +138,36 @@ def start_region_load(
     return start_ingest(messages, store, trigger, job="region_load", then=revise)
 
 
-def stream_ingest_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Bring the readings table up to date with a feed that repeats, corrects and delays messages."""
+def stream_ingest_readings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Bring the readings table up to date with a feed of repeated, corrected and late messages."""
     store = StageStore(spark, output_dir)
     start_ingest(feed_stream(spark, data_dir), store).awaitTermination()
     return readings_table(store).read()
 
 
-def stream_rolling_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_rolling_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Bring the table of rolling z-score alerts up to date with the feed."""
     store = StageStore(spark, output_dir)
     start_rolling_alerts(feed_stream(spark, data_dir), store).awaitTermination()
     return alert_table(store).read()
 
 
-def stream_stuck_meters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_stuck_meters(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Bring the table of periods in which a meter repeated one value up to date with the feed."""
     store = StageStore(spark, output_dir)
     start_stuck_meters(feed_stream(spark, data_dir), store).awaitTermination()
     return stuck_table(store).read()
 
 
-def stream_region_daily_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_region_daily_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Bring each region's daily consumption and reporting coverage up to date with the feed."""
     store, profiles = StageStore(spark, output_dir), load_table(spark, data_dir, "meter_profiles")
     start_region_load(feed_stream(spark, data_dir), profiles, store).awaitTermination()
