@@ -40,9 +40,8 @@ def _stored_readings(random) -> list[tuple]:
         true = (random.random(len(days)) < 0.02 * (number % 4)) & (number > 3)
         true |= (number < 4) & (days % 16 == 0)
         kwh[true] *= 3.1
-        kwh = {"constant": 0 * kwh + 4.2, "zero": 0 * kwh, "watt_hours": kwh * 9000}.get(
-            meter_id, kwh
-        )
+        faults = {"constant": 0 * kwh + 4.2, "zero": 0 * kwh, "watt_hours": kwh * 9000}
+        kwh = faults.get(meter_id, kwh)
         if meter_id == "stuck":
             kwh[5:19], kwh[30:44] = 7.0, 8.0
         for offset, value, truth in zip(days, kwh, true):
@@ -149,7 +148,7 @@ def _uploads(random) -> tuple[list[tuple], list[tuple]]:
 def csv_files() -> list[list[str]]:
     return [
         [
-            "﻿meter_id,date,consumption_kwh,remarks\r",
+            "\ufeffmeter_id,date,consumption_kwh,remarks\r",
             "A,2024-01-01,1.5,\r",
             '"A ""x""",2024-01-02,"2","one, two"',
             "meter_id,date,consumption_kwh,remarks",

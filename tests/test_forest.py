@@ -92,9 +92,8 @@ def test_meters_without_true_days_can_be_labelled_too(spark, awkward):
     readings = load_table(spark, awkward, "consumption_daily")
     labelled = labels.label_chronic_meters(readings, include_zero=True).toPandas()
     assert len(labelled) == readings.select("meter_id").distinct().count()
-    assert labelled["label_threshold"][0] == pytest.approx(
-        labelled["true_anomaly_days"].quantile(0.8)
-    )
+    threshold = labelled["true_anomaly_days"].quantile(0.8)
+    assert labelled["label_threshold"][0] == pytest.approx(threshold)
 
 
 def test_a_repeated_meter_stops_the_training_table(meters):
@@ -132,9 +131,8 @@ def test_out_of_fold_scores_cannot_learn_pure_noise(spark, meters):
     folded = labels.stratified_folds(meters).toPandas()
     assert set(folded.groupby(["label", "fold_no"]).size()) == {96, 24}
     memorising = ForestSettings(trees=15, max_depth=10, min_leaf_rows=1)
-    scored = score_out_of_fold(
-        spark.createDataFrame(folded), ["noise"], settings=memorising
-    ).toPandas()
+    stored = spark.createDataFrame(folded)
+    scored = score_out_of_fold(stored, ["noise"], settings=memorising).toPandas()
     assert len(scored) == len(folded)
     assert pairwise_auc(scored["risk_probability"], scored["label"]) == pytest.approx(0.5, abs=0.1)
 

@@ -23,9 +23,8 @@ def test_the_inspection_model_predicts_later_findings(spark, tmp_path):
     scored = learning.inspection_feedback_model(spark, sample_dir("sf0.1"), tmp_path).toPandas()
     held_out = scored[scored["split_name"] == "test"]
     area = pairwise_auc(held_out["confirm_probability"], held_out["confirmed"])
-    assert area > 0.7 and saved_report(
-        tmp_path, "inspection_feedback"
-    )["roc_auc"] == pytest.approx(area)
+    assert area > 0.7
+    assert saved_report(tmp_path, "inspection_feedback")["roc_auc"] == pytest.approx(area)
 
 
 def test_every_judged_inspection_gets_one_probability(spark, awkward):
@@ -97,9 +96,8 @@ def test_every_meter_is_nearest_to_the_mean_of_its_own_cluster(spark):
     months = pd.to_datetime(readings["reading_date"]).dt.month
     means = readings.groupby(["meter_id", months])["consumption_kwh"].mean().unstack()
     shapes = means.div(means.mean(axis=1), axis=0).dropna()
-    found = learning.load_shape_clusters(
-        spark, data_dir
-    ).toPandas().set_index("meter_id").sort_index()
+    clustered = learning.load_shape_clusters(spark, data_dir)
+    found = clustered.toPandas().set_index("meter_id").sort_index()
     assert found.index.equals(shapes.index)
     centres = shapes.groupby(found["cluster_no"]).mean().to_numpy()
     distances = np.linalg.norm(shapes.to_numpy()[:, None] - centres, axis=2)

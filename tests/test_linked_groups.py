@@ -30,9 +30,8 @@ def check_groups(spark, flagged: dict[str, set], **options):
     rows = [(meter, region, day(d), True) for meter, days in flagged.items() for region, d in days]
     rows += [(meter, None, day(-d), True) for meter in flagged for d in range(1, 8)]
     rows += [(meter, "R", day(-d), False) for meter in flagged for d in range(8, 15)]
-    assert expected and tuples(
-        linked_groups(frame(spark, rows, FLAGS), **options)
-    ) == sorted(expected)
+    found = linked_groups(frame(spark, rows, FLAGS), **options)
+    assert expected and tuples(found) == sorted(expected)
 
 
 def in_region(days, region="R") -> set:

@@ -113,13 +113,12 @@ def test_region_sketches_are_within_their_bounds(spark, data_dir, stored):
 @pytest.mark.parametrize("meters", [1, 7, 20_000])
 def test_estimated_percentiles_are_close_ordered_and_keep_ties(spark, meters):
     random = np.random.default_rng(meters)
+    noise = random.normal(0, 1e-9, meters)
     incidents = pd.DataFrame(
         {
             "meter_id": np.arange(meters).astype(str),
             "duration_days": 1,
-            "max_rolling_score": random.uniform(3, 3.5, meters).round(2) + random.normal(
-                0, 1e-9, meters
-            ),
+            "max_rolling_score": random.uniform(3, 3.5, meters).round(2) + noise,
             "max_stl_score": random.exponential(size=meters) * (random.random(meters) > 1 / 3),
         }
     )

@@ -93,9 +93,8 @@ def test_one_query_works_through_several_batches_and_quarantines_each_once(spark
     feed = Feed(tmp_path)
     for readings_sent in ({1: 1, 2: -1}, {1: 5}, {1: float("nan"), 3: 3}):
         feed.send(readings_sent)
-    store, messages = StageStore(spark, feed.out), feed_stream(
-        spark, feed.data_dir, maxFilesPerTrigger=1
-    )
+    store = StageStore(spark, feed.out)
+    messages = feed_stream(spark, feed.data_dir, maxFilesPerTrigger=1)
     query = readings.start_ingest(messages, store)
     query.awaitTermination()
     assert query.lastProgress["batchId"] == 2

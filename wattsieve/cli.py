@@ -9,6 +9,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -32,7 +33,7 @@ from wattsieve.plans import (
 from wattsieve.session import build_session
 from wattsieve.settings import GateSettings, RollingSettings, RunSettings, StlSettings
 from wattsieve.sources import files
-from wattsieve.sources.readings import open_readings, typed_readings
+from wattsieve.sources.readings import open_for_many_passes, typed_readings
 from wattsieve.sources.stages import StageStore
 from wattsieve.streaming import drop_folder, incidents, quality, readings
 
@@ -104,7 +105,7 @@ def _preview(rows, count: int) -> None:
 
 def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
     settings = _settings(options)
-    raw = open_readings(spark, options.input)
+    raw = open_for_many_passes(spark, options.input)
     report = validate_dataset(raw, settings.gate, settings.date_format)
     if options.report:
         files.require_apart(spark, options.input, options.report)
@@ -125,7 +126,7 @@ def _rank(spark: SparkSession, options: argparse.Namespace) -> None:
 def _detect(spark: SparkSession, options: argparse.Namespace) -> None:
     store, settings = StageStore(spark, options.output), _settings(options)
     files.require_apart(spark, options.input, store.path(options.name))
-    raw = open_readings(spark, options.input)
+    raw = open_for_many_passes(spark, options.input)
     validate_dataset(raw, settings.gate, settings.date_format).require_valid()
     scored = DETECTORS[options.name](store, typed_readings(raw, settings.date_format), settings)
     _preview(scored, options.rows)
@@ -158,12 +159,10 @@ def _load_folder(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> None:
-    job = jobs()[options.name]
-    stores_tables = "output_dir" in inspect.signature(job).parameters
-    result = job(spark, options.data_dir, *[options.output] * stores_tables)
-    _preview(
-        StageStore(spark, options.output).write(f"results/{options.name}", result), options.rows
-    )
+    job, store = jobs()[options.name], StageStore(spark, options.output)
+    if "output_dir" in inspect.signature(job).parameters:
+        job = partial(job, output_dir=options.output)
+    _preview(store.write(f"results/{options.name}", job(spark, options.data_dir)), options.rows)
 
 
 def _tuning_options() -> argparse.ArgumentParser:
@@ -209,9 +208,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(run=run)
         return sub
 
-    validate = command(
-        "validate", _validate, "judge a file; exit 1 if blocked", "input", tuned=True
-    )
+    validate = command("validate", _validate, "put a file through the gate", "input", tuned=True)
     validate.add_argument("--report", help="where to save the report as JSON")
     rank = command("rank", _rank, "run every stage", "input", "output", tuned=True)
     rank.add_argument("--resume", action="store_true", help="reuse finished, unchanged stages")

@@ -27,20 +27,16 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie every node and its smaller neighbours to the smallest of them."""
     moved = F.when(F.col("other") == F.col("smallest"), F.col("node")).otherwise(F.col("other"))
-    return _with_smallest_neighbour(edges).select(moved, "smallest").toDF(
-        "node", "other"
-    ).distinct()
+    tied = _with_smallest_neighbour(edges).select(moved, "smallest")
+    return tied.toDF("node", "other").distinct()
 
 
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no further edge."""
-    ends = edges.select("node", F.lit(True).alias("is_larger")).union(
-        edges.select("other", F.lit(False))
-    )
-    tangled = ends.groupBy("node").agg(
-        (F.bool_or("is_larger") & (F.count("*") > 1)).alias("tangled")
-    )
-    return tangled.where("tangled").isEmpty()
+    larger_ends = edges.select("node", F.lit(True).alias("is_larger"))
+    ends = larger_ends.union(edges.select("other", F.lit(False)))
+    is_tangled = F.bool_or("is_larger") & (F.count("*") > 1)
+    return ends.groupBy("node").agg(is_tangled.alias("tangled")).where("tangled").isEmpty()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -44,6 +44,12 @@ def listed(spark: SparkSession, name: str, values: Sequence) -> DataFrame:
     return one_row(spark, **{name: F.explode(F.lit(list(values)))})
 
 
+def aggregate_cases(rows: DataFrame, cases: Sequence[Sequence[Column]]) -> DataFrame:
+    """One row per case, each a list of aggregates over all ``rows``, computed in a single pass."""
+    together = F.array(*[F.struct(*case) for case in cases]).alias("cases")
+    return rows.agg(together).select(F.inline("cases"))
+
+
 def side_by_side(parts: Sequence[DataFrame], by: Sequence[str] = ()) -> DataFrame:
     """Merge frames that have at most one row per key into one row per key.
 

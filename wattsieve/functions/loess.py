@@ -125,9 +125,9 @@ class Smoother:
             sloped = variance > (min_variance if self.degree else np.inf)
             tilt = np.divide(centre, variance, out=np.zeros_like(centre), where=sloped)
             level = (1 + tilt * centre) * inverse
-            self.factors.append(
-                (level, -tilt * inverse) if np.abs(tilt).max() > 1e-16 else (level,)
-            )
+            # Where all windows are balanced, a line's value is the mean and one sum is enough.
+            is_balanced = np.abs(tilt).max() <= 1e-16
+            self.factors.append((level,) if is_balanced else (level, -tilt * inverse))
         self.weightless = np.flatnonzero(weightless)
         self.weightless_ends = [
             (ends[weightless[ends]], inwards) for ends, inwards in self.overhangs

@@ -88,9 +88,8 @@ def exact_quantiles(rows: DataFrame, column: str, levels: Sequence[float]) -> li
 def _percentiles(
     rows: DataFrame, by: Sequence[str], levels: Mapping[str, float], value: str, weight: Column
 ) -> DataFrame:
-    found = rows.groupBy(*by).agg(
-        F.percentile(value, list(levels.values()), weight).alias("_found")
-    )
+    percentiles = F.percentile(value, list(levels.values()), weight)
+    found = rows.groupBy(*by).agg(percentiles.alias("_found"))
     return found.select(*by, *[F.col("_found")[i].alias(name) for i, name in enumerate(levels)])
 
 
@@ -126,9 +125,8 @@ def large_group_quantiles(
         low, high, size = F.col("_low"), F.col("_high"), F.col("_size")
         inside = inside.where(F.col("_value").between(low, high))
         finer = _count_cells(inside, *by, "_band", *named(_cell=low, _part=_part(low, high, size)))
-        cells = cells.where(~F.col("_mixed")).drop("_mixed").unionByName(
-            finer.drop("_cell", "_part")
-        )
+        settled = cells.where(~F.col("_mixed")).drop("_mixed")
+        cells = settled.unionByName(finer.drop("_cell", "_part"))
     # Cells away from the wanted ranks matter only by their size, so any one value can stand in.
     return _percentiles(cells, by, levels, "_low", F.col("_size"))
 

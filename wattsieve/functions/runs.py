@@ -19,9 +19,8 @@ def _number_stretches(
     rows: DataFrame, series: WindowSpec, continues: Column, name: str
 ) -> DataFrame:
     starts = rows.withColumn(name, F.when(continues, 0).otherwise(1))
-    return starts.withColumn(
-        name, F.sum(name).over(series.rowsBetween(Window.unboundedPreceding, 0))
-    )
+    so_far = series.rowsBetween(Window.unboundedPreceding, 0)
+    return starts.withColumn(name, F.sum(name).over(so_far))
 
 
 def with_chain_numbers(

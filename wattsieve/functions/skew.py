@@ -38,9 +38,13 @@ def join_stream(
     if lookup.count() <= max_broadcast_rows(lookup.sparkSession):
         return stream.join(F.broadcast(lookup), key)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return stream.withColumn(
-        "_salt", salt_of(identity) % salts
-    ).join(copies, [key, "_salt"]).drop("_salt")
+    salted = stream.withColumn("_salt", salt_of(identity) % salts)
+    return salted.join(copies, [key, "_salt"]).drop("_salt")
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows whose work far outweighs their bytes, so that Spark won't merge their tasks."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def block_of(position: str, rows_per_block: int = 100_000) -> Column:

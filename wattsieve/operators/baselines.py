@@ -28,13 +28,11 @@ def score_against_monthly_median(
     kwh = F.col("consumption_kwh")
     same_month = Window.partitionBy(*by, F.month("reading_date"))
     # Shuffling by meter first lets the monthly and the per-meter windows share one exchange.
-    residuals = readings.repartition(*by).withColumn(
-        "residual", kwh - F.median(kwh).over(same_month)
-    )
+    by_meter = readings.repartition(*by)
+    residuals = by_meter.withColumn("residual", kwh - F.median(kwh).over(same_month))
     scored = with_robust_score(residuals, "residual", "seasonal_score", by)
-    return scored.withColumn(
-        "is_flagged", above_series_quantile("seasonal_score", meter_quantile, by)
-    )
+    flagged = above_series_quantile("seasonal_score", meter_quantile, by)
+    return scored.withColumn("is_flagged", flagged)
 
 
 def score_against_weather(readings: DataFrame, *, min_readings: int = 30) -> DataFrame:
@@ -45,15 +43,15 @@ def score_against_weather(readings: DataFrame, *, min_readings: int = 30) -> Dat
     """
     kwh, temperature = F.col("consumption_kwh"), F.col("temperature_c")
     meter = Window.partitionBy("meter_id")
-    slope = F.when(
-        F.count(kwh).over(meter) >= min_readings, F.regr_slope(kwh, temperature).over(meter)
-    )
-    warmer = temperature - F.avg(temperature).over(meter)
+    has_enough = F.count(kwh).over(meter) >= min_readings
+    line = {
+        "kwh_per_degree": F.when(has_enough, F.regr_slope(kwh, temperature).over(meter)),
+        "mean_kwh": F.avg(kwh).over(meter),
+        "warmer": temperature - F.avg(temperature).over(meter),
+    }
     fitted = (
         readings.where(finite(temperature).isNotNull())
-        .withColumns(
-            {"kwh_per_degree": slope, "mean_kwh": F.avg(kwh).over(meter), "warmer": warmer}
-        )
+        .withColumns(line)
         .withColumn("expected_kwh", F.col("mean_kwh") + F.col("kwh_per_degree") * F.col("warmer"))
         .withColumn("unexplained", kwh - F.col("expected_kwh"))
     )

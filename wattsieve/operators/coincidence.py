@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from wattsieve.functions.components import connected_components
 from wattsieve.functions.frames import named
-from wattsieve.functions.skew import join_in_blocks, salt_of, with_group_totals
+from wattsieve.functions.skew import join_in_blocks, salt_of, spread, with_group_totals
 from wattsieve.sources.scratch import materialize
 
 REGION_DAY = ["region_id", "reading_date"]
@@ -34,13 +34,12 @@ def region_wide_days(
 ) -> DataFrame:
     """Days on which much of a region is flagged, which points to an outage or a data fault."""
     reporting, flagged = F.count("*"), F.count_if("predicted_anomaly")
-    days = scored.dropna(subset="region_id").groupBy(*REGION_DAY).agg(
-        *named(
-            reporting_meters=reporting, flagged_meters=flagged, flagged_share=flagged / reporting
-        )
-    )
-    return days.where(
-        (F.col("flagged_meters") >= min_meters) & (F.col("flagged_share") >= min_share)
+    return (
+        scored.dropna(subset="region_id")
+        .groupBy(*REGION_DAY)
+        .agg(*named(reporting_meters=reporting, flagged_meters=flagged))
+        .withColumn("flagged_share", F.col("flagged_meters") / F.col("reporting_meters"))
+        .where((F.col("flagged_meters") >= min_meters) & (F.col("flagged_share") >= min_share))
     )
 
 
@@ -123,9 +122,7 @@ def _settle_blocks(blocks: DataFrame, min_shared: int, tile_size: int) -> DataFr
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
         .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
     )
-    # Tiles cost far more than their bytes suggest, so Spark must not merge their partitions.
-    tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    grouped = tiles.repartition(tasks, *tile).groupBy(*tile)
+    grouped = spread(tiles, *tile).groupBy(*tile)
     return grouped.applyInArrow(
         lambda rows: _settle_tile(rows, min_shared), "node string, root string, links long"
     )

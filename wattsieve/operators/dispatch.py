@@ -23,10 +23,9 @@ def case_files(
     """The riskiest meters, each with the parts of its score and the incidents behind it."""
     chosen = materialize(inspection_list(risk, capacity))
     chosen_ids = broadcast_if_small(chosen.select("meter_id"), capacity)
-    timeline = F.sort_array(
-        F.collect_list(F.struct("start_date", "dominant_signal"))
-    ).alias("timeline")
-    timelines = incidents.join(chosen_ids, "meter_id").groupBy("meter_id").agg(timeline)
+    timeline = F.sort_array(F.collect_list(F.struct("start_date", "dominant_signal")))
+    own_incidents = incidents.join(chosen_ids, "meter_id")
+    timelines = own_incidents.groupBy("meter_id").agg(timeline.alias("timeline"))
     return (
         chosen.join(timelines, "meter_id")
         .join(profiles.join(chosen_ids, "meter_id"), "meter_id", "left")
@@ -58,33 +57,35 @@ def regional_lists(ranking: DataFrame, profiles: DataFrame, per_region: int = 10
     )
 
 
+def _area_index() -> Column:
+    """Deal the places of a region to its areas in order and evenly; counted from 0."""
+    return F.expr("(cast(place - 1 as decimal(19)) * areas_in_region) div meters")
+
+
+def _placed_along_strips(west_to_east: DataFrame) -> DataFrame:
+    """Cut each region into strips of whole areas, and renumber each strip from south to north."""
+    strip = F.floor(_area_index() / F.ceil(F.sqrt("areas_in_region")))
+    strips = west_to_east.withColumn("strip", strip).drop("place")
+    northwards = ["strip", F.asc_nulls_last("latitude"), "inspection_rank"]
+    return with_places(strips, northwards, "place", ["region_id"])
+
+
 def crew_areas(risky: DataFrame, profiles: DataFrame, crew_capacity: int = 12) -> DataFrame:
     """Split each region's risky meters into the fewest, evenly filled areas that fit one crew.
 
-    If the register has ``latitude`` and ``longitude``, areas are compact tiles: the region is cut
-    into north-south strips, and each strip into areas. With only the region to go by, meters are
-    grouped by urgency, so that area 1 is the one to visit first.
+    If the register has ``latitude`` and ``longitude``, areas are compact tiles. Meters without a
+    position are grouped by urgency instead, so that the first of their areas is the most pressing.
     """
-    located = _with_region(
-        risky.select("meter_id", "inspection_rank", "final_risk_score"), profiles
+    carried = ["meter_id", "inspection_rank", "final_risk_score"]
+    has_position = {"latitude", "longitude"} <= set(profiles.columns)
+    eastwards = [F.asc_nulls_last("longitude")] if has_position else []
+    located = _with_region(risky.select(carried), profiles)
+    placed = (
+        running_totals(located, [*eastwards, "inspection_rank"], {"place": F.lit(1)}, ["region_id"])
+        .withColumnRenamed("place_total", "meters")
+        .withColumn("areas_in_region", F.ceil(F.col("meters") / crew_capacity))
     )
-    region, has_position = ["region_id"], {"latitude", "longitude"} <= set(profiles.columns)
-
-    first_order = [F.asc_nulls_last("longitude"), "meter_id"] if has_position else [
-        "inspection_rank"
-    ]
-    placed = running_totals(located, first_order, {"place": F.lit(1)}, region)
-    placed = placed.withColumn("areas", F.ceil(F.col("place_total") / crew_capacity))
-    area = F.expr("(cast(place - 1 as decimal(19)) * areas) div place_total")
     if has_position:
-        strips = placed.withColumn("strip", F.floor(area / F.ceil(F.sqrt("areas"))))
-        northwards = ["strip", F.asc_nulls_last("latitude"), "meter_id"]
-        placed = with_places(strips, northwards, "position", region)
-        placed = placed.withColumn("place", F.col("position"))
-    return placed.select(
-        "region_id",
-        *named(area_no=area + 1, areas_in_region=F.col("areas")),
-        "meter_id",
-        "inspection_rank",
-        "final_risk_score",
-    )
+        placed = _placed_along_strips(placed)
+    area_no = (_area_index() + 1).alias("area_no")
+    return placed.select("region_id", area_no, "areas_in_region", *carried)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattsieve.functions.dates import each_day
-from wattsieve.functions.frames import listed, named, side_by_side
+from wattsieve.functions.frames import aggregate_cases, listed, named, side_by_side
 from wattsieve.functions.quantiles import exact_quantiles
 from wattsieve.functions.ranking import Order, running_totals, top
 from wattsieve.functions.robust import TOLERANCE
@@ -110,64 +110,58 @@ def sweep_rolling(
 ) -> DataFrame:
     """The confusion of the rolling detector for every window and threshold, on one sort."""
     scores = {f"score_{rows}": rolling_score(RollingSettings(window=rows)) for rows in windows}
-    trials = [
-        F.struct(
-            *named(
-                window_rows=F.lit(rows),
-                threshold_tenths=F.lit(tenths),
-                **_confusion_counts(F.col(f"score_{rows}") > tenths / 10 + TOLERANCE, F.col(TRUTH)),
-            )
+    cases = [
+        named(
+            window_rows=F.lit(rows),
+            threshold_tenths=F.lit(tenths),
+            **_confusion_counts(F.col(f"score_{rows}") > tenths / 10 + TOLERANCE, F.col(TRUTH)),
         )
         for rows in windows
         for tenths in threshold_tenths
     ]
-    counts = readings.withColumns(scores).agg(F.array(*trials).alias("trials"))
-    return _with_precision_and_recall(counts.select(F.inline("trials")))
+    return _with_precision_and_recall(aggregate_cases(readings.withColumns(scores), cases))
 
 
 def sweep_hybrid_quantile(
     stored: DataFrame, permilles: Sequence[int] = (900, 950, 980, 990, 995, 999)
 ) -> DataFrame:
-    """Alert volume and confusion of the hybrid rule for several global quantiles."""
+    """Alert volume and confusion of the hybrid rule for several global quantiles.
+
+    All thresholds are tallied per meter in one scan, which also yields the distinct meters.
+    """
     thresholds = exact_quantiles(stored, "stl_anomaly_score", [p / 1000 for p in permilles])
-    tallies, trials = [], []
+    tallies, cases = [], []
     for permille, threshold in zip(permilles, thresholds):
-        candidate, tally = is_candidate(threshold), F.col(f"at_{permille}")
-        counts = {
-            "hybrid_days": F.count_if(candidate), **_confusion_counts(candidate, F.col(TRUTH))
-        }
-        tallies.append(F.struct(*named(**counts)).alias(f"at_{permille}"))
+        flag, tally = is_candidate(threshold), f"at_{permille}"
+        counts = {"hybrid_days": F.count_if(flag), **_confusion_counts(flag, F.col(TRUTH))}
+        tallies.append(F.struct(*named(**counts)).alias(tally))
         totals = named(
             quantile_permille=F.lit(permille),
             stl_global_threshold=F.lit(threshold).cast("double"),
-            hybrid_meters=F.count_if(tally["hybrid_days"] > 0),
-            **{name: F.coalesce(F.sum(tally[name]), F.lit(0)) for name in counts},
+            hybrid_meters=F.count_if(F.col(f"{tally}.hybrid_days") > 0),
+            **{name: F.coalesce(F.sum(f"{tally}.{name}"), F.lit(0)) for name in counts},
         )
-        trials.append(F.struct(*totals))
-    overall = stored.groupBy("meter_id").agg(*tallies).agg(F.array(*trials).alias("trials"))
-    return _with_precision_and_recall(overall.select(F.inline("trials")))
+        cases.append(totals)
+    per_meter = stored.groupBy("meter_id").agg(*tallies)
+    return _with_precision_and_recall(aggregate_cases(per_meter, cases))
 
 
 def match_episodes(readings: DataFrame, incidents: DataFrame, gap_days: int = 2) -> DataFrame:
     """Chain true anomaly days into episodes; say how many incidents met each, and how late."""
+    day = F.col("reading_date")
     episodes = (
         with_chain_numbers(readings.where(TRUTH), gap_days)
         .groupBy("meter_id", "chain_no")
-        .agg(
-            *named(
-                start_date=F.min("reading_date"),
-                end_date=F.max("reading_date"),
-                true_days=F.count("*"),
-            )
-        )
+        .agg(*named(start_date=F.min(day), end_date=F.max(day), true_days=F.count("*")))
         .drop("chain_no")
     )
     # Date ranges overlap if they share a day, which turns the interval join into an equi-join.
-    day = each_day("start_date", "end_date").alias("day")
-    incident_days = incidents.select("meter_id", F.col("start_date").alias("incident_start"), day)
+    covered = each_day("start_date", "end_date").alias("day")
+    start = F.col("start_date").alias("incident_start")
+    incident_days = incidents.select("meter_id", start, covered)
     delay = F.datediff(F.min("incident_start"), "start_date").cast("long")
     return (
-        episodes.select("*", day)
+        episodes.select("*", covered)
         .join(incident_days, ["meter_id", "day"], "left")
         .groupBy(*episodes.columns)
         .agg(

@@ -77,9 +77,8 @@ def apply_changes(history: DataFrame, incoming: DataFrame) -> DataFrame:
     """Let the incoming consumption win. Updates keep their other columns; inserts have none."""
     new = incoming.select(*READING_KEY, F.col("consumption_kwh").alias("new_kwh"))
     merged = history.join(new, READING_KEY, "full")
-    return merged.withColumn(
-        "consumption_kwh", F.coalesce("new_kwh", "consumption_kwh")
-    ).drop("new_kwh")
+    winner = F.coalesce("new_kwh", "consumption_kwh")
+    return merged.withColumn("consumption_kwh", winner).drop("new_kwh")
 
 
 def on_dates_of(rows: DataFrame, column: str = "reading_date") -> Column:
@@ -92,9 +91,8 @@ def on_dates_of(rows: DataFrame, column: str = "reading_date") -> Column:
 def merge_changes(history: DataFrame, stored_changes: DataFrame) -> DataFrame:
     """``apply_changes`` for a long history: dates that no change reaches bypass the join."""
     touched = on_dates_of(stored_changes)
-    return history.where(~touched).unionByName(
-        apply_changes(history.where(touched), stored_changes)
-    )
+    changed = apply_changes(history.where(touched), stored_changes)
+    return history.where(~touched).unionByName(changed)
 
 
 def mark_changes(merged: DataFrame, changes: DataFrame) -> DataFrame:
@@ -102,9 +100,8 @@ def mark_changes(merged: DataFrame, changes: DataFrame) -> DataFrame:
     merged, touched = merged.select(*READING_KEY, "consumption_kwh"), on_dates_of(changes)
     marked = merged.where(touched).join(changes.drop("consumption_kwh"), READING_KEY, "left")
     marked = marked.unionByName(merged.where(~touched), allowMissingColumns=True)
-    previous = F.when(F.col("change_kind").isNull(), F.col("consumption_kwh")).otherwise(
-        F.col("previous_kwh")
-    )
+    is_unchanged = F.col("change_kind").isNull()
+    previous = F.when(is_unchanged, F.col("consumption_kwh")).otherwise(F.col("previous_kwh"))
     return marked.withColumn("previous_kwh", previous).fillna("unchanged", ["change_kind"])
 
 
@@ -114,18 +111,17 @@ def readings_around(readings: DataFrame, changes: DataFrame, lookback: int) -> D
     Most meters are served by the recent dates alone. Only those with too little there, such as
     sparse meters or those with a very late correction, have their older readings fetched.
     """
-    touched = materialize(
-        changes.groupBy("meter_id").agg(F.min("reading_date").alias("first_change"))
-    )
+    first_change = F.min("reading_date").alias("first_change")
+    touched = materialize(changes.groupBy("meter_id").agg(first_change))
+    # Any cutoff gives the same scores; this one leaves few meters lacking.
     early = F.percentile_approx("first_change", 0.01, 1000)
     meters, cutoff = touched.agg(F.count("*"), F.unix_date(early) - 3 * lookback).first()
     is_recent = F.col("reading_date") >= F.date_from_unix_date(F.lit(cutoff).cast("int"))
 
     recent = readings.where(is_recent).join(broadcast_if_small(touched, meters), "meter_id")
     before = recent.where(F.col("reading_date") < F.col("first_change")).groupBy("meter_id").count()
-    lacking = materialize(
-        touched.join(before.where(F.col("count") >= lookback), "meter_id", "anti")
-    )
+    served = before.where(F.col("count") >= lookback)
+    lacking = materialize(touched.join(served, "meter_id", "anti"))
     older = readings.where(~is_recent).join(broadcast_if_small(lacking), "meter_id", "semi")
     return recent.drop("first_change").unionByName(older)
 

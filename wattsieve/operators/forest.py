@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 
 from wattsieve.errors import MissingStageError
 from wattsieve.functions.draws import uniform
-from wattsieve.functions.frames import concurrently, named, require_columns, side_by_side
+from wattsieve.functions.frames import (
+    aggregate_cases,
+    concurrently,
+    named,
+    require_columns,
+    side_by_side,
+)
 from wattsieve.functions.ranking import with_places
 from wattsieve.operators.evaluation import compare_scores, precision_at, roc_auc
 from wattsieve.settings import ForestSettings
@@ -110,9 +116,9 @@ class Forest:
         description = json.loads(files.read_text(spark, f"{path}/model.json") or "{}")
         if not description:
             raise MissingStageError(f"no finished model at {path}")
-        trees = RandomForestClassificationModel.load(f"{path}/trees") if description[
-            "has_trees"
-        ] else None
+        trees = None
+        if description["has_trees"]:
+            trees = RandomForestClassificationModel.load(f"{path}/trees")
         return cls(tuple(description["features"]), trees)
 
 
@@ -125,19 +131,15 @@ def compare_rankers(
     stored: DataFrame, scores: Mapping[str, str], capacities: Sequence[int] = (10, 20, 30)
 ) -> DataFrame:
     """One row per ``{ranker: score column}``: ROC AUC and precision at each inspection capacity."""
-    areas = compare_scores(
-        stored, {name: F.col(c) for name, c in scores.items()}, "label", "ranker"
-    )
-    precisions = [
-        precision_at(stored, [F.desc(score), "meter_id"], "label", capacities).withColumn(
-            "ranker", F.lit(name)
-        )
-        for name, score in scores.items()
-    ]
-    sizes = named(
-        test_meters=F.col("positives") + F.col("negatives"), test_positives=F.col("positives")
-    )
-    return side_by_side([areas.select("ranker", *sizes, "roc_auc"), *precisions], ["ranker"])
+    columns = {ranker: F.col(score) for ranker, score in scores.items()}
+    areas = compare_scores(stored, columns, "label", "ranker")
+    positives, negatives = F.col("positives"), F.col("negatives")
+    sizes = named(test_meters=positives + negatives, test_positives=positives)
+    parts = [areas.select("ranker", *sizes, "roc_auc")]
+    for ranker, score in columns.items():
+        precisions = precision_at(stored, [score.desc(), "meter_id"], "label", capacities)
+        parts.append(precisions.withColumn("ranker", F.lit(ranker)))
+    return side_by_side(parts, ["ranker"])
 
 
 def score_out_of_fold(
@@ -150,48 +152,50 @@ def score_out_of_fold(
 
     def score_fold(fold):
         held_out = F.col("fold_no") == fold
-        return Forest.fit(stored.where(~held_out), features, settings=settings).score(
-            stored.where(held_out)
-        )
+        forest = Forest.fit(stored.where(~held_out), features, settings=settings)
+        return forest.score(stored.where(held_out))
 
     steps = [partial(score_fold, fold) for fold in range(1, folds + 1)]
     return reduce(DataFrame.unionByName, concurrently(stored.sparkSession, *steps))
 
 
-def permutation_importance(
-    forest: Forest, held_out: DataFrame, *, shuffles: int = 5, seed: int = 42
-) -> DataFrame:
-    """How much ROC AUC the forest loses when one feature is shuffled among the held-out meters."""
-    features = list(forest.features)
-    held_out = held_out.select("meter_id", "label", *features)
-
-    # Deal the meters twice per shuffle; those dealt to the same place are receiver and donor.
-    deals = held_out.withColumn("deal", F.explode(F.sequence(F.lit(0), F.lit(2 * shuffles - 1))))
+def _shuffled_copies(rows: DataFrame, features: list[str], shuffles: int, seed: int) -> DataFrame:
+    """One copy of the rows per ``deal`` and ``feature_name``, with that feature shuffled."""
+    # The meters are dealt twice per shuffle; the two dealt to one place are receiver and donor.
+    deals = rows.withColumn("deal", F.explode(F.sequence(F.lit(0), F.lit(2 * shuffles - 1))))
     order = [uniform(seed, "shuffle", "deal", "meter_id"), "meter_id"]
     dealt = materialize(with_places(deals, order, "place", ["deal"]))
     donors = dealt.where(F.col("deal") >= shuffles).select(
         (F.col("deal") - shuffles).alias("deal"), "place", F.struct(*features).alias("donor")
     )
-    trials = dealt.join(donors, ["deal", "place"]).withColumn(
-        "feature_name", F.explode(F.lit(features))
-    )
     swapped = {
         name: F.when(F.col("feature_name") == name, F.col("donor")[name]).otherwise(F.col(name))
         for name in features
     }
-    untouched = held_out.withColumns({"deal": F.lit(0), "feature_name": F.lit("")})
-    trials = trials.withColumns(swapped).select(untouched.columns).union(untouched)
+    return (
+        dealt.join(donors, ["deal", "place"])
+        .withColumn("feature_name", F.explode(F.lit(features)))
+        .withColumns(swapped)
+        .drop("place", "donor")
+    )
 
+
+def permutation_importance(
+    forest: Forest, held_out: DataFrame, *, shuffles: int = 5, seed: int = 42
+) -> DataFrame:
+    """How much ROC AUC the forest loses when one feature is shuffled among the held-out meters."""
+    features = list(forest.features)
+    held_out = held_out.select("meter_id", "label", *features)
+    untouched = held_out.withColumns({"deal": F.lit(0), "feature_name": F.lit("")})
+    trials = untouched.unionByName(_shuffled_copies(held_out, features, shuffles, seed))
     areas = roc_auc(forest.score(trials), "risk_probability", "label", ["feature_name", "deal"])
 
     def mean_area(name):
         return F.avg(F.when(F.col("feature_name") == name, F.col("roc_auc")))
 
-    results = [
-        F.struct(
-            *named(feature_name=F.lit(name), base_auc=mean_area(""), shuffled_auc=mean_area(name))
-        )
+    cases = [
+        named(feature_name=F.lit(name), base_auc=mean_area(""), shuffled_auc=mean_area(name))
         for name in features
     ]
-    by_feature = areas.agg(F.array(*results).alias("results")).select(F.inline("results"))
-    return by_feature.withColumn("importance", F.col("base_auc") - F.col("shuffled_auc"))
+    loss = F.col("base_auc") - F.col("shuffled_auc")
+    return aggregate_cases(areas, cases).withColumn("importance", loss)

@@ -44,10 +44,9 @@ def global_threshold(
 
 
 def is_candidate(threshold: Column | float | None) -> Column:
-    strong = F.col("stl_anomaly_score") >= F.lit(threshold).cast("double")
-    return F.coalesce(
-        F.col("predicted_anomaly") | (strong & ~F.isnan("stl_anomaly_score")), F.lit(False)
-    )
+    """Whether a day has a rolling flag, or an STL score of at least ``threshold``; never null."""
+    strong = F.nanvl("stl_anomaly_score", F.lit(None)) >= F.lit(threshold).cast("double")
+    return F.coalesce(F.col("predicted_anomaly") | strong, F.lit(False))
 
 
 def flag_candidates(scored: DataFrame, threshold: float | None) -> DataFrame:

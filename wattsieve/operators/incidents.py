@@ -40,9 +40,8 @@ def cluster_incidents(
             max_stl_score=strongest("stl_anomaly_score"),
         )
     )
-    signal = F.when(
-        F.col("max_rolling_score") >= F.col("max_stl_score"), "spike"
-    ).otherwise("drift")
+    is_abrupt = F.col("max_rolling_score") >= F.col("max_stl_score")
+    signal = F.when(is_abrupt, "spike").otherwise("drift")
     return incidents.drop("chain_no").withColumn("dominant_signal", signal)
 
 
@@ -68,18 +67,16 @@ def gap_sensitivity(hybrid: DataFrame, gaps: Sequence[int] = range(8)) -> DataFr
     trials = candidates.withColumn("gap_days", F.explode(F.lit(list(gaps))))
     incidents = cluster_incidents(trials, F.col("gap_days"), ["meter_id", "gap_days"])
     durations = materialize(incidents.select("gap_days", "meter_id", "duration_days"))
-    parts = [
-        listed(hybrid.sparkSession, "gap_days", gaps), summarise_incidents(durations, ["gap_days"])
-    ]
+    every_gap = listed(hybrid.sparkSession, "gap_days", gaps)
+    parts = [every_gap, summarise_incidents(durations, ["gap_days"])]
     return side_by_side(parts, ["gap_days"]).fillna(0, ["incident_count", "meter_count"])
 
 
 def energy_at_stake(incidents: DataFrame, scored: DataFrame) -> DataFrame:
     """Sum the consumption and the STL residuals of all readings within each incident's dates."""
     incident = ["meter_id", "start_date", "end_date"]
-    days = materialize(
-        incidents.select(*incident, each_day("start_date", "end_date").alias("reading_date"))
-    )
+    covered = each_day("start_date", "end_date").alias("reading_date")
+    days = materialize(incidents.select(*incident, covered))
     residual = F.col("residual")
     return (
         scored.join(broadcast_if_small(days), READING_KEY)

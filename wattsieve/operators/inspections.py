@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattsieve.functions.frames import named
@@ -14,6 +14,8 @@ from wattsieve.operators.rolling import rolling_zscore
 
 VISIT = ["meter_id", "inspected_on"]
 LOOKBACK_DAYS = 90
+# A day is unusual beyond these multiples of the meter's usual consumption.
+HIGH_RATIO, LOW_RATIO = 1.5, 0.45
 
 # The features of a visit, each with the unremarkable value that stands in without readings.
 VISIT_FEATURES = {
@@ -58,64 +60,64 @@ def alerts_before_inspections(
     ).withColumn("day_no", F.unix_date(F.coalesce("inspected_on", "reading_date")))
 
     in_order = Window.partitionBy("meter_id").orderBy("day_no")
-    recent, ever = in_order.rangeBetween(-days, -1), in_order.rangeBetween(
-        Window.unboundedPreceding, -1
-    )
+    recent = in_order.rangeBetween(-days, -1)
+    ever = in_order.rangeBetween(Window.unboundedPreceding, -1)
     figures = {
         f"alerts_{days}d": F.count("reading_date").over(recent),
         f"max_score_{days}d": F.max("anomaly_score").over(recent),
         "last_alert_date": F.max("reading_date").over(ever),
     }
     histories = timeline.select(*VISIT, *named(**figures))
-    linked = join_in_blocks(
-        _distinct_inspections(inspections), histories, VISIT, salt_of("inspection_id"), "left"
-    )
+    distinct = _distinct_inspections(inspections)
+    linked = join_in_blocks(distinct, histories, VISIT, salt_of("inspection_id"), "left")
     return linked.select("inspection_id", "finding", *figures).fillna(0, [f"alerts_{days}d"])
 
 
-def _visit_features(visits: DataFrame, readings: DataFrame) -> DataFrame:
-    """Describe the readings just before each visit, and compare them with those a year earlier."""
-    kwh, series = F.col("consumption_kwh"), in_date_order()
-    days = _scored_readings(readings, visits).withColumns(
-        {
-            "relative": F.try_divide(kwh, F.avg(kwh).over(series.rowsBetween(-42, -15))),
-            "repeated": kwh == F.lag(kwh).over(series),
-        }
-    )
+def _days_near_visits(visits: DataFrame, days: DataFrame) -> DataFrame:
+    """Pair each visit with its meter's days around the lookback, and around that of a year before.
+
+    Joining by quarter keeps a visit from meeting the meter's whole history.
+    """
 
-    # Joining by quarter keeps a visit from meeting the meter's whole history.
     def quarter(day, days_before=0):
         return F.floor((F.unix_date(day) - days_before) / LOOKBACK_DAYS)
 
-    wanted = [
-        quarter("inspected_on", back) for back in (1, LOOKBACK_DAYS, 366, 365 + LOOKBACK_DAYS)
-    ]
-    near = visits.withColumn("quarter", F.explode(F.array_distinct(F.array(*wanted)))).join(
-        days.withColumn("quarter", quarter("reading_date")), ["meter_id", "quarter"]
-    )
+    ends = (1, LOOKBACK_DAYS, 365 + 1, 365 + LOOKBACK_DAYS)
+    quarters = F.array_distinct(F.array(*[quarter("inspected_on", back) for back in ends]))
+    wanted = visits.withColumn("quarter", F.explode(quarters))
+    return wanted.join(days.withColumn("quarter", quarter("reading_date")), ["meter_id", "quarter"])
+
+
+def _visit_features(visits: DataFrame, readings: DataFrame) -> DataFrame:
+    """Describe the readings just before each visit, and compare them with those a year earlier."""
+    kwh, series = F.col("consumption_kwh"), in_date_order()
+    # The usual level ends two weeks back, so that a running drift doesn't raise it.
+    usual = F.avg(kwh).over(series.rowsBetween(-42, -15))
+    traits = {
+        "is_high": kwh > HIGH_RATIO * usual,
+        "is_low": kwh < LOW_RATIO * usual,
+        "is_repeat": kwh == F.lag(kwh).over(series),
+    }
+    near = _days_near_visits(visits, _scored_readings(readings, visits).withColumns(traits))
     age = F.datediff("inspected_on", "reading_date")
 
-    def recent(value: Column | str) -> Column:
-        return F.when(
-            age.between(1, LOOKBACK_DAYS), F.col(value) if isinstance(value, str) else value
-        )
+    def recent(name, days_before=0):
+        return F.when((age - days_before).between(1, LOOKBACK_DAYS), F.col(name))
 
-    level, year_before = F.avg(recent(kwh)), F.avg(
-        F.when(age.between(366, 365 + LOOKBACK_DAYS), kwh)
-    )
-    high, low = F.count_if(recent("relative") > 1.5), F.count_if(recent("relative") < 0.45)
+    recent_kwh = recent("consumption_kwh")
+    level = F.avg(recent_kwh)
     features = named(
-        readings=F.count(recent(kwh)),
+        readings=F.count(recent_kwh),
         alerts=F.count_if(recent("predicted_anomaly")),
         strongest_score=F.max(recent("anomaly_score")),
-        high_days=high,
-        low_days=low,
-        unusual_days=high + low,
-        repeated_days=F.count_if(recent("repeated")),
-        variation=F.try_divide(F.stddev_samp(recent(kwh)), level),
-        peak_ratio=F.try_divide(F.max(recent(kwh)), level),
-        trough_ratio=F.try_divide(F.min(recent(kwh)), level),
-        year_ratio=F.try_divide(level, year_before),
+        high_days=F.count_if(recent("is_high")),
+        low_days=F.count_if(recent("is_low")),
+        unusual_days=F.count_if(recent("is_high") | recent("is_low")),
+        repeated_days=F.count_if(recent("is_repeat")),
+        variation=F.try_divide(F.stddev_samp(recent_kwh), level),
+        peak_ratio=F.try_divide(F.max(recent_kwh), level),
+        trough_ratio=F.try_divide(F.min(recent_kwh), level),
+        year_ratio=F.try_divide(level, F.avg(recent("consumption_kwh", 365))),
     )
     return near.groupBy(*VISIT).agg(*features)
 

@@ -32,10 +32,8 @@ def label_chronic_meters(
     Meters without such a day take no part unless ``include_zero`` is set.
     """
     counted = readings if include_zero else readings.where("generated_anomaly")
-    days = counted.groupBy("meter_id").agg(
-        F.count_if("generated_anomaly").alias("true_anomaly_days")
-    )
-    days = materialize(days)
+    true_days = F.count_if("generated_anomaly").alias("true_anomaly_days")
+    days = materialize(counted.groupBy("meter_id").agg(true_days))
     # Day counts have few distinct values, so the built-in exact percentile stays small.
     threshold = days.agg(F.percentile("true_anomaly_days", quantile)).first()[0]
     labels = days.withColumn("label_threshold", F.lit(threshold).cast("double"))
@@ -73,9 +71,8 @@ def training_table(risk: DataFrame, labels: DataFrame) -> DataFrame:
     """Join stored risk features to stored labels, one to one; meters lacking either drop out."""
     require_one_row_per_meter(risk, "the risk table")
     require_one_row_per_meter(labels, "the label table")
-    return risk.select("meter_id", *RISK_FEATURES).join(
-        labels.select("meter_id", "label"), "meter_id"
-    )
+    features = risk.select("meter_id", *RISK_FEATURES)
+    return features.join(labels.select("meter_id", "label"), "meter_id")
 
 
 def _drawn_within_label(labelled: DataFrame, seed: int, purpose: str) -> DataFrame:
@@ -94,6 +91,5 @@ def stratified_split(labelled: DataFrame, *, test_share: float = 0.3, seed: int
 def stratified_folds(labelled: DataFrame, *, folds: int = 5, seed: int = 42) -> DataFrame:
     """Add ``fold_no``, from 1; within a label, fold sizes differ by at most one."""
     fold = ((F.col("drawn") - 1) % folds + 1).cast("int")
-    return _drawn_within_label(labelled, seed, "fold").select(
-        *labelled.columns, fold.alias("fold_no")
-    )
+    drawn = _drawn_within_label(labelled, seed, "fold")
+    return drawn.select(*labelled.columns, fold.alias("fold_no"))

@@ -41,12 +41,9 @@ def history_coverage(readings: DataFrame, settings: GateSettings = GateSettings(
 
 def longest_flat_runs(readings: DataFrame, settings: GateSettings = GateSettings()) -> DataFrame:
     """Each meter's longest run of equal readings; the earliest, if several are equally long."""
-    longest = top_per_group(
-        flat_runs(readings), ["meter_id"], [F.desc("run_length"), "run_start"], 1
-    )
-    return longest.drop("place").withColumn(
-        "is_flatline", F.col("run_length") >= settings.flatline_run
-    )
+    order = [F.desc("run_length"), "run_start"]
+    longest = top_per_group(flat_runs(readings), ["meter_id"], order, 1).drop("place")
+    return longest.withColumn("is_flatline", F.col("run_length") >= settings.flatline_run)
 
 
 def check_unit_scale(stored: DataFrame, settings: GateSettings = GateSettings()) -> DataFrame:
@@ -157,6 +154,9 @@ def example_series(
     return series.select(F.explode(roles).alias("example_role"), "*")
 
 
-def sample_readings(readings: DataFrame, size: int = 500, seed: int = 42) -> DataFrame:
+def sample_readings(stored: DataFrame, size: int = 500, seed: int = 42) -> DataFrame:
     """A repeatable random sample without replacement: the rows with the smallest draws."""
-    return readings.orderBy(uniform(seed, "sample", *READING_KEY), *READING_KEY).limit(size)
+    draw = uniform(seed, "sample", *READING_KEY)
+    # Larger draws are dropped at the scan. The chance that too few remain is below 1e-40.
+    contenders = stored.where(draw * stored.count() < 4 * size + 100)
+    return contenders.orderBy(draw, *READING_KEY).limit(size)

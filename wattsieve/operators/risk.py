@@ -17,7 +17,13 @@ from wattsieve.sources.scratch import materialize
 INCIDENT_COLUMNS = ["meter_id", "duration_days", "max_rolling_score", "max_stl_score"]
 PERCENTILES = {"roll_pct": "max_rolling_score", "stl_pct": "max_stl_score"}
 RISK_FEATURES = [
-    "num_incidents", "total_incident_days", *PERCENTILES.values(), *PERCENTILES, "final_risk_score"
+    "num_incidents",
+    "total_incident_days",
+    "max_rolling_score",
+    "max_stl_score",
+    "roll_pct",
+    "stl_pct",
+    "final_risk_score",
 ]
 
 
@@ -59,6 +65,19 @@ def meter_risk(
     return _with_score(with_percentile_ranks(features, PERCENTILES, "meter_id", by), weights)
 
 
+def _with_estimated_percentile(
+    rows: DataFrame, name: str, value: Column, grid: Sequence[float], row_count: int
+) -> DataFrame:
+    """Look ``value`` up among evenly spaced quantiles of it, by binary search."""
+    # Each grid value gets a bucket of its own, so that tied rows get their average rank.
+    edges = np.unique([-np.inf, *grid, *np.nextafter(grid, np.inf), np.inf])
+    below, up_to = (np.searchsorted(grid, edges[:-1], side) for side in ("left", "right"))
+    shares = np.minimum((below + up_to) / (2 * len(grid)) + 0.5 / row_count, 1)
+    buckets = Bucketizer(splits=edges.tolist(), inputCol="_value", outputCol="_bucket")
+    share = F.get(F.lit(shares), F.col("_bucket").cast("int")).alias(name)
+    return buckets.transform(rows.withColumn("_value", value)).select(*rows.columns, share)
+
+
 def approximate_meter_risk(
     incidents: DataFrame, weights: RiskWeights = RiskWeights(), steps: int = 250
 ) -> DataFrame:
@@ -67,21 +86,12 @@ def approximate_meter_risk(
     They are off by less than ``1 / steps``, keep ties tied and never reverse two meters.
     """
     risk = materialize(meter_features(incidents))
+    maxima = {name: F.round(source, 6) for name, source in PERCENTILES.items()}
     levels = F.lit((np.arange(steps) + 0.5) / steps)
-    sketches = [
-        F.percentile_approx(F.round(c, 6), levels, 20 * steps) for c in PERCENTILES.values()
-    ]
+    sketches = [F.percentile_approx(value, levels, 20 * steps) for value in maxima.values()]
     meters, *grids = risk.agg(F.count("*"), *sketches).first()
-
-    for (name, column), grid in zip(PERCENTILES.items(), grids):
-        # Each grid value gets a bucket of its own, so that tied meters get their average rank.
-        edges = np.unique([-np.inf, *(grid or [0.0]), *np.nextafter(grid or [], np.inf), np.inf])
-        below, up_to = (np.searchsorted(grid or [], edges[:-1], side) for side in ("left", "right"))
-        shares = np.minimum((below + up_to) / (2 * steps) + 0.5 / max(meters, 1), 1)
-        buckets = Bucketizer(splits=edges.tolist(), inputCol="rounded", outputCol="bucket")
-        risk = buckets.transform(risk.withColumn("rounded", F.round(column, 6)))
-        risk = risk.withColumn(name, F.get(F.lit(shares), F.col("bucket").cast("int")))
-        risk = risk.drop("rounded", "bucket")
+    for (name, value), grid in zip(maxima.items(), grids):
+        risk = _with_estimated_percentile(risk, name, value, grid or [0.0], max(meters, 1))
     return _with_score(risk, weights)
 
 

@@ -26,7 +26,6 @@ ADDED_COLUMNS = """
 ROWS_PER_FIT = 50_000
 # Larger values could overflow in the sums of a fit.
 MAX_KWH = 1e150
-FAILURES = ("no_meter_id", "too_few_readings", "unusable_values")
 
 
 def _series_starts(meter_ids: pa.ChunkedArray) -> np.ndarray:
@@ -52,48 +51,61 @@ def _whole_meters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(pending)
 
 
-def _score_meters(table: pa.Table, settings: StlSettings) -> pa.Table:
-    """Append the decomposition, the score and the flag to the sorted rows of whole meters."""
-    kwh = table["consumption_kwh"].cast(pa.float64()).to_numpy()
-    starts = _series_starts(table["meter_id"])
-    lengths = np.diff(starts, append=len(kwh))
+def _first_failures(table: pa.Table, kwh: np.ndarray, starts: np.ndarray, needed: int) -> pa.Array:
+    """For each meter, why it can't be fitted; null if it can."""
+    failures = {
+        "no_meter_id": table["meter_id"].is_null().to_numpy()[starts],
+        "too_few_readings": np.diff(starts, append=len(kwh)) < needed,
+        "unusable_values": np.logical_or.reduceat(~(np.abs(kwh) <= MAX_KWH), starts),
+    }
+    first = np.select(list(failures.values()), list(failures), "")
+    return pa.array(first, mask=first == "")
 
-    failures = np.array(
-        [
-            table["meter_id"].is_null().to_numpy()[starts],
-            lengths < settings.needed_readings,
-            np.logical_or.reduceat(~(np.abs(kwh) <= MAX_KWH), starts),
-        ]
-    )
-    fits = ~failures.any(axis=0)
 
-    trend, seasonal, score = np.full((3, len(kwh)), np.nan)
+def _fit(kwh: np.ndarray, lengths: np.ndarray, fits: np.ndarray, settings: StlSettings):
+    """Trend and season of the meters marked in ``fits``; NaN for the others."""
+    trend, seasonal = np.full((2, len(kwh)), np.nan)
     # Series are padded to the longest of their batch, so very unequal ones are fitted apart.
     size_class = np.log2(lengths.max() / lengths) // 2
     for alike in np.unique(size_class[fits]):
         batch = fits & (size_class == alike)
         rows = np.repeat(batch, lengths)
         trend[rows], seasonal[rows] = trend_and_season(kwh[rows], lengths[batch], settings)
-    residual = kwh - trend - seasonal
+    return trend, seasonal
+
+
+def _score_meters(table: pa.Table, settings: StlSettings) -> pa.Table:
+    """Append the ``ADDED_COLUMNS`` to the sorted rows of whole meters.
+
+    Scoring here, while a meter's residuals are at hand, saves a second shuffle.
+    """
+    kwh = table["consumption_kwh"].cast(pa.float64()).to_numpy()
+    starts = _series_starts(table["meter_id"])
+    lengths = np.diff(starts, append=len(kwh))
+    failures = _first_failures(table, kwh, starts, settings.needed_readings)
+    fits = failures.is_null().to_numpy(zero_copy_only=False)
 
-    flagged = np.zeros(len(kwh), dtype=bool)
+    trend, seasonal = _fit(kwh, lengths, fits, settings)
+    residual = kwh - trend - seasonal
+    score, limit = np.full((2, len(kwh)), np.nan)
     for meter in map(slice, starts[fits], (starts + lengths)[fits]):
         distance = np.abs(residual[meter] - np.median(residual[meter]))
         mad = np.median(distance)
         if mad >= TOLERANCE:
             score[meter] = NORMAL_MAD * distance / mad
-            flagged[meter] = score[meter] > np.quantile(score[meter], settings.meter_quantile)
-
-    first_failure = pa.array(
-        np.repeat(failures.argmax(axis=0), lengths), mask=np.repeat(fits, lengths)
-    )
-    numbers = {
-        "trend": trend, "seasonal": seasonal, "residual": residual, "stl_anomaly_score": score
+            limit[meter] = np.quantile(score[meter], settings.meter_quantile)
+
+    added = {
+        "trend": trend,
+        "seasonal": seasonal,
+        "residual": residual,
+        "stl_anomaly_score": score,
+        "stl_predicted_anomaly": score > limit,
     }
-    for name, values in numbers.items():
+    for name, values in added.items():
         table = table.append_column(name, pa.array(values, mask=np.isnan(values)))
-    table = table.append_column("stl_predicted_anomaly", pa.array(flagged))
-    return table.append_column("stl_error", pa.array(FAILURES).take(first_failure))
+    meter_of_row = np.repeat(np.arange(len(starts)), lengths)
+    return table.append_column("stl_error", failures.take(meter_of_row))
 
 
 def stl_decompose(readings: DataFrame, settings: StlSettings = StlSettings()) -> DataFrame:
@@ -108,9 +120,8 @@ def stl_decompose(readings: DataFrame, settings: StlSettings = StlSettings()) ->
         for table in _whole_meters(batches):
             yield from _score_meters(table, settings).to_batches()
 
-    ordered = readings.repartition("meter_id").sortWithinPartitions(
-        "meter_id", F.asc_nulls_last("reading_date")
-    )
+    by_meter = readings.repartition("meter_id")
+    ordered = by_meter.sortWithinPartitions("meter_id", F.asc_nulls_last("reading_date"))
     return ordered.mapInArrow(score_partition, StructType([*readings.schema, *added]))
 
 

@@ -49,9 +49,8 @@ def upload_violations(upload_files: DataFrame, upload_rows: DataFrame) -> DataFr
     headers = upload_files.select("upload_id", header_ok.alias("header_ok"))
     counts = upload_rows.groupBy("upload_id").agg(*_violations(rules))
     conforms = reduce(and_, [F.col(name) == 0 for name in rules], F.col("header_ok"))
-    return headers.join(counts, "upload_id", "left").fillna(0, list(rules)).withColumn(
-        "conforms", conforms
-    )
+    checked = headers.join(counts, "upload_id", "left").fillna(0, list(rules))
+    return checked.withColumn("conforms", conforms)
 
 
 def schema_violations(readings: DataFrame) -> dict:

@@ -60,53 +60,59 @@ def expand_profiles(
     )
 
 
+def _with_slots(readings: DataFrame, seed: int) -> DataFrame:
+    """Cut each series into drift-sized slots from a random offset; leftover rows have no slot."""
+    series = in_date_order()
+    whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placed = readings.withColumns(
+        {"_place": F.row_number().over(series) - 1, "_length": F.count("*").over(whole)}
+    )
+    room = F.greatest(F.col("_length") - DRIFT_READINGS + 1, F.lit(1))
+    offset = F.floor(uniform(seed, "offset", "meter_id") * F.least(room, F.lit(DRIFT_READINGS)))
+    slot = F.floor((F.col("_place") - offset) / DRIFT_READINGS)
+    slots = F.floor((F.col("_length") - offset) / DRIFT_READINGS)
+    return placed.withColumns({"_slot": F.when(slot.between(0, slots - 1), slot), "_slots": slots})
+
+
+def _drawn_kind(rate: float, seed: int) -> Column:
+    """A slot may become a drift, and any reading outside a drift a spike or a drop."""
+    events_per_row = rate / (1 + EVENT_ODDS["drift"] * (DRIFT_READINGS - 1))
+    chance = {kind: events_per_row * odds for kind, odds in EVENT_ODDS.items()}
+    slot_draw = uniform(seed, "drift", "meter_id", "_slot") * F.col("_slots") / F.col("_length")
+    row_draw = uniform(seed, "single", *READING_KEY) * (1 - chance["drift"] * DRIFT_READINGS)
+    return (
+        F.when(F.col("_slot").isNotNull() & (slot_draw < chance["drift"]), "drift")
+        .when(row_draw < chance["spike"], "spike")
+        .when(row_draw < chance["spike"] + chance["drop"], "drop")
+    )
+
+
+def _drawn_factor(seed: int) -> Column:
+    kind = F.col("anomaly_kind")
+    event = F.when(kind == "drift", F.col("_slot")).otherwise(F.col("_place"))
+    draw = uniform(seed, "factor", "meter_id", kind, event)
+    factor = F.lit(1.0)
+    for name, (low, high) in FACTOR_RANGES.items():
+        factor = F.when(kind == name, low + (high - low) * draw).otherwise(factor)
+    return factor
+
+
 def inject_anomalies(readings: DataFrame, *, rate: float = 0.02, seed: int = 42) -> DataFrame:
     """Multiply about ``rate`` of the readings by spikes, drops and drifts that never overlap.
 
-    Sets ``generated_anomaly`` and adds ``original_kwh``, ``anomaly_kind`` and ``factor``. Each
-    meter's series is cut into drift-sized slots from a random offset. A slot may become a drift,
-    and any reading outside a drift may become a spike or a drop, so no draw waits for another.
+    Sets ``generated_anomaly`` and adds ``original_kwh``, ``anomaly_kind`` and ``factor``. No draw
+    depends on another, so one pass is enough and row order doesn't matter.
     """
     if not 0 <= rate <= 0.5:
         raise ValueError("rate must lie from 0 to 0.5")
-    events_per_row = rate / (1 + EVENT_ODDS["drift"] * (DRIFT_READINGS - 1))
-    chance = {kind: events_per_row * odds for kind, odds in EVENT_ODDS.items()}
-    outside_drifts = 1 - chance["drift"] * DRIFT_READINGS
-
-    series = in_date_order()
-    whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    length, offset, slot = F.col("length"), F.col("offset"), F.col("slot")
-    offsets = F.greatest(F.least(length - DRIFT_READINGS + 1, F.lit(DRIFT_READINGS)), F.lit(1))
-    slots = F.floor((length - offset) / DRIFT_READINGS)
-    drifts = slot.between(0, slots - 1) & (
-        uniform(seed, "drift", "meter_id", slot) * slots < chance["drift"] * length
-    )
-    draw = uniform(seed, "single", *READING_KEY) * outside_drifts
-    kind = (
-        F.when(drifts, "drift")
-        .when(draw < chance["spike"], "spike")
-        .when(draw < chance["spike"] + chance["drop"], "drop")
-    )
-
-    event = F.when(F.col("anomaly_kind") == "drift", slot).otherwise(F.col("place"))
-    factors = [
-        F.when(
-            F.col("anomaly_kind") == name,
-            low + (high - low) * uniform(seed, f"{name} size", "meter_id", event),
-        )
-        for name, (low, high) in FACTOR_RANGES.items()
-    ]
     return (
-        readings.withColumns(
-            {"place": F.row_number().over(series) - 1, "length": F.count("*").over(whole)}
-        )
-        .withColumn("offset", F.floor(uniform(seed, "offset", "meter_id") * offsets))
-        .withColumn("slot", F.floor((F.col("place") - offset) / DRIFT_READINGS))
-        .withColumns({"original_kwh": F.col("consumption_kwh"), "anomaly_kind": kind})
-        .withColumn("factor", F.coalesce(*factors, F.lit(1.0)))
+        _with_slots(readings, seed)
+        .withColumn("original_kwh", F.col("consumption_kwh"))
+        .withColumn("anomaly_kind", _drawn_kind(rate, seed))
+        .withColumn("factor", _drawn_factor(seed))
         .withColumn("consumption_kwh", F.col("original_kwh") * F.col("factor"))
         .withColumn("generated_anomaly", F.col("anomaly_kind").isNotNull())
-        .drop("place", "length", "offset", "slot")
+        .drop("_place", "_length", "_slot", "_slots")
     )
 
 

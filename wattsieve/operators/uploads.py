@@ -35,9 +35,8 @@ def with_parsed_cells(upload_rows: DataFrame) -> DataFrame:
             "consumption_kwh": parse_number(F.col("kwh_text")),
         }
     )
-    return parsed.withColumn(
-        "has_bad_date", F.col("date_text").isNotNull() & F.col("reading_date").isNull()
-    )
+    is_unreadable = F.col("date_text").isNotNull() & F.col("reading_date").isNull()
+    return parsed.withColumn("has_bad_date", is_unreadable)
 
 
 def _stored_cells(upload_rows: DataFrame) -> DataFrame:
@@ -78,12 +77,9 @@ def preview_uploads(upload_rows: DataFrame, rows: int = 50) -> DataFrame:
 
 def check_headers(upload_files: DataFrame) -> DataFrame:
     """The required columns that each upload lacks, and the unknown ones that it has."""
-    lists = named(
-        missing_columns=validation.missing_columns(), extra_columns=validation.extra_columns()
-    )
-    return upload_files.select(*UPLOAD, *lists).withColumn(
-        "is_blocked", F.size("missing_columns") > 0
-    )
+    missing, extra = validation.missing_columns(), validation.extra_columns()
+    findings = named(missing_columns=missing, extra_columns=extra, is_blocked=F.size(missing) > 0)
+    return upload_files.select(*UPLOAD, *findings)
 
 
 def count_value_errors(upload_rows: DataFrame) -> DataFrame:
@@ -134,23 +130,20 @@ def _stuck_meters(cells: DataFrame, run_length: int) -> DataFrame:
     if large is not None:
         size = max(max_group_rows(cells.sparkSession), run_length)
         own, reached = (F.floor((F.col("place") + ahead) / size) for ahead in (0, run_length - 1))
-        cut = with_places(large, order, "place", METER).withColumn(
-            "piece", F.explode(F.sequence(own, reached))
-        )
+        placed = with_places(large, order, "place", METER)
+        cut = placed.withColumn("piece", F.explode(F.sequence(own, reached)))
         pieces = pieces.unionByName(cut.drop("place"))
     runs = with_run_numbers(pieces, Window.partitionBy(*METER, "piece").orderBy(*order))
-    lengths = runs.groupBy(*METER, "piece", "run_no").agg(
-        F.count("consumption_kwh").alias("length")
-    )
+    length = F.count("consumption_kwh").alias("length")
+    lengths = runs.groupBy(*METER, "piece", "run_no").agg(length)
     return lengths.where(F.col("length") >= run_length).select(*METER).distinct()
 
 
 def find_meter_issues(upload_rows: DataFrame, settings: GateSettings = GateSettings()) -> DataFrame:
     """Per upload and issue, the number of short, sparse or stuck meters and the first few ids."""
     cells = _stored_cells(upload_rows.where(F.col("meter_id").isNotNull()))
-    histories = cells.select(*METER_DAY).distinct().groupBy(*METER).agg(
-        *named(**validation.coverage())
-    )
+    days = cells.select(*METER_DAY).distinct()
+    histories = days.groupBy(*METER).agg(*named(**validation.coverage()))
     codes = F.explode(names_that_hold(validation.history_faults(settings))).alias("issue_code")
     stuck = _stuck_meters(cells, settings.flatline_run).withColumn("issue_code", F.lit("flatline"))
     issues = materialize(histories.select(*METER, codes).unionByName(stuck))
@@ -164,7 +157,7 @@ def upload_reports(
     upload_files: DataFrame, upload_rows: DataFrame, settings: GateSettings = GateSettings()
 ) -> DataFrame:
     """The acceptance gate's full report on every upload."""
-    place = F.struct(*named(position=F.col("row_no"), text=F.format_string("row %d", "row_no")))
+    place = validation.example(F.format_string("row %d", "row_no"), F.col("row_no"))
     cells = _stored_cells(upload_rows).withColumn("example", place)
     meters, scale = concurrently(
         cells.sparkSession,
@@ -186,9 +179,8 @@ def upload_verdicts(
 def _with_fault(upload_rows: DataFrame) -> DataFrame:
     faults = {**validation.cell_faults(), "bad_date": F.col("reading_date").isNull()}
     first_fault = F.coalesce(*[F.when(fault, code) for code, fault in faults.items()])
-    return with_parsed_cells(upload_rows).drop("has_bad_date").withColumn(
-        "reject_reason", first_fault
-    )
+    parsed = with_parsed_cells(upload_rows).drop("has_bad_date")
+    return parsed.withColumn("reject_reason", first_fault)
 
 
 def accepted_rows(upload_rows: DataFrame) -> DataFrame:
@@ -204,9 +196,8 @@ def accepted_rows(upload_rows: DataFrame) -> DataFrame:
         parse_flag(F.col("anomaly_text")).alias("generated_anomaly"),
     )
     faultless = _with_fault(upload_rows).where(F.col("reject_reason").isNull())
-    return faultless.groupBy(*METER_DAY).agg(F.max_by(values, "row_no").alias("last")).select(
-        *METER_DAY, "last.*"
-    )
+    last = faultless.groupBy(*METER_DAY).agg(F.max_by(values, "row_no").alias("last"))
+    return last.select(*METER_DAY, "last.*")
 
 
 def rejected_rows(upload_rows: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -217,8 +208,7 @@ def rejected_rows(upload_rows: DataFrame, accepted: DataFrame) -> DataFrame:
 
 def readings_of_uploads(uploads: DataFrame, upload_rows: DataFrame) -> DataFrame:
     """The dated readings of some uploads, each with the upload's id and time."""
-    rows = join_in_blocks(
-        upload_rows, uploads.select(*UPLOAD, "uploaded_at"), UPLOAD, block_of("row_no")
-    )
+    times = uploads.select(*UPLOAD, "uploaded_at")
+    rows = join_in_blocks(upload_rows, times, UPLOAD, block_of("row_no"))
     dated = with_parsed_cells(rows).where(F.col("reading_date").isNotNull())
     return dated.select(*READING_KEY, "consumption_kwh", *UPLOAD, "uploaded_at")

@@ -22,13 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattsieve.errors import DatasetBlockedError
-from wattsieve.functions.frames import (
-    concurrently,
-    named,
-    names_that_hold,
-    one_row,
-    side_by_side,
-)
+from wattsieve.functions.frames import concurrently, named, names_that_hold, one_row, side_by_side
 from wattsieve.functions.quantiles import exact_quantiles
 from wattsieve.functions.ranking import smallest_values
 from wattsieve.functions.runs import in_date_order
@@ -49,30 +43,32 @@ REASONS = (
 
 
 class Check(NamedTuple):
+    """A finding that is reported only if the dataset has passed ``after_levels`` levels."""
+
     code: str
     after_levels: int
-    blocks: bool
     message: str
 
 
-CHECKS = (
-    Check("missing_required_columns", 0, True, "required columns are missing"),
-    Check("null_meter_id", 1, True, "rows have no meter id"),
-    Check("bad_date", 1, True, "rows have a date that can't be read"),
-    Check("bad_consumption", 1, True, "rows have no finite consumption"),
-    Check("negative_consumption", 1, True, "rows have a negative consumption"),
-    Check("duplicate_keys", 2, True, "rows share their meter and date with another row"),
-    Check("insufficient_history", 3, True, "meters have fewer than {min_days} dates"),
-    Check("extra_columns", 1, False, "unknown columns will be ignored"),
-    Check("sparse_meters", 3, False, "meters lack over {max_missing_ratio:.0%} of their days"),
-    Check(
-        "flatline", 4, False, "meters may be stuck: {flatline_run} or more equal readings in a row"
-    ),
-    Check(
-        "high_scale", 4, False, "the 99th percentile is above {max_p99_kwh:g}; is it {unit_hint}?"
-    ),
-    Check("low_scale", 4, False, "the median is below {min_p50_kwh:g}; is it {unit_hint}?"),
+BLOCKING = (
+    Check("missing_required_columns", 0, "required columns are missing"),
+    Check("null_meter_id", 1, "rows have no meter id"),
+    Check("bad_date", 1, "rows have a date that can't be read"),
+    Check("bad_consumption", 1, "rows have no finite consumption"),
+    Check("negative_consumption", 1, "rows have a negative consumption"),
+    Check("duplicate_keys", 2, "rows share their meter and date with another row"),
+    Check("insufficient_history", 3, "meters have fewer than {min_days} dates"),
+)
+WARNINGS = (
+    Check("extra_columns", 1, "columns are unknown and play no part"),
+    Check("sparse_meters", 3, "meters lack over {max_missing_ratio:.0%} of their days"),
+    Check("flatline", 4, "meters may be stuck: {flatline_run} or more equal readings in a row"),
+    Check("high_scale", 4, "the 99th percentile is above {max_p99_kwh:g}; is it {unit_hint}?"),
+    Check("low_scale", 4, "the median is below {min_p50_kwh:g}; is it {unit_hint}?"),
 )
+METER_CHECKS = ("insufficient_history", "sparse_meters", "flatline")
+# Sizes and dates mean something only once header, cells and keys are sound.
+SUMMARY_AFTER_LEVELS = 3
 
 
 def missing_columns(required: Sequence[str] = REQUIRED_COLUMNS) -> Column:
@@ -171,32 +167,31 @@ def examine_meters(cells: DataFrame, by: Sequence[str], settings: GateSettings)
 
 
 def _totals(meters: DataFrame, by: Sequence[str]) -> DataFrame:
-    counted = [check.code for check in CHECKS if check.code in meters.columns]
+    counted = ("row_count", *cell_faults(), "duplicate_keys", *METER_CHECKS)
     return meters.groupBy(*by).agg(
-        *[F.sum(count).alias(count) for count in ("row_count", *counted)],
+        *[F.sum(count).alias(count) for count in counted],
         *named(meter_count=F.count("*"), date_min=F.min("first_date"), date_max=F.max("last_date")),
     )
 
 
-def _examples(cells: DataFrame, meters: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One row per dataset, with a map from each failed check to its first few examples."""
+def example(text: Column, position: Column | int = 0) -> Column:
+    """How a report names a finding. Examples are listed by position, then by text."""
+    return F.struct(*named(position=F.lit(position).cast("long"), text=text))
 
-    def text(column):
-        return F.struct(
-            F.lit(0).cast("long").alias("position"), column.alias("text")
-        ).alias("example")
 
-    of_meter = {
-        code: F.col(code) > 0 for code in ("insufficient_history", "sparse_meters", "flatline")
-    }
+def _examples(cells: DataFrame, meters: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row per dataset, with a map from each failed check to its first few examples."""
     faulty = cells.where(reduce(or_, cell_faults().values()))
     in_rows = faulty.select(*by, F.explode(names_that_hold(cell_faults())).alias("code"), "example")
-    in_meters = meters.select(*by, F.explode(names_that_hold(of_meter)), text(F.col("meter_id")))
-    in_days = meters.select(*by, F.explode("repeated_days").alias("day"))
-    in_days = in_days.select(*by, F.lit("duplicate_keys"), text(F.col("day")))
-    first = smallest_values(
-        in_rows.union(in_meters).union(in_days), [*by, "code"], "example", EXAMPLES, "first"
-    )
+
+    failed = names_that_hold({code: F.col(code) > 0 for code in METER_CHECKS})
+    in_meters = meters.select(*by, F.explode(failed), example(F.col("meter_id")))
+
+    repeated = meters.select(*by, F.explode("repeated_days").alias("day"))
+    in_days = repeated.select(*by, F.lit("duplicate_keys"), example(F.col("day")))
+
+    findings = in_rows.union(in_meters).union(in_days)
+    first = smallest_values(findings, [*by, "code"], "example", EXAMPLES, "first")
     entries = F.collect_list(F.struct("code", F.col("first.text")))
     return first.groupBy(*by).agg(F.map_from_entries(entries).alias("examples"))
 
@@ -208,7 +203,7 @@ def _with_verdict(facts: DataFrame) -> DataFrame:
             "extra_columns": F.size(extra_columns()),
         }
     )
-    failed = [F.when(F.col(check.code) > 0, check.after_levels) for check in CHECKS if check.blocks]
+    failed = [F.when(F.col(check.code) > 0, check.after_levels) for check in BLOCKING]
     facts = facts.withColumn("levels_passed", F.coalesce(*failed, F.lit(len(REASONS))))
     reason = F.get(F.lit(list(REASONS)), F.col("levels_passed"))
     return facts.withColumns({"dataset_valid": reason.isNull(), "reason": reason})
@@ -252,10 +247,13 @@ def reports(
         )
         return F.when((passed >= check.after_levels) & (F.col(check.code) > 0), F.struct(*details))
 
+    is_sound = passed >= SUMMARY_AFTER_LEVELS
     summary = named(
-        **{c: F.when(passed >= 3, F.coalesce(c, F.lit(0))) for c in ("row_count", "meter_count")},
-        **{c: F.when(passed >= 3, F.col(c)) for c in ("date_min", "date_max")},
-        **{c: F.when(F.col("dataset_valid"), F.col(c)) for c in SCALE_QUANTILES},
+        row_count=F.when(is_sound, F.coalesce("row_count", F.lit(0))),
+        meter_count=F.when(is_sound, F.coalesce("meter_count", F.lit(0))),
+        date_min=F.when(is_sound, F.col("date_min")),
+        date_max=F.when(is_sound, F.col("date_max")),
+        **{name: F.when(F.col("dataset_valid"), F.col(name)) for name in SCALE_QUANTILES},
         unit_hint=F.lit(settings.unit_hint),
     )
     return facts.select(
@@ -263,13 +261,19 @@ def reports(
         "dataset_valid",
         "reason",
         *named(
-            blocking_issues=F.array_compact(F.array(*[issue(c) for c in CHECKS if c.blocks])),
-            warnings=F.array_compact(F.array(*[issue(c) for c in CHECKS if not c.blocks])),
+            blocking_issues=F.array_compact(F.array(*map(issue, BLOCKING))),
+            warnings=F.array_compact(F.array(*map(issue, WARNINGS))),
             summary=F.struct(*summary),
         ),
     )
 
 
+def flatten_reports(nested: DataFrame) -> DataFrame:
+    """The result of ``reports`` as plain columns, with only the codes of the warnings."""
+    coded = nested.drop("blocking_issues").withColumn("warnings", F.col("warnings.code"))
+    return coded.select("*", "summary.*").drop("summary", "unit_hint")
+
+
 @dataclass(frozen=True)
 class ValidationReport:
     """The gate's report on one dataset. An issue has a code, a message, a count and examples."""
@@ -299,38 +303,36 @@ class ValidationReport:
         return "\n".join(lines)
 
 
+def _file_cells(raw: DataFrame, date_format: str | None) -> DataFrame:
+    typed = typed_columns(raw, date_format)
+    as_written = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in REQUIRED_COLUMNS]
+    cells = named(
+        meter_id=typed["meter_id"],
+        reading_date=typed["reading_date"],
+        consumption_kwh=typed["consumption_kwh"],
+        has_bad_date=F.col("date").isNotNull() & typed["reading_date"].isNull(),
+        example=example(F.concat_ws(",", *as_written)),
+    )
+    return raw.select(cells)
+
+
 def dataset_report(
     raw: DataFrame, settings: GateSettings = GateSettings(), date_format: str | None = None
 ) -> DataFrame:
     """The one-row report on a file opened by ``open_readings``."""
-    spark, typed = raw.sparkSession, typed_columns(raw, date_format)
+    spark = raw.sparkSession
     headers = one_row(spark, column_names=F.lit(raw.columns).cast("array<string>"))
     if not set(REQUIRED_COLUMNS) <= set(raw.columns):
         # The header alone decides, so no row is read.
         raw = one_row(spark, **dict.fromkeys(REQUIRED_COLUMNS, F.lit(""))).limit(0)
-        typed = typed_columns(raw)
-
-    as_written = F.concat_ws(
-        ",", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in REQUIRED_COLUMNS]
-    )
-    cells = raw.select(
-        *named(
-            meter_id=typed["meter_id"],
-            reading_date=typed["reading_date"],
-            consumption_kwh=typed["consumption_kwh"],
-            has_bad_date=F.col("date").isNotNull() & typed["reading_date"].isNull(),
-            example=F.struct(*named(position=F.lit(0).cast("long"), text=as_written)),
-        )
-    )
+    cells = _file_cells(raw, date_format)
     meters, quantiles = concurrently(
         spark,
         lambda: materialize(examine_meters(cells, [], settings)),
         lambda: exact_quantiles(cells, "consumption_kwh", list(SCALE_QUANTILES.values())),
     )
-    scale = one_row(
-        spark, **{n: F.lit(q).cast("double") for n, q in zip(SCALE_QUANTILES, quantiles)}
-    )
-    return reports(headers, cells, meters, scale, [], settings)
+    scale = {name: F.lit(value).cast("double") for name, value in zip(SCALE_QUANTILES, quantiles)}
+    return reports(headers, cells, meters, one_row(spark, **scale), [], settings)
 
 
 def validate_dataset(

@@ -60,7 +60,8 @@ def day_score_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure by exact ROC AUC how well the two cheap day scores separate true anomalies."""
     scored = rolling_zscore(score_against_monthly_median(load_readings(spark, data_dir, TRUTH)))
     scores = {
-        "rolling": F.round("anomaly_score", 6), "seasonal_median": F.round("seasonal_score", 6)
+        "rolling": F.round("anomaly_score", 6),
+        "seasonal_median": F.round("seasonal_score", 6),
     }
     return evaluation.compare_scores(scored, scores, TRUTH, "detector")
 

@@ -16,7 +16,7 @@ from wattsieve.operators.validation import ValidationReport, validate_dataset
 from wattsieve.plans import stages
 from wattsieve.settings import RunSettings
 from wattsieve.sources.files import require_apart
-from wattsieve.sources.readings import describe_files, open_readings, typed_readings
+from wattsieve.sources.readings import describe_files, open_for_many_passes, typed_readings
 from wattsieve.sources.stages import StageStore
 from wattsieve.sources.tables import table_path
 
@@ -75,7 +75,7 @@ def run_stages(
     for name in (*origins, "stl_failed_fits"):
         require_apart(spark, input_path, store.path(name))
 
-    raw = open_readings(spark, input_path)
+    raw = open_for_many_passes(spark, input_path)
     report = _gate(store, raw, settings, origins.pop("validation"), resume)
     if not report.dataset_valid:
         log.warning("%s is blocked, so nothing is scored: %s", input_path, report.reason)

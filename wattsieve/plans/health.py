@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattsieve.operators import profiling
 from wattsieve.operators.synthetic import monthly_shortfall
-from wattsieve.operators.validation import dataset_report
-from wattsieve.plans.intake import flatten_reports
+from wattsieve.operators.validation import dataset_report, flatten_reports
 from wattsieve.sources.readings import open_readings
 from wattsieve.sources.tables import load_readings, load_table, table_path
 
@@ -19,9 +18,8 @@ def stored_readings_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_stored_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the whole store through the acceptance gate as one dataset, without scoring it."""
-    return flatten_reports(
-        dataset_report(open_readings(spark, table_path(data_dir, "consumption_daily")))
-    )
+    raw = open_readings(spark, table_path(data_dir, "consumption_daily"))
+    return flatten_reports(dataset_report(raw))
 
 
 def meter_history_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,9 +62,8 @@ def approx_region_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_shortfall_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare metered with declared energy by month, to reveal lasting under-metering."""
-    return monthly_shortfall(
-        load_readings(spark, data_dir), load_table(spark, data_dir, "meter_profiles")
-    )
+    profiles = load_table(spark, data_dir, "meter_profiles")
+    return monthly_shortfall(load_readings(spark, data_dir), profiles)
 
 
 def example_meter_series(spark: SparkSession, data_dir: str) -> DataFrame:

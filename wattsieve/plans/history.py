@@ -18,11 +18,10 @@ from wattsieve.sources.tables import READING_KEY, load_readings, load_table
 
 def take_in_feed(store: StageStore, messages: DataFrame) -> DataFrame:
     """Quarantine the unusable messages, and return the one that counts for each meter and day."""
+    counting = feed.counting_readings(messages).select(*READING_KEY, "consumption_kwh")
     incoming, _ = concurrently(
         store.spark,
-        lambda: materialize(
-            feed.counting_readings(messages).select(*READING_KEY, "consumption_kwh")
-        ),
+        lambda: materialize(counting),
         lambda: store.write("quarantined_messages", feed.unusable_messages(messages)),
     )
     return incoming
@@ -55,12 +54,9 @@ def rescore_rolling_table(table: MonthlyTable, incoming: DataFrame) -> DataFrame
     """Bring stored incoming readings into a rolling table; return the days that were rescored."""
     before = table.read()
     changes = materialize(feed.classify_changes(before.where(feed.on_dates_of(incoming)), incoming))
-    flagged_before = before.drop("anomaly_score").withColumnRenamed(
-        "predicted_anomaly", "previous_flag"
-    )
-    rescored = materialize(
-        feed.rescore_affected_days(feed.merge_changes(flagged_before, changes), changes)
-    )
+    unscored = before.drop("anomaly_score").withColumnRenamed("predicted_anomaly", "previous_flag")
+    merged = feed.merge_changes(unscored, changes)
+    rescored = materialize(feed.rescore_affected_days(merged, changes))
     table.upsert(rescored.drop("previous_flag"), READING_KEY)
     return rescored
 

@@ -39,14 +39,6 @@ def _signal(refused: DataFrame, complaint: str, error: type[WattsieveError], str
         log.warning(message)
 
 
-def flatten_reports(reports: DataFrame) -> DataFrame:
-    """The gate's reports as plain columns, with only the codes of the warnings."""
-    verdict = reports.drop("blocking_issues", "warnings", "summary").columns
-    return reports.select(*verdict, F.col("warnings.code").alias("warnings"), "summary.*").drop(
-        "unit_hint"
-    )
-
-
 def validate_uploads(
     spark: SparkSession,
     data_dir: str,
@@ -130,9 +122,7 @@ def load_uploads(
     """
     verdicts = materialize(uploads.upload_verdicts(upload_files, upload_rows, settings))
 
-    blocked = verdicts.where("not dataset_valid").select(
-        "upload_id", "file_name", "uploaded_at", "reason"
-    )
+    blocked = verdicts.where("not dataset_valid").drop("dataset_valid", "column_names")
     record = StoredTable(store.spark, store.path("blocked_uploads"), blocked.schema)
     record.replace(record.read().join(verdicts, "upload_id", "anti").unionByName(blocked))
 
@@ -149,24 +139,19 @@ def load_valid_uploads(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the uploads that pass the gate into one readings table; the newest value wins."""
-    return load_uploads(StageStore(spark, output_dir), *_uploads(spark, data_dir)).drop(
-        "uploaded_at"
-    )
+    loaded = load_uploads(StageStore(spark, output_dir), *_uploads(spark, data_dir))
+    return loaded.drop("uploaded_at")
 
 
 def parse_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store CSV files with differing headers as one typed table, setting malformed lines aside."""
-    store = StageStore(spark, output_dir)
+    store, is_malformed = StageStore(spark, output_dir), F.col("is_malformed")
     parsed = parse_lines(load_table(spark, data_dir, "csv_lines"))
-    parsed = materialize(
-        parsed.withColumn("line_text", F.when(F.col("is_malformed"), F.col("line_text")))
-    )
-    place = ["file_id", "line_no", "is_malformed"]
+    parsed = materialize(parsed.withColumn("line_text", F.when(is_malformed, F.col("line_text"))))
+    raw_lines = parsed.drop(*READING_KEY, "consumption_kwh")
     typed, malformed = concurrently(
         spark,
-        lambda: store.write("csv_readings", parsed.where("not is_malformed").drop("line_text")),
-        lambda: store.write(
-            "malformed_csv_lines", parsed.where("is_malformed").select(*place, "line_text")
-        ),
+        lambda: store.write("csv_readings", parsed.where(~is_malformed).drop("line_text")),
+        lambda: store.write("malformed_csv_lines", raw_lines.where(is_malformed)),
     )
-    return typed.unionByName(malformed.select(*place), allowMissingColumns=True)
+    return typed.unionByName(malformed.drop("line_text"), allowMissingColumns=True)

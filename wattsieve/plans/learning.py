@@ -35,9 +35,8 @@ def _train_and_score(
     training = examples.where("split_name = 'train'")
     forest = Forest.fit(training, features, label, key, NOISY_LABEL_FOREST)
     scored = store.write(name, forest.score(examples, probability).drop(*features))
-    store.report(
-        name, roc_auc(scored.where("split_name = 'test'"), probability, label).first().asDict()
-    )
+    quality = roc_auc(scored.where("split_name = 'test'"), probability, label)
+    store.report(name, quality.first().asDict())
     return scored
 
 

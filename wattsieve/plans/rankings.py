@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattsieve.functions.skew import spread
 from wattsieve.operators import dispatch
 from wattsieve.operators.quick_ranking import approximate_quick_risk, quick_ranking, yearly_rankings
 from wattsieve.operators.risk import meter_risk
@@ -14,7 +15,7 @@ from wattsieve.plans import shortcuts, stages
 from wattsieve.settings import RunSettings
 from wattsieve.sources.scratch import materialize
 from wattsieve.sources.stages import StageStore
-from wattsieve.sources.tables import load_readings, load_table
+from wattsieve.sources.tables import load_readings, load_table, table_path
 
 
 def meter_risk_stage(
@@ -57,13 +58,11 @@ def regional_inspection_lists(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store each region's ten riskiest meters, in a partition that its crew can read alone."""
-    profiles = load_table(spark, data_dir, "meter_profiles")
+    store, profiles = StageStore(spark, output_dir), load_table(spark, data_dir, "meter_profiles")
     lists = dispatch.regional_lists(quick_meter_ranking(spark, data_dir), profiles)
     # A partition name can't tell an empty id from a missing one, so the rows keep their own copy.
-    by_region = lists.withColumn("region", F.col("region_id"))
-    return StageStore(spark, output_dir).write(
-        "regional_lists", by_region, ["region"]
-    ).drop("region")
+    by_region = spread(lists, "region_id").withColumn("region", F.col("region_id"))
+    return store.write("regional_lists", by_region, ["region"]).drop("region")
 
 
 def geographic_risk_clusters(
@@ -72,4 +71,5 @@ def geographic_risk_clusters(
     """Divide the riskiest fifth of the ranked meters into areas that one crew can cover."""
     ranking = materialize(quick_meter_ranking(spark, data_dir))
     risky = ranking.where(F.col("inspection_rank") <= math.ceil(ranking.count() * risky_share))
-    return dispatch.crew_areas(risky, load_table(spark, data_dir, "meter_profiles"))
+    # The register is read as it is, since it may have positions beyond the declared columns.
+    return dispatch.crew_areas(risky, spark.read.parquet(table_path(data_dir, "meter_profiles")))

@@ -42,10 +42,8 @@ def run_rerank(store: StageStore, settings: ForestSettings = ForestSettings()) -
 def run_ranker_comparison(store: StageStore, scored: DataFrame) -> DataFrame:
     """Store the test meters with both scores, and measure the forest against the rule on them."""
     rankers = {"forest": "risk_probability", "rule": "final_risk_score"}
-    held_out = store.write(
-        "test_scores", scored.where(IS_TEST).select("meter_id", "label", *rankers.values())
-    )
-    return compare_rankers(held_out, rankers)
+    held_out = scored.where(IS_TEST).select("meter_id", "label", *rankers.values())
+    return compare_rankers(store.write("test_scores", held_out), rankers)
 
 
 def train_and_save(store: StageStore, settings: ForestSettings = ForestSettings()) -> str:
@@ -58,9 +56,8 @@ def train_and_save(store: StageStore, settings: ForestSettings = ForestSettings(
 def run_priority_list(store: StageStore, model_path: str) -> DataFrame:
     """Rank every meter of the stored risk table with a stored model; no labels are needed."""
     scored = Forest.load(store.spark, model_path).score(store.read("meter_risk"))
-    return store.write(
-        "priority_list", rerank(scored.select("meter_id", "final_risk_score", "risk_probability"))
-    )
+    ranked = rerank(scored.select("meter_id", "final_risk_score", "risk_probability"))
+    return store.write("priority_list", ranked)
 
 
 def forest_rerank_meters(
@@ -95,12 +92,9 @@ def forest_cross_validation(
 ) -> DataFrame:
     """Score every labelled meter with a forest that never saw it, and report each fold's AUC."""
     store = store_risk_and_labels(spark, data_dir, output_dir)
-    scored = score_out_of_fold(
-        materialize(stratified_folds(run_training_table(store))), RISK_FEATURES
-    )
-    scored = store.write(
-        "fold_scores", scored.select("meter_id", "label", "fold_no", "risk_probability")
-    )
+    folded = materialize(stratified_folds(run_training_table(store)))
+    scored = score_out_of_fold(folded, RISK_FEATURES)
+    scored = store.write("fold_scores", scored.drop(*RISK_FEATURES))
     areas = roc_auc(scored, "risk_probability", "label", ["fold_no"]).select("fold_no", "roc_auc")
     store.report("cross_validation", {"roc_auc_by_fold": dict(sorted(areas.collect()))})
     return scored
@@ -110,7 +104,6 @@ def forest_feature_importance(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Explain the re-ranker by how much its held-out quality depends on each risk feature."""
-    meters, forest = _split_and_train(
-        store_risk_and_labels(spark, data_dir, output_dir), ForestSettings()
-    )
+    store = store_risk_and_labels(spark, data_dir, output_dir)
+    meters, forest = _split_and_train(store, ForestSettings())
     return permutation_importance(forest, meters.where(IS_TEST))

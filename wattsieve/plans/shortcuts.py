@@ -14,9 +14,8 @@ from wattsieve.sources.tables import OPTIONAL_COLUMNS, load_readings
 def scored_days(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
     """Both detectors' scores for every stored reading, with the further columns in ``keep``."""
     readings = load_readings(spark, data_dir, *[name for name in keep if name in OPTIONAL_COLUMNS])
-    return materialize(
-        score_with_both(readings).select(*ROLLING_COLUMNS, "stl_anomaly_score", *keep)
-    )
+    scored = score_with_both(readings)
+    return materialize(scored.select(*ROLLING_COLUMNS, "stl_anomaly_score", *keep))
 
 
 def hybrid_days(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:

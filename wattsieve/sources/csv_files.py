@@ -38,15 +38,10 @@ def _headers(lines: DataFrame, file_column: str) -> DataFrame:
     first = lines.where(F.col("line_no") == 1)
     first = _with_fields(first.withColumn("text", F.regexp_replace("text", "\\A\ufeff", "")))
     names = F.transform("fields", _content)
-    return first.select(
-        file_column,
-        F.col("text").alias("header_text"),
-        F.when(F.col("well_formed"), F.size("fields")).alias("header_fields"),
-        *[
-            F.array_position(names, name).cast("int").alias(f"{name}_at")
-            for name in REQUIRED_COLUMNS
-        ],
-    )
+    places = {f"{name}_at": F.array_position(names, name).cast("int") for name in REQUIRED_COLUMNS}
+    field_count = F.when(F.col("well_formed"), F.size("fields"))
+    header = named(header_text=F.col("text"), header_fields=field_count, **places)
+    return first.select(file_column, *header)
 
 
 def parse_lines(lines: DataFrame, file_column: str = "file_id") -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from wattsieve.functions.dates import utc_date
 from wattsieve.functions.parsing import finite, parse_date, parse_flag, parse_number
 from wattsieve.sources.files import replacing_writer
+from wattsieve.sources.scratch import materialize
 
 # Standard CSV: quotes are doubled, and white space belongs to the field.
 CSV_OPTIONS = {
@@ -43,6 +44,12 @@ def open_readings(spark: SparkSession, path: str, *, multi_line: bool = False) -
     return _with_file_header(spark.read.options(**options).csv(str(path)))
 
 
+def open_for_many_passes(spark: SparkSession, path: str) -> DataFrame:
+    """``open_readings`` for the gate and the detectors: CSV is split into columns only once."""
+    raw = open_readings(spark, path)
+    return materialize(raw) if file_format(path) == "csv" and raw.columns else raw
+
+
 def typed_columns(raw: DataFrame, date_format: str | None = None) -> dict[str, Column]:
     """The declared reading columns as expressions on an opened file; unusable cells become null."""
     types = {field.name: field.dataType for field in raw.schema}
@@ -110,6 +117,4 @@ def describe_files(spark: SparkSession, path: str) -> str:
     """A digest of the names, sizes and change times of the files at ``path``; none is opened."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(path))
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return "{} files, {} bytes, {}".format(
-        *files.agg(F.count("*"), F.sum("length"), digest).first()
-    )
+    return str(files.agg(F.count("*"), F.sum("length"), digest).first())

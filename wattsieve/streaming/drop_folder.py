@@ -37,9 +37,8 @@ def start_drop_folder(folder: str, store: StageStore, trigger: Trigger = None) -
 
     def load(batch: DataFrame, batch_id: int) -> None:
         reason = F.when(F.col("is_malformed"), "malformed").otherwise(first_fault())
-        rows = materialize(
-            parse_lines(number_lines(batch), "file_path").withColumn("reject_reason", reason)
-        )
+        parsed = parse_lines(number_lines(batch), "file_path")
+        rows = materialize(parsed.withColumn("reject_reason", reason))
         concurrently(
             store.spark,
             lambda: accepted.append(rows.where("reject_reason is null"), batch_id),
@@ -47,19 +46,16 @@ def start_drop_folder(folder: str, store: StageStore, trigger: Trigger = None) -
         )
 
     # Spark would otherwise launch one listing task for every small file.
-    with query_setting(
-        store.spark, LISTING_TASKS, str(store.spark.sparkContext.defaultParallelism)
-    ):
-        return start(
-            open_lines(store.spark.readStream, folder), store, "drop_folder", load, trigger
-        )
+    cores = store.spark.sparkContext.defaultParallelism
+    with query_setting(store.spark, LISTING_TASKS, str(cores)):
+        lines = open_lines(store.spark.readStream, folder)
+        return start(lines, store, "drop_folder", load, trigger)
 
 
 def loaded_files(store: StageStore) -> DataFrame:
     """What each file loaded so far has yielded."""
-    rows = accepted_log(store).read().unionByName(
-        quarantine_log(store).read(), allowMissingColumns=True
-    )
+    accepted, quarantined = accepted_log(store).read(), quarantine_log(store).read()
+    rows = accepted.unionByName(quarantined, allowMissingColumns=True)
     reason = F.col("reject_reason")
     return rows.groupBy("file_path").agg(
         *named(

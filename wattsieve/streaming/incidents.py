@@ -88,9 +88,11 @@ def start_incident_sessions(
 ) -> StreamingQuery:
     """Keep the table of all incidents, open ones included."""
     table, incidents = incident_table(store), profile_incidents(messages, profiles)
-    return start_sessions(
-        incidents, store, "live_incidents", lambda batch, _: table.replace(batch), trigger
-    )
+
+    def publish(batch: DataFrame, _batch_id: int) -> None:
+        table.replace(batch)
+
+    return start_sessions(incidents, store, "live_incidents", publish, trigger)
 
 
 def start_inspection_list(

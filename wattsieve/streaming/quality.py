@@ -77,9 +77,8 @@ def start_silent_meters(
     def report(batch: DataFrame, _batch_id: int) -> None:
         batch = materialize(batch)
         now = batch.agg(F.unix_micros(F.max("last_seen_at"))).first()[0]
-        resumed = F.lead("first_seen_at").over(
-            Window.partitionBy("meter_id").orderBy("last_seen_at")
-        )
+        in_order = Window.partitionBy("meter_id").orderBy("last_seen_at")
+        resumed = F.lead("first_seen_at").over(in_order)
         until = F.coalesce(F.unix_micros("resumed_at"), F.lit(now))
         too_long = until - F.unix_micros("last_seen_at") > hours * 3600 * 10**6
         meters = batch.where(F.col("meter_id") != "")

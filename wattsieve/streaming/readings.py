@@ -107,9 +107,8 @@ def start_stuck_meters(
         known = periods.read()
         # Looking back past a meter's known runs as well means that no long run is seen in part.
         known_starts = known.join(arrived, "meter_id", "semi").select("meter_id", "run_start")
-        nearby = feed.readings_around(
-            readings, arrived.select(*READING_KEY).union(known_starts), min_run
-        )
+        changes = arrived.select(*READING_KEY).union(known_starts)
+        nearby = feed.readings_around(readings, changes, min_run)
         found = flat_runs(nearby).where(F.col("run_length") >= min_run)
         periods.replace(known.join(arrived, "meter_id", "anti").unionByName(found))
 
