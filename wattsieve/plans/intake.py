@@ -12,6 +12,7 @@ from wattsieve.functions.frames import concurrently
 from wattsieve.operators import uploads
 from wattsieve.operators.feed import newest_readings
 from wattsieve.operators.strict_schema import upload_violations
+from wattsieve.operators.validation import flatten_reports
 from wattsieve.settings import GateSettings
 from wattsieve.sources.csv_files import parse_lines
 from wattsieve.sources.files import replacing_writer
