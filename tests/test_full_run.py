@@ -8,8 +8,9 @@ import pandas as pd
 import pytest
 
 from tests import plain_run
-from tests.support import assert_same_rows, day, saved_report
-from wattsieve.cli import jobs, main
+from tests.support import assert_same_rows, day, saved_report, tuples
+from wattsieve.catalog import JOBS
+from wattsieve.cli import main
 from wattsieve.errors import UnsafeOutputError
 from wattsieve.plans import stages
 from wattsieve.plans.full_run import rank_meters
@@ -54,7 +55,7 @@ def test_a_blocked_dataset_leaves_only_its_report(spark, tmp_path):
 def test_a_restart_reuses_finished_stages_and_replaces_a_partial_one(spark, csv_file, tmp_path):
     out = tmp_path / "out"
 
-    def stop_halfway(store, _settings):
+    def stop_halfway(store, *_arguments):
         store.read("rolling").limit(10).write.parquet(store.path("hybrid"))
         raise InterruptedError
 
@@ -132,7 +133,26 @@ def test_rank_evaluate_and_rerank_from_the_command_line(spark, csv_file, tmp_pat
 
 def test_any_job_can_be_listed_and_run_by_name(spark, sample, tmp_path, capsys):
     assert main(["jobs"]) == 0
-    assert len(capsys.readouterr().out.splitlines()) == len(jobs())
+    listed = [line for line in capsys.readouterr().out.splitlines() if line.startswith(" ")]
+    assert [line.split(":")[0].strip() for line in listed] == list(JOBS)
+    assert main(["jobs", "stream_silent_meters"]) == 0
+    assert "72 hours" in capsys.readouterr().out
     for name in ("meter_history_coverage", "chronic_meter_labels"):
         assert main(["job", name, sample, str(tmp_path)]) == 0
         assert StageStore(spark, tmp_path).read(f"results/{name}").count() > 0
+
+
+def test_a_strict_checking_job_exits_with_1(spark, awkward, tmp_path, capsys):
+    assert main(["job", "strict_schema_check", awkward, str(tmp_path), "--strict"]) == 1
+    assert "break the strict schema" in capsys.readouterr().err
+
+
+def test_a_run_goes_on_from_a_table_that_pandas_wrote(spark, tmp_path):
+    scores = {"anomaly_score": [3.2, np.nan, 0.1], "stl_anomaly_score": [np.nan, 9.0, 0.2]}
+    days = pd.DataFrame({"meter_id": 7, "date": pd.date_range(day(1), periods=3), **scores})
+    days.assign(hybrid_candidate=[True, True, False]).to_parquet(tmp_path / "days.parquet")
+    out = str(tmp_path / "out")
+    assert main(["adopt", "hybrid", str(tmp_path / "days.parquet"), out]) == 0
+    assert main(["stage", "incidents", out]) == 0
+    incidents = tuples(StageStore(spark, out).read("incidents"))
+    assert incidents == [("7", day(1), day(2), 2, 3.2, 9.0, "drift")]

@@ -66,6 +66,5 @@ def test_salted_joins_neither_lose_nor_repeat_rows(spark):
         for how in ("inner", "left", "semi", "anti"):
             salted = skew.join_in_blocks(rows, lookup, ["g"], skew.salt_of("id"), how)
             assert tuples(salted) == tuples(rows.join(lookup, "g", how))
-        assert tuples(skew.join_stream(rows, lookup, "g", "id")) == tuples(rows.join(lookup, "g"))
         totals = skew.with_group_totals(rows, ["g"], "id", count=F.count("*"))
         assert tuples(totals) == tuples(rows.join(rows.groupBy("g").count(), "g"))

@@ -7,53 +7,22 @@ import inspect
 import json
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict
-from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from wattsieve.catalog import JOBS, TOPICS
 from wattsieve.errors import WattsieveError
 from wattsieve.operators.validation import validate_dataset
-from wattsieve.plans import (
-    assessment,
-    detection,
-    exports,
-    full_run,
-    health,
-    history,
-    intake,
-    labelling,
-    learning,
-    rankings,
-    regions,
-    reranking,
-    stages,
-)
+from wattsieve.plans import assessment, full_run, reranking, stages
 from wattsieve.session import build_session
 from wattsieve.settings import GateSettings, RollingSettings, RunSettings, StlSettings
 from wattsieve.sources import files
-from wattsieve.sources.readings import open_for_many_passes, typed_readings
+from wattsieve.sources.readings import open_for_many_passes, read_foreign_table, typed_readings
 from wattsieve.sources.stages import StageStore
-from wattsieve.streaming import drop_folder, incidents, quality, readings
-
-JOB_MODULES = (
-    full_run,
-    intake,
-    health,
-    detection,
-    regions,
-    rankings,
-    labelling,
-    reranking,
-    learning,
-    assessment,
-    history,
-    exports,
-    readings,
-    incidents,
-    quality,
-)
+from wattsieve.streaming import drop_folder
+
 DETECTORS = {"rolling": stages.run_rolling, "stl": stages.run_stl}
 LATER_STAGES = {
     "hybrid": stages.run_hybrid,
@@ -61,26 +30,10 @@ LATER_STAGES = {
     "meter_risk": stages.run_meter_risk,
     "ranking": lambda store, _settings: stages.run_ranking(store),
 }
+ADOPTABLE = ("rolling", "stl", "hybrid", "incidents", "meter_risk")
 PREVIEW_ORDER = ("ml_rank", "inspection_rank", "meter_id", "reading_date", "start_date")
 
 
-def jobs() -> dict[str, Callable]:
-    """Every job that takes a data folder and returns a DataFrame, by name."""
-
-    def is_job(function, module):
-        signature = inspect.signature(function)
-        takes_folder = list(signature.parameters)[:2] == ["spark", "data_dir"]
-        is_own = function.__module__ == module.__name__ and not function.__name__.startswith("_")
-        return is_own and takes_folder and signature.return_annotation == "DataFrame"
-
-    return {
-        name: function
-        for module in JOB_MODULES
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if is_job(function, module)
-    }
-
-
 def _settings(options: argparse.Namespace) -> RunSettings:
     return RunSettings(
         gate=GateSettings(options.min_days, options.max_missing_ratio, options.flatline_run),
@@ -98,7 +51,7 @@ def _settings(options: argparse.Namespace) -> RunSettings:
     )
 
 
-def _preview(rows, count: int) -> None:
+def _preview(rows: DataFrame, count: int) -> None:
     order = [name for name in PREVIEW_ORDER if name in rows.columns]
     (rows.orderBy(*order) if order else rows).show(count, truncate=40)
 
@@ -144,7 +97,7 @@ def _evaluate(spark: SparkSession, options: argparse.Namespace) -> None:
 def _rerank(spark: SparkSession, options: argparse.Namespace) -> None:
     store = StageStore(spark, options.output)
     if options.model is None:
-        stages.run_labels(store, store.read("hybrid", ["meter_id", "generated_anomaly"]))
+        stages.run_labels(store, store.read("rolling", ["meter_id", "generated_anomaly"]))
         reranking.run_ranker_comparison(store, reranking.run_rerank(store)).show()
     model_path = options.model or reranking.train_and_save(store)
     _preview(reranking.run_priority_list(store, model_path), options.rows)
@@ -158,11 +111,28 @@ def _load_folder(spark: SparkSession, options: argparse.Namespace) -> None:
     _preview(drop_folder.load_drop_folder(spark, options.folder, options.output), options.rows)
 
 
+def _adopt(spark: SparkSession, options: argparse.Namespace) -> None:
+    store = StageStore(spark, options.output)
+    files.require_apart(spark, options.file, store.path(options.name))
+    _preview(store.write(options.name, read_foreign_table(spark, options.file)), options.rows)
+
+
 def _job(spark: SparkSession, options: argparse.Namespace) -> None:
-    job, store = jobs()[options.name], StageStore(spark, options.output)
-    if "output_dir" in inspect.signature(job).parameters:
-        job = partial(job, output_dir=options.output)
-    _preview(store.write(f"results/{options.name}", job(spark, options.data_dir)), options.rows)
+    job, store = JOBS[options.name], StageStore(spark, options.output)
+    offered = {"output_dir": options.output, "strict": options.strict}
+    taken = {name: offered[name] for name in inspect.signature(job).parameters if name in offered}
+    result = job(spark, options.data_dir, **taken)
+    _preview(store.write(f"results/{options.name}", result), options.rows)
+
+
+def _describe_jobs(name: str | None) -> None:
+    if name:
+        print(inspect.getdoc(JOBS[name]))
+        return
+    for topic, jobs in TOPICS.items():
+        print(topic)
+        for job in jobs:
+            print(f"  {job.__name__}: {inspect.getdoc(job).splitlines()[0]}")
 
 
 def _tuning_options() -> argparse.ArgumentParser:
@@ -194,6 +164,7 @@ def _parser() -> argparse.ArgumentParser:
         "input": "CSV or Parquet readings, a file or a folder",
         "output": "folder of the stage tables and reports",
         "table": "name of a stage table",
+        "file": "Parquet table written by another tool",
         "folder": "folder in which CSV files land",
         "data_dir": "folder of the input tables",
     }
@@ -219,8 +190,11 @@ def _parser() -> argparse.ArgumentParser:
     rerank.add_argument("--model", help="use this stored model instead of training one")
     command("show", _show, "print the first rows of a stage table", "output", "table")
     command("load-folder", _load_folder, "load newly landed CSV files", "folder", "output")
-    command("job", _job, "run a job by name", "data_dir", "output", choices=jobs())
-    commands.add_parser("jobs", help="list the jobs")
+    command("adopt", _adopt, "take over a stage table", "file", "output", choices=ADOPTABLE)
+    job = command("job", _job, "run a job by name", "data_dir", "output", choices=JOBS)
+    job.add_argument("--strict", action="store_true", help="exit with 1 if a checking job objects")
+    jobs = commands.add_parser("jobs", help="list the jobs, or explain one")
+    jobs.add_argument("name", nargs="?", choices=list(JOBS), metavar="NAME")
     return parser
 
 
@@ -228,8 +202,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
     options = _parser().parse_args(arguments)
     if options.command == "jobs":
-        for name, job in jobs().items():
-            print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+        _describe_jobs(options.name)
         return 0
     logging.basicConfig(format="%(message)s")
     logging.getLogger("wattsieve").setLevel(logging.INFO)

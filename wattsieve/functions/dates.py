@@ -1,22 +1,35 @@
-"""Conversions between dates and instants that don't depend on the session's time zone."""
+"""Date expressions and filters, none of which depends on the session's time zone."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
+MAX_LISTED_DATES = 1000
 
 
 def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
-def utc_midnight(day: Column | str) -> Column:
-    return F.timestamp_seconds(F.unix_date(day).cast("long") * SECONDS_PER_DAY)
-
-
 def each_day(first: Column | str, last: Column | str) -> Column:
     """One row for every date from ``first`` to ``last``, both included."""
     offsets = F.sequence(F.lit(0), F.datediff(last, first))
     return F.explode(F.transform(offsets, lambda offset: F.date_add(first, offset)))
+
+
+def on_dates_of(rows: DataFrame, column: str = "reading_date") -> Column:
+    """A condition that holds on all the dates found in ``rows``; scans use it to skip others.
+
+    If there are too many dates to list, it holds from the first of them to the last.
+    """
+    dates = rows.select(column).dropna().distinct()
+    listed = dates.select(F.col(column).cast("string")).take(MAX_LISTED_DATES + 1)
+    if not listed:
+        return F.lit(False)
+    if len(listed) > MAX_LISTED_DATES:
+        first, last = dates.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+        return F.expr(f"{column} between date'{first}' and date'{last}'")
+    literals = ", ".join(f"date'{day}'" for (day,) in listed)
+    return F.expr(f"{column} in ({literals})")

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattsieve.functions.frames import named
-from wattsieve.functions.skew import salt_of
 from wattsieve.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -71,7 +70,7 @@ def with_places(rows: DataFrame, order: Order, name: str, by: Sequence[str] = ()
 
 
 def with_percentile_ranks(
-    stored: DataFrame,
+    rows: DataFrame,
     columns: Mapping[str, str],
     identity: str,
     by: Sequence[str] = (),
@@ -79,31 +78,27 @@ def with_percentile_ranks(
 ) -> DataFrame:
     """Add, for each ``{result: column}``, the column's ascending rank divided by the row count.
 
-    Values that are equal at ``decimals`` share their average rank. Only distinct values are ranked,
-    and they rejoin their rows salted by ``identity``, so a value that many rows share is harmless.
+    Values that are equal at ``decimals`` share their average rank, and nulls take no part. Each row
+    is placed twice, with ties broken by ``identity`` once forwards and once backwards. The mean of
+    its two places is the average rank, so the rows of a huge tie never have to meet in one task.
     """
-    stored = stored.withColumn("_salt", salt_of(identity))
     values = {
         name: F.round(F.col(source).cast("double"), decimals) for name, source in columns.items()
     }
-    stacked = stored.unpivot(
-        [*by, "_salt"], [value.alias(name) for name, value in values.items()], "_ranked", "_value"
+    stacked = rows.unpivot(rows.columns, named(**values), "_ranked", "_value")
+    twice = stacked.withColumn("_forwards", F.explode(F.lit([True, False])))
+    order = ["_value", F.when(F.col("_forwards"), F.col(identity)), F.desc(identity)]
+    has_value = F.col("_value").isNotNull()
+    placed = running_totals(
+        twice, order, {"_place": has_value.cast("int")}, [*by, "_ranked", "_forwards"]
     )
-    distinct = (
-        stacked.where(F.col("_value").isNotNull())
-        .groupBy(*by, "_ranked", "_value")
-        .agg(F.count("*").alias("_ties"), F.collect_set("_salt").alias("_salts"))
-    )
-    ranked = running_totals(distinct, ["_value"], {"_last": F.col("_ties")}, [*by, "_ranked"])
-    share = (F.col("_last") - (F.col("_ties") - 1) / 2) / F.col("_last_total")
-
-    result = stored
-    for name, value in values.items():
-        shares = ranked.where(F.col("_ranked") == name).select(
-            *by, "_value", F.explode("_salts").alias("_salt"), share.alias(name)
-        )
-        result = result.withColumn("_value", value).join(shares, [*by, "_value", "_salt"], "left")
-    return result.select(*stored.columns, *columns).drop("_salt")
+
+    def percentile(name: str) -> Column:
+        own = has_value & (F.col("_ranked") == name)
+        rank, count = F.avg(F.when(own, F.col("_place"))), F.max(F.when(own, F.col("_place_total")))
+        return (rank / count).alias(name)
+
+    return placed.groupBy(*rows.columns).agg(*map(percentile, columns))
 
 
 def top(rows: DataFrame, order: Order, count: int, name: str = "place") -> DataFrame:

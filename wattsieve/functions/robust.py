@@ -18,9 +18,9 @@ NORMAL_MAD = 0.6745
 TOLERANCE = 1e-9
 
 
-def robust_z(value: Column, median: Column, mad: Column) -> Column:
-    """The signed score; null where there is no spread to measure against."""
-    return F.when(mad >= TOLERANCE, NORMAL_MAD * (value - median) / mad)
+def robust_z(from_median: Column, mad: Column) -> Column:
+    """The score of a distance from the median; null where there is no spread to measure against."""
+    return F.when(mad >= TOLERANCE, NORMAL_MAD * from_median / mad)
 
 
 def with_series_spread(rows: DataFrame, by: Sequence[str], column: str) -> DataFrame:
@@ -54,11 +54,5 @@ def with_robust_score(
     rows: DataFrame, column: str, name: str, by: Sequence[str] = ("meter_id",)
 ) -> DataFrame:
     """Add the absolute robust z-score of ``column`` within each series."""
-    score = F.abs(robust_z(F.col(column), F.col("median"), F.col("mad")))
+    score = F.abs(robust_z(F.col(column) - F.col("median"), F.col("mad")))
     return with_series_spread(rows, by, column).select(*rows.columns, score.alias(name))
-
-
-def above_series_quantile(score: str, level: float, by: Sequence[str] = ("meter_id",)) -> Column:
-    """Whether a score exceeds its series' exact quantile; a tie or a null score does not."""
-    limit = F.percentile(score, level).over(Window.partitionBy(*by))
-    return F.coalesce(F.col(score) - limit > TOLERANCE, F.lit(False))

@@ -15,9 +15,10 @@ def in_date_order(by: Sequence[str] = ("meter_id",)) -> WindowSpec:
     return Window.partitionBy(*by).orderBy(F.col("reading_date").asc_nulls_last())
 
 
-def _number_stretches(
+def number_stretches(
     rows: DataFrame, series: WindowSpec, continues: Column, name: str
 ) -> DataFrame:
+    """Add a number ``name`` that goes up in every row for which ``continues`` is not true."""
     starts = rows.withColumn(name, F.when(continues, 0).otherwise(1))
     so_far = series.rowsBetween(Window.unboundedPreceding, 0)
     return starts.withColumn(name, F.sum(name).over(so_far))
@@ -29,13 +30,13 @@ def with_chain_numbers(
     """Add ``chain_no``: a day continues the chain if it is at most ``gap_days`` after the last."""
     series = in_date_order(by)
     gap = F.datediff("reading_date", F.lag("reading_date").over(series))
-    return _number_stretches(days, series, gap <= gap_days, "chain_no")
+    return number_stretches(days, series, gap <= gap_days, "chain_no")
 
 
 def with_run_numbers(rows: DataFrame, series: WindowSpec) -> DataFrame:
     """Add ``run_no``, which stays the same while consumption does; a null never continues a run."""
     repeats = F.col("consumption_kwh") == F.lag("consumption_kwh").over(series)
-    return _number_stretches(rows, series, repeats, "run_no")
+    return number_stretches(rows, series, repeats, "run_no")
 
 
 def flat_runs(readings: DataFrame) -> DataFrame:

@@ -31,17 +31,6 @@ def broadcast_if_small(stored: DataFrame, row_count: int | None = None) -> DataF
     return F.broadcast(stored) if row_count <= max_broadcast_rows(stored.sparkSession) else stored
 
 
-def join_stream(
-    stream: DataFrame, lookup: DataFrame, key: str, identity: str, salts: int = 16
-) -> DataFrame:
-    """Join a stream, whose hot keys can't be known beforehand, with one ``lookup`` row per key."""
-    if lookup.count() <= max_broadcast_rows(lookup.sparkSession):
-        return stream.join(F.broadcast(lookup), key)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    salted = stream.withColumn("_salt", salt_of(identity) % salts)
-    return salted.join(copies, [key, "_salt"]).drop("_salt")
-
-
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle rows whose work far outweighs their bytes, so that Spark won't merge their tasks."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

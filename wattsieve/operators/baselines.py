@@ -8,12 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattsieve.functions.parsing import finite
-from wattsieve.functions.robust import (
-    above_series_quantile,
-    robust_z,
-    with_group_spread,
-    with_robust_score,
-)
+from wattsieve.functions.robust import TOLERANCE, robust_z, with_group_spread, with_robust_score
 from wattsieve.sources.scratch import materialize
 
 
@@ -23,16 +18,26 @@ def score_against_monthly_median(
     """Add ``residual``, ``seasonal_score`` and ``is_flagged``, as a cheap stand-in for STL.
 
     The season is the meter's median in the same calendar month of any year, so no long history
-    is needed.
+    is needed. The score is the residual's robust z-score within the meter, and a day is flagged
+    above the ``meter_quantile`` of the meter's scores.
     """
-    kwh = F.col("consumption_kwh")
+    kwh, distance = F.col("consumption_kwh"), F.abs("residual")
+    meter = Window.partitionBy(*by)
     same_month = Window.partitionBy(*by, F.month("reading_date"))
-    # Shuffling by meter first lets the monthly and the per-meter windows share one exchange.
-    by_meter = readings.repartition(*by)
-    residuals = by_meter.withColumn("residual", kwh - F.median(kwh).over(same_month))
-    scored = with_robust_score(residuals, "residual", "seasonal_score", by)
-    flagged = above_series_quantile("seasonal_score", meter_quantile, by)
-    return scored.withColumn("is_flagged", flagged)
+    # Every month's residuals have the median 0, and therefore so have the meter's. One pass over
+    # their sizes thus yields both the MAD and the limit for the flag.
+    spread = F.percentile(distance, [0.5, meter_quantile]).over(meter)
+    mad, limit = F.col("_spread")[0], F.col("_spread")[1]
+    lead = F.col("seasonal_score") - robust_z(limit, mad)
+    return (
+        # Shuffling by meter first lets the monthly and the per-meter window share one exchange.
+        readings.repartition(*by)
+        .withColumn("residual", kwh - F.median(kwh).over(same_month))
+        .withColumn("_spread", spread)
+        .withColumn("seasonal_score", robust_z(distance, mad))
+        .withColumn("is_flagged", F.coalesce(lead > TOLERANCE, F.lit(False)))
+        .drop("_spread")
+    )
 
 
 def score_against_weather(readings: DataFrame, *, min_readings: int = 30) -> DataFrame:
@@ -77,6 +82,6 @@ def peer_outliers(readings: DataFrame, *, min_peers: int = 5, threshold: float =
         *relative.columns,
         F.col("group_size").alias("peer_count"),
         F.col("median").alias("peer_median"),
-        robust_z(F.col("relative_use"), F.col("median"), F.col("mad")).alias("peer_score"),
+        robust_z(F.col("relative_use") - F.col("median"), F.col("mad")).alias("peer_score"),
     )
     return scored.where((F.col("peer_count") >= min_peers) & (F.abs("peer_score") > threshold))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattsieve.functions.dates import utc_date
+from wattsieve.functions.dates import on_dates_of, utc_date
 from wattsieve.functions.parsing import finite
 from wattsieve.functions.runs import in_date_order
 from wattsieve.functions.skew import broadcast_if_small
@@ -81,13 +81,6 @@ def apply_changes(history: DataFrame, incoming: DataFrame) -> DataFrame:
     return merged.withColumn("consumption_kwh", winner).drop("new_kwh")
 
 
-def on_dates_of(rows: DataFrame, column: str = "reading_date") -> Column:
-    """A condition that holds on the dates found in ``rows``; scans use it to skip the others."""
-    dates = rows.select(F.col(column).cast("string")).dropna().distinct().collect()
-    literals = ", ".join(f"date'{day}'" for (day,) in dates)
-    return F.expr(f"{column} in ({literals})") if dates else F.lit(False)
-
-
 def merge_changes(history: DataFrame, stored_changes: DataFrame) -> DataFrame:
     """``apply_changes`` for a long history: dates that no change reaches bypass the join."""
     touched = on_dates_of(stored_changes)

@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -23,30 +21,13 @@ from wattsieve.functions.frames import (
     require_columns,
     side_by_side,
 )
+from wattsieve.functions.mllib import ForestLearner, ForestModel, training_layout
 from wattsieve.functions.ranking import with_places
 from wattsieve.operators.evaluation import compare_scores, precision_at, roc_auc
 from wattsieve.settings import ForestSettings
 from wattsieve.sources import files
 from wattsieve.sources.scratch import materialize
 
-ROWS_PER_TRAINING_TASK = 20_000
-MAX_TRAINING_TASKS = 20_000
-
-
-@contextmanager
-def training_layout(rows: DataFrame, key: Sequence[str], row_count: int) -> Iterator[DataFrame]:
-    """The rows, laid out by their key alone and cached while a model is fitted.
-
-    MLlib draws by position, so this makes the model independent of how the rows arrived. A lost
-    executor's part is rebuilt exactly.
-    """
-    tasks = min(row_count // ROWS_PER_TRAINING_TASK + 1, MAX_TRAINING_TASKS)
-    laid_out = rows.repartition(tasks, *key).sortWithinPartitions(*key).persist()
-    try:
-        yield laid_out
-    finally:
-        laid_out.unpersist()
-
 
 def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     require_columns(rows, features, "the model's input")
@@ -61,7 +42,7 @@ class Forest:
     """
 
     features: tuple[str, ...]
-    trees: RandomForestClassificationModel | None
+    trees: ForestModel | None
 
     @classmethod
     def fit(
@@ -80,7 +61,7 @@ class Forest:
         examples = stored.where(F.col(label).isNotNull()).select(
             *key, *features, *named(_label=F.col(label).cast("double"), _weight=weight)
         )
-        learner = RandomForestClassifier(
+        learner = ForestLearner(
             featuresCol="_features",
             labelCol="_label",
             weightCol="_weight",
@@ -116,9 +97,7 @@ class Forest:
         description = json.loads(files.read_text(spark, f"{path}/model.json") or "{}")
         if not description:
             raise MissingStageError(f"no finished model at {path}")
-        trees = None
-        if description["has_trees"]:
-            trees = RandomForestClassificationModel.load(f"{path}/trees")
+        trees = ForestModel.load(f"{path}/trees") if description["has_trees"] else None
         return cls(tuple(description["features"]), trees)
 
 

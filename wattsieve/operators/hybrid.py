@@ -15,6 +15,7 @@ from wattsieve.sources.tables import READING_KEY
 
 ROLLING_COLUMNS = [*READING_KEY, "anomaly_score", "predicted_anomaly"]
 STL_COLUMNS = [*READING_KEY, "stl_anomaly_score"]
+SCORE_COLUMNS = [*ROLLING_COLUMNS, "stl_anomaly_score"]
 
 
 def score_with_both(readings: DataFrame, settings: RunSettings = RunSettings()) -> DataFrame:
@@ -39,7 +40,9 @@ def global_threshold(
     """The quantile of all STL scores. The estimate takes one scan and errs by 0.01% of the rows."""
     require_columns(stored, ["stl_anomaly_score"], "the scored table")
     if approximate:
-        return stored.agg(F.percentile_approx("stl_anomaly_score", quantile, 10_000)).first()[0]
+        # Unlike ``percentile_approx``, this merges the tasks' sketches in a tree.
+        estimates = stored.approxQuantile("stl_anomaly_score", [quantile], 1e-4)
+        return estimates[0] if estimates else None
     return exact_quantiles(stored, "stl_anomaly_score", [quantile])[0]
 
 

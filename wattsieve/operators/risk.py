@@ -61,7 +61,7 @@ def meter_risk(
     The two detectors' scores have different scales, so each meter's maxima enter the score as
     percentile ranks among the listed meters (of the same ``by`` group).
     """
-    features = materialize(meter_features(incidents, by))
+    features = meter_features(incidents, by)
     return _with_score(with_percentile_ranks(features, PERCENTILES, "meter_id", by), weights)
 
 

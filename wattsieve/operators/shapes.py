@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattsieve.functions.frames import concurrently, named
+from wattsieve.functions.mllib import training_layout
 from wattsieve.functions.ranking import top
-from wattsieve.operators.forest import training_layout
 from wattsieve.sources.scratch import materialize
 
 MONTHS = 12

@@ -22,6 +22,7 @@ from wattsieve.settings import StlSettings
 ADDED_COLUMNS = """
     trend double, seasonal double, residual double, stl_anomaly_score double,
     stl_predicted_anomaly boolean, stl_error string"""
+DETECTOR_COLUMNS = ["residual", "stl_anomaly_score", "stl_predicted_anomaly", "stl_error"]
 
 ROWS_PER_FIT = 50_000
 # Larger values could overflow in the sums of a fit.

@@ -181,7 +181,9 @@ def example(text: Column, position: Column | int = 0) -> Column:
 
 def _examples(cells: DataFrame, meters: DataFrame, by: Sequence[str]) -> DataFrame:
     """One row per dataset, with a map from each failed check to its first few examples."""
-    faulty = cells.where(reduce(or_, cell_faults().values()))
+    # The cells are scanned again only if the meters' counts say that some are faulty.
+    is_clean = meters.where(F.greatest(*cell_faults()) > 0).isEmpty()
+    faulty = cells.where(F.lit(False) if is_clean else reduce(or_, cell_faults().values()))
     in_rows = faulty.select(*by, F.explode(names_that_hold(cell_faults())).alias("code"), "example")
 
     failed = names_that_hold({code: F.col(code) > 0 for code in METER_CHECKS})

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from collections.abc import Callable
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wattsieve import __version__
-from wattsieve.functions.frames import concurrently, empty_frame
+from wattsieve.functions.frames import empty_frame
 from wattsieve.operators.validation import ValidationReport, validate_dataset
 from wattsieve.plans import stages
 from wattsieve.settings import RunSettings
@@ -62,6 +61,30 @@ def _gate(
     return report
 
 
+def _run_missing_stages(
+    store: StageStore, readings: DataFrame, settings: RunSettings, missing: dict[str, str]
+) -> None:
+    """Run the stages named in ``missing`` in order, and record the origin given there for each."""
+    missing, scored = dict(missing), None
+    if "rolling" in missing and "stl" in missing:
+        scored = stages.run_detectors(store, readings, settings)
+        for name in ("rolling", "stl"):
+            store.record_origin(name, missing.pop(name))
+
+    steps = {
+        "rolling": lambda: stages.run_rolling(store, readings, settings),
+        "stl": lambda: stages.run_stl(store, readings, settings),
+        "hybrid": lambda: stages.run_hybrid(store, settings, scored),
+        "incidents": lambda: stages.run_incidents(store, settings),
+        "meter_risk": lambda: stages.run_meter_risk(store, settings),
+        "ranking": lambda: stages.run_ranking(store),
+    }
+    for name, run in steps.items():
+        if name in missing:
+            run()
+            store.record_origin(name, missing[name])
+
+
 def run_stages(
     store: StageStore,
     input_path: str,
@@ -82,22 +105,8 @@ def run_stages(
         return RunResult(report, empty_frame(spark, StructType.fromDDL(RANKING_SCHEMA)))
 
     reused = {name for name, origin in origins.items() if resume and store.is_current(name, origin)}
-    readings = typed_readings(raw, settings.date_format)
-
-    def ensure(name: str, run: Callable, *arguments) -> None:
-        if name not in reused:
-            run(store, *arguments)
-            store.record_origin(name, origins[name])
-
-    concurrently(
-        spark,
-        lambda: ensure("stl", stages.run_stl, readings, settings),
-        lambda: ensure("rolling", stages.run_rolling, readings, settings),
-    )
-    ensure("hybrid", stages.run_hybrid, settings)
-    ensure("incidents", stages.run_incidents, settings)
-    ensure("meter_risk", stages.run_meter_risk, settings)
-    ensure("ranking", stages.run_ranking)
+    missing = {name: origin for name, origin in origins.items() if name not in reused}
+    _run_missing_stages(store, typed_readings(raw, settings.date_format), settings, missing)
     return RunResult(report, store.read("ranking"), frozenset(reused))
 
 

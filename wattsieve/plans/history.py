@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wattsieve.functions.dates import on_dates_of
 from wattsieve.functions.frames import concurrently
 from wattsieve.operators import feed
 from wattsieve.operators.quick_ranking import quick_ranking, rank_movements
@@ -46,14 +47,14 @@ def upsert_feed_into_history(
         lambda: take_in_feed(store, load_table(spark, data_dir, "reading_feed")),
     )
     table.merge(incoming, feed.apply_changes)
-    changes = feed.classify_changes(history.where(feed.on_dates_of(incoming)), incoming)
+    changes = feed.classify_changes(history.where(on_dates_of(incoming)), incoming)
     return feed.mark_changes(table.read(), store.write("history_changes", changes))
 
 
 def rescore_rolling_table(table: MonthlyTable, incoming: DataFrame) -> DataFrame:
     """Bring stored incoming readings into a rolling table; return the days that were rescored."""
     before = table.read()
-    changes = materialize(feed.classify_changes(before.where(feed.on_dates_of(incoming)), incoming))
+    changes = materialize(feed.classify_changes(before.where(on_dates_of(incoming)), incoming))
     unscored = before.drop("anomaly_score").withColumnRenamed("predicted_anomaly", "previous_flag")
     merged = feed.merge_changes(unscored, changes)
     rescored = materialize(feed.rescore_affected_days(merged, changes))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattsieve.operators.hybrid import ROLLING_COLUMNS, hybrid_flags, score_with_both
+from wattsieve.operators.hybrid import SCORE_COLUMNS, hybrid_flags, score_with_both
 from wattsieve.operators.incidents import cluster_incidents
 from wattsieve.operators.risk import meter_risk
 from wattsieve.sources.scratch import materialize
@@ -15,7 +15,7 @@ def scored_days(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
     """Both detectors' scores for every stored reading, with the further columns in ``keep``."""
     readings = load_readings(spark, data_dir, *[name for name in keep if name in OPTIONAL_COLUMNS])
     scored = score_with_both(readings)
-    return materialize(scored.select(*ROLLING_COLUMNS, "stl_anomaly_score", *keep))
+    return materialize(scored.select(*SCORE_COLUMNS, *keep))
 
 
 def hybrid_days(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattsieve.operators import hybrid, incidents, labels, risk
 from wattsieve.operators.rolling import rolling_zscore
-from wattsieve.operators.stl import failed_fits, stl_residual_detector
+from wattsieve.operators.stl import DETECTOR_COLUMNS, failed_fits, stl_residual_detector
 from wattsieve.settings import RunSettings
 from wattsieve.sources.stages import StageStore
 
@@ -29,17 +29,38 @@ def run_stl(store: StageStore, readings: DataFrame, settings: RunSettings) -> Da
     return scored
 
 
+def run_detectors(store: StageStore, readings: DataFrame, settings: RunSettings) -> DataFrame:
+    """Store ``rolling`` and ``stl`` from a single shuffle and sort, and return both scores.
+
+    The STL stage is given the readings with their rolling scores and keeps all its input columns,
+    so the rolling table is a plain selection from it.
+    """
+    scored = run_stl(store, rolling_zscore(readings, settings.rolling), settings)
+    store.write("rolling", scored.drop(*DETECTOR_COLUMNS))
+    return scored
+
+
 def store_hybrid(store: StageStore, flagged: DataFrame) -> DataFrame:
     flagged = store.write("hybrid", flagged)
     store.report("hybrid", hybrid.candidate_summary(flagged).first().asDict())
     return flagged
 
 
-def run_hybrid(store: StageStore, settings: RunSettings) -> DataFrame:
+def run_hybrid(
+    store: StageStore, settings: RunSettings, scored: DataFrame | None = None
+) -> DataFrame:
+    """Store ``hybrid``: each day's two scores and whether it is a candidate.
+
+    The scores are joined from the stored ``rolling`` and ``stl`` tables, unless ``run_detectors``
+    has just returned them side by side as ``scored``.
+    """
     rolling = store.read("rolling", hybrid.ROLLING_COLUMNS)
     stl = store.read("stl", hybrid.STL_COLUMNS)
+    if scored is None:
+        scored = hybrid.join_scores(rolling, stl)
     threshold = hybrid.global_threshold(stl, settings.hybrid_quantile)
-    return store_hybrid(store, hybrid.flag_candidates(hybrid.join_scores(rolling, stl), threshold))
+    flagged = hybrid.flag_candidates(scored.select(hybrid.SCORE_COLUMNS), threshold)
+    return store_hybrid(store, flagged)
 
 
 def run_incidents(store: StageStore, settings: RunSettings) -> DataFrame:

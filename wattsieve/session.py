@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -9,6 +12,11 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Noting the Python call site of every expression costs several round trips to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every streaming batch runs the same plans; these two let it reuse their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # pandas stores dates as nanosecond timestamps, which Spark otherwise refuses to read.
     "spark.sql.legacy.parquet.nanosAsLong": "true",
 }
@@ -18,3 +26,14 @@ def build_session(master: str | None = None, config: dict[str, str] | None = Non
     """Get or create the session; ``master`` is left to spark-submit unless given."""
     builder = SparkSession.builder.appName("wattsieve").config(map={**DEFAULTS, **(config or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change one of Spark's settings for the length of a block."""
+    previous = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)

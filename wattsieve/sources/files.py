@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from wattsieve.errors import UnsafeOutputError
 
+# How the names of Spark's data files, their checksums, markers and work folders begin.
+SPARK_FILE_PREFIXES = ("part-", ".part-", "_", "._", ".spark-")
+
 
 def locate(spark: SparkSession, path: str):
     """Return the Hadoop file system of ``path`` and the path as that file system names it."""
@@ -24,6 +29,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def list_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names of the entries directly in a folder."""
+    file_system, location = locate(spark, folder)
+    return (entry.getPath().getName() for entry in file_system.listStatus(location))
+
+
 def require_apart(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Raise ``UnsafeOutputError`` if one path is, or lies below, the other."""
     first, second = (
@@ -55,15 +66,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def _holds_foreign_files(spark: SparkSession, path: str) -> bool:
-    file_system, location = locate(spark, path)
-    if not file_system.exists(location):
+    """Whether there is anything at ``path`` but a finished or half-written table."""
+    if not exists(spark, path):
         return False
-    if file_system.isFile(location):
+    if is_file(spark, path):
         return True
     if exists(spark, f"{path}/_SUCCESS"):
         return False
-    names = (entry.getPath().getName() for entry in file_system.listStatus(location))
-    return any(not name.startswith(("part-", "_", ".spark-")) and "=" not in name for name in names)
+    names = list_names(spark, path)
+    return any(not name.startswith(SPARK_FILE_PREFIXES) and "=" not in name for name in names)
 
 
 def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:

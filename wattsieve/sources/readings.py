@@ -50,6 +50,16 @@ def open_for_many_passes(spark: SparkSession, path: str) -> DataFrame:
     return materialize(raw) if file_format(path) == "csv" and raw.columns else raw
 
 
+def as_date(name: str, kind: T.DataType, date_format: str | None = None) -> Column:
+    """A column as a date, whether a file holds text, timestamps or pandas' nanoseconds in it."""
+    is_integer = isinstance(kind, T.IntegralType)
+    if isinstance(kind, T.StringType) or (is_integer and date_format):
+        return parse_date(F.col(name).cast("string"), date_format)
+    if is_integer:
+        return utc_date(F.timestamp_micros(F.expr(f"`{name}` div 1000")))
+    return utc_date(name) if isinstance(kind, T.TimestampType) else F.col(name).try_cast("date")
+
+
 def typed_columns(raw: DataFrame, date_format: str | None = None) -> dict[str, Column]:
     """The declared reading columns as expressions on an opened file; unusable cells become null."""
     types = {field.name: field.dataType for field in raw.schema}
@@ -69,15 +79,8 @@ def typed_columns(raw: DataFrame, date_format: str | None = None) -> dict[str, C
     def flag(name):
         return parse_flag(cell(name)) if is_text(name) else cell(name).try_cast("boolean")
 
-    if is_text("date") or (date_format and isinstance(types["date"], T.IntegralType)):
-        date = parse_date(cell("date").cast("string"), date_format)
-    elif isinstance(types["date"], T.IntegralType):
-        date = utc_date(F.timestamp_micros(F.expr("date div 1000")))
-    elif isinstance(types["date"], T.TimestampType):
-        date = utc_date(cell("date"))
-    else:
-        date = cell("date").try_cast("date")
-
+    has_date = "date" in types
+    date = as_date("date", types["date"], date_format) if has_date else F.lit(None).cast("date")
     kwh = cell("consumption_kwh")
     kwh = parse_number(kwh) if is_text("consumption_kwh") else finite(kwh.try_cast("double"))
     return {
@@ -105,6 +108,24 @@ def read_readings(
     return typed_readings(open_readings(spark, path, multi_line=multi_line), date_format)
 
 
+def read_foreign_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet table that another tool wrote, such as scores from pandas, as a stage table.
+
+    ``date`` becomes ``reading_date``, all dates become dates, ids text, and NaN null.
+    """
+
+    def adapt(field: T.StructField) -> Column:
+        if field.name.endswith("_date"):
+            return as_date(field.name, field.dataType)
+        column = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (T.FloatType, T.DoubleType)):
+            return F.nanvl(column.cast("double"), F.lit(None))
+        return column.cast("string") if field.name == "meter_id" else column
+
+    rows = spark.read.parquet(str(path)).withColumnRenamed("date", "reading_date")
+    return rows.select([adapt(field).alias(field.name) for field in rows.schema])
+
+
 def write_readings(readings: DataFrame, path: str) -> None:
     """Export readings as Parquet or as CSV with a header, replacing an earlier export."""
     writer = replacing_writer(_with_file_header(readings), path).format(file_format(path))

@@ -19,6 +19,10 @@ MONTH = "month"
 SETTLED, PUBLISHING = "settled", "publishing"
 
 
+def _as_struct(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 class StoredTable:
     """A table whose new content may be computed from its old content.
 
@@ -27,12 +31,13 @@ class StoredTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
-        self.spark, self.path = spark, str(path)
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._staged_rows = f"{self.path}.staging/rows"
-        self._state = f"{self.path}.staging/state"
+        self.spark, self.path, self.schema = spark, str(path), _as_struct(schema)
+        self._staging = f"{self.path}.staging"
+        self._staged_rows = f"{self._staging}/rows"
+        self._state = f"{self._staging}/state"
 
     def exists(self) -> bool:
+        """Whether the table was ever written. Finishes a copy that a stop has interrupted."""
         state = files.read_text(self.spark, self._state)
         if state not in (None, SETTLED) and files.exists(self.spark, self._staged_rows):
             self._publish()
@@ -73,20 +78,48 @@ class StoredTable:
 
 
 class MonthlyTable(StoredTable):
-    """A stored table with one partition per month; a write replaces only the months it holds."""
+    """A stored table with one partition per month of ``date_column``.
+
+    A write replaces only the months that it concerns, so an update costs as much as the months
+    it touches, however long the history is.
+    """
 
-    def __init__(self, spark, path, schema, date_column: str = "reading_date"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        date_column: str = "reading_date",
+    ):
         super().__init__(spark, path, schema)
         self._month = F.trunc(date_column, "month")
-
-    def months_of(self, rows: DataFrame) -> list[date]:
-        return [row[0] for row in rows.select(self._month).distinct().collect()]
+        self._staged_months = f"{self._staging}/months"
 
     def read_months(self, months: Sequence[date]) -> DataFrame:
         """The rows of some months; no other partition is opened."""
-        if not self.exists():
+        if not (months and self.exists()):
             return empty_frame(self.spark, self.schema)
-        return self._load(self.path).where(F.col(MONTH).isin(months)).select(self.schema.names)
+        is_wanted = F.col(MONTH).isin([F.lit(str(month)).cast("date") for month in months])
+        return self._load(self.path).where(is_wanted).select(self.schema.names)
+
+    def months_of(self, rows: DataFrame) -> list[date]:
+        """The months in which some rows would be filed."""
+        return [month for (month,) in rows.select(self._month).distinct().collect()]
+
+    def months_from(self, day: date) -> list[date]:
+        """The stored months from that of ``day`` on."""
+        stored = self._months_in(self.path) if self.exists() else []
+        return [month for month in stored if month >= day.replace(day=1)]
+
+    def replace(self, rows: DataFrame, months: Sequence[date] = ()) -> None:
+        """Replace the months that ``rows`` holds, and ``months`` even if that leaves them empty."""
+        if self.exists():
+            files.write_text(self.spark, self._staged_months, " ".join(map(str, months)))
+        super().replace(rows)
+
+    def rewrite(self, months: Sequence[date], revise: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace some months by ``revise(their rows)``, which may also begin new months."""
+        self.replace(revise(self.read_months(months)), months)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
@@ -95,37 +128,55 @@ class MonthlyTable(StoredTable):
 
         ``changes`` is read more than once, so it should be a stored table.
         """
-        stored = self.read_months(self.months_of(changes)) if self.exists() else self.read()
-        self.replace(combine(stored, changes))
+        touched = self.months_of(changes) if self.exists() else []
+        self.rewrite(touched, lambda stored: combine(stored, changes))
+
+    def upsert(self, rows: DataFrame, key: Sequence[str], keep: str | None = None) -> None:
+        """Add ``rows`` in place of the stored rows that have the same key.
+
+        If ``keep`` names a column of ``rows``, a row in which it is false only deletes.
+        """
+
+        def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
+            added = changes.where(keep) if keep else changes
+            return stored.join(changes, list(key), "anti").unionByName(added.select(stored.columns))
 
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add ``rows``, replacing the stored rows that have the same key."""
-        self.merge(rows, lambda stored, new: stored.join(new, list(key), "anti").unionByName(new))
+        self.merge(rows, combine)
 
-    def _load(self, path):
+    def _months_in(self, path: str) -> list[date]:
+        parts = (name.partition("=") for name in files.list_names(self.spark, path))
+        return [date.fromisoformat(value) for key, _, value in parts if key == MONTH]
+
+    def _load(self, path: str) -> DataFrame:
         with_month = StructType(list(self.schema)).add(MONTH, "date")
         return self.spark.read.schema(with_month).parquet(path)
 
-    def _arrange(self, rows):
+    def _arrange(self, rows: DataFrame) -> DataFrame:
         # Rebalancing splits a large month over many tasks and gives a small one a single file.
         return rows.withColumn(MONTH, self._month).hint("rebalance", MONTH)
 
-    def _write(self, rows, path):
+    def _write(self, rows: DataFrame, path: str) -> None:
         files.replacing_writer(rows, path).format("parquet").partitionBy(MONTH).save()
 
-    def _copy_in(self, staged):
+    def _copy_in(self, staged: DataFrame) -> None:
         writer = staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(MONTH).parquet(self.path)
+        # A dynamic overwrite passes over the months that have lost all their rows.
+        replaced = map(date.fromisoformat, files.read_text(self.spark, self._staged_months).split())
+        for month in set(replaced) - set(self._months_in(self._staged_rows)):
+            partition = f"{self.path}/{MONTH}={month}"
+            if files.exists(self.spark, partition):
+                super()._write(empty_frame(self.spark, self.schema), partition)
 
 
 class BatchLog:
     """An append-only table with one partition per streaming batch; a replay replaces its own."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
-        self.spark, self.path = spark, str(path)
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.spark, self.path, self.schema = spark, str(path), _as_struct(schema)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows of one batch."""
         partition = f"{self.path}/batch_id={batch_id}"
         files.replacing_writer(rows.select(self.schema.names), partition).format("parquet").save()
 

@@ -1,6 +1,10 @@
 """Structured Streaming jobs that keep stored tables current as readings arrive.
 
-Each module has a ``start_*`` function, which takes a streaming DataFrame and returns the running
-query. Progress is kept beside the output, so starting again on the same folder resumes. No row is
-ever dropped for lateness, and every batch can be replayed without changing the result.
+A correction may come after any delay and must still count. No watermark could then ever close a
+window, and Spark's state store would grow for ever. So these queries keep no streaming state: their
+memory is a table partitioned by month, and a batch rewrites only the months that it reaches.
+
+Each ``start_*`` function takes a streaming DataFrame and returns the running query. Progress is
+kept beside the output, so starting again on the same folder resumes, and every batch can be
+replayed without changing the result. Each ``stream_*`` job works off what has arrived and stops.
 """

@@ -8,11 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wattsieve.functions.frames import concurrently, named
 from wattsieve.operators.feed import first_fault
+from wattsieve.session import session_setting
 from wattsieve.sources.csv_files import number_lines, open_lines, parse_lines
 from wattsieve.sources.scratch import materialize
 from wattsieve.sources.stages import StageStore
 from wattsieve.sources.stored import BatchLog
-from wattsieve.streaming.running import Trigger, query_setting, start
+from wattsieve.streaming.running import Trigger, start
 
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 ACCEPTED = """
@@ -45,11 +46,7 @@ def start_drop_folder(folder: str, store: StageStore, trigger: Trigger = None) -
             lambda: quarantine.append(rows.where("reject_reason is not null"), batch_id),
         )
 
-    # Spark would otherwise launch one listing task for every small file.
-    cores = store.spark.sparkContext.defaultParallelism
-    with query_setting(store.spark, LISTING_TASKS, str(cores)):
-        lines = open_lines(store.spark.readStream, folder)
-        return start(lines, store, "drop_folder", load, trigger)
+    return start(open_lines(store.spark.readStream, folder), store, "drop_folder", load, trigger)
 
 
 def loaded_files(store: StageStore) -> DataFrame:
@@ -70,5 +67,7 @@ def loaded_files(store: StageStore) -> DataFrame:
 def load_drop_folder(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
     """Load the CSV files that have landed in a folder since the last call, and total every file."""
     store = StageStore(spark, output_dir)
-    start_drop_folder(folder, store).awaitTermination()
+    # Spark would otherwise launch one listing task for every small file.
+    with session_setting(spark, LISTING_TASKS, str(spark.sparkContext.defaultParallelism)):
+        start_drop_folder(folder, store).awaitTermination()
     return loaded_files(store)

@@ -6,93 +6,56 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wattsieve.functions.dates import utc_midnight
-from wattsieve.functions.frames import named
-from wattsieve.functions.ranking import with_percentile_ranks
-from wattsieve.functions.skew import join_stream
-from wattsieve.operators.feed import is_late, usable_messages
-from wattsieve.operators.risk import inspection_list
-from wattsieve.operators.synthetic import declared_kwh
+from wattsieve.operators.profile_incidents import departing_days, extend_incidents, riskiest_meters
 from wattsieve.sources.scratch import materialize
 from wattsieve.sources.stages import StageStore
-from wattsieve.sources.stored import StoredTable
+from wattsieve.sources.stored import MonthlyTable, StoredTable
 from wattsieve.sources.tables import load_table
-from wattsieve.streaming.running import Trigger, feed_stream, start_sessions
-
-# A meter's usual day-to-day noise, as a share of its base consumption.
-NOISE_SHARE = 0.1
-# The weights of the score percentile and of the log of the incident days in the live risk score.
-SCORE_WEIGHT, DURATION_WEIGHT = 0.9, 0.1
+from wattsieve.streaming.running import Trigger, feed_stream, start
 
 INCIDENTS = """
-    meter_id string, start_date date, end_date date, duration_days bigint, max_score double"""
+    meter_id string, start_date date, end_date date, duration_days bigint, max_score double,
+    flagged_dates array<date>"""
 INSPECTION_LIST = """
     inspection_rank bigint, meter_id string, num_incidents bigint, total_incident_days bigint,
     max_score double, score_pct double, risk_score double"""
 
 
-def incident_table(store: StageStore) -> StoredTable:
-    return StoredTable(store.spark, store.path("live_incidents"), INCIDENTS)
+def incident_table(store: StageStore, name: str = "live_incidents") -> MonthlyTable:
+    """All incidents, open ones included, filed under the month in which they end."""
+    return MonthlyTable(store.spark, store.path(name), INCIDENTS, "end_date")
 
 
 def list_table(store: StageStore) -> StoredTable:
+    """The riskiest meters at present."""
     return StoredTable(store.spark, store.path("live_inspection_list"), INSPECTION_LIST)
 
 
-def profile_incidents(
-    messages: DataFrame, profiles: DataFrame, *, threshold: float = 3.5, gap_days: int = 2
-) -> DataFrame:
-    """Sessions of days on which a timely message is far from the declared consumption.
-
-    A correction withdraws no flag, and a late message may join two incidents into one.
-    """
-    declared = profiles.where("base_consumption > 0").select(
-        "meter_id", "base_consumption", "seasonality_strength"
-    )
-    timely = usable_messages(messages).where(~is_late())
-    departure = F.abs(F.col("consumption_kwh") - declared_kwh("reading_date"))
-    # Dates are whole days apart, so the extra hour only keeps a gap of 0 from being empty.
-    session = F.session_window(utc_midnight("reading_date"), f"{24 * gap_days + 1} hours")
-    return (
-        join_stream(timely, declared, "meter_id", "message_id")
-        .withColumn("score", F.try_divide(departure, NOISE_SHARE * F.col("base_consumption")))
-        .where(F.col("score") > threshold)
-        .groupBy("meter_id", session)
-        .agg(
-            *named(
-                start_date=F.min("reading_date"),
-                end_date=F.max("reading_date"),
-                duration_days=F.size(F.collect_set("reading_date")).cast("long"),
-                max_score=F.max("score"),
-            )
-        )
-        .drop("session_window")
-    )
-
-
-def riskiest_meters(incidents: DataFrame, capacity: int = 30) -> DataFrame:
-    """Rank the meters of ``profile_incidents`` by their strongest score and their flagged days."""
-    features = named(
-        num_incidents=F.count("*"),
-        total_incident_days=F.sum("duration_days"),
-        max_score=F.max("max_score"),
-    )
-    meters = materialize(incidents.groupBy("meter_id").agg(*features))
-    ranked = with_percentile_ranks(meters, {"score_pct": "max_score"}, "meter_id")
-    score = SCORE_WEIGHT * F.col("score_pct") + DURATION_WEIGHT * F.log1p("total_incident_days")
-    return inspection_list(ranked.withColumn("risk_score", score), capacity, "risk_score")
+def _add_days(incidents: MonthlyTable, days: DataFrame, gap_days: int) -> None:
+    """Bring flagged days into the table; months that end before they can reach stay untouched."""
+    days = materialize(days)
+    reach = days.agg(F.date_sub(F.min("reading_date"), gap_days)).first()[0]
+    if reach is not None:
+        months = incidents.months_from(reach)
+        incidents.rewrite(months, lambda known: extend_incidents(known, days, gap_days))
 
 
 def start_incident_sessions(
-    messages: DataFrame, profiles: DataFrame, store: StageStore, trigger: Trigger = None
+    messages: DataFrame,
+    profiles: DataFrame,
+    store: StageStore,
+    trigger: Trigger = None,
+    *,
+    threshold: float = 3.5,
+    gap_days: int = 2,
 ) -> StreamingQuery:
-    """Keep the table of all incidents, open ones included."""
-    table, incidents = incident_table(store), profile_incidents(messages, profiles)
+    """Keep the table of incidents. A correction withdraws no flag, and a late day may join two."""
+    incidents = incident_table(store)
 
-    def publish(batch: DataFrame, _batch_id: int) -> None:
-        table.replace(batch)
+    def extend(batch: DataFrame, _batch_id: int) -> None:
+        _add_days(incidents, departing_days(batch, profiles, threshold), gap_days)
 
-    return start_sessions(incidents, store, "live_incidents", publish, trigger)
+    return start(messages, store, "live_incidents", extend, trigger)
 
 
 def start_inspection_list(
@@ -100,30 +63,47 @@ def start_inspection_list(
     profiles: DataFrame,
     store: StageStore,
     trigger: Trigger = None,
+    *,
+    threshold: float = 3.5,
+    gap_days: int = 2,
     capacity: int = 30,
 ) -> StreamingQuery:
-    """Replace the stored list of the riskiest meters after every batch."""
-    table, incidents = list_table(store), profile_incidents(messages, profiles)
+    """Replace the stored list of the riskiest meters after every batch.
+
+    The list keeps its own incident table, so it can run beside ``start_incident_sessions``.
+    """
+    incidents, inspection_list = incident_table(store, "listed_incidents"), list_table(store)
 
     def relist(batch: DataFrame, _batch_id: int) -> None:
-        table.replace(riskiest_meters(batch, capacity))
+        _add_days(incidents, departing_days(batch, profiles, threshold), gap_days)
+        inspection_list.replace(riskiest_meters(incidents.read(), capacity))
 
-    return start_sessions(incidents, store, "live_inspection_list", relist, trigger)
+    return start(messages, store, "live_inspection_list", relist, trigger)
 
 
 def stream_incident_sessions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Open, extend and join incidents from the readings that have arrived in the feed."""
+    """Open, extend and join incidents from the readings that have arrived in the feed.
+
+    A day is flagged if a message that came within a week is more than 35% of the meter's base
+    consumption away from what its profile declares, so even new meters can raise one. Flagged days
+    at most two days apart form an incident. Keeps ``live_incidents`` and returns a row for each.
+    """
     store, profiles = StageStore(spark, output_dir), load_table(spark, data_dir, "meter_profiles")
     start_incident_sessions(feed_stream(spark, data_dir), profiles, store).awaitTermination()
-    return incident_table(store).read()
+    return incident_table(store).read().drop("flagged_dates")
 
 
 def stream_inspection_list(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Bring the list of the 30 riskiest meters up to date with the feed."""
+    """Bring the list of the 30 riskiest meters up to date with the feed.
+
+    From the incidents of ``stream_incident_sessions``, a meter's risk is 0.9 times the percentile
+    of its strongest score plus 0.1 times ln(1 + flagged days). Keeps and returns
+    ``live_inspection_list``, so that crews needn't wait for the next full run.
+    """
     store, profiles = StageStore(spark, output_dir), load_table(spark, data_dir, "meter_profiles")
     start_inspection_list(feed_stream(spark, data_dir), profiles, store).awaitTermination()
     return list_table(store).read()

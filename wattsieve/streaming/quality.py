@@ -2,30 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wattsieve.functions.dates import utc_date
+from wattsieve.functions.dates import on_dates_of, utc_date
 from wattsieve.functions.frames import named
-from wattsieve.operators.feed import is_late, message_faults, on_dates_of
-from wattsieve.sources.scratch import materialize
+from wattsieve.operators import silences
+from wattsieve.operators.feed import is_late, message_faults
 from wattsieve.sources.stages import StageStore
-from wattsieve.sources.stored import BatchLog, StoredTable
-from wattsieve.streaming.running import Trigger, feed_stream, start, start_sessions
+from wattsieve.sources.stored import BatchLog, MonthlyTable, StoredTable
+from wattsieve.streaming.running import Trigger, feed_stream, start
 
 DAILY_COUNTS = """
     received_day date, messages bigint, missing_meter_ids bigint, null_dates bigint,
     bad_numbers bigint, negative_values bigint, late_messages bigint"""
 SILENCES = "meter_id string, last_seen_at timestamp, resumed_at timestamp"
+SPELLS = f"{SILENCES}, first_seen_at timestamp, resumed_on date"
+# A meter's latest spell is filed under this date, which every batch reaches.
+NOT_YET = date(9999, 12, 1)
 
 
 def count_table(store: StageStore) -> StoredTable:
     return StoredTable(store.spark, store.path("feed_quality"), DAILY_COUNTS)
 
 
-def silence_table(store: StageStore) -> StoredTable:
-    return StoredTable(store.spark, store.path("silences"), SILENCES)
+def spell_table(store: StageStore) -> MonthlyTable:
+    """Every spell in which a meter kept sending, filed under the month in which the next began."""
+    return MonthlyTable(store.spark, store.path("sending_spells"), SPELLS, "resumed_on")
+
+
+def silent_table(store: StageStore) -> StoredTable:
+    """The meters that are silent at present."""
+    return StoredTable(store.spark, store.path("silent_meters"), SILENCES)
 
 
 def start_validation_counts(
@@ -61,30 +72,27 @@ def start_validation_counts(
 def start_silent_meters(
     messages: DataFrame, store: StageStore, trigger: Trigger = None, hours: int = 72
 ) -> StreamingQuery:
-    """Keep the silences of more than ``hours``; ``resumed_at`` is null while one goes on.
+    """Keep the meters' spells, and the list of those that have been silent for over ``hours``.
 
-    Any message is a sign of life, and silences are the gaps between a meter's sessions of those.
-    The clock is the latest arrival of all, even without a meter, so a silence shows before it ends.
+    The clock is the latest arrival in the whole feed, so a silence shows before it ends.
     """
-    silences = silence_table(store)
-    sessions = (
-        messages.fillna("", ["meter_id"])
-        .groupBy("meter_id", F.session_window("received_at", f"{hours} hours"))
-        .agg(*named(first_seen_at=F.min("received_at"), last_seen_at=F.max("received_at")))
-        .drop("session_window")
-    )
+    spells, silent = spell_table(store), silent_table(store)
 
     def report(batch: DataFrame, _batch_id: int) -> None:
-        batch = materialize(batch)
-        now = batch.agg(F.unix_micros(F.max("last_seen_at"))).first()[0]
-        in_order = Window.partitionBy("meter_id").orderBy("last_seen_at")
-        resumed = F.lead("first_seen_at").over(in_order)
-        until = F.coalesce(F.unix_micros("resumed_at"), F.lit(now))
-        too_long = until - F.unix_micros("last_seen_at") > hours * 3600 * 10**6
-        meters = batch.where(F.col("meter_id") != "")
-        silences.replace(meters.withColumn("resumed_at", resumed).where(too_long))
+        arrived = silences.spells_of(batch, hours)
+
+        def extend(known: DataFrame) -> DataFrame:
+            joined = silences.join_spells(known.select(arrived.columns).union(arrived), hours)
+            resumed_on = F.coalesce(utc_date("resumed_at"), F.lit(NOT_YET))
+            return joined.withColumn("resumed_on", resumed_on)
 
-    return start_sessions(sessions, store, "silences", report, trigger)
+        # A message can't change a silence that was over before it arrived.
+        earliest = batch.agg(utc_date(F.min("received_at"))).first()[0]
+        if earliest is not None:
+            spells.rewrite(spells.months_from(earliest), extend)
+            silent.replace(silences.ongoing_silences(spells.read_months([NOT_YET]), hours))
+
+    return start(messages, store, "silences", report, trigger)
 
 
 def stream_validation_counts(
@@ -99,7 +107,12 @@ def stream_validation_counts(
 def stream_silent_meters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Bring the table of meters that stopped sending for over 72 hours up to date with the feed."""
+    """Notice meters that stop sending, before their histories become too sparse to score.
+
+    Returns one row per silence of over 72 hours; ``resumed_at`` is null while it lasts. Keeps
+    ``silent_meters``, those that are silent now, and ``sending_spells``, the history behind them.
+    """
     store = StageStore(spark, output_dir)
     start_silent_meters(feed_stream(spark, data_dir), store).awaitTermination()
-    return silence_table(store).read()
+    ongoing = silent_table(store).read()
+    return silences.ended_silences(spell_table(store).read()).select(ongoing.columns).union(ongoing)

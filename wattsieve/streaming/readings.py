@@ -1,7 +1,7 @@
 """The current readings, and the tables that follow from them: alerts, stuck meters, regional load.
 
-A correction may come after any delay, so these jobs keep no reading in streaming state. The stored
-readings table is their memory, and each batch recomputes only what its readings can have changed.
+Every job here first merges a batch into its stored readings, and then recomputes only what the
+batch's readings can have changed.
 """
 
 from __future__ import annotations
@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wattsieve.functions.dates import on_dates_of
 from wattsieve.functions.frames import concurrently, named
 from wattsieve.functions.runs import flat_runs
 from wattsieve.operators import feed
 from wattsieve.settings import GateSettings, RollingSettings
 from wattsieve.sources.scratch import materialize
 from wattsieve.sources.stages import StageStore
-from wattsieve.sources.stored import BatchLog, MonthlyTable, StoredTable
+from wattsieve.sources.stored import BatchLog, MonthlyTable
 from wattsieve.sources.tables import READING_KEY, load_table
 from wattsieve.streaming.running import Trigger, feed_stream, start
 
@@ -36,12 +37,14 @@ def readings_table(store: StageStore, job: str = "ingest") -> MonthlyTable:
     return MonthlyTable(store.spark, store.path(f"{job}_readings"), READINGS)
 
 
-def alert_table(store: StageStore) -> StoredTable:
-    return StoredTable(store.spark, store.path("rolling_alerts"), ALERTS)
+def alert_table(store: StageStore) -> MonthlyTable:
+    """The readings whose rolling score is above the threshold at present."""
+    return MonthlyTable(store.spark, store.path("rolling_alerts"), ALERTS)
 
 
-def stuck_table(store: StageStore) -> StoredTable:
-    return StoredTable(store.spark, store.path("stuck_periods"), STUCK_PERIODS)
+def stuck_table(store: StageStore) -> MonthlyTable:
+    """The long runs of equal readings, filed under the month in which they end."""
+    return MonthlyTable(store.spark, store.path("stuck_periods"), STUCK_PERIODS, "run_end")
 
 
 def region_load_table(store: StageStore) -> MonthlyTable:
@@ -54,11 +57,12 @@ def start_ingest(
     trigger: Trigger = None,
     *,
     job: str = "ingest",
-    then: Callable[[DataFrame, DataFrame], None] | None = None,
+    then: Callable[[MonthlyTable, DataFrame], None] | None = None,
 ) -> StreamingQuery:
     """Keep one reading per meter and day, and quarantine unusable messages.
 
-    After each batch, ``then`` gets all current readings and those that the batch brought.
+    After each batch, ``then`` gets the updated table and the readings that the batch brought.
+    Each ``job`` has its own table and quarantine, so that jobs start and stop independently.
     """
     table = readings_table(store, job)
 
@@ -72,7 +76,7 @@ def start_ingest(
         )
         table.merge(arrived, lambda stored, new: feed.newest_readings(stored.unionByName(new)))
         if then:
-            then(table.read().select(*READING_KEY, "consumption_kwh"), arrived)
+            then(table, arrived)
 
     return start(messages, store, job, absorb, trigger)
 
@@ -86,14 +90,21 @@ def start_rolling_alerts(
     """Keep the rolling alerts; a late or corrected reading may add, change or withdraw one."""
     alerts = alert_table(store)
 
-    def revise(readings: DataFrame, arrived: DataFrame) -> None:
-        rescored = materialize(feed.rescore_affected_days(readings, arrived, settings))
-        raised = rescored.where("predicted_anomaly").drop("predicted_anomaly")
-        alerts.replace(alerts.read().join(rescored, READING_KEY, "anti").unionByName(raised))
+    def revise(readings: MonthlyTable, arrived: DataFrame) -> None:
+        current = readings.read().select(*READING_KEY, "consumption_kwh")
+        rescored = materialize(feed.rescore_affected_days(current, arrived, settings))
+        alerts.upsert(rescored, READING_KEY, keep="predicted_anomaly")
 
     return start_ingest(messages, store, trigger, job="alerts", then=revise)
 
 
+def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows that only one of two sets has, with ``is_new`` saying which."""
+    both = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    sides = both.groupBy(*old.columns).agg(*named(is_new=F.max("is_new"), sides=F.count("*")))
+    return sides.where("sides = 1").drop("sides")
+
+
 def start_stuck_meters(
     messages: DataFrame,
     store: StageStore,
@@ -103,14 +114,13 @@ def start_stuck_meters(
     """Keep the runs of ``min_run`` or more equal readings; late ones may join or split them."""
     periods = stuck_table(store)
 
-    def revise(readings: DataFrame, arrived: DataFrame) -> None:
-        known = periods.read()
+    def revise(readings: MonthlyTable, arrived: DataFrame) -> None:
+        known = periods.read().join(arrived, "meter_id", "semi")
         # Looking back past a meter's known runs as well means that no long run is seen in part.
-        known_starts = known.join(arrived, "meter_id", "semi").select("meter_id", "run_start")
-        changes = arrived.select(*READING_KEY).union(known_starts)
-        nearby = feed.readings_around(readings, changes, min_run)
+        changes = arrived.select(*READING_KEY).union(known.select("meter_id", "run_start"))
+        nearby = feed.readings_around(readings.read(), changes, min_run)
         found = flat_runs(nearby).where(F.col("run_length") >= min_run)
-        periods.replace(known.join(arrived, "meter_id", "anti").unionByName(found))
+        periods.upsert(materialize(_differences(known, found)), known.columns, keep="is_new")
 
     return start_ingest(messages, store, trigger, job="stuck", then=revise)
 
@@ -123,9 +133,10 @@ def start_region_load(
     regions = profiles.select("meter_id", "region_id")
     registered = regions.groupBy("region_id").agg(F.count("*").alias("registered"))
 
-    def revise(readings: DataFrame, arrived: DataFrame) -> None:
+    def revise(readings: MonthlyTable, arrived: DataFrame) -> None:
         days = (
-            readings.where(feed.on_dates_of(arrived))
+            readings.read_months(readings.months_of(arrived))
+            .where(on_dates_of(arrived))
             .join(regions, "meter_id")
             .groupBy("region_id", "reading_date")
             .agg(*named(reporting_meters=F.count("*"), total_kwh=F.sum("consumption_kwh")))
