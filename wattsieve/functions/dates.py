@@ -10,6 +10,7 @@ MAX_LISTED_DATES = 1000
 
 
 def utc_date(instant: Column | str) -> Column:
+    """The calendar date of an instant in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 

@@ -15,6 +15,7 @@ from wattsieve.errors import MissingColumnsError
 
 
 def require_columns(rows: DataFrame, required: Sequence[str], what: str) -> None:
+    """Raise ``MissingColumnsError``, which calls the table ``what``, if a column is absent."""
     missing = [name for name in required if name not in rows.columns]
     if missing:
         raise MissingColumnsError(f"{what} lacks the columns {', '.join(missing)}")
@@ -31,10 +32,12 @@ def names_that_hold(conditions: Mapping[str, Column]) -> Column:
 
 
 def one_row(spark: SparkSession, **columns: Column) -> DataFrame:
+    """A single row of constants."""
     return spark.range(1, numPartitions=1).select(*named(**columns))
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table without rows, which the optimizer knows to be empty."""
     nulls = {field.name: F.lit(None).cast(field.dataType) for field in schema}
     return one_row(spark, **nulls).limit(0)
 

@@ -2,7 +2,13 @@
 
 A local line needs only kernel-weighted sums, and the kernel depends on a point's place in its
 window, not on the series. So the series are cut into tiles of a few shapes, and each sum is one
-matrix product or FFT per shape for the whole batch, whatever the lengths of its series.
+matrix product or FFT per shape for the whole batch, whatever the lengths of its series. The shapes:
+
+- a whole series that is no longer than the window, one shape for each such length;
+- the first or last half window of a longer series, where the window can't be centred;
+- the middle of a longer series, over which one and the same kernel slides.
+
+``tests/plain_stl.py`` states the same algorithm point by point, and the tests compare the two.
 """
 
 from __future__ import annotations
@@ -23,6 +29,7 @@ POINTS_PER_TILE = 32
 
 
 def _tricube_moments(distance, radius):
+    """The tricube kernel times the distance to the powers 0, 1 and 2."""
     share = np.minimum(np.abs(distance) / radius, 1)
     kernel = 1 - share * share * share
     kernel *= kernel * kernel
@@ -37,9 +44,11 @@ class _MatrixSums:
         self.moments = _tricube_moments(np.arange(float(width))[:, None] - points, radius)
 
     def of_values(self, tiles, count):
+        """For each of the first ``count`` moments, its sum with the tiles' weighted values."""
         return [tiles @ moment for moment in self.moments[:count]]
 
     def of_weights(self, tiles):
+        """For all three moments, their sums with the tiles' weights."""
         return self.of_values(tiles, 3)
 
 
@@ -53,6 +62,7 @@ class _FourierSums:
         self.faint = []
 
     def of_values(self, tiles, count):
+        """As for ``_MatrixSums``; the series that ``of_weights`` found faint bypass the FFT."""
         spectrum, wanted = np.fft.rfft(tiles), len(self.points)
         sums = [np.fft.irfft(spectrum * kernel)[:, :wanted] for kernel in self.spectra[:count]]
         for row in self.faint:
@@ -61,6 +71,7 @@ class _FourierSums:
         return sums
 
     def of_weights(self, tiles):
+        """As for ``_MatrixSums``, noting the series that have too little weight somewhere."""
         self.faint = []
         sums = self.of_values(tiles, 3)
         # A nearly weightless stretch would drown in the FFT's noise, so it is summed plainly.
@@ -134,6 +145,7 @@ class Smoother:
         ]
 
     def __call__(self, values):
+        """Smooth all series in ``values`` with the weights last given to ``weigh``."""
         weighted, fitted = values * self.weights, np.zeros(values.size)
         for (sums, reads, writes, _), factors in zip(self.shapes, self.factors):
             terms = sums.of_values(weighted.take(reads), len(factors))
@@ -158,6 +170,7 @@ def _cycle_level(cycles, period):
 
 
 def _robustness_weights(residuals, occupied, lengths):
+    """Bisquare weights that shrink as a residual grows against its series' median residual."""
     size = np.where(occupied, np.abs(residuals), np.inf)
     middle = np.c_[(lengths - 1) // 2, lengths // 2]
     median = np.take_along_axis(np.sort(size), middle, axis=1).mean(axis=1)
@@ -197,6 +210,8 @@ def trend_and_season(values: np.ndarray, lengths: np.ndarray, settings: StlSetti
         smooth_cycles.weigh(weights)
         smooth_trend.weigh(weights)
         for _ in range(settings.inner_passes):
+            # Smooth each day of the cycle across the years, take out what is really trend, and
+            # fit the trend to what the season leaves.
             cycles = smooth_cycles(observed - trend)
             level[:, margin:-period] = _cycle_level(cycles, period)
             season = cycles - smooth_level(level)

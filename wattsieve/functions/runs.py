@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 
 def in_date_order(by: Sequence[str] = ("meter_id",)) -> WindowSpec:
+    """The window over one series, by default a meter's readings, with undated rows last."""
     return Window.partitionBy(*by).orderBy(F.col("reading_date").asc_nulls_last())
 
 

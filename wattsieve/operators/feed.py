@@ -41,6 +41,7 @@ def is_late(days: int = 7) -> Column:
 
 
 def usable_messages(feed: DataFrame) -> DataFrame:
+    """The messages with a meter, a date and a finite consumption of at least 0."""
     return feed.where(first_fault().isNull())
 
 

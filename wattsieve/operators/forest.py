@@ -53,6 +53,7 @@ class Forest:
         key: Sequence[str] = ("meter_id",),
         settings: ForestSettings = ForestSettings(),
     ) -> Forest:
+        """Train on the rows whose boolean ``label`` is known; ``key`` tells the rows apart."""
         positives, negatives = stored.agg(F.count_if(label), F.count_if(~F.col(label))).first()
         if not (positives and negatives):
             return cls(tuple(features), None)
@@ -94,6 +95,7 @@ class Forest:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Forest:
+        """Read what ``save`` has stored, or raise ``MissingStageError``."""
         description = json.loads(files.read_text(spark, f"{path}/model.json") or "{}")
         if not description:
             raise MissingStageError(f"no finished model at {path}")

@@ -60,6 +60,7 @@ def describe_labels(labels: DataFrame) -> DataFrame:
 
 
 def require_one_row_per_meter(rows: DataFrame, what: str) -> None:
+    """Raise ``RepeatedMeterError``, which calls the table ``what``, if a meter has two rows."""
     repeated = rows.groupBy("meter_id").count().where("count > 1").take(5)
     if repeated:
         raise RepeatedMeterError(

@@ -288,10 +288,12 @@ class ValidationReport:
 
     @classmethod
     def from_frame(cls, report: DataFrame) -> ValidationReport:
+        """Fetch the single row of ``dataset_report``."""
         as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
         return cls(**json.loads(report.select(as_json).first()[0]))
 
     def require_valid(self) -> None:
+        """Raise ``DatasetBlockedError``, with the whole report as its text, if the gate refused."""
         if not self.dataset_valid:
             raise DatasetBlockedError(str(self))
 

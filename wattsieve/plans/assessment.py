@@ -41,23 +41,38 @@ def evaluate_stored_detectors(store: StageStore) -> DataFrame:
 
 
 def stl_detector_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the STL detector: confusion counts, precision, recall and precision at the top."""
+    """Measure the STL detector: confusion counts, precision, recall and precision at the top.
+
+    Returns one row over all days whose truth is known; unscored days count as not flagged.
+    Precision among the 100 and 500 highest scores shows whether the strongest alerts deserve trust.
+    """
     return _quality_of("stl", stl_residual_detector(load_readings(spark, data_dir, TRUTH)))
 
 
 def rolling_detector_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the rolling detector by the same figures as the STL detector."""
+    """Measure the rolling detector by the same figures as the STL detector.
+
+    Returns one row over all days whose truth is known, to set beside ``stl_detector_evaluation``.
+    """
     return _quality_of("rolling", rolling_zscore(load_readings(spark, data_dir, TRUTH)))
 
 
 def detector_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the rolling, STL and hybrid detectors for each customer type."""
+    """Compare the rolling, STL and hybrid detectors for each customer type.
+
+    A detector that suits households may fail on factories. Returns confusion counts, precision and
+    recall per detector and type, over the days whose truth is known.
+    """
     days = shortcuts.hybrid_days(spark, data_dir, TRUTH, "customer_type", "stl_predicted_anomaly")
     return evaluation.compare_detectors(days)
 
 
 def day_score_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure by exact ROC AUC how well the two cheap day scores separate true anomalies."""
+    """Measure by exact ROC AUC how well the two cheap day scores separate true anomalies.
+
+    The measure depends on no threshold. Returns a row each for the rolling and the seasonal median
+    score, over the days that have both a score and a known truth.
+    """
     scored = rolling_zscore(score_against_monthly_median(load_readings(spark, data_dir, TRUTH)))
     scores = {
         "rolling": F.round("anomaly_score", 6),
@@ -67,14 +82,22 @@ def day_score_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tune the rolling detector by measuring several window lengths and thresholds."""
+    """Tune the rolling detector by measuring several window lengths and thresholds.
+
+    Returns precision and recall for windows of 7, 14 and 28 readings and thresholds from 2 to 3.5,
+    all from one pass over the readings.
+    """
     return evaluation.sweep_rolling(load_readings(spark, data_dir, TRUTH)).select(
         "window_rows", "threshold_tenths", "tp", "fp", "fn", "precision_score", "recall_score"
     )
 
 
 def hybrid_quantile_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how alert volume, precision and recall change with the global STL quantile."""
+    """Show how alert volume, precision and recall change with the global STL quantile.
+
+    Returns one row for each of six quantiles from 0.90 to 0.999, from which to pick the one whose
+    volume the crews can handle.
+    """
     return evaluation.sweep_hybrid_quantile(shortcuts.scored_days(spark, data_dir, TRUTH)).select(
         "quantile_permille",
         "stl_global_threshold",
@@ -86,23 +109,39 @@ def hybrid_quantile_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def incident_gap_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how incident counts and durations change with the clustering gap."""
+    """Show how incident counts and durations change with the clustering gap.
+
+    Returns one row for each gap from 0 to 7 days. Where the figures hardly change, the choice of
+    gap is safe.
+    """
     return gap_sensitivity(shortcuts.hybrid_days(spark, data_dir))
 
 
 def true_episode_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge detection by events: which true anomaly episodes raised an incident, and how late."""
+    """Judge detection by events: which true anomaly episodes raised an incident, and how late.
+
+    A two-week drift needs to be noticed only once, which recall by days hides. Returns one row per
+    chain of true anomaly days, with the incidents that overlap it and the delay of the first.
+    """
     readings = load_readings(spark, data_dir, TRUTH)
     return evaluation.match_episodes(readings, shortcuts.all_incidents(spark, data_dir))
 
 
 def inspection_gain_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the precision and recall of the rule-based ranking at every inspection capacity."""
+    """Show the precision and recall of the rule-based ranking at every inspection capacity.
+
+    Returns one row per number of visits. ``lift`` is how many times more high-risk meters those
+    visits find than random ones would.
+    """
     training = risk_label_training_table(spark, data_dir)
     return evaluation.gain_curve(training.select("meter_id", "final_risk_score", "label"))
 
 
 def inspection_alert_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link each field inspection to the alerts before it, to see which alerts lead to findings."""
+    """Link each field inspection to the alerts before it, to see which alerts lead to findings.
+
+    Returns one row per inspection: the meter's rolling alerts in the 90 days before the visit, the
+    strongest of them, and the date of its last alert however old.
+    """
     inspections = load_table(spark, data_dir, "field_inspections")
     return alerts_before_inspections(inspections, load_readings(spark, data_dir))

@@ -129,5 +129,10 @@ def rank_meters(
 def rank_meters_end_to_end(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Validate the stored readings, detect anomalies, cluster incidents and rank the meters."""
+    """Validate the stored readings, detect anomalies, cluster incidents and rank the meters.
+
+    This is ``rank_meters`` with default settings on ``consumption_daily``. Returns one row per
+    meter with an incident: its risk features and its ``inspection_rank``, from 1 for the riskiest.
+    Returns no rows if the gate blocks, as scores on such data would mislead.
+    """
     return rank_meters(spark, table_path(data_dir, "consumption_daily"), output_dir).ranking

@@ -12,66 +12,114 @@ from wattsieve.sources.tables import load_readings, load_table, table_path
 
 
 def stored_readings_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the store in one row: size, meters, date range and presence of truth labels."""
+    """Summarise the store in one row: size, meters, date range and presence of truth labels.
+
+    One scan of two columns answers whether a load has brought what was expected.
+    """
     return profiling.profile_dataset(spark.read.parquet(table_path(data_dir, "consumption_daily")))
 
 
 def validate_stored_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put the whole store through the acceptance gate as one dataset, without scoring it."""
+    """Put the whole store through the acceptance gate as one dataset, without scoring it.
+
+    Returns one row with the verdict, the warnings and the summary, which tells cheaply whether a
+    full run would start.
+    """
     raw = open_readings(spark, table_path(data_dir, "consumption_daily"))
     return flatten_reports(dataset_report(raw))
 
 
 def meter_history_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how long and how complete each meter's stored history is."""
+    """Measure how long and how complete each meter's stored history is.
+
+    Returns one row per meter. ``is_short`` (under 30 dates) names the meters that would block a
+    run, and ``is_sparse`` (over half the days missing) those whose scores deserve less trust.
+    """
     return profiling.history_coverage(load_readings(spark, data_dir))
 
 
 def longest_flatline_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each meter's longest run of identical readings, the sign of a stuck meter."""
+    """Find each meter's longest run of identical readings, the sign of a stuck meter.
+
+    Returns one row per meter, with the earliest of its longest runs. Missing days don't break a
+    run, and ``is_flatline`` is set from 14 readings on.
+    """
     return profiling.longest_flat_runs(load_readings(spark, data_dir)).select(
         "meter_id", "run_length", "run_start", "run_end", "run_kwh", "is_flatline"
     )
 
 
 def unit_scale_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spot readings in the wrong unit from quantiles, per meter and for the whole store."""
+    """Spot readings in the wrong unit from quantiles, per meter and for the whole store.
+
+    A single meter that reports Wh hardly moves the overall figures that the gate looks at. Returns
+    one row per meter: ``too_high`` if its 99th percentile is above 100,000 and ``too_low`` if its
+    median is below 0.01.
+    """
     return profiling.check_unit_scale(load_readings(spark, data_dir))
 
 
 def calendar_filled_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill each meter's missing days, so that gaps no longer shift the seasonal phase."""
+    """Fill each meter's missing days, so that gaps no longer shift the seasonal phase.
+
+    Returns one row per meter and day from its first reading to its last. A missing day is
+    interpolated linearly and carries ``is_filled`` and the length of its gap.
+    """
     return profiling.fill_calendar(load_readings(spark, data_dir))
 
 
 def meter_register_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find unknown meters, meters without data and customer types that contradict the register."""
+    """Find unknown meters, meters without data and customer types that contradict the register.
+
+    Returns one row per id that the register, the store or the feed knows, with its stored days, its
+    feed messages and the customer types found in its readings.
+    """
     names = ("meter_profiles", "consumption_daily", "reading_feed")
     return profiling.reconcile_register(*[load_table(spark, data_dir, name) for name in names])
 
 
 def consumption_summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe daily consumption for each customer type, with exact quartiles."""
+    """Describe daily consumption for each customer type, with exact quartiles.
+
+    Returns one row per type as it is written, null included, so that stray spellings show up as
+    groups of their own.
+    """
     return profiling.describe_consumption(load_readings(spark, data_dir, "customer_type"))
 
 
 def approx_region_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile a very large store cheaply: estimated meter counts and quantiles for each region."""
+    """Profile a very large store cheaply: estimated meter counts and quantiles for each region.
+
+    Takes one scan with sketches of fixed size. Returns one row per region; row counts and dates are
+    exact.
+    """
     return profiling.sketch_regions(load_readings(spark, data_dir, "region_id"))
 
 
 def profile_shortfall_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare metered with declared energy by month, to reveal lasting under-metering."""
+    """Compare metered with declared energy by month, to reveal lasting under-metering.
+
+    Day-level detectors soon take a lower level for normal; the register doesn't. Returns one row
+    per meter and month, in which ``metered_share`` compares only the days that have a reading.
+    """
     profiles = load_table(spark, data_dir, "meter_profiles")
     return monthly_shortfall(load_readings(spark, data_dir), profiles)
 
 
 def example_meter_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pull the full series of a residential, a commercial and the most anomalous meter."""
+    """Pull the full series of a residential, a commercial and the most anomalous meter.
+
+    These are the series to plot when getting to know a dataset. Returns one row per role and
+    reading; the smallest id stands for its customer type.
+    """
     readings = load_readings(spark, data_dir, "generated_anomaly", "customer_type")
     return profiling.example_series(readings).drop("customer_type")
 
 
 def seeded_row_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw a repeatable random sample of 500 readings for spot checks."""
+    """Draw a repeatable random sample of 500 readings for spot checks.
+
+    Every row is equally likely, and the same rows give the same sample in whatever order they are
+    stored.
+    """
     return profiling.sample_readings(load_readings(spark, data_dir, "region_id", "customer_type"))

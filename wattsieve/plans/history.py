@@ -39,7 +39,13 @@ def _working_copy(store: StageStore, name: str, first_content: DataFrame) -> Mon
 def upsert_feed_into_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the feed into a stored copy of the history, and show what became of each reading."""
+    """Merge the feed into a stored copy of the history, and show what became of each reading.
+
+    The latest usable message of a meter and day wins, and unusable ones go to
+    ``quarantined_messages``. Only the months of ``history`` that the feed reaches are rewritten,
+    and a merge may be stopped or repeated safely. Returns one row per merged reading: "inserted",
+    "updated" or "unchanged".
+    """
     store, history = StageStore(spark, output_dir), load_table(spark, data_dir, "consumption_daily")
     table, incoming = concurrently(
         spark,
@@ -65,7 +71,12 @@ def rescore_rolling_table(table: MonthlyTable, incoming: DataFrame) -> DataFrame
 def incremental_rolling_rescore(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Rescore only the days that the feed affects, and update the stored rolling table."""
+    """Rescore only the days that the feed affects, and update the stored rolling table.
+
+    A new or corrected reading affects itself and the meter's next 13. Afterwards
+    ``rolling_by_month`` holds the scores of a full rerun. Returns the rescored days, each with the
+    flag that it had before.
+    """
     store, history = StageStore(spark, output_dir), load_table(spark, data_dir, "consumption_daily")
     table, incoming = concurrently(
         spark,
@@ -79,7 +90,12 @@ def incremental_rolling_rescore(
 def refresh_ranking_from_feed(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Go from raw feed to a refreshed, stored ranking, and show how each meter moved."""
+    """Go from raw feed to a refreshed, stored ranking, and show how each meter moved.
+
+    The quick ranking is made before and after merging the feed. Meters with under 30 readings go to
+    ``held_back_meters`` instead of blocking the refresh. Stores the new ``quick_ranking``, and
+    returns one row per meter of either ranking.
+    """
     store, min_readings = StageStore(spark, output_dir), GateSettings().min_days
     history = load_readings(spark, data_dir)
 

@@ -50,6 +50,11 @@ def validate_uploads(
 ) -> DataFrame:
     """Decide whether each upload may be scored, and save its report as one line of JSON.
 
+    The header, the cells, repeated meter days and the length of histories are checked in this
+    order, and the first failure is the ``reason``. Unknown columns, sparse or stuck meters and an
+    unlikely scale only warn. Returns one row per upload; ``upload_reports`` also holds each
+    finding's count and up to five examples.
+
     With ``strict``, a blocked upload raises ``DatasetBlockedError`` once the reports are saved.
     """
     reports = materialize(uploads.upload_reports(*_uploads(spark, data_dir), settings))
@@ -62,6 +67,10 @@ def validate_uploads(
 def strict_schema_check(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """Count each upload's violations of the strict reading schema, rule by rule.
 
+    The strict schema asks more than the gate: a region, a known customer type and data source,
+    well-formed optional cells and no further columns. Every row is checked. Returns one row per
+    upload.
+
     With ``strict``, an upload that doesn't conform raises ``SchemaViolationError``.
     """
     checked = materialize(upload_violations(*_uploads(spark, data_dir)))
@@ -70,39 +79,70 @@ def strict_schema_check(spark: SparkSession, data_dir: str, *, strict: bool = Fa
 
 
 def upload_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each upload before validation: size, meters, dates and presence of truth labels."""
+    """Summarise each upload before validation: size, meters, dates and presence of truth labels.
+
+    Returns one row per upload, valid or not. Dates that don't parse are left out of the range, and
+    the meter count is null if the header has no ``meter_id``.
+    """
     return uploads.profile_uploads(*_uploads(spark, data_dir))
 
 
 def upload_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the first 50 rows of every upload, with dates parsed leniently."""
+    """Show the first 50 rows of every upload, with dates parsed leniently.
+
+    Faulty and repeated rows are shown like any other, so that a sender can see how the file was
+    understood. An unreadable date shows as null.
+    """
     return uploads.preview_uploads(load_table(spark, data_dir, "upload_rows"))
 
 
 def upload_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the required columns that each upload lacks and the unknown ones that it has."""
+    """Find the required columns that each upload lacks and the unknown ones that it has.
+
+    Only headers are read, which makes this the cheapest first check. Names are compared exactly, so
+    "DATE" is unknown. Returns one row per upload.
+    """
     return uploads.check_headers(load_table(spark, data_dir, "upload_files"))
 
 
 def upload_value_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count every kind of bad cell in each upload, so that a sender can fix them together."""
+    """Count every kind of bad cell in each upload, so that a sender can fix them together.
+
+    Returns one row per upload with rows. A row may count under several faults, and every fault but
+    an absent date sets ``is_blocked``.
+    """
     return uploads.count_value_errors(load_table(spark, data_dir, "upload_rows"))
 
 
 def upload_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the uploads that hold the same meter and day more than once, with examples."""
+    """Report the uploads that hold the same meter and day more than once, with examples.
+
+    Returns one row per such upload: the repeated keys, all their rows, the keys whose values
+    disagree, and the first five row numbers involved.
+    """
     return uploads.find_duplicate_keys(load_table(spark, data_dir, "upload_rows"))
 
 
 def upload_issue_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each upload's meters with short, sparse or stuck histories, and name five of each."""
+    """Count each upload's meters with short, sparse or stuck histories, and name five of each.
+
+    A history is short with under 30 dates, sparse if over half its days are missing, and stuck with
+    14 equal numbers in a row. Unlike the gate, this also looks at blocked uploads. Returns one row
+    per upload and issue found.
+    """
     return uploads.find_meter_issues(load_table(spark, data_dir, "upload_rows"))
 
 
 def coerce_upload_rows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store uploaded cells as typed readings, and quarantine the unusable rows with a reason."""
+    """Store uploaded cells as typed readings, and quarantine the unusable rows with a reason.
+
+    A row is rejected for a missing meter, a bad date, a bad or negative number, or because a later
+    row supersedes its meter and day. Stores ``accepted_upload_rows``, and
+    ``quarantined_upload_rows`` with the raw cells. Returns every row with what parsed and its
+    ``reject_reason``, if any.
+    """
     store, rows = StageStore(spark, output_dir), load_table(spark, data_dir, "upload_rows")
     accepted = store.write("accepted_upload_rows", uploads.accepted_rows(rows))
     rejected = store.write("quarantined_upload_rows", uploads.rejected_rows(rows, accepted))
@@ -139,13 +179,22 @@ def load_uploads(
 def load_valid_uploads(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the uploads that pass the gate into one readings table; the newest value wins."""
+    """Merge the uploads that pass the gate into one readings table; the newest value wins.
+
+    A blocked upload contributes nothing and is recorded in ``blocked_uploads``. Updates and returns
+    ``uploaded_readings``: one row per meter and day, with the upload that it came from.
+    """
     loaded = load_uploads(StageStore(spark, output_dir), *_uploads(spark, data_dir))
     return loaded.drop("uploaded_at")
 
 
 def parse_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store CSV files with differing headers as one typed table, setting malformed lines aside."""
+    """Store CSV files with differing headers as one typed table, setting malformed lines aside.
+
+    Each line is read by its own file's header, so column order may vary. Stores ``csv_readings``,
+    and ``malformed_csv_lines`` with the raw text of lines whose quoting or field count is wrong.
+    Returns a row for every line but headers and empty ones.
+    """
     store, is_malformed = StageStore(spark, output_dir), F.col("is_malformed")
     parsed = parse_lines(load_table(spark, data_dir, "csv_lines"))
     parsed = materialize(parsed.withColumn("line_text", F.when(is_malformed, F.col("line_text"))))

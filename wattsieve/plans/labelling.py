@@ -39,22 +39,38 @@ def run_training_table(store: StageStore) -> DataFrame:
 def chronic_meter_labels(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store weak labels: a meter is high-risk if it is in the top fifth by true anomaly days."""
+    """Store weak labels: a meter is high-risk if it is in the top fifth by true anomaly days.
+
+    This marks chronic trouble rather than a single odd day. Stores and returns ``meter_labels``,
+    one row per meter with a true anomaly day; ties at the threshold are high-risk too.
+    """
     return stages.run_labels(StageStore(spark, output_dir), _truth(spark, data_dir))
 
 
 def any_anomaly_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label each meter by whether it ever had a true anomaly, and show how unbalanced that is."""
+    """Label each meter by whether it ever had a true anomaly, and show how unbalanced that is.
+
+    Over years nearly every meter has one, which is why the re-ranker learns from the chronic label
+    instead. Returns one row per meter; the label is null if no day's truth is known.
+    """
     return labels.label_any_anomaly(_truth(spark, data_dir))
 
 
 def label_summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe the true anomaly days per meter, overall and for each weak label."""
+    """Describe the true anomaly days per meter, overall and for each weak label.
+
+    This shows how far apart the two classes lie. Returns a row each for "high_risk", "low_risk" and
+    "all", with exact quartiles.
+    """
     return labels.describe_labels(labels.label_chronic_meters(_truth(spark, data_dir)))
 
 
 def stratified_meter_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the labelled meters into training and test sets that keep the label balance."""
+    """Split the labelled meters into training and test sets that keep the label balance.
+
+    Exactly 30% of each label's meters, rounded up, are drawn for testing, repeatably. Splitting by
+    meter keeps a meter's days from leaking between the sets. Returns one row per labelled meter.
+    """
     labelled = labels.label_chronic_meters(_truth(spark, data_dir))
     return labels.stratified_split(labelled.select("meter_id", "label"))
 
@@ -62,5 +78,9 @@ def stratified_meter_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_label_training_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Join risk features to weak labels, as the training set of the re-ranker."""
+    """Join risk features to weak labels, as the training set of the re-ranker.
+
+    Stores and returns ``training_table``, one row per meter that has both. Raises
+    ``RepeatedMeterError`` if either side repeats a meter, as that would skew training silently.
+    """
     return run_training_table(store_risk_and_labels(spark, data_dir, output_dir))

@@ -47,7 +47,12 @@ def inspection_feedback_model(
     *,
     test_from: date = date(2024, 1, 1),
 ) -> DataFrame:
-    """Learn from crews' findings which recent reading patterns make an inspection worthwhile."""
+    """Learn from crews' findings which recent reading patterns make an inspection worthwhile.
+
+    A forest sees only what the meter had reported before each visit. It is trained on visits before
+    ``test_from``, and its ROC AUC on the later ones is reported. Stores and returns
+    ``inspection_feedback``, one row per inspection with a meter and a finding.
+    """
     inspections = load_table(spark, data_dir, "field_inspections")
     return _train_and_score(
         StageStore(spark, output_dir),
@@ -63,7 +68,12 @@ def inspection_feedback_model(
 def drift_continuation_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Predict, three readings into a shift in consumption, whether it will last another week."""
+    """Predict, three readings into a shift in consumption, whether it will last another week.
+
+    A shift that will fade needs no visit. A forest is trained on the earlier shifts, and its ROC
+    AUC on the latest quarter is reported. Stores and returns ``drift_continuation``, one row per
+    shift; the "open" ones are those whose outcome is still to come.
+    """
     return _train_and_score(
         StageStore(spark, output_dir),
         "drift_continuation",
@@ -76,5 +86,10 @@ def drift_continuation_model(
 
 
 def load_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group meters by their yearly shape, as peer groups where the customer type is unreliable."""
+    """Group meters by their yearly shape, as peer groups where the customer type is unreliable.
+
+    A shape is the meter's twelve monthly means divided by their average, so size plays no part.
+    Returns one row per meter with a whole year: its k-means cluster of four, and its distance from
+    that cluster's mean shape.
+    """
     return cluster_shapes(load_readings(spark, data_dir))

@@ -21,24 +21,41 @@ from wattsieve.sources.tables import load_readings, load_table, table_path
 def meter_risk_stage(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the incidents, then turn them into stored risk features and the rule-based score."""
+    """Store the incidents, then turn them into stored risk features and the rule-based score.
+
+    The score is 0.6 times the percentile of the meter's strongest rolling score, plus 0.3 times
+    that of its strongest STL score, plus 0.1 times ln(1 + incident days), so every rank can be
+    explained. Stores and returns ``meter_risk``, one row per meter with an incident.
+    """
     store = StageStore(spark, output_dir)
     store.write("incidents", shortcuts.all_incidents(spark, data_dir))
     return stages.run_meter_risk(store, RunSettings())
 
 
 def quick_meter_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all meters between full runs, with the seasonal median score in place of STL."""
+    """Rank all meters between full runs, with the seasonal median score in place of STL.
+
+    Candidates, incidents and risk follow the rules of the full run, but no decomposition is fitted
+    and no stage is stored. Returns one row per meter with an incident.
+    """
     return quick_ranking(load_readings(spark, data_dir))
 
 
 def approx_risk_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score risk for very many meters with estimated percentiles in place of two full rankings."""
+    """Score risk for very many meters with estimated percentiles in place of two full rankings.
+
+    Returns the meters of ``quick_meter_ranking`` without a rank. Their percentiles are off by less
+    than 0.004 and never put two meters in the wrong order.
+    """
     return approximate_quick_risk(load_readings(spark, data_dir)).drop("num_incidents")
 
 
 def yearly_risk_rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank every past year on its own, to tell chronically risky meters from one-off ones."""
+    """Rank every past year on its own, to tell chronically risky meters from one-off ones.
+
+    Each year gets the quick ranking of its own readings, so later data never changes it. Returns
+    one row per year and ranked meter, with the meter's rank in the year before.
+    """
     return yearly_rankings(load_readings(spark, data_dir)).select(
         "reading_year", "meter_id", "final_risk_score", "inspection_rank", "previous_rank"
     )
@@ -47,7 +64,11 @@ def yearly_risk_rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def inspection_case_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the 30 riskiest meters, each with the parts of its score and its incidents."""
+    """Store the 30 riskiest meters, each with the parts of its score and its incidents.
+
+    A crew can see from its row why a meter was chosen and which dates to ask about. Stores and
+    returns ``inspection_list``, with region and customer type from the register.
+    """
     incidents = materialize(shortcuts.all_incidents(spark, data_dir))
     profiles = load_table(spark, data_dir, "meter_profiles")
     cases = dispatch.case_files(meter_risk(incidents), incidents, profiles)
@@ -57,7 +78,11 @@ def inspection_case_files(
 def regional_inspection_lists(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store each region's ten riskiest meters, in a partition that its crew can read alone."""
+    """Store each region's ten riskiest meters, in a partition that its crew can read alone.
+
+    Meters are scored together by the quick ranking, so scores compare across regions. Stores and
+    returns ``regional_lists``; meters that the register lacks go under "unassigned".
+    """
     store, profiles = StageStore(spark, output_dir), load_table(spark, data_dir, "meter_profiles")
     lists = dispatch.regional_lists(quick_meter_ranking(spark, data_dir), profiles)
     # A partition name can't tell an empty id from a missing one, so the rows keep their own copy.
@@ -68,7 +93,12 @@ def regional_inspection_lists(
 def geographic_risk_clusters(
     spark: SparkSession, data_dir: str, *, risky_share: float = 0.2
 ) -> DataFrame:
-    """Divide the riskiest fifth of the ranked meters into areas that one crew can cover."""
+    """Divide the riskiest fifth of the ranked meters into areas that one crew can cover.
+
+    An area holds at most twelve meters of one region. It is a compact tile if the register has
+    ``latitude`` and ``longitude``; otherwise the region is all that is known of the place, and its
+    meters are grouped by urgency. Returns one row per risky meter.
+    """
     ranking = materialize(quick_meter_ranking(spark, data_dir))
     risky = ranking.where(F.col("inspection_rank") <= math.ceil(ranking.count() * risky_share))
     # The register is read as it is, since it may have positions beyond the declared columns.

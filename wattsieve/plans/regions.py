@@ -11,15 +11,29 @@ from wattsieve.sources.tables import load_readings
 
 
 def regional_peer_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find days on which a meter departs from the other meters of its region."""
+    """Find days on which a meter departs from the other meters of its region.
+
+    Neighbours share weather and outages, so what sets a meter apart from them is its own. Each
+    reading is divided by its meter's median and compared with the region's others of that day.
+    Returns the readings with five or more peers and a robust z-score beyond 3.5.
+    """
     return peer_outliers(load_readings(spark, data_dir, "region_id"))
 
 
 def region_wide_anomaly_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find days on which much of a region is flagged at once: outages and data faults."""
+    """Find days on which much of a region is flagged at once: outages and data faults.
+
+    No crew needs to visit single meters for these. Returns one row per region and day on which the
+    rolling detector flags at least three meters and a quarter of those that reported.
+    """
     return region_wide_days(rolling_zscore(load_readings(spark, data_dir, "region_id")))
 
 
 def linked_meter_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the meters that keep being flagged on the same days, to inspect them together."""
+    """Group the meters that keep being flagged on the same days, to inspect them together.
+
+    Two meters are linked if the rolling detector flags both in the same region on six or more days,
+    and chains of links form a group. Returns one row per linked meter; a group is named after its
+    smallest id.
+    """
     return linked_groups(rolling_zscore(load_readings(spark, data_dir, "region_id")))

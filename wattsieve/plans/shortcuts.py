@@ -19,12 +19,15 @@ def scored_days(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
 
 
 def hybrid_days(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
+    """``scored_days`` with ``hybrid_candidate`` and the threshold behind it."""
     return hybrid_flags(scored_days(spark, data_dir, *keep))
 
 
 def all_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The incidents that a full run would store."""
     return cluster_incidents(hybrid_days(spark, data_dir))
 
 
 def all_meter_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The risk features that a full run would store."""
     return meter_risk(all_incidents(spark, data_dir))

@@ -19,10 +19,12 @@ def count_by(rows: DataFrame, column: str) -> dict:
 
 
 def run_rolling(store: StageStore, readings: DataFrame, settings: RunSettings) -> DataFrame:
+    """Store ``rolling``: the readings with their rolling score and flag."""
     return store.write("rolling", rolling_zscore(readings, settings.rolling))
 
 
 def run_stl(store: StageStore, readings: DataFrame, settings: RunSettings) -> DataFrame:
+    """Store ``stl``, the readings with their residual scores, and report the unfitted meters."""
     scored = store.write("stl", stl_residual_detector(readings, settings.stl))
     failures = store.write("stl_failed_fits", failed_fits(scored))
     store.report("stl", {"meters_not_fitted": count_by(failures, "stl_error")})
@@ -41,6 +43,7 @@ def run_detectors(store: StageStore, readings: DataFrame, settings: RunSettings)
 
 
 def store_hybrid(store: StageStore, flagged: DataFrame) -> DataFrame:
+    """Store flagged days as ``hybrid``, and report the candidate days and meters."""
     flagged = store.write("hybrid", flagged)
     store.report("hybrid", hybrid.candidate_summary(flagged).first().asDict())
     return flagged
@@ -64,6 +67,7 @@ def run_hybrid(
 
 
 def run_incidents(store: StageStore, settings: RunSettings) -> DataFrame:
+    """Store ``incidents`` from the stored candidate days, and report their number and length."""
     flagged = store.read("hybrid", incidents.HYBRID_COLUMNS)
     clustered = store.write("incidents", incidents.cluster_incidents(flagged, settings.gap_days))
     store.report("incidents", incidents.summarise_incidents(clustered).first().asDict())
@@ -71,16 +75,19 @@ def run_incidents(store: StageStore, settings: RunSettings) -> DataFrame:
 
 
 def run_meter_risk(store: StageStore, settings: RunSettings) -> DataFrame:
+    """Store ``meter_risk``: the features and score of each meter with a stored incident."""
     clustered = store.read("incidents", risk.INCIDENT_COLUMNS)
     return store.write("meter_risk", risk.meter_risk(clustered, settings.weights))
 
 
 def run_ranking(store: StageStore) -> DataFrame:
+    """Store ``ranking``: the stored risk table with each meter's ``inspection_rank``."""
     scored = store.read("meter_risk", ["meter_id", "final_risk_score"])
     return store.write("ranking", risk.rank_for_inspection(scored))
 
 
 def run_labels(store: StageStore, readings: DataFrame) -> DataFrame:
+    """Store ``meter_labels``, and report the threshold and the count of each label."""
     labelled = store.write("meter_labels", labels.label_chronic_meters(readings))
     threshold, high, low = labelled.agg(
         F.first("label_threshold"), F.count_if("label"), F.count_if(~F.col("label"))

@@ -84,6 +84,7 @@ class StlSettings:
 
     @property
     def needed_readings(self) -> int:
+        """The fewest readings with which a meter is decomposed."""
         return max(4 * self.period, 30) if self.min_readings is None else self.min_readings
 
 

@@ -20,11 +20,13 @@ def locate(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at ``path``."""
     file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file."""
     file_system, location = locate(spark, path)
     return file_system.isFile(location)
 
@@ -57,6 +59,7 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make ``text`` the content of a small file, creating its folders as needed."""
     file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:

@@ -31,6 +31,7 @@ class StageStore:
         self.folder = str(folder).rstrip("/") if folder else scratch_path(spark, "output")
 
     def path(self, name: str) -> str:
+        """Where the table or file of that name lies."""
         return f"{self.folder}/{name}"
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -64,6 +65,7 @@ class StageStore:
         files.write_text(self.spark, self.path(f"reports/{name}.json"), text)
 
     def saved_report(self, name: str) -> dict:
+        """The figures of an earlier ``report``; none if there was no such report."""
         return self._read_json(f"reports/{name}.json")
 
     def _load(self, name: str, schema: StructType) -> DataFrame:

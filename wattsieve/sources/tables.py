@@ -42,6 +42,7 @@ SCHEMAS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps the table of that name."""
     return f"{data_dir}/{name}.parquet"
 
 

@@ -22,10 +22,12 @@ QUARANTINED = "file_path string, line_no bigint, line_text string, reject_reason
 
 
 def accepted_log(store: StageStore) -> BatchLog:
+    """The usable rows of all files loaded so far."""
     return BatchLog(store.spark, store.path("dropped_readings"), ACCEPTED)
 
 
 def quarantine_log(store: StageStore) -> BatchLog:
+    """Their other lines, as they were written and with the reason for setting them aside."""
     return BatchLog(store.spark, store.path("dropped_quarantine"), QUARANTINED)
 
 

@@ -26,6 +26,7 @@ NOT_YET = date(9999, 12, 1)
 
 
 def count_table(store: StageStore) -> StoredTable:
+    """The counts of messages and faults, one row per day of arrival."""
     return StoredTable(store.spark, store.path("feed_quality"), DAILY_COUNTS)
 
 
@@ -98,7 +99,11 @@ def start_silent_meters(
 def stream_validation_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Bring the daily counts of faulty and late messages up to date with the feed."""
+    """Bring the daily counts of faulty and late messages up to date with the feed.
+
+    A jump in these counts shows a broken sender before its readings are missed. Keeps and returns
+    ``feed_quality``, one row per UTC day of arrival; late means over a week after the reading.
+    """
     store = StageStore(spark, output_dir)
     start_validation_counts(feed_stream(spark, data_dir), store).awaitTermination()
     return count_table(store).read()

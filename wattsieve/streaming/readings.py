@@ -34,6 +34,7 @@ REGION_LOAD = """
 
 
 def readings_table(store: StageStore, job: str = "ingest") -> MonthlyTable:
+    """The message that counts at present for each meter and day."""
     return MonthlyTable(store.spark, store.path(f"{job}_readings"), READINGS)
 
 
@@ -48,6 +49,7 @@ def stuck_table(store: StageStore) -> MonthlyTable:
 
 
 def region_load_table(store: StageStore) -> MonthlyTable:
+    """Consumption and reporting coverage, one row per region and day."""
     return MonthlyTable(store.spark, store.path("region_daily_load"), REGION_LOAD)
 
 
@@ -151,7 +153,11 @@ def start_region_load(
 def stream_ingest_readings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Bring the readings table up to date with a feed of repeated, corrected and late messages."""
+    """Bring the readings table up to date with a feed of repeated, corrected and late messages.
+
+    The latest usable message of a meter and day counts, however late it comes, and unusable ones go
+    to ``ingest_quarantine``. Keeps and returns ``ingest_readings``, one row per meter and day.
+    """
     store = StageStore(spark, output_dir)
     start_ingest(feed_stream(spark, data_dir), store).awaitTermination()
     return readings_table(store).read()
@@ -160,7 +166,11 @@ def stream_ingest_readings(
 def stream_rolling_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Bring the table of rolling z-score alerts up to date with the feed."""
+    """Bring the table of rolling z-score alerts up to date with the feed.
+
+    Only the days whose window a batch has changed are scored again, which may also withdraw an
+    alert. Keeps and returns ``rolling_alerts``, one row per reading with a score above 3.
+    """
     store = StageStore(spark, output_dir)
     start_rolling_alerts(feed_stream(spark, data_dir), store).awaitTermination()
     return alert_table(store).read()
@@ -169,7 +179,11 @@ def stream_rolling_alerts(
 def stream_stuck_meters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Bring the table of periods in which a meter repeated one value up to date with the feed."""
+    """Bring the table of periods in which a meter repeated one value up to date with the feed.
+
+    A period is reported from its 14th equal reading on, while it is still open. Late and corrected
+    readings may extend, join or split periods. Keeps and returns ``stuck_periods``.
+    """
     store = StageStore(spark, output_dir)
     start_stuck_meters(feed_stream(spark, data_dir), store).awaitTermination()
     return stuck_table(store).read()
@@ -178,7 +192,11 @@ def stream_stuck_meters(
 def stream_region_daily_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Bring each region's daily consumption and reporting coverage up to date with the feed."""
+    """Bring each region's daily consumption and reporting coverage up to date with the feed.
+
+    A correction replaces the earlier value in the total. Keeps and returns ``region_daily_load``,
+    in which ``coverage`` is the share of the region's registered meters that reported that day.
+    """
     store, profiles = StageStore(spark, output_dir), load_table(spark, data_dir, "meter_profiles")
     start_region_load(feed_stream(spark, data_dir), profiles, store).awaitTermination()
     return region_load_table(store).read()
