@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from tests import plain_run
-from tests.support import assert_same_rows, day, saved_report, tuples
+from tests.support import assert_same_rows, day, saved_report, tuples, write_tables
 from wattsieve.catalog import JOBS
 from wattsieve.cli import main
 from wattsieve.errors import UnsafeOutputError
@@ -142,6 +142,15 @@ def test_any_job_can_be_listed_and_run_by_name(spark, sample, tmp_path, capsys):
         assert StageStore(spark, tmp_path).read(f"results/{name}").count() > 0
 
 
+def test_tuning_options_reach_a_job_or_are_refused(spark, tmp_path):
+    rows = made_up_readings().rename(columns={"date": "reading_date"}).to_dict("records")
+    folders = [write_tables(tmp_path / "data", consumption_daily=rows), str(tmp_path / "out")]
+    assert main(["job", "meter_risk_stage", *folders, "--period", "7"]) == 0
+    risk = StageStore(spark, tmp_path / "out").read("meter_risk")
+    assert_ranks_like_the_plain_run(risk, made_up_readings())
+    assert main(["job", "upload_preview", *folders, "--period", "7"]) == 1
+
+
 def test_a_strict_checking_job_exits_with_1(spark, awkward, tmp_path, capsys):
     assert main(["job", "strict_schema_check", awkward, str(tmp_path), "--strict"]) == 1
     assert "break the strict schema" in capsys.readouterr().err

@@ -17,11 +17,14 @@ from tests.support import (
     tuples,
 )
 from wattsieve import errors
+from wattsieve.functions import dates
+from wattsieve.functions.frames import concurrently
 from wattsieve.operators.rolling import rolling_zscore
 from wattsieve.plans import history, history_sql, intake, intake_sql
 from wattsieve.sources.csv_files import parse_lines, read_csv_folder
+from wattsieve.sources.files import exists
 from wattsieve.sources.readings import read_readings, write_readings
-from wattsieve.sources.scratch import materialize, shared_folder
+from wattsieve.sources.scratch import materialize, shared_folder, temporary_tables
 from wattsieve.sources.stages import StageStore
 from wattsieve.sources.stored import BatchLog, MonthlyTable, StoredTable
 from wattsieve.sources.tables import READING_KEY, load_table
@@ -32,6 +35,17 @@ def test_scratch_tables_lie_in_the_folder_that_the_session_names(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
 
 
+def test_a_block_removes_its_own_scratch_tables_and_no_others(spark):
+    rows = frame(spark, series("M", [1, 2]))
+    before = materialize(rows)
+    with temporary_tables(spark):
+        inside = [materialize(rows), *concurrently(spark, lambda: materialize(rows))]
+        made = [file for table in inside for file in table.inputFiles()]
+        assert made and all(exists(spark, file) for file in made)
+    assert not any(exists(spark, file) for file in made)
+    assert tuples(before) == series("M", [1, 2])
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(errors.NoSharedFolderError):
@@ -123,6 +137,30 @@ def test_an_interrupted_copy_is_finished_by_the_next_reader(spark, tmp_path, kin
     assert tuples(reopened.read()) == series("M", [1, 2, 3]) + series("N", [4])
 
 
+def test_a_month_can_lose_its_last_row_even_across_a_stop_and_fill_again(spark, tmp_path):
+    table = MonthlyTable(spark, tmp_path / "table", READINGS)
+    table.replace(frame(spark, series("M", [1, 2], [1, 40])))
+    withdrawal = frame(spark, [("M", day(40), 2.0, False)], f"{READINGS}, stays boolean")
+
+    def stop(*_arguments):
+        raise InterruptedError
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(MonthlyTable, "_copy_in", stop)
+        table.upsert(withdrawal, READING_KEY, keep="stays")
+    assert tuples(table.read()) == series("M", [1])
+    table.upsert(frame(spark, series("M", [3], [41])), READING_KEY)
+    assert tuples(table.read()) == series("M", [1, 3], [1, 41])
+
+
+@pytest.mark.parametrize(("most_listed", "kept"), [(3, [2, 4, 6]), (2, [2, 3, 4, 5, 6])])
+def test_a_date_filter_lists_few_dates_and_spans_many(spark, monkeypatch, most_listed, kept):
+    monkeypatch.setattr(dates, "MAX_LISTED_DATES", most_listed)
+    wanted = frame(spark, [*series("M", [0] * 4, [2, 4, 4, 6]), ("M", None, 0.0)])
+    found = frame(spark, series("N", range(8))).where(dates.on_dates_of(wanted))
+    assert tuples(found, "reading_date") == [(day(n),) for n in kept]
+
+
 def test_a_replayed_batch_replaces_its_own_rows(spark, tmp_path):
     log = BatchLog(spark, tmp_path / "log", READINGS)
     for batch_id, meter_id in [(0, "a"), (1, "b"), (1, "b")]:

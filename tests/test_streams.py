@@ -1,5 +1,7 @@
 """Batch boundaries, arrival order, stops and replays don't change what the streams store."""
 
+from pathlib import Path
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +11,7 @@ from tests.awkward_tables import awkward_tables, instant
 from tests.support import arrow_table, assert_matches_sql, day, tuples
 from wattsieve.sources.stages import StageStore
 from wattsieve.sources.stored import BatchLog, StoredTable
-from wattsieve.sources.tables import SCHEMAS
+from wattsieve.sources.tables import SCHEMAS, load_table
 from wattsieve.streaming import (
     drop_folder,
     incidents,
@@ -104,6 +106,46 @@ def test_one_query_works_through_several_batches_and_quarantines_each_once(spark
     assert tuples(quarantine, "reject_reason") == [("bad_number",), ("negative_value",)]
 
 
+def test_several_followers_share_one_query_and_leave_no_scratch_tables(spark, awkward, tmp_path):
+    store, scratch = StageStore(spark, tmp_path), Path(spark.conf.get("spark.checkpoint.dir"))
+    followers = [
+        readings.follow_alerts(store),
+        readings.follow_stuck_meters(store),
+        readings.follow_region_load(store, load_table(spark, awkward, "meter_profiles")),
+    ]
+    earlier_tables = set(scratch.glob("*/table-*"))
+    messages = feed_stream(spark, awkward)
+    readings.start_ingest(messages, store, followers=followers).awaitTermination()
+    assert set(scratch.glob("*/table-*")) == earlier_tables
+    for table, sql in (
+        (readings.alert_table, readings_sql.ROLLING_ALERTS),
+        (readings.stuck_table, readings_sql.STUCK_PERIODS),
+        (readings.region_load_table, readings_sql.REGION_DAILY_LOAD),
+    ):
+        assert assert_matches_sql(table(store).read().drop("broken_on"), sql, awkward) > 0
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (readings.stream_rolling_alerts, "rolling_alerts"),
+        (readings.stream_stuck_meters, "stuck_periods"),
+        (incidents.stream_incident_sessions, "live_incidents"),
+        (quality.stream_silent_meters, "sending_spells"),
+    ],
+)
+def test_a_batch_leaves_the_months_that_it_cannot_reach_untouched(spark, tmp_path, job, table):
+    feed = Feed(tmp_path)
+    # January holds a stuck period, a silence and a spike.
+    feed.send({**dict.fromkeys(range(1, 16), 10), 25: 50})
+    feed.run(spark, job)
+    january = Path(feed.out) / table / "month=2024-01-01"
+    written = set(january.glob("*.parquet"))
+    feed.send({**dict.fromkeys(range(70, 85), 11), 85: 60})
+    assert assert_matches_sql(feed.run(spark, job), STREAMS[job], feed.data_dir) == 2
+    assert written and set(january.glob("*.parquet")) == written
+
+
 def test_a_correction_withdraws_an_alert_and_an_old_window_still_raises_one(spark, tmp_path):
     feed = Feed(tmp_path)
 
@@ -141,6 +183,14 @@ def test_a_late_reading_joins_two_incidents(spark, tmp_path):
     assert incidents_after({1: 31, 3: 0, 8: 10}) == [(day(1), 3), (day(8), 1)]
 
 
+def test_an_incident_that_grows_into_the_next_month_is_stored_once(spark, tmp_path):
+    feed = Feed(tmp_path)
+    for readings_sent in ({31: 30}, {33: 30}):
+        feed.send(readings_sent)
+        found = feed.run(spark, incidents.stream_incident_sessions)
+    assert tuples(found, "start_date", "end_date", "duration_days") == [(day(31), day(33), 2)]
+
+
 def test_a_silence_shows_before_the_meter_speaks_again(spark, tmp_path):
     feed = Feed(tmp_path)
 

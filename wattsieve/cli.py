@@ -119,8 +119,11 @@ def _adopt(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> None:
     job, store = JOBS[options.name], StageStore(spark, options.output)
-    offered = {"output_dir": options.output, "strict": options.strict}
+    settings = _settings(options)
+    offered = {"output_dir": options.output, "settings": settings, "strict": options.strict}
     taken = {name: offered[name] for name in inspect.signature(job).parameters if name in offered}
+    if "settings" not in taken and settings != RunSettings():
+        raise WattsieveError(f"{options.name} takes no tuning options")
     result = job(spark, options.data_dir, **taken)
     _preview(store.write(f"results/{options.name}", result), options.rows)
 
@@ -191,7 +194,7 @@ def _parser() -> argparse.ArgumentParser:
     command("show", _show, "print the first rows of a stage table", "output", "table")
     command("load-folder", _load_folder, "load newly landed CSV files", "folder", "output")
     command("adopt", _adopt, "take over a stage table", "file", "output", choices=ADOPTABLE)
-    job = command("job", _job, "run a job by name", "data_dir", "output", choices=JOBS)
+    job = command("job", _job, "run a job by name", "data_dir", "output", choices=JOBS, tuned=True)
     job.add_argument("--strict", action="store_true", help="exit with 1 if a checking job objects")
     jobs = commands.add_parser("jobs", help="list the jobs, or explain one")
     jobs.add_argument("name", nargs="?", choices=list(JOBS), metavar="NAME")

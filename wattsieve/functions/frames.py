@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import reduce
 
 from pyspark import inheritable_thread_target
@@ -65,6 +66,7 @@ def side_by_side(parts: Sequence[DataFrame], by: Sequence[str] = ()) -> DataFram
 
 def concurrently(spark: SparkSession, *steps: Callable) -> list:
     """Run independent steps at once, so that they share idle cores; return their results."""
+    targets = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, target) for target in targets]
         return [step.result() for step in running]

@@ -14,7 +14,13 @@ from wattsieve.functions.parsing import parse_date, parse_flag, parse_number
 from wattsieve.functions.quantiles import group_quantiles
 from wattsieve.functions.ranking import smallest_values, top_per_group, with_places
 from wattsieve.functions.runs import with_run_numbers
-from wattsieve.functions.skew import block_of, join_in_blocks, max_group_rows, split_large_groups
+from wattsieve.functions.skew import (
+    block_of,
+    join_in_blocks,
+    max_broadcast_rows,
+    max_group_rows,
+    split_large_groups,
+)
 from wattsieve.operators import validation
 from wattsieve.operators.validation import EXAMPLES
 from wattsieve.settings import GateSettings
@@ -209,6 +215,9 @@ def rejected_rows(upload_rows: DataFrame, accepted: DataFrame) -> DataFrame:
 def readings_of_uploads(uploads: DataFrame, upload_rows: DataFrame) -> DataFrame:
     """The dated readings of some uploads, each with the upload's id and time."""
     times = uploads.select(*UPLOAD, "uploaded_at")
-    rows = join_in_blocks(upload_rows, times, UPLOAD, block_of("row_no"))
+    if times.count() <= max_broadcast_rows(times.sparkSession):
+        rows = upload_rows.join(F.broadcast(times), UPLOAD)
+    else:
+        rows = join_in_blocks(upload_rows, times, UPLOAD, block_of("row_no"))
     dated = with_parsed_cells(rows).where(F.col("reading_date").isNotNull())
     return dated.select(*READING_KEY, "consumption_kwh", *UPLOAD, "uploaded_at")

@@ -2,4 +2,5 @@
 
 A job takes ``(spark, data_dir)`` and returns a DataFrame. Jobs that store tables or reports also
 take ``output_dir``; without it they write to scratch space that lasts as long as the application.
+Jobs that rest on the gate or the detectors take ``settings``; their docstrings give the defaults.
 """

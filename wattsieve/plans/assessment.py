@@ -14,6 +14,7 @@ from wattsieve.operators.rolling import rolling_zscore
 from wattsieve.operators.stl import stl_residual_detector
 from wattsieve.plans import shortcuts
 from wattsieve.plans.labelling import risk_label_training_table
+from wattsieve.settings import RunSettings
 from wattsieve.sources.scratch import materialize
 from wattsieve.sources.stages import StageStore
 from wattsieve.sources.tables import READING_KEY, load_readings, load_table
@@ -40,40 +41,51 @@ def evaluate_stored_detectors(store: StageStore) -> DataFrame:
     return rolling.union(stl)
 
 
-def stl_detector_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+def stl_detector_evaluation(
+    spark: SparkSession, data_dir: str, *, settings: RunSettings = RunSettings()
+) -> DataFrame:
     """Measure the STL detector: confusion counts, precision, recall and precision at the top.
 
     Returns one row over all days whose truth is known; unscored days count as not flagged.
     Precision among the 100 and 500 highest scores shows whether the strongest alerts deserve trust.
     """
-    return _quality_of("stl", stl_residual_detector(load_readings(spark, data_dir, TRUTH)))
+    readings = load_readings(spark, data_dir, TRUTH)
+    return _quality_of("stl", stl_residual_detector(readings, settings.stl))
 
 
-def rolling_detector_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_detector_evaluation(
+    spark: SparkSession, data_dir: str, *, settings: RunSettings = RunSettings()
+) -> DataFrame:
     """Measure the rolling detector by the same figures as the STL detector.
 
     Returns one row over all days whose truth is known, to set beside ``stl_detector_evaluation``.
     """
-    return _quality_of("rolling", rolling_zscore(load_readings(spark, data_dir, TRUTH)))
+    readings = load_readings(spark, data_dir, TRUTH)
+    return _quality_of("rolling", rolling_zscore(readings, settings.rolling))
 
 
-def detector_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def detector_comparison(
+    spark: SparkSession, data_dir: str, *, settings: RunSettings = RunSettings()
+) -> DataFrame:
     """Compare the rolling, STL and hybrid detectors for each customer type.
 
     A detector that suits households may fail on factories. Returns confusion counts, precision and
     recall per detector and type, over the days whose truth is known.
     """
-    days = shortcuts.hybrid_days(spark, data_dir, TRUTH, "customer_type", "stl_predicted_anomaly")
-    return evaluation.compare_detectors(days)
+    needed = (TRUTH, "customer_type", "stl_predicted_anomaly")
+    return evaluation.compare_detectors(shortcuts.hybrid_days(spark, data_dir, settings, *needed))
 
 
-def day_score_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+def day_score_roc_auc(
+    spark: SparkSession, data_dir: str, *, settings: RunSettings = RunSettings()
+) -> DataFrame:
     """Measure by exact ROC AUC how well the two cheap day scores separate true anomalies.
 
     The measure depends on no threshold. Returns a row each for the rolling and the seasonal median
     score, over the days that have both a score and a known truth.
     """
-    scored = rolling_zscore(score_against_monthly_median(load_readings(spark, data_dir, TRUTH)))
+    readings = load_readings(spark, data_dir, TRUTH)
+    scored = rolling_zscore(score_against_monthly_median(readings), settings.rolling)
     scores = {
         "rolling": F.round("anomaly_score", 6),
         "seasonal_median": F.round("seasonal_score", 6),
@@ -92,13 +104,16 @@ def rolling_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def hybrid_quantile_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def hybrid_quantile_sensitivity(
+    spark: SparkSession, data_dir: str, *, settings: RunSettings = RunSettings()
+) -> DataFrame:
     """Show how alert volume, precision and recall change with the global STL quantile.
 
     Returns one row for each of six quantiles from 0.90 to 0.999, from which to pick the one whose
     volume the crews can handle.
     """
-    return evaluation.sweep_hybrid_quantile(shortcuts.scored_days(spark, data_dir, TRUTH)).select(
+    scored = shortcuts.scored_days(spark, data_dir, settings, TRUTH)
+    return evaluation.sweep_hybrid_quantile(scored).select(
         "quantile_permille",
         "stl_global_threshold",
         "hybrid_days",
@@ -108,32 +123,39 @@ def hybrid_quantile_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def incident_gap_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def incident_gap_sensitivity(
+    spark: SparkSession, data_dir: str, *, settings: RunSettings = RunSettings()
+) -> DataFrame:
     """Show how incident counts and durations change with the clustering gap.
 
     Returns one row for each gap from 0 to 7 days. Where the figures hardly change, the choice of
     gap is safe.
     """
-    return gap_sensitivity(shortcuts.hybrid_days(spark, data_dir))
+    return gap_sensitivity(shortcuts.hybrid_days(spark, data_dir, settings))
 
 
-def true_episode_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+def true_episode_detection(
+    spark: SparkSession, data_dir: str, *, settings: RunSettings = RunSettings()
+) -> DataFrame:
     """Judge detection by events: which true anomaly episodes raised an incident, and how late.
 
     A two-week drift needs to be noticed only once, which recall by days hides. Returns one row per
     chain of true anomaly days, with the incidents that overlap it and the delay of the first.
     """
     readings = load_readings(spark, data_dir, TRUTH)
-    return evaluation.match_episodes(readings, shortcuts.all_incidents(spark, data_dir))
+    incidents = shortcuts.all_incidents(spark, data_dir, settings)
+    return evaluation.match_episodes(readings, incidents, settings.gap_days)
 
 
-def inspection_gain_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def inspection_gain_curve(
+    spark: SparkSession, data_dir: str, *, settings: RunSettings = RunSettings()
+) -> DataFrame:
     """Show the precision and recall of the rule-based ranking at every inspection capacity.
 
     Returns one row per number of visits. ``lift`` is how many times more high-risk meters those
     visits find than random ones would.
     """
-    training = risk_label_training_table(spark, data_dir)
+    training = risk_label_training_table(spark, data_dir, settings=settings)
     return evaluation.gain_curve(training.select("meter_id", "final_risk_score", "label"))
 
 

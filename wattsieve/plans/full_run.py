@@ -16,6 +16,7 @@ from wattsieve.plans import stages
 from wattsieve.settings import RunSettings
 from wattsieve.sources.files import require_apart
 from wattsieve.sources.readings import describe_files, open_for_many_passes, typed_readings
+from wattsieve.sources.scratch import temporary_tables
 from wattsieve.sources.stages import StageStore
 from wattsieve.sources.tables import table_path
 
@@ -123,16 +124,23 @@ def rank_meters(
     If the gate blocks, only its report is written. With ``resume``, a stage is skipped if its
     table is finished and was made from the same files and parameters.
     """
-    return run_stages(StageStore(spark, output_dir), input_path, settings, resume=resume)
+    store = StageStore(spark, output_dir)
+    with temporary_tables(spark):
+        return run_stages(store, input_path, settings, resume=resume)
 
 
 def rank_meters_end_to_end(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: RunSettings = RunSettings(),
 ) -> DataFrame:
     """Validate the stored readings, detect anomalies, cluster incidents and rank the meters.
 
-    This is ``rank_meters`` with default settings on ``consumption_daily``. Returns one row per
-    meter with an incident: its risk features and its ``inspection_rank``, from 1 for the riskiest.
-    Returns no rows if the gate blocks, as scores on such data would mislead.
+    This is ``rank_meters`` on ``consumption_daily``. Returns one row per meter with an incident:
+    its risk features and its ``inspection_rank``, from 1 for the riskiest. Returns no rows if the
+    gate blocks, as scores on such data would mislead.
     """
-    return rank_meters(spark, table_path(data_dir, "consumption_daily"), output_dir).ranking
+    input_path = table_path(data_dir, "consumption_daily")
+    return rank_meters(spark, input_path, output_dir, settings).ranking

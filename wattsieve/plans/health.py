@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wattsieve.operators import profiling
 from wattsieve.operators.synthetic import monthly_shortfall
 from wattsieve.operators.validation import dataset_report, flatten_reports
+from wattsieve.settings import RunSettings
 from wattsieve.sources.readings import open_readings
 from wattsieve.sources.tables import load_readings, load_table, table_path
 
@@ -19,44 +20,52 @@ def stored_readings_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.profile_dataset(spark.read.parquet(table_path(data_dir, "consumption_daily")))
 
 
-def validate_stored_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_stored_readings(
+    spark: SparkSession, data_dir: str, *, settings: RunSettings = RunSettings()
+) -> DataFrame:
     """Put the whole store through the acceptance gate as one dataset, without scoring it.
 
     Returns one row with the verdict, the warnings and the summary, which tells cheaply whether a
     full run would start.
     """
     raw = open_readings(spark, table_path(data_dir, "consumption_daily"))
-    return flatten_reports(dataset_report(raw))
+    return flatten_reports(dataset_report(raw, settings.gate))
 
 
-def meter_history_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def meter_history_coverage(
+    spark: SparkSession, data_dir: str, *, settings: RunSettings = RunSettings()
+) -> DataFrame:
     """Measure how long and how complete each meter's stored history is.
 
     Returns one row per meter. ``is_short`` (under 30 dates) names the meters that would block a
     run, and ``is_sparse`` (over half the days missing) those whose scores deserve less trust.
     """
-    return profiling.history_coverage(load_readings(spark, data_dir))
+    return profiling.history_coverage(load_readings(spark, data_dir), settings.gate)
 
 
-def longest_flatline_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def longest_flatline_runs(
+    spark: SparkSession, data_dir: str, *, settings: RunSettings = RunSettings()
+) -> DataFrame:
     """Find each meter's longest run of identical readings, the sign of a stuck meter.
 
     Returns one row per meter, with the earliest of its longest runs. Missing days don't break a
     run, and ``is_flatline`` is set from 14 readings on.
     """
-    return profiling.longest_flat_runs(load_readings(spark, data_dir)).select(
+    return profiling.longest_flat_runs(load_readings(spark, data_dir), settings.gate).select(
         "meter_id", "run_length", "run_start", "run_end", "run_kwh", "is_flatline"
     )
 
 
-def unit_scale_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def unit_scale_check(
+    spark: SparkSession, data_dir: str, *, settings: RunSettings = RunSettings()
+) -> DataFrame:
     """Spot readings in the wrong unit from quantiles, per meter and for the whole store.
 
     A single meter that reports Wh hardly moves the overall figures that the gate looks at. Returns
     one row per meter: ``too_high`` if its 99th percentile is above 100,000 and ``too_low`` if its
     median is below 0.01.
     """
-    return profiling.check_unit_scale(load_readings(spark, data_dir))
+    return profiling.check_unit_scale(load_readings(spark, data_dir), settings.gate)
 
 
 def calendar_filled_series(spark: SparkSession, data_dir: str) -> DataFrame:

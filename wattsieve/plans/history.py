@@ -10,7 +10,7 @@ from wattsieve.functions.frames import concurrently
 from wattsieve.operators import feed
 from wattsieve.operators.quick_ranking import quick_ranking, rank_movements
 from wattsieve.operators.rolling import rolling_zscore
-from wattsieve.settings import GateSettings
+from wattsieve.settings import RunSettings
 from wattsieve.sources.scratch import materialize
 from wattsieve.sources.stages import StageStore
 from wattsieve.sources.stored import MonthlyTable
@@ -88,7 +88,11 @@ def incremental_rolling_rescore(
 
 
 def refresh_ranking_from_feed(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: RunSettings = RunSettings(),
 ) -> DataFrame:
     """Go from raw feed to a refreshed, stored ranking, and show how each meter moved.
 
@@ -96,12 +100,13 @@ def refresh_ranking_from_feed(
     ``held_back_meters`` instead of blocking the refresh. Stores the new ``quick_ranking``, and
     returns one row per meter of either ranking.
     """
-    store, min_readings = StageStore(spark, output_dir), GateSettings().min_days
+    store, min_readings = StageStore(spark, output_dir), settings.gate.min_days
     history = load_readings(spark, data_dir)
 
     def rank_established(readings):
         counted = readings.withColumn("readings", F.count("*").over(Window.partitionBy("meter_id")))
-        return quick_ranking(counted.where(F.col("readings") >= min_readings).drop("readings"))
+        established = counted.where(F.col("readings") >= min_readings).drop("readings")
+        return quick_ranking(established, settings)
 
     def refresh():
         incoming = take_in_feed(store, load_table(spark, data_dir, "reading_feed"))

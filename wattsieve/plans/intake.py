@@ -13,7 +13,7 @@ from wattsieve.operators import uploads
 from wattsieve.operators.feed import newest_readings
 from wattsieve.operators.strict_schema import upload_violations
 from wattsieve.operators.validation import flatten_reports
-from wattsieve.settings import GateSettings
+from wattsieve.settings import GateSettings, RunSettings
 from wattsieve.sources.csv_files import parse_lines
 from wattsieve.sources.files import replacing_writer
 from wattsieve.sources.scratch import materialize
@@ -45,7 +45,7 @@ def validate_uploads(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    settings: GateSettings = GateSettings(),
+    settings: RunSettings = RunSettings(),
     strict: bool = False,
 ) -> DataFrame:
     """Decide whether each upload may be scored, and save its report as one line of JSON.
@@ -57,7 +57,7 @@ def validate_uploads(
 
     With ``strict``, a blocked upload raises ``DatasetBlockedError`` once the reports are saved.
     """
-    reports = materialize(uploads.upload_reports(*_uploads(spark, data_dir), settings))
+    reports = materialize(uploads.upload_reports(*_uploads(spark, data_dir), settings.gate))
     report_path = StageStore(spark, output_dir).path("upload_reports")
     replacing_writer(reports, report_path).format("json").option("ignoreNullFields", False).save()
     _signal(reports.where("not dataset_valid"), "are blocked", DatasetBlockedError, strict)
@@ -123,14 +123,16 @@ def upload_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.find_duplicate_keys(load_table(spark, data_dir, "upload_rows"))
 
 
-def upload_issue_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+def upload_issue_examples(
+    spark: SparkSession, data_dir: str, *, settings: RunSettings = RunSettings()
+) -> DataFrame:
     """Count each upload's meters with short, sparse or stuck histories, and name five of each.
 
     A history is short with under 30 dates, sparse if over half its days are missing, and stuck with
     14 equal numbers in a row. Unlike the gate, this also looks at blocked uploads. Returns one row
     per upload and issue found.
     """
-    return uploads.find_meter_issues(load_table(spark, data_dir, "upload_rows"))
+    return uploads.find_meter_issues(load_table(spark, data_dir, "upload_rows"), settings.gate)
 
 
 def coerce_upload_rows(
@@ -177,14 +179,18 @@ def load_uploads(
 
 
 def load_valid_uploads(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: RunSettings = RunSettings(),
 ) -> DataFrame:
     """Merge the uploads that pass the gate into one readings table; the newest value wins.
 
     A blocked upload contributes nothing and is recorded in ``blocked_uploads``. Updates and returns
     ``uploaded_readings``: one row per meter and day, with the upload that it came from.
     """
-    loaded = load_uploads(StageStore(spark, output_dir), *_uploads(spark, data_dir))
+    loaded = load_uploads(StageStore(spark, output_dir), *_uploads(spark, data_dir), settings.gate)
     return loaded.drop("uploaded_at")
 
 

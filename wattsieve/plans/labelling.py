@@ -8,6 +8,7 @@ from wattsieve.functions.frames import concurrently
 from wattsieve.operators import labels
 from wattsieve.operators.risk import RISK_FEATURES
 from wattsieve.plans import shortcuts, stages
+from wattsieve.settings import RunSettings
 from wattsieve.sources.stages import StageStore
 from wattsieve.sources.tables import load_readings
 
@@ -16,12 +17,14 @@ def _truth(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_readings(spark, data_dir, "generated_anomaly")
 
 
-def store_risk_and_labels(spark: SparkSession, data_dir: str, output_dir: str | None) -> StageStore:
+def store_risk_and_labels(
+    spark: SparkSession, data_dir: str, output_dir: str | None, settings: RunSettings
+) -> StageStore:
     """Fill a store with the two tables that the re-ranker learns from."""
     store = StageStore(spark, output_dir)
     concurrently(
         spark,
-        lambda: store.write("meter_risk", shortcuts.all_meter_risk(spark, data_dir)),
+        lambda: store.write("meter_risk", shortcuts.all_meter_risk(spark, data_dir, settings)),
         lambda: stages.run_labels(store, _truth(spark, data_dir)),
     )
     return store
@@ -76,11 +79,15 @@ def stratified_meter_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_label_training_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: RunSettings = RunSettings(),
 ) -> DataFrame:
     """Join risk features to weak labels, as the training set of the re-ranker.
 
     Stores and returns ``training_table``, one row per meter that has both. Raises
     ``RepeatedMeterError`` if either side repeats a meter, as that would skew training silently.
     """
-    return run_training_table(store_risk_and_labels(spark, data_dir, output_dir))
+    return run_training_table(store_risk_and_labels(spark, data_dir, output_dir, settings))

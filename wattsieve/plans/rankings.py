@@ -19,7 +19,11 @@ from wattsieve.sources.tables import load_readings, load_table, table_path
 
 
 def meter_risk_stage(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: RunSettings = RunSettings(),
 ) -> DataFrame:
     """Store the incidents, then turn them into stored risk features and the rule-based score.
 
@@ -28,55 +32,70 @@ def meter_risk_stage(
     explained. Stores and returns ``meter_risk``, one row per meter with an incident.
     """
     store = StageStore(spark, output_dir)
-    store.write("incidents", shortcuts.all_incidents(spark, data_dir))
-    return stages.run_meter_risk(store, RunSettings())
+    store.write("incidents", shortcuts.all_incidents(spark, data_dir, settings))
+    return stages.run_meter_risk(store, settings)
 
 
-def quick_meter_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def quick_meter_ranking(
+    spark: SparkSession, data_dir: str, *, settings: RunSettings = RunSettings()
+) -> DataFrame:
     """Rank all meters between full runs, with the seasonal median score in place of STL.
 
     Candidates, incidents and risk follow the rules of the full run, but no decomposition is fitted
     and no stage is stored. Returns one row per meter with an incident.
     """
-    return quick_ranking(load_readings(spark, data_dir))
+    return quick_ranking(load_readings(spark, data_dir), settings)
 
 
-def approx_risk_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_risk_percentiles(
+    spark: SparkSession, data_dir: str, *, settings: RunSettings = RunSettings()
+) -> DataFrame:
     """Score risk for very many meters with estimated percentiles in place of two full rankings.
 
     Returns the meters of ``quick_meter_ranking`` without a rank. Their percentiles are off by less
     than 0.004 and never put two meters in the wrong order.
     """
-    return approximate_quick_risk(load_readings(spark, data_dir)).drop("num_incidents")
+    return approximate_quick_risk(load_readings(spark, data_dir), settings).drop("num_incidents")
 
 
-def yearly_risk_rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_risk_rank_history(
+    spark: SparkSession, data_dir: str, *, settings: RunSettings = RunSettings()
+) -> DataFrame:
     """Rank every past year on its own, to tell chronically risky meters from one-off ones.
 
     Each year gets the quick ranking of its own readings, so later data never changes it. Returns
     one row per year and ranked meter, with the meter's rank in the year before.
     """
-    return yearly_rankings(load_readings(spark, data_dir)).select(
+    return yearly_rankings(load_readings(spark, data_dir), settings).select(
         "reading_year", "meter_id", "final_risk_score", "inspection_rank", "previous_rank"
     )
 
 
 def inspection_case_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: RunSettings = RunSettings(),
 ) -> DataFrame:
     """Store the 30 riskiest meters, each with the parts of its score and its incidents.
 
     A crew can see from its row why a meter was chosen and which dates to ask about. Stores and
     returns ``inspection_list``, with region and customer type from the register.
     """
-    incidents = materialize(shortcuts.all_incidents(spark, data_dir))
+    incidents = materialize(shortcuts.all_incidents(spark, data_dir, settings))
     profiles = load_table(spark, data_dir, "meter_profiles")
-    cases = dispatch.case_files(meter_risk(incidents), incidents, profiles)
+    risk = meter_risk(incidents, settings.weights)
+    cases = dispatch.case_files(risk, incidents, profiles, weights=settings.weights)
     return StageStore(spark, output_dir).write("inspection_list", cases)
 
 
 def regional_inspection_lists(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: RunSettings = RunSettings(),
 ) -> DataFrame:
     """Store each region's ten riskiest meters, in a partition that its crew can read alone.
 
@@ -84,14 +103,19 @@ def regional_inspection_lists(
     returns ``regional_lists``; meters that the register lacks go under "unassigned".
     """
     store, profiles = StageStore(spark, output_dir), load_table(spark, data_dir, "meter_profiles")
-    lists = dispatch.regional_lists(quick_meter_ranking(spark, data_dir), profiles)
+    ranking = quick_meter_ranking(spark, data_dir, settings=settings)
+    lists = dispatch.regional_lists(ranking, profiles)
     # A partition name can't tell an empty id from a missing one, so the rows keep their own copy.
     by_region = spread(lists, "region_id").withColumn("region", F.col("region_id"))
     return store.write("regional_lists", by_region, ["region"]).drop("region")
 
 
 def geographic_risk_clusters(
-    spark: SparkSession, data_dir: str, *, risky_share: float = 0.2
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: RunSettings = RunSettings(),
+    risky_share: float = 0.2,
 ) -> DataFrame:
     """Divide the riskiest fifth of the ranked meters into areas that one crew can cover.
 
@@ -99,7 +123,7 @@ def geographic_risk_clusters(
     ``latitude`` and ``longitude``; otherwise the region is all that is known of the place, and its
     meters are grouped by urgency. Returns one row per risky meter.
     """
-    ranking = materialize(quick_meter_ranking(spark, data_dir))
+    ranking = materialize(quick_meter_ranking(spark, data_dir, settings=settings))
     risky = ranking.where(F.col("inspection_rank") <= math.ceil(ranking.count() * risky_share))
     # The register is read as it is, since it may have positions beyond the declared columns.
     return dispatch.crew_areas(risky, spark.read.parquet(table_path(data_dir, "meter_profiles")))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wattsieve.operators.baselines import peer_outliers
 from wattsieve.operators.coincidence import linked_groups, region_wide_days
 from wattsieve.operators.rolling import rolling_zscore
+from wattsieve.settings import RunSettings
 from wattsieve.sources.tables import load_readings
 
 
@@ -20,20 +21,26 @@ def regional_peer_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return peer_outliers(load_readings(spark, data_dir, "region_id"))
 
 
-def region_wide_anomaly_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_wide_anomaly_days(
+    spark: SparkSession, data_dir: str, *, settings: RunSettings = RunSettings()
+) -> DataFrame:
     """Find days on which much of a region is flagged at once: outages and data faults.
 
     No crew needs to visit single meters for these. Returns one row per region and day on which the
     rolling detector flags at least three meters and a quarter of those that reported.
     """
-    return region_wide_days(rolling_zscore(load_readings(spark, data_dir, "region_id")))
+    readings = load_readings(spark, data_dir, "region_id")
+    return region_wide_days(rolling_zscore(readings, settings.rolling))
 
 
-def linked_meter_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def linked_meter_groups(
+    spark: SparkSession, data_dir: str, *, settings: RunSettings = RunSettings()
+) -> DataFrame:
     """Group the meters that keep being flagged on the same days, to inspect them together.
 
     Two meters are linked if the rolling detector flags both in the same region on six or more days,
     and chains of links form a group. Returns one row per linked meter; a group is named after its
     smallest id.
     """
-    return linked_groups(rolling_zscore(load_readings(spark, data_dir, "region_id")))
+    readings = load_readings(spark, data_dir, "region_id")
+    return linked_groups(rolling_zscore(readings, settings.rolling))

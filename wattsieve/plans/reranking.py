@@ -16,7 +16,7 @@ from wattsieve.operators.labels import stratified_folds, stratified_split
 from wattsieve.operators.risk import RISK_FEATURES
 from wattsieve.plans.labelling import run_training_table, store_risk_and_labels
 from wattsieve.plans.stages import count_by
-from wattsieve.settings import ForestSettings
+from wattsieve.settings import ForestSettings, RunSettings
 from wattsieve.sources.scratch import materialize
 from wattsieve.sources.stages import StageStore
 
@@ -61,31 +61,43 @@ def run_priority_list(store: StageStore, model_path: str) -> DataFrame:
 
 
 def forest_rerank_meters(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: RunSettings = RunSettings(),
 ) -> DataFrame:
     """Re-rank the labelled meters with a random forest trained on risk features and weak labels.
 
     The forest learns how to combine the rule's own seven features, from 70% of the meters. Stores
     and returns ``reranked``: each meter's split, ``risk_probability`` and ``ml_rank``.
     """
-    return run_rerank(store_risk_and_labels(spark, data_dir, output_dir))
+    return run_rerank(store_risk_and_labels(spark, data_dir, output_dir, settings))
 
 
 def forest_rerank_evaluation(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: RunSettings = RunSettings(),
 ) -> DataFrame:
     """Compare the forest with the rule score on held-out meters, by ROC AUC and precision.
 
     Precision among the first 10, 20 and 30 meters says what crews of limited capacity would gain.
     Returns one row per ranker, and stores the ``test_scores`` behind the figures.
     """
-    store = store_risk_and_labels(spark, data_dir, output_dir)
+    store = store_risk_and_labels(spark, data_dir, output_dir, settings)
     meters, forest = _split_and_train(store, ForestSettings())
     return run_ranker_comparison(store, forest.score(meters))
 
 
 def saved_forest_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: RunSettings = RunSettings(),
 ) -> DataFrame:
     """Train and store the re-ranker, then rank all meters, labelled or not, with the stored one.
 
@@ -93,7 +105,7 @@ def saved_forest_scoring(
     can use it without labels. Stores and returns the ``priority_list``, one row per meter with an
     incident.
     """
-    store = store_risk_and_labels(spark, data_dir, output_dir)
+    store = store_risk_and_labels(spark, data_dir, output_dir, settings)
     ranked = run_priority_list(store, train_and_save(store))
     return ranked.join(store.read("meter_labels"), "meter_id", "left").select(
         "meter_id", "final_risk_score", "label", "risk_probability", "ml_rank"
@@ -101,14 +113,18 @@ def saved_forest_scoring(
 
 
 def forest_cross_validation(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: RunSettings = RunSettings(),
 ) -> DataFrame:
     """Score every labelled meter with a forest that never saw it, and report each fold's AUC.
 
     Five folds that keep the label balance give a steadier verdict than a single split. Stores and
     returns ``fold_scores``, one row per labelled meter.
     """
-    store = store_risk_and_labels(spark, data_dir, output_dir)
+    store = store_risk_and_labels(spark, data_dir, output_dir, settings)
     folded = materialize(stratified_folds(run_training_table(store)))
     scored = score_out_of_fold(folded, RISK_FEATURES)
     scored = store.write("fold_scores", scored.drop(*RISK_FEATURES))
@@ -118,13 +134,17 @@ def forest_cross_validation(
 
 
 def forest_feature_importance(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: RunSettings = RunSettings(),
 ) -> DataFrame:
     """Explain the re-ranker by how much its held-out quality depends on each risk feature.
 
     Returns one row per feature. Its ``importance`` is the ROC AUC that is lost, on average over
     five shuffles, when that feature alone is shuffled among the test meters.
     """
-    store = store_risk_and_labels(spark, data_dir, output_dir)
+    store = store_risk_and_labels(spark, data_dir, output_dir, settings)
     meters, forest = _split_and_train(store, ForestSettings())
     return permutation_importance(forest, meters.where(IS_TEST))

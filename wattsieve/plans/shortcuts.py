@@ -7,27 +7,27 @@ from pyspark.sql import DataFrame, SparkSession
 from wattsieve.operators.hybrid import SCORE_COLUMNS, hybrid_flags, score_with_both
 from wattsieve.operators.incidents import cluster_incidents
 from wattsieve.operators.risk import meter_risk
+from wattsieve.settings import RunSettings
 from wattsieve.sources.scratch import materialize
 from wattsieve.sources.tables import OPTIONAL_COLUMNS, load_readings
 
 
-def scored_days(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
+def scored_days(spark: SparkSession, data_dir: str, settings: RunSettings, *keep: str) -> DataFrame:
     """Both detectors' scores for every stored reading, with the further columns in ``keep``."""
     readings = load_readings(spark, data_dir, *[name for name in keep if name in OPTIONAL_COLUMNS])
-    scored = score_with_both(readings)
-    return materialize(scored.select(*SCORE_COLUMNS, *keep))
+    return materialize(score_with_both(readings, settings).select(*SCORE_COLUMNS, *keep))
 
 
-def hybrid_days(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
+def hybrid_days(spark: SparkSession, data_dir: str, settings: RunSettings, *keep: str) -> DataFrame:
     """``scored_days`` with ``hybrid_candidate`` and the threshold behind it."""
-    return hybrid_flags(scored_days(spark, data_dir, *keep))
+    return hybrid_flags(scored_days(spark, data_dir, settings, *keep), settings.hybrid_quantile)
 
 
-def all_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_incidents(spark: SparkSession, data_dir: str, settings: RunSettings) -> DataFrame:
     """The incidents that a full run would store."""
-    return cluster_incidents(hybrid_days(spark, data_dir))
+    return cluster_incidents(hybrid_days(spark, data_dir, settings), settings.gap_days)
 
 
-def all_meter_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_meter_risk(spark: SparkSession, data_dir: str, settings: RunSettings) -> DataFrame:
     """The risk features that a full run would store."""
-    return meter_risk(all_incidents(spark, data_dir))
+    return meter_risk(all_incidents(spark, data_dir, settings), settings.weights)

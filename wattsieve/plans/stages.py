@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattsieve.functions.frames import concurrently
 from wattsieve.operators import hybrid, incidents, labels, risk
 from wattsieve.operators.rolling import rolling_zscore
 from wattsieve.operators.stl import DETECTOR_COLUMNS, failed_fits, stl_residual_detector
@@ -23,11 +24,15 @@ def run_rolling(store: StageStore, readings: DataFrame, settings: RunSettings) -
     return store.write("rolling", rolling_zscore(readings, settings.rolling))
 
 
+def _report_failed_fits(store: StageStore, scored: DataFrame) -> None:
+    failures = store.write("stl_failed_fits", failed_fits(scored))
+    store.report("stl", {"meters_not_fitted": count_by(failures, "stl_error")})
+
+
 def run_stl(store: StageStore, readings: DataFrame, settings: RunSettings) -> DataFrame:
     """Store ``stl``, the readings with their residual scores, and report the unfitted meters."""
     scored = store.write("stl", stl_residual_detector(readings, settings.stl))
-    failures = store.write("stl_failed_fits", failed_fits(scored))
-    store.report("stl", {"meters_not_fitted": count_by(failures, "stl_error")})
+    _report_failed_fits(store, scored)
     return scored
 
 
@@ -37,8 +42,12 @@ def run_detectors(store: StageStore, readings: DataFrame, settings: RunSettings)
     The STL stage is given the readings with their rolling scores and keeps all its input columns,
     so the rolling table is a plain selection from it.
     """
-    scored = run_stl(store, rolling_zscore(readings, settings.rolling), settings)
-    store.write("rolling", scored.drop(*DETECTOR_COLUMNS))
+    scored = store.write("stl", hybrid.score_with_both(readings, settings))
+    concurrently(
+        store.spark,
+        lambda: _report_failed_fits(store, scored),
+        lambda: store.write("rolling", scored.drop(*DETECTOR_COLUMNS)),
+    )
     return scored
 
 

@@ -134,6 +134,13 @@ def write_readings(readings: DataFrame, path: str) -> None:
     writer.save()
 
 
+def holds_line_breaks(rows: DataFrame) -> bool:
+    """Whether a CSV export of these rows must be read with ``multi_line``."""
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    joined = F.concat_ws("", *texts)
+    return not rows.where(joined.contains("\n") | joined.contains("\r")).isEmpty()
+
+
 def describe_files(spark: SparkSession, path: str) -> str:
     """A digest of the names, sizes and change times of the files at ``path``; none is opened."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(path))

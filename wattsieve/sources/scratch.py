@@ -5,6 +5,9 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +17,7 @@ from wattsieve.sources.files import locate
 
 _application_folders: dict[str, str] = {}
 _lock = threading.Lock()
+_tables_of_block: ContextVar[list[str] | None] = ContextVar("tables_of_block", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,5 +53,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     executors, and later steps get column pruning, filter pushdown and a true size.
     """
     path = scratch_path(rows.sparkSession, "table")
+    if (made_in_block := _tables_of_block.get()) is not None:
+        made_in_block.append(path)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the tables that ``materialize`` made in it, and nothing else.
+
+    Without this, a stream that runs for months would keep the scratch tables of all its batches.
+    """
+    made_in_block: list[str] = []
+    token = _tables_of_block.set(made_in_block)
+    try:
+        yield
+    finally:
+        _tables_of_block.reset(token)
+        for own_table in made_in_block:
+            file_system, location = locate(spark, own_table)
+            file_system.delete(location, True)

@@ -17,6 +17,8 @@ from wattsieve.sources import files
 
 MONTH = "month"
 SETTLED, PUBLISHING = "settled", "publishing"
+# Stands in for the end of something that still goes on, which files it after all real months.
+NOT_YET = date.max
 
 
 def _as_struct(schema: StructType | str) -> StructType:
@@ -96,10 +98,10 @@ class MonthlyTable(StoredTable):
         self._staged_months = f"{self._staging}/months"
 
     def read_months(self, months: Sequence[date]) -> DataFrame:
-        """The rows of some months; no other partition is opened."""
+        """The rows of some months, each named by any of its days; no other partition is opened."""
         if not (months and self.exists()):
             return empty_frame(self.spark, self.schema)
-        is_wanted = F.col(MONTH).isin([F.lit(str(month)).cast("date") for month in months])
+        is_wanted = F.col(MONTH).isin([F.trunc(F.lit(str(month)), "month") for month in months])
         return self._load(self.path).where(is_wanted).select(self.schema.names)
 
     def months_of(self, rows: DataFrame) -> list[date]:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +11,7 @@ from wattsieve.functions.frames import named
 from wattsieve.operators import silences
 from wattsieve.operators.feed import is_late, message_faults
 from wattsieve.sources.stages import StageStore
-from wattsieve.sources.stored import BatchLog, MonthlyTable, StoredTable
+from wattsieve.sources.stored import NOT_YET, BatchLog, MonthlyTable, StoredTable
 from wattsieve.streaming.running import Trigger, feed_stream, start
 
 DAILY_COUNTS = """
@@ -21,8 +19,6 @@ DAILY_COUNTS = """
     bad_numbers bigint, negative_values bigint, late_messages bigint"""
 SILENCES = "meter_id string, last_seen_at timestamp, resumed_at timestamp"
 SPELLS = f"{SILENCES}, first_seen_at timestamp, resumed_on date"
-# A meter's latest spell is filed under this date, which every batch reaches.
-NOT_YET = date(9999, 12, 1)
 
 
 def count_table(store: StageStore) -> StoredTable:

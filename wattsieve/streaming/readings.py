@@ -1,14 +1,14 @@
 """The current readings, and the tables that follow from them: alerts, stuck meters, regional load.
 
-Every job here first merges a batch into its stored readings, and then recomputes only what the
+A query first merges each batch into its stored readings. Its followers then recompute only what the
 batch's readings can have changed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,7 +19,7 @@ from wattsieve.operators import feed
 from wattsieve.settings import GateSettings, RollingSettings
 from wattsieve.sources.scratch import materialize
 from wattsieve.sources.stages import StageStore
-from wattsieve.sources.stored import BatchLog, MonthlyTable
+from wattsieve.sources.stored import NOT_YET, BatchLog, MonthlyTable
 from wattsieve.sources.tables import READING_KEY, load_table
 from wattsieve.streaming.running import Trigger, feed_stream, start
 
@@ -27,11 +27,16 @@ READINGS = """
     meter_id string, reading_date date, consumption_kwh double, message_id bigint,
     received_at timestamp"""
 ALERTS = "meter_id string, reading_date date, consumption_kwh double, anomaly_score double"
-STUCK_PERIODS = "meter_id string, run_start date, run_end date, run_length bigint, run_kwh double"
+STUCK_PERIODS = """
+    meter_id string, run_start date, run_end date, run_length bigint, run_kwh double,
+    broken_on date"""
 REGION_LOAD = """
     region_id string, reading_date date, reporting_meters bigint, total_kwh double,
     coverage double"""
 
+# Brings a derived table up to date, given the current readings and those that a batch brought.
+Follower = Callable[[MonthlyTable, DataFrame], None]
+
 
 def readings_table(store: StageStore, job: str = "ingest") -> MonthlyTable:
     """The message that counts at present for each meter and day."""
@@ -44,8 +49,8 @@ def alert_table(store: StageStore) -> MonthlyTable:
 
 
 def stuck_table(store: StageStore) -> MonthlyTable:
-    """The long runs of equal readings, filed under the month in which they end."""
-    return MonthlyTable(store.spark, store.path("stuck_periods"), STUCK_PERIODS, "run_end")
+    """The long runs of equal readings, filed under the month in which they were broken."""
+    return MonthlyTable(store.spark, store.path("stuck_periods"), STUCK_PERIODS, "broken_on")
 
 
 def region_load_table(store: StageStore) -> MonthlyTable:
@@ -53,42 +58,7 @@ def region_load_table(store: StageStore) -> MonthlyTable:
     return MonthlyTable(store.spark, store.path("region_daily_load"), REGION_LOAD)
 
 
-def start_ingest(
-    messages: DataFrame,
-    store: StageStore,
-    trigger: Trigger = None,
-    *,
-    job: str = "ingest",
-    then: Callable[[MonthlyTable, DataFrame], None] | None = None,
-) -> StreamingQuery:
-    """Keep one reading per meter and day, and quarantine unusable messages.
-
-    After each batch, ``then`` gets the updated table and the readings that the batch brought.
-    Each ``job`` has its own table and quarantine, so that jobs start and stop independently.
-    """
-    table = readings_table(store, job)
-
-    def absorb(batch: DataFrame, batch_id: int) -> None:
-        rejected = feed.unusable_messages(batch)
-        quarantine = BatchLog(store.spark, store.path(f"{job}_quarantine"), rejected.schema)
-        arrived, _ = concurrently(
-            store.spark,
-            lambda: materialize(feed.counting_readings(batch)),
-            lambda: quarantine.append(rejected, batch_id),
-        )
-        table.merge(arrived, lambda stored, new: feed.newest_readings(stored.unionByName(new)))
-        if then:
-            then(table, arrived)
-
-    return start(messages, store, job, absorb, trigger)
-
-
-def start_rolling_alerts(
-    messages: DataFrame,
-    store: StageStore,
-    trigger: Trigger = None,
-    settings: RollingSettings = RollingSettings(),
-) -> StreamingQuery:
+def follow_alerts(store: StageStore, settings: RollingSettings = RollingSettings()) -> Follower:
     """Keep the rolling alerts; a late or corrected reading may add, change or withdraw one."""
     alerts = alert_table(store)
 
@@ -97,39 +67,43 @@ def start_rolling_alerts(
         rescored = materialize(feed.rescore_affected_days(current, arrived, settings))
         alerts.upsert(rescored, READING_KEY, keep="predicted_anomaly")
 
-    return start_ingest(messages, store, trigger, job="alerts", then=revise)
+    return revise
 
 
-def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The rows that only one of two sets has, with ``is_new`` saying which."""
-    both = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
-    sides = both.groupBy(*old.columns).agg(*named(is_new=F.max("is_new"), sides=F.count("*")))
-    return sides.where("sides = 1").drop("sides")
+def _long_runs(readings: DataFrame, min_run: int) -> DataFrame:
+    """The runs of ``min_run`` or more equal readings, with the date of the reading after each."""
+    next_start = F.lead("run_start").over(Window.partitionBy("meter_id").orderBy("run_start"))
+    runs = flat_runs(readings).withColumn("broken_on", F.coalesce(next_start, F.lit(NOT_YET)))
+    return runs.where(F.col("run_length") >= min_run)
 
 
-def start_stuck_meters(
-    messages: DataFrame,
-    store: StageStore,
-    trigger: Trigger = None,
-    min_run: int = GateSettings().flatline_run,
-) -> StreamingQuery:
+def follow_stuck_meters(store: StageStore, min_run: int = GateSettings().flatline_run) -> Follower:
     """Keep the runs of ``min_run`` or more equal readings; late ones may join or split them."""
     periods = stuck_table(store)
 
     def revise(readings: MonthlyTable, arrived: DataFrame) -> None:
-        known = periods.read().join(arrived, "meter_id", "semi")
-        # Looking back past a meter's known runs as well means that no long run is seen in part.
-        changes = arrived.select(*READING_KEY).union(known.select("meter_id", "run_start"))
-        nearby = feed.readings_around(readings.read(), changes, min_run)
-        found = flat_runs(nearby).where(F.col("run_length") >= min_run)
-        periods.upsert(materialize(_differences(known, found)), known.columns, keep="is_new")
+        first_changes = arrived.groupBy("meter_id").agg(F.min("reading_date").alias("reading_date"))
 
-    return start_ingest(messages, store, trigger, job="stuck", then=revise)
+        def within_reach(runs: DataFrame) -> DataFrame:
+            """A run that was broken before its meter's first change can't have changed."""
+            compared = runs.join(first_changes, "meter_id")
+            return compared.where("broken_on >= reading_date").drop("reading_date")
 
+        earliest = arrived.agg(F.min("reading_date")).first()[0]
+        if earliest is None:
+            return
+        months = periods.months_from(earliest)
+        stored = periods.read_months(months)
+        outdated = within_reach(stored).select("meter_id", "run_start")
+        # Looking back past the starts of these runs as well means that none is seen in part.
+        nearby = feed.readings_around(readings.read(), first_changes.union(outdated), min_run)
+        kept = stored.join(outdated, outdated.columns, "anti")
+        periods.replace(kept.unionByName(within_reach(_long_runs(nearby, min_run))), months)
 
-def start_region_load(
-    messages: DataFrame, profiles: DataFrame, store: StageStore, trigger: Trigger = None
-) -> StreamingQuery:
+    return revise
+
+
+def follow_region_load(store: StageStore, profiles: DataFrame) -> Follower:
     """Keep each region's daily consumption and the share of its registered meters that reported."""
     totals = region_load_table(store)
     regions = profiles.select("meter_id", "region_id")
@@ -147,7 +121,43 @@ def start_region_load(
         )
         totals.upsert(materialize(days.drop("registered")), ["region_id", "reading_date"])
 
-    return start_ingest(messages, store, trigger, job="region_load", then=revise)
+    return revise
+
+
+def start_ingest(
+    messages: DataFrame,
+    store: StageStore,
+    trigger: Trigger = None,
+    *,
+    job: str = "ingest",
+    followers: Sequence[Follower] = (),
+) -> StreamingQuery:
+    """Keep one reading per meter and day, quarantine unusable messages, and update ``followers``.
+
+    Any number of followers can share one query and its readings. Queries with different ``job``
+    names keep their own readings and progress, so they start and stop independently.
+    """
+    table = readings_table(store, job)
+
+    def absorb(batch: DataFrame, batch_id: int) -> None:
+        rejected = feed.unusable_messages(batch)
+        quarantine = BatchLog(store.spark, store.path(f"{job}_quarantine"), rejected.schema)
+        arrived, _ = concurrently(
+            store.spark,
+            lambda: materialize(feed.counting_readings(batch)),
+            lambda: quarantine.append(rejected, batch_id),
+        )
+        table.merge(arrived, lambda stored, new: feed.newest_readings(stored.unionByName(new)))
+        for revise in followers:
+            revise(table, arrived)
+
+    return start(messages, store, job, absorb, trigger)
+
+
+def _catch_up(store: StageStore, data_dir: str, job: str, *followers: Follower) -> None:
+    """Work off the part of a data folder's feed that ``job`` hasn't seen yet."""
+    messages = feed_stream(store.spark, data_dir)
+    start_ingest(messages, store, job=job, followers=followers).awaitTermination()
 
 
 def stream_ingest_readings(
@@ -159,7 +169,7 @@ def stream_ingest_readings(
     to ``ingest_quarantine``. Keeps and returns ``ingest_readings``, one row per meter and day.
     """
     store = StageStore(spark, output_dir)
-    start_ingest(feed_stream(spark, data_dir), store).awaitTermination()
+    _catch_up(store, data_dir, "ingest")
     return readings_table(store).read()
 
 
@@ -172,7 +182,7 @@ def stream_rolling_alerts(
     alert. Keeps and returns ``rolling_alerts``, one row per reading with a score above 3.
     """
     store = StageStore(spark, output_dir)
-    start_rolling_alerts(feed_stream(spark, data_dir), store).awaitTermination()
+    _catch_up(store, data_dir, "alerts", follow_alerts(store))
     return alert_table(store).read()
 
 
@@ -185,8 +195,8 @@ def stream_stuck_meters(
     readings may extend, join or split periods. Keeps and returns ``stuck_periods``.
     """
     store = StageStore(spark, output_dir)
-    start_stuck_meters(feed_stream(spark, data_dir), store).awaitTermination()
-    return stuck_table(store).read()
+    _catch_up(store, data_dir, "stuck", follow_stuck_meters(store))
+    return stuck_table(store).read().drop("broken_on")
 
 
 def stream_region_daily_load(
@@ -198,5 +208,5 @@ def stream_region_daily_load(
     in which ``coverage`` is the share of the region's registered meters that reported that day.
     """
     store, profiles = StageStore(spark, output_dir), load_table(spark, data_dir, "meter_profiles")
-    start_region_load(feed_stream(spark, data_dir), profiles, store).awaitTermination()
+    _catch_up(store, data_dir, "region_load", follow_region_load(store, profiles))
     return region_load_table(store).read()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wattsieve.sources.files import is_file
+from wattsieve.sources.scratch import temporary_tables
 from wattsieve.sources.stages import StageStore
 from wattsieve.sources.tables import SCHEMAS, table_path
 
@@ -35,8 +36,13 @@ def start(
     By default it works off what has arrived and stops; ``{"processingTime": "1 hour"}`` keeps it
     running instead.
     """
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        with temporary_tables(store.spark):
+            on_batch(batch, batch_id)
+
     return (
-        stream.writeStream.foreachBatch(on_batch)
+        stream.writeStream.foreachBatch(run_batch)
         .option("checkpointLocation", store.path(f"checkpoints/{name}"))
         .trigger(**(trigger or {"availableNow": True}))
         .start()
