@@ -12,6 +12,7 @@ def spark(tmp_path_factory):
     config = {
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that any dependence on the time zone shows.

@@ -116,6 +116,16 @@ def test_a_parquet_file_from_pandas_with_numeric_ids_and_nan(spark, tmp_path):
     assert [issue[:2] for issue in brief(bad.blocking_issues)] == [("bad_consumption", 30)]
 
 
+def test_a_csv_line_with_a_decimal_comma_is_not_cut_short_silently(spark, tmp_path):
+    # The last line is corrupted on purpose.
+    lines = ["meter_id,date,consumption_kwh", *map(",".join, text_rows("A")), "A,2024-02-01,12,5"]
+    (tmp_path / "readings.csv").write_text("\n".join(lines))
+    report = validate_dataset(open_readings(spark, tmp_path / "readings.csv"))
+    assert brief(report.blocking_issues) == [
+        ("bad_consumption", 1, ["A,2024-02-01,malformed line: A,2024-02-01,12,5"])
+    ]
+
+
 def test_another_date_format_can_be_declared(spark):
     raw = frame(spark, [("A", f"{day(n):%d/%m/%Y}", str(n)) for n in range(1, 31)], TEXT)
     assert not validate_dataset(raw).dataset_valid

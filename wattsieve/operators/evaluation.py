@@ -183,6 +183,6 @@ def gain_curve(labelled_risk: DataFrame) -> DataFrame:
         *named(
             precision_at_k=precision,
             recall_at_k=F.try_divide("hits", "hits_total"),
-            lift=F.try_divide(precision, F.col("hits_total") / F.col("capacity_total")),
+            lift=F.try_divide(precision, F.try_divide("hits_total", "capacity_total")),
         ),
     )

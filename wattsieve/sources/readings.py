@@ -20,6 +20,7 @@ CSV_OPTIONS = {
 }
 # How a CSV export spells numbers that aren't finite. A temperature keeps them; consumption doesn't.
 NOT_FINITE = ("NaN", "Infinity", "-Infinity")
+MISFIT = "_malformed_line"
 
 
 def file_format(path: str) -> str:
@@ -31,6 +32,29 @@ def _with_file_header(rows: DataFrame) -> DataFrame:
     return rows if "date" in rows.columns else rows.withColumnRenamed("reading_date", "date")
 
 
+def _open_csv(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
+    """Every column of the header as text; a line that doesn't fit it has no usable consumption.
+
+    Spark would otherwise drop surplus fields silently, and so take an unquoted "12,5" for 12.
+    """
+    reader = spark.read.options(
+        **CSV_OPTIONS,
+        # With a null marker that text never holds, an empty field is null and a quoted "" is not.
+        nullValue="\0",
+        enforceSchema=False,
+        multiLine=multi_line,
+        columnNameOfCorruptRecord=MISFIT,
+        columnPruning=False,
+    )
+    header_only = reader.csv(path)
+    if "consumption_kwh" not in header_only.columns:
+        return header_only
+    lines = reader.csv(path, T.StructType(list(header_only.schema)).add(MISFIT, "string"))
+    complaint = F.concat(F.lit("malformed line: "), MISFIT)
+    kwh = F.coalesce(complaint, "consumption_kwh")
+    return lines.withColumn("consumption_kwh", kwh).drop(MISFIT)
+
+
 def open_readings(spark: SparkSession, path: str, *, multi_line: bool = False) -> DataFrame:
     """A file or folder of readings as it is, so that the gate can judge its header and cells.
 
@@ -39,9 +63,7 @@ def open_readings(spark: SparkSession, path: str, *, multi_line: bool = False) -
     """
     if file_format(path) == "parquet":
         return _with_file_header(spark.read.parquet(str(path)))
-    # With a null marker that text never holds, an empty field is null and a quoted "" is not.
-    options = {**CSV_OPTIONS, "nullValue": "\0", "enforceSchema": False, "multiLine": multi_line}
-    return _with_file_header(spark.read.options(**options).csv(str(path)))
+    return _with_file_header(_open_csv(spark, str(path), multi_line))
 
 
 def open_for_many_passes(spark: SparkSession, path: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Plain Parquet tables that are updated in place and survive a stop at any moment.
 
-Each table has one writer at a time.
+Only a table's one writer may use these classes, as even a read finishes an interrupted update.
+Other programs read the table's folder as plain Parquet.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ class StoredTable:
     def exists(self) -> bool:
         """Whether the table was ever written. Finishes a copy that a stop has interrupted."""
         state = files.read_text(self.spark, self._state)
-        if state not in (None, SETTLED) and files.exists(self.spark, self._staged_rows):
+        if state not in (None, SETTLED):
             self._publish()
         return state is not None
 
@@ -63,7 +64,9 @@ class StoredTable:
             files.write_text(self.spark, self._state, SETTLED)
 
     def _publish(self) -> None:
-        self._copy_in(self._load(self._staged_rows))
+        # Nothing is staged if a stop cut short the state file of the very first write.
+        if files.exists(self.spark, self._staged_rows):
+            self._copy_in(self._load(self._staged_rows))
         files.write_text(self.spark, self._state, SETTLED)
 
     def _load(self, path: str) -> DataFrame:
