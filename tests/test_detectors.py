@@ -37,6 +37,16 @@ def test_the_window_can_leave_out_the_scored_reading(spark):
     assert scores == [(None, False)] * 3 + [(pytest.approx(10), True)]
 
 
+@pytest.mark.parametrize("window", [2, 14, 28, 29, 90])
+def test_windows_of_any_length_match_numpy_even_at_a_high_level(spark, window):
+    values = 1e5 + np.random.default_rng(window).normal(size=120)
+    windows = np.lib.stride_tricks.sliding_window_view(values - 1e5, window)
+    expected = np.abs(windows[:, -1] - windows.mean(axis=1)) / windows.std(axis=1, ddof=1)
+    scores = [score for score, _ in rolling_scores(spark, values, window=window)]
+    assert scores[: window - 1] == [None] * (window - 1)
+    np.testing.assert_allclose(scores[window - 1 :], expected, rtol=0, atol=1e-9)
+
+
 def test_nan_is_never_flagged(spark):
     assert rolling_scores(spark, [1, 2, np.nan, 4], window=2)[2:] == [(None, False)] * 2
 

@@ -120,7 +120,7 @@ class Smoother:
             # A tile may reach past its end of use; those results go to the spare last cell.
             places = start + direction * sums.points
             writes = np.where(places < end, origin + step * places, -1)
-            self.shapes.append((sums, reads, writes, (MIN_SPREAD * (length - 1)) ** 2))
+            self.shapes.append((sums, reads, writes.ravel(), (MIN_SPREAD * (length - 1)) ** 2))
 
     def weigh(self, weights):
         """Work out the part of every fit that depends on the points' weights alone."""
@@ -129,16 +129,18 @@ class Smoother:
         for sums, reads, writes, min_variance in self.shapes:
             total, centre, variance = sums.of_weights(weights.take(reads))
             empty = total <= 0
-            weightless[writes[empty]] = True
+            weightless[writes[empty.ravel()]] = True
             inverse = 1 / (total + empty)
-            centre = centre * inverse
+            centre *= inverse
             variance = variance * inverse - centre * centre
-            sloped = variance > (min_variance if self.degree else np.inf)
-            tilt = np.divide(centre, variance, out=np.zeros_like(centre), where=sloped)
-            level = (1 + tilt * centre) * inverse
+            # An infinite variance takes the slope away, which leaves the weighted mean.
+            variance[variance <= (min_variance if self.degree else np.inf)] = np.inf
+            tilt = centre / variance
+            slope = tilt * inverse
+            level = slope * centre + inverse
             # Where all windows are balanced, a line's value is the mean and one sum is enough.
-            is_balanced = np.abs(tilt).max() <= 1e-16
-            self.factors.append((level,) if is_balanced else (level, -tilt * inverse))
+            is_balanced = tilt.max() <= 1e-16 and tilt.min() >= -1e-16
+            self.factors.append((level,) if is_balanced else (level, slope))
         self.weightless = np.flatnonzero(weightless)
         self.weightless_ends = [
             (ends[weightless[ends]], inwards) for ends, inwards in self.overhangs
@@ -151,8 +153,9 @@ class Smoother:
             terms = sums.of_values(weighted.take(reads), len(factors))
             fit = factors[0] * terms[0]
             if len(factors) > 1:
-                fit += factors[1] * terms[1]
-            fitted[writes] = fit
+                terms[1] *= factors[1]
+                fit -= terms[1]
+            fitted[writes] = fit.ravel()
         # Without any weight nearby, a point keeps its value and an overhang copies its neighbour.
         fitted[self.weightless] = values.take(self.weightless)
         for ends, inwards in self.weightless_ends:

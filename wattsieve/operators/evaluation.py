@@ -15,7 +15,7 @@ from wattsieve.functions.robust import TOLERANCE
 from wattsieve.functions.runs import with_chain_numbers
 from wattsieve.operators.hybrid import is_candidate
 from wattsieve.operators.risk import inspection_order
-from wattsieve.operators.rolling import rolling_score
+from wattsieve.operators.rolling import with_rolling_scores
 from wattsieve.settings import RollingSettings
 from wattsieve.sources.tables import READING_KEY
 
@@ -109,7 +109,7 @@ def sweep_rolling(
     threshold_tenths: Sequence[int] = (20, 25, 30, 35),
 ) -> DataFrame:
     """The confusion of the rolling detector for every window and threshold, on one sort."""
-    scores = {f"score_{rows}": rolling_score(RollingSettings(window=rows)) for rows in windows}
+    scores = {f"score_{rows}": RollingSettings(window=rows) for rows in windows}
     cases = [
         named(
             window_rows=F.lit(rows),
@@ -119,7 +119,7 @@ def sweep_rolling(
         for rows in windows
         for tenths in threshold_tenths
     ]
-    return _with_precision_and_recall(aggregate_cases(readings.withColumns(scores), cases))
+    return _with_precision_and_recall(aggregate_cases(with_rolling_scores(readings, scores), cases))
 
 
 def sweep_hybrid_quantile(

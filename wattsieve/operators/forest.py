@@ -30,8 +30,11 @@ from wattsieve.sources.scratch import materialize
 
 
 def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add the features as a vector. Single precision keeps trees from splitting on mere noise."""
     require_columns(rows, features, "the model's input")
-    return VectorAssembler(inputCols=list(features), outputCol="_features").transform(rows)
+    coarse = {f"_{name}": F.col(name).cast("float") for name in features}
+    assembler = VectorAssembler(inputCols=list(coarse), outputCol="_features")
+    return assembler.transform(rows.withColumns(coarse))
 
 
 @dataclass(frozen=True)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -12,18 +12,52 @@ from wattsieve.functions.robust import TOLERANCE
 from wattsieve.functions.runs import in_date_order
 from wattsieve.settings import RollingSettings
 
+# The code generated for longer windows would be too large for the JVM to compile.
+MAX_LAGGED_WINDOW = 28
+
 
 def _z_score(frame: WindowSpec, min_readings: int) -> Column:
+    """A reading's signed z-score against any frame; null if that is too short or flat."""
     kwh = F.col("consumption_kwh")
     score = F.try_divide(kwh - F.avg(kwh).over(frame), F.stddev_samp(kwh).over(frame))
     return F.when(F.count(kwh).over(frame) >= min_readings, score)
 
 
-def rolling_score(settings: RollingSettings, by: Sequence[str] = ("meter_id",)) -> Column:
-    """Distance from the window's mean in standard deviations; null for a short or flat window."""
-    last = 0 if settings.include_current else -1
-    frame = in_date_order(by).rowsBetween(last - settings.window + 1, last)
-    return F.nanvl(F.abs(_z_score(frame, settings.window)), F.lit(None))
+def _lagged_z_score(earlier: Sequence[str]) -> Column:
+    """The same for a window of the reading itself and the columns with its ``earlier`` readings.
+
+    Summing differences keeps the result precise at any level, and a flat window's variance exactly
+    0. They get no columns of their own, as Spark would derive a constraint for each subset of
+    those from any filter on the score.
+    """
+    length, steps = len(earlier) + 1, [f"(consumption_kwh - {name})" for name in earlier]
+    mean = F.expr(" + ".join(steps)) / length
+    squares = F.expr(" + ".join(f"{step} * {step}" for step in steps))
+    return F.try_divide(mean, F.sqrt((squares - length * mean**2) / (length - 1)))
+
+
+def with_rolling_scores(
+    readings: DataFrame, scores: Mapping[str, RollingSettings], by: Sequence[str] = ("meter_id",)
+) -> DataFrame:
+    """Add, under each name, the distance from that window's mean in sample standard deviations.
+
+    A short or flat window gives null. Spark aggregates a sliding frame anew for every row, so the
+    usual short windows are read with ``lag`` instead, which halves their cost.
+    """
+    kwh, series = F.col("consumption_kwh").cast("double"), in_date_order(by)
+    lags, z_scores = {}, {}
+    for name, settings in scores.items():
+        if settings.include_current and settings.window <= MAX_LAGGED_WINDOW:
+            own_lags = {f"_lag_{back}": back for back in range(1, settings.window)}
+            lags.update(own_lags)
+            z_scores[name] = _lagged_z_score(list(own_lags))
+        else:
+            last = 0 if settings.include_current else -1
+            frame = series.rowsBetween(last - settings.window + 1, last)
+            z_scores[name] = _z_score(frame, settings.window)
+    earlier = {name: F.lag(kwh, back).over(series) for name, back in lags.items()}
+    distances = {name: F.nanvl(F.abs(z_score), F.lit(None)) for name, z_score in z_scores.items()}
+    return readings.withColumns(earlier).withColumns(distances).drop(*earlier)
 
 
 def rolling_zscore(
@@ -32,7 +66,7 @@ def rolling_zscore(
     by: Sequence[str] = ("meter_id",),
 ) -> DataFrame:
     """Add ``anomaly_score`` and ``predicted_anomaly``. Missing days are skipped, not filled."""
-    scored = readings.withColumn("anomaly_score", rolling_score(settings, by))
+    scored = with_rolling_scores(readings, {"anomaly_score": settings}, by)
     flagged = F.coalesce(F.col("anomaly_score") > settings.threshold, F.lit(False))
     return scored.withColumn("predicted_anomaly", flagged)
 
