@@ -108,6 +108,11 @@ def test_the_validate_command_exits_with_1_when_blocked(spark, csv_file, tmp_pat
     assert json.loads(report.read_text())["reason"] == "insufficient_history"
 
 
+def test_a_missing_input_is_named_without_a_stack_trace(spark, tmp_path, capsys):
+    assert main(["rank", str(tmp_path / "absent.csv"), str(tmp_path / "out")]) == 1
+    assert "no such file or folder" in capsys.readouterr().err
+
+
 def test_stages_can_be_run_one_by_one_from_the_command_line(spark, csv_file, tmp_path, capsys):
     out = str(tmp_path / "out")
     assert main(["stage", "hybrid", out]) == 1

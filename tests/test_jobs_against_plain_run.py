@@ -10,6 +10,11 @@ from wattsieve.plans import assessment, detection, full_run, labelling, rankings
 from wattsieve.sources.stages import StageStore
 
 KEY = ["meter_id", "reading_date"]
+FLAGS = {
+    "rolling": "predicted_anomaly",
+    "stl": "stl_predicted_anomaly",
+    "hybrid": "hybrid_candidate",
+}
 
 
 @pytest.fixture(scope="module")
@@ -178,11 +183,6 @@ def test_stl_evaluation(spark, data_dir, days):
 
 
 def test_detector_comparison(spark, data_dir, days):
-    flags = {
-        "rolling": "predicted_anomaly",
-        "stl": "stl_predicted_anomaly",
-        "hybrid": "hybrid_candidate",
-    }
     labelled = days.dropna(subset="generated_anomaly").fillna({"customer_type": "unknown"})
     expected = [
         {
@@ -191,11 +191,35 @@ def test_detector_comparison(spark, data_dir, days):
             **plain_run.confusion(rows[flag], rows["generated_anomaly"]),
         }
         for kind, rows in labelled.groupby("customer_type")
-        for detector, flag in flags.items()
+        for detector, flag in FLAGS.items()
     ]
     check(assessment.detector_comparison(spark, data_dir), expected)
 
 
+def test_recall_by_kind_of_anomaly(spark, data_dir, days):
+    kwh = days["consumption_kwh"]
+    is_high = kwh > kwh.groupby(days["meter_id"]).transform("mean")
+    true_days = days.assign(anomaly_kind=np.where(is_high, "spike", "drop"))
+    true_days = true_days[true_days["generated_anomaly"].eq(True)].copy()
+    episodes = plain_run.incidents(true_days.assign(hybrid_candidate=True))
+    for drift in episodes[episodes["duration_days"] >= 7].itertuples():
+        inside = true_days["reading_date"].between(drift.start_date, drift.end_date)
+        true_days.loc[inside & (true_days["meter_id"] == drift.meter_id), "anomaly_kind"] = "drift"
+    expected = [
+        {
+            "detector": detector,
+            "anomaly_kind": kind,
+            "true_days": len(rows),
+            "flagged_days": rows[flag].sum(),
+            "recall_score": rows[flag].mean(),
+        }
+        for kind, rows in true_days.groupby("anomaly_kind")
+        for detector, flag in FLAGS.items()
+    ]
+    assert len(expected) == 9
+    check(assessment.anomaly_kind_recall(spark, data_dir), expected)
+
+
 def test_episode_detection(spark, data_dir, days, incidents):
     episodes = plain_run.incidents(days.assign(hybrid_candidate=days["generated_anomaly"].eq(True)))
     matches, delays = [], []

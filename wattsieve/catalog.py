@@ -108,6 +108,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         assessment.stl_detector_evaluation,
         assessment.rolling_detector_evaluation,
         assessment.detector_comparison,
+        assessment.anomaly_kind_recall,
         assessment.day_score_roc_auc,
         assessment.rolling_parameter_sweep,
         assessment.hybrid_quantile_sensitivity,

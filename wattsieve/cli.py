@@ -10,6 +10,7 @@ import sys
 from collections.abc import Sequence
 from dataclasses import asdict
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from wattsieve.catalog import JOBS, TOPICS
@@ -214,4 +215,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except WattsieveError as error:
         print(error, file=sys.stderr)
         return 1
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        print(f"no such file or folder: {error.getMessageParameters()['path']}", file=sys.stderr)
+        return 1
     return 0

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattsieve.functions.dates import each_day
@@ -91,16 +91,40 @@ def detector_quality(
     )
 
 
-def compare_detectors(hybrid: DataFrame, segment: str = "customer_type") -> DataFrame:
-    """The confusion of the rolling, STL and hybrid flags in each segment; null is "unknown"."""
+def _by_detector(hybrid: DataFrame, kept: Sequence[str]) -> DataFrame:
+    """Each day three times, with the ``detector``'s name and its ``flag``."""
     flags = named(
         rolling=F.col("predicted_anomaly"),
         stl=F.col("stl_predicted_anomaly"),
         hybrid=F.col("hybrid_candidate"),
     )
+    return hybrid.unpivot(list(kept), flags, "detector", "flag")
+
+
+def compare_detectors(hybrid: DataFrame, segment: str = "customer_type") -> DataFrame:
+    """The confusion of the rolling, STL and hybrid flags in each segment; null is "unknown"."""
     labelled = hybrid.where(F.col(TRUTH).isNotNull()).fillna("unknown", [segment])
-    stacked = labelled.unpivot([segment, TRUTH], flags, "detector", "flag")
-    return confusion(stacked, "flag", by=["detector", segment])
+    return confusion(_by_detector(labelled, [segment, TRUTH]), "flag", by=["detector", segment])
+
+
+def recall_by_kind(stored: DataFrame, gap_days: int = 2, drift_days: int = 7) -> DataFrame:
+    """The share of the true spike, drop and drift days that each detector flags.
+
+    A day in an episode of ``drift_days`` or more true days belongs to a drift. Any other true day
+    is a spike if it lies above its meter's mean, and else a drop.
+    """
+    kwh = F.col("consumption_kwh")
+    means = stored.groupBy("meter_id").agg(F.avg(kwh).alias("mean_kwh"))
+    true_days = with_chain_numbers(stored.where(TRUTH).join(means, "meter_id"), gap_days)
+    length = F.count("*").over(Window.partitionBy("meter_id", "chain_no"))
+    kind = F.when(length >= drift_days, "drift").when(kwh > F.col("mean_kwh"), "spike")
+    classified = true_days.withColumn("anomaly_kind", kind.otherwise("drop"))
+    return (
+        _by_detector(classified, ["anomaly_kind"])
+        .groupBy("detector", "anomaly_kind")
+        .agg(*named(true_days=F.count("*"), flagged_days=F.count_if("flag")))
+        .withColumn("recall_score", F.col("flagged_days") / F.col("true_days"))
+    )
 
 
 def sweep_rolling(

@@ -38,6 +38,7 @@ def join_spells(spells: DataFrame, hours: int) -> DataFrame:
     in_order = Window.partitionBy("meter_id").orderBy("first_seen_at", "last_seen_at")
     seen_until = F.max("last_seen_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     pause = F.unix_micros("first_seen_at") - F.unix_micros(seen_until)
+    # A replayed batch repeats spells, which would leave the order ambiguous.
     distinct = spells.repartition("meter_id").distinct()
     return (
         number_stretches(distinct, in_order, pause <= hours * MICROS_PER_HOUR, "spell_no")

@@ -76,6 +76,19 @@ def detector_comparison(
     return evaluation.compare_detectors(shortcuts.hybrid_days(spark, data_dir, settings, *needed))
 
 
+def anomaly_kind_recall(
+    spark: SparkSession, data_dir: str, *, settings: RunSettings = RunSettings()
+) -> DataFrame:
+    """Show which detector finds which kind of anomaly: spikes, drops or drifts.
+
+    The hybrid rule assumes that the rolling detector finds abrupt anomalies and STL the slow ones;
+    this checks that on the data at hand. Returns the recall for each detector and kind.
+    """
+    needed = (TRUTH, "consumption_kwh", "stl_predicted_anomaly")
+    days = shortcuts.hybrid_days(spark, data_dir, settings, *needed)
+    return evaluation.recall_by_kind(days, settings.gap_days)
+
+
 def day_score_roc_auc(
     spark: SparkSession, data_dir: str, *, settings: RunSettings = RunSettings()
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -23,9 +24,16 @@ DEFAULTS = {
 
 
 def build_session(master: str | None = None, config: dict[str, str] | None = None) -> SparkSession:
-    """Get or create the session; ``master`` is left to spark-submit unless given."""
+    """Get or create the session; ``master`` is left to spark-submit unless given.
+
+    On a single machine, shuffles get one partition per core unless their number is set.
+    """
     builder = SparkSession.builder.appName("wattsieve").config(map={**DEFAULTS, **(config or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS, context.defaultParallelism)
+    return spark
 
 
 @contextmanager
