@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wattsieve.functions.dates import on_dates_of
 from wattsieve.functions.frames import empty_frame
 from wattsieve.sources import files
 
@@ -97,6 +98,7 @@ class MonthlyTable(StoredTable):
         date_column: str = "reading_date",
     ):
         super().__init__(spark, path, schema)
+        self._date_column = date_column
         self._month = F.trunc(date_column, "month")
         self._staged_months = f"{self._staging}/months"
 
@@ -129,15 +131,21 @@ class MonthlyTable(StoredTable):
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
-        """Rewrite the months that ``changes`` touches as ``combine(their rows, changes)``.
+        """Replace the dates that ``changes`` touches by ``combine(their rows, changes)``.
 
+        The other dates of the same months are copied without passing through ``combine``.
         ``changes`` is read more than once, so it should be a stored table.
         """
-        touched = self.months_of(changes) if self.exists() else []
-        self.rewrite(touched, lambda stored: combine(stored, changes))
+        if not self.exists():
+            self.replace(combine(self.read(), changes))
+            return
+        months, touched = self.months_of(changes), on_dates_of(changes, self._date_column)
+        stored = self.read_months(months)
+        combined = combine(stored.where(touched), changes)
+        self.replace(stored.where(~touched).unionByName(combined), months)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], keep: str | None = None) -> None:
-        """Add ``rows`` in place of the stored rows that have the same key.
+        """Add ``rows`` in place of the stored rows that have the same key, which includes the date.
 
         If ``keep`` names a column of ``rows``, a row in which it is false only deletes.
         """
