@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattsieve.functions.skew import with_group_totals
-from wattsieve.sources.scratch import materialize
+from wattsieve.sources.scratch import materialize, release
 
 
 def _with_smallest_neighbour(edges: DataFrame) -> DataFrame:
@@ -48,6 +48,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     downwards = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("other"))
     edges = materialize(downwards.where(F.col("node") != F.col("other")).distinct())
     while not _only_stars(edges):
-        edges = materialize(_large_star(materialize(_small_star(edges))))
+        before, halfway = edges, materialize(_small_star(edges))
+        edges = materialize(_large_star(halfway))
+        release(before, halfway)
     centres = edges.select("other").distinct()
     return edges.union(centres.select("other", "other")).toDF("node", "component")

@@ -5,10 +5,11 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,7 @@ from wattsieve.sources.files import locate
 
 _application_folders: dict[str, str] = {}
 _lock = threading.Lock()
+_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _tables_of_block: ContextVar[list[str] | None] = ContextVar("tables_of_block", default=None)
 
 
@@ -56,11 +58,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     if (made_in_block := _tables_of_block.get()) is not None:
         made_in_block.append(path)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _table_paths[stored] = path
+    return stored
+
+
+def _remove(spark: SparkSession, own_table: str) -> None:
+    file_system, location = locate(spark, own_table)
+    file_system.delete(location, True)
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of results of ``materialize`` that nothing will read again.
+
+    Any other DataFrame is left alone, so only this application's own scratch tables can go.
+    """
+    for table in tables:
+        if (own_table := _table_paths.pop(table, None)) is not None:
+            _remove(table.sparkSession, own_table)
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[None]:
+def temporary_tables(spark: SparkSession) -> Iterator[list[str]]:
     """When the block ends, remove the tables that ``materialize`` made in it, and nothing else.
 
     Without this, a stream that runs for months would keep the scratch tables of all its batches.
@@ -68,9 +87,20 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
     made_in_block: list[str] = []
     token = _tables_of_block.set(made_in_block)
     try:
-        yield
+        yield made_in_block
     finally:
         _tables_of_block.reset(token)
         for own_table in made_in_block:
-            file_system, location = locate(spark, own_table)
-            file_system.delete(location, True)
+            _remove(spark, own_table)
+
+
+def keep_only_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``build`` returns, and remove the scratch tables that it made on the way."""
+    with temporary_tables(spark) as made_on_the_way:
+        result = build()
+        if _table_paths.get(result) not in made_on_the_way:
+            result = materialize(result)
+        made_on_the_way.remove(_table_paths[result])
+    if (made_in_block := _tables_of_block.get()) is not None:
+        made_in_block.append(_table_paths[result])
+    return result
