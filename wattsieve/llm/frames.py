@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Sequence
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -63,6 +62,11 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.select(*others, F.inline(F.array(struct)))
 
 
+def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like ``withColumn``, but Spark won't compute the value again for each later use."""
+    return with_fields(rows, F.struct(value.alias(name)))
+
+
 def join_salted(
     rows: DataFrame, lookup: DataFrame, key: str, identity: str, sizes: DataFrame | None = None
 ) -> DataFrame:
@@ -100,5 +104,5 @@ def with_totals(
 
 def null_safe_key(*columns: Column | str) -> Column:
     """A join key under which null equals null, as it does in grouping."""
-    parts: Sequence[Column] = [F.col(each) if isinstance(each, str) else each for each in columns]
+    parts = [F.col(each) if isinstance(each, str) else each for each in columns]
     return F.struct(*[part.alias(f"part{place}") for place, part in enumerate(parts)])

@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattsieve.llm.decontamination import find_contamination
+from wattsieve.llm.language_id import fit_language_identifier, identify_languages
 from wattsieve.llm.minhash import MinHashSettings
+from wattsieve.llm.mixing import plan_mix, repeating_weights
 from wattsieve.llm.near_duplicates import near_duplicate_groups
 from wattsieve.llm.perplexity import score_perplexity
 from wattsieve.llm.pitman_yor import fit_pitman_yor
+from wattsieve.llm.quality_classifier import fit_quality_classifier, score_quality
+from wattsieve.llm.quality_rules import apply_quality_rules
+from wattsieve.llm.secret_scan import PATTERNS, find_secrets
 from wattsieve.llm.tables import in_fold, load_text_table
 
+# The weights that the sources get in turn, in the order of their names.
+SOURCE_WEIGHTS = (5, 2, 1)
+
 
 def document_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a Pitman-Yor language model learned from six sevenths of them.
@@ -36,3 +45,75 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose five-word shingles overlap by 85% or more, and keep one of each."""
     docs = load_text_table(spark, data_dir, "documents")
     return near_duplicate_groups(docs, MinHashSettings(threshold=0.85)).drop("occurrences")
+
+
+def source_mix_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mix as many words as the corpus has, and show how many of them each document supplies.
+
+    No source is asked for more than three times its size.
+    """
+    docs = load_text_table(spark, data_dir, "documents")
+    return plan_mix(docs, repeating_weights(SOURCE_WEIGHTS)).usage()
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each document's words that repeat the benchmark, and flag those with 5% or more.
+
+    ``items_sha256`` is the digest of the ids of the items found, joined by commas.
+    """
+    docs, benchmark = (load_text_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the quality of every document, learning no label of the ``held_out`` third."""
+    docs, held_out = load_text_table(spark, data_dir, "documents"), in_fold(1, 3)
+    labels = load_text_table(spark, data_dir, "labels").where(~held_out)
+    scored = score_quality(docs, fit_quality_classifier(docs, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def _secrets_of(*kinds: str) -> Column:
+    return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+
+
+def _listed(secrets: Column) -> Column:
+    spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+    return F.array_join(spans, ",")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and locate the credentials in every document, without repeating them.
+
+    ``spans`` lists them all as kind:start:end. ``base_sha256`` is the digest of that list for the
+    fixed patterns alone, so it stays the same when the scoring of assignments is tuned.
+    """
+    found = find_secrets(load_text_table(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id",
+        *[F.size(_secrets_of(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS],
+        F.sha2(_listed(_secrets_of(*PATTERNS)), 256).alias("base_sha256"),
+        _listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every document by rules that cost no language more than 5% of its good documents."""
+    docs, labels = (load_text_table(spark, data_dir, name) for name in ("documents", "labels"))
+    verdicts = apply_quality_rules(docs, labels).verdicts.drop("n_lines", "n_capitals")
+    return verdicts.withColumn("broken_rules", F.array_join("broken_rules", ","))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of every document, learning nothing from the ``held_out`` third."""
+    docs, held_out = load_text_table(spark, data_dir, "documents"), in_fold(1, 3)
+    identified = identify_languages(docs, fit_language_identifier(docs.where(~held_out)))
+    judged = "lang_pred", "score", "cross_entropy", "rejected"
+    return identified.select("doc_id", held_out.alias("held_out"), *judged)
