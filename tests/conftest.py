@@ -1,5 +1,7 @@
 """One Spark session for all tests, and the data folders that several of them share."""
 
+import os
+
 import pytest
 
 from tests.awkward_tables import awkward_tables
@@ -18,7 +20,7 @@ def spark(tmp_path_factory):
         # Far from UTC, so that any dependence on the time zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = build_session("local[*]", config)
+    session = build_session(f"local[{os.environ.get('TEST_CPUS', '*')}]", config)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

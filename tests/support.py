@@ -23,6 +23,8 @@ READINGS = "meter_id string, reading_date date, consumption_kwh double"
 
 
 def sample_dir(scale: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

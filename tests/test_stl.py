@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.plain_stl import plain_stl
 from tests.support import assert_same_rows, configured, day, frame, series, tuples, write_tables
@@ -9,6 +10,7 @@ from wattsieve.functions.loess import trend_and_season
 from wattsieve.operators.stl import failed_fits, stl_decompose, stl_residual_detector
 from wattsieve.plans.detection import yearly_stl_short_histories
 from wattsieve.settings import StlSettings
+from wattsieve.sources.scratch import materialize
 
 WEEKLY = StlSettings(period=7)
 
@@ -96,10 +98,16 @@ def test_meters_that_cannot_be_fitted_keep_their_rows_and_spare_the_others(spark
         ("nan", "unusable_values", 60),
         ("null", "unusable_values", 60),
         ("short", "too_few_readings", 29),
-        ("vast", "unusable_values", 60),
     ]
     with_result = scored.where("residual is not null or stl_predicted_anomaly")
-    assert tuples(with_result.groupBy("meter_id").count()) == [("good", 60)]
+    assert tuples(with_result.groupBy("meter_id").count()) == [("good", 60), ("vast", 60)]
+
+
+@pytest.mark.parametrize("factor", [2.0**1000, 2.0**-1000])
+def test_the_size_of_the_values_changes_no_digit(factor):
+    values = seasonal_series(200, 7)
+    (plain,), (scaled,) = decompose([values], WEEKLY), decompose([values * factor], WEEKLY)
+    np.testing.assert_allclose(scaled / factor, plain, rtol=0, atol=1e-15)
 
 
 def test_meters_stay_whole_across_arrow_batches(spark):
@@ -119,12 +127,39 @@ def test_meters_stay_whole_across_arrow_batches(spark):
         assert_same_rows(found, frame(spark, expected, schema))
 
 
-def test_two_year_histories_are_scored_and_the_steady_season_finds_their_spikes(spark, tmp_path):
-    values, planted = seasonal_series(730, 365), [50, 200, 480, 700]
+def test_short_histories_are_scored_and_the_steady_season_finds_their_spikes(spark, tmp_path):
+    values, planted = seasonal_series(1460, 365), [50, 200, 480, 700]
     values[planted] *= 3
-    rows = series("two_years", values) + series("one_year", values[:365])
-    rows += series("four_years", seasonal_series(1460, 365))
+    lengths = {"four_years": 1460, "just_enough": 366, "one_year": 365, "two_years": 730}
+    rows = [row for name, length in lengths.items() for row in series(name, values[:length])]
     scored = yearly_stl_short_histories(spark, write_tables(tmp_path, consumption_daily=rows))
-    assert tuples(scored.groupBy("meter_id").agg({"residual": "count"})) == [("two_years", 730)]
-    flagged = set(tuples(scored.where("steady_flag"), "reading_date"))
-    assert {(day(place + 1),) for place in planted} <= flagged and len(flagged) <= 15
+    meters = scored.groupBy("meter_id", "stl_fit", "stl_error")
+    assert tuples(meters.agg(F.count("*"), F.count("stl_anomaly_score"))) == [
+        ("four_years", "steady", None, 1460, 1460),
+        ("just_enough", "steady", None, 366, 366),
+        ("one_year", None, "too_few_readings", 365, 0),
+        ("two_years", "steady", None, 730, 730),
+    ]
+    # The same day of the other year doesn't stand out, though it is compared with a spike.
+    strong = scored.where("stl_predicted_anomaly and stl_anomaly_score > 6")
+    assert tuples(strong, "meter_id", "reading_date") == [
+        (name, day(place + 1))
+        for name, length in lengths.items()
+        for place in planted
+        if place < length and length > 365
+    ]
+
+
+def test_short_histories_score_alike_in_any_partitioning(spark, tmp_path):
+    lengths = [*range(660, 730, 3), 400, 800, 1100]
+    rows = [row for n in lengths for row in series(f"M{n}", n * seasonal_series(n, 365, seed=n))]
+    data_dir, results = write_tables(tmp_path, consumption_daily=rows), []
+    for partitions in (3, 7):
+        layout = {
+            "spark.sql.shuffle.partitions": partitions,
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+        with configured(spark, layout):
+            results.append(materialize(yearly_stl_short_histories(spark, data_dir)))
+    assert assert_same_rows(*results, tolerance=1e-6) == len(rows)
+    assert results[0].where("reading_count < 730 and standard_score is not null").isEmpty()

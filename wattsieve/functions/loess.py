@@ -23,6 +23,8 @@ MIN_SPREAD = 0.001
 # Bisquare robustness weights: residuals are measured in units of six median absolute residuals,
 # count fully up to the first share and not at all beyond the second.
 RESIDUAL_UNITS, FULL_WEIGHT_UP_TO, NO_WEIGHT_BEYOND = 6.0, 0.001, 0.999
+# A median residual below this share of the median value is rounding noise, and counts as 0.
+NOISE_SHARE = 1e-10
 
 FFT_FROM_WINDOW = 128
 POINTS_PER_TILE = 32
@@ -172,11 +174,17 @@ def _cycle_level(cycles, period):
     return (cycles[:, 1:-2] + cycles[:, 2:-1] + cycles[:, 3:]) / (3 * period * period)
 
 
-def _robustness_weights(residuals, occupied, lengths):
-    """Bisquare weights that shrink as a residual grows against its series' median residual."""
-    size = np.where(occupied, np.abs(residuals), np.inf)
+def _sizes_and_medians(values, occupied, lengths):
+    """The absolute values, infinite outside the series, and the median of each series."""
+    size = np.where(occupied, np.abs(values), np.inf)
     middle = np.c_[(lengths - 1) // 2, lengths // 2]
-    median = np.take_along_axis(np.sort(size), middle, axis=1).mean(axis=1)
+    return size, np.take_along_axis(np.sort(size), middle, axis=1).mean(axis=1)
+
+
+def _robustness_weights(residuals, occupied, lengths, noise):
+    """Bisquare weights that shrink as a residual grows against its series' median residual."""
+    size, median = _sizes_and_medians(residuals, occupied, lengths)
+    median[median <= noise] = 0
     share = np.minimum(size / (RESIDUAL_UNITS * np.where(median > 0, median, 1))[:, None], 1)
     weights = np.square(1 - np.square(share))
     weights[share <= FULL_WEIGHT_UP_TO] = 1
@@ -194,6 +202,10 @@ def trend_and_season(values: np.ndarray, lengths: np.ndarray, settings: StlSetti
     occupied = (columns >= margin) & (columns < margin + lengths[:, None])
     observed, trend, level = np.zeros((3, *occupied.shape))
     observed[occupied] = values
+    # Scaling by a power of two changes no digit, and keeps the sums of any series from overflowing.
+    exponents = np.frexp(np.abs(observed).max(axis=1, keepdims=True))[1]
+    observed = np.ldexp(observed, -exponents)
+    noise = NOISE_SHARE * _sizes_and_medians(observed, occupied, lengths)[1]
 
     first, phases = np.arange(len(lengths)) * len(columns) + margin, np.arange(period)
     smooth_cycles = Smoother(
@@ -219,5 +231,10 @@ def trend_and_season(values: np.ndarray, lengths: np.ndarray, settings: StlSetti
             level[:, margin:-period] = _cycle_level(cycles, period)
             season = cycles - smooth_level(level)
             trend = smooth_trend(observed - season)
-        weights = _robustness_weights(observed - trend - season, occupied, lengths)
-    return trend[occupied], season[occupied]
+        weights = _robustness_weights(observed - trend - season, occupied, lengths, noise)
+    if settings.season_smoothing:
+        smooth_season = Smoother(first, lengths, 1, settings.season_smoothing)
+        smooth_season.weigh(np.ones(occupied.shape))
+        season = smooth_season(season)
+    exponents = np.repeat(exponents, lengths)
+    return np.ldexp(trend[occupied], exponents), np.ldexp(season[occupied], exponents)

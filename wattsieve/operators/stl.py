@@ -6,7 +6,7 @@ dozen at a time, so its memory use doesn't depend on the size of its partition.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -25,23 +25,21 @@ ADDED_COLUMNS = """
 DETECTOR_COLUMNS = ["residual", "stl_anomaly_score", "stl_predicted_anomaly", "stl_error"]
 
 ROWS_PER_FIT = 50_000
-# Larger values could overflow in the sums of a fit.
-MAX_KWH = 1e150
 
 
-def _series_starts(meter_ids: pa.ChunkedArray) -> np.ndarray:
+def _series_starts(table: pa.Table, by: Sequence[str]) -> np.ndarray:
     """Where each meter's rows begin. Every row without a meter stands alone."""
-    changes = pc.fill_null(pc.not_equal(meter_ids[1:], meter_ids[:-1]), True)
-    return np.flatnonzero(np.r_[True, changes.to_numpy()])
+    changes = [pc.not_equal(table[key][1:], table[key][:-1]).fill_null(True) for key in by]
+    return np.flatnonzero(np.r_[True, np.any([each.to_numpy() for each in changes], axis=0)])
 
 
-def _whole_meters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+def _whole_meters(batches: Iterator[pa.RecordBatch], by: Sequence[str]) -> Iterator[pa.Table]:
     """Regroup sorted batches into tables of about ``ROWS_PER_FIT`` rows that split no meter."""
     pending = []
     for batch in batches:
         table = pa.Table.from_batches([*pending, batch])
         while table.num_rows > ROWS_PER_FIT:
-            starts = _series_starts(table["meter_id"])
+            starts = _series_starts(table, by)
             if starts[-1] < ROWS_PER_FIT:
                 break
             cut = starts[np.searchsorted(starts, ROWS_PER_FIT)]
@@ -57,7 +55,7 @@ def _first_failures(table: pa.Table, kwh: np.ndarray, starts: np.ndarray, needed
     failures = {
         "no_meter_id": table["meter_id"].is_null().to_numpy()[starts],
         "too_few_readings": np.diff(starts, append=len(kwh)) < needed,
-        "unusable_values": np.logical_or.reduceat(~(np.abs(kwh) <= MAX_KWH), starts),
+        "unusable_values": np.logical_or.reduceat(~np.isfinite(kwh), starts),
     }
     first = np.select(list(failures.values()), list(failures), "")
     return pa.array(first, mask=first == "")
@@ -75,13 +73,13 @@ def _fit(kwh: np.ndarray, lengths: np.ndarray, fits: np.ndarray, settings: StlSe
     return trend, seasonal
 
 
-def _score_meters(table: pa.Table, settings: StlSettings) -> pa.Table:
+def _score_meters(table: pa.Table, settings: StlSettings, by: Sequence[str]) -> pa.Table:
     """Append the ``ADDED_COLUMNS`` to the sorted rows of whole meters.
 
     Scoring here, while a meter's residuals are at hand, saves a second shuffle.
     """
     kwh = table["consumption_kwh"].cast(pa.float64()).to_numpy()
-    starts = _series_starts(table["meter_id"])
+    starts = _series_starts(table, by)
     lengths = np.diff(starts, append=len(kwh))
     failures = _first_failures(table, kwh, starts, settings.needed_readings)
     fits = failures.is_null().to_numpy(zero_copy_only=False)
@@ -109,31 +107,35 @@ def _score_meters(table: pa.Table, settings: StlSettings) -> pa.Table:
     return table.append_column("stl_error", failures.take(meter_of_row))
 
 
-def stl_decompose(readings: DataFrame, settings: StlSettings = StlSettings()) -> DataFrame:
+def stl_decompose(
+    readings: DataFrame, settings: StlSettings = StlSettings(), by: Sequence[str] = ("meter_id",)
+) -> DataFrame:
     """Add ``trend``, ``seasonal`` and all the columns of ``stl_residual_detector``.
 
     Readings count by position, so missing days shift the phase; ``fill_calendar`` prevents that.
+    ``by`` names the columns that tell one series from another.
     """
     added = StructType.fromDDL(ADDED_COLUMNS)
     readings = readings.drop(*added.names)
 
     def score_partition(batches):
-        for table in _whole_meters(batches):
-            yield from _score_meters(table, settings).to_batches()
+        for table in _whole_meters(batches, by):
+            yield from _score_meters(table, settings, by).to_batches()
 
-    by_meter = readings.repartition("meter_id")
-    ordered = by_meter.sortWithinPartitions("meter_id", F.asc_nulls_last("reading_date"))
+    ordered = readings.repartition(*by).sortWithinPartitions(*by, F.asc_nulls_last("reading_date"))
     return ordered.mapInArrow(score_partition, StructType([*readings.schema, *added]))
 
 
-def stl_residual_detector(readings: DataFrame, settings: StlSettings = StlSettings()) -> DataFrame:
+def stl_residual_detector(
+    readings: DataFrame, settings: StlSettings = StlSettings(), by: Sequence[str] = ("meter_id",)
+) -> DataFrame:
     """Add ``residual``, ``stl_anomaly_score``, ``stl_predicted_anomaly`` and ``stl_error``.
 
     The score is the residual's robust z-score within its meter, and a day is flagged above the
     meter's own score quantile. A meter that can't be fitted keeps its rows, unscored and with the
     reason in ``stl_error``. Every input column passes through the tasks, so select first.
     """
-    return stl_decompose(readings, settings).drop("trend", "seasonal")
+    return stl_decompose(readings, settings, by).drop("trend", "seasonal")
 
 
 def failed_fits(scored: DataFrame) -> DataFrame:

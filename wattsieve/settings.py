@@ -54,6 +54,7 @@ class StlSettings:
 
     By default a meter needs four cycles and 30 readings: with fewer, the local lines through each
     day of the cycle follow the readings so closely that anomalies vanish from the residual.
+    ``StlSettings.steady()`` is the fit for shorter histories.
     """
 
     period: int = 365
@@ -65,11 +66,24 @@ class StlSettings:
     reweightings: int = 15
     min_readings: int | None = None
     meter_quantile: float = 0.98
+    season_smoothing: int | None = None
+
+    @classmethod
+    def steady(cls, period: int = 365) -> StlSettings:
+        """A fit for any meter with more than one cycle, whose scores compare across histories.
+
+        The season has no slope over the cycles, and is smoothed over a quarter of a cycle. A day is
+        thus judged by its neighbours as well as by the few other years, and can't explain itself.
+        """
+        smoothing = max(3, _next_odd(period // 4))
+        fixed = {"seasonal_degree": 0, "reweightings": 0, "season_smoothing": smoothing}
+        return cls(period, min_readings=period + 1, **fixed)
 
     def __post_init__(self):
         _require(self.period >= 2, "period must be at least 2")
         _require(self.seasonal_window >= 3, "windows must be odd and at least 3")
-        _require(all(w >= 3 and w % 2 for w in self.windows), "windows must be odd and at least 3")
+        windows = (*self.windows, self.season_smoothing or 3)
+        _require(all(w >= 3 and w % 2 for w in windows), "windows must be odd and at least 3")
         _require(self.seasonal_degree in (0, 1), "seasonal_degree must be 0 or 1")
         _require(self.inner_passes >= 1, "inner_passes must be at least 1")
         _require(self.reweightings >= 0, "reweightings must not be negative")
@@ -99,7 +113,11 @@ class RiskWeights:
 
 @dataclass(frozen=True)
 class RunSettings:
-    """Everything from input file to ranked list. ``date_format`` is a Spark datetime pattern."""
+    """Everything from input file to ranked list.
+
+    ``date_format`` is a Spark datetime pattern. ``multi_line`` allows line breaks in quoted CSV
+    fields, at the price of one task per file.
+    """
 
     gate: GateSettings = GateSettings()
     rolling: RollingSettings = RollingSettings()
@@ -108,6 +126,7 @@ class RunSettings:
     gap_days: int = 2
     weights: RiskWeights = RiskWeights()
     date_format: str | None = None
+    multi_line: bool = False
 
     def __post_init__(self):
         _require(0 <= self.hybrid_quantile <= 1, "hybrid_quantile must lie from 0 to 1")
