@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattsieve.functions.frames import named
+from wattsieve.functions.skew import join_lookup
 from wattsieve.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -78,27 +79,24 @@ def with_percentile_ranks(
 ) -> DataFrame:
     """Add, for each ``{result: column}``, the column's ascending rank divided by the row count.
 
-    Values that are equal at ``decimals`` share their average rank, and nulls take no part. Each row
-    is placed twice, with ties broken by ``identity`` once forwards and once backwards. The mean of
-    its two places is the average rank, so the rows of a huge tie never have to meet in one task.
+    Values that are equal at ``decimals`` share their average rank, and nulls take no part. Only the
+    distinct values are sorted, with their counts, so a huge tie shrinks to one row beforehand.
     """
     values = {
         name: F.round(F.col(source).cast("double"), decimals) for name, source in columns.items()
     }
-    stacked = rows.unpivot(rows.columns, named(**values), "_ranked", "_value")
-    twice = stacked.withColumn("_forwards", F.explode(F.lit([True, False])))
-    order = ["_value", F.when(F.col("_forwards"), F.col(identity)), F.desc(identity)]
-    has_value = F.col("_value").isNotNull()
-    placed = running_totals(
-        twice, order, {"_place": has_value.cast("int")}, [*by, "_ranked", "_forwards"]
-    )
-
-    def percentile(name: str) -> Column:
-        own = has_value & (F.col("_ranked") == name)
-        rank, count = F.avg(F.when(own, F.col("_place"))), F.max(F.when(own, F.col("_place_total")))
-        return (rank / count).alias(name)
-
-    return placed.groupBy(*rows.columns).agg(*map(percentile, columns))
+    rows = materialize(rows)
+    stacked = rows.unpivot(list(by), named(**values), "_ranked", "_value").dropna(subset="_value")
+    ties = stacked.groupBy(*by, "_ranked", "_value").agg(F.count("*").alias("_tied"))
+    placed = running_totals(ties, ["_value"], {"_last": F.col("_tied")}, [*by, "_ranked"])
+    percentile = (F.col("_last") - (F.col("_tied") - 1) / 2) / F.col("_last_total")
+
+    ranked, keys, row_count = rows, [*by, "_value"], rows.count()
+    for name, value in values.items():
+        shares = placed.where(F.col("_ranked") == name).select(*keys, percentile.alias(name))
+        ranked = ranked.withColumn("_value", value)
+        ranked = join_lookup(ranked, shares, keys, identity, "left", row_count)
+    return ranked.select(*rows.columns, *columns)
 
 
 def top(rows: DataFrame, order: Order, count: int, name: str = "place") -> DataFrame:

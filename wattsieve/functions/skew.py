@@ -58,6 +58,24 @@ def join_in_blocks(
     return rows.join(copies, [*keys, "_block"], how).drop("_block")
 
 
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    identity: str,
+    how: str = "inner",
+    lookup_rows: int | None = None,
+) -> DataFrame:
+    """Join one ``lookup`` row per key: by broadcast if they are few, or else salted by ``identity``.
+
+    ``lookup_rows`` is their number or a bound on it. Without it they are counted, so store them.
+    """
+    lookup_rows = lookup.count() if lookup_rows is None else lookup_rows
+    if lookup_rows <= max_broadcast_rows(rows.sparkSession):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return join_in_blocks(rows, lookup, keys, salt_of(identity), how)
+
+
 def with_group_totals(
     rows: DataFrame, by: Sequence[str], identity: str, **totals: Column
 ) -> DataFrame:
