@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattsieve.functions.components import connected_components
-from wattsieve.functions.skew import broadcast_if_small
+from wattsieve.functions.skew import broadcast_if_small, join_lookup
 from wattsieve.llm.frames import column_named, join_salted, store, with_fields, with_totals
 from wattsieve.llm.minhash import MinHashSettings, shingle_set, sketch
 from wattsieve.llm.open_buckets import links_between_components
@@ -67,7 +67,7 @@ def _only(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _components(texts: DataFrame, sketches: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """``(id, component)`` for every document that has a link."""
+    """``(id, component)`` for at least those documents that aren't the first of their group."""
     worded = sketches.where(F.col("n_shingles") > 0)
     copies = store(_exact_copies(worded))
     members = store(_shared_buckets(worded.join(broadcast_if_small(copies), "id", "anti")))
@@ -89,8 +89,9 @@ def _components(texts: DataFrame, sketches: DataFrame, settings: MinHashSettings
     components = store(connected_components(links.union(copies)).toDF("id", "component"))
     bridges = links_between_components(others.where("n_rows > 2"), components, sets, settings)
     merged = store(connected_components(bridges).toDF("component", "merged"))
-    relabelled = components.join(broadcast_if_small(merged), "component", "left")
-    return relabelled.select("id", F.coalesce("merged", "component").alias("component"))
+    followers = components.where(F.col("id") != F.col("component"))
+    relabelled = join_lookup(followers, merged, ["component"], "id", "left")
+    return relabelled.select("id", F.coalesce("merged", "component").alias("component")).union(merged)
 
 
 def near_duplicate_groups(
