@@ -7,6 +7,8 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wattsieve.functions.frames import named
+
 _PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 # What says nothing about the page: credentials, mirror prefixes, a closing dot and default ports.
 HOST_NOISE = r"(?s)^(?:.*@)?(?:(?:www\d*|m)\.(?=.*\.[^:]))?|\.?(?::(?:80|443))?\z"
@@ -27,16 +29,25 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, _PARTS, 2), F.lit(""))
 
 
-def _resolved(path: Column) -> Column:
-    """The path without empty, ``.`` and ``..`` segments, a closing slash or an index page."""
+def _without_parents(segments: Column) -> Column:
+    """Join segments from the last to the first; each ``..`` swallows one before it."""
+
+    def step(state: Column, segment: Column) -> Column:
+        skips, goes_up = state["skips"], segment == ".."
+        stays = F.when(~goes_up & (skips == 0), segment)
+        skips = F.when(goes_up, skips + 1).otherwise(F.greatest(skips - 1, F.lit(0)))
+        return F.struct(*named(skips=skips, path=F.concat_ws("/", stays, state["path"])))
 
-    def step(kept: Column, segment: Column) -> Column:
-        parent = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(0)))
-        stays = F.when(segment == "..", parent).when(segment.isin("", "."), kept)
-        return stays.otherwise(F.array_append(kept, segment))
+    joined = F.aggregate(F.reverse(segments), F.struct(*named(skips=F.lit(0), path=F.lit(""))), step)
+    return F.rtrim(joined["path"], F.lit("/"))
 
+
+def _resolved(path: Column) -> Column:
+    """The path without empty, ``.`` and ``..`` segments, outer slashes or an index page."""
     segments = F.split(F.regexp_replace(path, r"/index\.(?:html?|php)\z", "/"), "/")
-    return F.array_join(F.aggregate(segments, F.array().cast("array<string>"), step), "/")
+    segments = F.array_remove(F.array_remove(segments, ""), ".")
+    plain = F.array_join(segments, "/")
+    return F.when(path.contains("/.."), _without_parents(segments)).otherwise(plain)
 
 
 def canonical_url(url: Column) -> Column:
@@ -46,6 +57,6 @@ def canonical_url(url: Column) -> Column:
     """
     parameters = F.split(F.regexp_extract(url, _PARTS, 3), "&")
     kept = F.filter(parameters, lambda each: (each != "") & ~each.rlike(TRACKING_PARAMETER))
-    query = F.array_join(F.transform(F.sort_array(kept), lambda each, place: F.concat(F.when(place == 0, "?").otherwise("&"), each)), "")
+    query = F.regexp_replace(F.array_join(F.sort_array(kept), "&"), r"(?s)^(?=.)", "?")
     host = F.nullif(F.regexp_replace(host_of(url), HOST_NOISE, ""), F.lit(""))
     return F.concat(host, F.lit("/"), _resolved(path_of(url)), query)
