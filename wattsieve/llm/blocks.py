@@ -34,9 +34,14 @@ class Block(NamedTuple):
 
 
 def pack(arrays: Sequence[np.ndarray]) -> bytes:
-    """Compress flat arrays. Bytes of equal significance are put together, which packs far better."""
+    """Compress flat arrays, with the bytes of equal significance put together.
+
+    Hash keys mostly come in ascending order, so their differences are stored.
+    """
     plain = io.BytesIO()
     for values in map(np.ascontiguousarray, arrays):
+        if values.dtype == np.uint64:
+            values = np.diff(values, prepend=np.uint64(0))
         plain.write(np.array((values.dtype.str, len(values)), _HEADER).tobytes())
         plain.write(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes())
     return zstandard.compress(plain.getbuffer(), 1)
@@ -49,7 +54,8 @@ def unpack(packed: bytes) -> list[np.ndarray]:
         name, length = np.frombuffer(header, _HEADER)[0].item()
         kind = np.dtype(name.decode())
         planes = np.frombuffer(plain.read(length * kind.itemsize), np.uint8)
-        arrays.append(np.stack(planes.reshape(kind.itemsize, length), axis=1).ravel().view(kind))
+        values = np.stack(planes.reshape(kind.itemsize, length), axis=1).ravel().view(kind)
+        arrays.append(np.cumsum(values) if kind == np.uint64 else values)
     return arrays
 
 

@@ -40,37 +40,52 @@ def _pairs_by_shard(grid: Grid, pairs: Pairs) -> Iterator[tuple[int, np.ndarray,
         yield shard, places, keys[places]
 
 
-def _questions(grid: Grid, number: int, chunk: Chunk) -> Iterator[Block]:
-    for shard, places in blocks.by_shard(grid.word_shards(chunk.words)):
-        yield Block(shard, "wanted words", number, [chunk.words[places]])
+def _ask_for_pairs(grid: Grid, number: int, chunk: Chunk) -> Iterator[Block]:
     for shard, _, keys in _pairs_by_shard(grid, chunk.pairs()[0]):
-        yield Block(shard, "wanted pairs", number, [keys])
+        yield Block(shard, "wanted", number, [keys])
 
 
-def _ask(grid: Grid, batches) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for number, packed in zip(batch["shard"], batch["arrays"]):
-            chunk = Chunk(*blocks.unpack(packed.as_py()))
-            yield blocks.to_batch(_questions(grid, number.as_py(), chunk))
+def _ask_for_words(grid: Grid, number: int, chunk: Chunk) -> Iterator[Block]:
+    for shard, places in blocks.by_shard(grid.word_shards(chunk.words)):
+        yield Block(shard, "wanted", number, [chunk.words[places]])
 
 
-def _answer(parents: Sequence[Parent], shard: int, held) -> Iterator[Block]:
+def _answer_pairs(parents: Sequence[Parent], shard: int, held) -> Iterator[Block]:
+    """The customers of each pair less the discount of its tables; 0 for an unknown pair."""
     discount = parents[0].settings.discount
     seated = [(b.arrays[0], b.arrays[1] - discount * b.arrays[2]) for b in held.pop("pairs", [])]
-    for asked in held["wanted pairs"]:
+    for asked in held["wanted"]:
         (wanted,) = asked.arrays
         weights = sum((look_up(*part, wanted) for part in seated), np.zeros(len(wanted)))
         values, places = np.unique(weights, return_inverse=True)
         yield Block(asked.origin, "pairs", shard, [values, places.astype(np.int32)])
 
+
+def _answer_words(parents: Sequence[Parent], shard: int, held) -> Iterator[Block]:
+    """All counts of each word; zeros for an unknown word."""
     unknown = [np.zeros(0, np.int64)] * (2 + 3 * len(parents))
     keys, *counts = held["words"][0].arrays if held["words"] else unknown
     counts = np.column_stack(counts)
-    for asked in held["wanted words"]:
+    for asked in held["wanted"]:
         found = look_up(keys, counts, asked.arrays[0])
         yield Block(asked.origin, "words", shard, found.T.astype(np.min_scalar_type(found.max())))
 
 
+def _looked_up(model: PitmanYorModel, tokenised: DataFrame, kind: str, ask, answer) -> DataFrame:
+    """Send every chunk's questions to the model's shards, and store the answers."""
+    grid = model.grid
+
+    def ask_all(batches):
+        for batch in batches:
+            for number, packed in zip(batch["shard"], batch["arrays"]):
+                chunk = Chunk(*blocks.unpack(packed.as_py()))
+                yield blocks.to_batch(ask(grid, number.as_py(), chunk))
+
+    questions = tokenised.drop("ids").mapInArrow(ask_all, blocks.BLOCKS)
+    held = blocks.of_kind(model.blocks, kind)
+    return store(blocks.per_shard([held, questions], partial(answer, model.parents)))
+
+
 def _mean_predictions(parents: Sequence[Parent], pairs: Pairs, seated, counts, seatings):
     """The predictive probability of each pair, averaged over the sampled seatings."""
     settings, inherited = parents[0].settings, np.zeros(len(seated))
@@ -118,15 +133,16 @@ def score_perplexity(
     chunk_schema = StructType().add("ids", ArrayType(id_type)).add("arrays", "binary")
     tokenised = texts.mapInArrow(_tokenise, chunk_schema)
     tokenised = store(tokenised.withColumn("shard", F.monotonically_increasing_id()))
-    questions = tokenised.drop("ids").mapInArrow(partial(_ask, grid), blocks.BLOCKS)
-    answers = store(blocks.per_shard([model.blocks, questions], partial(_answer, parents)))
+    # One lookup after the other, so that their shuffles never need disk space at the same time.
+    pairs = _looked_up(model, tokenised, "pairs", _ask_for_pairs, _answer_pairs)
+    words = _looked_up(model, tokenised, "words", _ask_for_words, _answer_words)
 
     def score_chunk(own, answered):
         return _score_chunk(grid, parents, own, answered)
 
     schema = StructType(StructType().add("id", id_type).fields + StructType.fromDDL(SCORES).fields)
-    together = tokenised.groupBy("shard").cogroup(answers.groupBy("shard"))
+    together = tokenised.groupBy("shard").cogroup(pairs.union(words).groupBy("shard"))
     scores = store(together.applyInArrow(score_chunk, schema))
-    release(tokenised, answers)
+    release(tokenised, pairs, words)
     perplexity = F.pow(10.0, -F.col("log10_probability") / F.col("n_tokens"))
     return scores.withColumn("perplexity", perplexity).withColumnRenamed("id", identity)

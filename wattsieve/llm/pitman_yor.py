@@ -222,6 +222,8 @@ def fit_pitman_yor(
     opened = store(per_shard([counts], partial(_open_restaurants, grid)))
     unsettled = opened.where(F.col("kind") != "pairs")
     start = seating = store(per_shard([unsettled], partial(_open_parent, _Sweep(grid, settings))))
+    seen_once = store(of_kind(opened, "pairs"))
+    release(opened)
     parents, seatings = [_parent_totals(start, settings)], []
     for number in range(1, settings.burn_in + settings.samples + 1):
         sweep = _Sweep(grid, settings, number, parents[-1])
@@ -236,5 +238,4 @@ def fit_pitman_yor(
     samples = [of_kind(seating, "pair seating", "word seating") for seating in seatings]
     sampled = store(per_shard([of_kind(start, "repeated", "vocabulary"), *samples], _gather_samples))
     release(start, *seatings)
-    blocks = of_kind(opened, "pairs").union(sampled)
-    return PitmanYorModel(blocks, grid, tuple(parents[-settings.samples :]))
+    return PitmanYorModel(seen_once.union(sampled), grid, tuple(parents[-settings.samples :]))
