@@ -7,6 +7,7 @@ import pytest
 
 from tests.support import as_on_a_large_cluster, day, frame, tuples
 from wattsieve.functions.components import connected_components
+from wattsieve.operators import coincidence
 from wattsieve.operators.coincidence import linked_groups
 
 FLAGS = "meter_id string, region_id string, reading_date date, predicted_anomaly boolean"
@@ -59,7 +60,7 @@ def test_links_need_six_days_in_the_same_region_and_chain_up(spark):
     check_groups(spark, flagged)
 
 
-@pytest.mark.parametrize("region_wide_days", [0, 4, 7])
+@pytest.mark.parametrize("region_wide_days", [0, 4, 8, 13])
 def test_crowded_blocks_are_split_or_tiled_without_changing_the_result(spark, region_wide_days):
     random = np.random.default_rng(region_wide_days)
     flagged = {
@@ -77,3 +78,22 @@ def test_other_link_strengths(spark, min_shared):
     random = np.random.default_rng(min_shared)
     flagged = {f"M{n}": in_region(random.choice(40, 4, replace=False)) for n in range(120)}
     check_groups(spark, flagged, min_shared=min_shared, tile_size=2)
+
+
+def test_the_work_that_region_wide_days_cause_grows_no_faster_than_the_meters(spark, monkeypatch):
+    settle, comparisons = coincidence._settle_blocks, []
+
+    def count_and_settle(blocks, *options):
+        comparisons.append(blocks.groupBy().sum("size").first()[0])
+        return settle(blocks, *options)
+
+    monkeypatch.setattr(coincidence, "_settle_blocks", count_and_settle)
+    random = np.random.default_rng(8)
+    for meters in (1000, 4000):
+        # Eight outages hit 85% each, and every twenty meters have two further days in common.
+        holds = np.c_[random.random((meters, 8)) < 0.85, np.eye(meters // 20).repeat(20, 0).repeat(2, 1)]
+        rows = [(f"M{meter:04}", "R", day(number), True) for meter, number in np.argwhere(holds)]
+        links = (holds @ holds.T >= 6).sum(axis=1) - (holds.sum(axis=1) >= 6)
+        found = tuples(linked_groups(frame(spark, rows, FLAGS)), "meter_id", "direct_links")
+        assert found == [(f"M{meter:04}", links[meter]) for meter in np.flatnonzero(links)]
+    assert comparisons[1] <= 4 * comparisons[0]

@@ -4,10 +4,12 @@ Finding meters that share several flagged days is an overlap join. It is done ex
 without pairing up the meters of a region or of a day:
 
 1. Meters with the very same flagged days become one weighted node.
-2. Days are ordered rarest first. A linked pair is settled in just one *block*, the nodes that
-   hold the pair's first shared day. A node's commonest days can't be that day, so a few
-   region-wide days form no block, although they count towards every link.
-3. A crowded block is split by the second shared day, then the third, as long as that saves work.
+2. Days that flag much of a large region are *crowded*. Nodes with the same crowded days become one
+   weighted class, and the links that crowded days decide alone are settled between the classes.
+   Eight outages thus cost at most 256 classes, however many meters they hit.
+3. Days are ordered rarest first. A linked pair is settled in just one *block*, the nodes that hold
+   the pair's first shared day, so single nodes meet only where they share an uncrowded day. A large
+   block is split by the second shared day, then the third, as long as that saves work.
 4. Blocks are cut into tiles of bounded size. A task settles a tile with one matrix product and
    returns one row per node (its link count and one edge), never the links themselves.
 """
@@ -18,7 +20,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattsieve.functions.components import connected_components
@@ -27,6 +29,11 @@ from wattsieve.functions.skew import join_in_blocks, salt_of, spread, with_group
 from wattsieve.sources.scratch import materialize
 
 REGION_DAY = ["region_id", "reading_date"]
+# A day too full for one tile is crowded if it is among so many fullest of its region, or if it flags
+# so many times the meters of the region's median day. The choice affects only the cost.
+FULLEST_DAYS, TIMES_THE_MEDIAN = 10, 8
+# Crowded days are numbered from here on, so they sort after all others.
+FIRST_CROWDED = 1 << 62
 
 
 def region_wide_days(
@@ -43,17 +50,29 @@ def region_wide_days(
     )
 
 
-def _flagged_days(scored: DataFrame, min_shared: int) -> DataFrame:
+def _flagged_days(scored: DataFrame, min_shared: int, tile_size: int) -> DataFrame:
     """Per meter that could have a link, the numbers of its shared flagged days, rarest first."""
     flags = scored.where("predicted_anomaly").dropna(subset="region_id")
     flags = materialize(flags.select("meter_id", *REGION_DAY))
-    shared = flags.groupBy(*REGION_DAY).count().where("count > 1").orderBy("count", *REGION_DAY)
-    numbers = materialize(shared.select(*REGION_DAY, F.monotonically_increasing_id().alias("day")))
+    count, region = F.col("count"), Window.partitionBy("region_id")
+    is_fullest = F.row_number().over(region.orderBy(count.desc(), "reading_date")) <= FULLEST_DAYS
+    stands_out = count >= TIMES_THE_MEDIAN * F.median(count).over(region)
+    offset = F.when((count > tile_size) & (is_fullest | stands_out), FIRST_CROWDED).otherwise(0)
+    shared = flags.groupBy(*REGION_DAY).count().where(count > 1).withColumn("offset", offset)
+    day = (F.col("offset") + F.monotonically_increasing_id()).alias("day")
+    numbers = materialize(shared.orderBy(count, *REGION_DAY).select(*REGION_DAY, day))
     numbered = join_in_blocks(flags, numbers, REGION_DAY, salt_of("meter_id"))
     meters = numbered.groupBy("meter_id").agg(F.sort_array(F.collect_list("day")).alias("days"))
     return meters.where(F.size("days") >= min_shared)
 
 
+def _classes(nodes: DataFrame, min_shared: int) -> DataFrame:
+    """The nodes with enough crowded days for a link: those ``days``, their class and its weight."""
+    crowded = nodes.withColumn("days", F.filter("days", lambda day: day >= FIRST_CROWDED))
+    totals = {"class": F.min("node"), "class_weight": F.sum("weight")}
+    return with_group_totals(crowded.where(F.size("days") >= min_shared), ["days"], "node", **totals)
+
+
 def _extend_blocks(members: DataFrame, min_shared: int) -> DataFrame:
     """Enter each node under every day that could be the next one it shares within its block."""
     last_possible = F.size("days") - (min_shared - F.size("block")) + 1
@@ -62,7 +81,10 @@ def _extend_blocks(members: DataFrame, min_shared: int) -> DataFrame:
     extended = entries.withColumns(
         {"block": F.array_append("block", F.col("col")), "used": F.col("used") + F.col("pos") + 1}
     )
-    sized = with_group_totals(extended.drop("pos", "col"), ["block"], "node", size=F.count("*"))
+    # Blocks that begin with a crowded day are for classes, which have no other days.
+    may_enter = (F.col("block")[0] < FIRST_CROWDED) | (F.col("days")[0] >= FIRST_CROWDED)
+    entered = extended.where(may_enter).drop("pos", "col")
+    sized = with_group_totals(entered, ["block"], "node", size=F.count("*"))
     return materialize(sized.where("size > 1"))
 
 
@@ -101,6 +123,10 @@ def _settle_tile(tile: pa.Table, min_shared: int) -> pa.Table:
     worth = np.where((distinct > block[-1]) | np.isin(distinct, block), 1, -len(distinct))
     linked = (holds * worth.astype(np.float32)) @ holds.T >= min_shared
     np.fill_diagonal(linked, False)
+    of_classes = block[0] >= FIRST_CROWDED
+    if not of_classes:
+        crowded = holds[:, distinct >= FIRST_CROWDED]
+        linked &= crowded @ crowded.T < min_shared
     if tile["low"][0] != tile["high"][0]:
         part = tile["part"].to_numpy()
         linked &= part[:, None] != part
@@ -111,7 +137,7 @@ def _settle_tile(tile: pa.Table, min_shared: int) -> pa.Table:
         root = root[root]
     links = linked @ tile["weight"].to_numpy()
     found = pa.table({"node": tile["node"], "root": tile["node"].take(root), "links": links})
-    return found.filter(links > 0)
+    return found.append_column("of_classes", pa.repeat(of_classes, len(days))).filter(links > 0)
 
 
 def _settle_blocks(blocks: DataFrame, min_shared: int, tile_size: int) -> DataFrame:
@@ -123,9 +149,8 @@ def _settle_blocks(blocks: DataFrame, min_shared: int, tile_size: int) -> DataFr
         .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
     )
     grouped = spread(tiles, *tile).groupBy(*tile)
-    return grouped.applyInArrow(
-        lambda rows: _settle_tile(rows, min_shared), "node string, root string, links long"
-    )
+    found = "node string, root string, links long, of_classes boolean"
+    return grouped.applyInArrow(lambda rows: _settle_tile(rows, min_shared), found)
 
 
 def linked_groups(scored: DataFrame, *, min_shared: int = 6, tile_size: int = 512) -> DataFrame:
@@ -133,23 +158,32 @@ def linked_groups(scored: DataFrame, *, min_shared: int = 6, tile_size: int = 51
 
     Two meters are linked if both are flagged, in the same region, on ``min_shared`` days.
     """
+    flagged = _flagged_days(scored, min_shared, tile_size)
     twins = {"node": F.min("meter_id"), "weight": F.count("*")}
-    meters = with_group_totals(_flagged_days(scored, min_shared), ["days"], "meter_id", **twins)
-    meters = materialize(meters)
-    nodes = meters.where(F.col("meter_id") == F.col("node")).drop("meter_id")
-    blocks = _blocks(nodes, min_shared, tile_size)
+    meters = materialize(with_group_totals(flagged, ["days"], "meter_id", **twins))
+    nodes = meters.where(F.col("meter_id") == F.col("node")).select("node", "weight", "days")
+    in_class = materialize(_classes(nodes, min_shared))
+    classes = in_class.where(F.col("node") == F.col("class")).select("class", "class_weight", "days")
+    compared = nodes.where(F.col("days")[0] < FIRST_CROWDED).union(classes)
+    blocks = _blocks(compared, min_shared, tile_size)
     found = materialize(_settle_blocks(blocks, min_shared, tile_size))
 
-    counts = found.groupBy("node").agg(F.sum("links").alias("links"))
+    # Members of one class are all linked, and so are twins, whom a class would count already.
+    within_classes = classes.select("class", (F.col("class_weight") - 1).alias("links"))
+    by_class = within_classes.union(found.where("of_classes").select("node", "links"))
+    by_class = by_class.groupBy("class").agg(F.sum("links").alias("links"))
+    counts = (
+        found.where("not of_classes").select("node", "links")
+        .union(join_in_blocks(in_class, by_class, ["class"], salt_of("node")).select("node", "links"))
+        .union(nodes.join(in_class, "node", "anti").select("node", F.col("weight") - 1))
+        .groupBy("node")
+        .agg(F.sum("links").alias("direct_links"))
+    )
+    edges = found.select("node", "root").union(in_class.select("node", "class"))
     described = (
-        nodes.join(counts, "node", "left")
-        .join(connected_components(found.select("node", "root")), "node", "left")
-        .select(
-            "node",
-            "weight",
-            F.coalesce("component", "node").alias("group_id"),
-            (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("direct_links"),
-        )
+        nodes.join(counts, "node")
+        .join(connected_components(edges), "node", "left")
+        .select("node", "weight", F.coalesce("component", "node").alias("group_id"), "direct_links")
     )
     linked = materialize(described.where("direct_links > 0"))
     sized = with_group_totals(linked, ["group_id"], "node", group_size=F.sum("weight"))
