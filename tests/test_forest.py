@@ -160,10 +160,40 @@ def test_the_rerank_job_ranks_all_labelled_meters_and_reports_its_sets(spark, tm
     assert saved_report(tmp_path, "training_table")["labels"]["true"] == ranked["label"].sum()
 
 
-def test_the_forest_beats_the_rule_on_held_out_meters(spark, tmp_path):
-    found = reranking.forest_rerank_evaluation(spark, sample_dir("sf0.1"), tmp_path)
+@pytest.fixture(scope="module")
+def large_run(tmp_path_factory):
+    """The largest sample, and one output folder whose stages all jobs on it reuse."""
+    return sample_dir("sf0.1"), tmp_path_factory.mktemp("large_run")
+
+
+def test_the_chain_is_finished_from_a_stored_hybrid_table(spark, large_run):
+    found = reranking.rerank_from_stored_hybrid(spark, *large_run).toPandas().set_index("meter_id")
+    readings = pd.read_parquet(f"{large_run[0]}/consumption_daily.parquet")
+    store = StageStore(spark, large_run[1])
+    assert set(readings.columns) < set(store.read("hybrid").columns) and not store.has("stl")
+    true_days = readings["generated_anomaly"].eq(True).groupby(readings["meter_id"]).sum()
+    found = found.loc[true_days.index]
+    assert found["true_anomaly_days"].equals(true_days)
+    np.testing.assert_allclose(found["total_kwh"], readings.groupby("meter_id")["consumption_kwh"].sum())
+    chronic = true_days[true_days > 0] >= true_days[true_days > 0].quantile(0.8)
+    assert found["label"].dropna().astype(bool).equals(chronic)
+    assert found["split_name"].notna().equals(found[["label", "ml_rank"]].notna().all(axis=1))
+    assert_ranked_by_probability(found.dropna(subset="final_risk_score").reset_index())
+    test = found[found["split_name"] == "test"]
+    assert len(test) >= 200 and pairwise_auc(test["risk_probability"], test["label"]) >= 0.75
+
+
+@pytest.mark.parametrize("job", [reranking.saved_forest_scoring, reranking.forest_cross_validation])
+def test_the_forest_tells_chronic_meters_from_the_others(spark, large_run, job):
+    labelled = job(spark, *large_run).dropna(subset="label").toPandas()
+    assert len(labelled) >= 600
+    assert pairwise_auc(labelled["risk_probability"], labelled["label"]) >= 0.75
+
+
+def test_the_forest_beats_the_rule_on_held_out_meters(spark, large_run):
+    found = reranking.forest_rerank_evaluation(spark, *large_run)
     found = found.toPandas().set_index("ranker")
-    written = StageStore(spark, tmp_path).read("test_scores").toPandas()
+    written = StageStore(spark, large_run[1]).read("test_scores").toPandas()
     for ranker, score in (("forest", "risk_probability"), ("rule", "final_risk_score")):
         hits = written.sort_values([score, "meter_id"], ascending=[False, True])["label"]
         area = pairwise_auc(written[score], written["label"])
@@ -188,7 +218,7 @@ def test_cross_validation_reports_the_auc_of_each_fold(spark, tmp_path):
     assert saved_report(tmp_path, "cross_validation")["roc_auc_by_fold"] == pytest.approx(expected)
 
 
-def test_incident_days_matter_most_to_the_reranker(spark):
-    found = reranking.forest_feature_importance(spark, sample_dir("sf0.1")).toPandas()
+def test_incident_days_matter_most_to_the_reranker(spark, large_run):
+    found = reranking.forest_feature_importance(spark, *large_run).toPandas()
     assert len(found) == 7 and found["base_auc"].min() > 0.75
     assert found["feature_name"][found["importance"].idxmax()] == "total_incident_days"

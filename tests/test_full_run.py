@@ -8,12 +8,14 @@ import pandas as pd
 import pytest
 
 from tests import plain_run
-from tests.support import assert_same_rows, day, saved_report, tuples, write_tables
+from tests.support import assert_same_rows, day, saved_report, series, tuples, write_tables
 from wattsieve.catalog import JOBS
 from wattsieve.cli import main
-from wattsieve.errors import UnsafeOutputError
-from wattsieve.plans import stages
-from wattsieve.plans.full_run import rank_meters
+from wattsieve.errors import MissingColumnsError, MissingStageError, UnsafeOutputError
+from wattsieve.operators import hybrid
+from wattsieve.plans import assessment, exports, full_run, reranking, stages
+from wattsieve.plans.detection import yearly_stl_short_histories
+from wattsieve.plans.full_run import STEADY_RUN, rank_meters
 from wattsieve.settings import RollingSettings, RunSettings, StlSettings
 from wattsieve.sources.stages import StageStore
 
@@ -56,7 +58,7 @@ def test_a_restart_reuses_finished_stages_and_replaces_a_partial_one(spark, csv_
     out = tmp_path / "out"
 
     def stop_halfway(store, *_arguments):
-        store.read("rolling").limit(10).write.parquet(store.path("hybrid"))
+        spark.range(10).write.parquet(store.path("hybrid"))
         raise InterruptedError
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
@@ -85,6 +87,9 @@ def test_a_stage_is_reused_only_if_its_input_and_parameters_are_unchanged(
     assert run(WEEKLY).reused == STAGES
     assert run(replace(WEEKLY, gap_days=5)).reused == {"rolling", "stl", "hybrid"}
     assert run(replace(WEEKLY, rolling=RollingSettings(window=20))).reused == {"stl"}
+    rank_meters(spark, csv_file, tmp_path / "fresh", replace(WEEKLY, rolling=RollingSettings(20)))
+    for name in STAGES:
+        assert_same_rows(*(StageStore(spark, tmp_path / run).read(name) for run in ("out", "fresh")))
     made_up_readings(seed=9).to_csv(csv_file, index=False)
     result = run(WEEKLY)
     assert result.reused == set()
@@ -170,3 +175,83 @@ def test_a_run_goes_on_from_a_table_that_pandas_wrote(spark, tmp_path):
     assert main(["stage", "incidents", out]) == 0
     incidents = tuples(StageStore(spark, out).read("incidents"))
     assert incidents == [("7", day(1), day(2), 2, 3.2, 9.0, "drift")]
+
+
+def test_a_run_that_adopts_a_hybrid_table_can_be_reranked(spark, csv_file, tmp_path):
+    rank_meters(spark, csv_file, tmp_path / "first", WEEKLY)
+    store = StageStore(spark, tmp_path / "second")
+    with pytest.raises(MissingStageError):
+        reranking.run_from_hybrid(store)
+    assert main(["adopt", "hybrid", str(tmp_path / "first" / "hybrid"), store.folder]) == 0
+    for command in (["stage", "incidents"], ["stage", "meter_risk"], ["rerank"]):
+        assert main([*command, store.folder]) == 0
+    assert store.read("priority_list").count() == store.read("meter_risk").count() > 0
+
+    store.write("hybrid", StageStore(spark, tmp_path / "first").read("hybrid").drop("generated_anomaly"))
+    with pytest.raises(MissingColumnsError, match="generated_anomaly"):
+        reranking.run_from_hybrid(store)
+
+
+def test_jobs_on_a_finished_folder_fit_no_stl_unless_it_is_outdated(spark, tmp_path, monkeypatch):
+    rows = made_up_readings().rename(columns={"date": "reading_date"}).to_dict("records")
+    data_dir, out = write_tables(tmp_path / "data", consumption_daily=rows), tmp_path / "out"
+    jobs = (reranking.forest_rerank_meters, assessment.detector_comparison)
+    expected = [job(spark, data_dir, settings=WEEKLY).toArrow() for job in jobs]
+    full_run.rank_meters_end_to_end(spark, data_dir, out, settings=WEEKLY)
+
+    def refuse(*_arguments):
+        raise InterruptedError
+
+    monkeypatch.setattr(hybrid, "stl_residual_detector", refuse)
+    for job, rows in zip(jobs, expected):
+        assert assert_same_rows(job(spark, data_dir, out, settings=WEEKLY), rows) > 0
+    jobs[0](spark, data_dir, out, settings=replace(WEEKLY, rolling=RollingSettings(20)))
+    with pytest.raises(InterruptedError):
+        jobs[0](spark, data_dir, out, settings=RunSettings(stl=StlSettings(period=14)))
+
+
+def test_a_quoted_note_of_two_lines_is_read_when_asked_for(spark, tmp_path, capsys):
+    readings, path, out = made_up_readings(), str(tmp_path / "noted.csv"), str(tmp_path / "out")
+    notes = ['seal broken,\nsays "tenant"'] + [None] * (len(readings) - 1)
+    readings.assign(note=notes).to_csv(path, index=False)
+    assert main(["validate", path]) == 1
+    assert "quoted line breaks need multi_line" in capsys.readouterr().err
+    for command in (["validate", path], ["detect", "rolling", path, out], ["rank", path, out]):
+        assert main([*command, "--multi-line", "--period", "7"]) == 0
+    assert_ranks_like_the_plain_run(StageStore(spark, out).read("ranking"), readings)
+    assert main(["rank", path, out, "--resume", "--period", "7"]) == 1
+
+
+def test_two_generated_years_are_ranked_with_the_steady_fit(spark, tmp_path, capsys, caplog):
+    profiles = [(f"M{n}", "residential", "R", 10.0 + n, 0.3) for n in range(12)]
+    data_dir, out = write_tables(tmp_path / "data", meter_profiles=profiles), str(tmp_path / "out")
+    exports.generate_labelled_readings(spark, data_dir, tmp_path)
+    path = str(tmp_path / "generated_readings.csv")
+    assert main(["rank", path, out]) == 0
+    assert "meters without an STL fit; see --stl-fit (12)" in capsys.readouterr().out
+    assert "12 meters got no STL fit" in caplog.text
+
+    result = rank_meters(spark, path, out, STEADY_RUN, resume=True)
+    assert (result.reused, result.unfitted_meters) == ({"rolling"}, 0)
+    assert result.ranking.where("max_stl_score > 5").count() == 12
+    days = StageStore(spark, out).read("stl").toPandas()
+    assert plain_run.pairwise_auc(days["stl_anomaly_score"], days["generated_anomaly"]) > 0.99
+    assert days["generated_anomaly"][days["stl_predicted_anomaly"]].mean() > 0.7
+    written = set((tmp_path / "out" / "stl").iterdir())
+    assert main(["rank", path, out, "--resume", "--stl-fit", "steady"]) == 0
+    assert set((tmp_path / "out" / "stl").iterdir()) == written
+
+
+def test_any_history_is_ranked_by_the_scores_for_short_histories(spark, tmp_path):
+    values = np.random.default_rng(1).normal(20, 1, 1500)
+    values[[100, 300]] *= 4
+    lengths = {"long": 1500, "one_year": 365, "two_years": 730}
+    rows = [row for name, length in lengths.items() for row in series(name, values[:length])]
+    data_dir = write_tables(tmp_path, consumption_daily=rows + series("unranked", [1] * 40))
+    ranked = full_run.rank_meters_any_history(spark, data_dir)
+    assert tuples(ranked, "meter_id", "stl_scored_days", "unfitted_meters") == [
+        ("long", 1500, 2), ("one_year", 0, 2), ("two_years", 730, 2)
+    ]
+    strongest = yearly_stl_short_histories(spark, data_dir).groupBy("meter_id").max("stl_anomaly_score")
+    expected = strongest.toDF("meter_id", "max_stl_score").fillna(0)
+    assert_same_rows(ranked.select(expected.columns), expected)

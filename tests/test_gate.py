@@ -122,7 +122,7 @@ def test_a_csv_line_with_a_decimal_comma_is_not_cut_short_silently(spark, tmp_pa
     (tmp_path / "readings.csv").write_text("\n".join(lines))
     report = validate_dataset(open_readings(spark, tmp_path / "readings.csv"))
     assert brief(report.blocking_issues) == [
-        ("bad_consumption", 1, ["A,2024-02-01,malformed line: A,2024-02-01,12,5"])
+        ("malformed_line", 1, ["A,2024-02-01,12,5"])
     ]
 
 

@@ -5,8 +5,16 @@ import pandas as pd
 import pytest
 
 from tests import plain_run
-from tests.support import assert_same_rows, saved_report, series, tuples, write_tables
-from wattsieve.plans import assessment, detection, full_run, labelling, rankings
+from tests.awkward_tables import instant
+from tests.support import (
+    as_on_a_large_cluster,
+    assert_same_rows,
+    saved_report,
+    series,
+    tuples,
+    write_tables,
+)
+from wattsieve.plans import assessment, detection, full_run, labelling, rankings, upload_ranking
 from wattsieve.sources.stages import StageStore
 
 KEY = ["meter_id", "reading_date"]
@@ -247,3 +255,28 @@ def test_estimated_threshold_is_close_and_the_counts_follow_from_it(spark, data_
     assert result["hybrid_days"].to_dict() == candidates.groupby(days["meter_id"]).sum().to_dict()
     assert result["reading_count"].to_dict() == days.groupby("meter_id").size().to_dict()
     assert result["rolling_days"].sum() == days["predicted_anomaly"].sum()
+
+
+@pytest.mark.parametrize("max_group_rows", [100, 200_000])
+def test_each_upload_is_ranked_as_if_it_were_alone(spark, tmp_path, max_group_rows):
+    random, rows, expected = np.random.default_rng(6), [], []
+    for upload, meters, length in ((1, 9, 80), (2, 4, 60), (3, 4, 29)):
+        kwh = random.normal(20, upload, (meters, length)).round(2)
+        kwh *= np.where(random.random(kwh.shape) < 0.03, 4, 1)
+        readings = [row for meter in range(meters) for row in series(f"M{meter}", kwh[meter])]
+        cells = [(meter, str(date), str(value)) for meter, date, value in readings]
+        rows += [(upload, n + 1, *row) for n, row in enumerate([*cells, ("M0", None, "999")])]
+        if length >= 30:
+            table = pd.DataFrame(readings, columns=[*KEY, "consumption_kwh"])
+            flagged = plain_run.hybrid_days(plain_run.scored_days(table, 7, (7, 15, 9), 30))
+            expected.append(plain_run.ranking(plain_run.incidents(flagged)).assign(upload_id=upload))
+    files = [(n, "same.csv", instant(n), ["meter_id", "date", "consumption_kwh"]) for n in range(1, 5)]
+    folder = write_tables(tmp_path / "data", upload_files=files, upload_rows=rows)
+    with as_on_a_large_cluster(spark, max_group_rows):
+        check(upload_ranking.rank_each_upload(spark, folder, tmp_path), pd.concat(expected))
+    blocked = StageStore(spark, tmp_path).read("unranked_uploads")
+    assert tuples(blocked) == [(3, "same.csv", "insufficient_history")]
+
+
+def test_without_visits_the_worklist_is_the_ranking(spark, data_dir, ranking):
+    check(rankings.open_incident_worklist(spark, data_dir), ranking.assign(last_visit=None))

@@ -1,4 +1,4 @@
-"""The inspection and drift models, the load shape clusters and the crew areas."""
+"""The inspection and drift models, and the load shape clusters."""
 
 from datetime import date
 
@@ -9,15 +9,12 @@ from pyspark.sql import functions as F
 
 from tests.plain_run import pairwise_auc
 from tests.support import day, frame, sample_dir, saved_report, series, tuples
-from wattsieve.operators.dispatch import crew_areas
 from wattsieve.operators.drifts import DRIFT_FEATURES, drift_onsets
 from wattsieve.operators.inspections import inspection_examples
 from wattsieve.operators.shapes import cluster_shapes
-from wattsieve.plans import learning, rankings
+from wattsieve.plans import learning
 from wattsieve.sources.tables import SCHEMAS, load_table
 
-RISKY = "meter_id string, inspection_rank long, final_risk_score double"
-
 
 def test_the_inspection_model_predicts_later_findings(spark, tmp_path):
     scored = learning.inspection_feedback_model(spark, sample_dir("sf0.1"), tmp_path).toPandas()
@@ -104,32 +101,13 @@ def test_every_meter_is_nearest_to_the_mean_of_its_own_cluster(spark):
     assert len(centres) == 4
     np.testing.assert_allclose(found["centre_distance"], distances.min(axis=1), atol=1e-9)
 
+    def converged_cost(seed):
+        points = shapes.to_numpy()
+        means = np.random.default_rng(seed).choice(points, 4, replace=False)
+        for _ in range(100):
+            squares = np.square(points[:, None] - means).sum(axis=2)
+            means = shapes.groupby(squares.argmin(axis=1)).mean().to_numpy()
+        return squares.min(axis=1).sum()
 
-def test_without_positions_a_region_is_split_evenly_by_urgency(spark):
-    risky = frame(spark, [(f"M{n}", n, 1 / n) for n in range(1, 9)], RISKY)
-    profiles = frame(
-        spark, [(f"M{n}", "R") for n in range(1, 8)], "meter_id string, region_id string"
-    )
-    areas = tuples(crew_areas(risky, profiles, 3), "inspection_rank", "region_id", "area_no")
-    assert [row[1:] for row in areas] == [
-        *[("R", n) for n in (1, 1, 1, 2, 2, 3, 3)], ("unassigned", 1)
-    ]
-
-
-def test_with_positions_areas_are_compact(spark):
-    grid = [(f"M{x}{y}", "R", float(y), float(x)) for x in range(6) for y in range(6)]
-    profiles = frame(
-        spark, grid, "meter_id string, region_id string, latitude double, longitude double"
-    )
-    risky = frame(spark, [(row[0], n * 7 % 36, 1.0) for n, row in enumerate(grid)], RISKY)
-    areas = crew_areas(risky, profiles, 4).join(profiles, "meter_id").groupBy("area_no")
-    extents = [F.max(axis) - F.min(axis) for axis in ("latitude", "longitude")]
-    assert tuples(areas.agg(F.count("*"), *extents)) == [(n, 4, 1.0, 1.0) for n in range(1, 10)]
-
-
-def test_crew_areas_cover_the_riskiest_fifth(spark, awkward):
-    ranked = tuples(rankings.quick_meter_ranking(spark, awkward), "inspection_rank", "meter_id")
-    covered = tuples(
-        rankings.geographic_risk_clusters(spark, awkward), "inspection_rank", "meter_id"
-    )
-    assert covered == ranked[: -(-len(ranked) // 5)]
+    assert len(found) >= 100
+    assert np.square(found["centre_distance"]).sum() <= 1.25 * min(map(converged_cost, range(10)))

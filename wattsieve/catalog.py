@@ -22,13 +22,18 @@ from wattsieve.plans import (
     rankings,
     regions,
     reranking,
+    upload_ranking,
 )
 from wattsieve.streaming import incidents, quality, readings
 
 Job = Callable[..., DataFrame]
 
 TOPICS: dict[str, tuple[Job, ...]] = {
-    "The whole run": (full_run.rank_meters_end_to_end,),
+    "The whole run": (
+        full_run.rank_meters_end_to_end,
+        full_run.rank_meters_any_history,
+        upload_ranking.rank_each_upload,
+    ),
     "Checking and loading uploads": (
         intake.validate_uploads,
         intake.strict_schema_check,
@@ -83,6 +88,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         rankings.quick_meter_ranking,
         rankings.approx_risk_percentiles,
         rankings.yearly_risk_rank_history,
+        rankings.open_incident_worklist,
         rankings.inspection_case_files,
         rankings.regional_inspection_lists,
         rankings.geographic_risk_clusters,
@@ -96,6 +102,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         reranking.forest_rerank_meters,
         reranking.forest_rerank_evaluation,
         reranking.saved_forest_scoring,
+        reranking.rerank_from_stored_hybrid,
         reranking.forest_cross_validation,
         reranking.forest_feature_importance,
     ),

@@ -8,7 +8,7 @@ import json
 import logging
 import sys
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,7 @@ from wattsieve.errors import WattsieveError
 from wattsieve.operators.validation import validate_dataset
 from wattsieve.plans import assessment, full_run, reranking, stages
 from wattsieve.session import build_session
-from wattsieve.settings import GateSettings, RollingSettings, RunSettings, StlSettings
+from wattsieve.settings import RunSettings, StlSettings
 from wattsieve.sources import files
 from wattsieve.sources.readings import open_for_many_passes, read_foreign_table, typed_readings
 from wattsieve.sources.stages import StageStore
@@ -32,24 +32,24 @@ LATER_STAGES = {
     "ranking": lambda store, _settings: stages.run_ranking(store),
 }
 ADOPTABLE = ("rolling", "stl", "hybrid", "incidents", "meter_risk")
+STL_FITS = {"standard": StlSettings, "steady": StlSettings.steady}
 PREVIEW_ORDER = ("ml_rank", "inspection_rank", "meter_id", "reading_date", "start_date")
 
 
-def _settings(options: argparse.Namespace) -> RunSettings:
-    return RunSettings(
-        gate=GateSettings(options.min_days, options.max_missing_ratio, options.flatline_run),
-        rolling=RollingSettings(options.window, options.threshold),
-        stl=StlSettings(
-            period=options.period,
-            seasonal_degree=options.seasonal_degree,
-            reweightings=options.reweightings,
-            min_readings=options.min_stl_readings,
-            meter_quantile=options.meter_quantile,
-        ),
-        hybrid_quantile=options.hybrid_quantile,
-        gap_days=options.gap_days,
-        date_format=options.date_format,
-    )
+def _overridden(settings, options: argparse.Namespace):
+    """A copy of some settings with those of their values that the command line gives."""
+    given = {name: getattr(options, name, None) for name in vars(settings)}
+    return replace(settings, **{name: value for name, value in given.items() if value is not None})
+
+
+def _settings(options: argparse.Namespace, usual: RunSettings = RunSettings()) -> RunSettings:
+    stl = usual.stl
+    if options.stl_fit or options.period:
+        fit = options.stl_fit or ("steady" if stl == StlSettings.steady() else "standard")
+        stl = STL_FITS[fit](options.period or stl.period)
+    parts = {"gate": usual.gate, "rolling": usual.rolling, "stl": stl}
+    parts = {name: _overridden(part, options) for name, part in parts.items()}
+    return replace(_overridden(usual, options), **parts)
 
 
 def _preview(rows: DataFrame, count: int) -> None:
@@ -59,7 +59,7 @@ def _preview(rows: DataFrame, count: int) -> None:
 
 def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
     settings = _settings(options)
-    raw = open_for_many_passes(spark, options.input)
+    raw = open_for_many_passes(spark, options.input, multi_line=settings.multi_line)
     report = validate_dataset(raw, settings.gate, settings.date_format)
     if options.report:
         files.require_apart(spark, options.input, options.report)
@@ -74,15 +74,19 @@ def _rank(spark: SparkSession, options: argparse.Namespace) -> None:
     )
     result.report.require_valid()
     print(result.report)
+    if result.unfitted_meters:
+        print(f"  warning: meters without an STL fit; see --stl-fit ({result.unfitted_meters})")
     _preview(result.ranking, options.rows)
 
 
 def _detect(spark: SparkSession, options: argparse.Namespace) -> None:
     store, settings = StageStore(spark, options.output), _settings(options)
     files.require_apart(spark, options.input, store.path(options.name))
-    raw = open_for_many_passes(spark, options.input)
+    raw = open_for_many_passes(spark, options.input, multi_line=settings.multi_line)
     validate_dataset(raw, settings.gate, settings.date_format).require_valid()
     scored = DETECTORS[options.name](store, typed_readings(raw, settings.date_format), settings)
+    if options.name == "stl":
+        stages.warn_of_unfitted_meters(store, settings)
     _preview(scored, options.rows)
 
 
@@ -98,7 +102,7 @@ def _evaluate(spark: SparkSession, options: argparse.Namespace) -> None:
 def _rerank(spark: SparkSession, options: argparse.Namespace) -> None:
     store = StageStore(spark, options.output)
     if options.model is None:
-        stages.run_labels(store, store.read("rolling", ["meter_id", "generated_anomaly"]))
+        stages.run_labels(store, stages.stored_truth(store))
         reranking.run_ranker_comparison(store, reranking.run_rerank(store)).show()
     model_path = options.model or reranking.train_and_save(store)
     _preview(reranking.run_priority_list(store, model_path), options.rows)
@@ -120,9 +124,15 @@ def _adopt(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> None:
     job, store = JOBS[options.name], StageStore(spark, options.output)
-    settings = _settings(options)
+    parameters = inspect.signature(job).parameters
+    usual = parameters["settings"].default if "settings" in parameters else RunSettings()
+    settings = _settings(options, usual)
     offered = {"output_dir": options.output, "settings": settings, "strict": options.strict}
-    taken = {name: offered[name] for name in inspect.signature(job).parameters if name in offered}
+    taken = {name: offered[name] for name in parameters if name in offered}
+    for name, _, value in (assignment.partition("=") for assignment in options.set):
+        if name not in parameters or type(parameters[name].default) not in (int, float):
+            raise WattsieveError(f"{options.name} has no number called {name}")
+        taken[name] = type(parameters[name].default)(value)
     if "settings" not in taken and settings != RunSettings():
         raise WattsieveError(f"{options.name} takes no tuning options")
     result = job(spark, options.data_dir, **taken)
@@ -140,24 +150,27 @@ def _describe_jobs(name: str | None) -> None:
 
 
 def _tuning_options() -> argparse.ArgumentParser:
-    gate, rolling, stl, run = GateSettings(), RollingSettings(), StlSettings(), RunSettings()
+    """Options that are left out keep the defaults of ``wattsieve.settings``, or the job's own."""
     parser = argparse.ArgumentParser(add_help=False)
-    for flag, kind, default, meaning in (
-        ("--date-format", str, None, "Spark pattern of the dates, if not yyyy-MM-dd"),
-        ("--min-days", int, gate.min_days, "dates that every meter must have"),
-        ("--max-missing-ratio", float, gate.max_missing_ratio, "missing days that draw a warning"),
-        ("--flatline-run", int, gate.flatline_run, "equal readings that draw a warning"),
-        ("--window", int, rolling.window, "readings in the rolling window"),
-        ("--threshold", float, rolling.threshold, "rolling z-score above which a day is flagged"),
-        ("--period", int, stl.period, "readings in one seasonal cycle"),
-        ("--seasonal-degree", int, stl.seasonal_degree, "0 if the season can't grow or shrink"),
-        ("--reweightings", int, stl.reweightings, "robustness passes of the decomposition"),
-        ("--min-stl-readings", int, None, "readings needed for STL, if not four cycles"),
-        ("--meter-quantile", float, stl.meter_quantile, "a meter's own STL flag quantile"),
-        ("--hybrid-quantile", float, run.hybrid_quantile, "STL quantile over all meters"),
-        ("--gap-days", int, run.gap_days, "largest gap within an incident"),
+    for flag, kind, meaning in (
+        ("--date-format", str, "Spark pattern of the dates, if not yyyy-MM-dd"),
+        ("--min-days", int, "dates that every meter must have"),
+        ("--max-missing-ratio", float, "missing days that draw a warning"),
+        ("--flatline-run", int, "equal readings that draw a warning"),
+        ("--window", int, "readings in the rolling window"),
+        ("--threshold", float, "rolling z-score above which a day is flagged"),
+        ("--period", int, "readings in one seasonal cycle"),
+        ("--seasonal-degree", int, "0 if the season can't grow or shrink"),
+        ("--reweightings", int, "robustness passes of the decomposition"),
+        ("--meter-quantile", float, "a meter's own STL flag quantile"),
+        ("--hybrid-quantile", float, "STL quantile over all meters"),
+        ("--gap-days", int, "largest gap within an incident"),
     ):
-        parser.add_argument(flag, type=kind, default=default, help=meaning)
+        parser.add_argument(flag, type=kind, help=meaning)
+    add = parser.add_argument
+    add("--stl-fit", choices=list(STL_FITS), help="steady suits histories of under four cycles")
+    add("--min-stl-readings", type=int, dest="min_readings", help="readings needed for STL")
+    add("--multi-line", action="store_const", const=True, help="CSV fields may hold line breaks")
     return parser
 
 
@@ -197,6 +210,9 @@ def _parser() -> argparse.ArgumentParser:
     command("adopt", _adopt, "take over a stage table", "file", "output", choices=ADOPTABLE)
     job = command("job", _job, "run a job by name", "data_dir", "output", choices=JOBS, tuned=True)
     job.add_argument("--strict", action="store_true", help="exit with 1 if a checking job objects")
+    job.add_argument(
+        "--set", action="append", default=[], metavar="NAME=N", help="such as crew_capacity=8"
+    )
     jobs = commands.add_parser("jobs", help="list the jobs, or explain one")
     jobs.add_argument("name", nargs="?", choices=list(JOBS), metavar="NAME")
     return parser

@@ -1,12 +1,12 @@
-"""What crews are handed: case files, regional lists and work areas."""
+"""What crews are handed: case files, regional lists and the incidents that are still open."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattsieve.functions.frames import named
-from wattsieve.functions.ranking import running_totals, top_per_group, with_places
+from wattsieve.functions.ranking import top_per_group
 from wattsieve.functions.skew import broadcast_if_small
 from wattsieve.operators.risk import inspection_list, score_parts
 from wattsieve.settings import RiskWeights
@@ -57,35 +57,13 @@ def regional_lists(ranking: DataFrame, profiles: DataFrame, per_region: int = 10
     )
 
 
-def _area_index() -> Column:
-    """Deal the places of a region to its areas in order and evenly; counted from 0."""
-    return F.expr("(cast(place - 1 as decimal(19)) * areas_in_region) div meters")
+def last_visits(inspections: DataFrame) -> DataFrame:
+    """Each meter's ``last_visit`` on which the crew got access and so made a finding."""
+    finished = inspections.dropna(subset=["meter_id", "finding"])
+    return finished.groupBy("meter_id").agg(F.max("inspected_on").alias("last_visit"))
 
 
-def _placed_along_strips(west_to_east: DataFrame) -> DataFrame:
-    """Cut each region into strips of whole areas, and renumber each strip from south to north."""
-    strip = F.floor(_area_index() / F.ceil(F.sqrt("areas_in_region")))
-    strips = west_to_east.withColumn("strip", strip).drop("place")
-    northwards = ["strip", F.asc_nulls_last("latitude"), "inspection_rank"]
-    return with_places(strips, northwards, "place", ["region_id"])
-
-
-def crew_areas(risky: DataFrame, profiles: DataFrame, crew_capacity: int = 12) -> DataFrame:
-    """Split each region's risky meters into the fewest, evenly filled areas that fit one crew.
-
-    If the register has ``latitude`` and ``longitude``, areas are compact tiles. Meters without a
-    position are grouped by urgency instead, so that the first of their areas is the most pressing.
-    """
-    carried = ["meter_id", "inspection_rank", "final_risk_score"]
-    has_position = {"latitude", "longitude"} <= set(profiles.columns)
-    eastwards = [F.asc_nulls_last("longitude")] if has_position else []
-    located = _with_region(risky.select(carried), profiles)
-    placed = (
-        running_totals(located, [*eastwards, "inspection_rank"], {"place": F.lit(1)}, ["region_id"])
-        .withColumnRenamed("place_total", "meters")
-        .withColumn("areas_in_region", F.ceil(F.col("meters") / crew_capacity))
-    )
-    if has_position:
-        placed = _placed_along_strips(placed)
-    area_no = (_area_index() + 1).alias("area_no")
-    return placed.select("region_id", area_no, "areas_in_region", *carried)
+def open_incidents(incidents: DataFrame, visits: DataFrame) -> DataFrame:
+    """The incidents that weren't over before their meter's ``last_visit``."""
+    is_open = F.col("last_visit").isNull() | (F.col("end_date") >= F.col("last_visit"))
+    return incidents.join(visits, "meter_id", "left").where(is_open).drop("last_visit")

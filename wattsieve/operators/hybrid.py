@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +20,11 @@ STL_COLUMNS = [*READING_KEY, "stl_anomaly_score"]
 SCORE_COLUMNS = [*ROLLING_COLUMNS, "stl_anomaly_score"]
 
 
-def score_with_both(readings: DataFrame, settings: RunSettings = RunSettings()) -> DataFrame:
+def score_with_both(
+    readings: DataFrame, settings: RunSettings = RunSettings(), by: Sequence[str] = ("meter_id",)
+) -> DataFrame:
     """Run the rolling and the STL detector on a single shuffle and sort, so no join is needed."""
-    return stl_residual_detector(rolling_zscore(readings, settings.rolling), settings.stl)
+    return stl_residual_detector(rolling_zscore(readings, settings.rolling, by), settings.stl, by)
 
 
 def join_scores(rolling: DataFrame, stl: DataFrame) -> DataFrame:

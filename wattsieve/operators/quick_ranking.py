@@ -16,15 +16,12 @@ from wattsieve.operators.incidents import cluster_incidents
 from wattsieve.operators.risk import approximate_meter_risk, meter_risk, rank_for_inspection
 from wattsieve.operators.rolling import rolling_zscore
 from wattsieve.settings import RunSettings
-from wattsieve.sources.scratch import materialize
+from wattsieve.sources.scratch import keep_only_result, materialize
 
 SEASONAL_NAMES = {"max_stl_score": "max_seasonal_score", "stl_pct": "seasonal_pct"}
 
 
-def quick_incidents(
-    readings: DataFrame, settings: RunSettings = RunSettings(), by: Sequence[str] = ()
-) -> DataFrame:
-    """Incidents whose ``max_stl_score`` holds the seasonal median score."""
+def _incidents(readings: DataFrame, settings: RunSettings, by: Sequence[str]) -> DataFrame:
     series = [*by, "meter_id"]
     scored = score_against_monthly_median(readings, by=series)
     scored = rolling_zscore(scored, settings.rolling, series)
@@ -43,6 +40,13 @@ def quick_incidents(
     return cluster_incidents(hybrid, settings.gap_days, series)
 
 
+def quick_incidents(
+    readings: DataFrame, settings: RunSettings = RunSettings(), by: Sequence[str] = ()
+) -> DataFrame:
+    """Incidents whose ``max_stl_score`` holds the seasonal median score."""
+    return keep_only_result(readings.sparkSession, lambda: _incidents(readings, settings, by))
+
+
 def quick_ranking(
     readings: DataFrame, settings: RunSettings = RunSettings(), by: Sequence[str] = ()
 ) -> DataFrame:

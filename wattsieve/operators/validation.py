@@ -6,7 +6,8 @@ would only echo the first fault.
 
 The same code judges one dataset or any number at once; ``by`` names the columns that tell them
 apart. It works on *cells*: rows of ``meter_id``, ``reading_date``, ``consumption_kwh``,
-``has_bad_date`` and ``example``, which says where the row is to be found.
+``has_bad_date`` and ``example``, which says where the row is to be found. Cells from a CSV file
+also have ``is_malformed``, which marks the lines that don't fit their header.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from wattsieve.functions.ranking import smallest_values
 from wattsieve.functions.runs import in_date_order
 from wattsieve.functions.skew import split_large_groups
 from wattsieve.settings import GateSettings
-from wattsieve.sources.readings import typed_columns
+from wattsieve.sources.readings import MISFIT, typed_columns
 from wattsieve.sources.scratch import materialize
 from wattsieve.sources.tables import OPTIONAL_COLUMNS, REQUIRED_COLUMNS
 
@@ -52,6 +53,7 @@ class Check(NamedTuple):
 
 BLOCKING = (
     Check("missing_required_columns", 0, "required columns are missing"),
+    Check("malformed_line", 1, "lines don't fit the header; quoted line breaks need multi_line"),
     Check("null_meter_id", 1, "rows have no meter id"),
     Check("bad_date", 1, "rows have a date that can't be read"),
     Check("bad_consumption", 1, "rows have no finite consumption"),
@@ -66,6 +68,7 @@ WARNINGS = (
     Check("high_scale", 4, "the 99th percentile is above {max_p99_kwh:g}; is it {unit_hint}?"),
     Check("low_scale", 4, "the median is below {min_p50_kwh:g}; is it {unit_hint}?"),
 )
+ROW_CHECKS = tuple(check.code for check in BLOCKING if check.after_levels == 1)
 METER_CHECKS = ("insufficient_history", "sparse_meters", "flatline")
 # Sizes and dates mean something only once header, cells and keys are sound.
 SUMMARY_AFTER_LEVELS = 3
@@ -91,6 +94,13 @@ def cell_faults() -> dict[str, Column]:
     }
 
 
+def _row_faults(cells: DataFrame) -> dict[str, Column]:
+    """``cell_faults``, except that a malformed line is reported as such and as nothing else."""
+    is_malformed = F.col("is_malformed") if "is_malformed" in cells.columns else F.lit(False)
+    in_cells = {code: fault & ~is_malformed for code, fault in cell_faults().items()}
+    return {"malformed_line": is_malformed, **in_cells}
+
+
 def coverage() -> dict[str, Column]:
     """Aggregates on a meter's rows, one per date: how long and how complete its history is."""
     first, last, observed = F.min("reading_date"), F.max("reading_date"), F.count("reading_date")
@@ -114,7 +124,7 @@ def history_faults(settings: GateSettings) -> dict[str, Column]:
 
 def _at_most_daily(cells: DataFrame, meter: Sequence[str]) -> DataFrame:
     """The cells with their counts; a meter too large for one task is reduced to a row per date."""
-    counts = {"row_count": F.lit(True), **cell_faults()}
+    counts = {"row_count": F.lit(True), **_row_faults(cells)}
     counted = cells.select(
         *meter,
         "reading_date",
@@ -153,7 +163,7 @@ def examine_meters(cells: DataFrame, by: Sequence[str], settings: GateSettings)
     key = F.concat_ws(" ", "meter_id", F.col("reading_date").cast("string"))
     repeated_keys = F.sort_array(F.collect_list(F.when(has_twin & ~follows_twin, key)))
     meters = days.groupBy(*meter).agg(
-        *[F.sum(count).alias(count) for count in ("row_count", *cell_faults())],
+        *[F.sum(count).alias(count) for count in ("row_count", *ROW_CHECKS)],
         *named(
             duplicate_keys=F.sum(F.when(has_twin | follows_twin, F.col("row_count"))),
             repeated_days=F.slice(repeated_keys, 1, EXAMPLES),
@@ -167,7 +177,7 @@ def examine_meters(cells: DataFrame, by: Sequence[str], settings: GateSettings)
 
 
 def _totals(meters: DataFrame, by: Sequence[str]) -> DataFrame:
-    counted = ("row_count", *cell_faults(), "duplicate_keys", *METER_CHECKS)
+    counted = ("row_count", *ROW_CHECKS, "duplicate_keys", *METER_CHECKS)
     return meters.groupBy(*by).agg(
         *[F.sum(count).alias(count) for count in counted],
         *named(meter_count=F.count("*"), date_min=F.min("first_date"), date_max=F.max("last_date")),
@@ -182,9 +192,10 @@ def example(text: Column, position: Column | int = 0) -> Column:
 def _examples(cells: DataFrame, meters: DataFrame, by: Sequence[str]) -> DataFrame:
     """One row per dataset, with a map from each failed check to its first few examples."""
     # The cells are scanned again only if the meters' counts say that some are faulty.
-    is_clean = meters.where(F.greatest(*cell_faults()) > 0).isEmpty()
-    faulty = cells.where(F.lit(False) if is_clean else reduce(or_, cell_faults().values()))
-    in_rows = faulty.select(*by, F.explode(names_that_hold(cell_faults())).alias("code"), "example")
+    is_clean = meters.where(F.greatest(*ROW_CHECKS) > 0).isEmpty()
+    faults = _row_faults(cells)
+    faulty = cells.where(F.lit(False) if is_clean else reduce(or_, faults.values()))
+    in_rows = faulty.select(*by, F.explode(names_that_hold(faults)).alias("code"), "example")
 
     failed = names_that_hold({code: F.col(code) > 0 for code in METER_CHECKS})
     in_meters = meters.select(*by, F.explode(failed), example(F.col("meter_id")))
@@ -310,12 +321,14 @@ class ValidationReport:
 def _file_cells(raw: DataFrame, date_format: str | None) -> DataFrame:
     typed = typed_columns(raw, date_format)
     as_written = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in REQUIRED_COLUMNS]
+    misfit = F.col(MISFIT) if MISFIT in raw.columns else F.lit(None).cast("string")
     cells = named(
         meter_id=typed["meter_id"],
         reading_date=typed["reading_date"],
         consumption_kwh=typed["consumption_kwh"],
         has_bad_date=F.col("date").isNotNull() & typed["reading_date"].isNull(),
-        example=example(F.concat_ws(",", *as_written)),
+        is_malformed=misfit.isNotNull(),
+        example=example(F.coalesce(misfit, F.concat_ws(",", *as_written))),
     )
     return raw.select(cells)
 
@@ -325,7 +338,7 @@ def dataset_report(
 ) -> DataFrame:
     """The one-row report on a file opened by ``open_readings``."""
     spark = raw.sparkSession
-    headers = one_row(spark, column_names=F.lit(raw.columns).cast("array<string>"))
+    headers = one_row(spark, column_names=F.lit(raw.drop(MISFIT).columns).cast("array<string>"))
     if not set(REQUIRED_COLUMNS) <= set(raw.columns):
         # The header alone decides, so no row is read.
         raw = one_row(spark, **dict.fromkeys(REQUIRED_COLUMNS, F.lit(""))).limit(0)

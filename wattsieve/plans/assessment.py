@@ -12,8 +12,8 @@ from wattsieve.operators.incidents import gap_sensitivity
 from wattsieve.operators.inspections import alerts_before_inspections
 from wattsieve.operators.rolling import rolling_zscore
 from wattsieve.operators.stl import stl_residual_detector
-from wattsieve.plans import shortcuts
 from wattsieve.plans.labelling import risk_label_training_table
+from wattsieve.plans.shortcuts import RunResults
 from wattsieve.settings import RunSettings
 from wattsieve.sources.scratch import materialize
 from wattsieve.sources.stages import StageStore
@@ -65,7 +65,11 @@ def rolling_detector_evaluation(
 
 
 def detector_comparison(
-    spark: SparkSession, data_dir: str, *, settings: RunSettings = RunSettings()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: RunSettings = RunSettings(),
 ) -> DataFrame:
     """Compare the rolling, STL and hybrid detectors for each customer type.
 
@@ -73,11 +77,16 @@ def detector_comparison(
     recall per detector and type, over the days whose truth is known.
     """
     needed = (TRUTH, "customer_type", "stl_predicted_anomaly")
-    return evaluation.compare_detectors(shortcuts.hybrid_days(spark, data_dir, settings, *needed))
+    run = RunResults(spark, data_dir, output_dir, settings)
+    return evaluation.compare_detectors(run.hybrid_days(*needed))
 
 
 def anomaly_kind_recall(
-    spark: SparkSession, data_dir: str, *, settings: RunSettings = RunSettings()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: RunSettings = RunSettings(),
 ) -> DataFrame:
     """Show which detector finds which kind of anomaly: spikes, drops or drifts.
 
@@ -85,7 +94,8 @@ def anomaly_kind_recall(
     this checks that on the data at hand. Returns the recall for each detector and kind.
     """
     needed = (TRUTH, "consumption_kwh", "stl_predicted_anomaly")
-    days = shortcuts.hybrid_days(spark, data_dir, settings, *needed)
+    run = RunResults(spark, data_dir, output_dir, settings)
+    days = run.hybrid_days(*needed)
     return evaluation.recall_by_kind(days, settings.gap_days)
 
 
@@ -118,14 +128,19 @@ def rolling_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hybrid_quantile_sensitivity(
-    spark: SparkSession, data_dir: str, *, settings: RunSettings = RunSettings()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: RunSettings = RunSettings(),
 ) -> DataFrame:
     """Show how alert volume, precision and recall change with the global STL quantile.
 
     Returns one row for each of six quantiles from 0.90 to 0.999, from which to pick the one whose
     volume the crews can handle.
     """
-    scored = shortcuts.scored_days(spark, data_dir, settings, TRUTH)
+    run = RunResults(spark, data_dir, output_dir, settings)
+    scored = run.scored_days(TRUTH)
     return evaluation.sweep_hybrid_quantile(scored).select(
         "quantile_permille",
         "stl_global_threshold",
@@ -137,18 +152,27 @@ def hybrid_quantile_sensitivity(
 
 
 def incident_gap_sensitivity(
-    spark: SparkSession, data_dir: str, *, settings: RunSettings = RunSettings()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: RunSettings = RunSettings(),
 ) -> DataFrame:
     """Show how incident counts and durations change with the clustering gap.
 
     Returns one row for each gap from 0 to 7 days. Where the figures hardly change, the choice of
     gap is safe.
     """
-    return gap_sensitivity(shortcuts.hybrid_days(spark, data_dir, settings))
+    run = RunResults(spark, data_dir, output_dir, settings)
+    return gap_sensitivity(run.hybrid_days())
 
 
 def true_episode_detection(
-    spark: SparkSession, data_dir: str, *, settings: RunSettings = RunSettings()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: RunSettings = RunSettings(),
 ) -> DataFrame:
     """Judge detection by events: which true anomaly episodes raised an incident, and how late.
 
@@ -156,7 +180,8 @@ def true_episode_detection(
     chain of true anomaly days, with the incidents that overlap it and the delay of the first.
     """
     readings = load_readings(spark, data_dir, TRUTH)
-    incidents = shortcuts.all_incidents(spark, data_dir, settings)
+    run = RunResults(spark, data_dir, output_dir, settings)
+    incidents = run.incidents()
     return evaluation.match_episodes(readings, incidents, settings.gap_days)
 
 

@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-import hashlib
 import logging
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattsieve import __version__
-from wattsieve.functions.frames import empty_frame
+from wattsieve.functions.frames import concurrently, empty_frame
 from wattsieve.operators.validation import ValidationReport, validate_dataset
 from wattsieve.plans import stages
-from wattsieve.settings import RunSettings
+from wattsieve.plans.origins import stage_origins
+from wattsieve.settings import RunSettings, StlSettings
 from wattsieve.sources.files import require_apart
-from wattsieve.sources.readings import describe_files, open_for_many_passes, typed_readings
+from wattsieve.sources.readings import open_for_many_passes, typed_readings
 from wattsieve.sources.scratch import temporary_tables
 from wattsieve.sources.stages import StageStore
 from wattsieve.sources.tables import table_path
@@ -26,29 +26,20 @@ RANKING_SCHEMA = """
     meter_id string, num_incidents bigint, total_incident_days bigint, max_rolling_score double,
     max_stl_score double, roll_pct double, stl_pct double, final_risk_score double,
     inspection_rank bigint"""
+STEADY_RUN = RunSettings(stl=StlSettings.steady())
 
 
 @dataclass(frozen=True)
 class RunResult:
-    """The gate's report, the ranked meters (none if it blocked) and the stages that were reused."""
+    """The gate's report, the ranked meters (none if it blocked) and the stages that were reused.
+
+    ``unfitted_meters`` counts the meters that STL couldn't fit, whose drifts go unnoticed.
+    """
 
     report: ValidationReport
     ranking: DataFrame
     reused: frozenset[str] = frozenset()
-
-
-def _origins(files: str, settings: RunSettings) -> dict[str, str]:
-    """For the gate and each stage, a digest of all that its result depends on."""
-    source = (__version__, files, settings.date_format)
-    inputs = {
-        "validation": (source, settings.gate),
-        "rolling": (source, settings.rolling),
-        "stl": (source, settings.stl),
-    }
-    inputs["hybrid"] = (inputs["rolling"], inputs["stl"], settings.hybrid_quantile)
-    inputs["incidents"] = (inputs["hybrid"], settings.gap_days)
-    inputs["meter_risk"] = inputs["ranking"] = (inputs["incidents"], settings.weights)
-    return {name: hashlib.sha256(repr(used).encode()).hexdigest() for name, used in inputs.items()}
+    unfitted_meters: int = 0
 
 
 def _gate(
@@ -66,25 +57,31 @@ def _run_missing_stages(
     store: StageStore, readings: DataFrame, settings: RunSettings, missing: dict[str, str]
 ) -> None:
     """Run the stages named in ``missing`` in order, and record the origin given there for each."""
-    missing, scored = dict(missing), None
-    if "rolling" in missing and "stl" in missing:
-        scored = stages.run_detectors(store, readings, settings)
-        for name in ("rolling", "stl"):
-            store.record_origin(name, missing.pop(name))
-
     steps = {
         "rolling": lambda: stages.run_rolling(store, readings, settings),
         "stl": lambda: stages.run_stl(store, readings, settings),
-        "hybrid": lambda: stages.run_hybrid(store, settings, scored),
+        "hybrid": lambda: stages.run_hybrid(store, settings),
         "incidents": lambda: stages.run_incidents(store, settings),
         "meter_risk": lambda: stages.run_meter_risk(store, settings),
         "ranking": lambda: stages.run_ranking(store),
     }
-    for name, run in steps.items():
-        if name in missing:
-            run()
+
+    def run(*names: str) -> None:
+        for name in filter(missing.__contains__, names):
+            steps[name]()
             store.record_origin(name, missing[name])
 
+    if "rolling" not in missing or "stl" not in missing:
+        run(*steps)
+        return
+    # With both scores side by side, no stage has to wait for the detectors' own tables.
+    scored = stages.score_readings(readings, settings)
+    steps["rolling"] = lambda: stages.store_rolling(store, scored)
+    steps["stl"] = lambda: stages.store_stl(store, scored)
+    steps["hybrid"] = lambda: stages.run_hybrid(store, settings, scored)
+    later = ("hybrid", "incidents", "meter_risk", "ranking")
+    concurrently(store.spark, lambda: run(*later), lambda: run("stl", "rolling"))
+
 
 def run_stages(
     store: StageStore,
@@ -95,11 +92,11 @@ def run_stages(
 ) -> RunResult:
     """``rank_meters`` on a stage store that the caller has opened."""
     spark = store.spark
-    origins = _origins(describe_files(spark, input_path), settings)
+    origins = stage_origins(spark, input_path, settings)
     for name in (*origins, "stl_failed_fits"):
         require_apart(spark, input_path, store.path(name))
 
-    raw = open_for_many_passes(spark, input_path)
+    raw = open_for_many_passes(spark, input_path, multi_line=settings.multi_line)
     report = _gate(store, raw, settings, origins.pop("validation"), resume)
     if not report.dataset_valid:
         log.warning("%s is blocked, so nothing is scored: %s", input_path, report.reason)
@@ -108,7 +105,8 @@ def run_stages(
     reused = {name for name, origin in origins.items() if resume and store.is_current(name, origin)}
     missing = {name: origin for name, origin in origins.items() if name not in reused}
     _run_missing_stages(store, typed_readings(raw, settings.date_format), settings, missing)
-    return RunResult(report, store.read("ranking"), frozenset(reused))
+    unfitted = stages.warn_of_unfitted_meters(store, settings)
+    return RunResult(report, store.read("ranking"), frozenset(reused), unfitted)
 
 
 def rank_meters(
@@ -129,6 +127,24 @@ def rank_meters(
         return run_stages(store, input_path, settings, resume=resume)
 
 
+def load_with_verdict(
+    spark: SparkSession,
+    input_path: str,
+    output_dir: str | None,
+    settings: RunSettings = RunSettings(),
+) -> DataFrame:
+    """Read a file as ``rank_meters`` would, save the gate's report, and score nothing.
+
+    Returns every record with ``dataset_valid``, even if the gate blocks, so that a sender can see
+    how the file was understood. Unknown columns are kept as they were written.
+    """
+    raw = open_for_many_passes(spark, input_path, multi_line=settings.multi_line)
+    origin = stage_origins(spark, input_path, settings)["validation"]
+    report = _gate(StageStore(spark, output_dir), raw, settings, origin, resume=False)
+    records = typed_readings(raw, settings.date_format, keep_unknown=True)
+    return records.withColumn("dataset_valid", F.lit(report.dataset_valid))
+
+
 def rank_meters_end_to_end(
     spark: SparkSession,
     data_dir: str,
@@ -144,3 +160,25 @@ def rank_meters_end_to_end(
     """
     input_path = table_path(data_dir, "consumption_daily")
     return rank_meters(spark, input_path, output_dir, settings).ranking
+
+
+def rank_meters_any_history(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: RunSettings = STEADY_RUN,
+) -> DataFrame:
+    """Make the whole run with the steady yearly fit, which suits new and old meters alike.
+
+    Every meter with more than a year of readings is fitted in the same way, so their scores
+    compare. Returns the ranking, with the days of each meter that got an STL score and the number
+    of ``unfitted_meters`` in the input, of which the run also warns.
+    """
+    store = StageStore(spark, output_dir)
+    result = rank_meters(spark, table_path(data_dir, "consumption_daily"), store.folder, settings)
+    scored_days = result.ranking.select("meter_id", F.lit(0).cast("long"))
+    if result.report.dataset_valid:
+        scored_days = store.read("stl").groupBy("meter_id").agg(F.count("stl_anomaly_score"))
+    ranking = result.ranking.join(scored_days.toDF("meter_id", "stl_scored_days"), "meter_id")
+    return ranking.withColumn("unfitted_meters", F.lit(result.unfitted_meters).cast("long"))

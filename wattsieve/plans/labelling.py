@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wattsieve.functions.frames import concurrently
 from wattsieve.operators import labels
 from wattsieve.operators.risk import RISK_FEATURES
-from wattsieve.plans import shortcuts, stages
+from wattsieve.plans import stages
+from wattsieve.plans.shortcuts import RunResults
 from wattsieve.settings import RunSettings
 from wattsieve.sources.stages import StageStore
 from wattsieve.sources.tables import load_readings
@@ -20,14 +21,14 @@ def _truth(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_risk_and_labels(
     spark: SparkSession, data_dir: str, output_dir: str | None, settings: RunSettings
 ) -> StageStore:
-    """Fill a store with the two tables that the re-ranker learns from."""
-    store = StageStore(spark, output_dir)
+    """Fill a store with the two tables that the re-ranker learns from, reusing finished stages."""
+    run = RunResults(spark, data_dir, output_dir, settings)
     concurrently(
         spark,
-        lambda: store.write("meter_risk", shortcuts.all_meter_risk(spark, data_dir, settings)),
-        lambda: stages.run_labels(store, _truth(spark, data_dir)),
+        lambda: run.stage("meter_risk"),
+        lambda: stages.run_labels(run.store, _truth(spark, data_dir)),
     )
-    return store
+    return run.store
 
 
 def run_training_table(store: StageStore) -> DataFrame:

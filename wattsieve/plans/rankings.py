@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattsieve.functions.skew import spread
-from wattsieve.operators import dispatch
+from wattsieve.operators import areas, dispatch
 from wattsieve.operators.quick_ranking import approximate_quick_risk, quick_ranking, yearly_rankings
-from wattsieve.operators.risk import meter_risk
-from wattsieve.plans import shortcuts, stages
+from wattsieve.operators.risk import meter_risk, rank_for_inspection
+from wattsieve.plans import stages
+from wattsieve.plans.shortcuts import RunResults
 from wattsieve.settings import RunSettings
-from wattsieve.sources.scratch import materialize
+from wattsieve.sources.files import exists
+from wattsieve.sources.scratch import materialize, temporary_tables
 from wattsieve.sources.stages import StageStore
 from wattsieve.sources.tables import load_readings, load_table, table_path
 
@@ -31,9 +33,33 @@ def meter_risk_stage(
     that of its strongest STL score, plus 0.1 times ln(1 + incident days), so every rank can be
     explained. Stores and returns ``meter_risk``, one row per meter with an incident.
     """
-    store = StageStore(spark, output_dir)
-    store.write("incidents", shortcuts.all_incidents(spark, data_dir, settings))
-    return stages.run_meter_risk(store, settings)
+    run = RunResults(spark, data_dir, output_dir, settings)
+    run.stage("incidents")
+    scored = stages.run_meter_risk(run.store, settings)
+    run.record("meter_risk")
+    return scored
+
+
+def open_incident_worklist(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: RunSettings = RunSettings(),
+) -> DataFrame:
+    """Rank meters only by the incidents that no crew has looked into yet.
+
+    A visit with a finding settles its meter's incidents that ended before it, so crews aren't sent
+    back for what they have seen. A visit without access settles nothing. The stored ``incidents``
+    stay as they are. Stores and returns ``worklist``, one row per meter with an open incident.
+    """
+    run = RunResults(spark, data_dir, output_dir, settings)
+    visits = load_table(spark, data_dir, "field_inspections")
+    with temporary_tables(spark):
+        last_visits = materialize(dispatch.last_visits(visits))
+        still_open = dispatch.open_incidents(run.stage("incidents"), last_visits)
+        ranked = rank_for_inspection(materialize(meter_risk(still_open, settings.weights)))
+        return run.store.write("worklist", last_visits.join(ranked, "meter_id", "right"))
 
 
 def quick_meter_ranking(
@@ -83,7 +109,7 @@ def inspection_case_files(
     A crew can see from its row why a meter was chosen and which dates to ask about. Stores and
     returns ``inspection_list``, with region and customer type from the register.
     """
-    incidents = materialize(shortcuts.all_incidents(spark, data_dir, settings))
+    incidents = RunResults(spark, data_dir, output_dir, settings).incidents()
     profiles = load_table(spark, data_dir, "meter_profiles")
     risk = meter_risk(incidents, settings.weights)
     cases = dispatch.case_files(risk, incidents, profiles, weights=settings.weights)
@@ -116,14 +142,20 @@ def geographic_risk_clusters(
     *,
     settings: RunSettings = RunSettings(),
     risky_share: float = 0.2,
+    crew_capacity: int = 12,
+    reach_km: float = 10.0,
 ) -> DataFrame:
     """Divide the riskiest fifth of the ranked meters into areas that one crew can cover.
 
-    An area holds at most twelve meters of one region. It is a compact tile if the register has
-    ``latitude`` and ``longitude``; otherwise the region is all that is known of the place, and its
-    meters are grouped by urgency. Returns one row per risky meter.
+    A meter's position is its latest usable survey in ``meter_locations``, or else that of the
+    register, if either has one. Meters within ``reach_km`` of each other form a district, which is
+    cut into compact areas of at most ``crew_capacity``. Meters without a position are grouped by
+    region and urgency. Returns one row per risky meter, with its area's basis, size and radius.
     """
     ranking = materialize(quick_meter_ranking(spark, data_dir, settings=settings))
     risky = ranking.where(F.col("inspection_rank") <= math.ceil(ranking.count() * risky_share))
     # The register is read as it is, since it may have positions beyond the declared columns.
-    return dispatch.crew_areas(risky, spark.read.parquet(table_path(data_dir, "meter_profiles")))
+    register = spark.read.parquet(table_path(data_dir, "meter_profiles"))
+    is_surveyed = exists(spark, table_path(data_dir, "meter_locations"))
+    surveys = load_table(spark, data_dir, "meter_locations") if is_surveyed else None
+    return areas.crew_areas(risky, areas.meter_places(register, surveys), crew_capacity, reach_km)

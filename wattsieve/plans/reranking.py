@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wattsieve.operators.evaluation import roc_auc
+from wattsieve.functions.frames import concurrently, named
+from wattsieve.operators.evaluation import TRUTH, roc_auc
 from wattsieve.operators.forest import (
     Forest,
     compare_rankers,
@@ -12,12 +14,14 @@ from wattsieve.operators.forest import (
     rerank,
     score_out_of_fold,
 )
+from wattsieve.operators.incidents import HYBRID_COLUMNS
 from wattsieve.operators.labels import stratified_folds, stratified_split
 from wattsieve.operators.risk import RISK_FEATURES
 from wattsieve.plans.labelling import run_training_table, store_risk_and_labels
-from wattsieve.plans.stages import count_by
+from wattsieve.plans.shortcuts import RunResults
+from wattsieve.plans.stages import count_by, run_incidents, run_labels, run_meter_risk
 from wattsieve.settings import ForestSettings, RunSettings
-from wattsieve.sources.scratch import materialize
+from wattsieve.sources.scratch import materialize, temporary_tables
 from wattsieve.sources.stages import StageStore
 
 IS_TEST = "split_name = 'test'"
@@ -60,6 +64,30 @@ def run_priority_list(store: StageStore, model_path: str) -> DataFrame:
     return store.write("priority_list", ranked)
 
 
+def run_from_hybrid(store: StageStore, settings: RunSettings = RunSettings()) -> DataFrame:
+    """Finish the chain from the stored ``hybrid`` table alone, and describe each of its meters.
+
+    Stores incidents, risk, labels and the ``priority_list``, whose forest saw no test meter.
+    """
+    days = store.read("hybrid", [*HYBRID_COLUMNS, "consumption_kwh", "generated_anomaly"])
+    with temporary_tables(store.spark):
+        run_incidents(store, settings)
+        concurrently(
+            store.spark, lambda: run_meter_risk(store, settings), lambda: run_labels(store, days)
+        )
+        meters, forest = _split_and_train(store, ForestSettings())
+        scored = forest.score(store.read("meter_risk"))
+        scored = scored.select("meter_id", "final_risk_score", "risk_probability")
+        ranked = rerank(scored).join(meters.select("meter_id", "split_name"), "meter_id", "left")
+        ranked = store.write("priority_list", ranked)
+
+    totals = {"total_kwh": F.sum("consumption_kwh"), "true_anomaly_days": F.count_if(TRUTH)}
+    labels = store.read("meter_labels").select("meter_id", "label")
+    verdicts = "label", "final_risk_score", "split_name", "risk_probability", "ml_rank"
+    meters = days.groupBy("meter_id").agg(*named(**totals)).join(labels, "meter_id", "left")
+    return meters.join(ranked, "meter_id", "left").select("meter_id", *totals, *verdicts)
+
+
 def forest_rerank_meters(
     spark: SparkSession,
     data_dir: str,
@@ -112,6 +140,24 @@ def saved_forest_scoring(
     )
 
 
+def rerank_from_stored_hybrid(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: RunSettings = RunSettings(),
+) -> DataFrame:
+    """Store the hybrid table, then go from that table alone to the forest's priority list.
+
+    No detector runs in the second part, nor in the first if the output folder already holds the
+    table. Returns one row per meter, with its consumption and true anomaly days, and with its
+    label, split, rule score and forest rank where it has them.
+    """
+    run = RunResults(spark, data_dir, output_dir, settings)
+    run.stage("hybrid")
+    return run_from_hybrid(run.store, settings)
+
+
 def forest_cross_validation(
     spark: SparkSession,
     data_dir: str,

@@ -1,4 +1,4 @@
-"""Results of the main run for jobs that need no stage tables: one shuffle, only needed columns."""
+"""Results of the main run for the jobs that build on it, by the shortest way."""
 
 from __future__ import annotations
 
@@ -7,27 +7,79 @@ from pyspark.sql import DataFrame, SparkSession
 from wattsieve.operators.hybrid import SCORE_COLUMNS, hybrid_flags, score_with_both
 from wattsieve.operators.incidents import cluster_incidents
 from wattsieve.operators.risk import meter_risk
+from wattsieve.operators.rolling import rolling_zscore
+from wattsieve.plans import stages
+from wattsieve.plans.origins import stage_origins
 from wattsieve.settings import RunSettings
-from wattsieve.sources.scratch import materialize
-from wattsieve.sources.tables import OPTIONAL_COLUMNS, load_readings
+from wattsieve.sources.scratch import keep_only_result, materialize, temporary_tables
+from wattsieve.sources.stages import StageStore
+from wattsieve.sources.tables import OPTIONAL_COLUMNS, READING_KEY, load_readings, table_path
 
 
-def scored_days(spark: SparkSession, data_dir: str, settings: RunSettings, *keep: str) -> DataFrame:
-    """Both detectors' scores for every stored reading, with the further columns in ``keep``."""
-    readings = load_readings(spark, data_dir, *[name for name in keep if name in OPTIONAL_COLUMNS])
-    return materialize(score_with_both(readings, settings).select(*SCORE_COLUMNS, *keep))
+class RunResults:
+    """The main run's results on the readings of a data folder.
 
+    A stage is read if the output folder holds it, made from the same files and parameters.
+    Otherwise it is computed from the nearest such stage, or from the readings with one shuffle and
+    only the columns that are needed. No stage is stored unless ``stage`` is asked for it.
+    """
 
-def hybrid_days(spark: SparkSession, data_dir: str, settings: RunSettings, *keep: str) -> DataFrame:
-    """``scored_days`` with ``hybrid_candidate`` and the threshold behind it."""
-    return hybrid_flags(scored_days(spark, data_dir, settings, *keep), settings.hybrid_quantile)
+    def __init__(
+        self, spark: SparkSession, data_dir: str, output_dir: str | None, settings: RunSettings
+    ):
+        self.spark, self.data_dir, self.settings = spark, data_dir, settings
+        self.store = StageStore(spark, output_dir)
+        readings = table_path(data_dir, "consumption_daily")
+        self._origins = stage_origins(spark, readings, settings) if output_dir else {}
 
+    def _is_finished(self, name: str) -> bool:
+        return name in self._origins and self.store.is_current(name, self._origins[name])
 
-def all_incidents(spark: SparkSession, data_dir: str, settings: RunSettings) -> DataFrame:
-    """The incidents that a full run would store."""
-    return cluster_incidents(hybrid_days(spark, data_dir, settings), settings.gap_days)
+    def scored_days(self, *keep: str) -> DataFrame:
+        """Both detectors' scores for every reading, with the further columns in ``keep``."""
+        columns = list(dict.fromkeys([*READING_KEY, *keep, *SCORE_COLUMNS]))
+        if self._is_finished("hybrid") and set(keep) <= set(self.store.read("hybrid").columns):
+            return self.store.read("hybrid").select(columns)
+        if self._is_finished("stl"):
+            scored = rolling_zscore(self.store.read("stl"), self.settings.rolling)
+        else:
+            optional = [name for name in keep if name in OPTIONAL_COLUMNS]
+            readings = load_readings(self.spark, self.data_dir, *optional)
+            scored = score_with_both(readings, self.settings)
+        return materialize(scored.select(columns))
 
+    def hybrid_days(self, *keep: str) -> DataFrame:
+        """``scored_days`` with ``hybrid_candidate`` and the threshold behind it."""
+        if self._is_finished("hybrid") and not keep:
+            return self.store.read("hybrid")
+        return hybrid_flags(self.scored_days(*keep), self.settings.hybrid_quantile)
 
-def all_meter_risk(spark: SparkSession, data_dir: str, settings: RunSettings) -> DataFrame:
-    """The risk features that a full run would store."""
-    return meter_risk(all_incidents(spark, data_dir, settings), settings.weights)
+    def _incidents(self) -> DataFrame:
+        if self._is_finished("incidents"):
+            return self.store.read("incidents")
+        return cluster_incidents(self.hybrid_days(), self.settings.gap_days)
+
+    def incidents(self) -> DataFrame:
+        """The incidents, as a table that may be read many times."""
+        return keep_only_result(self.spark, self._incidents)
+
+    def stage(self, name: str) -> DataFrame:
+        """The stored table ``hybrid``, ``incidents`` or ``meter_risk``, written first if need be."""
+        store, inputs = self.store, ("consumption_kwh", *OPTIONAL_COLUMNS)
+        write = {
+            "hybrid": lambda: stages.store_hybrid(store, self.hybrid_days(*inputs)),
+            "incidents": lambda: store.write(name, self._incidents()),
+            "meter_risk": lambda: store.write(
+                name, meter_risk(self._incidents(), self.settings.weights)
+            ),
+        }[name]
+        if not self._is_finished(name):
+            with temporary_tables(self.spark):
+                write()
+            self.record(name)
+        return store.read(name)
+
+    def record(self, name: str) -> None:
+        """Note that a stored stage follows from these readings and settings."""
+        if self._origins:
+            self.store.record_origin(name, self._origins[name])

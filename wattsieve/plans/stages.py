@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattsieve.functions.frames import concurrently
 from wattsieve.operators import hybrid, incidents, labels, risk
 from wattsieve.operators.rolling import rolling_zscore
 from wattsieve.operators.stl import DETECTOR_COLUMNS, failed_fits, stl_residual_detector
 from wattsieve.settings import RunSettings
+from wattsieve.sources.scratch import materialize
 from wattsieve.sources.stages import StageStore
 
+log = logging.getLogger(__name__)
+
 
 def count_by(rows: DataFrame, column: str) -> dict:
     """Row counts for a column with only a handful of values, such as a label."""
@@ -19,36 +23,43 @@ def count_by(rows: DataFrame, column: str) -> dict:
     return dict(sorted(counts, key=lambda row: -row[1]))
 
 
+def score_readings(readings: DataFrame, settings: RunSettings) -> DataFrame:
+    """Both detectors' columns from one shuffle and sort, as a scratch table to store stages from."""
+    return materialize(hybrid.score_with_both(readings, settings))
+
+
+def store_rolling(store: StageStore, scored: DataFrame) -> DataFrame:
+    """Store ``rolling``: the input columns with the rolling score and flag, and nothing of STL."""
+    return store.write("rolling", scored.drop(*DETECTOR_COLUMNS))
+
+
 def run_rolling(store: StageStore, readings: DataFrame, settings: RunSettings) -> DataFrame:
-    """Store ``rolling``: the readings with their rolling score and flag."""
-    return store.write("rolling", rolling_zscore(readings, settings.rolling))
+    """Run the rolling detector alone, and store its table."""
+    return store_rolling(store, rolling_zscore(readings, settings.rolling))
 
 
-def _report_failed_fits(store: StageStore, scored: DataFrame) -> None:
+def store_stl(store: StageStore, scored: DataFrame) -> DataFrame:
+    """Store ``stl``, the input columns with the residual scores, and list the unfitted meters."""
+    scored = store.write("stl", scored.drop("anomaly_score", "predicted_anomaly"))
     failures = store.write("stl_failed_fits", failed_fits(scored))
     store.report("stl", {"meters_not_fitted": count_by(failures, "stl_error")})
+    return scored
 
 
 def run_stl(store: StageStore, readings: DataFrame, settings: RunSettings) -> DataFrame:
-    """Store ``stl``, the readings with their residual scores, and report the unfitted meters."""
-    scored = store.write("stl", stl_residual_detector(readings, settings.stl))
-    _report_failed_fits(store, scored)
-    return scored
-
+    """Run the STL detector alone, and store its table."""
+    return store_stl(store, stl_residual_detector(readings, settings.stl))
 
-def run_detectors(store: StageStore, readings: DataFrame, settings: RunSettings) -> DataFrame:
-    """Store ``rolling`` and ``stl`` from a single shuffle and sort, and return both scores.
 
-    The STL stage is given the readings with their rolling scores and keeps all its input columns,
-    so the rolling table is a plain selection from it.
-    """
-    scored = store.write("stl", hybrid.score_with_both(readings, settings))
-    concurrently(
-        store.spark,
-        lambda: _report_failed_fits(store, scored),
-        lambda: store.write("rolling", scored.drop(*DETECTOR_COLUMNS)),
-    )
-    return scored
+def warn_of_unfitted_meters(store: StageStore, settings: RunSettings) -> int:
+    """The number of meters that the stored STL stage left unscored; any at all draw a warning."""
+    count = sum(store.saved_report("stl").get("meters_not_fitted", {}).values())
+    if count:
+        message = "%d meters got no STL fit, which needs %d readings, so their drifts go unnoticed"
+        if settings.stl.needed_readings > settings.stl.period + 1:
+            message += "; the steady fit (--stl-fit steady) needs only one cycle and a day"
+        log.warning(message, count, settings.stl.needed_readings)
+    return count
 
 
 def store_hybrid(store: StageStore, flagged: DataFrame) -> DataFrame:
@@ -61,18 +72,19 @@ def store_hybrid(store: StageStore, flagged: DataFrame) -> DataFrame:
 def run_hybrid(
     store: StageStore, settings: RunSettings, scored: DataFrame | None = None
 ) -> DataFrame:
-    """Store ``hybrid``: each day's two scores and whether it is a candidate.
+    """Store ``hybrid``: the input columns, each day's two scores, and whether it is a candidate.
 
-    The scores are joined from the stored ``rolling`` and ``stl`` tables, unless ``run_detectors``
-    has just returned them side by side as ``scored``.
+    The scores are joined from the stored ``rolling`` and ``stl`` tables, unless they are at hand
+    side by side as ``scored``, from ``score_readings``.
     """
-    rolling = store.read("rolling", hybrid.ROLLING_COLUMNS)
-    stl = store.read("stl", hybrid.STL_COLUMNS)
     if scored is None:
-        scored = hybrid.join_scores(rolling, stl)
-    threshold = hybrid.global_threshold(stl, settings.hybrid_quantile)
-    flagged = hybrid.flag_candidates(scored.select(hybrid.SCORE_COLUMNS), threshold)
-    return store_hybrid(store, flagged)
+        rolling = store.read("rolling", hybrid.ROLLING_COLUMNS)
+        scored = store.read("stl", hybrid.STL_COLUMNS)
+        days = hybrid.join_scores(rolling, scored)
+    else:
+        days = scored.drop("residual", "stl_predicted_anomaly", "stl_error")
+    threshold = hybrid.global_threshold(scored, settings.hybrid_quantile)
+    return store_hybrid(store, hybrid.flag_candidates(days, threshold))
 
 
 def run_incidents(store: StageStore, settings: RunSettings) -> DataFrame:
@@ -103,3 +115,10 @@ def run_labels(store: StageStore, readings: DataFrame) -> DataFrame:
     ).first()
     store.report("meter_labels", {"threshold": threshold, "labels": {"true": high, "false": low}})
     return labelled
+
+
+def stored_truth(store: StageStore) -> DataFrame:
+    """The days of a stored run with their truth labels, from ``hybrid`` or else from ``rolling``."""
+    needed = ["meter_id", "generated_anomaly"]
+    in_hybrid = store.has("hybrid") and set(needed) <= set(store.read("hybrid").columns)
+    return store.read("rolling" if store.has("rolling") and not in_hybrid else "hybrid", needed)

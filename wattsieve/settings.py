@@ -47,6 +47,11 @@ class RollingSettings:
     def __post_init__(self):
         _require(self.window >= 2, "window must be at least 2")
 
+    @property
+    def reach(self) -> int:
+        """How many earlier readings a score depends on."""
+        return self.window - self.include_current
+
 
 @dataclass(frozen=True)
 class StlSettings:

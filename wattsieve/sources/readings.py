@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import json
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wattsieve.functions.dates import utc_date
 from wattsieve.functions.parsing import finite, parse_date, parse_flag, parse_number
-from wattsieve.sources.files import replacing_writer
+from wattsieve.sources.files import is_file, read_text, replacing_writer, write_text
 from wattsieve.sources.scratch import materialize
 
 # Standard CSV: quotes are doubled, and white space belongs to the field.
@@ -20,7 +22,10 @@ CSV_OPTIONS = {
 }
 # How a CSV export spells numbers that aren't finite. A temperature keeps them; consumption doesn't.
 NOT_FINITE = ("NaN", "Infinity", "-Infinity")
+# The text of a CSV line that doesn't fit its header; null in all other rows.
 MISFIT = "_malformed_line"
+# An export notes in this file of its folder whether any field holds a line break.
+FORMAT_NOTE = "_format.json"
 
 
 def file_format(path: str) -> str:
@@ -33,7 +38,7 @@ def _with_file_header(rows: DataFrame) -> DataFrame:
 
 
 def _open_csv(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
-    """Every column of the header as text; a line that doesn't fit it has no usable consumption.
+    """Every column of the header as text; a line that doesn't fit it is kept in ``MISFIT``.
 
     Spark would otherwise drop surplus fields silently, and so take an unquoted "12,5" for 12.
     """
@@ -50,25 +55,31 @@ def _open_csv(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
     if "consumption_kwh" not in header_only.columns:
         return header_only
     lines = reader.csv(path, T.StructType(list(header_only.schema)).add(MISFIT, "string"))
-    complaint = F.concat(F.lit("malformed line: "), MISFIT)
-    kwh = F.coalesce(complaint, "consumption_kwh")
-    return lines.withColumn("consumption_kwh", kwh).drop(MISFIT)
+    kwh = F.when(F.col(MISFIT).isNull(), F.col("consumption_kwh"))
+    return lines.withColumn("consumption_kwh", kwh)
+
+
+def _was_written_multi_line(spark: SparkSession, path: str) -> bool:
+    note = None if is_file(spark, path) else read_text(spark, f"{path}/{FORMAT_NOTE}")
+    return json.loads(note or "{}").get("multi_line", False)
 
 
 def open_readings(spark: SparkSession, path: str, *, multi_line: bool = False) -> DataFrame:
     """A file or folder of readings as it is, so that the gate can judge its header and cells.
 
     CSV cells are all read as text, never inferred, and all files must share one header.
-    ``multi_line`` allows line breaks in quoted fields, at the price of one task per file.
+    ``multi_line`` allows line breaks in quoted fields, at the price of one task per file. An
+    export of ``write_readings`` that needs this says so itself.
     """
     if file_format(path) == "parquet":
         return _with_file_header(spark.read.parquet(str(path)))
+    multi_line = multi_line or _was_written_multi_line(spark, path)
     return _with_file_header(_open_csv(spark, str(path), multi_line))
 
 
-def open_for_many_passes(spark: SparkSession, path: str) -> DataFrame:
+def open_for_many_passes(spark: SparkSession, path: str, *, multi_line: bool = False) -> DataFrame:
     """``open_readings`` for the gate and the detectors: CSV is split into columns only once."""
-    raw = open_readings(spark, path)
+    raw = open_readings(spark, path, multi_line=multi_line)
     return materialize(raw) if file_format(path) == "csv" and raw.columns else raw
 
 
@@ -118,9 +129,14 @@ def typed_columns(raw: DataFrame, date_format: str | None = None) -> dict[str, C
     }
 
 
-def typed_readings(raw: DataFrame, date_format: str | None = None) -> DataFrame:
-    """Bring an opened file to the declared schema: absent columns are null, unknown ones go."""
-    return raw.select([cell.alias(name) for name, cell in typed_columns(raw, date_format).items()])
+def typed_readings(
+    raw: DataFrame, date_format: str | None = None, *, keep_unknown: bool = False
+) -> DataFrame:
+    """Bring an opened file to the declared schema: absent columns are null, unknown ones may go."""
+    declared = typed_columns(raw, date_format)
+    unknown = raw.drop("date", MISFIT, *declared).columns if keep_unknown else []
+    kept = ["`" + name.replace("`", "``") + "`" for name in unknown]
+    return raw.select(*[cell.alias(name) for name, cell in declared.items()], *kept)
 
 
 def read_readings(
@@ -150,17 +166,16 @@ def read_foreign_table(spark: SparkSession, path: str) -> DataFrame:
 
 def write_readings(readings: DataFrame, path: str) -> None:
     """Export readings as Parquet or as CSV with a header, replacing an earlier export."""
-    writer = replacing_writer(_with_file_header(readings), path).format(file_format(path))
-    if file_format(path) == "csv":
-        writer = writer.options(**CSV_OPTIONS, dateFormat="yyyy-MM-dd")
-    writer.save()
-
-
-def holds_line_breaks(rows: DataFrame) -> bool:
-    """Whether a CSV export of these rows must be read with ``multi_line``."""
-    texts = [name for name, kind in rows.dtypes if kind == "string"]
-    joined = F.concat_ws("", *texts)
-    return not rows.where(joined.contains("\n") | joined.contains("\r")).isEmpty()
+    rows = _with_file_header(readings)
+    if file_format(path) == "parquet":
+        replacing_writer(rows, path).format("parquet").save()
+        return
+    texts = F.concat_ws("", *[rows[at] for at, (_, kind) in enumerate(rows.dtypes) if kind == "string"])
+    seen, has_break = Observation(), texts.contains("\n") | texts.contains("\r")
+    writer = replacing_writer(rows.observe(seen, F.count_if(has_break).alias("breaks")), path)
+    writer.format("csv").options(**CSV_OPTIONS, dateFormat="yyyy-MM-dd").save()
+    note = json.dumps({"multi_line": bool(seen.get.get("breaks"))})
+    write_text(rows.sparkSession, f"{path}/{FORMAT_NOTE}", note)
 
 
 def describe_files(spark: SparkSession, path: str) -> str:

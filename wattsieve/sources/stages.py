@@ -54,9 +54,17 @@ class StageStore:
         require_columns(rows, required, f"the {name} table")
         return rows
 
+    def has(self, name: str) -> bool:
+        """Whether there is a finished table of that name."""
+        return bool(self._manifest(name))
+
+    def origin(self, name: str) -> str:
+        """What a finished table was made from; empty if that is unknown."""
+        return self._manifest(name).get("made_from", "")
+
     def is_current(self, name: str, made_from: str) -> bool:
         """Whether the table is finished and was made from the same input and parameters."""
-        return self._manifest(name).get("made_from") == made_from
+        return self.origin(name) == made_from
 
     def report(self, name: str, figures: dict) -> None:
         """Log a few figures and save them as ``reports/<name>.json``."""

@@ -38,6 +38,7 @@ SCHEMAS = {
     "field_inspections": """
         inspection_id bigint, meter_id string, inspected_on date, finding string,
         crew_notes string""",
+    "meter_locations": "location_id bigint, meter_id string, latitude double, longitude double",
 }
 
 
