@@ -3,11 +3,13 @@
 from datetime import date
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.awkward_tables import csv_files
+from tests.awkward_tables import csv_files, instant
 from tests.support import (
     READINGS,
+    arrow_table,
     assert_matches_sql,
     assert_same_rows,
     configured,
@@ -15,6 +17,7 @@ from tests.support import (
     frame,
     series,
     tuples,
+    write_tables,
 )
 from wattsieve import errors
 from wattsieve.functions import dates
@@ -24,10 +27,23 @@ from wattsieve.plans import history, history_sql, intake, intake_sql
 from wattsieve.sources.csv_files import parse_lines, read_csv_folder
 from wattsieve.sources.files import exists
 from wattsieve.sources.readings import read_readings, write_readings
-from wattsieve.sources.scratch import materialize, shared_folder, temporary_tables
+from wattsieve.sources.scratch import (
+    keep_only_result,
+    materialize,
+    release,
+    shared_folder,
+    temporary_tables,
+)
 from wattsieve.sources.stages import StageStore
-from wattsieve.sources.stored import BatchLog, MonthlyTable, StoredTable
-from wattsieve.sources.tables import READING_KEY, load_table
+from wattsieve.sources.stored import (
+    AppendLog,
+    BatchLog,
+    DailyLog,
+    DailyTable,
+    MonthlyTable,
+    StoredTable,
+)
+from wattsieve.sources.tables import READING_KEY, SCHEMAS, load_table
 
 
 def test_scratch_tables_lie_in_the_folder_that_the_session_names(spark):
@@ -46,6 +62,25 @@ def test_a_block_removes_its_own_scratch_tables_and_no_others(spark):
     assert tuples(before) == series("M", [1, 2])
 
 
+def test_only_scratch_tables_can_be_released(spark, tmp_path):
+    stage = StageStore(spark, tmp_path).write("kept", frame(spark, series("M", [1, 2])))
+    scratch = materialize(stage)
+    release(stage, scratch, scratch)
+    assert not any(exists(spark, file) for file in scratch.inputFiles())
+    assert tuples(stage) == series("M", [1, 2])
+
+
+def test_a_result_outlives_the_scratch_tables_that_it_was_made_from(spark):
+    steps = []
+
+    def build():
+        steps.append(materialize(frame(spark, series("M", [1, 2]))))
+        return steps[0].where("consumption_kwh = 1")
+
+    assert tuples(keep_only_result(spark, build)) == series("M", [1])
+    assert not any(exists(spark, file) for file in steps[0].inputFiles())
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(errors.NoSharedFolderError):
@@ -118,7 +153,7 @@ def test_an_upsert_rewrites_only_the_months_it_touches(spark, tmp_path):
     table.upsert(frame(spark, []), READING_KEY)
     assert tuples(table.read()) == series("M", [1, 9, 3, 4], [1, 40, 41, 70])
     assert set((tmp_path / "table" / "month=2024-01-01").iterdir()) == january
-    assert tuples(table.read_months([date(2024, 3, 1)])) == series("M", [4], [70])
+    assert tuples(table.read_parts([date(2024, 3, 1)])) == series("M", [4], [70])
 
 
 @pytest.mark.parametrize("kind", [StoredTable, MonthlyTable])
@@ -166,7 +201,24 @@ def test_a_replayed_batch_replaces_its_own_rows(spark, tmp_path):
     for batch_id, meter_id in [(0, "a"), (1, "b"), (1, "b")]:
         log.append(frame(spark, series(meter_id, [1])), batch_id)
     assert tuples(log.read(), "meter_id") == [("a",), ("b",)]
-    assert tuples(log.read(before=1), "meter_id") == [("a",)]
+
+
+def test_a_log_is_compacted_only_where_many_batches_have_added_files(spark, tmp_path):
+    daily = DailyLog(DailyTable(spark, tmp_path / "daily", READINGS), lambda rows: rows.distinct())
+    plain = AppendLog(StoredTable(spark, tmp_path / "plain", READINGS), lambda rows: rows.distinct())
+    batches = [series("a", [1, 2]), series("a", [1]), series("b", [3])]
+
+    def stored_rows(name):
+        return spark.read.parquet(str(tmp_path / name)).count()
+
+    with configured(spark, {"spark.wattsieve.maxAppends": 2}):
+        for batch, expected in zip(batches, [2, 3, 3]):
+            second_day = set(tmp_path.glob(f"daily/day={day(2)}/*"))
+            for log in (daily, plain):
+                log.append(frame(spark, batch))
+            assert stored_rows("daily") == stored_rows("plain") == expected
+    assert tuples(daily.read()) == tuples(plain.read()) == batches[0] + batches[2]
+    assert set(tmp_path.glob(f"daily/day={day(2)}/*")) == second_day
 
 
 def test_uploads_may_be_loaded_in_any_order_and_again(spark, awkward, tmp_path):
@@ -200,9 +252,45 @@ def test_merging_the_feed_again_changes_nothing_and_keeps_other_columns(spark, a
 
 
 def test_rescoring_leaves_the_table_that_a_full_rerun_would(spark, awkward, tmp_path):
-    assert history.incremental_rolling_rescore(spark, awkward, tmp_path).count() > 0
-    assert history.incremental_rolling_rescore(spark, awkward, tmp_path).count() == 0
+    upsert = MonthlyTable.upsert
+
+    def upsert_and_stop(*arguments):
+        upsert(*arguments)
+        raise InterruptedError
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(MonthlyTable, "upsert", upsert_and_stop)
+        history.incremental_rolling_rescore(spark, awkward, tmp_path)
+    for _ in range(2):
+        rescored = history.incremental_rolling_rescore(spark, awkward, tmp_path)
+        assert assert_matches_sql(rescored, history_sql.RESCORED_DAYS, awkward) > 0
     merged = history.upsert_feed_into_history(spark, awkward).drop("previous_kwh", "change_kind")
     rerun = rolling_zscore(merged)
     stored = spark.read.parquet(str(tmp_path / "rolling_by_month"))
     assert_same_rows(stored.select(rerun.columns), rerun)
+
+
+@pytest.mark.parametrize(
+    ("job", "sql", "copy"),
+    [
+        (history.upsert_feed_into_history, history_sql.MERGED_HISTORY, "history"),
+        (history.incremental_rolling_rescore, history_sql.RESCORED_DAYS, "rolling_by_month"),
+    ],
+    ids=["upsert", "rescore"],
+)
+def test_a_reused_folder_follows_a_changed_history_and_a_changed_feed(spark, tmp_path, job, sql, copy):
+    old = series("A", [10 + n % 3 for n in range(30)]) + series("gone", [1], [200])
+    new = series("A", [20 + n % 4 for n in range(30)]) + series("B", range(30))
+    first_feed = [(1, instant(70), "A", day(20), 50.0), (2, instant(70), "A", day(69), 7.0)]
+    other_feed = [(3, instant(71), "B", day(31), 8.0)]
+    for stored, messages in ((old, first_feed), (new, first_feed), (new, other_feed)):
+        data_dir = str(tmp_path / "data")
+        if messages is first_feed:
+            write_tables(tmp_path / "data", consumption_daily=stored, reading_feed=messages)
+        else:
+            feed = arrow_table(messages, SCHEMAS["reading_feed"])
+            pq.write_table(feed, f"{data_dir}/reading_feed.parquet")
+        assert assert_matches_sql(job(spark, data_dir, tmp_path / "out"), sql, data_dir) > 0
+        kept = spark.read.parquet(str(tmp_path / "out" / copy))
+        merged = f"SELECT meter_id, reading_date, consumption_kwh FROM ({history_sql.MERGED_HISTORY})"
+        assert_matches_sql(kept.select(*READING_KEY, "consumption_kwh"), merged, data_dir)

@@ -1,5 +1,6 @@
 """Batch boundaries, arrival order, stops and replays don't change what the streams store."""
 
+from contextlib import contextmanager
 from pathlib import Path
 
 import numpy as np
@@ -8,9 +9,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_tables import awkward_tables, instant
-from tests.support import arrow_table, assert_matches_sql, day, tuples
+from tests.support import arrow_table, assert_matches_sql, configured, day, tuples
 from wattsieve.sources.stages import StageStore
-from wattsieve.sources.stored import BatchLog, StoredTable
+from wattsieve.sources.stored import BatchLog, DailyTable, StoredTable
 from wattsieve.sources.tables import SCHEMAS, load_table
 from wattsieve.streaming import (
     drop_folder,
@@ -20,6 +21,7 @@ from wattsieve.streaming import (
     quality_sql,
     readings,
     readings_sql,
+    running,
 )
 from wattsieve.streaming.running import feed_stream
 
@@ -75,6 +77,13 @@ def stop_after(patch, owner, method):
     patch.setattr(owner, method, write_and_stop)
 
 
+@contextmanager
+def stop_at_the_end(_spark):
+    """Stands in for a batch's block of scratch tables, and fails it after all its writes."""
+    yield
+    raise InterruptedError
+
+
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
 @pytest.mark.parametrize("order", ["shuffled", "by arrival"])
 def test_after_every_delivery_the_table_is_that_of_the_feed_so_far(spark, tmp_path, job, order):
@@ -87,6 +96,11 @@ def test_after_every_delivery_the_table_is_that_of_the_feed_so_far(spark, tmp_pa
         if number == 1:
             with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
                 stop_after(patch, StoredTable, "replace")
+                stop_after(patch, StoredTable, "append")
+                feed.run(spark, job)
+        if number == 2 and order == "shuffled":
+            with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
+                patch.setattr(running, "temporary_tables", stop_at_the_end)
                 feed.run(spark, job)
         assert_matches_sql(feed.run(spark, job), STREAMS[job], feed.data_dir)
 
@@ -122,7 +136,7 @@ def test_several_followers_share_one_query_and_leave_no_scratch_tables(spark, aw
         (readings.stuck_table, readings_sql.STUCK_PERIODS),
         (readings.region_load_table, readings_sql.REGION_DAILY_LOAD),
     ):
-        assert assert_matches_sql(table(store).read().drop("broken_on"), sql, awkward) > 0
+        assert assert_matches_sql(table(store).read(), sql, awkward) > 0
 
 
 @pytest.mark.parametrize(
@@ -139,11 +153,93 @@ def test_a_batch_leaves_the_months_that_it_cannot_reach_untouched(spark, tmp_pat
     # January holds a stuck period, a silence and a spike.
     feed.send({**dict.fromkeys(range(1, 16), 10), 25: 50})
     feed.run(spark, job)
-    january = Path(feed.out) / table / "month=2024-01-01"
-    written = set(january.glob("*.parquet"))
+    january = f"{table}/*=2024-01-*/*.parquet"
+    written = set(Path(feed.out).glob(january))
     feed.send({**dict.fromkeys(range(70, 85), 11), 85: 60})
     assert assert_matches_sql(feed.run(spark, job), STREAMS[job], feed.data_dir) == 2
-    assert written and set(january.glob("*.parquet")) == written
+    assert written and set(Path(feed.out).glob(january)) == written
+
+
+@pytest.fixture
+def opened_days(monkeypatch):
+    """The days of each daily table that are opened; reading one whole fails."""
+    opened, read_parts = {}, DailyTable.read_parts
+
+    def note_and_read(table, days):
+        rows = read_parts(table, days)
+        folders = {Path(file).parent.name for file in rows.inputFiles()}
+        opened.setdefault(Path(table.path).name, set()).update(folders)
+        return rows
+
+    def watch():
+        monkeypatch.setattr(DailyTable, "read_parts", note_and_read)
+        monkeypatch.setattr(DailyTable, "read", None)
+        return opened
+
+    return watch
+
+
+def test_a_late_message_and_a_new_meter_neither_rewrite_nor_scan_a_stored_year(
+    spark, tmp_path, monkeypatch, opened_days
+):
+    feed = Feed(tmp_path)
+    store = StageStore(spark, feed.out)
+
+    def catch_up():
+        followers = [readings.follow_alerts(store), readings.follow_stuck_meters(store)]
+        messages = feed_stream(spark, feed.data_dir)
+        readings.start_ingest(messages, store, followers=followers).awaitTermination()
+        tables = ("ingest_readings", "rolling_alerts")
+        return {file for name in tables for file in Path(feed.out).glob(f"{name}/*/*.parquet")}
+
+    # A spike in April, and a drop in July, since when the meter has been stuck.
+    feed.send({n: 50 if n == 92 else 7 if n >= 200 else 10 + n % 2 for n in range(1, 366)})
+    before = catch_up()
+    sent = [("M", day(110), 60.0), ("M", day(366), 7.0), ("new", day(366), 1.0)]
+    feed.deliver([(9000 + n, instant(368), *reading) for n, reading in enumerate(sent)])
+    opened = opened_days()
+    after = catch_up()
+    monkeypatch.undo()
+
+    assert before < after
+    assert sorted(str(file.parent.relative_to(feed.out)) for file in after - before) == [
+        f"ingest_readings/day={day(110)}",
+        f"ingest_readings/day={day(366)}",
+        f"rolling_alerts/day={day(110)}",
+    ]
+    assert opened["ingest_readings"] == {f"day={day(n)}" for n in [*range(96, 125), *range(352, 367)]}
+    alerts, stuck = readings.alert_table(store).read(), readings.stuck_table(store).read()
+    assert tuples(alerts, "reading_date") == [(day(92),), (day(110),), (day(200),)]
+    assert tuples(stuck) == [("M", day(200), day(366), 167, 7.0)]
+
+
+def test_counting_a_batch_opens_only_its_own_days_of_the_log(spark, tmp_path, opened_days):
+    feed = Feed(tmp_path)
+    feed.send(dict.fromkeys(range(1, 20), 1))
+    feed.run(spark, quality.stream_validation_counts)
+    feed.send({5: -1})
+    opened, counts = opened_days(), feed.run(spark, quality.stream_validation_counts)
+    assert opened == {"checked_messages": {f"day={day(6)}"}}
+    assert_matches_sql(counts, quality_sql.DAILY_FAULT_COUNTS, feed.data_dir)
+
+
+def test_a_batch_without_a_flag_leaves_the_inspection_list_alone(spark, tmp_path):
+    feed, written = Feed(tmp_path), []
+    for readings_sent in ({1: 30}, {2: 10}):
+        feed.send(readings_sent)
+        assert feed.run(spark, incidents.stream_inspection_list).count() == 1
+        written.append(set(Path(feed.out).rglob("*.parquet")))
+    assert written[0] == written[1]
+
+
+def test_compaction_changes_no_result(spark, tmp_path):
+    feed = Feed(tmp_path)
+    with configured(spark, {"spark.wattsieve.maxAppends": 1}):
+        for readings_sent in (dict.fromkeys(range(1, 16), 5), {3: 6, 16: 5}, {3: 5, 17: 5}):
+            feed.send(readings_sent)
+            found = feed.run(spark, readings.stream_stuck_meters)
+    assert tuples(found) == [("M", day(1), day(17), 17, 5.0)]
+    assert spark.read.parquet(f"{feed.out}/stuck_readings").count() == 17
 
 
 def test_a_correction_withdraws_an_alert_and_an_old_window_still_raises_one(spark, tmp_path):

@@ -42,7 +42,12 @@ def with_run_numbers(rows: DataFrame, series: WindowSpec) -> DataFrame:
 
 def flat_runs(readings: DataFrame) -> DataFrame:
     """One row per stretch of a meter's readings with equal consumption; date gaps don't end it."""
-    runs = with_run_numbers(readings, in_date_order()).groupBy("meter_id", "run_no")
+    return summarise_runs(with_run_numbers(readings, in_date_order()))
+
+
+def summarise_runs(numbered: DataFrame) -> DataFrame:
+    """The dates, length and value of each meter's stretches of readings with one ``run_no``."""
+    runs = numbered.groupBy("meter_id", "run_no")
     return runs.agg(
         F.min("reading_date").alias("run_start"),
         F.max("reading_date").alias("run_end"),

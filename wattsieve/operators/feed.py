@@ -9,11 +9,8 @@ from pyspark.sql import functions as F
 
 from wattsieve.functions.dates import on_dates_of, utc_date
 from wattsieve.functions.parsing import finite
-from wattsieve.functions.runs import in_date_order
-from wattsieve.functions.skew import broadcast_if_small
 from wattsieve.operators.rolling import rolling_zscore
 from wattsieve.settings import RollingSettings
-from wattsieve.sources.scratch import materialize
 from wattsieve.sources.tables import READING_KEY
 
 ARRIVAL_ORDER = ("received_at", "message_id")
@@ -65,15 +62,6 @@ def counting_readings(feed: DataFrame) -> DataFrame:
     return newest_readings(usable_messages(feed))
 
 
-def classify_changes(history: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Incoming readings that are new or different, with ``previous_kwh`` and ``change_kind``."""
-    stored = history.select(*READING_KEY, F.col("consumption_kwh").alias("previous_kwh"))
-    compared = incoming.select(*READING_KEY, "consumption_kwh").join(stored, READING_KEY, "left")
-    kind = F.when(F.col("previous_kwh").isNull(), "inserted").otherwise("updated")
-    differs = ~F.col("consumption_kwh").eqNullSafe(F.col("previous_kwh"))
-    return compared.where(differs).withColumn("change_kind", kind)
-
-
 def apply_changes(history: DataFrame, incoming: DataFrame) -> DataFrame:
     """Let the incoming consumption win. Updates keep their other columns; inserts have none."""
     new = incoming.select(*READING_KEY, F.col("consumption_kwh").alias("new_kwh"))
@@ -90,43 +78,24 @@ def merge_changes(history: DataFrame, stored_changes: DataFrame) -> DataFrame:
 
 
 def mark_changes(merged: DataFrame, changes: DataFrame) -> DataFrame:
-    """Every merged reading with its ``previous_kwh`` and ``change_kind``, given stored changes."""
+    """Every merged reading with its ``previous_kwh`` and ``change_kind``.
+
+    The stored ``changes`` have the key and ``previous_kwh`` of the readings that are new or differ.
+    """
+    kind = F.when(F.col("previous_kwh").isNull(), "inserted").otherwise("updated")
     merged, touched = merged.select(*READING_KEY, "consumption_kwh"), on_dates_of(changes)
-    marked = merged.where(touched).join(changes.drop("consumption_kwh"), READING_KEY, "left")
+    marked = merged.where(touched).join(changes.withColumn("change_kind", kind), READING_KEY, "left")
     marked = marked.unionByName(merged.where(~touched), allowMissingColumns=True)
     is_unchanged = F.col("change_kind").isNull()
     previous = F.when(is_unchanged, F.col("consumption_kwh")).otherwise(F.col("previous_kwh"))
     return marked.withColumn("previous_kwh", previous).fillna("unchanged", ["change_kind"])
 
 
-def readings_around(readings: DataFrame, changes: DataFrame, lookback: int) -> DataFrame:
-    """The end of each changed meter's series, from ``lookback`` or more readings before any change.
-
-    Most meters are served by the recent dates alone. Only those with too little there, such as
-    sparse meters or those with a very late correction, have their older readings fetched.
-    """
-    first_change = F.min("reading_date").alias("first_change")
-    touched = materialize(changes.groupBy("meter_id").agg(first_change))
-    # Any cutoff gives the same scores; this one leaves few meters lacking.
-    early = F.percentile_approx("first_change", 0.01, 1000)
-    meters, cutoff = touched.agg(F.count("*"), F.unix_date(early) - 3 * lookback).first()
-    is_recent = F.col("reading_date") >= F.date_from_unix_date(F.lit(cutoff).cast("int"))
-
-    recent = readings.where(is_recent).join(broadcast_if_small(touched, meters), "meter_id")
-    before = recent.where(F.col("reading_date") < F.col("first_change")).groupBy("meter_id").count()
-    served = before.where(F.col("count") >= lookback)
-    lacking = materialize(touched.join(served, "meter_id", "anti"))
-    older = readings.where(~is_recent).join(broadcast_if_small(lacking), "meter_id", "semi")
-    return recent.drop("first_change").unionByName(older)
-
-
 def rescore_affected_days(
-    merged: DataFrame, changes: DataFrame, settings: RollingSettings = RollingSettings()
+    nearby: DataFrame, settings: RollingSettings = RollingSettings()
 ) -> DataFrame:
-    """New rolling scores for the changed readings and for those whose window holds one."""
-    reach = settings.window - settings.include_current
-    changed = changes.select(*READING_KEY, F.lit(True).alias("changed"))
-    nearby = readings_around(merged, changes, reach).join(changed, READING_KEY, "left")
-    affected = F.bool_or("changed").over(in_date_order().rowsBetween(-reach, 0))
-    scored = rolling_zscore(nearby, settings).withColumn("changed", affected)
-    return scored.where("changed").drop("changed")
+    """New rolling scores for the changed readings and for those whose window holds one.
+
+    ``nearby`` has the readings on the ``days_around_changes``, with the reach of the window.
+    """
+    return rolling_zscore(nearby, settings).where("follows_change").drop("follows_change", "place")

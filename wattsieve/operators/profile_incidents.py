@@ -63,14 +63,21 @@ def extend_incidents(incidents: DataFrame, new_days: DataFrame, gap_days: int =
     )
 
 
-def riskiest_meters(incidents: DataFrame, capacity: int = 30) -> DataFrame:
-    """The ``capacity`` meters that rank highest by strongest score and number of flagged days."""
-    features = named(
-        num_incidents=F.count("*"),
-        total_incident_days=F.sum("duration_days"),
-        max_score=F.max("max_score"),
-    )
-    meters = incidents.groupBy("meter_id").agg(*features)
+def meter_totals(incidents: DataFrame, sign: int = 1) -> DataFrame:
+    """What each incident adds to its meter's totals or, with a ``sign`` of -1, takes from them."""
+    counts = named(num_incidents=F.lit(sign), total_incident_days=sign * F.col("duration_days"))
+    return incidents.select("meter_id", *counts, "max_score")
+
+
+def add_totals(parts: DataFrame) -> DataFrame:
+    """Sum each meter's counts. Of its other columns, none of which ever falls, keep the largest."""
+    counts = ("num_incidents", "total_incident_days")
+    totals = {name: (F.sum if name in counts else F.max)(name) for name in parts.columns[1:]}
+    return parts.groupBy("meter_id").agg(*named(**totals))
+
+
+def riskiest_meters(meters: DataFrame, capacity: int = 30) -> DataFrame:
+    """The ``capacity`` meters whose totals rank highest by strongest score and flagged days."""
     ranked = with_percentile_ranks(meters, {"score_pct": "max_score"}, "meter_id")
     score = SCORE_WEIGHT * F.col("score_pct") + DURATION_WEIGHT * F.log1p("total_incident_days")
     return inspection_list(ranked.withColumn("risk_score", score), capacity, "risk_score")

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattsieve.functions.dates import on_dates_of
 from wattsieve.functions.frames import concurrently
-from wattsieve.operators import feed
+from wattsieve.functions.skew import broadcast_if_small
+from wattsieve.operators import calendars, feed
 from wattsieve.operators.quick_ranking import quick_ranking, rank_movements
 from wattsieve.operators.rolling import rolling_zscore
-from wattsieve.settings import RunSettings
-from wattsieve.sources.scratch import materialize
+from wattsieve.plans.origins import digest
+from wattsieve.settings import RollingSettings, RunSettings
+from wattsieve.sources.readings import describe_files
+from wattsieve.sources.scratch import materialize, temporary_tables
 from wattsieve.sources.stages import StageStore
-from wattsieve.sources.stored import MonthlyTable
-from wattsieve.sources.tables import READING_KEY, load_readings, load_table
+from wattsieve.sources.stored import MonthlyTable, StoredTable
+from wattsieve.sources.tables import READING_KEY, load_readings, load_table, table_path
 
 
 def take_in_feed(store: StageStore, messages: DataFrame) -> DataFrame:
@@ -28,12 +34,47 @@ def take_in_feed(store: StageStore, messages: DataFrame) -> DataFrame:
     return incoming
 
 
-def _working_copy(store: StageStore, name: str, first_content: DataFrame) -> MonthlyTable:
-    """The store's table of that name, which starts as ``first_content`` if it doesn't exist yet."""
-    table = MonthlyTable(store.spark, store.path(name), first_content.schema)
-    if not table.exists():
-        table.replace(first_content)
-    return table
+def _origins(spark: SparkSession, data_dir: str) -> list[str]:
+    """Digests of the files of the stored readings, and of those of the feed."""
+    paths = (table_path(data_dir, name) for name in ("consumption_daily", "reading_feed"))
+    return [digest(describe_files(spark, path)) for path in paths]
+
+
+def _start_if_outdated(table: StoredTable, first_content: DataFrame, origin: str) -> None:
+    if table.origin() != origin:
+        table.start_from(first_content, origin)
+
+
+def _revise_copy(
+    store: StageStore, table: MonthlyTable, name: str, cause: str, revise: Callable[[], DataFrame]
+) -> DataFrame:
+    """Make a table equal to its first content with the rows of ``revise``, which are returned.
+
+    Those rows carry their old state in ``before``, which is null for new ones, and are stored under
+    ``name`` before the table changes. So a repeated or stopped run finds them again, and a run with
+    another ``cause`` can first take them back.
+    """
+    origin = f"{table.origin()} {cause}"
+    if not store.is_current(name, origin):
+        if store.origin(name).startswith(table.origin()):
+            values = [f"before.{column}" for column in table.schema.names[len(READING_KEY) :]]
+            existed = F.col("before").isNotNull().alias("existed")
+            table.upsert(store.read(name).select(*READING_KEY, *values, existed), READING_KEY, "existed")
+        store.write(name, revise())
+        store.record_origin(name, origin)
+    table.upsert(store.read(name), READING_KEY)
+    return store.read(name)
+
+
+def _with_before(stored: DataFrame) -> DataFrame:
+    return stored.withColumn("before", F.struct(stored.drop(*READING_KEY).columns))
+
+
+def _changed_rows(table: MonthlyTable, incoming: DataFrame) -> DataFrame:
+    """The incoming readings that are new or different, with the table's other columns."""
+    stored = table.read_parts(table.parts_of(incoming)).where(on_dates_of(incoming))
+    compared = incoming.join(_with_before(stored).drop("consumption_kwh"), READING_KEY, "left")
+    return compared.where("not consumption_kwh <=> before.consumption_kwh")
 
 
 def upsert_feed_into_history(
@@ -42,30 +83,34 @@ def upsert_feed_into_history(
     """Merge the feed into a stored copy of the history, and show what became of each reading.
 
     The latest usable message of a meter and day wins, and unusable ones go to
-    ``quarantined_messages``. Only the months of ``history`` that the feed reaches are rewritten,
-    and a merge may be stopped or repeated safely. Returns one row per merged reading: "inserted",
-    "updated" or "unchanged".
+    ``quarantined_messages``. Only the months of ``history`` that the feed changes are rewritten,
+    and a merge may be stopped or repeated safely. The copy is made anew if the stored readings have
+    changed since. Returns one row per merged reading: "inserted", "updated" or "unchanged".
     """
     store, history = StageStore(spark, output_dir), load_table(spark, data_dir, "consumption_daily")
-    table, incoming = concurrently(
-        spark,
-        lambda: _working_copy(store, "history", history),
-        lambda: take_in_feed(store, load_table(spark, data_dir, "reading_feed")),
-    )
-    table.merge(incoming, feed.apply_changes)
-    changes = feed.classify_changes(history.where(on_dates_of(incoming)), incoming)
-    return feed.mark_changes(table.read(), store.write("history_changes", changes))
-
-
-def rescore_rolling_table(table: MonthlyTable, incoming: DataFrame) -> DataFrame:
-    """Bring stored incoming readings into a rolling table; return the days that were rescored."""
-    before = table.read()
-    changes = materialize(feed.classify_changes(before.where(on_dates_of(incoming)), incoming))
-    unscored = before.drop("anomaly_score").withColumnRenamed("predicted_anomaly", "previous_flag")
-    merged = feed.merge_changes(unscored, changes)
-    rescored = materialize(feed.rescore_affected_days(merged, changes))
-    table.upsert(rescored.drop("previous_flag"), READING_KEY)
-    return rescored
+    table = MonthlyTable(spark, store.path("history"), history.schema)
+    source, cause = _origins(spark, data_dir)
+    with temporary_tables(spark):
+        _, incoming = concurrently(
+            spark,
+            lambda: _start_if_outdated(table, history, source),
+            lambda: take_in_feed(store, load_table(spark, data_dir, "reading_feed")),
+        )
+        revised = _revise_copy(
+            store, table, "history_changes", cause, lambda: _changed_rows(table, incoming)
+        )
+    changes = revised.select(*READING_KEY, F.col("before.consumption_kwh").alias("previous_kwh"))
+    return feed.mark_changes(table.read(), changes)
+
+
+def _rescored_days(table: MonthlyTable, calendar: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The rows of a rolling table that incoming readings change, from the months around them."""
+    changes = materialize(_changed_rows(table, incoming).select(incoming.columns))
+    blocks = calendars.with_changes(calendar, changes)
+    days = materialize(calendars.days_around_changes(blocks, RollingSettings().reach))
+    stored = _with_before(table.read_parts(table.parts_of(days)))
+    stored = stored.join(broadcast_if_small(days), READING_KEY, "semi")
+    return feed.rescore_affected_days(feed.apply_changes(stored, changes).join(days, READING_KEY))
 
 
 def incremental_rolling_rescore(
@@ -74,17 +119,25 @@ def incremental_rolling_rescore(
     """Rescore only the days that the feed affects, and update the stored rolling table.
 
     A new or corrected reading affects itself and the meter's next 13. Afterwards
-    ``rolling_by_month`` holds the scores of a full rerun. Returns the rescored days, each with the
-    flag that it had before.
+    ``rolling_by_month`` holds the scores of a full rerun; it is made anew if the stored readings
+    have changed since. Stores and returns the ``rescored_days``, each with the flag that it has
+    without the feed, so a repeated run gives the same rows.
     """
     store, history = StageStore(spark, output_dir), load_table(spark, data_dir, "consumption_daily")
-    table, incoming = concurrently(
-        spark,
-        lambda: _working_copy(store, "rolling_by_month", rolling_zscore(history)),
-        lambda: take_in_feed(store, load_table(spark, data_dir, "reading_feed")),
-    )
-    rescored = rescore_rolling_table(table, incoming)
-    return rescored.select(*READING_KEY, "anomaly_score", "predicted_anomaly", "previous_flag")
+    scored, (source, cause) = rolling_zscore(history), _origins(spark, data_dir)
+    table = MonthlyTable(spark, store.path("rolling_by_month"), scored.schema)
+    calendar = StoredTable(spark, store.path("history_calendar"), calendars.CALENDAR)
+    with temporary_tables(spark):
+        *_, incoming = concurrently(
+            spark,
+            lambda: _start_if_outdated(table, scored, source),
+            lambda: _start_if_outdated(calendar, calendars.calendar_of(history), source),
+            lambda: take_in_feed(store, load_table(spark, data_dir, "reading_feed")),
+        )
+        rescore = partial(_rescored_days, table, calendar.read(), incoming)
+        rescored = _revise_copy(store, table, "rescored_days", cause, rescore)
+    previous = F.col("before.predicted_anomaly").alias("previous_flag")
+    return rescored.select(*READING_KEY, "anomaly_score", "predicted_anomaly", previous)
 
 
 def refresh_ranking_from_feed(

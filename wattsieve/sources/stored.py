@@ -1,7 +1,8 @@
 """Plain Parquet tables that are updated in place and survive a stop at any moment.
 
 Only a table's one writer may use these classes, as even a read finishes an interrupted update.
-Other programs read the table's folder as plain Parquet.
+Other programs read the table's folder as plain Parquet; in that of an ``AppendLog`` they also find
+the rows that later ones have superseded.
 """
 
 from __future__ import annotations
@@ -15,9 +16,9 @@ from pyspark.sql.types import StructType
 
 from wattsieve.functions.dates import on_dates_of
 from wattsieve.functions.frames import empty_frame
+from wattsieve.functions.skew import broadcast_if_small
 from wattsieve.sources import files
 
-MONTH = "month"
 SETTLED, PUBLISHING = "settled", "publishing"
 # Stands in for the end of something that still goes on, which files it after all real months.
 NOT_YET = date.max
@@ -39,6 +40,7 @@ class StoredTable:
         self._staging = f"{self.path}.staging"
         self._staged_rows = f"{self._staging}/rows"
         self._state = f"{self._staging}/state"
+        self._origin = f"{self._staging}/origin"
 
     def exists(self) -> bool:
         """Whether the table was ever written. Finishes a copy that a stop has interrupted."""
@@ -64,6 +66,24 @@ class StoredTable:
             self._write(rows, self.path)
             files.write_text(self.spark, self._state, SETTLED)
 
+    def origin(self) -> str | None:
+        """What the table's first content was made from, if ``start_from`` has finished."""
+        return files.read_text(self.spark, self._origin) or None
+
+    def start_from(self, rows: DataFrame, origin: str) -> None:
+        """Begin the table anew with ``rows``, which don't come from it, and note their origin."""
+        files.write_text(self.spark, self._origin, "")
+        self._write(self._arrange(rows.select(self.schema.names)), self.path)
+        files.write_text(self.spark, self._state, SETTLED)
+        files.write_text(self.spark, self._origin, origin)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` in new files. A stop may leave some of them stored."""
+        if self.exists():
+            self._add(self._arrange(rows.select(self.schema.names)))
+        else:
+            self.replace(rows)
+
     def _publish(self) -> None:
         # Nothing is staged if a stop cut short the state file of the very first write.
         if files.exists(self.spark, self._staged_rows):
@@ -79,17 +99,22 @@ class StoredTable:
     def _write(self, rows: DataFrame, path: str) -> None:
         files.replacing_writer(rows, path).format("parquet").save()
 
+    def _add(self, rows: DataFrame) -> None:
+        rows.write.parquet(self.path, "append")
+
     def _copy_in(self, staged: DataFrame) -> None:
         self._write(staged, self.path)
 
 
-class MonthlyTable(StoredTable):
-    """A stored table with one partition per month of ``date_column``.
+class DatedTable(StoredTable):
+    """A stored table with one partition per day or month, its ``unit``, of ``date_column``.
 
-    A write replaces only the months that it concerns, so an update costs as much as the months
-    it touches, however long the history is.
+    A write replaces only the partitions that it concerns, and a read of some partitions neither
+    opens nor lists the others. So their cost doesn't depend on how long the history is.
     """
 
+    unit: str
+
     def __init__(
         self,
         spark: SparkSession,
@@ -99,50 +124,54 @@ class MonthlyTable(StoredTable):
     ):
         super().__init__(spark, path, schema)
         self._date_column = date_column
-        self._month = F.trunc(date_column, "month")
-        self._staged_months = f"{self._staging}/months"
+        self._part = F.col(date_column) if self.unit == "day" else F.trunc(date_column, self.unit)
+        self._staged_parts = f"{self._staging}/{self.unit}s"
 
-    def read_months(self, months: Sequence[date]) -> DataFrame:
-        """The rows of some months, each named by any of its days; no other partition is opened."""
-        if not (months and self.exists()):
+    def folder_of(self, day: date) -> str:
+        """The folder of the partition that holds a day."""
+        return f"{self.path}/{self.unit}={self._part_of(day)}"
+
+    def read_parts(self, days: Sequence[date]) -> DataFrame:
+        """The rows of some partitions, each named by any of its days."""
+        wanted = {self._part_of(day) for day in days}.intersection(self.parts_from(date.min))
+        if not wanted:
             return empty_frame(self.spark, self.schema)
-        is_wanted = F.col(MONTH).isin([F.trunc(F.lit(str(month)), "month") for month in months])
-        return self._load(self.path).where(is_wanted).select(self.schema.names)
+        return self.spark.read.schema(self.schema).parquet(*map(self.folder_of, sorted(wanted)))
 
-    def months_of(self, rows: DataFrame) -> list[date]:
-        """The months in which some rows would be filed."""
-        return [month for (month,) in rows.select(self._month).distinct().collect()]
+    def parts_of(self, rows: DataFrame) -> list[date]:
+        """The partitions in which some rows would be filed."""
+        return [part for (part,) in rows.select(self._part).distinct().collect()]
 
-    def months_from(self, day: date) -> list[date]:
-        """The stored months from that of ``day`` on."""
-        stored = self._months_in(self.path) if self.exists() else []
-        return [month for month in stored if month >= day.replace(day=1)]
+    def parts_from(self, day: date) -> list[date]:
+        """The stored partitions from that of ``day`` on."""
+        stored = self._parts_in(self.path) if self.exists() else []
+        return [part for part in stored if part >= self._part_of(day)]
 
-    def replace(self, rows: DataFrame, months: Sequence[date] = ()) -> None:
-        """Replace the months that ``rows`` holds, and ``months`` even if that leaves them empty."""
+    def replace(self, rows: DataFrame, parts: Sequence[date] = ()) -> None:
+        """Replace the partitions that ``rows`` holds, and ``parts`` even if that empties them."""
         if self.exists():
-            files.write_text(self.spark, self._staged_months, " ".join(map(str, months)))
+            files.write_text(self.spark, self._staged_parts, " ".join(map(str, parts)))
         super().replace(rows)
 
-    def rewrite(self, months: Sequence[date], revise: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace some months by ``revise(their rows)``, which may also begin new months."""
-        self.replace(revise(self.read_months(months)), months)
+    def rewrite(self, parts: Sequence[date], revise: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace some partitions by ``revise(their rows)``, which may also begin new ones."""
+        self.replace(revise(self.read_parts(parts)), parts)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
         """Replace the dates that ``changes`` touches by ``combine(their rows, changes)``.
 
-        The other dates of the same months are copied without passing through ``combine``.
+        The other dates of the same partitions are copied without passing through ``combine``.
         ``changes`` is read more than once, so it should be a stored table.
         """
         if not self.exists():
             self.replace(combine(self.read(), changes))
             return
-        months, touched = self.months_of(changes), on_dates_of(changes, self._date_column)
-        stored = self.read_months(months)
-        combined = combine(stored.where(touched), changes)
-        self.replace(stored.where(~touched).unionByName(combined), months)
+        if parts := self.parts_of(changes):
+            stored, touched = self.read_parts(parts), on_dates_of(changes, self._date_column)
+            combined = combine(stored.where(touched), changes)
+            self.replace(stored.where(~touched).unionByName(combined), parts)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], keep: str | None = None) -> None:
         """Add ``rows`` in place of the stored rows that have the same key, which includes the date.
@@ -156,30 +185,94 @@ class MonthlyTable(StoredTable):
 
         self.merge(rows, combine)
 
-    def _months_in(self, path: str) -> list[date]:
+    def _part_of(self, day: date) -> date:
+        return day if self.unit == "day" else day.replace(day=1)
+
+    def _parts_in(self, path: str) -> list[date]:
         parts = (name.partition("=") for name in files.list_names(self.spark, path))
-        return [date.fromisoformat(value) for key, _, value in parts if key == MONTH]
+        return [date.fromisoformat(value) for key, _, value in parts if key == self.unit]
 
     def _load(self, path: str) -> DataFrame:
-        with_month = StructType(list(self.schema)).add(MONTH, "date")
-        return self.spark.read.schema(with_month).parquet(path)
+        with_part = StructType(list(self.schema)).add(self.unit, "date")
+        return self.spark.read.schema(with_part).parquet(path)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
-        # Rebalancing splits a large month over many tasks and gives a small one a single file.
-        return rows.withColumn(MONTH, self._month).hint("rebalance", MONTH)
+        # Rebalancing splits a large partition over many tasks and gives a small one a single file.
+        return rows.withColumn(self.unit, self._part).hint("rebalance", self.unit)
 
     def _write(self, rows: DataFrame, path: str) -> None:
-        files.replacing_writer(rows, path).format("parquet").partitionBy(MONTH).save()
+        files.replacing_writer(rows, path).format("parquet").partitionBy(self.unit).save()
+
+    def _add(self, rows: DataFrame) -> None:
+        rows.write.parquet(self.path, "append", self.unit)
 
     def _copy_in(self, staged: DataFrame) -> None:
         writer = staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(MONTH).parquet(self.path)
-        # A dynamic overwrite passes over the months that have lost all their rows.
-        replaced = map(date.fromisoformat, files.read_text(self.spark, self._staged_months).split())
-        for month in set(replaced) - set(self._months_in(self._staged_rows)):
-            partition = f"{self.path}/{MONTH}={month}"
-            if files.exists(self.spark, partition):
-                super()._write(empty_frame(self.spark, self.schema), partition)
+        writer.partitionBy(self.unit).parquet(self.path)
+        # A dynamic overwrite passes over the partitions that have lost all their rows.
+        replaced = map(date.fromisoformat, files.read_text(self.spark, self._staged_parts).split())
+        for part in set(replaced) - set(self._parts_in(self._staged_rows)):
+            if files.exists(self.spark, self.folder_of(part)):
+                super()._write(empty_frame(self.spark, self.schema), self.folder_of(part))
+
+
+class MonthlyTable(DatedTable):
+    """A dated table for results that are small or change seldom."""
+
+    unit = "month"
+
+
+class DailyTable(DatedTable):
+    """A dated table for rows that every batch of a stream changes."""
+
+    unit = "day"
+
+
+class AppendLog:
+    """A table to which batches only add rows, so that a write costs what it brings.
+
+    ``resolve`` reduces stored rows to those that count, and must give the same when rows are
+    repeated. That makes a replayed or half-written batch harmless. A folder that has taken more
+    than ``spark.wattsieve.maxAppends`` batches is rewritten in its resolved form.
+    """
+
+    def __init__(self, table: StoredTable, resolve: Callable[[DataFrame], DataFrame]):
+        self.table, self._resolve = table, resolve
+
+    def read(self) -> DataFrame:
+        """All rows that count."""
+        return self._resolve(self.table.read())
+
+    def append(self, rows: DataFrame) -> None:
+        """Store the rows of one batch."""
+        self.table.append(rows)
+        if self._is_fragmented(self.table.path):
+            self.table.replace(self.read())
+
+    def _is_fragmented(self, folder: str) -> bool:
+        # Files are named part-<task>-<write>, and the first eight digits tell the writes apart.
+        names = files.list_names(self.table.spark, folder)
+        writes = {name.split("-")[2] for name in names if name.startswith("part-")}
+        return len(writes) > int(self.table.spark.conf.get("spark.wattsieve.maxAppends", "32"))
+
+
+class DailyLog(AppendLog):
+    """An append log on a ``DailyTable``, whose days are read and compacted one by one."""
+
+    def read_days_of(self, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+        """What counts on the days of some stored rows; with a ``key``, only for their keys."""
+        stored = self.table.read_parts(self.table.parts_of(rows))
+        if key:
+            stored = stored.join(broadcast_if_small(rows.select(*key)), list(key), "semi")
+        return self._resolve(stored)
+
+    def append(self, rows: DataFrame) -> None:
+        """Store the rows of one batch, which are read twice."""
+        known = set(self.table.parts_from(date.min))
+        self.table.append(rows)
+        extended = known.intersection(self.table.parts_of(rows)) if known else ()
+        if fragmented := [day for day in extended if self._is_fragmented(self.table.folder_of(day))]:
+            self.table.rewrite(fragmented, self._resolve)
 
 
 class BatchLog:
@@ -193,12 +286,9 @@ class BatchLog:
         partition = f"{self.path}/batch_id={batch_id}"
         files.replacing_writer(rows.select(self.schema.names), partition).format("parquet").save()
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those before a given one."""
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
         if not files.exists(self.spark, self.path):
             return empty_frame(self.spark, self.schema)
         with_batch = StructType(list(self.schema)).add("batch_id", "long")
-        rows = self.spark.read.schema(with_batch).parquet(self.path)
-        if before is not None:
-            rows = rows.where(F.col("batch_id") < before)
-        return rows.select(self.schema.names)
+        return self.spark.read.schema(with_batch).parquet(self.path).select(self.schema.names)

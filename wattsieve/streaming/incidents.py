@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wattsieve.operators.profile_incidents import departing_days, extend_incidents, riskiest_meters
+from wattsieve.operators.profile_incidents import (
+    add_totals,
+    departing_days,
+    extend_incidents,
+    meter_totals,
+    riskiest_meters,
+)
 from wattsieve.sources.scratch import materialize
 from wattsieve.sources.stages import StageStore
 from wattsieve.sources.stored import MonthlyTable, StoredTable
@@ -16,6 +24,9 @@ from wattsieve.streaming.running import Trigger, feed_stream, start
 INCIDENTS = """
     meter_id string, start_date date, end_date date, duration_days bigint, max_score double,
     flagged_dates array<date>"""
+METER_TOTALS = """
+    meter_id string, num_incidents bigint, total_incident_days bigint, max_score double,
+    last_batch bigint"""
 INSPECTION_LIST = """
     inspection_rank bigint, meter_id string, num_incidents bigint, total_incident_days bigint,
     max_score double, score_pct double, risk_score double"""
@@ -31,13 +42,27 @@ def list_table(store: StageStore) -> StoredTable:
     return StoredTable(store.spark, store.path("live_inspection_list"), INSPECTION_LIST)
 
 
-def _add_days(incidents: MonthlyTable, days: DataFrame, gap_days: int) -> None:
-    """Bring flagged days into the table; months that end before they can reach stay untouched."""
+def _add_days(
+    incidents: MonthlyTable,
+    days: DataFrame,
+    gap_days: int,
+    announce: Callable[[DataFrame, DataFrame], None] | None = None,
+) -> None:
+    """Bring flagged days into the table; months that end before they can reach stay untouched.
+
+    Before the table changes, ``announce`` gets the old and the new incidents of the days' meters.
+    """
     days = materialize(days)
     reach = days.agg(F.date_sub(F.min("reading_date"), gap_days)).first()[0]
-    if reach is not None:
-        months = incidents.months_from(reach)
-        incidents.rewrite(months, lambda known: extend_incidents(known, days, gap_days))
+    if reach is None:
+        return
+    months = incidents.parts_from(reach)
+    known = incidents.read_parts(months)
+    before = known.join(days, "meter_id", "semi")
+    after = extend_incidents(before, days, gap_days)
+    if announce:
+        announce(before, after := materialize(after))
+    incidents.replace(known.join(days, "meter_id", "anti").unionByName(after), months)
 
 
 def start_incident_sessions(
@@ -68,15 +93,24 @@ def start_inspection_list(
     gap_days: int = 2,
     capacity: int = 30,
 ) -> StreamingQuery:
-    """Replace the stored list of the riskiest meters after every batch.
+    """Replace the stored list of the riskiest meters after every batch that flags a day.
 
-    The list keeps its own incident table, so it can run beside ``start_incident_sessions``.
+    It is ranked from one row of totals per meter, to which a batch adds only its own changes. The
+    list keeps its own incident table, so it can run beside ``start_incident_sessions``.
     """
     incidents, inspection_list = incident_table(store, "listed_incidents"), list_table(store)
-
-    def relist(batch: DataFrame, _batch_id: int) -> None:
-        _add_days(incidents, departing_days(batch, profiles, threshold), gap_days)
-        inspection_list.replace(riskiest_meters(incidents.read(), capacity))
+    totals = StoredTable(store.spark, store.path("listed_meter_totals"), METER_TOTALS)
+
+    def relist(batch: DataFrame, batch_id: int) -> None:
+        def add_changes(before: DataFrame, after: DataFrame) -> None:
+            changes = meter_totals(before, -1).union(meter_totals(after))
+            stored = totals.read()
+            # A replayed batch must not be added to the totals twice.
+            fresh = changes.join(stored.where(F.col("last_batch") == batch_id), "meter_id", "anti")
+            totals.replace(add_totals(stored.union(fresh.withColumn("last_batch", F.lit(batch_id)))))
+            inspection_list.replace(riskiest_meters(totals.read(), capacity))
+
+        _add_days(incidents, departing_days(batch, profiles, threshold), gap_days, add_changes)
 
     return start(messages, store, "live_inspection_list", relist, trigger)
 

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wattsieve.functions.dates import on_dates_of, utc_date
+from wattsieve.functions.dates import utc_date
 from wattsieve.functions.frames import named
 from wattsieve.operators import silences
 from wattsieve.operators.feed import is_late, message_faults
+from wattsieve.sources.scratch import materialize
 from wattsieve.sources.stages import StageStore
-from wattsieve.sources.stored import NOT_YET, BatchLog, MonthlyTable, StoredTable
+from wattsieve.sources.stored import NOT_YET, DailyLog, DailyTable, MonthlyTable, StoredTable
 from wattsieve.streaming.running import Trigger, feed_stream, start
 
 DAILY_COUNTS = """
@@ -41,8 +42,8 @@ def start_validation_counts(
 ) -> StreamingQuery:
     """Keep daily counts of messages and their faults; a message that comes twice counts once.
 
-    Copies of a message share its arrival time. So a batch is compared only with the logged
-    messages of its own days, and no ever-growing set of ids has to be held as streaming state.
+    Copies of a message share its arrival time. So the log is partitioned by that day, a batch opens
+    only its own days, and no ever-growing set of ids has to be held as streaming state.
     """
     counts, faults = count_table(store), message_faults()
     flags = {
@@ -53,15 +54,15 @@ def start_validation_counts(
         "late_messages": is_late(),
     }
     checked = messages.select("message_id", *named(received_day=utc_date("received_at"), **flags))
-    seen = BatchLog(store.spark, store.path("checked_messages"), checked.schema)
+    by_day = DailyTable(store.spark, store.path("checked_messages"), checked.schema, "received_day")
+    seen = DailyLog(by_day, lambda rows: rows.distinct())
 
-    def recount(batch: DataFrame, batch_id: int) -> None:
-        same_days = on_dates_of(batch, "received_day")
-        earlier = seen.read(before=batch_id).where(same_days)
-        seen.append(batch.distinct().join(earlier, "message_id", "anti"), batch_id)
+    def recount(batch: DataFrame, _batch_id: int) -> None:
+        arrived = materialize(batch.distinct())
+        seen.append(arrived)
         totals = named(messages=F.count("*"), **{name: F.count_if(name) for name in flags})
-        recounted = seen.read().where(same_days).groupBy("received_day").agg(*totals)
-        counts.replace(counts.read().where(~same_days).unionByName(recounted))
+        recounted = materialize(seen.read_days_of(arrived).groupBy("received_day").agg(*totals))
+        counts.replace(counts.read().join(recounted, "received_day", "anti").unionByName(recounted))
 
     return start(checked, store, "feed_quality", recount, trigger)
 
@@ -86,8 +87,8 @@ def start_silent_meters(
         # A message can't change a silence that was over before it arrived.
         earliest = batch.agg(utc_date(F.min("received_at"))).first()[0]
         if earliest is not None:
-            spells.rewrite(spells.months_from(earliest), extend)
-            silent.replace(silences.ongoing_silences(spells.read_months([NOT_YET]), hours))
+            spells.rewrite(spells.parts_from(earliest), extend)
+            silent.replace(silences.ongoing_silences(spells.read_parts([NOT_YET]), hours))
 
     return start(messages, store, "silences", report, trigger)
 

@@ -1,25 +1,33 @@
 """The current readings, and the tables that follow from them: alerts, stuck meters, regional load.
 
-A query first merges each batch into its stored readings. Its followers then recompute only what the
-batch's readings can have changed.
+A query first appends each batch's readings to the partitions of their days, and marks those days in
+the meters' calendars. Its followers then open only the days that the batch can have changed, and
+write only what differs. So a batch costs what it brings, however long the stream has run.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wattsieve.functions.dates import on_dates_of
 from wattsieve.functions.frames import concurrently, named
-from wattsieve.functions.runs import flat_runs
-from wattsieve.operators import feed
+from wattsieve.operators import calendars, feed
+from wattsieve.operators.stuck import revised_runs
 from wattsieve.settings import GateSettings, RollingSettings
 from wattsieve.sources.scratch import materialize
 from wattsieve.sources.stages import StageStore
-from wattsieve.sources.stored import NOT_YET, BatchLog, MonthlyTable
+from wattsieve.sources.stored import (
+    AppendLog,
+    BatchLog,
+    DailyLog,
+    DailyTable,
+    MonthlyTable,
+    StoredTable,
+)
 from wattsieve.sources.tables import READING_KEY, load_table
 from wattsieve.streaming.running import Trigger, feed_stream, start
 
@@ -27,30 +35,55 @@ READINGS = """
     meter_id string, reading_date date, consumption_kwh double, message_id bigint,
     received_at timestamp"""
 ALERTS = "meter_id string, reading_date date, consumption_kwh double, anomaly_score double"
-STUCK_PERIODS = """
-    meter_id string, run_start date, run_end date, run_length bigint, run_kwh double,
-    broken_on date"""
+STUCK_PERIODS = "meter_id string, run_start date, run_end date, run_length bigint, run_kwh double"
 REGION_LOAD = """
     region_id string, reading_date date, reporting_meters bigint, total_kwh double,
     coverage double"""
 
-# Brings a derived table up to date, given the current readings and those that a batch brought.
-Follower = Callable[[MonthlyTable, DataFrame], None]
 
+@dataclass(frozen=True)
+class Arrival:
+    """The ``readings`` that a batch brought, and the stream's tables, which hold them already."""
 
-def readings_table(store: StageStore, job: str = "ingest") -> MonthlyTable:
+    readings: DataFrame
+    current: DailyLog
+    calendar: AppendLog
+
+    def blocks(self) -> DataFrame:
+        """The calendars of the batch's meters, with its days marked."""
+        return calendars.with_changes(self.calendar.table.read(), self.readings)
+
+    def nearby(self, blocks: DataFrame, reach: int) -> DataFrame:
+        """The current readings that lie at most ``reach`` places from one of the batch."""
+        days = materialize(calendars.days_around_changes(blocks, reach))
+        values = self.current.read_days_of(days, READING_KEY)
+        return values.select(*READING_KEY, "consumption_kwh").join(days, READING_KEY)
+
+
+# Brings a derived table up to date after a batch.
+Follower = Callable[[Arrival], None]
+
+
+def readings_table(store: StageStore, job: str = "ingest") -> DailyLog:
     """The message that counts at present for each meter and day."""
-    return MonthlyTable(store.spark, store.path(f"{job}_readings"), READINGS)
+    table = DailyTable(store.spark, store.path(f"{job}_readings"), READINGS)
+    return DailyLog(table, feed.newest_readings)
 
 
-def alert_table(store: StageStore) -> MonthlyTable:
+def calendar_table(store: StageStore, job: str = "ingest") -> AppendLog:
+    """The days on which each meter has a reading."""
+    table = StoredTable(store.spark, store.path(f"{job}_calendar"), calendars.CALENDAR)
+    return AppendLog(table, calendars.merge_calendars)
+
+
+def alert_table(store: StageStore) -> DailyTable:
     """The readings whose rolling score is above the threshold at present."""
-    return MonthlyTable(store.spark, store.path("rolling_alerts"), ALERTS)
+    return DailyTable(store.spark, store.path("rolling_alerts"), ALERTS)
 
 
 def stuck_table(store: StageStore) -> MonthlyTable:
-    """The long runs of equal readings, filed under the month in which they were broken."""
-    return MonthlyTable(store.spark, store.path("stuck_periods"), STUCK_PERIODS, "broken_on")
+    """The long runs of equal readings, filed under the month of their latest reading."""
+    return MonthlyTable(store.spark, store.path("stuck_periods"), STUCK_PERIODS, "run_end")
 
 
 def region_load_table(store: StageStore) -> MonthlyTable:
@@ -62,43 +95,32 @@ def follow_alerts(store: StageStore, settings: RollingSettings = RollingSettings
     """Keep the rolling alerts; a late or corrected reading may add, change or withdraw one."""
     alerts = alert_table(store)
 
-    def revise(readings: MonthlyTable, arrived: DataFrame) -> None:
-        current = readings.read().select(*READING_KEY, "consumption_kwh")
-        rescored = materialize(feed.rescore_affected_days(current, arrived, settings))
-        alerts.upsert(rescored, READING_KEY, keep="predicted_anomaly")
+    def revise(arrival: Arrival) -> None:
+        nearby = arrival.nearby(arrival.blocks(), settings.reach)
+        rescored = materialize(feed.rescore_affected_days(nearby, settings))
+        changes = rescored.where("predicted_anomaly")
+        if alerts.exists():
+            standing = alerts.read_parts(alerts.parts_of(rescored))
+            withdrawn = rescored.where("not predicted_anomaly").join(standing, READING_KEY, "semi")
+            raised = changes.join(standing, standing.columns, "anti")
+            changes = materialize(raised.unionByName(withdrawn))
+        alerts.upsert(changes, READING_KEY, keep="predicted_anomaly")
 
     return revise
 
 
-def _long_runs(readings: DataFrame, min_run: int) -> DataFrame:
-    """The runs of ``min_run`` or more equal readings, with the date of the reading after each."""
-    next_start = F.lead("run_start").over(Window.partitionBy("meter_id").orderBy("run_start"))
-    runs = flat_runs(readings).withColumn("broken_on", F.coalesce(next_start, F.lit(NOT_YET)))
-    return runs.where(F.col("run_length") >= min_run)
-
-
 def follow_stuck_meters(store: StageStore, min_run: int = GateSettings().flatline_run) -> Follower:
     """Keep the runs of ``min_run`` or more equal readings; late ones may join or split them."""
     periods = stuck_table(store)
 
-    def revise(readings: MonthlyTable, arrived: DataFrame) -> None:
-        first_changes = arrived.groupBy("meter_id").agg(F.min("reading_date").alias("reading_date"))
-
-        def within_reach(runs: DataFrame) -> DataFrame:
-            """A run that was broken before its meter's first change can't have changed."""
-            compared = runs.join(first_changes, "meter_id")
-            return compared.where("broken_on >= reading_date").drop("reading_date")
-
-        earliest = arrived.agg(F.min("reading_date")).first()[0]
-        if earliest is None:
-            return
-        months = periods.months_from(earliest)
-        stored = periods.read_months(months)
-        outdated = within_reach(stored).select("meter_id", "run_start")
-        # Looking back past the starts of these runs as well means that none is seen in part.
-        nearby = feed.readings_around(readings.read(), first_changes.union(outdated), min_run)
-        kept = stored.join(outdated, outdated.columns, "anti")
-        periods.replace(kept.unionByName(within_reach(_long_runs(nearby, min_run))), months)
+    def revise(arrival: Arrival) -> None:
+        blocks = materialize(arrival.blocks())
+        nearby = materialize(arrival.nearby(blocks, min_run))
+        earliest = nearby.agg(F.min("reading_date")).first()[0]
+        if earliest is not None:
+            known = periods.read_parts(periods.parts_from(earliest))
+            changes = materialize(revised_runs(known, nearby, blocks, min_run))
+            periods.upsert(changes, ["meter_id", "run_end"], keep="hold")
 
     return revise
 
@@ -109,10 +131,9 @@ def follow_region_load(store: StageStore, profiles: DataFrame) -> Follower:
     regions = profiles.select("meter_id", "region_id")
     registered = regions.groupBy("region_id").agg(F.count("*").alias("registered"))
 
-    def revise(readings: MonthlyTable, arrived: DataFrame) -> None:
+    def revise(arrival: Arrival) -> None:
         days = (
-            readings.read_months(readings.months_of(arrived))
-            .where(on_dates_of(arrived))
+            arrival.current.read_days_of(arrival.readings)
             .join(regions, "meter_id")
             .groupBy("region_id", "reading_date")
             .agg(*named(reporting_meters=F.count("*"), total_kwh=F.sum("consumption_kwh")))
@@ -137,7 +158,7 @@ def start_ingest(
     Any number of followers can share one query and its readings. Queries with different ``job``
     names keep their own readings and progress, so they start and stop independently.
     """
-    table = readings_table(store, job)
+    current, calendar = readings_table(store, job), calendar_table(store, job)
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         rejected = feed.unusable_messages(batch)
@@ -147,9 +168,13 @@ def start_ingest(
             lambda: materialize(feed.counting_readings(batch)),
             lambda: quarantine.append(rejected, batch_id),
         )
-        table.merge(arrived, lambda stored, new: feed.newest_readings(stored.unionByName(new)))
+        concurrently(
+            store.spark,
+            lambda: current.append(arrived),
+            lambda: calendar.append(calendars.calendar_of(arrived)),
+        )
         for revise in followers:
-            revise(table, arrived)
+            revise(Arrival(arrived, current, calendar))
 
     return start(messages, store, job, absorb, trigger)
 
@@ -196,7 +221,7 @@ def stream_stuck_meters(
     """
     store = StageStore(spark, output_dir)
     _catch_up(store, data_dir, "stuck", follow_stuck_meters(store))
-    return stuck_table(store).read().drop("broken_on")
+    return stuck_table(store).read()
 
 
 def stream_region_daily_load(
