@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import with_clashing_columns
 from tests.support import frame, tuples
 from wattsieve.llm.chat_layouts import LAYOUTS, TURNS, Layout, Said, canonical_turns, gather_turns
-from wattsieve.llm.chat_template import ChatTemplate, conversation_digests, format_chats, trained_text
+from wattsieve.llm.chat_template import (
+    ChatTemplate,
+    conversation_digests,
+    format_chats,
+    trained_text,
+)
 from wattsieve.llm.tables import SCHEMAS
 
 ASKED, ANSWERED = ("user", "Q"), ("assistant", "A")
@@ -30,17 +35,26 @@ def test_the_fingerprint_selects_the_layout(spark):
     cases = [
         ({"messages": MESSAGES}, "messages", [ASKED, ANSWERED]),
         ({"meta": {"prompt": [1]}, "messages": MESSAGES}, "messages", [ASKED, ANSWERED]),
-        ({"system": "S", "prompt": "Q", "messages": MESSAGES}, "messages", [("system", "S"), ASKED, ANSWERED]),
+        (
+            {"system": "S", "prompt": "Q", "messages": MESSAGES},
+            "messages",
+            [("system", "S"), ASKED, ANSWERED],
+        ),
         ({"messages": [{"role": None, "content": None}]}, "messages", [("", "")]),
         ({"messages": [{"role": "user", "content": parts}]}, "content_parts", [("user", "Q!")]),
         ({"conversations": spoken}, "from_value", [ASKED, ANSWERED, ("tool", "")]),
         ({"prompt": "Q", "completion": 42}, "prompt_completion", [ASKED, ("assistant", "42")]),
         ({"prompt": "Q", "response": "A", "system": None}, "prompt_response", [ASKED, ANSWERED]),
         ({"instruction": "Q", "input": "", "output": "A"}, "instruction", [ASKED, ANSWERED]),
-        ({"instruction": "Q", "input": "x", "output": "A"}, "instruction", [("user", "Q\n\nx"), ANSWERED]),
+        (
+            {"instruction": "Q", "input": "x", "output": "A"},
+            "instruction",
+            [("user", "Q\n\nx"), ANSWERED],
+        ),
         ({"question": "Q", "answer": "A"}, "question_answer", [ASKED, ANSWERED]),
-        *[(odd, None, None) for odd in ({"prompt": "Q"}, {"messages": []}, {}, "[1]", "{", "", None)],
     ]
+    unknown = [{"prompt": "Q"}, {"messages": []}, {}, "[1]", "{", "", None]
+    cases += [(record, None, None) for record in unknown]
     found = converted(spark, [case[0] for case in cases])
     assert [(row.layout, row.turns) for row in found] == [case[1:] for case in cases]
     assert found[0].fingerprint == found[1].fingerprint != found[2].fingerprint
@@ -50,7 +64,9 @@ def test_the_fingerprint_selects_the_layout(spark):
 
 
 def test_a_new_layout_is_only_a_declaration(spark):
-    nested = Layout("nested", (Said("user", ("ask.text",)), Said("assistant", ("best.reply.text",))))
+    nested = Layout(
+        "nested", (Said("user", ("ask.text",)), Said("assistant", ("best.reply.text",)))
+    )
     record = {"ask": {"text": "Q"}, "best": {"reply": {"text": "A"}}}
     assert converted(spark, [record], [*LAYOUTS, nested])[0].turns == [ASKED, ANSWERED]
     with pytest.raises(ValueError, match="both fit"):
@@ -58,18 +74,26 @@ def test_a_new_layout_is_only_a_declaration(spark):
 
 
 def test_the_mask_covers_the_escaped_assistant_texts(spark):
-    chats = [(1, [("user", "😀</turn>"), ("assistant", "\\###"), ("assistant", None)]), (2, []), (3, None)]
+    chats = [
+        (1, [("user", "😀</turn>"), ("assistant", "\\###"), ("assistant", None)]), (2, []), (3, None)
+    ]
     found = format_chats(frame(spark, chats, f"n int, turns {TURNS}"))
-    written = "### user: 😀<\\/turn></turn>\n### assistant: \\\\#\\##</turn>\n### assistant: </turn>\n"
+    lines = ["### user: 😀<\\/turn>", "### assistant: \\\\#\\##", "### assistant: "]
+    written = "".join(f"{line}</turn>\n" for line in lines)
     assert tuples(found, "n", "formatted", "loss_spans") == [
         (1, written, [(42, 48), (71, 71)]), (2, "", []), (3, None, None)
     ]
 
 
-@pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("<|a|>", "|\n", "<|z|>", ("user",))])
+@pytest.mark.parametrize(
+    "template", [ChatTemplate(), ChatTemplate("<|a|>", "|\n", "<|z|>", ("user",))]
+)
 def test_no_text_or_role_can_forge_a_turn(spark, template):
-    random, markers = np.random.default_rng(0), [template.opening, template.separator, template.closing]
-    pieces = [*markers, *[each[:-1] for each in markers], *"\\\n\r#<|$😀 :", "\\E", "$1", "assistant"]
+    random = np.random.default_rng(0)
+    markers = [template.opening, template.separator, template.closing]
+    pieces = [
+        *markers, *[each[:-1] for each in markers], *"\\\n\r#<|$😀 :", "\\E", "$1", "assistant"
+    ]
 
     def hostile():
         return "".join(random.choice(pieces, random.integers(8)))
@@ -81,7 +105,9 @@ def test_no_text_or_role_can_forge_a_turn(spark, template):
     chats.append([("assistant", "".join(pieces) * 20_000)])
     rows = format_chats(frame(spark, list(enumerate(chats)), f"n int, turns {TURNS}"), template)
     text = F.col("formatted")
-    found = tuples(rows.select("n", text, template.read(text), trained_text(text, F.col("loss_spans"))))
+    found = tuples(
+        rows.select("n", text, template.read(text), trained_text(text, F.col("loss_spans")))
+    )
     for turns, (_, formatted, read_back, trained) in zip(chats, found, strict=True):
         assert read_back == turns and formatted.count(template.closing) == len(turns)
         assert trained == "".join(said for role, said in turns if role in template.trained_roles)
@@ -95,8 +121,12 @@ def test_a_template_that_could_be_misread_is_refused(markers):
 
 def test_a_long_conversation_is_formatted_in_segments_without_python(spark, capsys):
     rows = [(7, n, "assistant" if n % 2 else "user", f"t{n}") for n in range(-5, 30)]
-    rows += [(7, 30, None, None), (7, 30, "user", "a"), (7, 30, "user", "a"), (7, None, "assistant", "z")]
-    segments = gather_turns(with_clashing_columns(frame(spark, rows[::-1], SCHEMAS["conversations"])), 4)
+    rows += [
+        (7, 30, None, None), (7, 30, "user", "a"), (7, 30, "user", "a"), (7, None, "assistant", "z")
+    ]
+    segments = gather_turns(
+        with_clashing_columns(frame(spark, rows[::-1], SCHEMAS["conversations"])), 4
+    )
     assert max(len(row.turns) for row in segments.collect()) < 8
     digests = conversation_digests(format_chats(segments))
     said = "".join(f"{role or ''}\n{text or ''}\n" for *_, role, text in rows)

@@ -18,7 +18,9 @@ from wattsieve.llm.tables import SCHEMAS
 from wattsieve.llm.text import Texts
 
 QUESTION = " ".join(f"q{number}" for number in range(15))
-ITEMS = [(10, QUESTION), (9, QUESTION), (9, QUESTION), (3, "Red  fox"), (None, "unnamed"), (4, None)]
+ITEMS = [
+    (10, QUESTION), (9, QUESTION), (9, QUESTION), (3, "Red  fox"), (None, "unnamed"), (4, None)
+]
 TEXTS = [
     f"é😀 {QUESTION.upper().replace(' ', ', ')}! end",
     " ".join(QUESTION.split()[:12]),
@@ -61,7 +63,8 @@ def test_windows_stay_within_a_text_and_five_percent_condemn_it(spark, benchmark
 def test_documents_or_only_their_spans_can_be_removed(spark, benchmark):
     docs = with_clashing_columns(documents(spark, TEXTS))
     docs = docs.union(docs)
-    assert tuples(drop_contaminated(docs, benchmark)) == tuples(docs.where("doc_id in (1, 2, 4, 5)"))
+    kept = drop_contaminated(docs, benchmark)
+    assert tuples(kept) == tuples(docs.where("doc_id in (1, 2, 4, 5)"))
     cut = cut_contaminated_spans(docs, benchmark)
     assert cut.columns == docs.columns
     expected = ["é😀 ! end", *TEXTS[1:3], TEXTS[3][:-7], TEXTS[4][7:], None, ""]
@@ -73,7 +76,9 @@ def test_an_empty_benchmark_flags_nothing(spark, benchmark):
 
 
 def test_a_hash_collision_is_no_hit(monkeypatch):
-    monkeypatch.setattr(decontamination, "_hashes", lambda codes, _: np.zeros(len(codes), np.uint64))
+    monkeypatch.setattr(
+        decontamination, "_hashes", lambda codes, _: np.zeros(len(codes), np.uint64)
+    )
     index = BenchmarkIndex(pa.table({"item": ["x", "y"], "text": ["a b c", "c b"]}), 2)
     found = index.scan(Texts(pa.array(["b a c a", "a c b"])))
     assert found["item_ids"].to_pylist() == [[], ["y"]]

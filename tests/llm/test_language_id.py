@@ -49,7 +49,9 @@ def test_probabilities_are_those_of_the_recursive_definition(order):
     test = character_ngrams(Texts(pa.array([prose(2, 10) + " xyz"])), order)
     (found,) = probabilities([fit_levels(train.distinct, np.bincount(train.codes))], test.distinct)
     counts = Counter(spelled(train.distinct[train.codes]))
-    np.testing.assert_allclose(found, [plain_probability(counts, n) for n in spelled(test.distinct)])
+    np.testing.assert_allclose(
+        found, [plain_probability(counts, n) for n in spelled(test.distinct)]
+    )
 
 
 def test_calibration_recovers_a_temperature_and_bounds_a_tail():
@@ -82,7 +84,9 @@ def test_an_unknown_script_is_rejected_and_known_languages_stay(spark):
     docs = with_clashing_columns(documents(spark, texts))
     found = tuples(identify_languages(docs, identifier), "doc_id", "lang_pred", "rejected")
     assert found.pop(2)[1:] in {("aa", True), ("bb", True)}
-    assert found == [(0, "aa", False), (1, "bb", False), (3, "und", True), (4, "und", True), (5, "aa", False)]
+    assert found == [
+        (0, "aa", False), (1, "bb", False), (3, "und", True), (4, "und", True), (5, "aa", False)
+    ]
     kept = language_id.drop_unidentified(docs, identifier)
     assert tuples(kept) == tuples(docs.where("doc_id in (0, 1, 5)"))
 
@@ -92,7 +96,9 @@ def test_a_bounded_sample_keeps_rare_languages_and_ties_go_to_the_first(spark):
     settings = LanguageSettings(max_documents=8, max_ngrams=600)
     identifier = fit_language_identifier(frame(spark, rows, LABELLED), settings)
     assert sum(len(levels[-1].ngrams) for levels in identifier.models.value) == 600
-    identifier = fit_language_identifier(frame(spark, rows, LABELLED), LanguageSettings(max_documents=8))
+    identifier = fit_language_identifier(
+        frame(spark, rows, LABELLED), LanguageSettings(max_documents=8)
+    )
     found = identify_languages(documents(spark, [prose(1, 80, "bb")]), identifier)
     assert tuples(found, "lang_pred", "score") == [("x", pytest.approx(0.5, abs=0.15))]
 

@@ -13,7 +13,9 @@ DOCS = "doc_id long, source string, text string"
 
 def sources(spark, **sizes):
     listed = [(name, size) for name, own in sizes.items() for size in own]
-    rows = [(n, None if name == "null" else name, "w " * size) for n, (name, size) in enumerate(listed)]
+    rows = [
+        (n, None if name == "null" else name, "w " * size) for n, (name, size) in enumerate(listed)
+    ]
     return frame(spark, rows, DOCS)
 
 
@@ -33,7 +35,9 @@ def test_the_excess_of_small_sources_is_shared_again(spark):
 def test_every_stretch_of_the_mix_has_the_target_shares_in_any_partitioning(spark):
     random, weights = np.random.default_rng(0), {"hot": 1, "mid": 2, "low": 1}
     counts = {"hot": 600, "mid": 150, "low": 100, "unwanted": 20}
-    docs = sources(spark, **{name: random.integers(1, 20, n).tolist() for name, n in counts.items()})
+    docs = sources(
+        spark, **{name: random.integers(1, 20, n).tolist() for name, n in counts.items()}
+    )
     settings = MixSettings(budget_words=6000)
     with as_on_a_large_cluster(spark):
         mixed = plan_mix(docs.repartition(5), listed_weights(weights), settings).mix(docs)
@@ -49,7 +53,14 @@ def test_every_stretch_of_the_mix_has_the_target_shares_in_any_partitioning(spar
 
 
 def test_odd_rows_and_a_budget_beyond_all_supply(spark):
-    rows = [(1, "s", "a b"), (1, "s", "a b"), (1, "s", "c"), (None, None, "d"), (2, "t", None), (3, "s", " ")]
+    rows = [
+        (1, "s", "a b"),
+        (1, "s", "a b"),
+        (1, "s", "c"),
+        (None, None, "d"),
+        (2, "t", None),
+        (3, "s", " "),
+    ]
     docs = with_clashing_columns(frame(spark, rows, DOCS))
     plan = plan_mix(docs, listed_weights({}, others=1), MixSettings(budget_words=99, max_epochs=2))
     assert tuples(plan.usage()) == [

@@ -47,17 +47,23 @@ def test_signatures_agree_about_as_much_as_the_sets(spark):
     signatures = np.array([row[1] for row in tuples(sketches, "doc_id", "signature")])
     first, *others = map(shingles, texts)
     similarities = [len(first & other) / len(first | other) for other in others]
-    np.testing.assert_allclose((signatures[1:] == signatures[0]).mean(axis=1), similarities, atol=0.09)
+    np.testing.assert_allclose(
+        (signatures[1:] == signatures[0]).mean(axis=1), similarities, atol=0.09
+    )
 
 
 def test_crowds_around_the_threshold_and_long_chains_lose_no_link(spark):
     random, base = np.random.default_rng(3), prose(1, 150)
     # Edits from a small stock leave many copies linked to each other but to no bucket's centre.
-    texts = [edited(base, random.choice(range(5, 150, 7), 4, replace=False), "x") for _ in range(150)]
+    texts = [
+        edited(base, random.choice(range(5, 150, 7), 4, replace=False), "x") for _ in range(150)
+    ]
     story = prose(2, 600).split()
     texts += [" ".join(story[start : start + 100]) for start in range(0, 400, 9)]
     # The first two share exactly 80 of 100 shingles, and the last two 79.
-    texts += [" ".join(prose(seed, 104).split()[:n]) for seed, n in ((3, 104), (3, 84), (4, 104), (4, 83))]
+    texts += [
+        " ".join(prose(seed, 104).split()[:n]) for seed, n in ((3, 104), (3, 84), (4, 104), (4, 83))
+    ]
     texts += [prose(5)] * 100 + ["two words", "TWO\twords", "two words more", "", "", None]
     texts = dict(zip(random.permutation(len(texts)).tolist(), texts))
     settings = MinHashSettings(docs_per_block=16, shingles_per_block=1500)
@@ -93,4 +99,4 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 def test_unusable_settings_are_refused():
     with pytest.raises(ValueError):
         MinHashSettings(threshold=0)
-    assert (MinHashSettings(threshold=1).bands(), MinHashSettings(threshold=0.85).bands()) == (1, 30)
+    assert [MinHashSettings(threshold).bands() for threshold in (1, 0.85)] == [1, 30]

@@ -32,7 +32,9 @@ def test_each_stage_acts_on_its_own_cases_and_on_nothing_else(spark, tmp_path):
         "decontamination": {76: f"{prose(76)} {prose(99, 20).upper()}"},
         "secret_scan": {},
     }
-    rows = [(n, t, "bb" if n % 2 else "aa", f"s{n % 3}", len(t)) for n, t in texts.items() if n < 60]
+    rows = [
+        (n, t, "bb" if n % 2 else "aa", f"s{n % 3}", len(t)) for n, t in texts.items() if n < 60
+    ]
     rows += [(n, texts[n], None, None, -1) for n in (60, 61, 62)] + rows[:1]
     rows += [row for cases in dropped.values() for row in cases.items()]
     docs = with_clashing_columns(frame(spark, rows, SCHEMAS["documents"]))

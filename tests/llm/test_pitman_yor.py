@@ -51,7 +51,9 @@ def test_crowded_dishes_have_nearly_the_exact_mean_and_spread(discount, opening)
     mean = chances @ tables
     found = draws(600, opening, discount, 2000)
     assert found.mean() == pytest.approx(mean, rel=0.06)
-    assert found.std() == pytest.approx(math.sqrt(chances @ (tables - mean) ** 2), rel=0.15, abs=0.05)
+    assert found.std() == pytest.approx(
+        math.sqrt(chances @ (tables - mean) ** 2), rel=0.15, abs=0.05
+    )
 
 
 def test_chunks_hold_whole_texts_and_count_every_pair(monkeypatch):
@@ -110,7 +112,9 @@ def test_scores_agree_with_a_sampler_that_moves_one_customer_at_a_time(spark):
     pairs = [pair for text in train for pair in pairs_of(text)]
     base = 1 / (len({word for _, word in pairs}) + 1)
     parent = PlainRestaurant(settings.parent_discount, settings.parent_strength, base, random)
-    contexts = defaultdict(lambda: PlainRestaurant(settings.discount, settings.strength, parent, random))
+    contexts = defaultdict(
+        lambda: PlainRestaurant(settings.discount, settings.strength, parent, random)
+    )
     predictions = []
     for sweep in range(25):
         for context, word in pairs:
@@ -136,7 +140,9 @@ def test_where_the_seating_is_forced_the_scores_can_be_worked_by_hand(spark):
     seen, unseen = 0.1 + 0.9 * known, 0.9 * known
     cases = [(1, "A b", seen**3), (2, "b a", unseen**3), (3, "new", 0.9 * unknown * known)]
     cases += [(4, "", unseen), (4, "", unseen), (None, None, unseen)]
-    docs = with_clashing_columns(frame(spark, [case[:2] for case in cases], "doc_id long, text string"))
+    docs = with_clashing_columns(
+        frame(spark, [case[:2] for case in cases], "doc_id long, text string")
+    )
     found = tuples(score_perplexity(docs, model), "doc_id", "log10_probability")
     assert found == [(n, pytest.approx(math.log10(p))) for n, _, p in [cases[-1], *cases[:-1]]]
 
@@ -144,7 +150,9 @@ def test_where_the_seating_is_forced_the_scores_can_be_worked_by_hand(spark):
 def test_the_sharding_changes_no_score(spark):
     docs = documents(spark, [chain_text(n) for n in range(30)] + ["hot pair " * 2000])
     scores = [
-        score_perplexity(rows, fit_pitman_yor(rows, PitmanYorSettings(**options, burn_in=1, samples=1)))
+        score_perplexity(
+            rows, fit_pitman_yor(rows, PitmanYorSettings(**options, burn_in=1, samples=1))
+        )
         for rows, options in ((docs, {}), (docs.repartition(3), {"text_bytes_per_shard": 1000}))
     ]
     assert assert_same_rows(*scores) == 31

@@ -17,7 +17,10 @@ LABELS = "doc_id long, quality int"
 
 
 def test_words_with_the_same_neighbours_get_the_same_vector_in_any_partitioning(spark):
-    docs = documents(spark, ["the cat sleeps, a cat eats", "the dog sleeps, a dog eats", "buy $$$ now", None, prose(0)])
+    docs = documents(
+        spark,
+        ["the cat sleeps, a cat eats", "the dog sleeps, a dog eats", "buy $$$ now", None, prose(0)],
+    )
     vectors = fit_word_vectors(docs, 1 << 15, 32)
     np.testing.assert_array_equal(vectors, fit_word_vectors(docs.repartition(3), 1 << 15, 32))
     cat, dog, money, nothing = pool(Texts(pa.array(["cat", "dog", "$$$", ""])), vectors)[:, :32]
@@ -55,9 +58,14 @@ def test_junk_is_recognised_from_a_bounded_sample_even_late_in_a_text(spark):
 
 @pytest.mark.parametrize(
     ("labels", "score"),
-    [([(0, None), (None, 1), (1, 0), (1, 1), (9, 0), (2, 7)], 0.5), ([(0, 1), (0, 1), (2, 1)], 0.75)],
+    [
+        ([(0, None), (None, 1), (1, 0), (1, 1), (9, 0), (2, 7)], 0.5),
+        ([(0, 1), (0, 1), (2, 1)], 0.75),
+    ],
 )
 def test_without_both_labels_all_texts_score_alike(spark, labels, score):
     docs = documents(spark, [prose(0), "", None])
-    scored = score_quality(docs, fit_quality_classifier(docs.union(docs), frame(spark, labels, LABELS)))
+    scored = score_quality(
+        docs, fit_quality_classifier(docs.union(docs), frame(spark, labels, LABELS))
+    )
     assert tuples(scored, "score", "predicted") == [(pytest.approx(score), 1)] * 3

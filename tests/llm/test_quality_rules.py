@@ -43,14 +43,18 @@ def test_the_binomial_tail_of_many_trials():
 
 
 def marked(seed, symbols):
-    return " ".join(f"{word}{n}{'#' * int(n < symbols)}" for n, word in enumerate(prose(seed, 60).split()))
+    return " ".join(
+        f"{word}{n}{'#' * int(n < symbols)}" for n, word in enumerate(prose(seed, 60).split())
+    )
 
 
 @pytest.fixture(scope="module")
 def judged(spark):
     """In "code" many symbols are normal. In "mixed" a rare but too common kind of text has them."""
     random, rows = np.random.default_rng(0), []
-    for stratum, count in (("prose", 300), ("code", 300), (None, 300), ("mixed", 900), ("rare", 30)):
+    for stratum, count in (
+        ("prose", 300), ("code", 300), (None, 300), ("mixed", 900), ("rare", 30)
+    ):
         for _ in range(count):
             has_many = stratum == "code" or (stratum == "mixed" and random.random() < 0.08)
             rows.append((len(rows), marked(len(rows), 30 * has_many + random.integers(3)), stratum))
@@ -65,7 +69,8 @@ def judged(spark):
 
 def test_each_stratum_gets_its_own_cutoffs_or_none(judged):
     unlabelled = judged.verdicts.where("doc_id < 0 or doc_id is null")
-    assert tuples(unlabelled.selectExpr("doc_id", "kept", "array_contains(broken_rules, 'symbols')")) == [
+    found = unlabelled.selectExpr("doc_id", "kept", "array_contains(broken_rules, 'symbols')")
+    assert tuples(found) == [
         (None, False, False),
         (-5, True, False),
         (-5, True, False),

@@ -12,7 +12,9 @@ from tests.llm.corpus import CLASHING, documents, folded, with_clashing_columns
 from tests.support import as_on_a_large_cluster, frame, tuples
 from wattsieve.llm import blocks, frames, text
 
-TEXTS = st.lists(st.text(st.sampled_from("aB1_ \t\n\x0b\x00\x85É😀.|") | st.characters(codec="utf-8")))
+TEXTS = st.lists(
+    st.text(st.sampled_from("aB1_ \t\n\x0b\x00\x85É😀.|") | st.characters(codec="utf-8"))
+)
 PATTERNS = {
     text.BETWEEN_SPACES: r"[^\x20\x09-\x0D]+",
     text.BETWEEN_PUNCTUATION: r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+",
@@ -26,7 +28,8 @@ def test_words_and_their_places_are_those_of_a_regular_expression(strings, split
     texts = text.Texts(pa.array(["before", *strings], pa.string())[1:])
     words = texts.words(splitting)
     spellings, owners = words.spellings.take(words.codes).to_pylist(), text.owners(words.bounds)
-    starts = texts.character_positions(words.starts) - texts.character_positions(texts.bounds)[owners]
+    origins = texts.character_positions(texts.bounds)[owners]
+    starts = texts.character_positions(words.starts) - origins
     assert list(zip(owners, starts, spellings)) == [
         (row, found.start(), found[0].encode())
         for row, own in enumerate(strings)
@@ -62,7 +65,9 @@ def test_broken_utf8_is_measured_like_any_other_text(spark):
 
 def test_new_fields_replace_their_namesakes_and_are_computed_once(spark, capsys):
     rows = with_clashing_columns(documents(spark, ["a b", None]))
-    count = text.measure_texts("text", lambda texts: {"rejected": texts.word_counts()}, "rejected long")
+    count = text.measure_texts(
+        "text", lambda texts: {"rejected": texts.word_counts()}, "rejected long"
+    )
     found = frames.with_fields(rows, count).where("rejected > 1")
     assert found.columns == [name for name in rows.columns if name != "Rejected"] + ["rejected"]
     assert tuples(found)[0][5:] == ("own",) * (len(CLASHING) - 1) + (2,)

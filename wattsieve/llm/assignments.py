@@ -27,12 +27,15 @@ OPERAND = re.compile(
     (?P<prefix>[rbfu]{0,2})
     (?: (?P<fence>\"{3}|'{3}) (?P<block>(?s:.*?)) (?P=fence)
       | (?P<quote>["'`]) (?P<line>(?:(?!(?P=quote))[^\\\n]|\\.)*) (?P=quote) )
-    | (?P<bare>(?:\$\{[\w.-]+\}|\{\{[ ]*[\w.-]+[ ]*\}\}|[^\s"'`,;&<>(){}\[\]=:])+=*) (?P<call>[(\[])?
+    | (?P<bare> (?: \$\{[\w.-]+\} | \{\{[ ]*[\w.-]+[ ]*\}\} | [^\s"'`,;&<>(){}\[\]=:] )+ =* )
+      (?P<call>[(\[])?
     """,
     re.VERBOSE | re.ASCII,
 )
 JOINER = re.compile(r"[ \t]*\+[ \t]*|[ \t]+\.{1,2}[ \t]+|[ \t]+(?=[\"'])")
-PLACEHOLDER = re.compile(rf"\$\{{({_NAME})\}}|\{{\{{ *({_NAME}) *\}}\}}|\{{({_NAME})\}}|\$(\w+)", re.ASCII)
+PLACEHOLDER = re.compile(
+    rf"\$\{{({_NAME})\}}|\{{\{{ *({_NAME}) *\}}\}}|\{{({_NAME})\}}|\$(\w+)", re.ASCII
+)
 # A joined value is judged by so many characters, as a chain of doublings could fill any memory.
 JUDGED_LENGTH = 4096
 
@@ -71,7 +74,8 @@ def _expression(text: str, position: int) -> Iterator[Piece]:
     """The pieces of the literals and names that are joined together from ``position`` on."""
     while (operand := OPERAND.match(text, position)) and not operand["call"]:
         if not operand["bare"]:
-            yield from _interpolated(text, *operand.span("block" if operand["fence"] else "line"), True)
+            inside = operand.span("block" if operand["fence"] else "line")
+            yield from _interpolated(text, *inside, True)
         elif PLACEHOLDER.search(operand["bare"]):
             yield from _interpolated(text, *operand.span("bare"), False)
         else:
@@ -101,8 +105,8 @@ def assigned_constants(text: str) -> Iterator[tuple[str, Constant]]:
     ``{{ name }}`` within values. A name means its latest earlier assignment, or else its last one,
     as configuration files may refer forwards. A function's result is no constant.
     """
-    targets = TARGET.finditer(text)
-    statements = [(found[found.lastgroup], list(_expression(text, found.end()))) for found in targets]
+    targets = ((found[found.lastgroup], found.end()) for found in TARGET.finditer(text))
+    statements = [(name, list(_expression(text, position))) for name, position in targets]
     known: dict[str, Constant] = {}
     for name, pieces in statements:
         known[name] = _evaluate(text, pieces, known)

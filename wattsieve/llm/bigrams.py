@@ -35,7 +35,7 @@ class Grid:
 
     def pair_shards(self, pairs: Pairs) -> np.ndarray:
         """The shard of each pair."""
-        rows, columns = self._ranges(pairs.contexts, self.side), self._ranges(pairs.words, self.side)
+        rows, columns = (self._ranges(keys, self.side) for keys in (pairs.contexts, pairs.words))
         return rows[pairs.context_of] * self.side + columns[pairs.word_of]
 
 

@@ -62,7 +62,8 @@ def build_bloom_filter(
     wanted = math.ceil(key_count * bits_per_key / (8 * BLOCK_BYTES))
     blocks, key = max(1, min(wanted, max_bytes // BLOCK_BYTES)), keys[0]
     hashed = keys.select(_block_of(key, blocks).alias("block"), _bit_numbers(key).alias("numbers"))
-    bits = [f"bit_or(shiftleft(1L, int(shiftright(numbers, {6 * word}) & 63)))" for word in range(WORDS_PER_BLOCK)]
+    numbers = [f"int(shiftright(numbers, {6 * word}) & 63)" for word in range(WORDS_PER_BLOCK)]
+    bits = [f"bit_or(shiftleft(1L, {number}))" for number in numbers]
     filled = hashed.groupBy("block").agg(*map(F.expr, bits)).toArrow()
     words = np.zeros((blocks, WORDS_PER_BLOCK), np.int64)
     for word, column in enumerate(filled.columns[1:]):

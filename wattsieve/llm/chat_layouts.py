@@ -42,9 +42,12 @@ class Said:
     even_if_empty: bool = True
 
     def turns(self, record: Column) -> Column:
+        """The turn, as an array."""
         texts = F.array(*[_text_at(record, path) for path in self.paths])
         turn = _turn(F.lit(self.role), F.array_join(F.array_remove(texts, ""), "\n\n"))
-        return F.filter(F.array(turn), lambda each: (each["text"] != "") | F.lit(self.even_if_empty))
+        if self.even_if_empty:
+            return F.array(turn)
+        return F.filter(F.array(turn), lambda each: each["text"] != "")
 
 
 @dataclass(frozen=True)
@@ -58,9 +61,12 @@ class Messages:
 
     @property
     def paths(self) -> tuple[str, str]:
+        """The paths of the speakers and of their texts."""
         return f"{self.array}[].{self.speaker}", f"{self.array}[].{self.text}"
 
     def turns(self, record: Column) -> Column:
+        """One turn for each message."""
+
         def turn(message: Column) -> Column:
             speaker = _text_at(message, self.speaker)
             translated = [F.when(speaker == name, role) for name, role in self.roles.items()]
@@ -77,6 +83,10 @@ class Layout:
     parts: tuple[Said | Messages, ...]
     optional: tuple[str, ...] = ()
 
+    def turns(self, record: Column) -> Column:
+        """The turns of a record of this layout."""
+        return F.concat(*[part.turns(record) for part in self.parts])
+
     def shapes(self) -> Iterator[tuple[str, ...]]:
         """Every set of paths that a record of this layout can have."""
         required = {path for part in self.parts for path in part.paths} - set(self.optional)
@@ -91,7 +101,9 @@ SPEAKERS = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "a
 LAYOUTS = (
     Layout("messages", (_SYSTEM, Messages("messages", "role", "content")), ("system", "prompt")),
     Layout("content_parts", (_SYSTEM, Messages("messages", "role", "content[].text")), ("system",)),
-    Layout("from_value", (_SYSTEM, Messages("conversations", "from", "value", SPEAKERS)), ("system",)),
+    Layout(
+        "from_value", (_SYSTEM, Messages("conversations", "from", "value", SPEAKERS)), ("system",)
+    ),
     Layout(
         "prompt_completion",
         (_SYSTEM, Said("user", ("prompt",)), Said("assistant", ("completion",))),
@@ -167,14 +179,12 @@ def canonical_turns(
     depth = 2 + max(path.count(".") + path.count("[]") for path in known)
     rows = with_computed(records, parsed, F.try_parse_json(F.col(record)))
     rows = with_computed(rows, "field_paths", field_paths(F.col(parsed), depth))
-    rows = with_computed(rows, "fingerprint", _fingerprint(F.array_intersect("field_paths", F.lit(known))))
+    mentioned = F.array_intersect("field_paths", F.lit(known))
+    rows = with_computed(rows, "fingerprint", _fingerprint(mentioned))
     fingerprints = F.array(*[_fingerprint(F.lit(list(shape))) for shape in names])
     layout_of = F.map_from_arrays(fingerprints, F.lit(list(names.values())))
     rows = with_computed(rows, "layout", F.try_element_at(layout_of, F.col("fingerprint")))
-    cases = [
-        F.when(F.col("layout") == each.name, F.concat(*[p.turns(F.col(parsed)) for p in each.parts]))
-        for each in layouts
-    ]
+    cases = [F.when(F.col("layout") == each.name, each.turns(F.col(parsed))) for each in layouts]
     return with_computed(rows, "turns", F.coalesce(*cases).cast(TURNS)).drop(parsed)
 
 

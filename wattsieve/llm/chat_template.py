@@ -22,7 +22,8 @@ def _literally(marker: str) -> str:
 
 
 def _escaped(text: Column, *markers: str) -> Column:
-    controls = "|".join(_literally(each.strip() if len(each.strip()) > 1 else each) for each in markers)
+    cores = (marker.strip() if len(marker.strip()) > 1 else marker for marker in markers)
+    controls = "|".join(map(_literally, cores))
     return F.regexp_replace(F.coalesce(text, F.lit("")), rf"(?s)\\|(?={controls}).", r"$0\\")
 
 
@@ -41,14 +42,15 @@ class ChatTemplate:
     trained_roles: tuple[str, ...] = ("assistant",)
 
     def __post_init__(self):
-        if any(len(each) < 2 or "\\" in each for each in (self.opening, self.separator, self.closing)):
-            raise ValueError("a marker needs two characters or more, and no backslash")
+        for marker in (self.opening, self.separator, self.closing):
+            if len(marker) < 2 or "\\" in marker:
+                raise ValueError("a marker needs two characters or more, and no backslash")
         for marker in (self.separator, self.closing):
             if any(marker.endswith(marker[:size]) for size in range(1, len(marker))):
                 raise ValueError(f"{marker!r} ends as it begins, so a text could run into it")
 
     def written_parts(self, turn: Column) -> Column:
-        """A turn's ``head``, up to its text, its escaped ``text``, and whether it is ``trained``."""
+        """A turn's ``head``, its escaped ``text``, and whether it is ``trained`` on."""
         role = _escaped(turn["role"], self.opening, self.separator, self.closing)
         parts = named(
             head=F.concat(F.lit(self.opening), role, F.lit(self.separator)),
@@ -93,7 +95,7 @@ def format_chats(
     turns give an empty text, and null turns a null one. The new columns replace same-named ones.
     """
     parts = unused_name(chats, "parts")
-    rows = with_computed(chats, parts, F.transform(turns, lambda turn: template.written_parts(turn)))
+    rows = with_computed(chats, parts, F.transform(turns, template.written_parts))
     written = F.transform(parts, lambda p: F.concat(p["head"], p["text"], F.lit(template.closing)))
     spans = _loss_spans(F.col(parts), template.closing)
     result = F.struct(*named(formatted=F.array_join(written, ""), loss_spans=spans))
@@ -102,12 +104,15 @@ def format_chats(
 
 def trained_text(formatted: Column, loss_spans: Column) -> Column:
     """All text under the loss mask, unescaped and with nothing in between."""
-    pieces = F.transform(loss_spans, lambda s: F.substr(formatted, s["start"] + 1, s["end"] - s["start"]))
-    return unescaped(F.array_join(pieces, ""))
+
+    def piece(span: Column) -> Column:
+        return F.substr(formatted, span["start"] + 1, span["end"] - span["start"])
+
+    return unescaped(F.array_join(F.transform(loss_spans, piece), ""))
 
 
 def conversation_digests(segments: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Read formatted segments back, and sum up each conversation so that two exports can be compared.
+    """Read formatted segments back, and sum up each conversation so that exports can be compared.
 
     Returns ``conv_id``, ``n_turns``, ``turns_sha256`` (of role, line feed, text and line feed per
     turn), ``loss_chars``, ``loss_sha256`` and ``formatted_chars``. SHA-256 can't be computed in
@@ -116,9 +121,9 @@ def conversation_digests(segments: DataFrame, template: ChatTemplate = ChatTempl
     pieces = F.sort_array(F.collect_list(F.struct("segment", "formatted", "loss_spans")))
     whole = segments.groupBy("conv_id").agg(pieces.alias("pieces"))
     formatted = F.array_join("pieces.formatted", "")
-    trained = F.transform("pieces", lambda piece: trained_text(piece["formatted"], piece["loss_spans"]))
+    trained = F.transform("pieces", lambda p: trained_text(p["formatted"], p["loss_spans"]))
     read = named(turns=template.read(formatted), trained=F.array_join(trained, ""))
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    lines = F.transform("turns", lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
     digests = named(
         n_turns=F.size("turns").cast("long"),
         turns_sha256=F.sha2(F.array_join(lines, ""), 256),

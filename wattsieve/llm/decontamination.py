@@ -105,7 +105,8 @@ class BenchmarkIndex:
         texts = np.searchsorted(words.bounds, starts, "right") - 1
         first, end = (np.searchsorted(table.hashes, hashes[starts], s) for s in ("left", "right"))
         counts = (end - first) * (starts + table.width <= words.bounds[texts + 1])
-        starts, texts, windows = starts.repeat(counts), texts.repeat(counts), kernel.ranges(first, counts)
+        starts, texts = starts.repeat(counts), texts.repeat(counts)
+        windows = kernel.ranges(first, counts)
         real = _are_equal(codes, starts, self.codes, table.starts[windows], table.width)
         return starts[real], texts[real], windows[real]
 
@@ -138,7 +139,8 @@ def _runs_of_hits(texts: Texts, words: Words, hits: np.ndarray) -> pa.ListArray:
     first, last, owners = hits[begins], hits[np.roll(begins, -1)], owners[begins]
     in_bytes = np.stack([texts.bounds[owners], words.starts[first], words.ends[last]])
     origin, start, end = texts.character_positions(in_bytes)
-    fields = [start - origin, end - origin, first - words.bounds[owners], last - words.bounds[owners]]
+    words_before = words.bounds[owners]
+    fields = [start - origin, end - origin, first - words_before, last - words_before]
     spans = pa.StructArray.from_arrays(fields, SPAN_FIELDS)
     return kernel.list_array(spans, np.searchsorted(owners, np.arange(len(texts) + 1)))
 
@@ -177,7 +179,7 @@ def _scanned(
     docs: DataFrame, benchmark: DataFrame, settings: DecontaminationSettings, text: str
 ) -> tuple[DataFrame, str]:
     """The rows with a working column, which lists the findings for each part, and its name."""
-    items = benchmark.select(F.col("item_id").cast("string").alias("item"), as_text("text").alias("text"))
+    items = benchmark.select(named(item=F.col("item_id").cast("string"), text=as_text("text")))
     name, index, stored = unused_name(docs, "scans"), None, []
     for part in _parts(items.distinct(), settings.index_bytes):
         if index is not None:
@@ -186,7 +188,8 @@ def _scanned(
             index.destroy()
             release(*stored)
             stored = [docs]
-        index = broadcast_model(docs.sparkSession, BenchmarkIndex(part.toArrow(), settings.window_words))
+        windows = BenchmarkIndex(part.toArrow(), settings.window_words)
+        index = broadcast_model(docs.sparkSession, windows)
         found = F.array(_scan(index, text))
         docs = with_computed(docs, name, F.concat(name, found) if stored else found)
     return docs, name
@@ -218,7 +221,7 @@ def drop_contaminated(
     settings: DecontaminationSettings = DecontaminationSettings(),
     text: str = "text",
 ) -> DataFrame:
-    """The rows that ``find_contamination`` doesn't call contaminated, with all columns unchanged."""
+    """The rows that ``find_contamination`` calls clean, with all their columns unchanged."""
     scanned, name = _scanned(docs, benchmark, settings, text)
     return scanned.where(~_verdict(F.col(name), settings)["contaminated"]).drop(name)
 

@@ -1,4 +1,4 @@
-"""Character n-grams of texts, and interpolated Kneser-Ney models of them (Chen and Goodman, 1998)."""
+"""Character n-grams, and interpolated Kneser-Ney models of them (Chen and Goodman, 1998)."""
 
 from __future__ import annotations
 
@@ -15,6 +15,7 @@ from wattsieve.llm.text import (
     bounds_of,
     factorize,
     look_up,
+    owners,
     run_sums,
     scramble,
     window_hashes,
@@ -53,7 +54,7 @@ def character_ngrams(texts: Texts, order: int) -> Ngrams:
     kept = ~(is_space & np.roll(is_space, 1))
     bounds = bounds_of(run_sums(kept, bounds + np.arange(len(bounds))))
     padded = np.insert(symbols[kept], np.repeat(bounds[:-1], order - 1), SPACE).astype(np.uint64)
-    starts = np.flatnonzero(np.insert(np.ones(bounds[-1], bool), np.repeat(bounds[1:], order - 1), 0))
+    starts = np.arange(bounds[-1]) + (order - 1) * owners(bounds)
 
     hashes, codes = factorize(window_hashes(padded, order)[starts])
     examples = np.empty(len(hashes), np.int64)
@@ -100,10 +101,12 @@ def fit_levels(ngrams: np.ndarray, counts: np.ndarray) -> list[Level]:
 def probabilities(models: Sequence[Sequence[Level]], ngrams: np.ndarray) -> Iterator[np.ndarray]:
     """For each model, the probability of each n-gram's last symbol after the ones before it."""
     order = ngrams.shape[1]
-    wanted = [
-        [np.unique(_hashes(ngrams[:, first:end]), return_inverse=True) for end in (order, order - 1)]
-        for first in reversed(range(order))
-    ]
+
+    def distinct(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return np.unique(_hashes(symbols), return_inverse=True)
+
+    endings = (ngrams[:, first:] for first in reversed(range(order)))
+    wanted = [(distinct(ending), distinct(ending[:, :-1])) for ending in endings]
     for levels in models:
         result = np.full(len(ngrams), 1 / (sys.maxunicode + 1))
         for level, ((keys, key_of), (contexts, context_of)) in zip(levels, wanted):

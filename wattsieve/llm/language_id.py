@@ -145,7 +145,8 @@ def _calibrated(identifier: LanguageIdentifier, held_out: DataFrame, rate: float
         entropies, lengths = _cross_entropies(texts, models.value, order)
         return {"entropies": entropies.tolist(), "length": lengths}
 
-    measured = with_fields(held_out, measure_texts("text", measure, "entropies array<double>, length bigint"))
+    fields = "entropies array<double>, length bigint"
+    measured = with_fields(held_out, measure_texts("text", measure, fields))
     rows = measured.where(F.col("language").isin(*languages) & (F.col("length") > 0)).drop("text")
     if not (rows := sorted(rows.collect(), key=lambda row: row.key)):
         return replace(identifier, usual_entropies=np.full(len(languages), np.nan))
@@ -171,7 +172,7 @@ def fit_language_identifier(
 
     A repeated text counts once for its label, and no other column has any influence.
     """
-    labelled = docs.select(F.col(label).cast("string").alias("language"), as_text(text).alias("text"))
+    labelled = docs.select(F.col(label).cast("string"), as_text(text)).toDF("language", "text")
     labelled = labelled.where(F.col("language").isNotNull() & F.col("text").rlike(r"\p{L}"))
     with temporary_tables(docs.sparkSession):
         sample = store(_balanced_sample(labelled, settings))
@@ -179,11 +180,15 @@ def fit_language_identifier(
         return _calibrated(identifier, sample.where("calibrates"), settings.false_rejection_rate)
 
 
-def identify_languages(docs: DataFrame, identifier: LanguageIdentifier, text: str = "text") -> DataFrame:
-    """Add the fields of ``LanguageIdentifier.identify`` to every row, replacing same-named columns."""
+def identify_languages(
+    docs: DataFrame, identifier: LanguageIdentifier, text: str = "text"
+) -> DataFrame:
+    """Add the fields of ``LanguageIdentifier.identify`` to every row, in place of any namesakes."""
     return with_fields(docs, identifier.identify(text))
 
 
-def drop_unidentified(docs: DataFrame, identifier: LanguageIdentifier, text: str = "text") -> DataFrame:
+def drop_unidentified(
+    docs: DataFrame, identifier: LanguageIdentifier, text: str = "text"
+) -> DataFrame:
     """The rows that aren't rejected, with all their columns unchanged."""
     return docs.where(~identifier.identify(text)["rejected"])

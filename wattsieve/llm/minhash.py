@@ -86,7 +86,7 @@ def _signatures(sets: list[np.ndarray], multipliers: np.ndarray) -> np.ndarray:
 
 
 def sketch(text: Column | str, settings: MinHashSettings) -> Column:
-    """A struct of a text's ``n_shingles``, the ``digest`` of its set, ``buckets`` and ``signature``.
+    """A struct of a text's ``n_shingles``, its set's ``digest``, ``buckets`` and ``signature``.
 
     There is one bucket per band. The stored signature keeps the last 16 bits of each minimum, which
     is enough to tell agreeing minima from others.

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattsieve.functions.frames import named
 from wattsieve.functions.ranking import running_totals, with_places
 from wattsieve.functions.skew import broadcast_if_small
 from wattsieve.llm.frames import join_salted, null_safe_key, store, unused_name, with_fields
@@ -77,7 +78,7 @@ class MixPlan:
     text: str
 
     def usage(self) -> DataFrame:
-        """For each input row: id, ``size``, ``source_size``, ``target``, ``taken`` and ``copies``."""
+        """Per input row: id, ``size``, ``source_size``, ``target``, ``taken`` and ``copies``."""
         rows = self.documents.withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
         copies = F.size("turns").cast("long")
         taken = (copies * F.col("size")).alias("taken")
@@ -118,7 +119,8 @@ def _schedule(queued: DataFrame, budget: int, settings: MixSettings) -> DataFram
     waiting = queued.where((words > 0) & (F.col("target") > 0))
     shuffled = [F.xxhash64(F.lit(settings.seed), "key"), "key"]
     lined_up = store(running_totals(waiting, shuffled, {"served": words}, by=["queue"]))
-    repeated = lined_up.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(settings.max_epochs))))
+    epochs = F.sequence(F.lit(1), F.lit(settings.max_epochs))
+    repeated = lined_up.withColumn("epoch", F.explode(epochs))
     finish = ((F.col("epoch") - 1) * F.col("source_size") + F.col("served")) / F.col("target")
     timed = repeated.select("key", "epoch", words.alias("words"), finish.alias("finish"))
     sums = {"spent": F.col("words"), "mix_position": F.lit(1)}
@@ -144,11 +146,11 @@ def plan_mix(
     """
 
     def documents() -> DataFrame:
-        size = measure_texts(text, lambda texts: {"size": texts.word_counts()}, "size bigint")["size"]
-        sized = docs.select(_row_key(identity, source, text), null_safe_key(source), size)
+        size = measure_texts(text, lambda texts: {"words": texts.word_counts()}, "words bigint")
+        sized = docs.select(_row_key(identity, source, text), null_safe_key(source), size["words"])
         sized = sized.toDF("key", "queue", "size")
         sized = store(sized.groupBy(sized.columns).agg(F.count("*").alias("rows")))
-        totals = F.sum(F.col("size") * F.col("rows")).alias("source_size"), F.count("*").alias("n_rows")
+        totals = named(source_size=F.sum(F.col("size") * F.col("rows")), n_rows=F.count("*"))
         sources = sized.groupBy("queue").agg(*totals).withColumn("source", F.col("queue.part0"))
         sources = store(weighting(sources))
         budget = settings.budget_words

@@ -91,7 +91,8 @@ def _components(texts: DataFrame, sketches: DataFrame, settings: MinHashSettings
     merged = store(connected_components(bridges).toDF("component", "merged"))
     followers = components.where(F.col("id") != F.col("component"))
     relabelled = join_lookup(followers, merged, ["component"], "id", "left")
-    return relabelled.select("id", F.coalesce("merged", "component").alias("component")).union(merged)
+    component = F.coalesce("merged", "component").alias("component")
+    return relabelled.select("id", component).union(merged)
 
 
 def near_duplicate_groups(

@@ -97,7 +97,8 @@ def _bridges_in_tile(tile: pa.Table, settings: MinHashSettings) -> pa.Table:
     sets, blocks = tile["shingles"].combine_chunks(), tile["block"].to_numpy()
     left, right = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("low", "high"))
     sizes = sets.value_lengths().to_numpy().astype(np.int64)
-    similar = settings.are_similar(_shared_shingles(sets, left, right), sizes[left, None], sizes[right])
+    shared = _shared_shingles(sets, left, right)
+    similar = settings.are_similar(shared, sizes[left, None], sizes[right])
     encoded = tile["component"].combine_chunks().dictionary_encode()
     codes, (rows, columns) = encoded.indices.to_numpy(), np.nonzero(similar)
     ends, roots = codes[[left[rows], right[columns]]], np.arange(len(encoded.dictionary))

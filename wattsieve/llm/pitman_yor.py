@@ -178,7 +178,8 @@ def _reseat_parent(sweep: _Sweep, shard: int, blocks) -> Iterator[Block]:
             opening, seeds = np.full(len(keys), sweep.parent.opening()), sweep.seeds(keys)
             tables = draw_tables(customers, opening, sweep.settings.parent_discount, seeds)
         totals = [len(keys), tokens.sum(), customers.sum(), tables.sum()]
-        yield Block(shard, "word seating", sweep.number, [context_tables, customers, tables], totals)
+        seating = [context_tables, customers, tables]
+        yield Block(shard, "word seating", sweep.number, seating, totals)
         for asked in blocks["tables by context"]:
             places = np.searchsorted(keys, asked.arrays[0])
             yield Block(asked.origin, "context totals", shard, [context_tables[places]])
@@ -236,6 +237,7 @@ def fit_pitman_yor(
             release(seatings.pop(0))
 
     samples = [of_kind(seating, "pair seating", "word seating") for seating in seatings]
-    sampled = store(per_shard([of_kind(start, "repeated", "vocabulary"), *samples], _gather_samples))
+    unchanging = of_kind(start, "repeated", "vocabulary")
+    sampled = store(per_shard([unchanging, *samples], _gather_samples))
     release(start, *seatings)
     return PitmanYorModel(seen_once.union(sampled), grid, tuple(parents[-settings.samples :]))

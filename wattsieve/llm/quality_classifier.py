@@ -71,7 +71,7 @@ def fit_quality_classifier(
     text: str = "text",
     label: str = "quality",
 ) -> QualityClassifier:
-    """Learn word vectors from all ``docs``, and the network from those that ``labels`` marks 0 or 1.
+    """Learn word vectors from all ``docs``, and the network from those with a label of 0 or 1.
 
     Null labels, null ids and ids with contradicting labels teach nothing. A repeated id counts
     once, with the text that sorts first. Without examples of both labels, every text gets the same
@@ -86,12 +86,13 @@ def fit_quality_classifier(
     marks = labels.select(identity, F.col(label).cast("int")).toDF("id", "label")
     sample = _labelled_sample(docs.select(identity, text).toDF("id", "text"), marks, settings)
     sample = with_fields(sample, measure_texts("text", measure, "features array<double>"))
-    examples = sample.drop("text").toArrow().sort_by([("label", "ascending"), ("draw", "ascending")])
+    examples = sample.drop("text").toArrow().sort_by("draw").sort_by("label")
     features = pc.list_flatten(examples["features"]).to_numpy().reshape(-1, pooled_width(table))
     classes = examples["label"].to_numpy().astype(np.int64)
 
     calibrates = np.arange(len(classes)) % 5 == 4
-    network = fit_network(features[~calibrates], classes[~calibrates], settings.hidden_units, settings.seed)
+    trained_on = features[~calibrates], classes[~calibrates]
+    network = fit_network(*trained_on, settings.hidden_units, settings.seed)
     logits = np.outer(network.logits(features[calibrates]), [0, 1])
     return QualityClassifier(vectors, network, fit_temperature(logits, classes[calibrates]))
 

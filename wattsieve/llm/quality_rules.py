@@ -33,9 +33,11 @@ from wattsieve.llm.text import LINES, Texts, Words, factorize, measure_texts, ow
 SYMBOLS = bytes(byte in b"#*$%&|<>" for byte in range(256))
 CAPITALS = bytes(chr(byte) in string.ascii_uppercase for byte in range(256))
 CONTINUATIONS = bytes(byte >> 6 == 2 for byte in range(256))
-COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals")
+COUNTS = (
+    "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals"
+)
 
-# Each signal is a ratio of two counts. The third value is the least spread that it is taken to have.
+# Each signal is the ratio of two counts, and is taken to have at least the given spread.
 SIGNALS = {
     "word_length": ("word_chars", "n_words", 0.2),
     "symbols": ("n_symbols", "n_words", 0.01),
@@ -47,7 +49,7 @@ SIGNALS = {
 
 @dataclass(frozen=True)
 class RuleSettings:
-    """The two fixed rules, the guarantee asked of the learned ones, and the ladder of tolerances."""
+    """The two fixed rules, the guarantee asked of learned ones, and the ladder of tolerances."""
 
     min_words: int = 50
     max_repeat_percent: int = 50
@@ -108,9 +110,12 @@ def binomial_tail(failures: int, trials: int, rate: float) -> float:
     peak = min(failures, int((trials + 1) * rate))
     reach = int(40 * math.sqrt(trials * rate * (1 - rate))) + 1000
     counts = range(max(0, peak - reach), min(failures, peak + reach) + 1)
-    ways = (math.lgamma(trials + 1) - math.lgamma(k + 1) - math.lgamma(trials - k + 1) for k in counts)
-    logs = (w + k * math.log(rate) + (trials - k) * math.log1p(-rate) for w, k in zip(ways, counts))
-    return min(1.0, math.fsum(map(math.exp, logs)))
+
+    def chance(count: int) -> float:
+        ways = math.lgamma(trials + 1) - math.lgamma(count + 1) - math.lgamma(trials - count + 1)
+        return math.exp(ways + count * math.log(rate) + (trials - count) * math.log1p(-rate))
+
+    return min(1.0, math.fsum(map(chance, counts)))
 
 
 def _signal(name: str) -> Column:
@@ -126,7 +131,8 @@ def _proposals(good: DataFrame) -> DataFrame:
     moments = {}
     for name, (_, _, least_spread) in SIGNALS.items():
         moments[f"{name}_mean"] = F.round(F.avg(_signal(name)), 6)
-        moments[f"{name}_spread"] = F.greatest(F.round(F.stddev(_signal(name)), 6), F.lit(least_spread))
+        spread = F.round(F.stddev(_signal(name)), 6)
+        moments[f"{name}_spread"] = F.greatest(spread, F.lit(least_spread))
     return good.groupBy("stratum").agg(*named(**moments))
 
 
@@ -137,7 +143,8 @@ def _certified_cutoffs(good: DataFrame, settings: RuleSettings) -> DataFrame:
     tried = good.where(~proposes).join(broadcast_if_small(proposals, strata), "stratum")
     tried = tried.withColumn("tolerance", F.explode(F.lit(list(settings.tolerances))))
     is_lost = F.greatest(*map(_deviation, SIGNALS)) > F.col("tolerance")
-    tests = tried.groupBy("stratum", "tolerance").agg(*named(lost=F.count_if(is_lost), tested=F.count("*")))
+    outcomes = named(lost=F.count_if(is_lost), tested=F.count("*"))
+    tests = tried.groupBy("stratum", "tolerance").agg(*outcomes)
 
     def p_values(lost: pa.Array, tested: pa.Array) -> pa.Array:
         cases = zip(lost.to_pylist(), tested.to_pylist())
@@ -145,8 +152,9 @@ def _certified_cutoffs(good: DataFrame, settings: RuleSettings) -> DataFrame:
 
     level = (1 - settings.confidence) / (max(strata, 1) * len(settings.tolerances))
     passed = tests.where(F.arrow_udf(p_values, "double")("lost", "tested") <= level)
-    strictest = passed.groupBy("stratum").agg(F.min(F.struct("tolerance", "lost", "tested")).alias("best"))
-    return strictest.select("stratum", "best.*").join(proposals, "stratum")
+    strictest = F.min(F.struct("tolerance", "lost", "tested")).alias("strictest")
+    chosen = passed.groupBy("stratum").agg(strictest).select("stratum", "strictest.*")
+    return chosen.join(proposals, "stratum")
 
 
 @dataclass(frozen=True)
@@ -180,7 +188,7 @@ def apply_quality_rules(
     counted = with_fields(rows, text_counts("text")).drop("text")
     counted = store(counted.withColumn("base_failed", is_short | is_repetitive))
 
-    marks = labels.groupBy(F.col(identity).alias("id")).agg(F.min(F.col(label).cast("int")).alias("label"))
+    marks = labels.groupBy(identity).agg(F.min(F.col(label).cast("int"))).toDF("id", "label")
     good = counted.where(~F.col("base_failed")).join(marks.where("label = 1"), "id", "semi")
     cutoffs = store(_certified_cutoffs(store(good.distinct()), settings))
 

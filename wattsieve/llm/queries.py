@@ -61,8 +61,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``items_sha256`` is the digest of the ids of the items found, joined by commas.
     """
-    docs, benchmark = (load_text_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    return find_contamination(docs, benchmark).select(
+    docs = load_text_table(spark, data_dir, "documents")
+    return find_contamination(docs, load_text_table(spark, data_dir, "benchmark")).select(
         "doc_id",
         "n_words",
         "n_hit",

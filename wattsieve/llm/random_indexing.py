@@ -1,8 +1,8 @@
 """Word vectors by random indexing (Kanerva et al., 2000), and their pooling into text vectors.
 
 Every word has a fixed random index vector with one +1 and one -1. Its meaning is the sum of the
-index vectors of its neighbours, over the whole corpus. Words are hashed into a fixed number of rows,
-so the table has the same size however large the vocabulary is, and no word is out of it.
+index vectors of its neighbours, over the whole corpus. Words are hashed into a fixed number of
+rows, so the table has the same size however large the vocabulary is, and no word is out of it.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from wattsieve.llm.text import (
 
 
 def _tokens(texts: Texts):
-    """Case and runs of punctuation are kept, as they tell much about the care that went into a text."""
+    """Case and runs of punctuation are kept, as they show the care that went into a text."""
     return texts.words(WORDS_AND_PUNCTUATION, fold_case=False)
 
 
@@ -63,7 +63,8 @@ def fit_word_vectors(docs: DataFrame, rows: int, dimensions: int, text: str = "t
     words share, because all stand next to the most frequent ones, is removed.
     """
     texts = docs.select(as_text(text).alias("text"))
-    parts = texts.mapInArrow(partial(_sum_neighbours, rows, dimensions), "row bigint, sums array<bigint>")
+    sum_neighbours = partial(_sum_neighbours, rows, dimensions)
+    parts = texts.mapInArrow(sum_neighbours, "row bigint, sums array<bigint>")
     sums = [F.sum(F.col("sums")[place]).alias(str(place)) for place in range(dimensions)]
     table = parts.groupBy("row").agg(*sums).toArrow()
     vectors = np.zeros((rows, dimensions))

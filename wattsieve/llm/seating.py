@@ -68,6 +68,7 @@ def draw_tables(
     """
     tables = np.minimum(customers, 1)
     many = customers > TABULATED_CUSTOMERS
-    for dishes, draw in ((customers > 1) & ~many, _from_stirling_numbers), (many, _from_saddle_point):
+    several = (customers > 1) & ~many
+    for dishes, draw in (several, _from_stirling_numbers), (many, _from_saddle_point):
         tables[dishes] = draw(customers[dishes], opening[dishes], discount, seeds[dishes])
     return tables

@@ -22,7 +22,7 @@ RULES = "array<struct<verdict: string, host: string, path: string>>"
 
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
-    """A table of a few ``(verdict, host, path)`` rules, such as ``("block", "example.org", "/")``."""
+    """A table of a few ``(verdict, host, path)`` rules, such as ``("block", "a.test", "/")``."""
     listed = F.array(*[F.struct(*map(F.lit, rule)) for rule in rules]).cast(RULES)
     return one_row(spark, rules=listed).select(F.inline("rules"))
 
@@ -61,7 +61,8 @@ def _keys(label_counts: list[int], path_lengths: list[int]) -> Column:
         site = F.array_join(F.slice(labels, -count, count), ".")
         return F.transform(lengths, lambda size: _rule_key(site, F.left(path, size)))
 
-    return F.array_compact(F.array_append(F.flatten(F.transform(counts, keys_of_site)), F.col("canonical_url")))
+    rule_keys = F.flatten(F.transform(counts, keys_of_site))
+    return F.array_compact(F.array_append(rule_keys, F.col("canonical_url")))
 
 
 def judge_urls(
@@ -72,7 +73,7 @@ def judge_urls(
     url: str = "url",
     max_filter_bytes: int = 64 << 20,
 ) -> DataFrame:
-    """For each row: id, ``host``, ``path``, ``rule``, ``verdict``, ``canonical_url`` and ``listed``.
+    """Per row: id, ``host``, ``path``, ``rule``, ``verdict``, ``canonical_url`` and ``listed``.
 
     ``blocked`` has a ``url`` column, and a page is ``listed`` if its canonical URL is among them.
     ``rules`` has ``verdict``, ``host`` and ``path``. A rule fits its host and all subdomains, where
@@ -83,11 +84,12 @@ def judge_urls(
     ids, and other columns are ignored.
     """
     entries = store(_entries(blocked, rules))
-    count, *shapes = entries.agg(F.count("*"), F.collect_set("labels"), F.collect_set("path_length")).first()
+    lengths_in_use = F.collect_set("labels"), F.collect_set("path_length")
+    count, *shapes = entries.agg(F.count("*"), *lengths_in_use).first()
     bloom = build_bloom_filter(entries.select("key"), count, max_bytes=max_filter_bytes)
 
-    address = F.col(url)
-    parts = named(host=host_of(address), path=path_of(address), canonical_url=canonical_url(address))
+    given = F.col(url)
+    parts = named(host=host_of(given), path=path_of(given), canonical_url=canonical_url(given))
     keyed = with_computed(pages.select(F.col(identity).alias("id"), *parts), "keys", _keys(*shapes))
     probed = keyed.withColumn("may_hit", bloom.may_hold(F.col("keys")))
     possible = F.filter("keys", lambda _, place: F.col("may_hit")[place])

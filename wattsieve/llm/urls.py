@@ -38,8 +38,8 @@ def _without_parents(segments: Column) -> Column:
         skips = F.when(goes_up, skips + 1).otherwise(F.greatest(skips - 1, F.lit(0)))
         return F.struct(*named(skips=skips, path=F.concat_ws("/", stays, state["path"])))
 
-    joined = F.aggregate(F.reverse(segments), F.struct(*named(skips=F.lit(0), path=F.lit(""))), step)
-    return F.rtrim(joined["path"], F.lit("/"))
+    start = F.struct(*named(skips=F.lit(0), path=F.lit("")))
+    return F.rtrim(F.aggregate(F.reverse(segments), start, step)["path"], F.lit("/"))
 
 
 def _resolved(path: Column) -> Column:
