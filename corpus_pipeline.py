@@ -1,8 +1,8 @@
 """From raw documents to a training mix, in five stages that are each stored as Parquet.
 
-Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. ``sf_dir``
-is the data folder with the ``documents`` and ``benchmark`` tables. Columns that a stage doesn't
-need pass through it unchanged, whatever their names, and an empty table stays empty.
+Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept.
+``sf_dir`` is the data folder with the ``documents`` and ``benchmark`` tables. Columns that a stage
+doesn't need pass through it unchanged, whatever their names, and an empty table stays empty.
 """
 
 from __future__ import annotations
