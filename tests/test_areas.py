@@ -38,7 +38,8 @@ def test_with_positions_areas_are_compact_and_cross_regions(spark):
     with as_on_a_large_cluster(spark):
         areas = areas_of(spark, grid, 4, [n * 7 % 36 for n in range(36)]).groupBy("area_id")
         extents = [F.max(axis) - F.min(axis) for axis in ("latitude", "longitude")]
-        assert tuples(areas.agg(F.count("*"), *extents).drop("area_id")) == [(4, 1 / 16, 1 / 16)] * 9
+        sizes = areas.agg(F.count("*"), *extents).drop("area_id")
+        assert tuples(sizes) == [(4, 1 / 16, 1 / 16)] * 9
 
 
 def test_distant_meters_share_no_area_but_the_date_line_parts_none(spark):
@@ -50,7 +51,9 @@ def test_distant_meters_share_no_area_but_the_date_line_parts_none(spark):
 
 
 def test_the_latest_usable_survey_overrules_the_register(spark):
-    register = frame(spark, [("a", "R", 9.0, 9.0), ("b", "R", 8.0, 8.0), ("c", "R", 7.0, None)], PLACES)
+    register = frame(
+        spark, [("a", "R", 9.0, 9.0), ("b", "R", 8.0, 8.0), ("c", "R", 7.0, None)], PLACES
+    )
     surveys = [(1, "a", 1.0, 1.0), (2, "a", 2.0, 2.0), (3, "a", float("nan"), 3.0)]
     surveys += [(4, "a", 91.0, 4.0), (5, "b", None, 5.0), (6, "C", 6.0, 6.0)]
     assert tuples(meter_places(register, frame(spark, surveys, SCHEMAS["meter_locations"]))) == [

@@ -174,7 +174,9 @@ def test_the_chain_is_finished_from_a_stored_hybrid_table(spark, large_run):
     true_days = readings["generated_anomaly"].eq(True).groupby(readings["meter_id"]).sum()
     found = found.loc[true_days.index]
     assert found["true_anomaly_days"].equals(true_days)
-    np.testing.assert_allclose(found["total_kwh"], readings.groupby("meter_id")["consumption_kwh"].sum())
+    np.testing.assert_allclose(
+        found["total_kwh"], readings.groupby("meter_id")["consumption_kwh"].sum()
+    )
     chronic = true_days[true_days > 0] >= true_days[true_days > 0].quantile(0.8)
     assert found["label"].dropna().astype(bool).equals(chronic)
     assert found["split_name"].notna().equals(found[["label", "ml_rank"]].notna().all(axis=1))

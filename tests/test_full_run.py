@@ -89,7 +89,9 @@ def test_a_stage_is_reused_only_if_its_input_and_parameters_are_unchanged(
     assert run(replace(WEEKLY, rolling=RollingSettings(window=20))).reused == {"stl"}
     rank_meters(spark, csv_file, tmp_path / "fresh", replace(WEEKLY, rolling=RollingSettings(20)))
     for name in STAGES:
-        assert_same_rows(*(StageStore(spark, tmp_path / run).read(name) for run in ("out", "fresh")))
+        assert_same_rows(
+            *(StageStore(spark, tmp_path / run).read(name) for run in ("out", "fresh"))
+        )
     made_up_readings(seed=9).to_csv(csv_file, index=False)
     result = run(WEEKLY)
     assert result.reused == set()
@@ -187,7 +189,9 @@ def test_a_run_that_adopts_a_hybrid_table_can_be_reranked(spark, csv_file, tmp_p
         assert main([*command, store.folder]) == 0
     assert store.read("priority_list").count() == store.read("meter_risk").count() > 0
 
-    store.write("hybrid", StageStore(spark, tmp_path / "first").read("hybrid").drop("generated_anomaly"))
+    store.write(
+        "hybrid", StageStore(spark, tmp_path / "first").read("hybrid").drop("generated_anomaly")
+    )
     with pytest.raises(MissingColumnsError, match="generated_anomaly"):
         reranking.run_from_hybrid(store)
 
@@ -252,6 +256,7 @@ def test_any_history_is_ranked_by_the_scores_for_short_histories(spark, tmp_path
     assert tuples(ranked, "meter_id", "stl_scored_days", "unfitted_meters") == [
         ("long", 1500, 2), ("one_year", 0, 2), ("two_years", 730, 2)
     ]
-    strongest = yearly_stl_short_histories(spark, data_dir).groupBy("meter_id").max("stl_anomaly_score")
+    scored = yearly_stl_short_histories(spark, data_dir).where("meter_id != 'unranked'")
+    strongest = scored.groupBy("meter_id").max("stl_anomaly_score")
     expected = strongest.toDF("meter_id", "max_stl_score").fillna(0)
     assert_same_rows(ranked.select(expected.columns), expected)

@@ -269,8 +269,12 @@ def test_each_upload_is_ranked_as_if_it_were_alone(spark, tmp_path, max_group_ro
         if length >= 30:
             table = pd.DataFrame(readings, columns=[*KEY, "consumption_kwh"])
             flagged = plain_run.hybrid_days(plain_run.scored_days(table, 7, (7, 15, 9), 30))
-            expected.append(plain_run.ranking(plain_run.incidents(flagged)).assign(upload_id=upload))
-    files = [(n, "same.csv", instant(n), ["meter_id", "date", "consumption_kwh"]) for n in range(1, 5)]
+            expected.append(
+                plain_run.ranking(plain_run.incidents(flagged)).assign(upload_id=upload)
+            )
+    files = [
+        (n, "same.csv", instant(n), ["meter_id", "date", "consumption_kwh"]) for n in range(1, 5)
+    ]
     folder = write_tables(tmp_path / "data", upload_files=files, upload_rows=rows)
     with as_on_a_large_cluster(spark, max_group_rows):
         check(upload_ranking.rank_each_upload(spark, folder, tmp_path), pd.concat(expected))

@@ -91,7 +91,9 @@ def test_the_work_that_region_wide_days_cause_grows_no_faster_than_the_meters(sp
     random = np.random.default_rng(8)
     for meters in (1000, 4000):
         # Eight outages hit 85% each, and every twenty meters have two further days in common.
-        holds = np.c_[random.random((meters, 8)) < 0.85, np.eye(meters // 20).repeat(20, 0).repeat(2, 1)]
+        holds = np.c_[
+            random.random((meters, 8)) < 0.85, np.eye(meters // 20).repeat(20, 0).repeat(2, 1)
+        ]
         rows = [(f"M{meter:04}", "R", day(number), True) for meter, number in np.argwhere(holds)]
         links = (holds @ holds.T >= 6).sum(axis=1) - (holds.sum(axis=1) >= 6)
         found = tuples(linked_groups(frame(spark, rows, FLAGS)), "meter_id", "direct_links")

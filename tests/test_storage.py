@@ -205,7 +205,9 @@ def test_a_replayed_batch_replaces_its_own_rows(spark, tmp_path):
 
 def test_a_log_is_compacted_only_where_many_batches_have_added_files(spark, tmp_path):
     daily = DailyLog(DailyTable(spark, tmp_path / "daily", READINGS), lambda rows: rows.distinct())
-    plain = AppendLog(StoredTable(spark, tmp_path / "plain", READINGS), lambda rows: rows.distinct())
+    plain = AppendLog(
+        StoredTable(spark, tmp_path / "plain", READINGS), lambda rows: rows.distinct()
+    )
     batches = [series("a", [1, 2]), series("a", [1]), series("b", [3])]
 
     def stored_rows(name):
@@ -278,7 +280,9 @@ def test_rescoring_leaves_the_table_that_a_full_rerun_would(spark, awkward, tmp_
     ],
     ids=["upsert", "rescore"],
 )
-def test_a_reused_folder_follows_a_changed_history_and_a_changed_feed(spark, tmp_path, job, sql, copy):
+def test_a_reused_folder_follows_a_changed_history_and_a_changed_feed(
+    spark, tmp_path, job, sql, copy
+):
     old = series("A", [10 + n % 3 for n in range(30)]) + series("gone", [1], [200])
     new = series("A", [20 + n % 4 for n in range(30)]) + series("B", range(30))
     first_feed = [(1, instant(70), "A", day(20), 50.0), (2, instant(70), "A", day(69), 7.0)]
@@ -292,5 +296,5 @@ def test_a_reused_folder_follows_a_changed_history_and_a_changed_feed(spark, tmp
             pq.write_table(feed, f"{data_dir}/reading_feed.parquet")
         assert assert_matches_sql(job(spark, data_dir, tmp_path / "out"), sql, data_dir) > 0
         kept = spark.read.parquet(str(tmp_path / "out" / copy))
-        merged = f"SELECT meter_id, reading_date, consumption_kwh FROM ({history_sql.MERGED_HISTORY})"
+        merged = f"SELECT * EXCLUDE (previous_kwh, change_kind) FROM ({history_sql.MERGED_HISTORY})"
         assert_matches_sql(kept.select(*READING_KEY, "consumption_kwh"), merged, data_dir)

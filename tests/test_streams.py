@@ -207,7 +207,9 @@ def test_a_late_message_and_a_new_meter_neither_rewrite_nor_scan_a_stored_year(
         f"ingest_readings/day={day(366)}",
         f"rolling_alerts/day={day(110)}",
     ]
-    assert opened["ingest_readings"] == {f"day={day(n)}" for n in [*range(96, 125), *range(352, 367)]}
+    assert opened["ingest_readings"] == {
+        f"day={day(n)}" for n in [*range(96, 125), *range(352, 367)]
+    }
     alerts, stuck = readings.alert_table(store).read(), readings.stuck_table(store).read()
     assert tuples(alerts, "reading_date") == [(day(92),), (day(110),), (day(200),)]
     assert tuples(stuck) == [("M", day(200), day(366), 167, 7.0)]

@@ -26,7 +26,9 @@ def spiky(meter_id, spikes, first_day=1):
 
 def labelled(meter_id, truths, customer_type=None):
     rows = series(meter_id, range(len(truths)))
-    return [(*row, None, customer_type, None, None, None, truth) for row, truth in zip(rows, truths)]
+    return [
+        (*row, None, customer_type, None, None, None, truth) for row, truth in zip(rows, truths)
+    ]
 
 
 def assert_rows(found, expected):
@@ -235,7 +237,9 @@ def test_open_incident_worklist(run, spark, tmp_path):
         (6, None, day(60), "theft"),
     ]
     rows = spiky("half", 3) + spiky("locked", 3) + spiky("settled", 3)
-    found = run("open_incident_worklist", tmp_path, consumption_daily=rows, field_inspections=visits)
+    found = run(
+        "open_incident_worklist", tmp_path, consumption_daily=rows, field_inspections=visits
+    )
     assert_rows(
         tuples(found),
         [
@@ -251,8 +255,9 @@ def test_inspection_alert_history(run):
     dates = {1: 15, 2: 30, 3: 105, 4: 106, 5: 121}
     visits = [(number, "M", day(on), "theft") for number, on in dates.items()]
     visits += [visits[2], (6, "m", day(40), None), (7, None, day(40), "no_issue")]
+    tables = {"consumption_daily": spiky("M", 2), "field_inspections": visits}
     assert_rows(
-        tuples(run("inspection_alert_history", consumption_daily=spiky("M", 2), field_inspections=visits)),
+        tuples(run("inspection_alert_history", **tables)),
         [
             (1, "theft", 0, None, None),
             (2, "theft", 1, LONE_SPIKE, day(15)),

@@ -66,7 +66,7 @@ def join_lookup(
     how: str = "inner",
     lookup_rows: int | None = None,
 ) -> DataFrame:
-    """Join one ``lookup`` row per key: by broadcast if they are few, or else salted by ``identity``.
+    """Join one ``lookup`` row per key: by broadcast if they are few, else salted by ``identity``.
 
     ``lookup_rows`` is their number or a bound on it. Without it they are counted, so store them.
     """

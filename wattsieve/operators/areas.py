@@ -19,7 +19,8 @@ POSITION = ("latitude", "longitude")
 
 def meter_places(register: DataFrame, surveys: DataFrame | None = None) -> DataFrame:
     """Each meter's region, and its latest usable position; any survey overrules the register."""
-    sources = register.select([c for c in ("meter_id", "region_id", *POSITION) if c in register.columns])
+    offered = [name for name in ("meter_id", "region_id", *POSITION) if name in register.columns]
+    sources = register.select(offered)
     if surveys is not None:
         sources = sources.unionByName(surveys, allowMissingColumns=True)
     absent = {"location_id", *POSITION} - set(sources.columns)
@@ -45,8 +46,9 @@ def _with_districts(located: DataFrame, reach_km: float) -> DataFrame:
     located = located.withColumn("node", F.array(*[F.floor(a / reach_km) for a in _in_space()]))
     cubes = materialize(located.select("node").distinct())
     steps = F.lit([list(step) for step in product((-1, 0, 1), repeat=3) if step > (0, 0, 0)])
-    beside = F.explode(F.transform(steps, lambda step: F.zip_with("node", step, lambda a, b: a + b)))
-    touching = cubes.select("node", beside.alias("other")).join(cubes.toDF("other"), "other")
+    beside = F.transform(steps, lambda step: F.zip_with("node", step, lambda a, b: a + b))
+    neighbours = cubes.select("node", F.explode(beside).alias("other"))
+    touching = neighbours.join(cubes.toDF("other"), "other")
     districts = materialize(connected_components(touching))
     placed = join_lookup(located, districts, ["node"], "meter_id", "left")
     district = F.coalesce("component", "node").cast("string")
@@ -86,9 +88,9 @@ def crew_areas(
         raise ValueError("crew_capacity and reach_km must be positive")
     carried = ["meter_id", "inspection_rank", "final_risk_score"]
     has_position = F.col("latitude").isNotNull()
-    meters = risky.select(carried).join(places, "meter_id", "left").fillna("unassigned", "region_id")
+    meters = risky.select(carried).join(places, "meter_id", "left")
     basis = F.when(has_position, "coordinates").otherwise("region")
-    meters = materialize(meters.withColumn("area_basis", basis))
+    meters = materialize(meters.fillna("unassigned", "region_id").withColumn("area_basis", basis))
     by_region = meters.where(~has_position).withColumn("district", F.col("region_id"))
     districts = _with_districts(meters.where(has_position), reach_km).unionByName(by_region)
 

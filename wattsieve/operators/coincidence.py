@@ -29,8 +29,8 @@ from wattsieve.functions.skew import join_in_blocks, salt_of, spread, with_group
 from wattsieve.sources.scratch import materialize
 
 REGION_DAY = ["region_id", "reading_date"]
-# A day too full for one tile is crowded if it is among so many fullest of its region, or if it flags
-# so many times the meters of the region's median day. The choice affects only the cost.
+# A day too full for one tile is crowded if it is among so many fullest of its region, or flags so
+# many times the meters of the region's median day. The choice affects only the cost.
 FULLEST_DAYS, TIMES_THE_MEDIAN = 10, 8
 # Crowded days are numbered from here on, so they sort after all others.
 FIRST_CROWDED = 1 << 62
@@ -70,7 +70,8 @@ def _classes(nodes: DataFrame, min_shared: int) -> DataFrame:
     """The nodes with enough crowded days for a link: those ``days``, their class and its weight."""
     crowded = nodes.withColumn("days", F.filter("days", lambda day: day >= FIRST_CROWDED))
     totals = {"class": F.min("node"), "class_weight": F.sum("weight")}
-    return with_group_totals(crowded.where(F.size("days") >= min_shared), ["days"], "node", **totals)
+    linkable = crowded.where(F.size("days") >= min_shared)
+    return with_group_totals(linkable, ["days"], "node", **totals)
 
 
 def _extend_blocks(members: DataFrame, min_shared: int) -> DataFrame:
@@ -163,7 +164,7 @@ def linked_groups(scored: DataFrame, *, min_shared: int = 6, tile_size: int = 51
     meters = materialize(with_group_totals(flagged, ["days"], "meter_id", **twins))
     nodes = meters.where(F.col("meter_id") == F.col("node")).select("node", "weight", "days")
     in_class = materialize(_classes(nodes, min_shared))
-    classes = in_class.where(F.col("node") == F.col("class")).select("class", "class_weight", "days")
+    classes = in_class.where("node = class").select("class", "class_weight", "days")
     compared = nodes.where(F.col("days")[0] < FIRST_CROWDED).union(classes)
     blocks = _blocks(compared, min_shared, tile_size)
     found = materialize(_settle_blocks(blocks, min_shared, tile_size))
@@ -172,9 +173,11 @@ def linked_groups(scored: DataFrame, *, min_shared: int = 6, tile_size: int = 51
     within_classes = classes.select("class", (F.col("class_weight") - 1).alias("links"))
     by_class = within_classes.union(found.where("of_classes").select("node", "links"))
     by_class = by_class.groupBy("class").agg(F.sum("links").alias("links"))
+    through_class = join_in_blocks(in_class, by_class, ["class"], salt_of("node"))
     counts = (
-        found.where("not of_classes").select("node", "links")
-        .union(join_in_blocks(in_class, by_class, ["class"], salt_of("node")).select("node", "links"))
+        found.where("not of_classes")
+        .select("node", "links")
+        .union(through_class.select("node", "links"))
         .union(nodes.join(in_class, "node", "anti").select("node", F.col("weight") - 1))
         .groupBy("node")
         .agg(F.sum("links").alias("direct_links"))

@@ -84,7 +84,8 @@ def mark_changes(merged: DataFrame, changes: DataFrame) -> DataFrame:
     """
     kind = F.when(F.col("previous_kwh").isNull(), "inserted").otherwise("updated")
     merged, touched = merged.select(*READING_KEY, "consumption_kwh"), on_dates_of(changes)
-    marked = merged.where(touched).join(changes.withColumn("change_kind", kind), READING_KEY, "left")
+    changes = changes.withColumn("change_kind", kind)
+    marked = merged.where(touched).join(changes, READING_KEY, "left")
     marked = marked.unionByName(merged.where(~touched), allowMissingColumns=True)
     is_unchanged = F.col("change_kind").isNull()
     previous = F.when(is_unchanged, F.col("consumption_kwh")).otherwise(F.col("previous_kwh"))

@@ -59,7 +59,8 @@ def _revise_copy(
         if store.origin(name).startswith(table.origin()):
             values = [f"before.{column}" for column in table.schema.names[len(READING_KEY) :]]
             existed = F.col("before").isNotNull().alias("existed")
-            table.upsert(store.read(name).select(*READING_KEY, *values, existed), READING_KEY, "existed")
+            undone = store.read(name).select(*READING_KEY, *values, existed)
+            table.upsert(undone, READING_KEY, keep="existed")
         store.write(name, revise())
         store.record_origin(name, origin)
     table.upsert(store.read(name), READING_KEY)

@@ -64,7 +64,7 @@ class RunResults:
         return keep_only_result(self.spark, self._incidents)
 
     def stage(self, name: str) -> DataFrame:
-        """The stored table ``hybrid``, ``incidents`` or ``meter_risk``, written first if need be."""
+        """The stored ``hybrid``, ``incidents`` or ``meter_risk``, written first if need be."""
         store, inputs = self.store, ("consumption_kwh", *OPTIONAL_COLUMNS)
         write = {
             "hybrid": lambda: stages.store_hybrid(store, self.hybrid_days(*inputs)),

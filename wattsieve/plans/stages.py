@@ -24,7 +24,7 @@ def count_by(rows: DataFrame, column: str) -> dict:
 
 
 def score_readings(readings: DataFrame, settings: RunSettings) -> DataFrame:
-    """Both detectors' columns from one shuffle and sort, as a scratch table to store stages from."""
+    """Both detectors' columns from one shuffle and sort, as a scratch table for the stages."""
     return materialize(hybrid.score_with_both(readings, settings))
 
 
@@ -118,7 +118,7 @@ def run_labels(store: StageStore, readings: DataFrame) -> DataFrame:
 
 
 def stored_truth(store: StageStore) -> DataFrame:
-    """The days of a stored run with their truth labels, from ``hybrid`` or else from ``rolling``."""
+    """The days of a stored run with their truth labels, from ``hybrid`` or else ``rolling``."""
     needed = ["meter_id", "generated_anomaly"]
     in_hybrid = store.has("hybrid") and set(needed) <= set(store.read("hybrid").columns)
     return store.read("rolling" if store.has("rolling") and not in_hybrid else "hybrid", needed)

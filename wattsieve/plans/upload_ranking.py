@@ -49,6 +49,6 @@ def rank_each_upload(
         blocked = verdicts.where("not dataset_valid").select(*UPLOAD, "file_name", "reason")
         store.write("unranked_uploads", blocked)
         readings = uploads.readings_of_uploads(verdicts.where("dataset_valid"), rows)
-        incidents = _incidents_by_upload(readings.drop("uploaded_at"), settings)
-        scored = risk.meter_risk(store.write("upload_incidents", incidents), settings.weights, UPLOAD)
+        found = _incidents_by_upload(readings.drop("uploaded_at"), settings)
+        scored = risk.meter_risk(store.write("upload_incidents", found), settings.weights, UPLOAD)
         return store.write("upload_rankings", risk.rank_for_inspection(materialize(scored), UPLOAD))

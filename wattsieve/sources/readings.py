@@ -170,7 +170,8 @@ def write_readings(readings: DataFrame, path: str) -> None:
     if file_format(path) == "parquet":
         replacing_writer(rows, path).format("parquet").save()
         return
-    texts = F.concat_ws("", *[rows[at] for at, (_, kind) in enumerate(rows.dtypes) if kind == "string"])
+    strings = [rows[place] for place, (_, kind) in enumerate(rows.dtypes) if kind == "string"]
+    texts = F.concat_ws("", *strings)
     seen, has_break = Observation(), texts.contains("\n") | texts.contains("\r")
     writer = replacing_writer(rows.observe(seen, F.count_if(has_break).alias("breaks")), path)
     writer.format("csv").options(**CSV_OPTIONS, dateFormat="yyyy-MM-dd").save()

@@ -271,7 +271,8 @@ class DailyLog(AppendLog):
         known = set(self.table.parts_from(date.min))
         self.table.append(rows)
         extended = known.intersection(self.table.parts_of(rows)) if known else ()
-        if fragmented := [day for day in extended if self._is_fragmented(self.table.folder_of(day))]:
+        fragmented = [day for day in extended if self._is_fragmented(self.table.folder_of(day))]
+        if fragmented:
             self.table.rewrite(fragmented, self._resolve)
 
 

@@ -107,7 +107,8 @@ def start_inspection_list(
             stored = totals.read()
             # A replayed batch must not be added to the totals twice.
             fresh = changes.join(stored.where(F.col("last_batch") == batch_id), "meter_id", "anti")
-            totals.replace(add_totals(stored.union(fresh.withColumn("last_batch", F.lit(batch_id)))))
+            marked = fresh.withColumn("last_batch", F.lit(batch_id))
+            totals.replace(add_totals(stored.union(marked)))
             inspection_list.replace(riskiest_meters(totals.read(), capacity))
 
         _add_days(incidents, departing_days(batch, profiles, threshold), gap_days, add_changes)
