@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from wattsieve.functions.draws import uniform
 from wattsieve.functions.frames import named, names_that_hold
-from wattsieve.functions.skew import broadcast_if_small
+from wattsieve.functions.skew import join_lookup
 from wattsieve.llm.frames import null_safe_key, store, with_fields
 from wattsieve.llm.text import LINES, Texts, Words, factorize, measure_texts, owners, run_sums
 
@@ -140,7 +140,7 @@ def _certified_cutoffs(good: DataFrame, settings: RuleSettings) -> DataFrame:
     proposes = uniform(settings.seed, "rule proposals", "id") < 0.25
     proposals = store(_proposals(good.where(proposes)))
     strata = proposals.count()
-    tried = good.where(~proposes).join(broadcast_if_small(proposals, strata), "stratum")
+    tried = join_lookup(good.where(~proposes), proposals, ["stratum"], "id", lookup_rows=strata)
     tried = tried.withColumn("tolerance", F.explode(F.lit(list(settings.tolerances))))
     is_lost = F.greatest(*map(_deviation, SIGNALS)) > F.col("tolerance")
     outcomes = named(lost=F.count_if(is_lost), tested=F.count("*"))
@@ -193,7 +193,7 @@ def apply_quality_rules(
     cutoffs = store(_certified_cutoffs(store(good.distinct()), settings))
 
     broken = names_that_hold({name: _deviation(name) > F.col("tolerance") for name in SIGNALS})
-    verdicts = counted.join(broadcast_if_small(cutoffs), "stratum", "left").select(
+    verdicts = join_lookup(counted, cutoffs, ["stratum"], "id", "left").select(
         F.col("id").alias(identity),
         *COUNTS,
         "base_failed",

@@ -34,6 +34,12 @@ def _below(hashes: np.ndarray, limit: int) -> np.ndarray:
     return (hashes % np.uint64(limit)).astype(np.int64)
 
 
+def _index_places(hashes: np.ndarray, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
+    """The two different places at which each word's index vector is +1 and -1."""
+    step, plus = np.divmod(_below(scramble(hashes), dimensions * (dimensions - 1)), dimensions)
+    return plus, (plus + step + 1) % dimensions
+
+
 def _sum_neighbours(rows: int, dimensions: int, batches) -> Iterator[pa.RecordBatch]:
     sums = np.zeros(rows * dimensions, np.int64)
     for batch in batches:
@@ -42,8 +48,7 @@ def _sum_neighbours(rows: int, dimensions: int, batches) -> Iterator[pa.RecordBa
             hashes, followed = words.spelling_hashes(), np.flatnonzero(words.remaining() > 1)
             left, right = words.codes[followed], words.codes[followed + 1]
             row_starts = _below(hashes, rows) * dimensions
-            for sign in (1, -1):
-                place = _below(hashes := scramble(hashes), dimensions)
+            for sign, place in zip((1, -1), _index_places(hashes, dimensions)):
                 np.add.at(sums, row_starts[left] + place[right], sign)
                 np.add.at(sums, row_starts[right] + place[left], sign)
     sums = sums.reshape(rows, dimensions)
