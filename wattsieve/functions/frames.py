@@ -67,6 +67,6 @@ def side_by_side(parts: Sequence[DataFrame], by: Sequence[str] = ()) -> DataFram
 def concurrently(spark: SparkSession, *steps: Callable) -> list:
     """Run independent steps at once, so that they share idle cores; return their results."""
     targets = [inheritable_thread_target(spark)(step) for step in steps]
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(len(steps) or 1) as pool:
         running = [pool.submit(copy_context().run, target) for target in targets]
         return [step.result() for step in running]

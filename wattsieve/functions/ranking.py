@@ -81,11 +81,11 @@ def with_percentile_ranks(
 
     Values that are equal at ``decimals`` share their average rank, and nulls take no part. Only the
     distinct values are sorted, with their counts, so a huge tie shrinks to one row beforehand.
+    ``rows`` is read several times, so it should be a stored table.
     """
     values = {
         name: F.round(F.col(source).cast("double"), decimals) for name, source in columns.items()
     }
-    rows = materialize(rows)
     stacked = rows.unpivot(list(by), named(**values), "_ranked", "_value").dropna(subset="_value")
     ties = stacked.groupBy(*by, "_ranked", "_value").agg(F.count("*").alias("_tied"))
     placed = running_totals(ties, ["_value"], {"_last": F.col("_tied")}, [*by, "_ranked"])

@@ -13,7 +13,12 @@ from wattsieve.functions.skew import broadcast_if_small
 from wattsieve.operators.baselines import score_against_monthly_median
 from wattsieve.operators.hybrid import ROLLING_COLUMNS, global_threshold, is_candidate
 from wattsieve.operators.incidents import cluster_incidents
-from wattsieve.operators.risk import approximate_meter_risk, meter_risk, rank_for_inspection
+from wattsieve.operators.risk import (
+    approximate_meter_risk,
+    meter_features,
+    rank_for_inspection,
+    score_features,
+)
 from wattsieve.operators.rolling import rolling_zscore
 from wattsieve.settings import RunSettings
 from wattsieve.sources.scratch import keep_only_result, materialize
@@ -51,7 +56,10 @@ def quick_ranking(
     readings: DataFrame, settings: RunSettings = RunSettings(), by: Sequence[str] = ()
 ) -> DataFrame:
     """Risk features and ``inspection_rank``; each ``by`` group is ranked as if it were alone."""
-    risk = meter_risk(quick_incidents(readings, settings, by), settings.weights, by)
+    features = keep_only_result(
+        readings.sparkSession, lambda: meter_features(_incidents(readings, settings, by), by)
+    )
+    risk = score_features(features, settings.weights, by)
     return rank_for_inspection(risk, by).withColumnsRenamed(SEASONAL_NAMES)
 
 

@@ -61,8 +61,14 @@ def meter_risk(
     The two detectors' scores have different scales, so each meter's maxima enter the score as
     percentile ranks among the listed meters (of the same ``by`` group).
     """
-    features = meter_features(incidents, by)
-    return _with_score(with_percentile_ranks(features, PERCENTILES, "meter_id", by), weights)
+    return score_features(materialize(meter_features(incidents, by)), weights, by)
+
+
+def score_features(
+    stored: DataFrame, weights: RiskWeights = RiskWeights(), by: Sequence[str] = ()
+) -> DataFrame:
+    """Add the percentiles and the risk score to stored ``meter_features``."""
+    return _with_score(with_percentile_ranks(stored, PERCENTILES, "meter_id", by), weights)
 
 
 def _with_estimated_percentile(

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from wattsieve.functions.dates import utc_date
 from wattsieve.functions.parsing import finite, parse_date, parse_flag, parse_number
-from wattsieve.sources.files import is_file, read_text, replacing_writer, write_text
+from wattsieve.sources.files import is_file, locate, read_text, replacing_writer, write_text
 from wattsieve.sources.scratch import materialize
 
 # Standard CSV: quotes are doubled, and white space belongs to the field.
@@ -181,6 +181,10 @@ def write_readings(readings: DataFrame, path: str) -> None:
 
 def describe_files(spark: SparkSession, path: str) -> str:
     """A digest of the names, sizes and change times of the files at ``path``; none is opened."""
+    if is_file(spark, path):
+        file_system, location = locate(spark, path)
+        status = file_system.getFileStatus(location)
+        return str((location.toString(), status.getLen(), status.getModificationTime()))
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(path))
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     return str(files.agg(F.count("*"), F.sum("length"), digest).first())

@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattsieve.functions.frames import concurrently, named
+from wattsieve.functions.runs import in_date_order
 from wattsieve.operators import calendars, feed
 from wattsieve.operators.stuck import revised_runs
 from wattsieve.settings import GateSettings, RollingSettings
@@ -43,7 +45,7 @@ REGION_LOAD = """
 
 @dataclass(frozen=True)
 class Arrival:
-    """The ``readings`` that a batch brought, and the stream's tables, which hold them already."""
+    """The ``readings`` that a batch brought, and the stream's tables that they go to."""
 
     readings: DataFrame
     current: DailyLog
@@ -59,6 +61,24 @@ class Arrival:
         values = self.current.read_days_of(days, READING_KEY)
         return values.select(*READING_KEY, "consumption_kwh").join(days, READING_KEY)
 
+    def whole_days(self) -> DataFrame:
+        """The current readings of all meters on the days of the batch."""
+        return self.current.read_days_of(self.readings)
+
+
+class FirstArrival(Arrival):
+    """The first batch is all that there is, so its followers needn't read it back."""
+
+    def blocks(self) -> DataFrame:
+        return calendars.with_changes(calendars.calendar_of(self.readings).limit(0), self.readings)
+
+    def nearby(self, blocks: DataFrame, reach: int) -> DataFrame:
+        placed = named(place=F.row_number().over(in_date_order()) - 1, follows_change=F.lit(True))
+        return self.readings.select(*READING_KEY, "consumption_kwh", *placed)
+
+    def whole_days(self) -> DataFrame:
+        return self.readings
+
 
 # Brings a derived table up to date after a batch.
 Follower = Callable[[Arrival], None]
@@ -133,7 +153,7 @@ def follow_region_load(store: StageStore, profiles: DataFrame) -> Follower:
 
     def revise(arrival: Arrival) -> None:
         days = (
-            arrival.current.read_days_of(arrival.readings)
+            arrival.whole_days()
             .join(regions, "meter_id")
             .groupBy("region_id", "reading_date")
             .agg(*named(reporting_meters=F.count("*"), total_kwh=F.sum("consumption_kwh")))
@@ -168,13 +188,13 @@ def start_ingest(
             lambda: materialize(feed.counting_readings(batch)),
             lambda: quarantine.append(rejected, batch_id),
         )
-        concurrently(
-            store.spark,
-            lambda: current.append(arrived),
-            lambda: calendar.append(calendars.calendar_of(arrived)),
-        )
-        for revise in followers:
-            revise(Arrival(arrived, current, calendar))
+        is_first = not current.table.exists()
+        arrival = (FirstArrival if is_first else Arrival)(arrived, current, calendar)
+        marked_days = calendars.calendar_of(arrived)
+        writes = [partial(current.append, arrived), partial(calendar.append, marked_days)]
+        revisions = [partial(revise, arrival) for revise in followers]
+        for steps in [writes + revisions] if is_first else [writes, revisions]:
+            concurrently(store.spark, *steps)
 
     return start(messages, store, job, absorb, trigger)
 
