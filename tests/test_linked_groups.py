@@ -80,7 +80,7 @@ def test_other_link_strengths(spark, min_shared):
     check_groups(spark, flagged, min_shared=min_shared, tile_size=2)
 
 
-def test_the_work_that_region_wide_days_cause_grows_no_faster_than_the_meters(spark, monkeypatch):
+def test_the_work_that_region_wide_days_cause_grows_in_step_with_the_meters(spark, monkeypatch):
     settle, comparisons = coincidence._settle_blocks, []
 
     def count_and_settle(blocks, *options):
@@ -98,4 +98,5 @@ def test_the_work_that_region_wide_days_cause_grows_no_faster_than_the_meters(sp
         links = (holds @ holds.T >= 6).sum(axis=1) - (holds.sum(axis=1) >= 6)
         found = tuples(linked_groups(frame(spark, rows, FLAGS)), "meter_id", "direct_links")
         assert found == [(f"M{meter:04}", links[meter]) for meter in np.flatnonzero(links)]
-    assert comparisons[1] <= 4 * comparisons[0]
+    # Comparing all pairs would give 16.
+    assert comparisons[1] / comparisons[0] == pytest.approx(4, rel=0.05)

@@ -162,4 +162,11 @@ def test_short_histories_score_alike_in_any_partitioning(spark, tmp_path):
         with configured(spark, layout):
             results.append(materialize(yearly_stl_short_histories(spark, data_dir)))
     assert assert_same_rows(*results, tolerance=1e-6) == len(rows)
-    assert results[0].where("reading_count < 730 and standard_score is not null").isEmpty()
+
+
+def test_rounding_noise_gets_no_score(spark):
+    rows = [
+        row for n in (660, 700, 729) for row in series(f"M{n}", seasonal_series(n, 365, seed=n))
+    ]
+    scored = stl_residual_detector(frame(spark, rows), StlSettings(min_readings=366))
+    assert scored.where("stl_anomaly_score is not null or stl_predicted_anomaly").isEmpty()

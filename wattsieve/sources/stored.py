@@ -109,8 +109,8 @@ class StoredTable:
 class DatedTable(StoredTable):
     """A stored table with one partition per day or month, its ``unit``, of ``date_column``.
 
-    A write replaces only the partitions that it concerns, and a read of some partitions neither
-    opens nor lists the others. So their cost doesn't depend on how long the history is.
+    A write replaces only the partitions that it concerns, and a read of some partitions doesn't
+    look into the others' folders. So their cost hardly depends on how long the history is.
     """
 
     unit: str
