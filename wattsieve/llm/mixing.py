@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from wattsieve.functions.frames import named
 from wattsieve.functions.ranking import running_totals, with_places
-from wattsieve.functions.skew import broadcast_if_small
 from wattsieve.llm.frames import join_salted, null_safe_key, store, unused_name, with_fields
 from wattsieve.llm.text import measure_texts
 from wattsieve.sources.scratch import keep_only_result
@@ -94,7 +93,7 @@ class MixPlan:
         key, turns = unused_name(docs, "key"), unused_name(docs, "turns")
         taken = self.documents.where(F.size("turns") > 0).select("key", "turns").toDF(key, turns)
         is_same = _row_key(self.identity, self.source, self.text) == F.col(key)
-        rows = docs.join(broadcast_if_small(taken), is_same).withColumn(turns, F.explode(turns))
+        rows = docs.join(taken, is_same).withColumn(turns, F.explode(turns))
         return with_fields(rows, F.col(turns)).drop(key, turns)
 
 
