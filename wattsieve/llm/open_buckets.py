@@ -13,15 +13,19 @@ faster than the input, with the number of members that lie just under the thresh
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattsieve.llm.frames import join_salted, store, with_totals
+from wattsieve.functions.frames import named
+from wattsieve.llm.frames import join_salted, shuffle_partitions, store, with_totals
 from wattsieve.llm.minhash import MinHashSettings
 
 COLUMNS_PER_PRODUCT = 4096
+SMALLEST_BLOCK = 32
 
 
 def _neighbourhoods(members: DataFrame, components: DataFrame) -> DataFrame:
@@ -60,18 +64,27 @@ def _within_reach(neighbours: DataFrame, sets: DataFrame, settings: MinHashSetti
 def _tiles(neighbours: DataFrame, settings: MinHashSettings) -> DataFrame:
     """Deal each neighbourhood into blocks, and send every block of guests to meet every block.
 
-    Guests are the members outside the host component; their blocks are numbered first.
+    Guests are the members outside the host component; their blocks are numbered first. Blocks are
+    smaller than their bound where that gives every shuffle partition a share of the comparisons.
     """
     is_guest = F.col("component") != F.col("host")
+    sizes = named(
+        n_rows=F.count("*"),
+        n_guests=F.count_if(is_guest),
+        guest_shingles=F.sum(F.when(is_guest, F.col("size"))),
+        host_shingles=F.sum(F.when(~is_guest, F.col("size"))),
+    )
+    sizes = store(neighbours.groupBy("host").agg(*sizes).where("n_guests > 0 and n_rows > 1"))
+    comparisons = sizes.agg(F.sum(F.col("n_guests").cast("double") * F.col("n_rows"))).first()[0]
+    even_side = math.sqrt((comparisons or 0) / shuffle_partitions(neighbours.sparkSession))
+    docs_per_block = min(settings.docs_per_block, max(even_side, SMALLEST_BLOCK))
 
-    def blocks(chosen: Column) -> Column:
-        by_docs = F.count_if(chosen) / settings.docs_per_block
-        by_shingles = F.sum(F.when(chosen, F.col("size"))) / settings.shingles_per_block
-        return F.ceil(F.greatest(by_docs, by_shingles))
+    def blocks(docs: Column, shingles: Column) -> Column:
+        return F.ceil(F.greatest(docs / docs_per_block, shingles / settings.shingles_per_block))
 
-    guests, hosts, draw = F.col("guests"), F.col("hosts"), F.xxhash64("id", "host")
-    counts = {"guests": blocks(is_guest), "hosts": blocks(~is_guest)}
-    counted = with_totals(neighbours, "host", "id", (guests > 0) & (F.col("n_rows") > 1), **counts)
+    guests = blocks(F.col("n_guests"), F.col("guest_shingles"))
+    hosts = blocks(F.col("n_rows") - F.col("n_guests"), F.col("host_shingles"))
+    counted, draw = join_salted(neighbours, sizes, "host", "id", sizes), F.xxhash64("id", "host")
     block = F.when(is_guest, F.pmod(draw, guests)).otherwise(guests + F.pmod(draw, hosts))
     partners = F.sequence(F.lit(0), F.when(is_guest, guests + hosts).otherwise(guests) - 1)
     return counted.select("host", "id", "component", block.alias("block"), partners.alias("meets"))
