@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wattsieve.functions.dates import utc_date
+from wattsieve.functions.frames import concurrently
 from wattsieve.functions.parsing import finite, parse_date, parse_flag, parse_number
 from wattsieve.sources.files import is_file, locate, read_text, replacing_writer, write_text
 from wattsieve.sources.scratch import materialize
@@ -164,19 +165,22 @@ def read_foreign_table(spark: SparkSession, path: str) -> DataFrame:
     return rows.select([adapt(field).alias(field.name) for field in rows.schema])
 
 
+def _holds_line_breaks(rows: DataFrame) -> bool:
+    texts = [rows[place] for place, (_, kind) in enumerate(rows.dtypes) if kind == "string"]
+    joined = F.concat_ws("", *texts)
+    return not rows.where(joined.contains("\n") | joined.contains("\r")).isEmpty()
+
+
 def write_readings(readings: DataFrame, path: str) -> None:
     """Export readings as Parquet or as CSV with a header, replacing an earlier export."""
-    rows = _with_file_header(readings)
+    writer = replacing_writer(_with_file_header(readings), path).format(file_format(path))
     if file_format(path) == "parquet":
-        replacing_writer(rows, path).format("parquet").save()
+        writer.save()
         return
-    strings = [rows[place] for place, (_, kind) in enumerate(rows.dtypes) if kind == "string"]
-    texts = F.concat_ws("", *strings)
-    seen, has_break = Observation(), texts.contains("\n") | texts.contains("\r")
-    writer = replacing_writer(rows.observe(seen, F.count_if(has_break).alias("breaks")), path)
-    writer.format("csv").options(**CSV_OPTIONS, dateFormat="yyyy-MM-dd").save()
-    note = json.dumps({"multi_line": bool(seen.get.get("breaks"))})
-    write_text(rows.sparkSession, f"{path}/{FORMAT_NOTE}", note)
+    save = writer.options(**CSV_OPTIONS, dateFormat="yyyy-MM-dd").save
+    spark = readings.sparkSession
+    _, multi_line = concurrently(spark, save, lambda: _holds_line_breaks(readings))
+    write_text(spark, f"{path}/{FORMAT_NOTE}", json.dumps({"multi_line": multi_line}))
 
 
 def describe_files(spark: SparkSession, path: str) -> str:
