@@ -70,19 +70,40 @@ def _interpolated(text: str, start: int, end: int, quoted: bool) -> Iterator[Pie
     yield Piece(start, end, quoted)
 
 
-def _expression(text: str, position: int) -> Iterator[Piece]:
-    """The pieces of the literals and names that are joined together from ``position`` on."""
-    while (operand := OPERAND.match(text, position)) and not operand["call"]:
+class _Reader:
+    """Reads the expressions of one text, in time that is linear in its length."""
+
+    def __init__(self, text: str):
+        self.text, self.followed = text, set()
+
+    def _follow(self, link: re.Pattern, position: int) -> int | None:
+        """Where the next operand begins, if a link leads to one.
+
+        A link belongs to the first expression that reaches it. Otherwise each target inside a long
+        chain would read all the rest of the chain again.
+        """
+        if position in self.followed or not (found := link.match(self.text, position)):
+            return None
+        self.followed.add(position)
+        return found.end()
+
+    def _pieces(self, operand: re.Match) -> Iterator[Piece]:
         if not operand["bare"]:
             inside = operand.span("block" if operand["fence"] else "line")
-            yield from _interpolated(text, *inside, True)
+            yield from _interpolated(self.text, *inside, True)
         elif PLACEHOLDER.search(operand["bare"]):
-            yield from _interpolated(text, *operand.span("bare"), False)
+            yield from _interpolated(self.text, *operand.span("bare"), False)
         else:
             yield Piece(*operand.span("bare"), False, operand["bare"])
-        if not (joiner := JOINER.match(text, operand.end())):
-            return
-        position = joiner.end()
+
+    def expression(self, start: int, joiner: re.Pattern) -> tuple[list[Piece], int]:
+        """The literals and names that are joined together from ``start`` on, and where they end."""
+        pieces, end = [], start
+        while start and (operand := OPERAND.match(self.text, start)) and not operand["call"]:
+            pieces += self._pieces(operand)
+            end = operand.end()
+            start = self._follow(joiner, end)
+        return pieces, end
 
 
 def _evaluate(text: str, pieces: list[Piece], known: dict[str, Constant]) -> Constant:
@@ -106,7 +127,8 @@ def assigned_constants(text: str) -> Iterator[tuple[str, Constant]]:
     as configuration files may refer forwards. A function's result is no constant.
     """
     targets = ((found[found.lastgroup], found.end()) for found in TARGET.finditer(text))
-    statements = [(name, list(_expression(text, position))) for name, position in targets]
+    reader = _Reader(text)
+    statements = [(name, reader.expression(position, JOINER)[0]) for name, position in targets]
     known: dict[str, Constant] = {}
     for name, pieces in statements:
         known[name] = _evaluate(text, pieces, known)
