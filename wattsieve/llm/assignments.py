@@ -9,17 +9,33 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice, pairwise, repeat
 from typing import NamedTuple
 
 _NAME = r"[A-Za-z_][\w.-]*"
+_TYPE = r"&?(?:[\w.]+\[)?(?:str|string|String|bytes|SecretStr)[]?]?(?:[ ]\|[ ]None)?"
 TARGET = re.compile(
     rf"""
-    (?: (?<![\w.-]) -{{0,2}} (?P<plain>{_NAME}) ["']? \]? [ \t]*
-        (?: : [ \t]* (?:str|string|String|bytes|&str) [ \t]* = | := | => | =(?!=) | :(?![:/]) )
+    (?: ^ [ \t]* (?P<several> {_NAME} (?: ,[ ]? {_NAME} )+ ) [ ] :?= [ ]
+      | (?<![\w.-]) -{{0,2}} (?P<plain>{_NAME}) (?: \[\d*\] | [ ]string | ["']? \]? ) [ \t]*
+        (?: : [ \t]* {_TYPE} [ \t]* = | := | => | =(?!=) | :(?![:/]) )
+      | (?<!\S) (?: (?:\#define|ENV|setenv) [ \t]+ | -- ) (?P<declared>{_NAME}) [ \t]+ (?![-=:\s])
       | \( ["'] (?P<argument>{_NAME}) ["'] ,
+      | \b (?:set|with) (?P<setter>[A-Z_]\w*) \( (?! ["'] {_NAME} ["'] , )
       | < (?P<element>{_NAME}) >
+      | :// [\w.%+-]* : (?P<in_url>[^\s/@"']+) @
     ) [ \t]*
     """,
+    re.VERBOSE | re.ASCII | re.MULTILINE,
+)
+# What may stand between a target and its first operand; it always matches.
+OPENING = re.compile(
+    r"""
+    (?: (?P<bracket>[(\[]) \s* | \\? \r?\n [ \t]+ ) (?= [rbfu]{0,2} ["'] ) (?! ["'][\w.-]+["']: )
+    | [|>] [-+]? \r?\n [ \t]+
+    | (?:Bearer|Basic) [ ]
+    |
+    """,
     re.VERBOSE | re.ASCII,
 )
 OPERAND = re.compile(
@@ -32,7 +48,9 @@ OPERAND = re.compile(
     """,
     re.VERBOSE | re.ASCII,
 )
-JOINER = re.compile(r"[ \t]*\+[ \t]*|[ \t]+\.{1,2}[ \t]+|[ \t]+(?=[\"'])")
+JOINER = re.compile(r"\s*\+\s*(?=[\"'])|[ \t]*\+[ \t]*|[ \t]+\.{1,2}[ \t]+|[ \t]+(?=[\"'])")
+JOINER_IN_BRACKETS = re.compile(rf"{JOINER.pattern}|\s+(?=[\"'])")
+COMMA = re.compile(r",\s*")
 PLACEHOLDER = re.compile(
     rf"\$\{{({_NAME})\}}|\{{\{{ *({_NAME}) *\}}\}}|\{{({_NAME})\}}|\$(\w+)", re.ASCII
 )
@@ -60,6 +78,9 @@ class Constant:
     parts: tuple[Constant, ...] = ()
 
 
+Statement = tuple[str, list[Piece]]
+
+
 def _interpolated(text: str, start: int, end: int, quoted: bool) -> Iterator[Piece]:
     for found in PLACEHOLDER.finditer(text, start, end):
         yield Piece(start, found.start(), quoted)
@@ -71,7 +92,7 @@ def _interpolated(text: str, start: int, end: int, quoted: bool) -> Iterator[Pie
 
 
 class _Reader:
-    """Reads the expressions of one text, in time that is linear in its length."""
+    """Reads the assignments of one text, in time that is linear in its length."""
 
     def __init__(self, text: str):
         self.text, self.followed = text, set()
@@ -96,7 +117,7 @@ class _Reader:
         else:
             yield Piece(*operand.span("bare"), False, operand["bare"])
 
-    def expression(self, start: int, joiner: re.Pattern) -> tuple[list[Piece], int]:
+    def _expression(self, start: int, joiner: re.Pattern) -> tuple[list[Piece], int]:
         """The literals and names that are joined together from ``start`` on, and where they end."""
         pieces, end = [], start
         while start and (operand := OPERAND.match(self.text, start)) and not operand["call"]:
@@ -105,6 +126,38 @@ class _Reader:
             start = self._follow(joiner, end)
         return pieces, end
 
+    def _values(self, opening: re.Match) -> Iterator[list[Piece]]:
+        """The expressions between commas that follow an opening; at least one, if only empty."""
+        start, joiner = opening.end(), JOINER_IN_BRACKETS if opening["bracket"] else JOINER
+        while start:
+            pieces, end = self._expression(start, joiner)
+            yield pieces
+            start = self._follow(COMMA, end)
+
+    def statements(self) -> Iterator[Statement]:
+        """Each name that receives a value, with the pieces of that value."""
+        for target in TARGET.finditer(self.text):
+            names = target[target.lastgroup].replace(" ", "").split(",")
+            opening = OPENING.match(self.text, target.end())
+            if target["in_url"]:
+                yield "url.password", list(_interpolated(self.text, *target.span("in_url"), True))
+            elif opening["bracket"] and len(names) == 1:
+                yield from zip(repeat(names[0]), self._values(opening))
+            else:
+                # With too few values, the first names were arguments and not part of the target.
+                values = list(islice(self._values(opening), len(names)))
+                yield from zip(names[-len(values) :], values)
+
+
+def _with_entries_named(text: str, statements: list[Statement]) -> list[Statement]:
+    """Where a ``value`` follows a ``name`` or ``key``, assign it to the name that they spell."""
+    named = list(statements)
+    for place, ((first, label), (second, value)) in enumerate(pairwise(statements)):
+        if label and first.lower() in ("key", "name") and second.lower() == "value":
+            named[place] = "name", label
+            named[place + 1] = text[label[0].start : label[-1].end], value
+    return named
+
 
 def _evaluate(text: str, pieces: list[Piece], known: dict[str, Constant]) -> Constant:
     parts, value = [], ""
@@ -121,14 +174,16 @@ def _evaluate(text: str, pieces: list[Piece], known: dict[str, Constant]) -> Con
 def assigned_constants(text: str) -> Iterator[tuple[str, Constant]]:
     """Each assignment's target and value, with the constants that it refers to filled in.
 
-    Knows ``=``, ``:=``, ``=>`` and ``:``, quoted keys, command line options, XML elements and calls
-    such as ``define("NAME", value)``; concatenation; and ``${name}``, ``$name``, ``{name}`` and
-    ``{{ name }}`` within values. A name means its latest earlier assignment, or else its last one,
-    as configuration files may refer forwards. A function's result is no constant.
+    Targets stand before ``=``, ``:=``, ``=>`` or ``:``, also quoted, typed or several at once. They
+    may be command line options, XML elements, ``#define`` and ``ENV`` lines, setters, calls such as
+    ``define("NAME", value)``, name and value entries, or the password of a URL. Values may be
+    concatenated, listed or continued on the next line, and hold ``${name}``, ``$name``, ``{name}``
+    and ``{{ name }}``.
+
+    A name means its latest earlier assignment, or else its last one, as configuration files may
+    refer forwards. A function's result is no constant.
     """
-    targets = ((found[found.lastgroup], found.end()) for found in TARGET.finditer(text))
-    reader = _Reader(text)
-    statements = [(name, reader.expression(position, JOINER)[0]) for name, position in targets]
+    statements = _with_entries_named(text, list(_Reader(text).statements()))
     known: dict[str, Constant] = {}
     for name, pieces in statements:
         known[name] = _evaluate(text, pieces, known)
