@@ -135,3 +135,25 @@ def test_a_long_conversation_is_formatted_in_segments_without_python(spark, caps
     assert tuples(digests) == [(7, 39, hashes[0], len(trained), hashes[1], len(said) + 12 * 39)]
     digests.explain()
     assert not re.search("Python|Pandas", capsys.readouterr().out)
+
+
+def test_ordinary_conversations_are_shuffled_once_from_rows_to_digests(spark, capsys):
+    rows = frame(spark, [(n % 3, n, "user", "Q") for n in range(30)], SCHEMAS["conversations"])
+    conversation_digests(format_chats(gather_turns(rows, 4))).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
+@pytest.mark.parametrize("hot", [7, None])
+def test_a_huge_conversation_is_split_even_if_its_rows_tie_or_repeat(spark, hot):
+    rows = [(hot, 0, "user", "same")] * 30 + [(hot, None, "user", f"t{n:02}") for n in range(30)]
+    rows = frame(spark, [(1, 0, "user", "Q"), *rows[::-1]], SCHEMAS["conversations"])
+    unsplit = tuples(gather_turns(rows, 4))
+    spark.conf.set("spark.wattsieve.maxGroupRows", "10")
+    try:
+        segments = gather_turns(rows, 4)
+    finally:
+        spark.conf.unset("spark.wattsieve.maxGroupRows")
+    assert tuples(segments) == unsplit
+    texts = ["same"] * 30 + [f"t{n:02}" for n in range(30)]
+    own = segments.where(F.col("conv_id").eqNullSafe(hot)).select("segment", "turns.text")
+    assert tuples(own) == [(n, texts[4 * n : 4 * n + 4]) for n in range(15)]

@@ -2,7 +2,7 @@
 
 A record is a JSON text. The paths of its nested fields are hashed into a fingerprint, and the
 fingerprint selects the layout that says where the turns are. A new dataset needs a new ``Layout``
-and no new code. Everything is a built-in expression on a single row, so nothing is shuffled.
+and no new code. Converting is a built-in expression on a single row, so it shuffles nothing.
 """
 
 from __future__ import annotations
@@ -11,11 +11,13 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattsieve.functions.frames import named
-from wattsieve.llm.frames import unused_name, with_computed
+from wattsieve.functions.ranking import with_places
+from wattsieve.functions.skew import split_large_groups
+from wattsieve.llm.frames import null_safe_key, store, unused_name, with_computed
 
 TURNS = "array<struct<role: string, text: string>>"
 
@@ -188,14 +190,30 @@ def canonical_turns(
     return with_computed(rows, "turns", F.coalesce(*cases).cast(TURNS)).drop(parsed)
 
 
+def _placed_range_by_range(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Number the turns of huge conversations. Repeated rows get stored ids to tell them apart."""
+    keys = {"chat": null_safe_key("conv_id"), "row": F.monotonically_increasing_id()}
+    keyed = store(rows.withColumns(keys))
+    return with_places(keyed, [*order, "row"], "place", ["chat"]).drop(*keys)
+
+
 def gather_turns(rows: DataFrame, turns_per_segment: int = 256) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into ``(conv_id, segment, turns)``.
 
-    A segment holds a range of turn numbers, so an endless conversation is spread over many rows and
-    tasks. Rows without a number come last, and ties are ordered by role and text. Repeated rows are
-    all kept, null roles and texts become empty, and a null id is a conversation of its own.
+    No segment has more than ``turns_per_segment`` turns, however they are numbered. Rows without a
+    number come last, and ties are ordered by role and text. Repeated rows are all kept, null roles
+    and texts become empty, and a null id is a conversation of its own.
+
+    The segments of an ordinary conversation share a partition, so that grouping them again needs no
+    shuffle. A conversation that is too long for one task is spread over many.
     """
-    segment = F.coalesce(F.expr(f"turn div {int(turns_per_segment)}"), F.lit(2**63 - 1))
-    said = F.struct("turn", _turn(F.col("role"), F.col("text")).alias("said"))
-    grouped = rows.groupBy("conv_id", segment.alias("segment"))
-    return grouped.agg(F.sort_array(F.collect_list(said))["said"].alias("turns"))
+    said = _turn(F.col("role"), F.col("text")).alias("said")
+    ordinary, huge = split_large_groups(rows.select("conv_id", "turn", said), ["conv_id"])
+    order = [F.asc_nulls_last("turn"), "said"]
+    place = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
+    placed = ordinary.withColumn("place", place.cast("long"))
+    if huge is not None:
+        placed = placed.unionByName(_placed_range_by_range(huge, order))
+    segment = F.expr(f"(place - 1) div {int(turns_per_segment)}").alias("segment")
+    turns = F.sort_array(F.collect_list(F.struct("place", "said")))["said"]
+    return placed.groupBy("conv_id", segment).agg(turns.alias("turns"))
