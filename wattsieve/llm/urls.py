@@ -13,6 +13,8 @@ _PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 # What says nothing about the page: credentials, mirror prefixes, a closing dot and default ports.
 HOST_NOISE = r"(?s)^(?:.*@)?(?:(?:www\d*|m)\.(?=.*\.[^:]))?|\.?(?::(?:80|443))?\z"
 TRACKING_PARAMETER = r"(?i)^(?:utm_[a-z]+|fbclid|gclid|msclkid|ref)(?:=|\z)"
+# The codes of letters, digits and "-._~", which mean the same whether escaped or not (RFC 3986).
+UNRESERVED_CODE = "[46][1-9A-F]|[57][0-9A]|3[0-9]|2[DE]|5F|7E"
 
 
 def host_of(url: Column) -> Column:
@@ -50,11 +52,27 @@ def _resolved(path: Column) -> Column:
     return F.when(path.contains("/.."), _without_parents(segments)).otherwise(plain)
 
 
+def _with_normal_escapes(url: Column) -> Column:
+    """Undo needless percent escapes, which could hide a listed URL, and upper-case the others."""
+
+    def normal(piece: Column) -> Column:
+        code, rest = F.upper(F.substring(piece, 2, 2)), F.substr(piece, F.lit(4))
+        return (
+            F.when(~piece.rlike("^%[0-9A-Fa-f]{2}"), piece)
+            .when(code.rlike(UNRESERVED_CODE), F.concat(F.unhex(code).cast("string"), rest))
+            .otherwise(F.concat(F.lit("%"), code, rest))
+        )
+
+    rewritten = F.array_join(F.transform(F.split(url, "(?=%)"), normal), "")
+    return F.when(url.contains("%"), rewritten).otherwise(url)
+
+
 def canonical_url(url: Column) -> Column:
     """The URL without scheme, fragment, host noise and tracking, and with sorted parameters.
 
-    It is null for a URL without a host. Paths keep their case and their percent escapes.
+    It is null for a URL without a host. Paths keep their case and the escapes that they need.
     """
+    url = _with_normal_escapes(url)
     parameters = F.split(F.regexp_extract(url, _PARTS, 3), "&")
     kept = F.filter(parameters, lambda each: (each != "") & ~each.rlike(TRACKING_PARAMETER))
     query = F.regexp_replace(F.array_join(F.sort_array(kept), "&"), r"(?s)^(?=.)", "?")
