@@ -7,6 +7,11 @@ doesn't need pass through it unchanged, whatever their names, and an empty table
 
 from __future__ import annotations
 
+import argparse
+import logging
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +22,11 @@ from wattsieve.llm.mixing import plan_mix, repeating_weights
 from wattsieve.llm.near_duplicates import drop_near_duplicates
 from wattsieve.llm.queries import SOURCE_WEIGHTS
 from wattsieve.llm.secret_scan import redacted
+from wattsieve.llm.stage_tables import store_stage
 from wattsieve.llm.tables import load_text_table
-from wattsieve.sources.scratch import scratch_path, temporary_tables
+from wattsieve.session import build_session
+from wattsieve.sources.scratch import scratch_path
+from wattsieve.sources.tables import table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,17 +75,34 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False
+) -> DataFrame:
     """Apply the stages to the ``documents`` table, and return the stored mix.
 
-    Each stage's table is written under its name below ``output_dir``, which must not hold one yet.
+    Each stage's table is written under its name below ``output_dir``, which must not hold one yet
+    unless ``resume`` is set. Then the stages that were finished from the same files are skipped.
     Without ``output_dir`` they go to the shared scratch folder and last as long as the application.
     """
     output_dir = output_dir or scratch_path(spark, "corpus")
-    docs = load_text_table(spark, sf_dir, "documents")
+    table, benchmark = (table_path(sf_dir, name) for name in ("documents", "benchmark"))
     for name, stage in STAGES:
-        with temporary_tables(spark):
-            result = stage(spark, docs, sf_dir)
-            result.write.parquet(f"{output_dir}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{output_dir}/{name}")
-    return docs
+        build = partial(stage, spark, spark.read.parquet(table), sf_dir)
+        table = store_stage(spark, f"{output_dir}/{name}", build, [table, benchmark], resume)
+    return spark.read.parquet(table)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and log how many rows each stage leaves."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("data_dir", help="the folder with the documents and benchmark tables")
+    parser.add_argument("output_dir", help="the folder for one table per stage")
+    parser.add_argument("--resume", action="store_true", help="reuse finished, unchanged stages")
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("wattsieve").setLevel(logging.INFO)
+    run(build_session(), options.data_dir, options.output_dir, options.resume)
+
+
+if __name__ == "__main__":
+    main()

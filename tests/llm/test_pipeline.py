@@ -1,12 +1,14 @@
 """The stages on planted cases, and every job on empty and on null rows."""
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import prose, with_clashing_columns, write_corpus
 from tests.support import frame, tuples
 from wattsieve.llm import queries
+from wattsieve.llm.stage_tables import read_note
 from wattsieve.llm.tables import SCHEMAS
 
 JOBS = [
@@ -67,3 +69,33 @@ def test_a_stage_copes_with_rows_of_nulls(spark, tmp_path, name, stage):
     docs = frame(spark, [(None,), (None,), (1,)], SCHEMAS["documents"])
     kept = stage(spark, docs, write_corpus(tmp_path, benchmark=[(None, None), (1, "word")]))
     assert tuples(kept) == ([] if name in ("language_id", "source_mix") else tuples(docs))
+
+
+def test_a_resumed_run_repeats_only_unfinished_and_outdated_stages(spark, tmp_path, monkeypatch):
+    calls, broken = [], {3}
+
+    def without_multiples(of):
+        def stage(spark, docs, sf_dir):
+            calls.append(of)
+            stays = F.raise_error("stopped").isNull() if of in broken else docs["doc_id"] % of > 0
+            return docs.where(stays)
+
+        return f"by_{of}", stage
+
+    def resumed():
+        calls.clear()
+        return [n for (n,) in tuples(corpus_pipeline.run(spark, data, out, resume=True), "doc_id")]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [without_multiples(of) for of in (2, 3, 5)])
+    data, out = write_corpus(tmp_path, documents=list(zip(range(10)))), str(tmp_path / "out")
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, data, out)
+    broken.clear()
+    assert resumed() == [1, 7] and calls == [3, 5]
+    assert resumed() == [1, 7] and calls == []
+    with pytest.raises(AnalysisException, match="already exists"):
+        corpus_pipeline.run(spark, data, out)
+
+    write_corpus(tmp_path, documents=list(zip(range(12))))
+    assert resumed() == [1, 7, 11] and calls == [2, 3, 5]
+    assert [read_note(spark, f"{out}/{name}")["rows"] for name in ("by_2", "by_2-2")] == [5, 6]
