@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from wattsieve.functions.frames import named, require_columns
 from wattsieve.functions.quantiles import exact_quantiles
-from wattsieve.functions.skew import join_null_safe
 from wattsieve.operators.rolling import rolling_zscore
 from wattsieve.operators.stl import stl_residual_detector
 from wattsieve.settings import RunSettings
@@ -28,14 +27,18 @@ def score_with_both(
 
 
 def join_scores(rolling: DataFrame, stl: DataFrame) -> DataFrame:
-    """Give every rolling row its STL score, for detectors that ran apart."""
+    """Give every rolling row its STL score, for detectors that ran apart.
+
+    Null dates match each other. A row without a meter belongs to no series and gets no score.
+    """
     require_columns(rolling, ROLLING_COLUMNS, "the rolling table")
     require_columns(stl, STL_COLUMNS, "the STL table")
     scores = stl.select(STL_COLUMNS).where(F.col("stl_anomaly_score").isNotNull())
+    scores = scores.toDF("_meter", "_date", "stl_anomaly_score")
+    same = (F.col("meter_id") == F.col("_meter")) & F.col("reading_date").eqNullSafe(F.col("_date"))
     # Both sides have a row per reading, so neither is ever worth broadcasting.
-    return join_null_safe(
-        rolling.drop("stl_anomaly_score"), scores.hint("merge"), READING_KEY, "left"
-    )
+    joined = rolling.drop("stl_anomaly_score").join(scores.hint("merge"), same, "left")
+    return joined.drop("_meter", "_date")
 
 
 def global_threshold(

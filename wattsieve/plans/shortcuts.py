@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wattsieve.operators.hybrid import SCORE_COLUMNS, hybrid_flags, score_with_both
@@ -13,7 +15,13 @@ from wattsieve.plans.origins import stage_origins
 from wattsieve.settings import RunSettings
 from wattsieve.sources.scratch import keep_only_result, materialize, temporary_tables
 from wattsieve.sources.stages import StageStore
-from wattsieve.sources.tables import OPTIONAL_COLUMNS, READING_KEY, load_readings, table_path
+from wattsieve.sources.tables import (
+    OPTIONAL_COLUMNS,
+    READING_KEY,
+    load_readings,
+    load_table,
+    table_path,
+)
 
 
 class RunResults:
@@ -64,9 +72,12 @@ class RunResults:
         return keep_only_result(self.spark, self._incidents)
 
     def stage(self, name: str) -> DataFrame:
-        """The stored ``hybrid``, ``incidents`` or ``meter_risk``, written first if need be."""
+        """The stored table of a stage up to ``meter_risk``, written first if need be."""
         store, inputs = self.store, ("consumption_kwh", *OPTIONAL_COLUMNS)
+        readings = partial(load_table, self.spark, self.data_dir, "consumption_daily")
         write = {
+            "rolling": lambda: stages.run_rolling(store, readings(), self.settings),
+            "stl": lambda: stages.run_stl(store, readings(), self.settings),
             "hybrid": lambda: stages.store_hybrid(store, self.hybrid_days(*inputs)),
             "incidents": lambda: store.write(name, self._incidents()),
             "meter_risk": lambda: store.write(

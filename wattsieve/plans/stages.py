@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 from wattsieve.operators import hybrid, incidents, labels, risk
 from wattsieve.operators.rolling import rolling_zscore
 from wattsieve.operators.stl import DETECTOR_COLUMNS, failed_fits, stl_residual_detector
+from wattsieve.session import session_setting
 from wattsieve.settings import RunSettings
+from wattsieve.sources.buckets import NEEDS_ALL_JOIN_KEYS
 from wattsieve.sources.scratch import materialize
 from wattsieve.sources.stages import StageStore
 
 log = logging.getLogger(__name__)
 
+ROLLING_RESULT = ("anomaly_score", "predicted_anomaly")
+
 
 def count_by(rows: DataFrame, column: str) -> dict:
     """Row counts for a column with only a handful of values, such as a label."""
@@ -34,21 +38,26 @@ def store_rolling(store: StageStore, scored: DataFrame) -> DataFrame:
 
 
 def run_rolling(store: StageStore, readings: DataFrame, settings: RunSettings) -> DataFrame:
-    """Run the rolling detector alone, and store its table."""
-    return store_rolling(store, rolling_zscore(readings, settings.rolling))
+    """Run the rolling detector alone, and store its table in buckets of meters."""
+    scored = rolling_zscore(readings, settings.rolling)
+    return store.write_bucketed("rolling", scored.drop(*DETECTOR_COLUMNS), "meter_id")
+
+
+def _with_failures_listed(store: StageStore, stored: DataFrame) -> DataFrame:
+    failures = store.write("stl_failed_fits", failed_fits(stored))
+    store.report("stl", {"meters_not_fitted": count_by(failures, "stl_error")})
+    return stored
 
 
 def store_stl(store: StageStore, scored: DataFrame) -> DataFrame:
     """Store ``stl``, the input columns with the residual scores, and list the unfitted meters."""
-    scored = store.write("stl", scored.drop("anomaly_score", "predicted_anomaly"))
-    failures = store.write("stl_failed_fits", failed_fits(scored))
-    store.report("stl", {"meters_not_fitted": count_by(failures, "stl_error")})
-    return scored
+    return _with_failures_listed(store, store.write("stl", scored.drop(*ROLLING_RESULT)))
 
 
 def run_stl(store: StageStore, readings: DataFrame, settings: RunSettings) -> DataFrame:
-    """Run the STL detector alone, and store its table."""
-    return store_stl(store, stl_residual_detector(readings, settings.stl))
+    """Run the STL detector alone, and store its table in buckets of meters."""
+    scored = stl_residual_detector(readings, settings.stl).drop(*ROLLING_RESULT)
+    return _with_failures_listed(store, store.write_bucketed("stl", scored, "meter_id"))
 
 
 def warn_of_unfitted_meters(store: StageStore, settings: RunSettings) -> int:
@@ -75,7 +84,7 @@ def run_hybrid(
     """Store ``hybrid``: the input columns, each day's two scores, and whether it is a candidate.
 
     The scores are joined from the stored ``rolling`` and ``stl`` tables, unless they are at hand
-    side by side as ``scored``, from ``score_readings``.
+    side by side as ``scored``, from ``score_readings``. Bucketed tables are joined where they lie.
     """
     if scored is None:
         rolling = store.read("rolling", hybrid.ROLLING_COLUMNS)
@@ -84,7 +93,8 @@ def run_hybrid(
     else:
         days = scored.drop("residual", "stl_predicted_anomaly", "stl_error")
     threshold = hybrid.global_threshold(scored, settings.hybrid_quantile)
-    return store_hybrid(store, hybrid.flag_candidates(days, threshold))
+    with session_setting(store.spark, NEEDS_ALL_JOIN_KEYS, "false"):
+        return store_hybrid(store, hybrid.flag_candidates(days, threshold))
 
 
 def run_incidents(store: StageStore, settings: RunSettings) -> DataFrame:

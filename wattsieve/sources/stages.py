@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 
 from wattsieve.errors import MissingStageError
 from wattsieve.functions.frames import require_columns
-from wattsieve.sources import files
+from wattsieve.session import SHUFFLE_PARTITIONS
+from wattsieve.sources import buckets, files
 from wattsieve.sources.scratch import scratch_path
 
 log = logging.getLogger(__name__)
@@ -41,6 +42,13 @@ class StageStore:
         self._write_manifest(name, {"schema": rows.schema.jsonValue()})
         return self._load(name, rows.schema)
 
+    def write_bucketed(self, name: str, rows: DataFrame, key: str) -> DataFrame:
+        """Like ``write``, for rows just shuffled by ``key``. Readers inherit that partitioning."""
+        layout = {"key": key, "count": int(self.spark.conf.get(SHUFFLE_PARTITIONS))}
+        buckets.write(rows, self.path(name), **layout)
+        self._write_manifest(name, {"schema": rows.schema.jsonValue(), "buckets": layout})
+        return self._load(name, rows.schema)
+
     def record_origin(self, name: str, made_from: str) -> None:
         """Note what a finished table was made from, which allows a later run to reuse it."""
         self._write_manifest(name, {**self._manifest(name), "made_from": made_from})
@@ -50,7 +58,11 @@ class StageStore:
         manifest = self._manifest(name)
         if not manifest:
             raise MissingStageError(f"no finished {name} table in {self.folder}; run it first")
-        rows = self._load(name, StructType.fromJson(manifest["schema"]))
+        schema = StructType.fromJson(manifest["schema"])
+        if "buckets" in manifest:
+            rows = buckets.read(self.spark, self.path(name), schema, **manifest["buckets"])
+        else:
+            rows = self._load(name, schema)
         require_columns(rows, required, f"the {name} table")
         return rows
 
