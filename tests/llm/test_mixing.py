@@ -52,6 +52,24 @@ def test_every_stretch_of_the_mix_has_the_target_shares_in_any_partitioning(spar
     assert not rows[rows["source"] == "hot"]["doc_id"].is_monotonic_increasing
 
 
+def test_long_documents_give_way_to_those_that_still_fit_the_target(spark):
+    docs = sources(spark, null=[5000] * 30 + [60] * 5 + [2] * 100, web=[10] * 100)
+
+    def mixed(**settings):
+        plan = plan_mix(docs, listed_weights({}, 1), MixSettings(budget_words=600, **settings))
+        rows = plan.mix(docs).fillna("books").toPandas()
+        rows["size"] = rows["text"].str.len() // 2
+        return rows.sort_values("mix_position", ignore_index=True)
+
+    in_shuffled_order, rows = mixed(tolerated_shortfall=1), mixed(tolerated_shortfall=0)
+    assert in_shuffled_order.query("source == 'books'")["size"].sum() < 150
+    assert rows.groupby("source")["size"].sum().to_dict() == {"books": 300, "web": 300}
+    assert rows.groupby("source")["size"].cumsum().is_monotonic_increasing
+    assert (rows.groupby("doc_id").cumcount() + 1 == rows["epoch"]).all()
+    with as_on_a_large_cluster(spark):
+        assert mixed(tolerated_shortfall=0).equals(rows)
+
+
 def test_odd_rows_and_a_budget_beyond_all_supply(spark):
     rows = [
         (1, "s", "a b"),
@@ -84,4 +102,7 @@ def test_the_job_brings_every_source_near_its_target(spark, corpus):
     by_source = usage.groupby("source", dropna=False)
     assert by_source["target"].first().sum() == pytest.approx(usage["size"].sum())
     assert (by_source["target"].first() - by_source["taken"].sum() < by_source["size"].max()).all()
+    gap = usage["target"] - by_source["taken"].transform("sum")
+    would_fit = (usage["copies"] < 3) & usage["size"].between(1, gap)
+    assert not (would_fit & (gap > 0.01 * usage["target"])).any()
     assert 0 <= usage["size"].sum() - usage["taken"].sum() < usage["size"].max()

@@ -5,7 +5,10 @@ A document's virtual finish time is its source's words up to and including it, d
 source's target. Sorting by that time interleaves the sources, so that not only the whole mix but
 every stretch of it has the target shares. The mix ends where the budget does.
 
-Both running sums are taken range by range, so no source passes through a single task. Only ids and
+Documents are never cut, so one that is longer than what is left of its source's target would hold
+up all behind it. It gives way to those that still fit.
+
+All running sums are taken range by range, so no source passes through a single task. Only ids and
 sizes are sorted; the texts are joined to the finished schedule.
 """
 
@@ -19,9 +22,10 @@ from pyspark.sql import functions as F
 
 from wattsieve.functions.frames import named
 from wattsieve.functions.ranking import running_totals, with_places
+from wattsieve.functions.skew import join_lookup
 from wattsieve.llm.frames import join_salted, null_safe_key, store, unused_name, with_fields
 from wattsieve.llm.text import measure_texts
-from wattsieve.sources.scratch import keep_only_result
+from wattsieve.sources.scratch import keep_only_result, release
 
 # Adds a ``weight`` to the table of ``source`` and ``source_size``.
 Weighting = Callable[[DataFrame], DataFrame]
@@ -29,15 +33,22 @@ Weighting = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class MixSettings:
-    """The words wanted, by default as many as the corpus has, and how often a text may be used."""
+    """The words wanted, by default as many as the corpus has, and how often a text may be used.
+
+    A source keeps its shuffled order unless a long document would cost it more than the share
+    ``tolerated_shortfall`` of its target.
+    """
 
     budget_words: int | None = None
     max_epochs: int = 3
     seed: int = 42
+    tolerated_shortfall: float = 0.01
 
     def __post_init__(self):
         if self.max_epochs < 1 or (self.budget_words or 0) < 0:
             raise ValueError("max_epochs must be positive, and budget_words not negative")
+        if not 0 <= self.tolerated_shortfall <= 1:
+            raise ValueError("tolerated_shortfall must lie between 0 and 1")
 
 
 def listed_weights(weights: Mapping[str | None, float], others: float = 0.0) -> Weighting:
@@ -112,16 +123,51 @@ def _with_targets(sources: DataFrame, budget: int, max_epochs: int) -> DataFrame
         words_per_weight = raised
 
 
+def _lined_up(queued: DataFrame, settings: MixSettings) -> DataFrame:
+    """One turn per document and epoch, with the words that its source has ``served`` at its end."""
+    waiting = queued.withColumn("words", F.col("size") * F.col("rows"))
+    waiting = waiting.where((F.col("words") > 0) & (F.col("target") > 0))
+    shuffled = [F.xxhash64(F.lit(settings.seed), "key"), "key"]
+    once = store(running_totals(waiting, shuffled, {"served": F.col("words")}, by=["queue"]))
+    turns = once.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(settings.max_epochs))))
+    served = (F.col("epoch") - 1) * F.col("source_size") + F.col("served")
+    return turns.select("queue", "target", "key", "epoch", "words", served.alias("served"))
+
+
+def _blocked_queues(turns: DataFrame, tolerated_shortfall: float) -> DataFrame:
+    """The queues that stop short though a later document would fit, and the words ``reached``."""
+    is_in_time = F.col("served") <= F.col("target")
+    ends = named(
+        reached=F.max(F.when(is_in_time, F.col("served")).otherwise(0)),
+        shortest=F.min(F.when(~is_in_time, F.col("words"))),
+    )
+    gap = F.col("target") - F.col("reached")
+    is_blocked = (gap > tolerated_shortfall * F.col("target")) & (F.col("shortest") <= gap)
+    return turns.groupBy("queue", "target").agg(*ends).where(is_blocked).select("queue", "reached")
+
+
+def _unblocked(turns: DataFrame, tolerated_shortfall: float) -> DataFrame:
+    """In blocked queues, let the documents that fit the target overtake those that don't.
+
+    Every pass narrows the gap of every blocked queue. Turns within the target keep their places.
+    """
+    while count := (blocked := store(_blocked_queues(turns, tolerated_shortfall))).count():
+        marked = join_lookup(turns, blocked, ["queue"], "key", "left", count)
+        moves = F.col("reached").isNotNull() & (F.col("served") > F.col("target"))
+        order = [F.col("words") > F.col("target") - F.col("reached"), "served"]
+        moved = running_totals(marked.where(moves), order, {"since": F.col("words")}, by=["queue"])
+        moved = moved.withColumn("served", F.col("reached") + F.col("since"))
+        stayed, before = marked.where(~moves), turns
+        turns = store(stayed.select(turns.columns).union(moved.select(turns.columns)))
+        release(before, blocked)
+    return turns
+
+
 def _schedule(queued: DataFrame, budget: int, settings: MixSettings) -> DataFrame:
     """The ``turns`` of every ``key`` that the mix takes."""
-    words = F.col("size") * F.col("rows")
-    waiting = queued.where((words > 0) & (F.col("target") > 0))
-    shuffled = [F.xxhash64(F.lit(settings.seed), "key"), "key"]
-    lined_up = store(running_totals(waiting, shuffled, {"served": words}, by=["queue"]))
-    epochs = F.sequence(F.lit(1), F.lit(settings.max_epochs))
-    repeated = lined_up.withColumn("epoch", F.explode(epochs))
-    finish = ((F.col("epoch") - 1) * F.col("source_size") + F.col("served")) / F.col("target")
-    timed = repeated.select("key", "epoch", words.alias("words"), finish.alias("finish"))
+    lined_up = _unblocked(_lined_up(queued, settings), settings.tolerated_shortfall)
+    finish = F.col("served") / F.col("target")
+    timed = lined_up.select("key", "epoch", "words", finish.alias("finish"))
     sums = {"spent": F.col("words"), "mix_position": F.lit(1)}
     mixed = running_totals(timed, ["finish", "key", "epoch"], sums).where(F.col("spent") <= budget)
     turns = F.sort_array(F.collect_list(F.struct("epoch", "mix_position")))
@@ -139,9 +185,10 @@ def plan_mix(
     """Schedule the documents. A text's size is its number of words between white space.
 
     A source's target is its weight's share of the budget, but at most ``max_epochs`` times its
-    size. The mix never exceeds the budget, and no source falls short by a whole document. Null is
-    a source of its own. Null and wordless texts have size 0 and are never taken, nor are sources
-    without a positive weight. Ties are broken by id, so reruns agree.
+    size. The mix never exceeds the budget. No source falls short by its longest document, nor by
+    more than ``tolerated_shortfall`` while it has a document left that fits. Null is a source of
+    its own. Null and wordless texts have size 0 and are never taken, nor are sources without a
+    positive weight. Ties are broken by id, so reruns agree.
     """
 
     def documents() -> DataFrame:
