@@ -19,6 +19,12 @@ def sources(spark, **sizes):
     return frame(spark, rows, DOCS)
 
 
+def test_a_long_list_of_weights_is_applied(spark):
+    weigh = listed_weights({None: 0.5, **{f"s{n}": n for n in range(1000)}}, others=7)
+    weighed = weigh(frame(spark, [(None,), ("s0",), ("s999",), ("unlisted",)], "source string"))
+    assert tuples(weighed) == [(None, 0.5), ("s0", 0), ("s999", 999), ("unlisted", 7)]
+
+
 def test_the_excess_of_small_sources_is_shared_again(spark):
     # The weights of B, a, b and null are 5, 2, 1 and 5. Of 1,000 words B can give 30 and then "a"
     # only 180, which leaves 790 for the other two.

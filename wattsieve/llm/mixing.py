@@ -53,10 +53,9 @@ class MixSettings:
 
 def listed_weights(weights: Mapping[str | None, float], others: float = 0.0) -> Weighting:
     """Weigh the named sources as given; None names the documents without a source."""
-    weight = F.lit(float(others))
-    for source, value in weights.items():
-        weight = F.when(F.col("source").eqNullSafe(source), float(value)).otherwise(weight)
-    return lambda sources: sources.withColumn("weight", weight)
+    source = F.col("source")
+    cases = [F.when(source.eqNullSafe(name), float(weight)) for name, weight in weights.items()]
+    return lambda sources: sources.withColumn("weight", F.coalesce(*cases, F.lit(float(others))))
 
 
 def repeating_weights(cycle: Sequence[float]) -> Weighting:
