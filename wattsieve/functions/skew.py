@@ -26,9 +26,18 @@ def max_broadcast_rows(spark: SparkSession) -> int:
 
 
 def broadcast_if_small(stored: DataFrame, row_count: int | None = None) -> DataFrame:
-    """Mark a stored table of narrow rows for broadcast if its row count allows; else leave it."""
+    """Mark a stored table of narrow rows for broadcast if its row count allows; else forbid it."""
     row_count = stored.count() if row_count is None else row_count
-    return F.broadcast(stored) if row_count <= max_broadcast_rows(stored.sparkSession) else stored
+    is_small = row_count <= max_broadcast_rows(stored.sparkSession)
+    return F.broadcast(stored) if is_small else never_broadcast(stored)
+
+
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have the next join shuffle both its sides.
+
+    Spark broadcasts by the size of the files, and millions of sorted keys take only a few MB there.
+    """
+    return rows.hint("merge")
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattsieve.functions.frames import named
+from wattsieve.functions.skew import never_broadcast
 
 CALENDAR = "meter_id string, block int, days bigint"
 
@@ -42,7 +43,7 @@ def _each_reading() -> Column:
 def with_changes(calendar: DataFrame, changes: DataFrame) -> DataFrame:
     """The blocks of the changed meters, with their ``changed`` days and the readings ``before``."""
     marked = calendar_of(changes).withColumn("changed", F.col("days"))
-    touched = calendar.join(marked.select("meter_id"), "meter_id", "semi")
+    touched = calendar.join(never_broadcast(marked.select("meter_id")), "meter_id", "semi")
     both = touched.withColumn("changed", F.lit(0)).union(marked).repartition("meter_id")
     count = F.bit_count("days")
     before = F.sum(count).over(Window.partitionBy("meter_id").orderBy("block")) - count

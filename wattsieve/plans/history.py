@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wattsieve.functions.dates import on_dates_of
 from wattsieve.functions.frames import concurrently
-from wattsieve.functions.skew import broadcast_if_small
+from wattsieve.functions.skew import broadcast_if_small, never_broadcast
 from wattsieve.operators import calendars, feed
 from wattsieve.operators.quick_ranking import quick_ranking, rank_movements
 from wattsieve.operators.rolling import rolling_zscore
@@ -74,7 +74,8 @@ def _with_before(stored: DataFrame) -> DataFrame:
 def _changed_rows(table: MonthlyTable, incoming: DataFrame) -> DataFrame:
     """The incoming readings that are new or different, with the table's other columns."""
     stored = table.read_parts(table.parts_of(incoming)).where(on_dates_of(incoming))
-    compared = incoming.join(_with_before(stored).drop("consumption_kwh"), READING_KEY, "left")
+    stored = never_broadcast(_with_before(stored).drop("consumption_kwh"))
+    compared = incoming.join(stored, READING_KEY, "left")
     return compared.where("not consumption_kwh <=> before.consumption_kwh")
 
 
@@ -110,7 +111,8 @@ def _rescored_days(table: MonthlyTable, calendar: DataFrame, incoming: DataFrame
     blocks = calendars.with_changes(calendar, changes)
     days = materialize(calendars.days_around_changes(blocks, RollingSettings().reach))
     stored = _with_before(table.read_parts(table.parts_of(days)))
-    stored = stored.join(broadcast_if_small(days), READING_KEY, "semi")
+    days = broadcast_if_small(days)
+    stored = stored.join(days, READING_KEY, "semi")
     return feed.rescore_affected_days(feed.apply_changes(stored, changes).join(days, READING_KEY))
 
 

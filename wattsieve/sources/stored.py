@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from wattsieve.functions.dates import on_dates_of
 from wattsieve.functions.frames import empty_frame
-from wattsieve.functions.skew import broadcast_if_small
+from wattsieve.functions.skew import broadcast_if_small, never_broadcast
 from wattsieve.sources import files
 
 SETTLED, PUBLISHING = "settled", "publishing"
@@ -181,7 +181,8 @@ class DatedTable(StoredTable):
 
         def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
             added = changes.where(keep) if keep else changes
-            return stored.join(changes, list(key), "anti").unionByName(added.select(stored.columns))
+            others = stored.join(never_broadcast(changes), list(key), "anti")
+            return others.unionByName(added.select(stored.columns))
 
         self.merge(rows, combine)
 
