@@ -32,3 +32,8 @@ def plans_of(spark, tmp_path, monkeypatch, capsys):
 def test_rescoring_broadcasts_no_table_over_the_row_limit(plans_of):
     rows, plans = plans_of(history.incremental_rolling_rescore)
     assert rows == 3 and "SortMergeJoin" in plans and "Broadcast" not in plans
+
+
+def test_merging_broadcasts_no_table_over_the_row_limit(plans_of):
+    rows, plans = plans_of(history.upsert_feed_into_history)
+    assert rows == 41 and "SortMergeJoin" in plans and "Broadcast" not in plans

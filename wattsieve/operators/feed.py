@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wattsieve.functions.dates import on_dates_of, utc_date
 from wattsieve.functions.parsing import finite
+from wattsieve.functions.skew import broadcast_if_small
 from wattsieve.operators.rolling import rolling_zscore
 from wattsieve.settings import RollingSettings
 from wattsieve.sources.tables import READING_KEY
@@ -84,7 +85,7 @@ def mark_changes(merged: DataFrame, changes: DataFrame) -> DataFrame:
     """
     kind = F.when(F.col("previous_kwh").isNull(), "inserted").otherwise("updated")
     merged, touched = merged.select(*READING_KEY, "consumption_kwh"), on_dates_of(changes)
-    changes = changes.withColumn("change_kind", kind)
+    changes = broadcast_if_small(changes.withColumn("change_kind", kind))
     marked = merged.where(touched).join(changes, READING_KEY, "left")
     marked = marked.unionByName(merged.where(~touched), allowMissingColumns=True)
     is_unchanged = F.col("change_kind").isNull()
