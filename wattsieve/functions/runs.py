@@ -10,6 +10,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from wattsieve.session import SHUFFLE_PARTITIONS
+from wattsieve.sources.files import input_bytes
+
+
+def series_tasks(rows: DataFrame) -> int | None:
+    """How many tasks should sort these rows; None if a single one could.
+
+    A reading takes some forty times more room in a sort than in Parquet, so partitions that Spark
+    sizes by compressed bytes spill. The number is a multiple of the session's shuffle partitions.
+    """
+    conf = rows.sparkSession.conf
+    needed = -(-input_bytes(rows) // int(conf.get("spark.wattsieve.bytesPerTask", "4194304")))
+    usual = int(conf.get(SHUFFLE_PARTITIONS))
+    return -(-needed // usual) * usual if needed > 1 else None
+
+
+def spread_series(rows: DataFrame, by: Sequence[str] = ("meter_id",)) -> DataFrame:
+    """Shuffle whole series into tasks whose size doesn't grow with the input.
+
+    Spark skips the shuffle if an earlier step has spread the same rows in the same way.
+    """
+    tasks = series_tasks(rows)
+    return rows.repartition(tasks, *by) if tasks else rows.repartition(*by)
+
 
 def in_date_order(by: Sequence[str] = ("meter_id",)) -> WindowSpec:
     """The window over one series, by default a meter's readings, with undated rows last."""

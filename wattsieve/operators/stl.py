@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from wattsieve.functions.loess import trend_and_season
 from wattsieve.functions.robust import NORMAL_MAD, TOLERANCE
+from wattsieve.functions.runs import spread_series
 from wattsieve.settings import StlSettings
 
 ADDED_COLUMNS = """
@@ -122,7 +123,8 @@ def stl_decompose(
         for table in _whole_meters(batches, by):
             yield from _score_meters(table, settings, by).to_batches()
 
-    ordered = readings.repartition(*by).sortWithinPartitions(*by, F.asc_nulls_last("reading_date"))
+    in_order = *by, F.asc_nulls_last("reading_date")
+    ordered = spread_series(readings, by).sortWithinPartitions(*in_order)
     return ordered.mapInArrow(score_partition, StructType([*readings.schema, *added]))
 
 

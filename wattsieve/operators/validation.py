@@ -26,7 +26,7 @@ from wattsieve.errors import DatasetBlockedError
 from wattsieve.functions.frames import concurrently, named, names_that_hold, one_row, side_by_side
 from wattsieve.functions.quantiles import exact_quantiles
 from wattsieve.functions.ranking import smallest_values
-from wattsieve.functions.runs import in_date_order
+from wattsieve.functions.runs import in_date_order, spread_series
 from wattsieve.functions.skew import split_large_groups
 from wattsieve.settings import GateSettings
 from wattsieve.sources.readings import MISFIT, typed_columns
@@ -148,7 +148,7 @@ def examine_meters(cells: DataFrame, by: Sequence[str], settings: GateSettings)
     series = in_date_order(meter)
     day, kwh = F.struct("reading_date"), F.col("consumption_kwh")
     place = F.row_number().over(series)
-    days = _at_most_daily(cells, meter).withColumns(
+    days = spread_series(_at_most_daily(cells, meter), meter).withColumns(
         {
             "place": place,
             "run_start": F.when(kwh == F.lag(kwh).over(series), None).otherwise(place),

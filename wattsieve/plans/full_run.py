@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattsieve.functions.frames import concurrently, empty_frame
+from wattsieve.functions.frames import empty_frame
 from wattsieve.operators.validation import ValidationReport, validate_dataset
 from wattsieve.plans import stages
 from wattsieve.plans.origins import stage_origins
@@ -58,29 +58,16 @@ def _run_missing_stages(
 ) -> None:
     """Run the stages named in ``missing`` in order, and record the origin given there for each."""
     steps = {
-        "rolling": lambda: stages.run_rolling(store, readings, settings),
         "stl": lambda: stages.run_stl(store, readings, settings),
+        "rolling": lambda: stages.run_rolling_after_stl(store, settings),
         "hybrid": lambda: stages.run_hybrid(store, settings),
         "incidents": lambda: stages.run_incidents(store, settings),
         "meter_risk": lambda: stages.run_meter_risk(store, settings),
         "ranking": lambda: stages.run_ranking(store),
     }
-
-    def run(*names: str) -> None:
-        for name in filter(missing.__contains__, names):
-            steps[name]()
-            store.record_origin(name, missing[name])
-
-    if "rolling" not in missing or "stl" not in missing:
-        run(*steps)
-        return
-    # With both scores side by side, no stage has to wait for the detectors' own tables.
-    scored = stages.score_readings(readings, settings)
-    steps["rolling"] = lambda: stages.store_rolling(store, scored)
-    steps["stl"] = lambda: stages.store_stl(store, scored)
-    steps["hybrid"] = lambda: stages.run_hybrid(store, settings, scored)
-    later = ("hybrid", "incidents", "meter_risk", "ranking")
-    concurrently(store.spark, lambda: run(*later), lambda: run("stl", "rolling"))
+    for name in filter(missing.__contains__, steps):
+        steps[name]()
+        store.record_origin(name, missing[name])
 
 
 def run_stages(

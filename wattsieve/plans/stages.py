@@ -7,13 +7,13 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattsieve.functions.runs import series_tasks, spread_series
 from wattsieve.operators import hybrid, incidents, labels, risk
 from wattsieve.operators.rolling import rolling_zscore
 from wattsieve.operators.stl import DETECTOR_COLUMNS, failed_fits, stl_residual_detector
 from wattsieve.session import session_setting
 from wattsieve.settings import RunSettings
 from wattsieve.sources.buckets import NEEDS_ALL_JOIN_KEYS
-from wattsieve.sources.scratch import materialize
 from wattsieve.sources.stages import StageStore
 
 log = logging.getLogger(__name__)
@@ -27,39 +27,30 @@ def count_by(rows: DataFrame, column: str) -> dict:
     return dict(sorted(counts, key=lambda row: -row[1]))
 
 
-def score_readings(readings: DataFrame, settings: RunSettings) -> DataFrame:
-    """Both detectors' columns from one shuffle and sort, as a scratch table for the stages."""
-    return materialize(hybrid.score_with_both(readings, settings))
-
-
-def store_rolling(store: StageStore, scored: DataFrame) -> DataFrame:
-    """Store ``rolling``: the input columns with the rolling score and flag, and nothing of STL."""
-    return store.write("rolling", scored.drop(*DETECTOR_COLUMNS))
+def run_rolling(store: StageStore, readings: DataFrame, settings: RunSettings) -> DataFrame:
+    """Store ``rolling`` in buckets of meters: the input columns with the rolling score and flag."""
+    scored = rolling_zscore(spread_series(readings.drop(*DETECTOR_COLUMNS)), settings.rolling)
+    return store.write_bucketed("rolling", scored, "meter_id", series_tasks(readings))
 
 
-def run_rolling(store: StageStore, readings: DataFrame, settings: RunSettings) -> DataFrame:
-    """Run the rolling detector alone, and store its table in buckets of meters."""
+def run_rolling_after_stl(store: StageStore, settings: RunSettings) -> DataFrame:
+    """``run_rolling`` on the readings in the stored ``stl`` table, whose buckets save a shuffle."""
+    readings, buckets = store.read("stl").drop(*DETECTOR_COLUMNS), store.bucket_count("stl")
+    if buckets is None:
+        return run_rolling(store, readings, settings)
     scored = rolling_zscore(readings, settings.rolling)
-    return store.write_bucketed("rolling", scored.drop(*DETECTOR_COLUMNS), "meter_id")
+    return store.write_bucketed("rolling", scored, "meter_id", buckets)
 
 
-def _with_failures_listed(store: StageStore, stored: DataFrame) -> DataFrame:
+def run_stl(store: StageStore, readings: DataFrame, settings: RunSettings) -> DataFrame:
+    """Store ``stl`` in buckets of meters, with all input columns, and list the unfitted meters."""
+    scored = stl_residual_detector(readings, settings.stl).drop(*ROLLING_RESULT)
+    stored = store.write_bucketed("stl", scored, "meter_id", series_tasks(readings))
     failures = store.write("stl_failed_fits", failed_fits(stored))
     store.report("stl", {"meters_not_fitted": count_by(failures, "stl_error")})
     return stored
 
 
-def store_stl(store: StageStore, scored: DataFrame) -> DataFrame:
-    """Store ``stl``, the input columns with the residual scores, and list the unfitted meters."""
-    return _with_failures_listed(store, store.write("stl", scored.drop(*ROLLING_RESULT)))
-
-
-def run_stl(store: StageStore, readings: DataFrame, settings: RunSettings) -> DataFrame:
-    """Run the STL detector alone, and store its table in buckets of meters."""
-    scored = stl_residual_detector(readings, settings.stl).drop(*ROLLING_RESULT)
-    return _with_failures_listed(store, store.write_bucketed("stl", scored, "meter_id"))
-
-
 def warn_of_unfitted_meters(store: StageStore, settings: RunSettings) -> int:
     """The number of meters that the stored STL stage left unscored; any at all draw a warning."""
     count = sum(store.saved_report("stl").get("meters_not_fitted", {}).values())
@@ -78,20 +69,15 @@ def store_hybrid(store: StageStore, flagged: DataFrame) -> DataFrame:
     return flagged
 
 
-def run_hybrid(
-    store: StageStore, settings: RunSettings, scored: DataFrame | None = None
-) -> DataFrame:
+def run_hybrid(store: StageStore, settings: RunSettings) -> DataFrame:
     """Store ``hybrid``: the input columns, each day's two scores, and whether it is a candidate.
 
-    The scores are joined from the stored ``rolling`` and ``stl`` tables, unless they are at hand
-    side by side as ``scored``, from ``score_readings``. Bucketed tables are joined where they lie.
+    The scores are joined from the stored ``rolling`` and ``stl`` tables. Bucketed tables are joined
+    where they lie.
     """
-    if scored is None:
-        rolling = store.read("rolling", hybrid.ROLLING_COLUMNS)
-        scored = store.read("stl", hybrid.STL_COLUMNS)
-        days = hybrid.join_scores(rolling, scored)
-    else:
-        days = scored.drop("residual", "stl_predicted_anomaly", "stl_error")
+    rolling = store.read("rolling", hybrid.ROLLING_COLUMNS)
+    scored = store.read("stl", hybrid.STL_COLUMNS)
+    days = hybrid.join_scores(rolling, scored)
     threshold = hybrid.global_threshold(scored, settings.hybrid_quantile)
     with session_setting(store.spark, NEEDS_ALL_JOIN_KEYS, "false"):
         return store_hybrid(store, hybrid.flag_candidates(days, threshold))

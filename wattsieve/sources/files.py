@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -10,6 +12,7 @@ from wattsieve.errors import UnsafeOutputError
 
 # How the names of Spark's data files, their checksums, markers and work folders begin.
 SPARK_FILE_PREFIXES = ("part-", ".part-", "_", "._", ".spark-")
+MAX_FILES_MEASURED_SINGLY = 16
 
 
 def locate(spark: SparkSession, path: str):
@@ -37,6 +40,18 @@ def list_names(spark: SparkSession, folder: str) -> Iterator[str]:
     return (entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """About how large the files behind ``rows`` are. Many files of a folder count as all of it."""
+    folders, total = defaultdict(list), 0
+    for path in map(unquote, rows.inputFiles()):
+        folders[path.rpartition("/")[0] + "/"].append(path)
+    for folder, paths in folders.items():
+        for path in paths if len(paths) <= MAX_FILES_MEASURED_SINGLY else [folder]:
+            file_system, location = locate(rows.sparkSession, path)
+            total += file_system.getContentSummary(location).getLength()
+    return total
+
+
 def require_apart(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Raise ``UnsafeOutputError`` if one path is, or lies below, the other."""
     first, second = (

@@ -42,9 +42,14 @@ class StageStore:
         self._write_manifest(name, {"schema": rows.schema.jsonValue()})
         return self._load(name, rows.schema)
 
-    def write_bucketed(self, name: str, rows: DataFrame, key: str) -> DataFrame:
-        """Like ``write``, for rows just shuffled by ``key``. Readers inherit that partitioning."""
-        layout = {"key": key, "count": int(self.spark.conf.get(SHUFFLE_PARTITIONS))}
+    def write_bucketed(
+        self, name: str, rows: DataFrame, key: str, count: int | None = None
+    ) -> DataFrame:
+        """Like ``write``, for rows just shuffled by ``key``. Readers inherit that partitioning.
+
+        ``count`` is the number of their partitions, if that isn't the session's.
+        """
+        layout = {"key": key, "count": count or int(self.spark.conf.get(SHUFFLE_PARTITIONS))}
         buckets.write(rows, self.path(name), **layout)
         self._write_manifest(name, {"schema": rows.schema.jsonValue(), "buckets": layout})
         return self._load(name, rows.schema)
@@ -70,6 +75,10 @@ class StageStore:
         """Whether there is a finished table of that name."""
         return bool(self._manifest(name))
 
+    def bucket_count(self, name: str) -> int | None:
+        """The number of a finished table's buckets, if it has any."""
+        return self._manifest(name).get("buckets", {}).get("count")
+
     def origin(self, name: str) -> str:
         """What a finished table was made from; empty if that is unknown."""
         return self._manifest(name).get("made_from", "")
