@@ -79,3 +79,8 @@ def test_a_run_scores_on_one_shuffle_and_leaves_buckets_to_resume_from(
     store = StageStore(spark, tmp_path / "out")
     assert store.bucket_count("stl") == store.bucket_count("rolling") == tasks > 2
     assert shuffle_sizes(plans, "predicted_anomaly") == shuffle_sizes(plans, "has_twin") == [tasks]
+
+
+def test_the_detectors_behind_the_candidates_share_one_shuffle(in_small_tasks):
+    (tasks,) = shuffle_sizes(in_small_tasks("hybrid_candidate_stage"), "predicted_anomaly")
+    assert tasks > 2
