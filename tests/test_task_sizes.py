@@ -84,3 +84,8 @@ def test_a_run_scores_on_one_shuffle_and_leaves_buckets_to_resume_from(
 def test_the_detectors_behind_the_candidates_share_one_shuffle(in_small_tasks):
     (tasks,) = shuffle_sizes(in_small_tasks("hybrid_candidate_stage"), "predicted_anomaly")
     assert tasks > 2
+
+
+def test_flat_runs_are_found_in_tasks_of_bounded_size(in_small_tasks):
+    (tasks,) = shuffle_sizes(in_small_tasks("longest_flatline_runs"), "run_no")
+    assert tasks > 2

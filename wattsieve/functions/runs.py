@@ -66,7 +66,7 @@ def with_run_numbers(rows: DataFrame, series: WindowSpec) -> DataFrame:
 
 def flat_runs(readings: DataFrame) -> DataFrame:
     """One row per stretch of a meter's readings with equal consumption; date gaps don't end it."""
-    return summarise_runs(with_run_numbers(readings, in_date_order()))
+    return summarise_runs(with_run_numbers(spread_series(readings), in_date_order()))
 
 
 def summarise_runs(numbered: DataFrame) -> DataFrame:
