@@ -1,12 +1,15 @@
 """The batched decomposition, and the detector that runs it on Spark."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.plain_stl import plain_stl
 from tests.support import assert_same_rows, configured, day, frame, series, tuples, write_tables
+from wattsieve.functions import loess
 from wattsieve.functions.loess import trend_and_season
+from wattsieve.operators import stl
 from wattsieve.operators.stl import failed_fits, stl_decompose, stl_residual_detector
 from wattsieve.plans.detection import yearly_stl_short_histories
 from wattsieve.settings import StlSettings
@@ -170,3 +173,34 @@ def test_rounding_noise_gets_no_score(spark):
     ]
     scored = stl_residual_detector(frame(spark, rows), StlSettings(min_readings=366))
     assert scored.where("stl_anomaly_score is not null or stl_predicted_anomaly").isEmpty()
+
+
+@pytest.mark.parametrize("half", [1, 3, 45, 64, 183, 348, 401])
+@pytest.mark.parametrize("slide", [True, False])
+def test_block_sums_equal_plain_sums_and_are_zero_without_weight(half, slide):
+    values = np.random.default_rng(half).random((5 * half + 9, 3))
+    values[: 3 * half, 0] = 0
+    points = np.arange(half, len(values) - half) if slide else np.arange(half)
+    distance = np.arange(len(values)) - points[:, None]
+    radius = half if slide else 2 * half - points[:, None]
+    tricube = (1 - np.minimum(np.abs(distance) / radius, 1) ** 3) ** 3
+    found = loess._tricube_sums(half, 3, slide)(values, len(points))
+    for power, sums in enumerate(found):
+        expected = (tricube * distance**power) @ values
+        np.testing.assert_allclose(sums, expected, rtol=0, atol=1e-13 * half ** (power + 1))
+    assert ((found[0] == 0) == (tricube @ values == 0)).all()
+
+
+def test_every_fitted_meter_is_in_one_batch_of_alike_lengths():
+    lengths = np.random.default_rng(0).integers(30, 9000, 500)
+    batches = list(stl._alike_batches(lengths, lengths > 100))
+    assert sorted(np.concatenate(batches)) == list(np.flatnonzero(lengths > 100))
+    assert all(lengths[batch].max() < 2 * lengths[batch].min() for batch in batches)
+
+
+def test_a_partition_is_worked_through_in_tables_of_whole_meters():
+    meters = np.repeat(np.arange(1001), [stl.ROWS_PER_FIT + 5, *[stl.ROWS_PER_FIT // 401] * 1000])
+    batches = pa.table({"meter_id": meters}).to_batches(7777)
+    parts = [table["meter_id"].to_numpy() for table in stl._whole_meters(batches, ["meter_id"])]
+    assert len(parts) == 4 and (np.concatenate(parts) == meters).all()
+    assert all(first[-1] != second[0] for first, second in zip(parts, parts[1:]))

@@ -1,10 +1,10 @@
 """The arithmetic of robust STL (Cleveland et al., 1990) for a small batch of series in one task.
 
-A local line needs only kernel-weighted sums, and the kernel depends on a point's place in its
-window, not on the series. So the series are cut into tiles of a few shapes, and each sum is one
-matrix product or FFT per shape for the whole batch, whatever the lengths of its series. The shapes:
+The series are the columns of one array. A local line needs only kernel-weighted sums, and the
+kernel depends on a point's place in its window, not on the series. So each sum is a few matrix
+products per stretch for the whole batch, whatever the lengths of its series. The stretches:
 
-- a whole series that is no longer than the window, one shape for each such length;
+- a whole series that is no longer than the window, with one kernel for each such length;
 - the first or last half window of a longer series, where the window can't be centred;
 - the middle of a longer series, over which one and the same kernel slides.
 
@@ -13,8 +13,11 @@ matrix product or FFT per shape for the whole batch, whatever the lengths of its
 
 from __future__ import annotations
 
+from functools import lru_cache, partial
+
 import numpy as np
 
+from wattsieve.functions.kernel_sums import BlockSums, block_size, whole_blocks
 from wattsieve.settings import StlSettings
 
 # A local line falls back to the local mean if its positions spread over no more than this share of
@@ -26,8 +29,8 @@ RESIDUAL_UNITS, FULL_WEIGHT_UP_TO, NO_WEIGHT_BEYOND = 6.0, 0.001, 0.999
 # A median residual below this share of the median value is rounding noise, and counts as 0.
 NOISE_SHARE = 1e-10
 
-FFT_FROM_WINDOW = 128
-POINTS_PER_TILE = 32
+# On either side of its centre, the tricube kernel is a polynomial with so many coefficients.
+TRICUBE_TERMS = 10
 
 
 def _tricube_moments(distance, radius):
@@ -35,206 +38,225 @@ def _tricube_moments(distance, radius):
     share = np.minimum(np.abs(distance) / radius, 1)
     kernel = 1 - share * share * share
     kernel *= kernel * kernel
-    return kernel, kernel * distance, kernel * distance * distance
-
+    return np.array([kernel, kernel * distance, kernel * distance * distance])
 
-class _MatrixSums:
-    """Kernel sums at some points of tiles that are ``width`` wide."""
 
-    def __init__(self, width, points, radius):
-        self.width, self.points = width, points
-        self.moments = _tricube_moments(np.arange(float(width))[:, None] - points, radius)
+@lru_cache(maxsize=32)
+def _tricube_sums(half, count, slide):
+    """Sums of the first ``count`` moments, along the middle of long series or at their start."""
+    terms = TRICUBE_TERMS + count - 1
+    size = block_size(half, terms, joints=3 if slide else 1)
+    if slide:
+        points, radius, rows = half + np.arange(size)[:, None], half, 2 * half + size - 1
+    else:
+        points = np.minimum(np.arange(whole_blocks(half, size)), half - 1)[:, None]
+        radius, rows = 2 * half - points, 2 * half
+    distance = np.arange(float(whole_blocks(rows, size))) - points
+    moments = _tricube_moments(distance, radius)[:count]
+    pieces = np.where(moments[0] > 0, np.sign(distance) + 2, 0)
+    return BlockSums(moments, pieces, size, terms, slide=slide)
 
-    def of_values(self, tiles, count):
-        """For each of the first ``count`` moments, its sum with the tiles' weighted values."""
-        return [tiles @ moment for moment in self.moments[:count]]
 
-    def of_weights(self, tiles):
-        """For all three moments, their sums with the tiles' weights."""
-        return self.of_values(tiles, 3)
+def _sum_whole(moments, series, count):
+    return moments[:count] @ series
 
 
-class _FourierSums:
-    """Sums of one long kernel that slides over whole series."""
+def _sum_middle(half, series, count):
+    return _tricube_sums(half, count, True)(series, len(series) - 2 * half)
 
-    def __init__(self, length, half):
-        self.width, self.points = -(-length // 128) * 128, np.arange(half, length - half)
-        self.moments = _tricube_moments(np.arange(-half, half + 1.0), half)
-        self.spectra = np.fft.rfft(self.moments, self.width).conj()
-        self.faint = []
 
-    def of_values(self, tiles, count):
-        """As for ``_MatrixSums``; the series that ``of_weights`` found faint bypass the FFT."""
-        spectrum, wanted = np.fft.rfft(tiles), len(self.points)
-        sums = [np.fft.irfft(spectrum * kernel)[:, :wanted] for kernel in self.spectra[:count]]
-        for row in self.faint:
-            for found, moment in zip(sums, self.moments):
-                found[row] = np.correlate(tiles[row], moment)[:wanted]
+def _sum_start(half, overhang, series, count):
+    sums = _tricube_sums(half, count, False)(series, half)
+    if not overhang:
         return sums
+    ahead = _tricube_moments(np.arange(1.0, len(series) + 1)[None], len(series))
+    return np.concatenate([ahead[:count] @ series, sums], axis=1)
 
-    def of_weights(self, tiles):
-        """As for ``_MatrixSums``, noting the series that have too little weight somewhere."""
-        self.faint = []
-        sums = self.of_values(tiles, 3)
-        # A nearly weightless stretch would drown in the FFT's noise, so it is summed plainly.
-        self.faint = np.flatnonzero(sums[0].min(axis=1) < 0.01 * self.moments[0].sum())
-        return self.of_values(tiles, 3) if len(self.faint) else sums
 
+def _stretches(lengths, window, overhang):
+    """Yield each stretch's sums, its series, and the flat cells that it reads and writes.
+
+    The first one takes whole rows, which spares picking cells. Where it doesn't apply to a series,
+    a later one writes over its results, or they lie past the end of that series.
+    """
+    width, half = len(lengths), window // 2
+    every, long = np.arange(width), np.flatnonzero(lengths > window)
+
+    def whole_rows(first, end):
+        return slice(first * width, end * width)
 
-def _tile_shapes(lengths, window, overhang):
-    """Yield the sums of each shape, and its tiles' series, starts, directions and ends of use."""
-    half = window // 2
-    for length in np.unique(lengths[lengths <= window]):
+    if long.size:
+        middle = whole_rows(overhang + half, overhang + lengths.max() - half)
+        yield partial(_sum_middle, half), every, whole_rows(0, lengths.max()), middle
+
+        # A series' end is its beginning read backwards.
+        def both_ends(rows, last):
+            inwards = np.arange(rows)[:, None] * width
+            return np.c_[long + inwards, long + last * width - inwards].ravel()
+
+        last = lengths[long] - 1
+        cells = both_ends(window, last), both_ends(overhang + half, last + 2 * overhang)
+        yield partial(_sum_start, half, overhang), np.tile(long, 2), *cells
+
+    short, frequency = np.unique(lengths[lengths <= window], return_counts=True)
+    for place, length in enumerate(short[np.argsort(-frequency)]):
         series, points = np.flatnonzero(lengths == length), np.arange(-overhang, length + overhang)
         radius = np.maximum(points, length - 1 - points) + (window - length) // 2
-        yield _MatrixSums(length, points, radius), series, 0, 1, np.inf
-
-    series = np.flatnonzero(lengths > window)
-    if not series.size:
-        return
-    # A series' end is its beginning read backwards.
-    ends, edge = lengths[series], np.arange(-overhang, half)
-    starts, directions = np.r_[0 * ends, ends - 1], np.repeat([1, -1], len(series))
-    yield _MatrixSums(window, edge, 2 * half - edge), np.tile(series, 2), starts, directions, np.inf
-    if window >= FFT_FROM_WINDOW:
-        yield _FourierSums(ends.max(), half), series, 0, 1, ends - half
-    else:
-        starts = np.arange(0, ends.max(), POINTS_PER_TILE)
-        owner, tile = np.nonzero(starts < (ends - 2 * half)[:, None])
-        middle = _MatrixSums(POINTS_PER_TILE + 2 * half, half + np.arange(POINTS_PER_TILE), half)
-        yield middle, series[owner], starts[tile], 1, ends[owner] - half
+        distance = np.arange(float(length)) - points[:, None]
+        sums = partial(_sum_whole, _tricube_moments(distance, radius[:, None]))
+        if place == 0 and not long.size and 3 * len(series) > width:
+            yield sums, every, whole_rows(0, length), whole_rows(0, len(points))
+        else:
+            cells = np.arange(len(points))[:, None] * width + series
+            yield sums, series, cells[:length].ravel(), cells.ravel()
 
 
 class Smoother:
-    """Tricube-weighted local fits at every point of series that share one array.
+    """Tricube-weighted local fits at every point of the series in a flat array.
 
-    Series ``i`` has ``lengths[i]`` points, ``step`` cells apart from flat index ``first[i]`` on.
-    With ``overhang=1`` it is also extrapolated by one point at either end.
+    The array holds the first point of every series, then the second, and so on. With ``overhang=1``
+    each series is also extrapolated by one point at either end, so the result begins a row earlier.
     """
 
-    def __init__(self, first, lengths, step, window, *, overhang=0, degree=1):
-        self.degree, self.shapes = degree, []
-        self.overhangs = [(first - step, step), (first + lengths * step, -step)] * overhang
-        for sums, series, *tiles in _tile_shapes(lengths, window, overhang):
-            start, direction, end = (np.reshape(each, (-1, 1)) for each in tiles)
-            origin, length = first[series, None], lengths[series, None]
-            reads = origin + step * ((start + direction * np.arange(sums.width)) % length)
-            # A tile may reach past its end of use; those results go to the spare last cell.
-            places = start + direction * sums.points
-            writes = np.where(places < end, origin + step * places, -1)
-            self.shapes.append((sums, reads, writes.ravel(), (MIN_SPREAD * (length - 1)) ** 2))
+    def __init__(self, lengths, window, *, overhang=0, degree=1):
+        width, rows = len(lengths), np.arange(-overhang, lengths.max() + overhang)[:, None]
+        self.stretches = list(_stretches(lengths, window, overhang))
+        self.min_variance = (MIN_SPREAD * (lengths - 1)) ** 2 + (0 if degree else np.inf)
+        self.inside, self.shift = ((rows >= 0) & (rows < lengths)).ravel(), overhang * width
+        first = np.arange(width)
+        self.overhangs = [(first, width), (first + (lengths + 1) * width, -width)] * overhang
+        self.size = lengths.max() * width
+        self.weigh(None)
+
+    def _sums(self, stretch, values, count):
+        sums, series, reads, _ = stretch
+        return sums(values[reads].reshape(-1, len(series)), count)
+
+    def _weighted(self, values):
+        """The values times their weights, filled up with zeros to a whole last row."""
+        if self.weights is None and len(values) == self.size:
+            return values
+        weighted = np.empty(self.size)
+        np.multiply(values, 1 if self.weights is None else self.weights, weighted[: len(values)])
+        weighted[len(values) :] = 0
+        return weighted
 
     def weigh(self, weights):
-        """Work out the part of every fit that depends on the points' weights alone."""
+        """Work out the part of every fit that depends on the weights alone; None for equal ones."""
         self.weights, self.factors = weights, []
-        weightless = np.zeros(weights.size, dtype=bool)
-        for sums, reads, writes, min_variance in self.shapes:
-            total, centre, variance = sums.of_weights(weights.take(reads))
+        weights = np.ones(self.size) if weights is None else weights
+        if len(weights) < self.size:
+            weights = np.concatenate([weights, np.zeros(self.size - len(weights))])
+        weightless = np.zeros_like(self.inside)
+        for stretch in self.stretches:
+            _, series, _, writes = stretch
+            total, centre, variance = self._sums(stretch, weights, 3)
             empty = total <= 0
-            weightless[writes[empty.ravel()]] = True
-            inverse = 1 / (total + empty)
+            weightless[writes] = empty.ravel()
+            total[empty] = 1
+            inverse = np.divide(1, total, out=total)
             centre *= inverse
-            variance = variance * inverse - centre * centre
+            variance *= inverse
+            variance -= centre * centre
             # An infinite variance takes the slope away, which leaves the weighted mean.
-            variance[variance <= (min_variance if self.degree else np.inf)] = np.inf
-            tilt = centre / variance
-            slope = tilt * inverse
-            level = slope * centre + inverse
+            variance[variance <= self.min_variance[series]] = np.inf
+            tilt = np.divide(centre, variance, out=variance)
             # Where all windows are balanced, a line's value is the mean and one sum is enough.
-            is_balanced = tilt.max() <= 1e-16 and tilt.min() >= -1e-16
+            is_balanced = self.weights is None and np.abs(tilt).max() <= 1e-16
+            slope = np.multiply(tilt, inverse, out=tilt)
+            level = np.multiply(slope, centre, out=centre)
+            level += inverse
             self.factors.append((level,) if is_balanced else (level, slope))
-        self.weightless = np.flatnonzero(weightless)
+        self.weightless = np.flatnonzero(weightless & self.inside)
         self.weightless_ends = [
             (ends[weightless[ends]], inwards) for ends, inwards in self.overhangs
         ]
 
     def __call__(self, values):
         """Smooth all series in ``values`` with the weights last given to ``weigh``."""
-        weighted, fitted = values * self.weights, np.zeros(values.size)
-        for (sums, reads, writes, _), factors in zip(self.shapes, self.factors):
-            terms = sums.of_values(weighted.take(reads), len(factors))
-            fit = factors[0] * terms[0]
+        weighted, fitted = self._weighted(values), np.zeros(len(self.inside))
+        for stretch, factors in zip(self.stretches, self.factors):
+            terms = self._sums(stretch, weighted, len(factors))
+            fit = np.multiply(terms[0], factors[0], out=terms[0])
             if len(factors) > 1:
-                terms[1] *= factors[1]
-                fit -= terms[1]
-            fitted[writes] = fit.ravel()
+                fit -= np.multiply(terms[1], factors[1], out=terms[1])
+            fitted[stretch[-1]] = fit.ravel()
         # Without any weight nearby, a point keeps its value and an overhang copies its neighbour.
-        fitted[self.weightless] = values.take(self.weightless)
+        fitted[self.weightless] = values[self.weightless - self.shift]
         for ends, inwards in self.weightless_ends:
             fitted[ends] = fitted[ends + inwards]
-        return fitted.reshape(values.shape)
+        return fitted
 
 
-def _cycle_level(cycles, period):
-    """Moving averages over ``period``, ``period`` and 3 columns, after a leading zero column."""
-    for _ in range(2):
-        sums = np.cumsum(cycles, axis=1)
-        cycles = np.zeros_like(sums[:, period - 1 :])
-        np.subtract(sums[:, period:], sums[:, :-period], out=cycles[:, 1:])
-    return (cycles[:, 1:-2] + cycles[:, 2:-1] + cycles[:, 3:]) / (3 * period * period)
+@lru_cache(maxsize=8)
+def _cycle_averages(period):
+    """Moving averages over ``period``, ``period`` and 3 points, as one kernel."""
+    kernel = np.convolve(np.convolve(np.ones(period), np.ones(period)), np.ones(3))
+    size = block_size(period, terms=2, joints=3)
+    lag = np.arange(whole_blocks(2 * period + size, size)) - np.arange(size)[:, None]
+    inside = (lag >= 0) & (lag <= 2 * period)
+    shares = inside * kernel.take(lag, mode="clip") / kernel.sum()
+    pieces = inside * (2 + np.searchsorted([1, period, period + 1, 2 * period], lag, "right"))
+    return BlockSums(shares[None], pieces, size, terms=2, slide=True)
 
 
-def _sizes_and_medians(values, occupied, lengths):
+def _sizes_and_medians(values, vacant, lengths):
     """The absolute values, infinite outside the series, and the median of each series."""
-    size = np.where(occupied, np.abs(values), np.inf)
-    middle = np.c_[(lengths - 1) // 2, lengths // 2]
-    return size, np.take_along_axis(np.sort(size), middle, axis=1).mean(axis=1)
+    size = np.abs(values)
+    size[vacant] = np.inf
+    size = size.reshape(-1, len(lengths))
+    ordered, series = size.T.copy(), np.arange(len(lengths))
+    ordered.sort()
+    return size, (ordered[series, (lengths - 1) // 2] + ordered[series, lengths // 2]) / 2
 
 
-def _robustness_weights(residuals, occupied, lengths, noise):
+def _robustness_weights(residuals, vacant, lengths, noise):
     """Bisquare weights that shrink as a residual grows against its series' median residual."""
-    size, median = _sizes_and_medians(residuals, occupied, lengths)
-    median[median <= noise] = 0
-    share = np.minimum(size / (RESIDUAL_UNITS * np.where(median > 0, median, 1))[:, None], 1)
-    weights = np.square(1 - np.square(share))
-    weights[share <= FULL_WEIGHT_UP_TO] = 1
-    weights *= share <= NO_WEIGHT_BEYOND
-    weights[median == 0] = 1
-    return weights
+    share, median = _sizes_and_medians(residuals, vacant, lengths)
+    is_noise = median <= noise
+    share /= RESIDUAL_UNITS * np.where(is_noise, 1, median)
+    share[share > NO_WEIGHT_BEYOND] = 1
+    share[share <= FULL_WEIGHT_UP_TO] = 0
+    share[:, is_noise] = 0
+    weights = np.subtract(1, np.square(share, out=share), out=share).ravel()
+    weights[vacant] = 0
+    return np.square(weights, out=weights)
 
 
 def trend_and_season(values: np.ndarray, lengths: np.ndarray, settings: StlSettings):
     """Decompose series laid end to end in ``values``; return trend and season in that layout."""
     period, (seasonal_window, trend_window, low_pass_window) = settings.period, settings.windows
-    # One row per series, with room on either side for an extrapolated cycle and a spare cell.
-    margin = period + 1
-    columns = np.arange(lengths.max() + 2 * margin)
-    occupied = (columns >= margin) & (columns < margin + lengths[:, None])
-    observed, trend, level = np.zeros((3, *occupied.shape))
+    rows, width = lengths.max(), len(lengths)
+    occupied = np.arange(rows) < lengths[:, None]
+    vacant, observed = np.flatnonzero(~occupied.T), np.zeros(occupied.shape)
     observed[occupied] = values
     # Scaling by a power of two changes no digit, and keeps the sums of any series from overflowing.
     exponents = np.frexp(np.abs(observed).max(axis=1, keepdims=True))[1]
-    observed = np.ldexp(observed, -exponents)
-    noise = NOISE_SHARE * _sizes_and_medians(observed, occupied, lengths)[1]
+    observed = np.ldexp(observed, -exponents).T.ravel()
+    noise = NOISE_SHARE * _sizes_and_medians(observed, vacant, lengths)[1]
 
-    first, phases = np.arange(len(lengths)) * len(columns) + margin, np.arange(period)
+    # Read in rows of a whole cycle, the same array has a series for each day of each one's cycle.
+    cycle_lengths = ((lengths - np.arange(period)[:, None] - 1) // period + 1).ravel()
     smooth_cycles = Smoother(
-        (first[:, None] + phases).ravel(),
-        ((lengths[:, None] - phases - 1) // period + 1).ravel(),
-        period,
-        seasonal_window,
-        overhang=1,
-        degree=settings.seasonal_degree,
+        cycle_lengths, seasonal_window, overhang=1, degree=settings.seasonal_degree
     )
-    smooth_trend = Smoother(first, lengths, 1, trend_window)
-    smooth_level = Smoother(first, lengths, 1, low_pass_window)
-
-    weights = np.ones(occupied.shape)
-    smooth_level.weigh(weights)
-    for _ in range(settings.reweightings + 1):
-        smooth_cycles.weigh(weights)
-        smooth_trend.weigh(weights)
+    smooth_trend, smooth_level = Smoother(lengths, trend_window), Smoother(lengths, low_pass_window)
+
+    trend = np.zeros_like(observed)
+    for reweighting in range(settings.reweightings + 1):
         for _ in range(settings.inner_passes):
             # Smooth each day of the cycle across the years, take out what is really trend, and
             # fit the trend to what the season leaves.
             cycles = smooth_cycles(observed - trend)
-            level[:, margin:-period] = _cycle_level(cycles, period)
-            season = cycles - smooth_level(level)
+            level = _cycle_averages(period)(cycles.reshape(-1, width), rows).ravel()
+            season = cycles[period * width : (period + rows) * width]
+            season -= smooth_level(level)
             trend = smooth_trend(observed - season)
-        weights = _robustness_weights(observed - trend - season, occupied, lengths, noise)
+        if reweighting < settings.reweightings:
+            weights = _robustness_weights(observed - trend - season, vacant, lengths, noise)
+            smooth_cycles.weigh(weights)
+            smooth_trend.weigh(weights)
     if settings.season_smoothing:
-        smooth_season = Smoother(first, lengths, 1, settings.season_smoothing)
-        smooth_season.weigh(np.ones(occupied.shape))
-        season = smooth_season(season)
-    exponents = np.repeat(exponents, lengths)
-    return np.ldexp(trend[occupied], exponents), np.ldexp(season[occupied], exponents)
+        season = Smoother(lengths, settings.season_smoothing)(season)
+    parts = (part.reshape(rows, width).T for part in (trend, season))
+    return tuple(np.ldexp(part, exponents)[occupied] for part in parts)

@@ -1,7 +1,7 @@
 """The seasonal-trend (STL) detector, which catches drifts that a short window would follow.
 
 Spark shuffles and sorts the readings by meter. Each task then streams through its meters a few
-dozen at a time, so its memory use doesn't depend on the size of its partition.
+hundred at a time, so its memory use doesn't depend on the size of its partition.
 """
 
 from __future__ import annotations
@@ -25,7 +25,9 @@ ADDED_COLUMNS = """
     stl_predicted_anomaly boolean, stl_error string"""
 DETECTOR_COLUMNS = ["residual", "stl_anomaly_score", "stl_predicted_anomaly", "stl_error"]
 
-ROWS_PER_FIT = 50_000
+ROWS_PER_FIT = 400_000
+# So many rows are smoothed together: few enough for the processor's cache.
+ROWS_PER_BATCH = 45_000
 
 
 def _series_starts(table: pa.Table, by: Sequence[str]) -> np.ndarray:
@@ -62,14 +64,24 @@ def _first_failures(table: pa.Table, kwh: np.ndarray, starts: np.ndarray, needed
     return pa.array(first, mask=first == "")
 
 
+def _alike_batches(lengths: np.ndarray, fits: np.ndarray) -> Iterator[np.ndarray]:
+    """The meters marked in ``fits``, by length, as series are padded to the longest of a batch."""
+    waiting = np.flatnonzero(fits)[np.argsort(-lengths[fits], kind="stable")]
+    while waiting.size:
+        longest = lengths[waiting[0]]
+        # Matrix products are quickest on multiples of eight series.
+        batch = waiting[: 8 * max(ROWS_PER_BATCH // (8 * longest), 1)]
+        batch = batch[2 * lengths[batch] > longest]
+        yield batch
+        waiting = waiting[len(batch) :]
+
+
 def _fit(kwh: np.ndarray, lengths: np.ndarray, fits: np.ndarray, settings: StlSettings):
     """Trend and season of the meters marked in ``fits``; NaN for the others."""
     trend, seasonal = np.full((2, len(kwh)), np.nan)
-    # Series are padded to the longest of their batch, so very unequal ones are fitted apart.
-    size_class = np.log2(lengths.max() / lengths) // 2
-    for alike in np.unique(size_class[fits]):
-        batch = fits & (size_class == alike)
-        rows = np.repeat(batch, lengths)
+    ends = np.cumsum(lengths)
+    for batch in _alike_batches(lengths, fits):
+        rows = np.concatenate(list(map(np.arange, ends[batch] - lengths[batch], ends[batch])))
         trend[rows], seasonal[rows] = trend_and_season(kwh[rows], lengths[batch], settings)
     return trend, seasonal
 
