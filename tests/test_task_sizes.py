@@ -2,6 +2,7 @@
 
 import re
 
+import pandas as pd
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -89,3 +90,15 @@ def test_the_detectors_behind_the_candidates_share_one_shuffle(in_small_tasks):
 def test_flat_runs_are_found_in_tasks_of_bounded_size(in_small_tasks):
     (tasks,) = shuffle_sizes(in_small_tasks("longest_flatline_runs"), "run_no")
     assert tasks > 2
+
+
+@pytest.mark.parametrize(("options", "suffix"), [({}, "csv.gz"), ({"compression": "none"}, "csv")])
+def test_labelled_readings_are_compressed_unless_asked_otherwise(
+    spark, data_dir, tmp_path, options, suffix
+):
+    with configured(spark, SMALL_TASKS):
+        labelled = JOBS["inject_labelled_anomalies"](spark, data_dir, tmp_path, **options)
+    files = (tmp_path / "labelled_readings.csv").glob(f"part-*.{suffix}")
+    exported = pd.concat(map(pd.read_csv, files))
+    assert len(exported) == labelled.count() == 360 and len(labelled.inputFiles()) > 2
+    assert exported["generated_anomaly"].sum() == labelled.where("generated_anomaly").count()
