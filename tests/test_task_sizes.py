@@ -102,3 +102,10 @@ def test_labelled_readings_are_compressed_unless_asked_otherwise(
     exported = pd.concat(map(pd.read_csv, files))
     assert len(exported) == labelled.count() == 360 and len(labelled.inputFiles()) > 2
     assert exported["generated_anomaly"].sum() == labelled.where("generated_anomaly").count()
+
+
+def test_both_yearly_fits_share_one_shuffle_into_tasks_of_bounded_size(spark, data_dir, capsys):
+    with configured(spark, SMALL_TASKS):
+        JOBS["yearly_stl_short_histories"](spark, data_dir).explain()
+    (tasks,) = shuffle_sizes([capsys.readouterr().out], "standard_residual")
+    assert tasks > 2
