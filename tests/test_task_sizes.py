@@ -56,7 +56,7 @@ def in_small_tasks(spark, data_dir, monkeypatch, capsys):
 
 def shuffle_sizes(plans, marker):
     """The partitions of each shuffle by series, in the plans that hold ``marker``."""
-    by_series = r"Exchange hashpartitioning\((?:(?:upload_id|meter_id|piece)#\w+, )+(\d+)\)"
+    by_series = r"Exchange hashpartitioning\((?:(?:upload_id|meter_id|piece)#\w+, |0, )+(\d+)\)"
     return [int(n) for plan in plans if marker in plan for n in re.findall(by_series, plan)]
 
 
@@ -109,3 +109,8 @@ def test_both_yearly_fits_share_one_shuffle_into_tasks_of_bounded_size(spark, da
         JOBS["yearly_stl_short_histories"](spark, data_dir).explain()
     (tasks,) = shuffle_sizes([capsys.readouterr().out], "standard_residual")
     assert tasks > 2
+
+
+def test_meter_issues_of_uploads_are_found_in_tasks_of_bounded_size(in_small_tasks):
+    for_dates, *_, for_runs = shuffle_sizes(in_small_tasks("upload_issue_examples"), "run_no")
+    assert for_dates == for_runs > 2

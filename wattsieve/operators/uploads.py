@@ -13,7 +13,7 @@ from wattsieve.functions.frames import concurrently, named, names_that_hold
 from wattsieve.functions.parsing import parse_date, parse_flag, parse_number
 from wattsieve.functions.quantiles import group_quantiles
 from wattsieve.functions.ranking import smallest_values, top_per_group, with_places
-from wattsieve.functions.runs import with_run_numbers
+from wattsieve.functions.runs import spread_series, with_run_numbers
 from wattsieve.functions.skew import (
     block_of,
     join_in_blocks,
@@ -124,21 +124,26 @@ def find_duplicate_keys(upload_rows: DataFrame) -> DataFrame:
     return counts.join(examples, UPLOAD)
 
 
-def _stuck_meters(cells: DataFrame, run_length: int) -> DataFrame:
+def _histories(cells: DataFrame) -> DataFrame:
+    days = cells.select(*METER_DAY).distinct()
+    return days.groupBy(*METER).agg(*named(**validation.coverage()))
+
+
+def _stuck_meters(small: DataFrame, large: DataFrame | None, run_length: int) -> DataFrame:
     """The meters with ``run_length`` equal numbers in a row, repeated dates included.
 
     A meter too large for one task is cut into pieces that overlap by that length, so every such
     run lies whole in at least one of them.
     """
     order = [F.asc_nulls_last("reading_date"), "row_no"]
-    small, large = split_large_groups(cells, METER)
     pieces = small.withColumn("piece", F.lit(0).cast("long"))
     if large is not None:
-        size = max(max_group_rows(cells.sparkSession), run_length)
+        size = max(max_group_rows(small.sparkSession), run_length)
         own, reached = (F.floor((F.col("place") + ahead) / size) for ahead in (0, run_length - 1))
         placed = with_places(large, order, "place", METER)
         cut = placed.withColumn("piece", F.explode(F.sequence(own, reached)))
         pieces = pieces.unionByName(cut.drop("place"))
+    pieces = spread_series(pieces, [*METER, "piece"])
     runs = with_run_numbers(pieces, Window.partitionBy(*METER, "piece").orderBy(*order))
     length = F.count("consumption_kwh").alias("length")
     lengths = runs.groupBy(*METER, "piece", "run_no").agg(length)
@@ -148,10 +153,14 @@ def _stuck_meters(cells: DataFrame, run_length: int) -> DataFrame:
 def find_meter_issues(upload_rows: DataFrame, settings: GateSettings = GateSettings()) -> DataFrame:
     """Per upload and issue, the number of short, sparse or stuck meters and the first few ids."""
     cells = _stored_cells(upload_rows.where(F.col("meter_id").isNotNull()))
-    days = cells.select(*METER_DAY).distinct()
-    histories = days.groupBy(*METER).agg(*named(**validation.coverage()))
+    small, large = split_large_groups(cells, METER)
+    # Dates seldom repeat, so removing repeats before the shuffle would only fill a task's memory.
+    histories = _histories(spread_series(small, METER))
+    if large is not None:
+        histories = histories.unionByName(_histories(large))
     codes = F.explode(names_that_hold(validation.history_faults(settings))).alias("issue_code")
-    stuck = _stuck_meters(cells, settings.flatline_run).withColumn("issue_code", F.lit("flatline"))
+    stuck = _stuck_meters(small, large, settings.flatline_run)
+    stuck = stuck.withColumn("issue_code", F.lit("flatline"))
     issues = materialize(histories.select(*METER, codes).unionByName(stuck))
 
     by = [*UPLOAD, "issue_code"]
