@@ -114,3 +114,8 @@ def test_both_yearly_fits_share_one_shuffle_into_tasks_of_bounded_size(spark, da
 def test_meter_issues_of_uploads_are_found_in_tasks_of_bounded_size(in_small_tasks):
     for_dates, *_, for_runs = shuffle_sizes(in_small_tasks("upload_issue_examples"), "run_no")
     assert for_dates == for_runs > 2
+
+
+def test_both_rankings_of_a_refresh_score_in_tasks_of_bounded_size(in_small_tasks):
+    sizes = shuffle_sizes(in_small_tasks("refresh_ranking_from_feed"), "_spread")
+    assert len(sizes) == 2 and min(sizes) > 2

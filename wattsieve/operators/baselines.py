@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wattsieve.functions.parsing import finite
 from wattsieve.functions.robust import TOLERANCE, robust_z, with_group_spread, with_robust_score
+from wattsieve.functions.runs import spread_series
 from wattsieve.sources.scratch import materialize
 
 
@@ -31,7 +32,7 @@ def score_against_monthly_median(
     lead = F.col("seasonal_score") - robust_z(limit, mad)
     return (
         # Shuffling by meter first lets the monthly and the per-meter window share one exchange.
-        readings.repartition(*by)
+        spread_series(readings, by)
         .withColumn("residual", kwh - F.median(kwh).over(same_month))
         .withColumn("_spread", spread)
         .withColumn("seasonal_score", robust_z(distance, mad))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wattsieve.functions.dates import on_dates_of
 from wattsieve.functions.frames import concurrently
+from wattsieve.functions.runs import spread_series
 from wattsieve.functions.skew import broadcast_if_small, never_broadcast
 from wattsieve.operators import calendars, feed
 from wattsieve.operators.quick_ranking import quick_ranking, rank_movements
@@ -127,7 +128,7 @@ def incremental_rolling_rescore(
     without the feed, so a repeated run gives the same rows.
     """
     store, history = StageStore(spark, output_dir), load_table(spark, data_dir, "consumption_daily")
-    scored, (source, cause) = rolling_zscore(history), _origins(spark, data_dir)
+    scored, (source, cause) = rolling_zscore(spread_series(history)), _origins(spark, data_dir)
     table = MonthlyTable(spark, store.path("rolling_by_month"), scored.schema)
     calendar = StoredTable(spark, store.path("history_calendar"), calendars.CALENDAR)
     with temporary_tables(spark):
@@ -160,7 +161,8 @@ def refresh_ranking_from_feed(
     history = load_readings(spark, data_dir)
 
     def rank_established(readings):
-        counted = readings.withColumn("readings", F.count("*").over(Window.partitionBy("meter_id")))
+        length = F.count("*").over(Window.partitionBy("meter_id"))
+        counted = spread_series(readings).withColumn("readings", length)
         established = counted.where(F.col("readings") >= min_readings).drop("readings")
         return quick_ranking(established, settings)
 
