@@ -119,3 +119,8 @@ def test_meter_issues_of_uploads_are_found_in_tasks_of_bounded_size(in_small_tas
 def test_both_rankings_of_a_refresh_score_in_tasks_of_bounded_size(in_small_tasks):
     sizes = shuffle_sizes(in_small_tasks("refresh_ranking_from_feed"), "_spread")
     assert len(sizes) == 2 and min(sizes) > 2
+
+
+def test_ranking_any_history_writes_no_scratch_copy_of_both_scores(in_small_tasks):
+    (fit,) = [plan for plan in in_small_tasks("rank_meters_any_history") if "MapInArrow" in plan]
+    assert "_lag_1" not in fit
