@@ -224,3 +224,8 @@ def test_incident_days_matter_most_to_the_reranker(spark, large_run):
     found = reranking.forest_feature_importance(spark, *large_run).toPandas()
     assert len(found) == 7 and found["base_auc"].min() > 0.75
     assert found["feature_name"][found["importance"].idxmax()] == "total_incident_days"
+
+
+def test_rows_that_lie_in_one_partition_are_scored_in_many(spark, forest, held_out):
+    scored = forest.score(held_out.coalesce(1))
+    assert scored.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions")) > 1

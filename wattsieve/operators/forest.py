@@ -23,6 +23,7 @@ from wattsieve.functions.frames import (
 )
 from wattsieve.functions.mllib import ForestLearner, ForestModel, training_layout
 from wattsieve.functions.ranking import with_places
+from wattsieve.functions.skew import spread
 from wattsieve.operators.evaluation import compare_scores, precision_at, roc_auc
 from wattsieve.settings import ForestSettings
 from wattsieve.sources import files
@@ -82,10 +83,10 @@ class Forest:
             return cls(tuple(features), learner.fit(_with_vector(laid_out, features)))
 
     def score(self, rows: DataFrame, name: str = "risk_probability") -> DataFrame:
-        """Add the probability of the true class."""
+        """Add the probability of the true class, in as many tasks as a shuffle has."""
         if self.trees is None:
             return rows.withColumn(name, F.lit(0.5))
-        scored = self.trees.transform(_with_vector(rows, self.features))
+        scored = self.trees.transform(_with_vector(spread(rows), self.features))
         return scored.select(*rows.columns, vector_to_array(F.col("_probability"))[1].alias(name))
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -172,7 +173,8 @@ def permutation_importance(
     held_out = held_out.select("meter_id", "label", *features)
     untouched = held_out.withColumns({"deal": F.lit(0), "feature_name": F.lit("")})
     trials = untouched.unionByName(_shuffled_copies(held_out, features, shuffles, seed))
-    areas = roc_auc(forest.score(trials), "risk_probability", "label", ["feature_name", "deal"])
+    scored = materialize(forest.score(trials).drop("meter_id", *features))
+    areas = roc_auc(scored, "risk_probability", "label", ["feature_name", "deal"])
 
     def mean_area(name):
         return F.avg(F.when(F.col("feature_name") == name, F.col("roc_auc")))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wattsieve.functions.frames import named, require_columns
 from wattsieve.functions.quantiles import exact_quantiles
-from wattsieve.functions.runs import spread_series
+from wattsieve.functions.series import SeriesPass
 from wattsieve.operators.rolling import rolling_zscore
 from wattsieve.operators.stl import stl_residual_detector
 from wattsieve.settings import RunSettings
@@ -24,7 +24,7 @@ def score_with_both(
     readings: DataFrame, settings: RunSettings = RunSettings(), by: Sequence[str] = ("meter_id",)
 ) -> DataFrame:
     """Run the rolling and the STL detector on a single shuffle and sort, so no join is needed."""
-    scored = rolling_zscore(spread_series(readings, by), settings.rolling, by)
+    scored = rolling_zscore(SeriesPass(readings, by), settings.rolling, by)
     return stl_residual_detector(scored, settings.stl, by)
 
 

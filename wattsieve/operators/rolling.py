@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
+from typing import TypeVar
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from wattsieve.functions.parcels import starts_of_equals
 from wattsieve.functions.parsing import finite
 from wattsieve.functions.robust import TOLERANCE
 from wattsieve.functions.runs import in_date_order
+from wattsieve.functions.series import SeriesPass
 from wattsieve.settings import RollingSettings
 
 # The code generated for longer windows would be too large for the JVM to compile.
 MAX_LAGGED_WINDOW = 28
 
+Readings = TypeVar("Readings", DataFrame, SeriesPass)
+
 
 def _z_score(frame: WindowSpec, min_readings: int) -> Column:
     """A reading's signed z-score against any frame; null if that is too short or flat."""
@@ -60,12 +68,51 @@ def with_rolling_scores(
     return readings.withColumns(earlier).withColumns(distances).drop(*earlier)
 
 
+def _sorted_scores(days: pa.Table, settings: RollingSettings, by: Sequence[str]) -> np.ndarray:
+    """The scores of ``with_rolling_scores`` for rows sorted by series and date; NaN for null."""
+    kwh, length = days["consumption_kwh"].cast(pa.float64()).to_numpy(), settings.window
+    padded = np.r_[np.full(settings.reach, np.nan), kwh]
+    newest, *earlier = (padded[first : first + len(kwh)] for first in reversed(range(length)))
+    total, squares = np.zeros((2, len(kwh)))
+    with np.errstate(all="ignore"):
+        for values in earlier:
+            step = newest - values
+            total += step
+            squares += step * step
+        mean = total / length
+        deviation = np.sqrt((squares - length * mean**2) / (length - 1))
+        scores = np.abs((kwh - newest + mean) / deviation)
+    starts = starts_of_equals(days, by, nulls_match=True)
+    place = np.arange(len(kwh)) - np.repeat(starts, np.diff(starts, append=len(kwh)))
+    return np.where((place < settings.reach) | (deviation == 0), np.nan, scores)
+
+
+def _score_batches(
+    batches: Iterator[pa.RecordBatch], settings: RollingSettings, by: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    """Append score and flag to sorted batches, whose windows reach into the batches before."""
+    before = []
+    for batch in batches:
+        days = pa.Table.from_batches([*before, batch.select([*by, "consumption_kwh"])])
+        scores = _sorted_scores(days, settings, by)[len(days) - len(batch) :]
+        before = days[-settings.reach :].to_batches()
+        added = pa.array(scores, mask=np.isnan(scores)), pa.array(scores > settings.threshold)
+        names = [*batch.schema.names, "anomaly_score", "predicted_anomaly"]
+        yield pa.record_batch([*batch.columns, *added], names)
+
+
 def rolling_zscore(
-    readings: DataFrame,
+    readings: Readings,
     settings: RollingSettings = RollingSettings(),
     by: Sequence[str] = ("meter_id",),
-) -> DataFrame:
-    """Add ``anomaly_score`` and ``predicted_anomaly``. Missing days are skipped, not filled."""
+) -> Readings:
+    """Add ``anomaly_score`` and ``predicted_anomaly``. Missing days are skipped, not filled.
+
+    A ``SeriesPass`` has the sorted series at hand, so there the scores need no window of Spark's.
+    """
+    if isinstance(readings, SeriesPass):
+        step = partial(_score_batches, settings=settings, by=readings.by)
+        return readings.then(step, "anomaly_score double, predicted_anomaly boolean")
     scored = with_rolling_scores(readings, {"anomaly_score": settings}, by)
     flagged = F.coalesce(F.col("anomaly_score") > settings.threshold, F.lit(False))
     return scored.withColumn("predicted_anomaly", flagged)

@@ -114,7 +114,7 @@ def _score_meters(table: pa.Table, settings: StlSettings, by: Sequence[str]) ->
 
 
 def stl_decompose(
-    readings: DataFrame,
+    readings: DataFrame | SeriesPass,
     settings: StlSettings = StlSettings(),
     by: Sequence[str] = ("meter_id",),
     *,
@@ -126,16 +126,19 @@ def stl_decompose(
     ``by`` names the columns that tell one series from another. Set ``is_arranged`` only for rows
     that come straight from another fit, and so need no second shuffle and sort.
     """
+    if not isinstance(readings, SeriesPass):
+        readings = SeriesPass(readings, by, is_arranged)
+    by = readings.by
 
     def score_partition(batches):
         for table in _whole_meters(batches, by):
             yield from _score_meters(table, settings, by).to_batches()
 
-    return SeriesPass(readings, by, is_arranged).then(score_partition, ADDED_COLUMNS).rows()
+    return readings.then(score_partition, ADDED_COLUMNS).rows()
 
 
 def stl_residual_detector(
-    readings: DataFrame,
+    readings: DataFrame | SeriesPass,
     settings: StlSettings = StlSettings(),
     by: Sequence[str] = ("meter_id",),
     *,
