@@ -124,3 +124,18 @@ def test_both_rankings_of_a_refresh_score_in_tasks_of_bounded_size(in_small_task
 def test_ranking_any_history_writes_no_scratch_copy_of_both_scores(in_small_tasks):
     (fit,) = [plan for plan in in_small_tasks("rank_meters_any_history") if "MapInArrow" in plan]
     assert "_lag_1" not in fit
+
+
+def test_readings_go_to_the_detectors_without_being_measured_row_by_row(
+    spark, data_dir, monkeypatch
+):
+    setting, begin_writing = "spark.sql.execution.arrow.maxBytesPerBatch", DataFrameWriter.__init__
+    usual, limits = spark.conf.get(setting), []
+
+    def note_limit(writer, rows):
+        limits.append(spark.conf.get(setting))
+        begin_writing(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", note_limit)
+    JOBS["incident_clustering_stage"](spark, data_dir, settings=WEEKLY)
+    assert limits == [str(2**31 - 1), usual, usual] and spark.conf.get(setting) == usual

@@ -13,6 +13,7 @@ from wattsieve.operators.risk import meter_risk
 from wattsieve.operators.rolling import rolling_zscore
 from wattsieve.plans import stages
 from wattsieve.plans.origins import stage_origins
+from wattsieve.session import batches_by_row_count
 from wattsieve.settings import RunSettings
 from wattsieve.sources.scratch import keep_only_result, materialize, temporary_tables
 from wattsieve.sources.stages import StageStore
@@ -60,7 +61,8 @@ class RunResults:
             optional = [name for name in keep if name in OPTIONAL_COLUMNS]
             readings = load_readings(self.spark, self.data_dir, *optional)
             scored = score_with_both(readings, self.settings)
-        return materialize(scored.select(columns))
+        with batches_by_row_count(self.spark):
+            return materialize(scored.select(columns))
 
     def hybrid_days(self, *keep: str) -> DataFrame:
         """``scored_days`` with ``hybrid_candidate`` and the threshold behind it."""

@@ -11,7 +11,7 @@ from wattsieve.functions.runs import series_tasks, spread_series
 from wattsieve.operators import hybrid, incidents, labels, risk
 from wattsieve.operators.rolling import rolling_zscore
 from wattsieve.operators.stl import DETECTOR_COLUMNS, failed_fits, stl_residual_detector
-from wattsieve.session import session_setting
+from wattsieve.session import batches_by_row_count, session_setting
 from wattsieve.settings import RunSettings
 from wattsieve.sources.buckets import NEEDS_ALL_JOIN_KEYS
 from wattsieve.sources.stages import StageStore
@@ -45,7 +45,8 @@ def run_rolling_after_stl(store: StageStore, settings: RunSettings) -> DataFrame
 def run_stl(store: StageStore, readings: DataFrame, settings: RunSettings) -> DataFrame:
     """Store ``stl`` in buckets of meters, with all input columns, and list the unfitted meters."""
     scored = stl_residual_detector(readings, settings.stl).drop(*ROLLING_RESULT)
-    stored = store.write_bucketed("stl", scored, "meter_id", series_tasks(readings))
+    with batches_by_row_count(store.spark):
+        stored = store.write_bucketed("stl", scored, "meter_id", series_tasks(readings))
     failures = store.write("stl_failed_fits", failed_fits(stored))
     store.report("stl", {"meters_not_fitted": count_by(failures, "stl_error")})
     return stored

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -45,3 +46,11 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
         yield
     finally:
         spark.conf.set(key, previous)
+
+
+def batches_by_row_count(spark: SparkSession) -> AbstractContextManager[None]:
+    """For a block that sends short rows to Python, limit their batches by row count alone.
+
+    Under any lower limit in bytes, Spark measures every column of a batch after every single row.
+    """
+    return session_setting(spark, ARROW_BATCH_BYTES, str(2**31 - 1))
