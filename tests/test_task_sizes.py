@@ -9,9 +9,10 @@ from pyspark.sql import DataFrameWriter
 from tests.support import assert_same_rows, configured, day, series, write_tables
 from wattsieve.catalog import JOBS
 from wattsieve.functions.runs import series_tasks
+from wattsieve.plans.shortcuts import RunResults
 from wattsieve.settings import RunSettings, StlSettings
 from wattsieve.sources.stages import StageStore
-from wattsieve.sources.tables import load_readings
+from wattsieve.sources.tables import OPTIONAL_COLUMNS, load_readings
 
 WEEKLY = RunSettings(stl=StlSettings(period=7))
 SMALL_TASKS = {"spark.wattsieve.bytesPerTask": 400, "spark.sql.shuffle.partitions": 2}
@@ -139,3 +140,22 @@ def test_readings_go_to_the_detectors_without_being_measured_row_by_row(
     monkeypatch.setattr(DataFrameWriter, "__init__", note_limit)
     JOBS["incident_clustering_stage"](spark, data_dir, settings=WEEKLY)
     assert limits == [str(2**31 - 1), usual, usual] and spark.conf.get(setting) == usual
+
+
+def test_the_days_of_a_stored_hybrid_table_are_written_row_by_row_only_once(
+    spark, data_dir, tmp_path, monkeypatch
+):
+    expected = RunResults(spark, data_dir, None, WEEKLY).hybrid_days(
+        "consumption_kwh", *OPTIONAL_COLUMNS
+    )
+    begin_writing, written = DataFrameWriter.__init__, []
+
+    def note_columns(writer, rows):
+        written.extend(rows.columns)
+        begin_writing(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", note_columns)
+    with configured(spark, SMALL_TASKS):
+        assert JOBS["rerank_from_stored_hybrid"](spark, data_dir, tmp_path, settings=WEEKLY).count()
+    assert written.count("region_id") == 1
+    assert assert_same_rows(StageStore(spark, tmp_path).read("hybrid"), expected) == 360

@@ -5,14 +5,17 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from operator import methodcaller
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from wattsieve.functions import parcels
 from wattsieve.functions.runs import spread_series
+from wattsieve.sources.scratch import materialize
 
 Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
@@ -37,8 +40,45 @@ class SeriesPass:
         readings, steps = self.readings.drop(*fields.names), (*self.steps, step)
         return replace(self, readings=readings, steps=steps, added=(*self.added, *fields))
 
+    def drop(self, *names: str) -> SeriesPass:
+        """Leave out some of the columns that steps have added."""
+        step = partial(map, methodcaller("drop_columns", list(names)))
+        kept = tuple(field for field in self.added if field.name not in names)
+        return replace(self, steps=(*self.steps, step), added=kept)
+
     def rows(self) -> DataFrame:
         """The readings with the columns of all steps."""
+        return self._run(self._schema())
+
+    def materialize(self, columns: Sequence[str], apart: str) -> tuple[DataFrame, DataFrame]:
+        """Run the pass once into scratch space; return its ``columns``, and ``apart`` on its own.
+
+        The rows are stored in parcels, which is quicker for those that are read back only once.
+        The one column ``apart`` can be scanned without opening them.
+        """
+        fields, others = self._schema(), [name for name in columns if name != apart]
+
+        def wrap(batches):
+            for batch in filter(len, batches):
+                parcel = pa.array([parcels.pack(pa.table(batch.select(others)))])
+                values = pa.ListArray.from_arrays([0, len(batch)], batch[apart])
+                yield pa.record_batch([parcel, values], ["parcel", apart])
+
+        def unwrap(batches):
+            for batch in batches:
+                for parcel, listed in zip(*batch.columns):
+                    table = parcels.unpack(parcel).append_column(apart, listed.values)
+                    yield from table.select(columns).to_batches()
+
+        wrapped = StructType().add("parcel", "binary").add(apart, ArrayType(fields[apart].dataType))
+        stored = materialize(replace(self, steps=(*self.steps, wrap))._run(wrapped))
+        rows = stored.mapInArrow(unwrap, StructType([fields[name] for name in columns]))
+        return rows, stored.select(F.explode(apart).alias(apart))
+
+    def _schema(self) -> StructType:
+        return StructType([*self.readings.schema, *self.added])
+
+    def _run(self, schema: StructType) -> DataFrame:
         source, steps = self._arranged()
 
         def run_steps(batches):
@@ -46,7 +86,7 @@ class SeriesPass:
                 batches = step(batches)
             return batches
 
-        return source.mapInArrow(run_steps, StructType([*self.readings.schema, *self.added]))
+        return source.mapInArrow(run_steps, schema)
 
     def _arranged(self) -> tuple[DataFrame, Sequence[Step]]:
         """What the tasks read, and all that they do with it."""
@@ -58,3 +98,7 @@ class SeriesPass:
             return parcels.spread_in_parcels(self.readings, self.by, tasks), (opening, *self.steps)
         in_order = *self.by, F.asc_nulls_last("reading_date")
         return spread_series(self.readings, self.by).sortWithinPartitions(*in_order), self.steps
+
+
+# A detector that is given a pass adds itself as a step, and returns the longer pass.
+Readings = TypeVar("Readings", DataFrame, SeriesPass)

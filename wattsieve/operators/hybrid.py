@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wattsieve.functions.frames import named, require_columns
 from wattsieve.functions.quantiles import exact_quantiles
-from wattsieve.functions.series import SeriesPass
+from wattsieve.functions.series import Readings, SeriesPass
 from wattsieve.operators.rolling import rolling_zscore
 from wattsieve.operators.stl import stl_residual_detector
 from wattsieve.settings import RunSettings
@@ -21,10 +21,12 @@ SCORE_COLUMNS = [*ROLLING_COLUMNS, "stl_anomaly_score"]
 
 
 def score_with_both(
-    readings: DataFrame, settings: RunSettings = RunSettings(), by: Sequence[str] = ("meter_id",)
-) -> DataFrame:
+    readings: Readings, settings: RunSettings = RunSettings(), by: Sequence[str] = ("meter_id",)
+) -> Readings:
     """Run the rolling and the STL detector on a single shuffle and sort, so no join is needed."""
-    scored = rolling_zscore(SeriesPass(readings, by), settings.rolling, by)
+    if not isinstance(readings, SeriesPass):
+        return score_with_both(SeriesPass(readings, by), settings, by).rows()
+    scored = rolling_zscore(readings, settings.rolling, by)
     return stl_residual_detector(scored, settings.stl, by)
 
 
@@ -73,10 +75,18 @@ def flag_candidates(scored: DataFrame, threshold: float | None) -> DataFrame:
 
 
 def hybrid_flags(
-    stored: DataFrame, quantile: float = 0.995, *, approximate: bool = False
+    stored: DataFrame,
+    quantile: float = 0.995,
+    *,
+    approximate: bool = False,
+    scores: DataFrame | None = None,
 ) -> DataFrame:
-    """Find the global threshold of a stored table with both scores, and flag its candidates."""
-    return flag_candidates(stored, global_threshold(stored, quantile, approximate=approximate))
+    """Find the global threshold of a stored table with both scores, and flag its candidates.
+
+    ``scores`` may hold the same STL scores in a form that is cheaper to scan.
+    """
+    scores = stored if scores is None else scores
+    return flag_candidates(stored, global_threshold(scores, quantile, approximate=approximate))
 
 
 def candidate_summary(hybrid: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
-from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -15,14 +14,12 @@ from wattsieve.functions.parcels import starts_of_equals
 from wattsieve.functions.parsing import finite
 from wattsieve.functions.robust import TOLERANCE
 from wattsieve.functions.runs import in_date_order
-from wattsieve.functions.series import SeriesPass
+from wattsieve.functions.series import Readings, SeriesPass
 from wattsieve.settings import RollingSettings
 
 # The code generated for longer windows would be too large for the JVM to compile.
 MAX_LAGGED_WINDOW = 28
 
-Readings = TypeVar("Readings", DataFrame, SeriesPass)
-
 
 def _z_score(frame: WindowSpec, min_readings: int) -> Column:
     """A reading's signed z-score against any frame; null if that is too short or flat."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wattsieve.functions.loess import trend_and_season
 from wattsieve.functions.parcels import starts_of_equals
 from wattsieve.functions.robust import NORMAL_MAD, TOLERANCE
-from wattsieve.functions.series import SeriesPass
+from wattsieve.functions.series import Readings, SeriesPass
 from wattsieve.settings import StlSettings
 
 ADDED_COLUMNS = """
@@ -114,12 +114,12 @@ def _score_meters(table: pa.Table, settings: StlSettings, by: Sequence[str]) ->
 
 
 def stl_decompose(
-    readings: DataFrame | SeriesPass,
+    readings: Readings,
     settings: StlSettings = StlSettings(),
     by: Sequence[str] = ("meter_id",),
     *,
     is_arranged: bool = False,
-) -> DataFrame:
+) -> Readings:
     """Add ``trend``, ``seasonal`` and all the columns of ``stl_residual_detector``.
 
     Readings count by position, so missing days shift the phase; ``fill_calendar`` prevents that.
@@ -127,23 +127,23 @@ def stl_decompose(
     that come straight from another fit, and so need no second shuffle and sort.
     """
     if not isinstance(readings, SeriesPass):
-        readings = SeriesPass(readings, by, is_arranged)
+        return stl_decompose(SeriesPass(readings, by, is_arranged), settings).rows()
     by = readings.by
 
     def score_partition(batches):
         for table in _whole_meters(batches, by):
             yield from _score_meters(table, settings, by).to_batches()
 
-    return readings.then(score_partition, ADDED_COLUMNS).rows()
+    return readings.then(score_partition, ADDED_COLUMNS)
 
 
 def stl_residual_detector(
-    readings: DataFrame | SeriesPass,
+    readings: Readings,
     settings: StlSettings = StlSettings(),
     by: Sequence[str] = ("meter_id",),
     *,
     is_arranged: bool = False,
-) -> DataFrame:
+) -> Readings:
     """Add ``residual``, ``stl_anomaly_score``, ``stl_predicted_anomaly`` and ``stl_error``.
 
     The score is the residual's robust z-score within its meter, and a day is flagged above the

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wattsieve.functions.runs import spread_series
+from wattsieve.functions.series import SeriesPass
 from wattsieve.operators.hybrid import SCORE_COLUMNS, hybrid_flags, score_with_both
 from wattsieve.operators.incidents import cluster_incidents
 from wattsieve.operators.risk import meter_risk
@@ -26,6 +28,10 @@ from wattsieve.sources.tables import (
 )
 
 
+def _with_scores(keep: Sequence[str]) -> list[str]:
+    return list(dict.fromkeys([*READING_KEY, *keep, *SCORE_COLUMNS]))
+
+
 class RunResults:
     """The main run's results on the readings of a data folder.
 
@@ -50,7 +56,7 @@ class RunResults:
 
     def scored_days(self, *keep: str) -> DataFrame:
         """Both detectors' scores for every reading, with the further columns in ``keep``."""
-        columns = list(dict.fromkeys([*READING_KEY, *keep, *SCORE_COLUMNS]))
+        columns = _with_scores(keep)
         if self._is_finished("hybrid") and set(keep) <= set(self.store.read("hybrid").columns):
             return self.store.read("hybrid").select(columns)
         if self._is_finished("stl"):
@@ -70,6 +76,17 @@ class RunResults:
             return self.store.read("hybrid")
         return hybrid_flags(self.scored_days(*keep), self.settings.hybrid_quantile)
 
+    def _hybrid_table(self) -> DataFrame:
+        """``hybrid_days`` with all input columns, to be read once."""
+        inputs = "consumption_kwh", *OPTIONAL_COLUMNS
+        if self._is_finished("stl"):
+            return self.hybrid_days(*inputs)
+        readings = load_readings(self.spark, self.data_dir, *OPTIONAL_COLUMNS)
+        scored = score_with_both(SeriesPass(readings), self.settings)
+        with batches_by_row_count(self.spark):
+            days, scores = scored.materialize(_with_scores(inputs), "stl_anomaly_score")
+        return hybrid_flags(days, self.settings.hybrid_quantile, scores=scores)
+
     def _incidents(self) -> DataFrame:
         if self._is_finished("incidents"):
             return self.store.read("incidents")
@@ -81,7 +98,7 @@ class RunResults:
 
     def stage(self, name: str) -> DataFrame:
         """The stored table of a stage up to ``meter_risk``, written first if need be."""
-        store, inputs = self.store, ("consumption_kwh", *OPTIONAL_COLUMNS)
+        store = self.store
         readings = partial(load_table, self.spark, self.data_dir, "consumption_daily")
 
         def write_rolling():
@@ -92,7 +109,7 @@ class RunResults:
         write = {
             "rolling": write_rolling,
             "stl": lambda: stages.run_stl(store, readings(), self.settings),
-            "hybrid": lambda: stages.store_hybrid(store, self.hybrid_days(*inputs)),
+            "hybrid": lambda: stages.store_hybrid(store, self._hybrid_table()),
             "incidents": lambda: store.write(name, self._incidents()),
             "meter_risk": lambda: store.write(
                 name, meter_risk(self._incidents(), self.settings.weights)
