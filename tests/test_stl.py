@@ -1,5 +1,7 @@
 """The batched decomposition, and the detector that runs it on Spark."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -204,3 +206,13 @@ def test_a_partition_is_worked_through_in_tables_of_whole_meters():
     parts = [table["meter_id"].to_numpy() for table in stl._whole_meters(batches, ["meter_id"])]
     assert len(parts) == 4 and (np.concatenate(parts) == meters).all()
     assert all(first[-1] != second[0] for first, second in zip(parts, parts[1:]))
+
+
+def test_block_sums_of_long_series_need_little_room_beside_their_result():
+    values, sums = np.ones((29_000, 32)), loess._tricube_sums(348, 2, True)
+    tracemalloc.start()
+    found = sums(values, len(values) - 2 * 348)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1.5 * found.nbytes
+    np.testing.assert_allclose(found[0], found[0, 0, 0], rtol=1e-13)

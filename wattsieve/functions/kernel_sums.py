@@ -7,10 +7,15 @@ blocks in which pieces meet are multiplied point by point.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 
 # Copying a value takes about as long as so many multiplications in a matrix product.
 COPY_COST = 12
+VALUES_PER_CACHE_LINE = 8
+# Blocks are multiplied a few at a time, so that their copies stay in the processor's cache.
+VALUES_PER_PRODUCT = 48_000
 
 
 def block_size(half: int, terms: int, joints: int) -> int:
@@ -23,6 +28,14 @@ def block_size(half: int, terms: int, joints: int) -> int:
     return min(range(12, 80), key=cost)
 
 
+def aligned(*shape: int) -> np.ndarray:
+    """An unfilled array that begins on a cache line, where vector instructions read it fastest."""
+    count = math.prod(shape)
+    room = np.empty(count + VALUES_PER_CACHE_LINE)
+    first = -(room.ctypes.data // room.itemsize) % VALUES_PER_CACHE_LINE
+    return room[first : first + count].reshape(shape)
+
+
 def whole_blocks(rows: int, size: int) -> int:
     """The number of rows, rounded up to whole blocks."""
     return -(-rows // size) * size
@@ -40,9 +53,10 @@ class BlockSums:
         count, groups = len(kernels), kernels.shape[1] // size
         kernels = kernels.reshape(count, groups, size, self.span, size)
         has_joint = np.ptp(pieces.reshape(kernels.shape[1:]), axis=(1, 3)) > 0
-        self.direct = np.argsort(~has_joint, kind="stable")[:, : has_joint.sum(axis=1).max()]
-        np.put_along_axis(has_joint, self.direct, True, axis=1)
-        direct = np.take_along_axis(kernels, self.direct[None, :, None, :, None], axis=3)
+        chosen = np.argsort(~has_joint, kind="stable")[:, : has_joint.sum(axis=1).max()]
+        np.put_along_axis(has_joint, chosen, True, axis=1)
+        direct = np.take_along_axis(kernels, chosen[None, :, None, :, None], axis=3)
+        self.direct = chosen.T.tolist()
 
         powers = np.polynomial.legendre.legvander(np.linspace(-1, 1, size), terms - 1)
         self.basis = np.linalg.qr(powers)[0].T.copy()
@@ -54,7 +68,8 @@ class BlockSums:
         shared = shared[..., : (strength > 4e-16 * strength[:, :1]).sum(axis=1).max()]
         self.condense = shared.swapaxes(1, 2) @ smooth
         shared = shared.reshape(groups, count, size, -1).swapaxes(0, 1) * scale
-        self.finish = np.concatenate([direct.reshape(count, groups, size, -1), shared], axis=3)
+        finish = np.concatenate([direct.reshape(count, groups, size, -1), shared], axis=3)
+        self.finish = np.ascontiguousarray(finish)
 
     def __call__(self, series: np.ndarray, points: int) -> np.ndarray:
         """The sums at the first ``points``, by kernel, point and series."""
@@ -64,15 +79,21 @@ class BlockSums:
             series = np.concatenate([series, np.zeros((rows - len(series), width))])
         blocks = series[:rows].reshape(-1, size, width)
 
-        inputs = np.empty((groups, self.finish.shape[3], width))
-        for place, direct in enumerate(self.direct.T):
-            chosen = slice(direct[0], direct[0] + groups) if self.slide else direct
-            inputs[:, place * size : (place + 1) * size] = blocks[chosen]
-        moments = self.basis @ blocks
+        moments = np.matmul(self.basis, blocks, out=aligned(len(blocks), len(self.basis), width))
         in_reach = np.ndarray(
             (groups, self.condense.shape[2], width),
             buffer=moments,
             strides=(moments.strides[0] * self.slide, *moments.strides[1:]),
         )
-        np.matmul(self.condense, in_reach, out=inputs[:, self.direct.shape[1] * size :])
-        return (self.finish @ inputs).reshape(len(self.finish), -1, width)[:, :points]
+        sums, depth = aligned(len(self.finish), groups, size, width), self.finish.shape[3]
+        at_once = max(VALUES_PER_PRODUCT // (depth * width), 1) if self.slide else groups
+        room = aligned(at_once, depth, width)
+        for first in range(0, groups, at_once):
+            end = min(first + at_once, groups)
+            inputs = room[: end - first]
+            for place, direct in enumerate(self.direct):
+                chosen = slice(direct[0] + first, direct[0] + end) if self.slide else direct
+                inputs[:, place * size : (place + 1) * size] = blocks[chosen]
+            np.matmul(self.condense, in_reach[first:end], out=inputs[:, len(self.direct) * size :])
+            np.matmul(self.finish, inputs, out=sums[:, first:end])
+        return sums.reshape(len(sums), -1, width)[:, :points]

@@ -17,7 +17,7 @@ from functools import lru_cache, partial
 
 import numpy as np
 
-from wattsieve.functions.kernel_sums import BlockSums, block_size, whole_blocks
+from wattsieve.functions.kernel_sums import BlockSums, aligned, block_size, whole_blocks
 from wattsieve.settings import StlSettings
 
 # A local line falls back to the local mean if its positions spread over no more than this share of
@@ -126,6 +126,10 @@ class Smoother:
         first = np.arange(width)
         self.overhangs = [(first, width), (first + (lengths + 1) * width, -width)] * overhang
         self.size = lengths.max() * width
+        unwritten = np.ones_like(self.inside)
+        for *_, writes in self.stretches:
+            unwritten[writes] = False
+        self.unwritten = np.flatnonzero(unwritten)
         self.weigh(None)
 
     def _sums(self, stretch, values, count):
@@ -136,7 +140,7 @@ class Smoother:
         """The values times their weights, filled up with zeros to a whole last row."""
         if self.weights is None and len(values) == self.size:
             return values
-        weighted = np.empty(self.size)
+        weighted = aligned(self.size)
         np.multiply(values, 1 if self.weights is None else self.weights, weighted[: len(values)])
         weighted[len(values) :] = 0
         return weighted
@@ -153,7 +157,8 @@ class Smoother:
             total, centre, variance = self._sums(stretch, weights, 3)
             empty = total <= 0
             weightless[writes] = empty.ravel()
-            total[empty] = 1
+            if empty.any():
+                total[empty] = 1
             inverse = np.divide(1, total, out=total)
             centre *= inverse
             variance *= inverse
@@ -174,13 +179,17 @@ class Smoother:
 
     def __call__(self, values):
         """Smooth all series in ``values`` with the weights last given to ``weigh``."""
-        weighted, fitted = self._weighted(values), np.zeros(len(self.inside))
+        weighted, fitted = self._weighted(values), aligned(len(self.inside))
+        fitted[self.unwritten] = 0
         for stretch, factors in zip(self.stretches, self.factors):
-            terms = self._sums(stretch, weighted, len(factors))
-            fit = np.multiply(terms[0], factors[0], out=terms[0])
+            terms, writes = self._sums(stretch, weighted, len(factors)), stretch[-1]
+            in_place = isinstance(writes, slice)
+            fit = fitted[writes].reshape(terms[0].shape) if in_place else terms[0]
+            np.multiply(terms[0], factors[0], out=fit)
             if len(factors) > 1:
                 fit -= np.multiply(terms[1], factors[1], out=terms[1])
-            fitted[stretch[-1]] = fit.ravel()
+            if not in_place:
+                fitted[writes] = fit.ravel()
         # Without any weight nearby, a point keeps its value and an overhang copies its neighbour.
         fitted[self.weightless] = values[self.weightless - self.shift]
         for ends, inwards in self.weightless_ends:
