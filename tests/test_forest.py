@@ -3,13 +3,14 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.plain_run import pairwise_auc
 from tests.support import as_on_a_large_cluster, frame, sample_dir, saved_report, tuples
 from wattsieve.errors import MissingStageError, RepeatedMeterError
 from wattsieve.operators import labels
 from wattsieve.operators.evaluation import roc_auc
-from wattsieve.operators.forest import Forest, permutation_importance, score_out_of_fold
+from wattsieve.operators.forest import Forest, permutation_importance, rerank, score_out_of_fold
 from wattsieve.plans import labelling, reranking
 from wattsieve.settings import ForestSettings
 from wattsieve.sources.stages import StageStore
@@ -229,3 +230,16 @@ def test_incident_days_matter_most_to_the_reranker(spark, large_run):
 def test_rows_that_lie_in_one_partition_are_scored_in_many(spark, forest, held_out):
     scored = forest.score(held_out.coalesce(1))
     assert scored.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions")) > 1
+
+
+def test_ranking_works_out_each_probability_once(spark, held_out):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def probability(signal):
+        calls.add(1)
+        return abs(signal) % 1
+
+    ranked = rerank(held_out.withColumn("risk_probability", probability("signal"))).toPandas()
+    assert_ranked_by_probability(ranked)
+    assert calls.value == len(ranked) == 600

@@ -109,7 +109,8 @@ class Forest:
 
 def rerank(scored: DataFrame) -> DataFrame:
     """Add ``ml_rank``, from 1 for the highest ``risk_probability``."""
-    return with_places(scored, [F.desc("risk_probability"), "meter_id"], "ml_rank")
+    # Ranking reads its input twice, which would send every row down all the trees again.
+    return with_places(materialize(scored), [F.desc("risk_probability"), "meter_id"], "ml_rank")
 
 
 def compare_rankers(
