@@ -2,8 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_same_rows, configured, series, write_tables
+from wattsieve.catalog import JOBS
 from wattsieve.operators.hybrid import score_with_both
 from wattsieve.operators.rolling import rolling_zscore
 from wattsieve.settings import RollingSettings, RunSettings, StlSettings
@@ -36,3 +38,27 @@ def test_rolling_scores_in_the_pass_equal_those_of_windows(
         expected = rolling_zscore(readings, rolling).select(COLUMNS)
         assert assert_same_rows(both.select(COLUMNS), expected) == len(rows)
     assert "Window" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "risk_label_training_table",
+    ],
+)
+def test_jobs_on_risk_features_score_bundled_readings_in_one_pass(
+    spark, tmp_path, monkeypatch, capsys, job
+):
+    begin_writing = DataFrameWriter.__init__
+
+    def explain_first(writer, rows):
+        rows.explain()
+        begin_writing(writer, rows)
+
+    data_dir = write_tables(tmp_path, consumption_daily=series("M", [1, 2] * 20 + [50]))
+    monkeypatch.setattr(DataFrameWriter, "__init__", explain_first)
+    with configured(spark, {"spark.wattsieve.bytesPerTask": 1000}):
+        JOBS[job](spark, data_dir)
+    plans = capsys.readouterr().out.split("== Physical Plan ==")
+    (scoring,) = [plan for plan in plans if "MapInArrow" in plan]
+    assert "_parcel" in scoring and "Window" not in scoring and scoring.count("Exchange") == 1
