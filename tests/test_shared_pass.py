@@ -46,6 +46,7 @@ def test_rolling_scores_in_the_pass_equal_those_of_windows(
         "risk_label_training_table",
         "meter_risk_stage",
         "open_incident_worklist",
+        "forest_cross_validation",
     ],
 )
 def test_jobs_on_risk_features_score_bundled_readings_in_one_pass(
