@@ -48,6 +48,7 @@ def test_rolling_scores_in_the_pass_equal_those_of_windows(
         "open_incident_worklist",
         "forest_cross_validation",
         "forest_rerank_evaluation",
+        "saved_forest_scoring",
     ],
 )
 def test_jobs_on_risk_features_score_bundled_readings_in_one_pass(
