@@ -164,7 +164,7 @@ def incident_gap_sensitivity(
     gap is safe.
     """
     run = RunResults(spark, data_dir, output_dir, settings)
-    return gap_sensitivity(run.hybrid_days())
+    return gap_sensitivity(run.candidate_days())
 
 
 def true_episode_detection(
