@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.plain_stl import plain_stl
 from tests.support import assert_same_rows, configured, day, frame, series, tuples, write_tables
 from wattsieve.functions import loess
+from wattsieve.functions.kernel_sums import Workspace
 from wattsieve.functions.loess import trend_and_season
 from wattsieve.operators import stl
 from wattsieve.operators.stl import failed_fits, stl_decompose, stl_residual_detector
@@ -216,3 +217,29 @@ def test_block_sums_of_long_series_need_little_room_beside_their_result():
     tracemalloc.stop()
     assert peak < 1.5 * found.nbytes
     np.testing.assert_allclose(found[0], found[0, 0, 0], rtol=1e-13)
+
+
+@pytest.mark.parametrize(("period", "rows"), [(2, 3), (7, 48), (7, 60_001), (365, 1827)])
+def test_cycle_averages_equal_three_moving_averages_even_after_a_vast_value(period, rows):
+    cycles = expected = np.random.default_rng(period).random((rows + 2 * period, 3))
+    cycles[0, 0] = 1e30
+    for length in (period, period, 3):
+        expected = np.lib.stride_tricks.sliding_window_view(expected, length, axis=0).mean(axis=2)
+    found = loess._cycle_averages(cycles, period, rows, Workspace()).reshape(-1, 3)[:rows]
+    np.testing.assert_allclose(found[:, 1:], expected[:, 1:], rtol=0, atol=1e-13)
+    later = slice(loess.ROWS_PER_AVERAGING, None)
+    np.testing.assert_allclose(found[later], expected[later], rtol=0, atol=1e-13)
+
+
+def test_repeated_smoothing_needs_no_new_arrays():
+    lengths = np.arange(1796, 1828)
+    values, weights = np.random.default_rng(0).random((2, lengths.max() * len(lengths)))
+    smooth = loess.Smoother(lengths, 697, Workspace())
+    smooth.weigh(weights)
+    first = smooth(values).copy()
+    tracemalloc.start()
+    smooth.weigh(weights)
+    again = smooth(values)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < values.nbytes / 10 and (again == first).all()

@@ -59,6 +59,7 @@ def test_candidate_days_are_those_of_the_whole_hybrid_table(spark, data_dir):
     "job",
     [
         "risk_label_training_table",
+        "meter_risk_stage",
     ],
 )
 def test_jobs_on_risk_features_write_no_row_per_reading(spark, data_dir, monkeypatch, job):

@@ -14,26 +14,48 @@ import numpy as np
 # Copying a value takes about as long as so many multiplications in a matrix product.
 COPY_COST = 12
 VALUES_PER_CACHE_LINE = 8
+MAX_BLOCK_ROWS = 80
 # Blocks are multiplied a few at a time, so that their copies stay in the processor's cache.
 VALUES_PER_PRODUCT = 48_000
+# Of a very long series, the moments of only so many blocks are held at a time.
+BLOCKS_PER_SWEEP = 256
 
 
-def block_size(half: int, terms: int, joints: int) -> int:
-    """The cheapest rows per block for pieces of ``half`` rows and ``terms`` coefficients."""
+def block_size(half: int, terms: int, kernels: int, slide: bool) -> int:
+    """The cheapest rows per block for so many kernels with pieces of ``half`` rows.
+
+    A piece should fill whole blocks. Sliding kernels may leave out their last row, which is 0.
+    """
 
     def cost(size):
-        direct = joints + 2 * bool(half % size)
-        return direct * (size + COPY_COST) + 2 * half * (terms / size) ** 2
+        direct = (3 if slide else 1) + 2 * (half % size > slide)
+        shared = terms / 2 if slide else (terms + kernels * terms) / 2
+        return direct * (kernels * size + COPY_COST) + 2 * half * terms * shared / size**2
+
+    return min(range(12, MAX_BLOCK_ROWS), key=cost)
 
-    return min(range(12, 80), key=cost)
 
+class Workspace:
+    """Arrays that the many passes of one fit use again, and so find in the processor's cache.
+
+    Arrays of one name share their memory, and hold zeros or whatever was last put there. They begin
+    on a cache line, where vector instructions read them fastest.
+    """
+
+    def __init__(self):
+        self._rooms, self._arrays = {}, {}
 
-def aligned(*shape: int) -> np.ndarray:
-    """An unfilled array that begins on a cache line, where vector instructions read it fastest."""
-    count = math.prod(shape)
-    room = np.empty(count + VALUES_PER_CACHE_LINE)
-    first = -(room.ctypes.data // room.itemsize) % VALUES_PER_CACHE_LINE
-    return room[first : first + count].reshape(shape)
+    def __call__(self, name: str, *shape: int) -> np.ndarray:
+        """The array of that name, in the given shape."""
+        if (name, shape) not in self._arrays:
+            count = math.prod(shape)
+            if len(self._rooms.get(name, ())) <= count:
+                room = np.zeros(count + VALUES_PER_CACHE_LINE)
+                first = -(room.ctypes.data // room.itemsize) % VALUES_PER_CACHE_LINE
+                self._rooms[name] = room[first:]
+                self._arrays = {key: old for key, old in self._arrays.items() if key[0] != name}
+            self._arrays[name, shape] = self._rooms[name][:count].reshape(shape)
+        return self._arrays[name, shape]
 
 
 def whole_blocks(rows: int, size: int) -> int:
@@ -41,25 +63,40 @@ def whole_blocks(rows: int, size: int) -> int:
     return -(-rows // size) * size
 
 
+def _polynomials(rows: int, terms: int) -> np.ndarray:
+    """Orthonormal polynomials over so many rows; their products with a series are its moments."""
+    powers = np.polynomial.legendre.legvander(np.linspace(-1, 1, rows), terms - 1)
+    return np.linalg.qr(powers)[0].T.copy()
+
+
+def _blocks_and_moments(series: np.ndarray, count: int, basis: np.ndarray, space: Workspace):
+    """The first ``count`` blocks of the series, filled up with zeros, and their moments."""
+    (terms, size), width = basis.shape, series.shape[1]
+    if len(series) < count * size:
+        series = np.concatenate([series, np.zeros((count * size - len(series), width))])
+    blocks = series[: count * size].reshape(count, size, width)
+    return blocks, np.matmul(basis, blocks, out=space("moments", count, terms, width))
+
+
 class BlockSums:
     """The product of ``kernels[kernel, point, row]`` with series, both in blocks of ``size``.
 
-    ``pieces[point, row]`` tells the polynomials apart, each of at most ``terms`` coefficients. If
-    the kernels ``slide``, they are given for one block of points and move on with each next block.
+    ``pieces[point, row]`` tells the polynomials apart, each of at most ``terms`` coefficients.
     """
 
-    def __init__(self, kernels, pieces, size: int, terms: int, *, slide: bool):
-        self.size, self.slide, self.span = size, slide, kernels.shape[2] // size
+    def __init__(self, kernels, pieces, size: int, terms: int):
+        self.span, self.basis = kernels.shape[2] // size, _polynomials(size, terms)
         count, groups = len(kernels), kernels.shape[1] // size
         kernels = kernels.reshape(count, groups, size, self.span, size)
         has_joint = np.ptp(pieces.reshape(kernels.shape[1:]), axis=(1, 3)) > 0
         chosen = np.argsort(~has_joint, kind="stable")[:, : has_joint.sum(axis=1).max()]
         np.put_along_axis(has_joint, chosen, True, axis=1)
         direct = np.take_along_axis(kernels, chosen[None, :, None, :, None], axis=3)
-        self.direct = chosen.T.tolist()
+        self.direct = [
+            slice(blocks[0], blocks[-1] + 1) if (np.diff(blocks) == 1).all() else blocks
+            for blocks in chosen.T
+        ]
 
-        powers = np.polynomial.legendre.legvander(np.linspace(-1, 1, size), terms - 1)
-        self.basis = np.linalg.qr(powers)[0].T.copy()
         scale = np.maximum(np.abs(kernels).max(axis=(1, 2, 3, 4)), 1).reshape(-1, 1, 1, 1)
         smooth = (kernels @ self.basis.T) * ~has_joint[:, None, :, None] / scale[..., None]
         smooth = smooth.swapaxes(0, 1).reshape(groups, count * size, -1)
@@ -71,29 +108,61 @@ class BlockSums:
         finish = np.concatenate([direct.reshape(count, groups, size, -1), shared], axis=3)
         self.finish = np.ascontiguousarray(finish)
 
-    def __call__(self, series: np.ndarray, points: int) -> np.ndarray:
-        """The sums at the first ``points``, by kernel, point and series."""
-        size, width, groups = self.size, series.shape[1], -(-points // self.size)
-        rows = (self.span + (groups - 1) * self.slide) * size
-        if len(series) < rows:
-            series = np.concatenate([series, np.zeros((rows - len(series), width))])
-        blocks = series[:rows].reshape(-1, size, width)
-
-        moments = np.matmul(self.basis, blocks, out=aligned(len(blocks), len(self.basis), width))
-        in_reach = np.ndarray(
-            (groups, self.condense.shape[2], width),
-            buffer=moments,
-            strides=(moments.strides[0] * self.slide, *moments.strides[1:]),
-        )
-        sums, depth = aligned(len(self.finish), groups, size, width), self.finish.shape[3]
-        at_once = max(VALUES_PER_PRODUCT // (depth * width), 1) if self.slide else groups
-        room = aligned(at_once, depth, width)
-        for first in range(0, groups, at_once):
-            end = min(first + at_once, groups)
-            inputs = room[: end - first]
-            for place, direct in enumerate(self.direct):
-                chosen = slice(direct[0] + first, direct[0] + end) if self.slide else direct
-                inputs[:, place * size : (place + 1) * size] = blocks[chosen]
-            np.matmul(self.condense, in_reach[first:end], out=inputs[:, len(self.direct) * size :])
-            np.matmul(self.finish, inputs, out=sums[:, first:end])
-        return sums.reshape(len(sums), -1, width)[:, :points]
+    def __call__(self, series: np.ndarray, points: int, space: Workspace | None = None):
+        """The sums at the first ``points``, by kernel, point and series, in ``space`` if given."""
+        space, width = space or Workspace(), series.shape[1]
+        count, groups, size, depth = self.finish.shape
+        blocks, moments = _blocks_and_moments(series, self.span, self.basis, space)
+        inputs = space("inputs", groups, depth, width)
+        for place, chosen in enumerate(self.direct):
+            inputs[:, place * size : (place + 1) * size] = blocks[chosen]
+        shared = inputs[:, len(self.direct) * size :]
+        np.matmul(self.condense, moments.reshape(-1, width), out=shared)
+        sums = np.matmul(self.finish, inputs, out=space("sums", count, groups, size, width))
+        return sums.reshape(count, -1, width)[:, :points]
+
+
+class SlidingSums:
+    """``BlockSums`` for kernels that are given for one block of points, and move on with the next.
+
+    They begin after ``skip`` rows of the series, and piece 0 is where they vanish. All other pieces
+    cover runs of equally many blocks, so the moments of a run serve each piece that slides over it.
+    """
+
+    def __init__(self, kernels, pieces, size: int, terms: int, skip: int):
+        self.span, self.basis, self.skip = kernels.shape[2] // size, _polynomials(size, terms), skip
+        pieces = pieces.reshape(size, self.span, size)
+        piece_of_block = np.where(np.ptp(pieces, axis=(0, 2)) > 0, -1, pieces[0, :, 0])
+        names, firsts, lengths = np.unique(piece_of_block, return_index=True, return_counts=True)
+        self.runs, self.run_blocks = firsts[names > 0].tolist(), min(lengths[names > 0], default=1)
+        in_runs = {first + step for first in self.runs for step in range(self.run_blocks)}
+        self.direct = [int(one) for one in np.flatnonzero(piece_of_block) if one not in in_runs]
+
+        run_rows = self.run_blocks * size
+        over_run = _polynomials(run_rows, terms)
+        self.condense = (over_run.reshape(terms, -1, size) @ self.basis.T).reshape(terms, -1)
+        direct = [kernels[..., block * size :][..., :size] for block in self.direct]
+        smooth = [kernels[..., block * size :][..., :run_rows] @ over_run.T for block in self.runs]
+        self.finish = np.concatenate(direct + smooth, axis=2)[:, None]
+
+    def __call__(self, series: np.ndarray, points: int, space: Workspace | None = None):
+        """The sums at the first ``points``, by kernel, point and series, in ``space`` if given."""
+        space, width = space or Workspace(), series.shape[1]
+        (count, _, size, depth), (terms, reach) = self.finish.shape, self.condense.shape
+        groups, series = -(-points // size), series[self.skip :]
+        sums = space("sums", count, groups, size, width)
+        for first in range(0, groups, BLOCKS_PER_SWEEP):
+            swept = sums[:, first : first + BLOCKS_PER_SWEEP]
+            needed = swept.shape[1] + self.span - 1
+            blocks, moments = _blocks_and_moments(series[first * size :], needed, self.basis, space)
+            runs = space("runs", needed - self.run_blocks + 1, terms, width)
+            in_run = np.ndarray((len(runs), reach, width), buffer=moments, strides=moments.strides)
+            np.matmul(self.condense, in_run, out=runs)
+            parts = [blocks[one:] for one in self.direct] + [runs[one:] for one in self.runs]
+            at_once = max(VALUES_PER_PRODUCT // (depth * width), 1)
+            for start in range(0, swept.shape[1], at_once):
+                end = min(start + at_once, swept.shape[1])
+                inputs = space("inputs", end - start, depth, width)
+                np.concatenate([part[start:end] for part in parts], axis=1, out=inputs)
+                np.matmul(self.finish, inputs, out=swept[:, start:end])
+        return sums.reshape(count, -1, width)[:, :points]

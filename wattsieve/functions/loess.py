@@ -17,7 +17,14 @@ from functools import lru_cache, partial
 
 import numpy as np
 
-from wattsieve.functions.kernel_sums import BlockSums, aligned, block_size, whole_blocks
+from wattsieve.functions.kernel_sums import (
+    MAX_BLOCK_ROWS,
+    BlockSums,
+    SlidingSums,
+    Workspace,
+    block_size,
+    whole_blocks,
+)
 from wattsieve.settings import StlSettings
 
 # A local line falls back to the local mean if its positions spread over no more than this share of
@@ -31,6 +38,8 @@ NOISE_SHARE = 1e-10
 
 # On either side of its centre, the tricube kernel is a polynomial with so many coefficients.
 TRICUBE_TERMS = 10
+# Moving averages start afresh after so many rows, so that rounding errors don't add up.
+ROWS_PER_AVERAGING = 48
 
 
 def _tricube_moments(distance, radius):
@@ -45,28 +54,34 @@ def _tricube_moments(distance, radius):
 def _tricube_sums(half, count, slide):
     """Sums of the first ``count`` moments, along the middle of long series or at their start."""
     terms = TRICUBE_TERMS + count - 1
-    size = block_size(half, terms, joints=3 if slide else 1)
+    size = block_size(half, terms, count, slide)
+    skip = int(slide and half % size == 1)
     if slide:
-        points, radius, rows = half + np.arange(size)[:, None], half, 2 * half + size - 1
+        points, radius = half - skip + np.arange(size)[:, None], half
+        rows = 2 * half - skip + size - 1
     else:
         points = np.minimum(np.arange(whole_blocks(half, size)), half - 1)[:, None]
         radius, rows = 2 * half - points, 2 * half
     distance = np.arange(float(whole_blocks(rows, size))) - points
     moments = _tricube_moments(distance, radius)[:count]
     pieces = np.where(moments[0] > 0, np.sign(distance) + 2, 0)
-    return BlockSums(moments, pieces, size, terms, slide=slide)
+    if slide:
+        return SlidingSums(moments, pieces, size, terms, skip)
+    return BlockSums(moments, pieces, size, terms)
 
 
-def _sum_whole(moments, series, count):
-    return moments[:count] @ series
+def _sum_whole(moments, series, count, space):
+    kernels = moments[:count].reshape(-1, len(series))
+    sums = np.matmul(kernels, series, out=space("sums", len(kernels), series.shape[1]))
+    return sums.reshape(count, -1, series.shape[1])
 
 
-def _sum_middle(half, series, count):
-    return _tricube_sums(half, count, True)(series, len(series) - 2 * half)
+def _sum_middle(half, rows, series, count, space):
+    return _tricube_sums(half, count, True)(series, rows - 2 * half, space)
 
 
-def _sum_start(half, overhang, series, count):
-    sums = _tricube_sums(half, count, False)(series, half)
+def _sum_start(half, overhang, series, count, space):
+    sums = _tricube_sums(half, count, False)(series, half, space)
     if not overhang:
         return sums
     ahead = _tricube_moments(np.arange(1.0, len(series) + 1)[None], len(series))
@@ -87,7 +102,9 @@ def _stretches(lengths, window, overhang):
 
     if long.size:
         middle = whole_rows(overhang + half, overhang + lengths.max() - half)
-        yield partial(_sum_middle, half), every, whole_rows(0, lengths.max()), middle
+        # Rows past the end get no weight; where there are any, they spare filling up a block.
+        reads = whole_rows(0, lengths.max() + MAX_BLOCK_ROWS)
+        yield partial(_sum_middle, half, int(lengths.max())), every, reads, middle
 
         # A series' end is its beginning read backwards.
         def both_ends(rows, last):
@@ -111,6 +128,25 @@ def _stretches(lengths, window, overhang):
             yield sums, series, cells[:length].ravel(), cells.ravel()
 
 
+def _line_factors(sums, min_variance, factors):
+    """Put the two factors of each local line into ``factors``; return the points without weight.
+
+    ``sums`` are those of the weights. Where positions hardly spread, the factors give the mean.
+    """
+    (total, first, second), (level, slope) = sums, factors
+    spread = np.multiply(total, second, out=slope)
+    spread -= np.square(first, out=level)
+    narrow = np.flatnonzero(spread <= min_variance.max() * total.max() ** 2)
+    narrow = narrow[spread[narrow] <= min_variance[narrow % len(min_variance)] * total[narrow] ** 2]
+    empty = narrow[total[narrow] <= 0]
+    total[empty] = 1
+    spread[narrow], first[narrow], second[narrow] = total[narrow], 0, 1
+    inverse = np.divide(1, spread, out=spread)
+    np.multiply(second, inverse, out=level)
+    np.multiply(first, inverse, out=slope)
+    return empty
+
+
 class Smoother:
     """Tricube-weighted local fits at every point of the series in a flat array.
 
@@ -118,110 +154,126 @@ class Smoother:
     each series is also extrapolated by one point at either end, so the result begins a row earlier.
     """
 
-    def __init__(self, lengths, window, *, overhang=0, degree=1):
+    def __init__(self, lengths, window, space, *, overhang=0, degree=1):
         width, rows = len(lengths), np.arange(-overhang, lengths.max() + overhang)[:, None]
+        self.space, self.own_space = space, Workspace()
         self.stretches = list(_stretches(lengths, window, overhang))
-        self.min_variance = (MIN_SPREAD * (lengths - 1)) ** 2 + (0 if degree else np.inf)
+        # No window spreads wider than its length, so that a degree of 0 leaves only means.
+        self.min_variance = (MIN_SPREAD * (lengths - 1)) ** 2 + (0 if degree else (window + 1) ** 2)
         self.inside, self.shift = ((rows >= 0) & (rows < lengths)).ravel(), overhang * width
-        first = np.arange(width)
-        self.overhangs = [(first, width), (first + (lengths + 1) * width, -width)] * overhang
-        self.size = lengths.max() * width
-        unwritten = np.ones_like(self.inside)
-        for *_, writes in self.stretches:
-            unwritten[writes] = False
-        self.unwritten = np.flatnonzero(unwritten)
+        # From an overhang, so many cells lead to its neighbour in the series.
+        self.inwards = (((rows < 0) * 1 - (rows == lengths)) * self.shift).ravel()
+        self.size, self.padding = int(lengths.max()) * width, 0
+        if lengths.max() > window:
+            self.padding = MAX_BLOCK_ROWS * width
+        self.last_writer = np.full(len(self.inside), -1, np.int32)
+        for place, (*_, writes) in enumerate(self.stretches):
+            self.last_writer[writes] = place
         self.weigh(None)
 
     def _sums(self, stretch, values, count):
         sums, series, reads, _ = stretch
-        return sums(values[reads].reshape(-1, len(series)), count)
+        if isinstance(reads, slice):
+            picked = values[reads]
+        else:
+            picked = values.take(reads, out=self.space("picked", len(reads)), mode="wrap")
+        return sums(picked.reshape(-1, len(series)), count, self.space).reshape(count, -1)
 
-    def _weighted(self, values):
+    def _weighted(self, values, weights):
         """The values times their weights, filled up with zeros to a whole last row."""
-        if self.weights is None and len(values) == self.size:
+        if weights is None and len(values) >= self.size:
             return values
-        weighted = aligned(self.size)
-        np.multiply(values, 1 if self.weights is None else self.weights, weighted[: len(values)])
+        weighted = self.space("weighted", self.size + self.padding)
+        np.multiply(values, 1 if weights is None else weights, weighted[: len(values)])
         weighted[len(values) :] = 0
         return weighted
 
     def weigh(self, weights):
         """Work out the part of every fit that depends on the weights alone; None for equal ones."""
         self.weights, self.factors = weights, []
-        weights = np.ones(self.size) if weights is None else weights
-        if len(weights) < self.size:
-            weights = np.concatenate([weights, np.zeros(self.size - len(weights))])
-        weightless = np.zeros_like(self.inside)
-        for stretch in self.stretches:
+        weights = np.ones(self.size) if weights is None else self._weighted(weights, None)
+        weightless = []
+        for place, stretch in enumerate(self.stretches):
             _, series, _, writes = stretch
-            total, centre, variance = self._sums(stretch, weights, 3)
-            empty = total <= 0
-            weightless[writes] = empty.ravel()
-            if empty.any():
-                total[empty] = 1
-            inverse = np.divide(1, total, out=total)
-            centre *= inverse
-            variance *= inverse
-            variance -= centre * centre
-            # An infinite variance takes the slope away, which leaves the weighted mean.
-            variance[variance <= self.min_variance[series]] = np.inf
-            tilt = np.divide(centre, variance, out=variance)
+            sums = self._sums(stretch, weights, 3)
+            factors = self.own_space(f"factors {place}", 2, sums.shape[1])
+            empty = _line_factors(sums, self.min_variance[series], factors)
+            empty = writes.start + empty if isinstance(writes, slice) else writes[empty]
+            weightless.append(empty[self.last_writer[empty] == place])
             # Where all windows are balanced, a line's value is the mean and one sum is enough.
-            is_balanced = self.weights is None and np.abs(tilt).max() <= 1e-16
-            slope = np.multiply(tilt, inverse, out=tilt)
-            level = np.multiply(slope, centre, out=centre)
-            level += inverse
-            self.factors.append((level,) if is_balanced else (level, slope))
-        self.weightless = np.flatnonzero(weightless & self.inside)
-        self.weightless_ends = [
-            (ends[weightless[ends]], inwards) for ends, inwards in self.overhangs
-        ]
+            is_balanced = self.weights is None and np.abs(factors[1] * sums[0]).max() <= 1e-16
+            self.factors.append(factors[:1] if is_balanced else factors)
+        cells = np.concatenate(weightless)
+        self.weightless = cells[self.inside[cells]]
+        self.weightless_ends = cells[self.inwards[cells] != 0]
 
     def __call__(self, values):
-        """Smooth all series in ``values`` with the weights last given to ``weigh``."""
-        weighted, fitted = self._weighted(values), aligned(len(self.inside))
-        fitted[self.unwritten] = 0
+        """Smooth all series with the weights last given to ``weigh``, over the last result."""
+        weighted = self._weighted(values, self.weights)
+        fitted = self.own_space("fitted", len(self.inside))
         for stretch, factors in zip(self.stretches, self.factors):
             terms, writes = self._sums(stretch, weighted, len(factors)), stretch[-1]
             in_place = isinstance(writes, slice)
-            fit = fitted[writes].reshape(terms[0].shape) if in_place else terms[0]
-            np.multiply(terms[0], factors[0], out=fit)
+            fit = np.multiply(terms[0], factors[0], out=fitted[writes] if in_place else terms[0])
             if len(factors) > 1:
                 fit -= np.multiply(terms[1], factors[1], out=terms[1])
             if not in_place:
-                fitted[writes] = fit.ravel()
+                fitted[writes] = fit
         # Without any weight nearby, a point keeps its value and an overhang copies its neighbour.
         fitted[self.weightless] = values[self.weightless - self.shift]
-        for ends, inwards in self.weightless_ends:
-            fitted[ends] = fitted[ends + inwards]
+        ends = self.weightless_ends
+        fitted[ends] = fitted[ends + self.inwards[ends]]
         return fitted
 
 
 @lru_cache(maxsize=8)
-def _cycle_averages(period):
-    """Moving averages over ``period``, ``period`` and 3 points, as one kernel."""
+def _cycle_kernels(period):
+    """What gives a block of cycle averages its first value and step, and what goes on from them."""
     kernel = np.convolve(np.convolve(np.ones(period), np.ones(period)), np.ones(3))
-    size = block_size(period, terms=2, joints=3)
-    lag = np.arange(whole_blocks(2 * period + size, size)) - np.arange(size)[:, None]
-    inside = (lag >= 0) & (lag <= 2 * period)
-    shares = inside * kernel.take(lag, mode="clip") / kernel.sum()
-    pieces = inside * (2 + np.searchsorted([1, period, period + 1, 2 * period], lag, "right"))
-    return BlockSums(shares[None], pieces, size, terms=2, slide=True)
+    kernel = np.r_[kernel, 0]
+    start = np.array([kernel, np.roll(kernel, 1) - kernel]) / kernel.sum()
+    points = np.arange(ROWS_PER_AVERAGING)[:, None]
+    lag = points - np.arange(ROWS_PER_AVERAGING)
+    bends = np.maximum(lag - 1, 0) @ (np.abs(lag + 1) <= 1) / kernel.sum()
+    return start, np.c_[np.ones(len(points)), points, bends]
+
+
+def _cycle_averages(cycles, period, rows, space):
+    """At least ``rows`` rows of the moving averages over ``period``, ``period`` and 3 rows.
+
+    Their kernel is straight but for three bends, a period apart. So only the first value and step
+    of a block are summed in full, and its other rows follow from second differences.
+    """
+    start, onwards = _cycle_kernels(period)
+    size, width, filled = len(onwards), cycles.shape[1], whole_blocks(rows, len(onwards))
+    if len(cycles) < filled + 2 * period:
+        cycles = np.concatenate([cycles, np.zeros((size, width))])
+    first, second, third = (
+        cycles[lag : lag + filled].reshape(-1, size, width) for lag in (0, period, 2 * period)
+    )
+    in_reach = np.ndarray((len(first), start.shape[1], width), buffer=cycles, strides=first.strides)
+    inputs = space("sums", len(first), 2 + size, width)
+    np.matmul(start, in_reach, out=inputs[:, :2])
+    bends = np.subtract(first, second, out=space("weighted", *first.shape))
+    bends -= second
+    np.add(bends, third, out=inputs[:, 2:])
+    return np.matmul(onwards, inputs, out=bends).ravel()
 
 
-def _sizes_and_medians(values, vacant, lengths):
+def _sizes_and_medians(values, vacant, lengths, space):
     """The absolute values, infinite outside the series, and the median of each series."""
-    size = np.abs(values)
+    size = np.abs(values, out=space("sizes", len(values)))
     size[vacant] = np.inf
     size = size.reshape(-1, len(lengths))
-    ordered, series = size.T.copy(), np.arange(len(lengths))
+    ordered, series = space("sums", *size.T.shape), np.arange(len(lengths))
+    ordered[:] = size.T
     ordered.sort()
     return size, (ordered[series, (lengths - 1) // 2] + ordered[series, lengths // 2]) / 2
 
 
-def _robustness_weights(residuals, vacant, lengths, noise):
+def _robustness_weights(residuals, vacant, lengths, noise, space):
     """Bisquare weights that shrink as a residual grows against its series' median residual."""
-    share, median = _sizes_and_medians(residuals, vacant, lengths)
+    share, median = _sizes_and_medians(residuals, vacant, lengths, space)
     is_noise = median <= noise
     share /= RESIDUAL_UNITS * np.where(is_noise, 1, median)
     share[share > NO_WEIGHT_BEYOND] = 1
@@ -235,37 +287,39 @@ def _robustness_weights(residuals, vacant, lengths, noise):
 def trend_and_season(values: np.ndarray, lengths: np.ndarray, settings: StlSettings):
     """Decompose series laid end to end in ``values``; return trend and season in that layout."""
     period, (seasonal_window, trend_window, low_pass_window) = settings.period, settings.windows
-    rows, width = lengths.max(), len(lengths)
+    rows, width, space = int(lengths.max()), len(lengths), Workspace()
     occupied = np.arange(rows) < lengths[:, None]
     vacant, observed = np.flatnonzero(~occupied.T), np.zeros(occupied.shape)
     observed[occupied] = values
     # Scaling by a power of two changes no digit, and keeps the sums of any series from overflowing.
     exponents = np.frexp(np.abs(observed).max(axis=1, keepdims=True))[1]
-    observed = np.ldexp(observed, -exponents).T.ravel()
-    noise = NOISE_SHARE * _sizes_and_medians(observed, vacant, lengths)[1]
+    observed = np.ldexp(observed.T, -exponents.T, out=space("observed", rows, width)).ravel()
+    noise = NOISE_SHARE * _sizes_and_medians(observed, vacant, lengths, space)[1]
 
     # Read in rows of a whole cycle, the same array has a series for each day of each one's cycle.
     cycle_lengths = ((lengths - np.arange(period)[:, None] - 1) // period + 1).ravel()
     smooth_cycles = Smoother(
-        cycle_lengths, seasonal_window, overhang=1, degree=settings.seasonal_degree
+        cycle_lengths, seasonal_window, space, overhang=1, degree=settings.seasonal_degree
     )
-    smooth_trend, smooth_level = Smoother(lengths, trend_window), Smoother(lengths, low_pass_window)
+    smooth_trend = Smoother(lengths, trend_window, space)
+    smooth_level = Smoother(lengths, low_pass_window, space)
 
-    trend = np.zeros_like(observed)
+    trend, rest = 0, space("rest", len(observed))
     for reweighting in range(settings.reweightings + 1):
         for _ in range(settings.inner_passes):
             # Smooth each day of the cycle across the years, take out what is really trend, and
             # fit the trend to what the season leaves.
-            cycles = smooth_cycles(observed - trend)
-            level = _cycle_averages(period)(cycles.reshape(-1, width), rows).ravel()
+            cycles = smooth_cycles(np.subtract(observed, trend, out=rest))
+            level = _cycle_averages(cycles.reshape(-1, width), period, rows, space)
             season = cycles[period * width : (period + rows) * width]
             season -= smooth_level(level)
-            trend = smooth_trend(observed - season)
+            trend = smooth_trend(np.subtract(observed, season, out=rest))
         if reweighting < settings.reweightings:
-            weights = _robustness_weights(observed - trend - season, vacant, lengths, noise)
+            rest -= trend
+            weights = _robustness_weights(rest, vacant, lengths, noise, space)
             smooth_cycles.weigh(weights)
             smooth_trend.weigh(weights)
     if settings.season_smoothing:
-        season = Smoother(lengths, settings.season_smoothing)(season)
+        season = Smoother(lengths, settings.season_smoothing, space)(season)
     parts = (part.reshape(rows, width).T for part in (trend, season))
     return tuple(np.ldexp(part, exponents)[occupied] for part in parts)
