@@ -243,3 +243,14 @@ def test_repeated_smoothing_needs_no_new_arrays():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < values.nbytes / 10 and (again == first).all()
+
+
+@pytest.mark.parametrize("quantile", [0, 0.5, 0.98, 1])
+def test_scores_from_one_sort_equal_those_of_medians_and_a_quantile(quantile):
+    for length in range(30, 400):
+        residual = np.random.default_rng(length).normal(size=length).round(2)
+        distance = np.abs(residual - np.median(residual))
+        expected = 0.6745 * distance / np.median(distance)
+        scores, limit = stl._scores_and_limit(residual, quantile)
+        assert (scores == expected).all() and limit == np.quantile(expected, quantile)
+    assert np.isnan(stl._scores_and_limit(np.r_[np.zeros(30), 5], quantile)).all()

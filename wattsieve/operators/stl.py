@@ -6,6 +6,7 @@ time, so its memory use doesn't depend on the size of the input.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -24,9 +25,10 @@ ADDED_COLUMNS = """
     stl_predicted_anomaly boolean, stl_error string"""
 DETECTOR_COLUMNS = ["residual", "stl_anomaly_score", "stl_predicted_anomaly", "stl_error"]
 
-ROWS_PER_FIT = 400_000
+# The more meters are at hand, the more alike are the lengths within a batch.
+ROWS_PER_FIT = 800_000
 # So many rows are smoothed together: few enough for the processor's cache.
-ROWS_PER_BATCH = 45_000
+ROWS_PER_BATCH = 60_000
 
 
 def _whole_meters(batches: Iterator[pa.RecordBatch], by: Sequence[str]) -> Iterator[pa.Table]:
@@ -79,6 +81,26 @@ def _fit(kwh: np.ndarray, lengths: np.ndarray, fits: np.ndarray, settings: StlSe
     return trend, seasonal
 
 
+def _median(ordered: np.ndarray) -> float:
+    below, above = ordered[(len(ordered) - 1) // 2], ordered[len(ordered) // 2]
+    return below if len(ordered) % 2 else (below + above) / 2
+
+
+def _scores_and_limit(residual: np.ndarray, quantile: float):
+    """One meter's robust z-scores and their ``quantile``; NaN if its residuals hardly spread.
+
+    Scores lie in the order of their distances, so one sort serves their median and the quantile.
+    """
+    distance = np.abs(residual - _median(np.sort(residual)))
+    ordered, place = np.sort(distance), (len(distance) - 1) * quantile
+    mad = _median(ordered)
+    if np.isnan(ordered[-1]) or mad < TOLERANCE:
+        return np.nan, np.nan
+    below, above = NORMAL_MAD * ordered[[math.floor(place), math.ceil(place)]] / mad
+    nearer, rest = (below, place % 1) if place % 1 < 0.5 else (above, place % 1 - 1)
+    return NORMAL_MAD * distance / mad, nearer + (above - below) * rest
+
+
 def _score_meters(table: pa.Table, settings: StlSettings, by: Sequence[str]) -> pa.Table:
     """Append the ``ADDED_COLUMNS`` to the sorted rows of whole meters.
 
@@ -94,11 +116,7 @@ def _score_meters(table: pa.Table, settings: StlSettings, by: Sequence[str]) ->
     residual = kwh - trend - seasonal
     score, limit = np.full((2, len(kwh)), np.nan)
     for meter in map(slice, starts[fits], (starts + lengths)[fits]):
-        distance = np.abs(residual[meter] - np.median(residual[meter]))
-        mad = np.median(distance)
-        if mad >= TOLERANCE:
-            score[meter] = NORMAL_MAD * distance / mad
-            limit[meter] = np.quantile(score[meter], settings.meter_quantile)
+        score[meter], limit[meter] = _scores_and_limit(residual[meter], settings.meter_quantile)
 
     added = {
         "trend": trend,
