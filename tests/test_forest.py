@@ -6,13 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.plain_run import pairwise_auc
-from tests.support import as_on_a_large_cluster, frame, sample_dir, saved_report, tuples
+from tests.support import as_on_a_large_cluster, configured, frame, sample_dir, saved_report, tuples
 from wattsieve.errors import MissingStageError, RepeatedMeterError
 from wattsieve.operators import labels
 from wattsieve.operators.evaluation import roc_auc
 from wattsieve.operators.forest import Forest, permutation_importance, rerank, score_out_of_fold
 from wattsieve.plans import labelling, reranking
 from wattsieve.settings import ForestSettings
+from wattsieve.sources.scratch import materialize
 from wattsieve.sources.stages import StageStore
 from wattsieve.sources.tables import load_table
 
@@ -243,3 +244,11 @@ def test_ranking_works_out_each_probability_once(spark, held_out):
     ranked = rerank(held_out.withColumn("risk_probability", probability("signal"))).toPandas()
     assert_ranked_by_probability(ranked)
     assert calls.value == len(ranked) == 600
+
+
+def test_the_folds_share_the_tasks_of_one_shuffle(spark, meters):
+    folded = materialize(labels.stratified_folds(meters))
+    with configured(spark, {"spark.sql.shuffle.partitions": 10}):
+        scored = materialize(score_out_of_fold(folded, FEATURES, settings=SMALL_FOREST))
+    assert len(scored.inputFiles()) == 10
+    assert tuples(scored.select(folded.columns)) == tuples(folded)

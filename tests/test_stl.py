@@ -254,3 +254,41 @@ def test_scores_from_one_sort_equal_those_of_medians_and_a_quantile(quantile):
         scores, limit = stl._scores_and_limit(residual, quantile)
         assert (scores == expected).all() and limit == np.quantile(expected, quantile)
     assert np.isnan(stl._scores_and_limit(np.r_[np.zeros(30), 5], quantile)).all()
+
+
+@pytest.fixture
+def multiplied(monkeypatch):
+    """The number of series values that go into each matrix product."""
+    multiply, sizes = np.matmul, []
+
+    def count_and_multiply(kernels, values, **options):
+        sizes.append(values.size)
+        return multiply(kernels, values, **options)
+
+    monkeypatch.setattr(np, "matmul", count_and_multiply)
+    return sizes
+
+
+@pytest.mark.parametrize("period", [365, 730])
+def test_cycle_averages_do_not_read_two_cycles_for_every_block(multiplied, period):
+    cycles = np.ones((7 * period, 8))
+    found = loess._cycle_averages(cycles, period, 5 * period, Workspace())
+    np.testing.assert_allclose(found[: 5 * period * 8], 1, rtol=1e-15)
+    assert sum(multiplied) < 3 * cycles.size
+
+
+def test_equal_weights_are_summed_once_for_all_series(multiplied):
+    loess.Smoother(np.array([1827]), 697, Workspace())
+    for_one = sum(multiplied)
+    multiplied.clear()
+    loess.Smoother(np.arange(1796, 1828), 697, Workspace())
+    assert sum(multiplied) == for_one
+
+
+@pytest.mark.parametrize("rows", [1, 2, 40, 41])
+def test_medians_of_unequal_series_are_exact(rows):
+    lengths, values = np.arange(1, rows + 1), np.random.default_rng(rows).normal(size=(rows, rows))
+    vacant = np.flatnonzero(np.arange(rows)[:, None] >= lengths)
+    sizes, medians = loess._sizes_and_medians(values.ravel(), vacant, lengths, Workspace())
+    assert list(medians) == [np.median(np.abs(values[:n, n - 1])) for n in lengths]
+    assert list(np.flatnonzero(sizes == np.inf)) == list(vacant)

@@ -103,7 +103,7 @@ class BlockSums:
         # All points of a block see the same polynomials, so they share a few sums of the moments.
         shared, strength, _ = np.linalg.svd(smooth, full_matrices=False)
         shared = shared[..., : (strength > 4e-16 * strength[:, :1]).sum(axis=1).max()]
-        self.condense = shared.swapaxes(1, 2) @ smooth
+        self.condense = (shared.swapaxes(1, 2) @ smooth).reshape(-1, smooth.shape[2])
         shared = shared.reshape(groups, count, size, -1).swapaxes(0, 1) * scale
         finish = np.concatenate([direct.reshape(count, groups, size, -1), shared], axis=3)
         self.finish = np.ascontiguousarray(finish)
@@ -117,7 +117,9 @@ class BlockSums:
         for place, chosen in enumerate(self.direct):
             inputs[:, place * size : (place + 1) * size] = blocks[chosen]
         shared = inputs[:, len(self.direct) * size :]
-        np.matmul(self.condense, moments.reshape(-1, width), out=shared)
+        condensed = space("runs", len(self.condense), width)
+        np.matmul(self.condense, moments.reshape(-1, width), out=condensed)
+        shared[:] = condensed.reshape(shared.shape)
         sums = np.matmul(self.finish, inputs, out=space("sums", count, groups, size, width))
         return sums.reshape(count, -1, width)[:, :points]
 
@@ -143,12 +145,12 @@ class SlidingSums:
         self.condense = (over_run.reshape(terms, -1, size) @ self.basis.T).reshape(terms, -1)
         direct = [kernels[..., block * size :][..., :size] for block in self.direct]
         smooth = [kernels[..., block * size :][..., :run_rows] @ over_run.T for block in self.runs]
-        self.finish = np.concatenate(direct + smooth, axis=2)[:, None]
+        self.finish = np.concatenate(direct + smooth, axis=2)
 
     def __call__(self, series: np.ndarray, points: int, space: Workspace | None = None):
         """The sums at the first ``points``, by kernel, point and series, in ``space`` if given."""
         space, width = space or Workspace(), series.shape[1]
-        (count, _, size, depth), (terms, reach) = self.finish.shape, self.condense.shape
+        (count, size, depth), (terms, reach) = self.finish.shape, self.condense.shape
         groups, series = -(-points // size), series[self.skip :]
         sums = space("sums", count, groups, size, width)
         for first in range(0, groups, BLOCKS_PER_SWEEP):
@@ -159,10 +161,44 @@ class SlidingSums:
             in_run = np.ndarray((len(runs), reach, width), buffer=moments, strides=moments.strides)
             np.matmul(self.condense, in_run, out=runs)
             parts = [blocks[one:] for one in self.direct] + [runs[one:] for one in self.runs]
-            at_once = max(VALUES_PER_PRODUCT // (depth * width), 1)
-            for start in range(0, swept.shape[1], at_once):
-                end = min(start + at_once, swept.shape[1])
-                inputs = space("inputs", end - start, depth, width)
-                np.concatenate([part[start:end] for part in parts], axis=1, out=inputs)
-                np.matmul(self.finish, inputs, out=swept[:, start:end])
+            self._finish(parts, swept, space)
         return sums.reshape(count, -1, width)[:, :points]
+
+    def _finish(self, parts: list[np.ndarray], sums: np.ndarray, space: Workspace) -> None:
+        """Fill ``sums``. Kernels and blocks share their products, as large ones are quicker."""
+        (count, groups, size, width), depth = sums.shape, self.finish.shape[2]
+        at_once = max(VALUES_PER_PRODUCT // (depth * width), 1)
+        for start in range(0, groups, at_once):
+            end = min(start + at_once, groups)
+            inputs = space("inputs", depth, end - start, width)
+            np.concatenate([part[start:end].swapaxes(0, 1) for part in parts], out=inputs)
+            product = space("product", count * size, (end - start) * width)
+            np.matmul(self.finish.reshape(-1, depth), inputs.reshape(depth, -1), out=product)
+            sums[:, start:end] = product.reshape(count, size, -1, width).swapaxes(1, 2)
+
+
+class StridingSums:
+    """Sums under ``kernels[kernel, row]`` of whole numbers, which are straight but for a few bends.
+
+    The kernels move on by a block of ``size`` rows at a time, and every block is read only once.
+    """
+
+    def __init__(self, kernels: np.ndarray, size: int):
+        count, rows = kernels.shape
+        blocks = np.pad(kernels, [(0, 0), (0, -rows % size)]).reshape(count, -1, size)
+        is_bent = np.diff(blocks, 2).any(axis=(0, 2))
+        self.span, self.bent = len(is_bent), np.flatnonzero(is_bent).tolist()
+        self.basis = np.vstack([np.ones(size), np.arange(size), *blocks.swapaxes(0, 1)[is_bent]])
+        lines = np.stack([blocks[..., 0], blocks[..., 1] - blocks[..., 0]], axis=2)
+        self.lines = (lines * ~is_bent[:, None]).reshape(count, -1)
+
+    def __call__(self, series: np.ndarray, strides: int, space: Workspace) -> np.ndarray:
+        """The sums at so many ``strides``, by stride, kernel and series."""
+        (count, reach), width = self.lines.shape, series.shape[1]
+        _, shares = _blocks_and_moments(series, strides + self.span - 1, self.basis, space)
+        moments = shares[:, :2].copy()
+        in_reach = np.ndarray((strides, reach, width), buffer=moments, strides=moments.strides)
+        sums = np.matmul(self.lines, in_reach, out=space("runs", strides, count, width))
+        for place, block in enumerate(self.bent):
+            sums += shares[block : block + strides, 2 + place * count :][:, :count]
+        return sums

@@ -21,6 +21,7 @@ from wattsieve.functions.kernel_sums import (
     MAX_BLOCK_ROWS,
     BlockSums,
     SlidingSums,
+    StridingSums,
     Workspace,
     block_size,
     whole_blocks,
@@ -179,6 +180,13 @@ class Smoother:
             picked = values.take(reads, out=self.space("picked", len(reads)), mode="wrap")
         return sums(picked.reshape(-1, len(series)), count, self.space).reshape(count, -1)
 
+    def _equal_sums(self, stretch):
+        """The three sums of equal weights, which are the same for all series of a stretch."""
+        sums, series, reads, _ = stretch
+        cells = reads.stop if isinstance(reads, slice) else len(reads)
+        of_one = sums(np.ones((cells // len(series), 1)), 3, self.space)
+        return of_one.repeat(len(series), axis=2).reshape(3, -1)
+
     def _weighted(self, values, weights):
         """The values times their weights, filled up with zeros to a whole last row."""
         if weights is None and len(values) >= self.size:
@@ -191,11 +199,11 @@ class Smoother:
     def weigh(self, weights):
         """Work out the part of every fit that depends on the weights alone; None for equal ones."""
         self.weights, self.factors = weights, []
-        weights = np.ones(self.size) if weights is None else self._weighted(weights, None)
+        padded = None if weights is None else self._weighted(weights, None)
         weightless = []
         for place, stretch in enumerate(self.stretches):
             _, series, _, writes = stretch
-            sums = self._sums(stretch, weights, 3)
+            sums = self._equal_sums(stretch) if padded is None else self._sums(stretch, padded, 3)
             factors = self.own_space(f"factors {place}", 2, sums.shape[1])
             empty = _line_factors(sums, self.min_variance[series], factors)
             empty = writes.start + empty if isinstance(writes, slice) else writes[empty]
@@ -231,15 +239,15 @@ def _cycle_kernels(period):
     """What gives a block of cycle averages its first value and step, and what goes on from them."""
     kernel = np.convolve(np.convolve(np.ones(period), np.ones(period)), np.ones(3))
     kernel = np.r_[kernel, 0]
-    start = np.array([kernel, np.roll(kernel, 1) - kernel]) / kernel.sum()
+    start = StridingSums(np.array([kernel, np.roll(kernel, 1) - kernel]), ROWS_PER_AVERAGING)
     points = np.arange(ROWS_PER_AVERAGING)[:, None]
     lag = points - np.arange(ROWS_PER_AVERAGING)
-    bends = np.maximum(lag - 1, 0) @ (np.abs(lag + 1) <= 1) / kernel.sum()
-    return start, np.c_[np.ones(len(points)), points, bends]
+    bends = np.maximum(lag - 1, 0) @ (np.abs(lag + 1) <= 1)
+    return start, np.c_[np.ones(len(points)), points, bends] / kernel.sum()
 
 
 def _cycle_averages(cycles, period, rows, space):
-    """At least ``rows`` rows of the moving averages over ``period``, ``period`` and 3 rows.
+    """So many ``rows`` of the moving averages over ``period``, ``period`` and 3, then spare rows.
 
     Their kernel is straight but for three bends, a period apart. So only the first value and step
     of a block are summed in full, and its other rows follow from second differences.
@@ -248,27 +256,30 @@ def _cycle_averages(cycles, period, rows, space):
     size, width, filled = len(onwards), cycles.shape[1], whole_blocks(rows, len(onwards))
     if len(cycles) < filled + 2 * period:
         cycles = np.concatenate([cycles, np.zeros((size, width))])
-    first, second, third = (
-        cycles[lag : lag + filled].reshape(-1, size, width) for lag in (0, period, 2 * period)
-    )
-    in_reach = np.ndarray((len(first), start.shape[1], width), buffer=cycles, strides=first.strides)
-    inputs = space("sums", len(first), 2 + size, width)
-    np.matmul(start, in_reach, out=inputs[:, :2])
-    bends = np.subtract(first, second, out=space("weighted", *first.shape))
-    bends -= second
-    np.add(bends, third, out=inputs[:, 2:])
-    return np.matmul(onwards, inputs, out=bends).ravel()
+    inputs = space("sums", filled // size, 2 + size, width)
+    inputs[:, :2] = start(cycles, len(inputs), space)
+    rises = space("weighted", filled + period, width)
+    np.subtract(cycles[period : period + len(rises)], cycles[: len(rises)], out=rises)
+    earlier, later = (rises[lag : lag + filled].reshape(-1, size, width) for lag in (0, period))
+    np.subtract(later, earlier, out=inputs[:, 2:])
+    np.matmul(onwards, inputs, out=earlier)
+    return rises.ravel()
 
 
 def _sizes_and_medians(values, vacant, lengths, space):
     """The absolute values, infinite outside the series, and the median of each series."""
+    width = len(lengths)
     size = np.abs(values, out=space("sizes", len(values)))
+    # Vacant cells take turns above and below all values, which brings every median to the middle.
+    rows, middle = len(size) // width, len(size) // width // 2
+    size[vacant] = np.where(vacant // width % 2, -np.inf, np.inf)
+    halves = space("sums", width, rows)
+    halves[:] = size.reshape(rows, width).T
+    halves.partition(middle)
+    above = halves[:, middle]
+    below = np.where(lengths % 2, above, halves[:, :middle].max(axis=1, initial=0))
     size[vacant] = np.inf
-    size = size.reshape(-1, len(lengths))
-    ordered, series = space("sums", *size.T.shape), np.arange(len(lengths))
-    ordered[:] = size.T
-    ordered.sort()
-    return size, (ordered[series, (lengths - 1) // 2] + ordered[series, lengths // 2]) / 2
+    return size.reshape(rows, width), (below + above) / 2
 
 
 def _robustness_weights(residuals, vacant, lengths, noise, space):

@@ -82,11 +82,13 @@ class Forest:
         with training_layout(examples, key, total) as laid_out:
             return cls(tuple(features), learner.fit(_with_vector(laid_out, features)))
 
-    def score(self, rows: DataFrame, name: str = "risk_probability") -> DataFrame:
-        """Add the probability of the true class, in as many tasks as a shuffle has."""
+    def score(
+        self, rows: DataFrame, name: str = "risk_probability", *, share: float = 1
+    ) -> DataFrame:
+        """Add the probability of the true class, in that ``share`` of the tasks of a shuffle."""
         if self.trees is None:
             return rows.withColumn(name, F.lit(0.5))
-        scored = self.trees.transform(_with_vector(spread(rows), self.features))
+        scored = self.trees.transform(_with_vector(spread(rows, share=share), self.features))
         return scored.select(*rows.columns, vector_to_array(F.col("_probability"))[1].alias(name))
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -139,7 +141,8 @@ def score_out_of_fold(
     def score_fold(fold):
         held_out = F.col("fold_no") == fold
         forest = Forest.fit(stored.where(~held_out), features, settings=settings)
-        return forest.score(stored.where(held_out))
+        # Every task unpacks a whole forest, so the folds divide the tasks among them.
+        return forest.score(stored.where(held_out), share=1 / folds)
 
     steps = [partial(score_fold, fold) for fold in range(1, folds + 1)]
     return reduce(DataFrame.unionByName, concurrently(stored.sparkSession, *steps))
