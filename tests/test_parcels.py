@@ -3,6 +3,7 @@
 import random
 from datetime import date
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -68,3 +69,20 @@ def test_stage_tables_spend_next_to_nothing_on_repeated_dates(spark, tmp_path):
     store.write_bucketed("bucketed", rows.coalesce(1), "meter_id", 1)
     for name in ("plain", "bucketed"):
         assert sum(file.stat().st_size for file in (tmp_path / name).glob("part-*")) < 60_000
+
+
+def test_series_that_arrive_in_order_are_not_moved(spark):
+    rows = [*series("B", range(9)), ("B", None, 1.0), *series("A", range(9))]
+    table = arrow_table(rows, READINGS)
+    assert parcels._by_series_and_date(table, ["meter_id"]) is table
+
+
+@pytest.mark.parametrize("kind", [pa.date32(), pa.timestamp("us")])
+def test_jumbled_series_with_two_keys_are_put_in_order(spark, kind):
+    dates = [date.min, date(1969, 12, 31), day(1), day(1), date.max, None]
+    rows = [(upload, meter, one) for upload in (1, 2) for meter in "AB" for one in dates]
+    rows = [(*row, n) for n, row in enumerate([rows[0], *random.Random(0).sample(rows, len(rows))])]
+    table = arrow_table(rows, "upload_id bigint, meter_id string, reading_date date, n bigint")
+    table = table.set_column(2, "reading_date", table["reading_date"].cast(kind))
+    expected = table.sort_by([(name, "ascending") for name in table.column_names])
+    assert parcels._by_series_and_date(table, ["upload_id", "meter_id"]) == expected

@@ -95,10 +95,21 @@ def gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]
 
 
 def _by_series_and_date(table: pa.Table, by: Sequence[str]) -> pa.Table:
-    """The rows of each series together and in date order, with undated ones last."""
-    codes = [table[key].combine_chunks().dictionary_encode().indices for key in by]
-    keys = pa.table([*codes, table["reading_date"]], [*by, "reading_date"])
-    return table.take(pc.sort_indices(keys, [(key, "ascending") for key in keys.column_names]))
+    """The rows of each series together and in date order, with undated ones last.
+
+    A key is looked up once for each run of its rows, and rows that are in order aren't moved.
+    """
+    starts, series = starts_of_equals(table, by), 0
+    for key in by:
+        codes = table[key].take(starts).combine_chunks().dictionary_encode().indices
+        series = series * len(starts) + codes.to_numpy().astype(np.int64)
+        series = np.unique(series, return_inverse=True)[1]
+    dates = table["reading_date"]
+    days = dates if dates.type == pa.date32() else pc.rank(dates)
+    places = np.repeat(series << 32, np.diff(starts, append=len(table)))
+    places += days.cast(pa.int32()).fill_null(np.iinfo(np.int32).max).to_numpy()
+    is_in_order = (places[1:] >= places[:-1]).all()
+    return table if is_in_order else table.take(places.argsort(kind="stable"))
 
 
 def spread_in_parcels(rows: DataFrame, by: Sequence[str], tasks: int) -> DataFrame:
