@@ -86,3 +86,12 @@ def test_jumbled_series_with_two_keys_are_put_in_order(spark, kind):
     table = table.set_column(2, "reading_date", table["reading_date"].cast(kind))
     expected = table.sort_by([(name, "ascending") for name in table.column_names])
     assert parcels._by_series_and_date(table, ["upload_id", "meter_id"]) == expected
+
+
+def test_any_rows_are_packed_and_opened_without_a_compressed_stream(spark, monkeypatch):
+    monkeypatch.delattr(pa, "CompressedOutputStream")
+    rows = [*series("M", [1] * 2000), (None, None, None), ("süd", date.min, 2.0)]
+    table = arrow_table(rows, READINGS)
+    for part in (table, table[1995:], table[:0], pa.concat_tables([table[1990:], table[:5]])):
+        parcel = parcels.pack(part)
+        assert parcels.unpack(pa.scalar(parcel)) == part and len(parcel) < 1000

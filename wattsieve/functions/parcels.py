@@ -29,6 +29,8 @@ PARTS_PER_TASK = 4
 MAX_PARCEL_TASKS = 2_500
 # The part of rows with a null key. No calendar bounds their number, so they travel day by day.
 KEYLESS = -1
+# A parcel begins with its size before compression, in so many bytes.
+SIZE_BYTES = 8
 
 
 def starts_of_equals(table: pa.Table, keys: Sequence[str], nulls_match: bool = False) -> np.ndarray:
@@ -47,38 +49,45 @@ def bundled_tasks(rows: DataFrame) -> int | None:
     return tasks if tasks and not is_bucketed(rows) else None
 
 
-def _shifted(dates: pa.ChunkedArray, days_per_row: int) -> pa.ChunkedArray:
+def _shifted(dates: pa.Array, days_per_row: int) -> pa.Array:
     """Each date moved by its row number; moving them back makes consecutive days equal."""
-    shifts = days_per_row * np.arange(len(dates), dtype=np.int32)
-    return pc.add(dates.cast(pa.int32()), shifts).cast(pa.date32())
+    shifts = np.arange(0, days_per_row * len(dates), days_per_row, dtype=np.int32)
+    shifts = pa.Array.from_buffers(pa.int32(), len(shifts), [None, pa.py_buffer(shifts)])
+    return pc.add(dates.view(pa.int32()), shifts).view(pa.date32())
 
 
-def _encoded(column: pa.ChunkedArray) -> pa.ChunkedArray:
+def _encoded(column: pa.Array) -> pa.Array:
     if column.type == pa.date32():
         return _shifted(column, -1)
     return column.dictionary_encode() if column.type == pa.string() else column
 
 
-def _decoded(column: pa.ChunkedArray) -> pa.ChunkedArray:
+def _decoded(column: pa.Array) -> pa.Array:
     if column.type == pa.date32():
         return _shifted(column, 1)
-    return column.cast(pa.string()) if pa.types.is_dictionary(column.type) else column
+    return column.dictionary_decode() if pa.types.is_dictionary(column.type) else column
 
 
 def pack(table: pa.Table) -> bytes:
-    """Some rows as one compressed value, in which repeated texts and runs of days take no room."""
-    table = pa.table(list(map(_encoded, table.columns)), table.column_names)
+    """Some rows as one compressed value, in which repeated texts and runs of days take no room.
+
+    It is compressed in one go, as setting up a stream takes longer than a small parcel does.
+    """
+    columns = [c.chunk(0) if c.num_chunks == 1 else c.combine_chunks() for c in table.columns]
+    batch = pa.RecordBatch.from_arrays(list(map(_encoded, columns)), table.schema.names)
     sink = pa.BufferOutputStream()
-    with pa.CompressedOutputStream(sink, "zstd") as compressed:
-        with pa.ipc.new_stream(compressed, table.schema) as stream:
-            stream.write_table(table)
-    return sink.getvalue().to_pybytes()
+    with pa.ipc.new_stream(sink, batch.schema) as stream:
+        stream.write_batch(batch)
+    plain = sink.getvalue()
+    return len(plain).to_bytes(SIZE_BYTES, "little") + pa.compress(plain, "zstd", asbytes=True)
 
 
 def unpack(parcel: pa.Scalar) -> pa.Table:
     """The rows that ``pack`` was given."""
-    table = pa.ipc.open_stream(pa.input_stream(parcel.as_buffer(), compression="zstd")).read_all()
-    return pa.table(list(map(_decoded, table.columns)), table.column_names)
+    packed = parcel.as_buffer()
+    size = int.from_bytes(packed[:SIZE_BYTES], "little")
+    batch = pa.ipc.open_stream(pa.decompress(packed[SIZE_BYTES:], size, "zstd")).read_next_batch()
+    return pa.Table.from_arrays(list(map(_decoded, batch.columns)), batch.schema.names)
 
 
 def gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
